@@ -1,0 +1,45 @@
+"""Stateful steps that several live jobs share."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql.functions import expr
+
+from emberwatch.functions.times import micros
+
+
+def running_windows(
+    rows: DataFrame, key: Sequence[str], aggregates: Sequence[str], forget_after: str | None = None
+) -> DataFrame:
+    """Aggregates per key, which includes ``window_start``, for update mode.
+
+    By default every window stays open, so that a row counts however late it is. ``forget_after``, such as
+    ``"7 days"``, bounds the state instead: it is a watermark, and rows for older windows are dropped.
+    """
+    if forget_after:
+        rows, key = _with_watermark(rows, "window_start", forget_after), [*key, "_watermarked"]
+    return rows.groupBy(*key).agg(*map(expr, aggregates)).drop("_watermarked")
+
+
+def drop_redeliveries(events: DataFrame, max_disorder: str) -> DataFrame:
+    """Each ``event_id`` once, from a feed whose first deliveries follow ``received_at`` to within a margin.
+
+    A redelivery keeps its first ``received_at``. So it is either still remembered or already behind the
+    watermark, and the state holds only the margin's worth of ids. Copies are thinned out per input
+    partition first, so that a flood of one event does not all go to one task.
+    """
+    return (
+        _with_watermark(events, "received_at", max_disorder)
+        .withColumn("_salt", expr("spark_partition_id()"))
+        .dropDuplicates(["event_id", "_watermarked", "_salt"])
+        .dropDuplicates(["event_id", "_watermarked"])
+        .drop("_watermarked", "_salt")
+    )
+
+
+def _with_watermark(rows: DataFrame, column: str, delay: str) -> DataFrame:
+    """Watermarks need a zoned time, so the wall-clock column is copied as if it were UTC."""
+    zoned = rows.selectExpr("*", f"timestamp_micros({micros(column)}) AS _watermarked")
+    return zoned.withWatermark("_watermarked", delay)
