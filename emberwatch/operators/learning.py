@@ -43,21 +43,26 @@ CLIENT_SIGNALS = {
 }
 SOURCE_SIGNALS = {"source_failures": FAILED_LOGIN, "source_server_errors": SERVER_ERROR}
 
+# What is counted of the address, on any source, in the month before the incident.
+RECORD_SIGNALS = {"past_failures": FAILED_LOGIN, "past_successes": SUCCESSFUL_LOGIN}
+
 
 def incident_features(incidents: DataFrame, events: DataFrame) -> DataFrame:
-    """Each incident with ``signals``: how much its address and its whole source did meanwhile, and what.
+    """Each incident with ``signals``: what its address and its source did meanwhile, and the address before.
 
-    The source matters because a flood shows in the crowd, not in any one of its addresses.
+    The source matters because a flood shows in the crowd, not in any one of its addresses. The record tells
+    a regular's mistyped password from a stranger's guess.
     """
-    spans = incidents.select("incident_id", *CLIENT, "start_ts", "end_ts")
+    spans = incidents.selectExpr("incident_id", *CLIENT, "start_ts", "end_ts", "start_ts - INTERVAL '30' DAY AS since")
 
-    def sums(key: Sequence[str], signals: dict[str, str]) -> DataFrame:
-        return with_sums_between(spans, events, key, "start_ts", "end_ts", signals).select("incident_id", *signals)
+    def sums(key: Sequence[str], start: str, end: str, signals: dict[str, str]) -> DataFrame:
+        return with_sums_between(spans, events, key, start, end, signals).select("incident_id", *signals)
 
-    own, crowd = concurrently(
+    own, crowd, record = concurrently(
         incidents.sparkSession,
-        lambda: sums(CLIENT, {"events": "1", **CLIENT_SIGNALS}),
-        lambda: sums(["source_name"], {"source_events": "1", **SOURCE_SIGNALS}),
+        lambda: sums(CLIENT, "start_ts", "end_ts", {"events": "1", **CLIENT_SIGNALS}),
+        lambda: sums(["source_name"], "start_ts", "end_ts", {"source_events": "1", **SOURCE_SIGNALS}),
+        lambda: sums(["source_ip"], "since", "start_ts", {"past_events": "1", **RECORD_SIGNALS}),
     )
     minutes = "greatest((end_ts - start_ts) DIV INTERVAL '1' MINUTE, 1)"
     signals = [
@@ -68,8 +73,10 @@ def incident_features(incidents: DataFrame, events: DataFrame) -> DataFrame:
         f"(source_events - events) / {minutes}",
         *(f"{name} / greatest(events, 1)" for name in CLIENT_SIGNALS),
         *(f"{name} / greatest(source_events, 1)" for name in SOURCE_SIGNALS),
+        "past_events",
+        *(f"{name} / greatest(past_events, 1)" for name in RECORD_SIGNALS),
     ]
-    described = incidents.join(own, "incident_id").join(crowd, "incident_id")
+    described = incidents.join(own, "incident_id").join(crowd, "incident_id").join(record, "incident_id")
     return described.selectExpr(*incidents.columns, f"array({', '.join(signals)}) AS signals")
 
 

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
-from emberwatch.functions.times import micros
+from emberwatch.functions.times import micros, time_literal
 
 
 def running_windows(
@@ -40,6 +41,7 @@ def drop_redeliveries(events: DataFrame, max_disorder: str) -> DataFrame:
 
 
 def _with_watermark(rows: DataFrame, column: str, delay: str) -> DataFrame:
-    """Watermarks need a zoned time, so the wall-clock column is copied as if it were UTC."""
-    zoned = rows.selectExpr("*", f"timestamp_micros({micros(column)}) AS _watermarked")
+    """Watermarks need a zoned time and treat all before 1970 as late, so they run on a shifted copy."""
+    since_year_one = f"{micros(column)} - {micros(time_literal(datetime.min))}"
+    zoned = rows.selectExpr("*", f"timestamp_micros({since_year_one}) AS _watermarked")
     return zoned.withWatermark("_watermarked", delay)
