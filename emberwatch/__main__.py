@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import is_dataclass, replace
+from datetime import date
+from typing import Any
 
 from emberwatch.catalog import all_jobs
 from emberwatch.config import LogSource, load_config
@@ -31,6 +34,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job.add_argument("name", choices=all_jobs(), metavar="NAME")
     job.add_argument("--data", required=True, help="the folder that holds the input tables")
     job.add_argument("--output", required=True, help="the folder to write to")
+    job.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="one of the job's settings")
     job.set_defaults(command=_job)
 
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
@@ -54,10 +58,26 @@ def _run(options: argparse.Namespace) -> None:
 
 def _job(options: argparse.Namespace) -> None:
     job = all_jobs()[options.name]
-    settings = {"output_dir": options.output} if "output_dir" in inspect.signature(job).parameters else {}
+    defaults = {name: setting.default for name, setting in list(inspect.signature(job).parameters.items())[2:]}
+    settings = {"output_dir": options.output} if "output_dir" in defaults else {}
+    for name, _, text in (assignment.partition("=") for assignment in options.set):
+        if name not in defaults:
+            raise SystemExit(f"{options.name} has no setting {name!r}; it has {', '.join(defaults) or 'none'}.")
+        settings[name] = _setting(text, defaults[name])
     publish(job(build_session(), options.data, **settings), f"{options.output}/result").show()
 
 
+def _setting(text: str, default: Any) -> Any:
+    """A setting from the command line: an ISO date or time where its default is one, else JSON or plain text."""
+    if isinstance(default, date):
+        return type(default).fromisoformat(text)
+    try:
+        value = json.loads(text)
+    except json.JSONDecodeError:
+        return text
+    return replace(default, **value) if is_dataclass(default) else value
+
+
 def _list_jobs(_: argparse.Namespace) -> None:
     for name, job in all_jobs().items():
         print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")

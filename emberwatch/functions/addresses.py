@@ -30,7 +30,6 @@ def network_number(number: str, prefix_length: str) -> str:
     return f"shiftright({number}, 32 - {prefix_length})"
 
 
-def addresses_in(text: str) -> str:
-    """Every address in the text: a whole run of digits and dots that, outer dots aside, is one address."""
-    pattern = quote(rf"(?<![0-9.])\.*+({ADDRESS})\.*+(?![0-9])")
-    return f"regexp_extract_all({text}, {pattern}, 1)"
+def address_candidates(text: str) -> str:
+    """Every whole run of digits and dots in the text that is long enough for an address, outer dots aside."""
+    return f"regexp_extract_all({text}, '[0-9][0-9.]{{5,}}[0-9]', 0)"

@@ -76,7 +76,9 @@ def escape_unsafe(text: str) -> str:
     unsafe = quote(f"[{UNSAFE_CHARACTERS}]")
     pieces = quote(f"[^{UNSAFE_CHARACTERS}]+|[{UNSAFE_CHARACTERS}]")
     spelled = quote(r"\u%04X")
-    return f"""IF({text} RLIKE {unsafe},
+    # Most lines are all printable ASCII, which is far quicker to establish.
+    printable = quote(r"\A[ -~]*+\z")
+    return f"""IF({text} NOT RLIKE {printable} AND {text} RLIKE {unsafe},
         array_join(transform(regexp_extract_all({text}, {pieces}, 0),
                              piece -> IF(piece RLIKE {unsafe}, printf({spelled}, ascii(piece)), piece)), ''),
         {text})"""

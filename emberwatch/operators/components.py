@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
@@ -16,11 +19,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In each pass every vertex merges into whichever of itself and its neighbours has the lowest hash. The
     graph shrinks by a constant share each time, so even a long chain needs only logarithmically many passes.
-    ``component`` is an arbitrary member.
+    Tasks first join up the edges that they hold together, which saves most passes. ``component`` is any member.
     """
     merges = []
     for seed in count():
-        edges = stage(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+        edges = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+        edges = stage(_as_stars(edges, seed))
         leaders = Lookup(checkpoint(_leaders(edges, seed)))
         if leaders.is_empty:
             break
@@ -39,6 +43,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return resolved.table
 
 
+def _as_stars(edges: DataFrame, seed: int) -> DataFrame:
+    """Rewire each batch of edges so that every vertex links to the lowest-hashed one it reaches in that batch."""
+
+    def rewire(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = pa.concat_arrays([batch["a"], batch["b"]]).dictionary_encode()
+            hashes = np.empty(len(ends.dictionary), np.int64)
+            hashes[ends.indices] = np.concatenate([batch["hash_a"], batch["hash_b"]])
+            by_hash = np.argsort(hashes)
+            a, b = np.argsort(by_hash)[ends.indices].reshape(2, -1)
+            root = np.arange(len(by_hash))
+            while (root[a] != root[b]).any():
+                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+                while (root != root[root]).any():
+                    root = root[root]
+            vertices = ends.dictionary.take(by_hash)
+            yield pa.record_batch({"a": vertices, "b": vertices.take(root)}).filter(root != np.arange(len(root)))
+
+    hashed = edges.selectExpr("*", f"xxhash64(a, {seed}) AS hash_a", f"xxhash64(b, {seed}) AS hash_b")
+    return hashed.mapInArrow(rewire, edges.schema)
+
+
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     lower_end = f"IF(xxhash64(a, {seed}) <= xxhash64(b, {seed}), a, b)"
     return (

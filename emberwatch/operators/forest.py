@@ -7,19 +7,19 @@ vector is scored once, and the scores are joined back. Forests are table rows an
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.functions import expr
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from emberwatch.functions.moments import scatter_of, square, unit_scale
-from emberwatch.operators.isolation_trees import Trees, anomaly_scores, grow
+from emberwatch.operators.isolation_trees import FOREST_SCHEMA, fit_forest, score_vectors
 from emberwatch.operators.joins import Lookup, join_summary
-from emberwatch.workspace import checkpoint, stage
+from emberwatch.workspace import checkpoint
 
 # The features that a forest can learn from, and the names of their standardised forms.
 FEATURES = ("event_count", "hour_of_day", "day_of_week")
@@ -27,22 +27,6 @@ SCALED_NAMES = {"event_count": "scaled_count", "hour_of_day": "scaled_hour", "da
 
 VECTORS_PER_TASK = 20_000
 
-FOREST_SCHEMA = pa.schema(
-    {
-        "source_name": pa.string(),
-        "features": pa.list_(pa.string()),
-        "training_rows": pa.int64(),
-        "center": pa.list_(pa.float64()),
-        "scale": pa.list_(pa.float64()),
-        "tree_count": pa.int32(),
-        "sample_size": pa.int32(),
-        "feature": pa.list_(pa.int8()),
-        "cut": pa.list_(pa.float64()),
-        "child": pa.list_(pa.int32()),
-        "path_length": pa.list_(pa.float64()),
-    }
-)
-
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -84,45 +68,69 @@ def flag_by_forest(series: DataFrame, settings: ForestSettings = ForestSettings(
     Adds the features, ``anomaly_score``, the source's ``cutoff``, ``ml_prediction`` (-1 for an anomaly, else
     1) and ``is_anomaly``, which is true strictly above the cutoff.
     """
-    vectors = _distinct_vectors(series, settings.features)
-    scores = _score(vectors, _fit(vectors, settings), settings.features).selectExpr(
-        "*", f"{_cutoff(settings)} OVER (PARTITION BY source_name) AS cutoff"
-    )
-    return _flag(series, scores, settings.features)
+    scores = _own_scores(_training_vectors(series, settings), settings)
+    cutoff = f"{_cutoff(settings)} OVER (PARTITION BY source_name) AS cutoff"
+    return _flag(series, scores.selectExpr("*", cutoff), settings.features)
 
 
 def train_forests(series: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """A table of forests with their ``cutoff``, one for each source that has at least two counts."""
-    vectors = _distinct_vectors(series, settings.features)
-    forests = _fit(vectors, settings)
-    scores = _score(vectors, forests, settings.features)
-    cutoffs = scores.groupBy("source_name").agg(expr(f"{_cutoff(settings)} AS cutoff"))
-    return forests.where("training_rows > 1").join(cutoffs.hint("merge"), "source_name")
+    vectors, fit = checkpoint(_training_vectors(series, settings).where("training_rows > 1")), _fitter(settings)
+    pools = _over_all_cores(vectors.where("copies > 0"), "source_name")
+    forests = pools.applyInArrow(lambda pool: fit(pool), from_arrow_schema(FOREST_SCHEMA))
+    cutoffs = _own_scores(vectors, settings).groupBy("source_name").agg(expr(f"{_cutoff(settings)} AS cutoff"))
+    return forests.join(cutoffs.hint("merge"), "source_name")
 
 
 def flag_by_trained_forests(
     series: DataFrame, forests: DataFrame, features: Sequence[str] = FEATURES
 ) -> DataFrame:
     """Like ``flag_by_forest``, with the result of ``train_forests``. Sources without a forest score null."""
-    return _flag(series, _score(_distinct_vectors(series, features), forests, features), features)
+
+    def score_shard(shard: pa.Table, forest: pa.Table) -> pa.Table:
+        cutoff = forest["cutoff"][0] if len(forest) else pa.scalar(None, pa.float64())
+        return score_vectors(shard, forest).append_column("cutoff", pa.repeat(cutoff, len(shard)))
+
+    vectors = checkpoint(_distinct_vectors(series, features))
+    shards = vectors.selectExpr("source_name", "shard AS for_shard").distinct()
+    scores = (
+        _over_all_cores(vectors, "source_name", "shard")
+        .cogroup(_over_all_cores(forests.join(shards.hint("merge"), "source_name"), "source_name", "for_shard"))
+        .applyInArrow(score_shard, f"{vectors.schema.toNullable().toDDL()}, anomaly_score DOUBLE, cutoff DOUBLE")
+    )
+    return _flag(series, scores, features)
 
 
 def _distinct_vectors(series: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Each source's distinct feature vectors with their weights, its scaling, and a task-sized ``shard``."""
-    whole_source = "OVER (PARTITION BY source_name)"
-    so_far = f"OVER (PARTITION BY source_name ORDER BY {', '.join(features)})"
+    """Each source's distinct feature vectors, with the ``weight`` of their rows and a task-sized ``shard``."""
     vectors = with_features(series).groupBy("source_name", *features).agg(expr("count(*) AS weight"))
-    return checkpoint(
-        vectors.selectExpr(
+    return vectors.selectExpr("*", f"(row_number() {_so_far(features)} - 1) DIV {VECTORS_PER_TASK} AS shard")
+
+
+def _training_vectors(series: DataFrame, settings: ForestSettings) -> DataFrame:
+    """Distinct vectors with their source's scaling and their number of ``copies`` in its training pool.
+
+    The pool takes evenly spaced rows of the source, at most as many as all its trees can use.
+    """
+    whole_source = "OVER (PARTITION BY source_name)"
+    in_pool = f"* least(training_rows, {settings.tree_count * settings.sample_size}) DIV training_rows"
+    return (
+        _distinct_vectors(series, settings.features)
+        .selectExpr(
             "*",
-            f"row_number() {so_far} DIV {VECTORS_PER_TASK} AS shard",
-            f"sum(weight) {so_far} AS weight_so_far",
+            f"sum(weight) {_so_far(settings.features)} AS weight_so_far",
             f"sum(weight) {whole_source} AS training_rows",
-            *_scaling(features, weight="weight", over=whole_source),
+            f"max(shard) {whole_source} AS last_shard",
+            *_scaling(settings.features, weight="weight", over=whole_source),
         )
+        .selectExpr("*", f"weight_so_far {in_pool} - (weight_so_far - weight) {in_pool} AS copies")
     )
 
 
+def _so_far(features: Sequence[str]) -> str:
+    return f"OVER (PARTITION BY source_name ORDER BY {', '.join(features)})"
+
+
 def _scaling(features: Sequence[str], weight: str, over: str = "") -> tuple[str, str]:
     """The arrays ``center`` and ``scale`` that standardise the features."""
     n, centers, scales = f"sum({weight}) {over}", [], []
@@ -133,59 +141,27 @@ def _scaling(features: Sequence[str], weight: str, over: str = "") -> tuple[str,
     return f"array({', '.join(centers)}) AS center", f"array({', '.join(scales)}) AS scale"
 
 
-def _fit(vectors: DataFrame, settings: ForestSettings) -> DataFrame:
-    """Grow each source's forest on a pool of at most ``tree_count * sample_size`` evenly spaced rows."""
-    features, tree_count, most_rows, seed = (
-        list(settings.features),
-        settings.tree_count,
-        settings.sample_size,
-        settings.seed,
-    )
+def _own_scores(vectors: DataFrame, settings: ForestSettings) -> DataFrame:
+    """Score training vectors. Every shard gets the pool and grows the same forest, which beats shipping it."""
+    fit, kept = _fitter(settings), ["source_name", *settings.features, "weight"]
 
-    def fit_source(pool: pa.Table) -> pa.Table:
-        pool = pool.sort_by("weight_so_far")
-        forest = pool.select(["source_name", "training_rows", "center", "scale"]).slice(0, 1).to_pylist()[0]
-        points = (np.column_stack([pool[name] for name in features]) - forest["center"]) / forest["scale"]
-        points = np.repeat(points, pool["copies"], axis=0)
-        sample_size = min(most_rows, len(points))
-        forest |= {"features": features, "tree_count": tree_count, "sample_size": sample_size}
-        forest |= grow(points, tree_count, sample_size, seed)._asdict()
-        return pa.Table.from_pylist([forest], FOREST_SCHEMA)
-
-    in_pool = f"* least(training_rows, {tree_count * most_rows}) DIV training_rows"
-    return stage(
-        vectors.selectExpr("*", f"weight_so_far {in_pool} - (weight_so_far - weight) {in_pool} AS copies")
-        .where("copies > 0")
-        .groupBy("source_name")
-        .applyInArrow(fit_source, from_arrow_schema(FOREST_SCHEMA))
-    )
+    def fit_and_score(rows: pa.Table) -> pa.Table:
+        return score_vectors(rows.filter(rows["is_own"]).select(kept), fit(rows))
 
+    shared = vectors.selectExpr("*", "explode(IF(copies > 0, sequence(0L, last_shard), array(shard))) AS task")
+    tasks = _over_all_cores(shared.selectExpr("*", "task = shard AS is_own"), "source_name", "task")
+    schema = vectors.select(kept).schema.toNullable().add("anomaly_score", "double")
+    return tasks.applyInArrow(fit_and_score, schema)
 
-def _score(vectors: DataFrame, forests: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The vectors with their ``anomaly_score``, and with the ``cutoff`` if the forests have one."""
-    added = ["anomaly_score", *(["cutoff"] if "cutoff" in forests.columns else [])]
 
-    def score_shard(shard: pa.Table, forest: pa.Table) -> pa.Table:
-        values = dict.fromkeys(added, pa.nulls(len(shard), pa.float64()))
-        if len(forest):
-            trees = Trees(*(forest[name][0].values.to_numpy() for name in Trees._fields))
-            model = forest.drop_columns(list(Trees._fields)).to_pylist()[0]
-            points = np.column_stack([shard[name] for name in model["features"]])
-            scaled = (points - model["center"]) / model["scale"]
-            scores = anomaly_scores(trees, model["tree_count"], model["sample_size"], scaled)
-            values = {"anomaly_score": pa.array(scores), "cutoff": pa.repeat(model.get("cutoff"), len(shard))}
-        for name in added:
-            shard = shard.append_column(name, values[name])
-        return shard
-
-    shards = vectors.select("source_name", "shard", "weight", *features)
-    copies = forests.join(shards.select("source_name", "shard").distinct().hint("merge"), "source_name")
-    schema = ", ".join([shards.schema.toNullable().toDDL(), *(f"{name} DOUBLE" for name in added)])
-    return (
-        shards.groupBy("source_name", "shard")
-        .cogroup(copies.withColumnRenamed("shard", "for_shard").groupBy("source_name", "for_shard"))
-        .applyInArrow(score_shard, schema)
-    )
+def _fitter(settings: ForestSettings) -> Callable[[pa.Table], pa.Table]:
+    shape = {name: getattr(settings, name) for name in ("features", "tree_count", "sample_size", "seed")}
+    return partial(fit_forest, **shape)
+
+
+def _over_all_cores(rows: DataFrame, *key: str) -> GroupedData:
+    """These groups are few bytes but much work, and adaptive execution would pack them into one task."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *key).groupBy(*key)
 
 
 def _cutoff(settings: ForestSettings) -> str:

@@ -3,14 +3,32 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 
 # Tasks receive this code with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A source's forest as one table row: how its features are standardised, and the arrays of ``Trees``.
+FOREST_SCHEMA = pa.schema(
+    {
+        "source_name": pa.string(),
+        "features": pa.list_(pa.string()),
+        "center": pa.list_(pa.float64()),
+        "scale": pa.list_(pa.float64()),
+        "tree_count": pa.int32(),
+        "sample_size": pa.int32(),
+        "feature": pa.list_(pa.int8()),
+        "cut": pa.list_(pa.float64()),
+        "child": pa.list_(pa.int32()),
+        "path_length": pa.list_(pa.float64()),
+    }
+)
+
 
 class Trees(NamedTuple):
     """The nodes of all trees of a forest, the roots first.
@@ -67,3 +85,27 @@ def anomaly_scores(trees: Trees, tree_count: int, sample_size: int, points: np.n
     for _ in range(int(np.ceil(np.log2(sample_size)))):
         node = trees.child[node] + (np.take_along_axis(points, trees.feature[node], axis=1) > trees.cut[node])
     return 2 ** -(trees.path_length[node].mean(axis=1) / expected_path_length(sample_size))
+
+
+def fit_forest(pool: pa.Table, features: Sequence[str], tree_count: int, sample_size: int, seed: int) -> pa.Table:
+    """A forest from one source's distinct feature vectors, each of which is in the pool ``copies`` times."""
+    pool = pool.sort_by([(name, "ascending") for name in features])
+    forest = pool.select(["source_name", "center", "scale"]).slice(0, 1).to_pylist()[0] | {"features": features}
+    points = np.repeat(_standardised(pool, forest), pool["copies"], axis=0)
+    forest |= {"tree_count": tree_count, "sample_size": min(sample_size, len(points))}
+    forest |= grow(points, tree_count, forest["sample_size"], seed)._asdict()
+    return pa.Table.from_pylist([forest], FOREST_SCHEMA)
+
+
+def score_vectors(vectors: pa.Table, forest: pa.Table) -> pa.Table:
+    """The vectors with their ``anomaly_score``, which is null if there is no forest."""
+    if not len(forest):
+        return vectors.append_column("anomaly_score", pa.nulls(len(vectors), pa.float64()))
+    trees = Trees(*(forest[name][0].values.to_numpy() for name in Trees._fields))
+    about = forest.drop_columns(list(Trees._fields)).to_pylist()[0]
+    scores = anomaly_scores(trees, about["tree_count"], about["sample_size"], _standardised(vectors, about))
+    return vectors.append_column("anomaly_score", pa.array(scores))
+
+
+def _standardised(vectors: pa.Table, forest: dict) -> np.ndarray:
+    return (np.column_stack([vectors[name] for name in forest["features"]]) - forest["center"]) / forest["scale"]

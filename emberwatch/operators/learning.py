@@ -21,7 +21,7 @@ from emberwatch.session import concurrently
 
 CLIENT = ("source_name", "source_ip")
 SEED = 42
-TRAINING_ROWS_PER_TASK = 200_000
+TRAINING_ROWS_PER_TASK = 50_000
 
 INJECTION = quote(r"(?i)'|%27|--|;|\b(?:union|select|sleep)\b")
 

@@ -2,24 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
-from pyspark.errors import IllegalArgumentException
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
-from emberwatch.functions.addresses import addresses_in
-from emberwatch.functions.text import escape_unsafe, quote
+from emberwatch.functions.addresses import address_candidates, is_address
+from emberwatch.functions.text import escape_unsafe
 
 # Signatures are hand-written configuration; a table beyond this size is refused as a mistake.
 MAX_SIGNATURES = 100_000
 
-# One scan of the lines tests this many patterns, which keeps its generated code small enough to compile.
-SIGNATURES_PER_SCAN = 500
-
-# The case of ASCII letters does not matter, and only a line feed ends a line.
-MATCH_FLAGS = "(?id)"
+# This many patterns are merged into one automaton that screens the lines for any of them.
+SIGNATURES_PER_SCREEN = 32
 
 
 class Signature(NamedTuple):
@@ -35,33 +32,45 @@ def load_signatures(signatures: DataFrame) -> list[Signature]:
     rows = enabled.take(MAX_SIGNATURES + 1)
     if len(rows) > MAX_SIGNATURES:
         raise ValueError(f"More than {MAX_SIGNATURES} signatures are enabled.")
-    return [Signature(*row, _problem(signatures.sparkSession, row.pattern)) for row in rows]
+    return [Signature(*row, _problem(row.pattern)) for row in rows]
 
 
 def match_signatures(lines: DataFrame, signatures: Sequence[Signature]) -> DataFrame:
-    """One row per line and usable signature found anywhere in it.
+    """One row per line and usable signature found anywhere in it, in any case. No shuffle.
 
-    The patterns become constants of the scan. Each task compiles them once, and lines are neither shuffled
-    nor multiplied by the signatures that do not match.
+    Users write the patterns and attackers the lines, a mix on which the JVM's backtracking matcher can hang
+    or overflow its stack. So the search runs on Arrow's RE2, whose time is linear in the text.
     """
-    tests = [
-        f"IF(line RLIKE {quote(MATCH_FLAGS + pattern)}, struct({number}L, {quote(alert_type)}), NULL)"
-        for number, alert_type, pattern, problem in signatures
-        if problem is None
-    ] or ["IF(false, struct(0L, ''), NULL)"]
-    scans = [
-        lines.selectExpr("*", f"explode(array({', '.join(tests[start : start + SIGNATURES_PER_SCAN])})) AS hit")
-        for start in range(0, len(tests), SIGNATURES_PER_SCAN)
-    ]
-    hits = reduce(DataFrame.union, scans).where("hit IS NOT NULL")
-    return hits.selectExpr(*lines.columns, "hit.col1 AS signature_id", "hit.col2 AS alert_type")
+    usable = [signature[:3] for signature in signatures if signature.problem is None]
+    screens = []
+    for start in range(0, len(usable), SIGNATURES_PER_SCREEN):
+        members = usable[start : start + SIGNATURES_PER_SCREEN]
+        any_member = "|".join(f"(?:{pattern})" for _, _, pattern in members)
+        screens.append(("" if _problem(any_member) else any_member, members))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def matching(batch: pa.RecordBatch, pattern: str) -> pa.RecordBatch:
+            return batch.filter(pc.match_substring_regex(batch["line"], pattern, ignore_case=True))
+
+        for batch in batches:
+            for screen, members in screens:
+                suspects = matching(batch, screen)
+                for signature_id, alert_type, pattern in members:
+                    if hits := matching(suspects, pattern):
+                        hits = hits.append_column("signature_id", pa.repeat(signature_id, len(hits)))
+                        yield hits.append_column("alert_type", pa.repeat(alert_type, len(hits)))
+
+    return lines.mapInArrow(search, f"{lines.schema.toDDL()}, signature_id BIGINT, alert_type STRING")
 
 
 def address_mentions(lines: DataFrame) -> DataFrame:
     """One row per line and IPv4 ``address`` named in it, with the number of ``mentions``. No shuffle."""
-    counted = "transform(array_distinct(found), one -> struct(one, size(found) - size(array_remove(found, one))))"
-    return lines.selectExpr("*", f"{addresses_in('line')} AS found").selectExpr(
-        *lines.columns, f"inline({counted}) AS (address, mentions)"
+    # An outer explode adds no filter for empty lists, which would search every line a second time.
+    return (
+        lines.selectExpr("*", f"{address_candidates('line')} AS found")
+        .selectExpr("*", "explode_outer(array_distinct(found)) AS address")
+        .where(is_address("address"))
+        .selectExpr(*lines.columns, "address", "size(found) - size(array_remove(found, address)) AS mentions")
     )
 
 
@@ -73,12 +82,11 @@ def sanitize(lines: DataFrame) -> DataFrame:
     )
 
 
-def _problem(spark: SparkSession, pattern: str | None) -> str | None:
-    """Why the regular-expression engine that the executors use would reject the pattern."""
+def _problem(pattern: str | None) -> str | None:
     if not pattern:
         return "The pattern is empty"
     try:
-        spark._jvm.java.util.regex.Pattern.compile(MATCH_FLAGS + pattern)
-    except IllegalArgumentException as error:
-        return str(error).splitlines()[0]
+        pc.match_substring_regex(pa.array([""]), pattern, ignore_case=True)
+    except pa.ArrowInvalid as error:
+        return str(error)
     return None

@@ -2,7 +2,7 @@
 
 A rule is a function from events to findings. A finding has ``source_name``, ``window_start``, ``alert_type``
 and ``severity``, usually a ``source_ip`` and a ``description``, and whichever numbers back it up. Rules fire
-strictly above their threshold, and judge each source and each tumbling window on its own.
+strictly above their threshold, and treat each source and each tumbling window on its own.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Statistical detectors, which judge every count of a series against all counts of its source.
+"""Statistical detectors, which measure every count of a series against all counts of its source.
 
 A source's statistics are pre-aggregated in every task. Exact quartiles stay cheap because counts repeat:
 N events cannot make more than sqrt(2N) different counts, and only those are kept, with their frequencies.
@@ -86,9 +86,11 @@ def baselines(series: DataFrame) -> DataFrame:
 def flag_by_zscore(series: DataFrame, threshold: float = 3.0, baseline: DataFrame | None = None) -> DataFrame:
     """Add ``z_score`` and ``is_anomaly``, measured against the series itself or against stored ``baselines``."""
     score = z_score("event_count")
-    return _with_source_summary(series, baselines(series) if baseline is None else baseline).selectExpr(
-        *series.columns, f"{score} AS z_score", f"{beyond(score, threshold)} AS is_anomaly"
-    )
+    if baseline is None:
+        rows = _with_source_summary(series, baselines(series))
+    else:
+        rows = _with_source_summary(series, baseline, how="left")
+    return rows.selectExpr(*series.columns, f"{score} AS z_score", f"{beyond(score, threshold)} AS is_anomaly")
 
 
 def flag_by_iqr(series: DataFrame) -> DataFrame:
@@ -231,5 +233,6 @@ def _per_source(series: DataFrame, *aggregates: str) -> DataFrame:
     return series.groupBy("source_name").agg(*map(expr, aggregates))
 
 
-def _with_source_summary(series: DataFrame, summary: DataFrame) -> DataFrame:
-    return join_summary(series, summary, ["source_name"], "left", spread_by=series.columns)
+def _with_source_summary(series: DataFrame, summary: DataFrame, how: str = "inner") -> DataFrame:
+    """An inner join lets a series and its own summary share one scan and shuffle of the events."""
+    return join_summary(series, summary, ["source_name"], how, spread_by=series.columns)

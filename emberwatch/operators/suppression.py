@@ -1,27 +1,35 @@
 """Silencing repeats: keep a row only if it is a full window later than the last row kept for its key.
 
-Each decision depends on the one before it, and a storm can put most rows under one key. The exact answer
-is nevertheless found in parallel:
+Each decision depends on the one before it. Keys are counted first, and those with few rows are simply folded
+in order. A storm can put most rows under one key, so for busy keys the exact answer is found in parallel:
 
 1. Only a row that arrived before every later-timed row of its key can be kept. Among these contenders,
    arrival order is time order, so what remains is a walk along the time axis.
 2. The axis is cut into blocks. A walk can enter a block only near its start, so each block is reduced on its
-   own to a few shortcuts: "entered here, the last row kept is that one".
+   own to a few shortcuts: "entered here, the last row kept is that one". A block with no row near either end
+   is not linked to its neighbours and needs none.
 3. Shortcuts are walked like rows, in wider blocks and at last for the whole key. That tells every block
    where the walk really enters it, and the blocks finish independently.
+
+A step of a walk can be taken if its time ``at`` is a window past the time kept before it, and ``last`` is
+the time kept once it has been. For a row the two are equal; a shortcut's ``last`` is at the end of its block.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.functions import expr
 
 from emberwatch.functions.times import SECOND, floor_div, micros
+from emberwatch.operators.joins import Lookup
 from emberwatch.operators.timeline import Total, with_earlier
 from emberwatch.workspace import checkpoint
 
+# A key with more rows than this is busy.
+MAX_FOLDED_ROWS = 4096
+
 # A block spans 2**BLOCK_BITS windows, or blocks of the level below: 5 hours, then 14 days, for 300 seconds.
 BLOCK_BITS = 6
 BLOCK_LEVELS = 2
@@ -49,50 +57,68 @@ def suppress_repeats(
         # Their arrival columns stay null, which sorts before every real arrival.
         last_kept = already_kept.groupBy(*key).agg(expr("max(ts) AS ts"))
         timed = rows.unionByName(last_kept, allowMissingColumns=True)
-    timed = timed.selectExpr(
-        f"struct({', '.join(key)}) AS key", f"{micros('ts')} AS at", f"struct({', '.join(arrival)}) AS arrival"
+    whole_key = f"struct({', '.join(key)}) AS key"
+    steps = timed.selectExpr(
+        whole_key, f"struct({', '.join(arrival)}) AS arrival", f"{micros('ts')} AS at", f"{micros('ts')} AS last"
     )
 
-    if window == 0:
-        kept = _contenders(timed)
+    busy = Lookup(checkpoint(rows.groupBy(*key).count().where(f"count > {MAX_FOLDED_ROWS}").selectExpr(whole_key)))
+    if busy.is_empty:
+        kept = _fold_whole_keys(steps, window)
     else:
-        firsts = timed.groupBy("key", "at").agg(expr("min(arrival) AS arrival"))
-        steps = checkpoint(_contenders(firsts)).selectExpr("key", "at", "at AS last", "arrival")
-        kept = _walk(steps, window, level=1)
+        calm, stormy = (busy.join_to(steps, ["key"], how, spread_by=["arrival"]) for how in ("left_anti", "left_semi"))
+        kept = _fold_whole_keys(calm, window).select("arrival").union(_walk_storms(stormy, window).select("arrival"))
     return rows.join(kept.select("arrival.*"), list(arrival), "left_semi").selectExpr(*rows.columns)
 
 
-def _contenders(timed: DataFrame) -> DataFrame:
+def _fold_whole_keys(steps: DataFrame, window: int) -> DataFrame:
+    """Walk each key's steps in order of their first column."""
+    return _take(steps.groupBy("key").agg(_in_order(steps)).selectExpr("*", "bigint(NULL) AS previous"), window)
+
+
+def _walk_storms(steps: DataFrame, window: int) -> DataFrame:
+    if window == 0:
+        return _contenders(steps)
+    firsts = steps.groupBy("at", "last", "key").agg(expr("min(arrival) AS arrival"))
+    return _walk_blocks(checkpoint(_contenders(firsts)), window, level=1)
+
+
+def _contenders(steps: DataFrame) -> DataFrame:
     """The rows that arrived before all rows of their key with a later time."""
     rival = {"rival": Total("min", "arrival")}
-    latest_first = with_earlier(timed, ["key"], rival, at="-at", tiebreak=["arrival DESC"])
+    latest_first = with_earlier(steps, ["key"], rival, at="-at", tiebreak=["arrival DESC"])
     return latest_first.where("rival IS NULL OR arrival < rival").drop("rival")
 
 
-def _walk(steps: DataFrame, window: int, level: int) -> DataFrame:
-    """The steps that each key's walk takes, with the time kept before them as ``previous``.
-
-    A step can be taken if its ``at`` is a window past the time kept before, and ``last`` is the time kept
-    once it has been. For a row the two are equal; for a shortcut ``last`` is at the end of its block.
-    """
-    step = f"struct({', '.join(name for name in steps.columns if name != 'key')})"
-    in_order = expr(f"sort_array(collect_list({step})) AS steps")
+def _walk_blocks(steps: DataFrame, window: int, level: int) -> DataFrame:
+    """Walk each key's steps in order of time, which is their first column."""
     if level > BLOCK_LEVELS:
-        entered = steps.groupBy("key").agg(in_order).selectExpr("*", "CAST(NULL AS BIGINT) AS previous")
-    else:
-        length = window << (BLOCK_BITS * level)
-        block = f"{floor_div('at', length)} * {length} AS block"
-        blocks = steps.groupBy("key", expr(block)).agg(in_order)
-        entries = _walk(_shortcuts(blocks, window), window, level + 1).selectExpr("key", block, "previous")
-        entered = blocks.join(entries.hint("merge"), ["key", "block"])
-
-    taken = f"""aggregate(steps, slice(steps, 1, 0), (taken, step) ->
-        IF(step.at < coalesce(try_element_at(taken, -1).last, previous) + {window},
-           taken, array_append(taken, step)))"""
-    before = "transform(taken, (step, place) -> coalesce(get(taken, place - 1).last, previous))"
+        return _fold_whole_keys(steps, window)
+    length = window << (BLOCK_BITS * level)
+    block = f"{floor_div('at', length)} * {length} AS block"
+    # What came before matters to any step in the block's first part: a window, or a block of the level below.
+    linked = f"steps[0].at < block + {length >> BLOCK_BITS} OR array_max(steps.last) > block + {length - window}"
+    blocks = steps.groupBy(expr(block), "key").agg(_in_order(steps)).selectExpr("*", f"{linked} AS linked")
+    shortcuts_taken = _walk_blocks(_shortcuts(blocks.where("linked"), window), window, level + 1)
+    entries = shortcuts_taken.selectExpr(block, "key", "previous", "true AS reached")
+    return _take(blocks.join(entries, ["block", "key"], "left").where("reached OR NOT linked"), window)
+
+
+def _in_order(steps: DataFrame) -> Column:
+    step = f"struct({', '.join(name for name in steps.columns if name != 'key')})"
+    return expr(f"sort_array(collect_list({step})) AS steps")
+
+
+def _take(groups: DataFrame, window: int) -> DataFrame:
+    """The ``steps`` that a walk takes after keeping the time ``previous``, each with the time kept before it."""
+    taken = f"""aggregate(sequence(0, size(steps) - 1), CAST(array() AS ARRAY<INT>), (taken, place) ->
+        IF(steps[place].at < coalesce(steps[try_element_at(taken, -1)].last, previous) + {window},
+           taken, array_append(taken, place)))"""
+    with_previous = """transform(taken, (place, turn) -> named_struct(
+        'step', steps[place], 'previous', coalesce(steps[get(taken, turn - 1)].last, previous)))"""
     return (
-        entered.selectExpr("key", "previous", f"{taken} AS taken")
-        .selectExpr("key", f"inline(arrays_zip(taken, {before})) AS (step, previous)")
+        groups.selectExpr("*", f"{taken} AS taken")
+        .selectExpr("key", f"inline({with_previous})")
         .selectExpr("key", "step.*", "previous")
     )
 

@@ -13,11 +13,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
-from emberwatch.functions.times import MINUTE, floor_div, micros
+from emberwatch.functions.times import MINUTE, floor_div, floor_time, micros
 from emberwatch.operators.joins import Lookup
 from emberwatch.workspace import checkpoint
 
-SLICE_LENGTH = 10 * MINUTE
+SLICE_MINUTES = 10
 
 
 class Total(NamedTuple):
@@ -43,7 +43,7 @@ def with_earlier(
     marked = rows.selectExpr(
         "*",
         f"{at} AS _at",
-        f"{at} DIV {SLICE_LENGTH} AS _slice",
+        f"{at} DIV {SLICE_MINUTES * MINUTE} AS _slice",
         *(f"{total.value} AS _{name}" for name, total in totals.items()),
     )
     combined = {name: f"{total.function}(_{name})" for name, total in totals.items()}
@@ -52,7 +52,7 @@ def with_earlier(
 
     earlier_slices = f"PARTITION BY {keys} ORDER BY _slice ROWS {before}"
     openings = (
-        marked.groupBy(*key, "_slice")
+        marked.groupBy("_slice", *key)
         .agg(expr("min(_at) - 1 AS _at"), *(expr(f"{total} AS _{name}") for name, total in combined.items()))
         .selectExpr(
             *key,
@@ -65,7 +65,7 @@ def with_earlier(
     )
 
     order = ", ".join(["_at", *tiebreak])
-    earlier_rows = f"PARTITION BY {keys}, _slice ORDER BY {order} {'ROWS' if tiebreak else 'RANGE'} {before}"
+    earlier_rows = f"PARTITION BY _slice, {keys} ORDER BY {order} {'ROWS' if tiebreak else 'RANGE'} {before}"
     return (
         marked.unionByName(openings, allowMissingColumns=True)
         .selectExpr("*", *(f"{total} OVER ({earlier_rows}) AS {name}" for name, total in combined.items()))
@@ -91,7 +91,7 @@ def with_trailing(rows: DataFrame, key: Sequence[str], nearest: int, farthest: i
     slices = f"IF(occurrences IS NULL OR {home} = {reach}, array({home}), array({home}, {reach}))"
 
     def up_to(distance: int) -> str:
-        return f"""OVER (PARTITION BY {", ".join(key)}, _slice ORDER BY _at
+        return f"""OVER (PARTITION BY _slice, {", ".join(key)} ORDER BY _at
                          RANGE BETWEEN UNBOUNDED PRECEDING AND {distance} PRECEDING)"""
 
     return (
@@ -114,15 +114,19 @@ def with_sums_between(
     """Give each span whole-number ``sums`` over its key's events from ``start`` up to, not including, ``end``.
 
     A sum is the running total at the span's end minus that at its start, so spans may overlap freely and no
-    span is ever paired with an event. ``spans`` must be distinct rows, and cheap to read more than once.
+    span is ever paired with an event. In a slice where no span starts or ends, the exact times do not matter
+    and the events are summed into one row before the shuffle. ``spans`` must be distinct rows.
     """
-    wanted = Lookup(checkpoint(spans.select(*key).distinct()))
+    ends = checkpoint(spans.selectExpr("*", f"stack(2, -1, {start}, 1, greatest({start}, {end})) AS (sign, ts)"))
+    slice_start = f"{floor_time('ts', SLICE_MINUTES)} AS slice_start"
+    divided = Lookup(ends.selectExpr(*key, slice_start, "true AS divided").distinct())
+    relevant = Lookup(ends.select(*key).distinct()).join_to(events, key, "left_semi", spread_by=["ts"])
+    sliced = relevant.where("ts IS NOT NULL").selectExpr("*", slice_start)
     instants = (
-        wanted.join_to(events.where("ts IS NOT NULL"), key, "left_semi", spread_by=["ts"])
-        .groupBy(*key, "ts")
+        divided.join_to(sliced, [*key, "slice_start"], "left", spread_by=["ts"])
+        .groupBy(*key, expr("IF(divided, ts, slice_start) AS ts"))
         .agg(*(expr(f"sum(CAST({value} AS BIGINT)) AS {name}_now") for name, value in sums.items()))
     )
-    ends = spans.selectExpr("*", f"stack(2, -1, {start}, 1, greatest({start}, {end})) AS (sign, ts)")
     timeline = checkpoint(ends.unionByName(instants, allowMissingColumns=True))
     return (
         with_earlier(timeline, key, {name: Total("sum", f"{name}_now") for name in sums})

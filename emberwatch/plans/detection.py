@@ -11,8 +11,7 @@ from emberwatch.operators.forest import ForestSettings, flag_by_forest
 from emberwatch.operators.rules import RULES, Rule, columns_read, run_rules
 from emberwatch.operators.series import count_by_address
 from emberwatch.operators.statistical import detect
-from emberwatch.plans.ingestion import parsed_log_lines
-from emberwatch.sources.parsing import events_of
+from emberwatch.sources.parsing import events_of, read_parsed_lines
 from emberwatch.sources.store import publish
 from emberwatch.workspace import checkpoint, output_folder, stage
 
@@ -54,13 +53,13 @@ def rule_detection_run(
 ) -> DataFrame:
     """Parse all active sources once and list their brute-force logins, port scans and any further findings."""
     rules = [RULES["brute_force"].configured(threshold=failed_login_threshold), RULES["port_scan"], *more_rules]
-    events = events_of(parsed_log_lines(spark, data_dir))
+    events = events_of(read_parsed_lines(spark, data_dir))
     needed = [name for name in columns_read(rules) if name in events.columns]
     return run_rules(stage(events.select(needed)), rules).drop("rule_order")
 
 
 def _parsed_series(spark: SparkSession, data_dir: str, window_minutes: int = 5) -> DataFrame:
-    return checkpoint(count_by_address(events_of(parsed_log_lines(spark, data_dir)), window_minutes))
+    return checkpoint(count_by_address(events_of(read_parsed_lines(spark, data_dir)), window_minutes))
 
 
 def _store_per_source(scored: DataFrame, path: str) -> DataFrame:

@@ -27,7 +27,7 @@ from emberwatch.sources.filesystem import exists
 from emberwatch.sources.parsing import events_of, parse_lines, rejects_of, route_sources, written_time
 from emberwatch.sources.report_files import Report, write_reports
 from emberwatch.sources.store import publish
-from emberwatch.sources.tables import SCHEMAS, empty_table, read_table
+from emberwatch.sources.tables import SCHEMAS, empty_table, read_lines, read_table
 from emberwatch.workspace import checkpoint, output_folder
 
 FOREST_WINDOW_MINUTES = 5
@@ -62,7 +62,7 @@ def run_on_tables(
     spark: SparkSession, data_dir: str, config: ConfigLike = None, output_dir: str | None = None
 ) -> Run:
     """Run over the collector's ``log_lines``, for the sources in ``log_sources``."""
-    lines, sources = (read_table(spark, data_dir, name) for name in ("log_lines", "log_sources"))
+    lines, sources = read_lines(spark, data_dir), read_table(spark, data_dir, "log_sources")
     return run_on_lines(lines, sources, load_config(config), output_folder(spark, output_dir))
 
 
@@ -70,7 +70,7 @@ def run_on_lines(lines: DataFrame, sources: DataFrame, config: Config, folder: s
     """Run over any lines and sources."""
     spark = lines.sparkSession
     parsed = parse_lines(lines, sources, config.formats, written_time(config.default_year))
-    parsed = publish(parsed.withColumn("line", expr("IF(reason IS NULL, NULL, line)")), f"{folder}/parsed")
+    parsed = publish(parsed, f"{folder}/parsed")
     events = events_of(parsed)
     lengths = {config.statistical and config.statistical.window_minutes, config.forest and FOREST_WINDOW_MINUTES}
     series = {minutes: checkpoint(count_by_address(events, minutes)) for minutes in lengths if minutes}

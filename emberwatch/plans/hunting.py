@@ -6,10 +6,11 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from emberwatch.functions.text import quote
 from emberwatch.operators.raw_text import address_mentions, load_signatures, match_signatures, sanitize
-from emberwatch.sources.store import publish
-from emberwatch.sources.tables import read_table
-from emberwatch.workspace import output_folder
+from emberwatch.sources.store import Table, publish
+from emberwatch.sources.tables import read_lines, read_table
+from emberwatch.workspace import checkpoint, output_folder
 
 logger = logging.getLogger(__name__)
 
@@ -20,19 +21,25 @@ def signature_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     for signature in signatures:
         if signature.problem:
             logger.warning("Signature %s is unusable: %s", signature.signature_id, signature.problem)
-    matches = match_signatures(read_table(spark, data_dir, "log_lines"), signatures)
+    matches = match_signatures(read_lines(spark, data_dir), signatures)
     return matches.select("line_id", "signature_id", "alert_type", "source_name", "received_at")
 
 
 def raw_log_address_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store every mention of an IPv4 address, sorted so that a lookup by address skips nearly all files."""
-    mentions = address_mentions(read_table(spark, data_dir, "log_lines")).selectExpr(
+    """Store every mention of an IPv4 address in any line, for ``find_address`` to look up."""
+    mentions = address_mentions(read_lines(spark, data_dir)).selectExpr(
         "address", "line_id", "source_name", "date(received_at) AS day", "mentions"
     )
-    # Sorting by line as well lets the range partitioning split a very common address.
-    return publish(mentions.orderBy("address", "line_id"), f"{output_folder(spark, output_dir)}/address_index")
+    # Sorting samples its input first, hence the checkpoint. The line id lets it split a very common address.
+    in_order = checkpoint(mentions).orderBy("address", "line_id")
+    return publish(in_order, f"{output_folder(spark, output_dir)}/address_index")
+
+
+def find_address(spark: SparkSession, output_dir: str, address: str) -> DataFrame:
+    """The indexed mentions of one address. The index is sorted, so Parquet's statistics skip nearly all of it."""
+    return Table(spark, f"{output_dir}/address_index").read().where(f"address = {quote(address)}")
 
 
 def sanitize_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line made safe to display, with the characters spelled out that could forge or hide entries."""
-    return sanitize(read_table(spark, data_dir, "log_lines")).select("line_id", "safe_line", "unsafe_count")
+    return sanitize(read_lines(spark, data_dir)).select("line_id", "safe_line", "unsafe_count")

@@ -5,31 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from emberwatch.functions.times import SECOND, floor_div, micros
-from emberwatch.session import concurrently
-from emberwatch.sources.files import land_files, numbered_lines, stream_landed_files
+from emberwatch.session import concurrently, session_defaults
+from emberwatch.sources.files import SMALL_FILE_SETTINGS, land_files, numbered_lines, stream_landed_files
 from emberwatch.sources.firewall import FIREWALL
 from emberwatch.sources.formats import BUILT_IN_FORMATS, Formats, with_format
 from emberwatch.sources.parsing import (
     events_of,
     lines_of_type,
     parse_as,
-    parse_lines,
+    read_parsed_lines,
     rejects_of,
     route_sources,
     utc_time,
 )
-from emberwatch.sources.store import publish
-from emberwatch.sources.tables import read_table
+from emberwatch.sources.store import listing_settings, publish
+from emberwatch.sources.tables import read_lines, read_table
 from emberwatch.streaming.ingest import loaded_files, start_file_ingest
 from emberwatch.workspace import output_folder
 
 
-def parsed_log_lines(spark: SparkSession, data_dir: str, clock: str | None = None) -> DataFrame:
-    """The ``log_lines`` table, each line parsed in the format that ``log_sources`` gives its source."""
-    lines, sources = (read_table(spark, data_dir, name) for name in ("log_lines", "log_sources"))
-    return parse_lines(lines, sources, clock=clock)
-
-
 def parse_apache_access(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests in web access logs of common or combined format. Zone offsets are ignored."""
     columns = "log_type ts source_ip user_name method path status bytes_sent"
@@ -58,7 +52,7 @@ def normalize_log_lines(spark: SparkSession, data_dir: str, output_dir: str | No
     """The lines of all active sources as one event table, stored by event date beside the skipped sources."""
     folder = output_folder(spark, output_dir)
     skipped = route_sources(read_table(spark, data_dir, "log_sources")).where("problem IS NOT NULL")
-    events = events_of(parsed_log_lines(spark, data_dir)).drop("received_at")
+    events = events_of(read_parsed_lines(spark, data_dir)).drop("received_at")
     stored, _ = concurrently(
         spark,
         lambda: publish(events.selectExpr("*", "date(ts) AS event_date"), f"{folder}/events", "event_date"),
@@ -69,14 +63,14 @@ def normalize_log_lines(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def parse_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every line that gives no event, stored with the reason so that nothing is lost silently."""
-    rejects = rejects_of(parsed_log_lines(spark, data_dir)).select("line_id", "source_name", "reason", "line")
+    rejects = rejects_of(read_parsed_lines(spark, data_dir)).select("line_id", "source_name", "reason", "line")
     return publish(rejects, f"{output_folder(spark, output_dir)}/quarantine")
 
 
 def resolve_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's time in UTC, with years supplied and offsets applied, and its delay in reaching us."""
     delay = floor_div(f"({micros('received_at')} - {micros('ts')})", SECOND)
-    return events_of(parsed_log_lines(spark, data_dir, utc_time())).selectExpr(
+    return events_of(read_parsed_lines(spark, data_dir, utc_time())).selectExpr(
         "line_id", "source_name", "log_type", "ts AS utc_ts", f"{delay} AS delay_seconds"
     )
 
@@ -96,7 +90,8 @@ def ingest_log_files(spark: SparkSession, data_dir: str, output_dir: str | None
     folder = output_folder(spark, output_dir)
     files, sources = (read_table(spark, data_dir, name) for name in ("log_files", "log_sources"))
     land_files(files, f"{folder}/landing")
-    events = start_file_ingest(stream_landed_files(spark, f"{folder}/landing"), sources, folder).finish()
+    with session_defaults(spark, {**listing_settings(spark), **SMALL_FILE_SETTINGS}):
+        events = start_file_ingest(stream_landed_files(spark, f"{folder}/landing"), sources, folder).finish()
 
     notes = (
         files.selectExpr("file_id", "source_name", "file_name", "content IS NULL AS missing")
@@ -118,6 +113,6 @@ def ingest_log_files(spark: SparkSession, data_dir: str, output_dir: str | None
 def _events_of_type(
     spark: SparkSession, data_dir: str, log_type: str, columns: str, formats: Formats = BUILT_IN_FORMATS
 ) -> DataFrame:
-    lines, sources = (read_table(spark, data_dir, name) for name in ("log_lines", "log_sources"))
+    lines, sources = read_lines(spark, data_dir), read_table(spark, data_dir, "log_sources")
     parsed = parse_as(lines_of_type(lines, sources, log_type), log_type, formats)
     return events_of(parsed).selectExpr("line_id", "source_name", *columns.split())

@@ -20,7 +20,7 @@ from emberwatch.session import concurrently
 from emberwatch.sources.loads import cut_into_loads, load_ends
 from emberwatch.sources.parsing import events_of, parse_lines
 from emberwatch.sources.store import Table
-from emberwatch.sources.tables import SCHEMAS, read_table
+from emberwatch.sources.tables import SCHEMAS, read_lines, read_table
 from emberwatch.workspace import checkpoint, output_folder, stage
 
 
@@ -164,7 +164,7 @@ def incremental_detection_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = 2
 ) -> DataFrame:
     """Bring stored window counts up to date with the raw lines, as a scheduled job would, and return them."""
-    lines, sources = (read_table(spark, data_dir, name) for name in ("log_lines", "log_sources"))
+    lines, sources = read_lines(spark, data_dir), read_table(spark, data_dir, "log_sources")
     store = WindowCountStore(spark, output_folder(spark, output_dir))
     for end in load_ends(lines, "received_at", loads):
         store.consume(lines, sources, end)

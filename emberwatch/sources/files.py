@@ -16,6 +16,9 @@ from emberwatch.sources.tables import STREAM_BYTES_PER_CORE, empty_table
 
 BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
+# Rotated logs are often tiny, so a task should take hundreds of them rather than Spark's usual 32.
+SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "256k"}
+
 
 def read_log_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """``source_name`` and ``line`` from each source's file, folder or glob.

@@ -10,12 +10,12 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from types import MappingProxyType
 
-from emberwatch.functions.text import capture, lookup, words
+from emberwatch.functions.text import capture, lookup
 
 # The layouts of the built-in lines and of the times in them. Whatever follows a match is ignored.
 WEB_LINE = (
     r"(?<ip>[0-9.]+)\s+[\w.-]+\s+(?<user>[\w.-]+)\s+\[(?<time>[^\]]+)\]\s+"
-    r'"(?<request>[^"]*)"\s+(?<status>[0-9]+)\s+(?<size>[0-9]+|-)'
+    r'"\s*+(?<method>[^"\s]*+)\s*+(?<path>[^"\s]*+)[^"]*"\s+(?<status>[0-9]+)\s+(?<size>[0-9]+|-)'
 )
 SSH_LINE = (
     r"(?<time>\w+\s+[0-9]+\s+[0-9:]+)\s+(?<host>\S+)\s+sshd\[[0-9]+\]:\s+"
@@ -65,13 +65,13 @@ def cut_by_pattern(pattern: str, separator: str) -> Callable[[str, Sequence[str]
 
 APACHE = LogFormat(
     log_type="apache_access",
-    fields=("ip", "user", "request", "status", "size", "time"),
+    fields=("ip", "user", "method", "path", "status", "size", "time"),
     cut=cut_by_pattern(WEB_LINE, separator='"'),
     time_layout=WEB_TIME,
     columns={
         "user_name": "nullif({user}, '-')",
-        "method": f"coalesce(get({words('{request}')}, 0), 'UNKNOWN')",
-        "path": f"coalesce(get({words('{request}')}, 1), '/')",
+        "method": "IF({method} = '', 'UNKNOWN', {method})",
+        "path": "IF({path} = '', '/', {path})",
         "status": "try_cast({status} AS INT)",
         "bytes_sent": "IF({size} = '-', 0L, try_cast({size} AS BIGINT))",
     },

@@ -9,11 +9,12 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from emberwatch.functions.text import capture, quote, unicode_pattern
 from emberwatch.operators.joins import Lookup
 from emberwatch.sources.formats import BUILT_IN_FORMATS, Formats, LogFormat, format_named
+from emberwatch.sources.tables import read_lines, read_table
 
 # The columns that the built-in formats share; a format leaves those it lacks null and may add its own.
 EVENT_COLUMNS = {
@@ -32,7 +33,6 @@ EVENT_COLUMNS = {
     "event_code": "INT",
     "description": "STRING",
 }
-EVENT_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in EVENT_COLUMNS.items())
 
 # The year given to dates that are written without one, and the month names they use.
 DEFAULT_YEAR = 1900
@@ -52,9 +52,11 @@ def utc_time() -> str:
     A written offset is applied. A missing year is the one that brings the time closest to its arrival,
     so a December line received in January keeps the old year.
     """
-    candidates = [_time_in_year(f"year(received_at) + {step}") for step in (-1, 0, 1)]
-    nearest = f"""array_min(transform(array_compact(array({", ".join(candidates)})),
-        candidate -> named_struct('distance', abs(candidate - received_at), 'ts', candidate))).ts"""
+    candidates = [_time_in_year(f"year(received_at) + {step}") for step in (0, -1, 1)]
+    distances = [f"coalesce(abs({candidate} - received_at), INTERVAL '9999' DAY)" for candidate in candidates]
+    closest = f"least({', '.join(f'struct({far}, {time})' for far, time in zip(distances, candidates))}).col2"
+    # Within half a year of its arrival a time has no rival, which spares nearly all lines the comparison.
+    nearest = f"IF({distances[0]} < INTERVAL '180' DAY, {candidates[0]}, {closest})"
     offset = "INTERVAL '1' MINUTE * (_offset DIV 100 * 60 + _offset % 100)"
     return f"IF(_year = '', {nearest}, {_time_in_year('_year')}) - {offset}"
 
@@ -76,8 +78,9 @@ def parse_lines(
 ) -> DataFrame:
     """Every line, parsed in the format of its source.
 
-    ``reason`` is null for a line that gave an event. Otherwise the event columns are null and it is the first
-    that applies of unknown_source, inactive_source, unknown_type, blank, comment, no_match and bad_timestamp.
+    A line that gave an event has the event columns, and null for ``line`` and ``reason``. Any other keeps its
+    text, and its reason is the first that applies of unknown_source, inactive_source, unknown_type, blank,
+    comment, no_match and bad_timestamp.
     """
     routes = route_sources(sources, formats).selectExpr(
         "source_name",
@@ -89,6 +92,11 @@ def parse_lines(
     return _parse(routed, lines.columns, formats, clock or written_time(), unrouted)
 
 
+def read_parsed_lines(spark: SparkSession, data_dir: str, clock: str | None = None) -> DataFrame:
+    """``parse_lines`` over the ``log_lines`` and ``log_sources`` tables of a data folder."""
+    return parse_lines(read_lines(spark, data_dir), read_table(spark, data_dir, "log_sources"), clock=clock)
+
+
 def parse_as(
     lines: DataFrame, log_type: str, formats: Formats = BUILT_IN_FORMATS, clock: str | None = None
 ) -> DataFrame:
@@ -150,7 +158,7 @@ def _parse(routed: DataFrame, carried: list[str], formats: Formats, clock: str,
 
     names = dict.fromkeys([*EVENT_COLUMNS, *(name for known in formats.values() for name in known.columns)])
     return rows.selectExpr(
-        *carried,
+        *("IF(_ts IS NULL, line, NULL) AS line" if name == "line" else name for name in carried),
         """coalesce(_skipped, CASE WHEN _time IS NULL THEN 'no_match'
                                    WHEN _ts IS NULL THEN 'bad_timestamp' END) AS reason""",
         *(f"{column(name)} AS {name}" for name in names),

@@ -49,6 +49,16 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
+def read_lines(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:
+    """``log_lines``, ready for text work, which costs so much more than reading that it should use every core.
+
+    A table too small to give each core a split is shuffled; a larger one is read as it lies.
+    """
+    stored, cores = read_table(spark, data_dir, "log_lines"), spark.sparkContext.defaultParallelism
+    lines = stream_table(spark, data_dir, "log_lines") if streaming else stored
+    return lines.repartition(cores, "line_id") if 2 * stored.rdd.getNumPartitions() <= cores else lines
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, which the optimizer removes from any plan."""
     return spark.createDataFrame([], schema).limit(0)

@@ -14,7 +14,7 @@ from emberwatch.operators.suppression import suppress_repeats
 from emberwatch.sources.formats import BUILT_IN_FORMATS, Formats
 from emberwatch.sources.parsing import events_of, parse_lines, utc_time
 from emberwatch.sources.store import Table
-from emberwatch.sources.tables import read_table, stream_table
+from emberwatch.sources.tables import read_lines, read_table
 from emberwatch.streaming.attacks import UNIQUE_PORTS
 from emberwatch.streaming.runner import LiveJob, replay_in_order, start_job
 from emberwatch.streaming.state import running_windows
@@ -92,7 +92,7 @@ def start_alert_dedup(
 
 def stream_engine_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The live form of the whole run: the line feed in, de-duplicated rule alerts out."""
-    lines, sources = stream_table(spark, data_dir, "log_lines"), read_table(spark, data_dir, "log_sources")
+    lines, sources = read_lines(spark, data_dir, streaming=True), read_table(spark, data_dir, "log_sources")
     return start_rule_alerts(lines, sources, output_folder(spark, output_dir)).finish()
 
 

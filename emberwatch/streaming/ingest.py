@@ -10,7 +10,7 @@ from emberwatch.sources.files import numbered_lines
 from emberwatch.sources.formats import BUILT_IN_FORMATS, Formats
 from emberwatch.sources.parsing import events_of, parse_lines, rejects_of, utc_time
 from emberwatch.sources.store import Table
-from emberwatch.sources.tables import read_table, stream_table
+from emberwatch.sources.tables import read_lines, read_table
 from emberwatch.streaming.runner import LiveJob, start_job
 from emberwatch.workspace import output_folder
 
@@ -73,7 +73,7 @@ def start_file_ingest(
 
 def stream_log_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest the line feed and return the ``outcome`` of every line: event, or the reason why not."""
-    lines, sources = stream_table(spark, data_dir, "log_lines"), read_table(spark, data_dir, "log_sources")
+    lines, sources = read_lines(spark, data_dir, streaming=True), read_table(spark, data_dir, "log_sources")
     stored = start_log_ingest(lines, sources, output_folder(spark, output_dir)).finish()
     return stored.selectExpr(
         "line_id",

@@ -16,39 +16,44 @@ from emberwatch.operators.statistical import baselines, flag_by_zscore
 from emberwatch.session import concurrently
 from emberwatch.sources.store import Table, publish
 from emberwatch.sources.tables import read_table, stream_table
-from emberwatch.streaming.runner import LiveJob, replay_in_order, start_job
-from emberwatch.streaming.state import drop_redeliveries, running_windows
-from emberwatch.workspace import output_folder
+from emberwatch.streaming.runner import LiveJob, start_job
+from emberwatch.streaming.state import running_windows
+from emberwatch.workspace import checkpoint, output_folder
 
 ON_TIME = "(ts BETWEEN received_at - INTERVAL '1' HOUR AND received_at + INTERVAL '5' MINUTE)"
 DEFAULT_LIVE_FROM = datetime(2024, 2, 19)
 
 
-def start_window_counts(
-    events: DataFrame, folder: str, max_disorder: str = "1 hour", every: str | None = None
-) -> LiveJob:
-    """Count a redelivering feed per window and address. The feed must follow ``received_at`` within a margin.
+def start_window_counts(events: DataFrame, folder: str, every: str | None = None) -> LiveJob:
+    """Count a redelivering feed per window and address, each event once.
 
     Events that come over an hour late or are dated over five minutes ahead are counted apart and stored in
-    ``set_aside``. Each batch appends its increments, so no window has to be held open; readers add them up.
+    ``set_aside``. Each batch appends its increments, so no window is held open and no watermark can drop an
+    event. The ids already counted are kept by day of arrival, and a batch reads only its own days of them.
     """
-    unique = drop_redeliveries(events.where(TRACEABLE), max_disorder)
-    increments = Table(events.sparkSession, f"{folder}/window_counts", f"{SERIES_SCHEMA}, set_aside BIGINT")
-    set_aside = Table.shaped_like(unique, f"{folder}/set_aside")
+    spark = events.sparkSession
+    feed = events.where(TRACEABLE).selectExpr("*", "date(received_at) AS received_date")
+    counted = Table(spark, f"{folder}/counted", "event_id BIGINT, received_date DATE", partition_by="received_date")
+    increments = Table(spark, f"{folder}/window_counts", f"{SERIES_SCHEMA}, set_aside BIGINT")
+    set_aside = Table.shaped_like(feed, f"{folder}/set_aside")
 
     def write_batch(batch: DataFrame, label: str) -> None:
-        counts = count_by_address(batch, event_count=f"count_if({ON_TIME})", set_aside=f"count_if(NOT {ON_TIME})")
-        concurrently(
-            batch.sparkSession,
-            lambda: increments.append(counts, label),
-            lambda: set_aside.append(batch.where(f"NOT {ON_TIME}"), label),
+        fresh = checkpoint(
+            batch.selectExpr("event_id", "received_date", "source_name", "ts", "source_ip", f"{ON_TIME} AS on_time")
+            .distinct()
+            .join(counted.read(partitions_of=batch), "event_id", "left_anti")
         )
+        counts = count_by_address(fresh, event_count="count_if(on_time)", set_aside="count_if(NOT on_time)")
+        untimely = batch.where(f"NOT {ON_TIME}").distinct().join(fresh.where("NOT on_time"), "event_id", "left_semi")
+        concurrently(spark, lambda: increments.append(counts, label), lambda: set_aside.append(untimely, label))
+        # Written last, so that a batch repeated after a stop finds the same events fresh.
+        counted.append(fresh.select("event_id", "received_date"), label)
 
     def totals() -> DataFrame:
         sums = (expr(f"sum({name}) AS {name}") for name in ("event_count", "set_aside"))
         return increments.read().groupBy(*SERIES_KEY).agg(*sums)
 
-    return start_job(unique, folder, write_batch, totals, every)
+    return start_job(feed, folder, write_batch, totals, every)
 
 
 def start_baseline_scoring(
@@ -89,13 +94,10 @@ def start_forest_scoring(
     )
 
 
-def stream_window_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = 2
-) -> DataFrame:
-    """Counts of punctual and of set-aside events, from the events replayed in order of arrival."""
-    folder = output_folder(spark, output_dir)
-    events = read_table(spark, data_dir, "security_events")
-    return replay_in_order(events, folder, lambda feed: start_window_counts(feed, folder), loads)
+def stream_window_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Counts of the punctual and of the set-aside events in the feed."""
+    events = stream_table(spark, data_dir, "security_events")
+    return start_window_counts(events, output_folder(spark, output_dir)).finish()
 
 
 def stream_baseline_scoring(

@@ -1,4 +1,4 @@
-"""Stateful steps that several live jobs share."""
+"""Window aggregates that Spark keeps as streaming state."""
 
 from __future__ import annotations
 
@@ -20,28 +20,8 @@ def running_windows(
     ``"7 days"``, bounds the state instead: it is a watermark, and rows for older windows are dropped.
     """
     if forget_after:
-        rows, key = _with_watermark(rows, "window_start", forget_after), [*key, "_watermarked"]
-    return rows.groupBy(*key).agg(*map(expr, aggregates)).drop("_watermarked")
-
-
-def drop_redeliveries(events: DataFrame, max_disorder: str) -> DataFrame:
-    """Each ``event_id`` once, from a feed whose first deliveries follow ``received_at`` to within a margin.
-
-    A redelivery keeps its first ``received_at``. So it is either still remembered or already behind the
-    watermark, and the state holds only the margin's worth of ids. Copies are thinned out per input
-    partition first, so that a flood of one event does not all go to one task.
-    """
-    return (
-        _with_watermark(events, "received_at", max_disorder)
-        .withColumn("_salt", expr("spark_partition_id()"))
-        .dropDuplicates(["event_id", "_watermarked", "_salt"])
-        .dropDuplicates(["event_id", "_watermarked"])
-        .drop("_watermarked", "_salt")
-    )
-
-
-def _with_watermark(rows: DataFrame, column: str, delay: str) -> DataFrame:
-    """Watermarks need a zoned time and treat all before 1970 as late, so they run on a shifted copy."""
-    since_year_one = f"{micros(column)} - {micros(time_literal(datetime.min))}"
-    zoned = rows.selectExpr("*", f"timestamp_micros({since_year_one}) AS _watermarked")
-    return zoned.withWatermark("_watermarked", delay)
+        # Watermarks need a zoned time and treat all before 1970 as late, so this one runs on a shifted copy.
+        since_year_one = f"{micros('window_start')} - {micros(time_literal(datetime.min))}"
+        rows = rows.selectExpr("*", f"timestamp_micros({since_year_one}) AS _opened")
+        rows, key = rows.withWatermark("_opened", forget_after), [*key, "_opened"]
+    return rows.groupBy(*key).agg(*map(expr, aggregates)).drop("_opened")

@@ -156,7 +156,8 @@ def test_mistakes_in_the_configuration_are_refused(mistake):
 def test_the_command_line_runs_the_engine_and_single_jobs(spark, log_sources, awkward_data, tmp_path, capsys):
     main(["run", "--log", "ssh", log_sources["first"]["path"], "--output", f"{tmp_path}/run"])
     assert Table(spark, f"{tmp_path}/run/alerts").read().count() == 4
-    main(["job", "incident_tickets", "--data", awkward_data, "--output", f"{tmp_path}/job"])
-    assert not Table(spark, f"{tmp_path}/job/result").read().isEmpty()
+    settings = ["--set", "run_date=2024-03-10", "--set", 'retention={"alerts_days": 0}']
+    main(["job", "retention_purge", "--data", awkward_data, "--output", f"{tmp_path}/job", *settings])
+    assert Table(spark, f"{tmp_path}/job/result").read().where("dataset = 'alerts' AND NOT expired").count() == 1
     main(["jobs"])
     assert "incident_tickets: Bundle each address's" in capsys.readouterr().out

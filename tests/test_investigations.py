@@ -11,7 +11,7 @@ import pytest
 from emberwatch.operators import raw_text
 from emberwatch.plans.attacks import configured_rules
 from emberwatch.plans.governance import compliance_reports
-from emberwatch.plans.hunting import signature_matches
+from emberwatch.plans.hunting import find_address, raw_log_address_index, signature_matches
 from emberwatch.plans.threats import compromised_host_spread
 from emberwatch.sources.store import Table
 from emberwatch.sources.tables import read_table
@@ -35,12 +35,24 @@ def test_signatures_match_what_a_plain_search_finds(spark, request, data):
     assert_same_rows(records(signature_matches(spark, data_dir)), matches_by_hand(data_dir))
 
 
-def test_many_signatures_are_spread_over_scans_and_unusable_ones_reported(spark, awkward_data, monkeypatch, caplog):
-    monkeypatch.setattr(raw_text, "SIGNATURES_PER_SCAN", 3)
+def test_many_signatures_are_spread_over_screens_and_unusable_ones_reported(spark, awkward_data, monkeypatch, caplog):
+    monkeypatch.setattr(raw_text, "SIGNATURES_PER_SCREEN", 3)
     assert_same_rows(records(signature_matches(spark, awkward_data)), matches_by_hand(awkward_data))
     assert sorted(re.findall(r"Signature (\d+) is unusable", caplog.text)) == ["6", "7", "8"]
 
 
+def test_hostile_lines_neither_hang_nor_crash_the_search(spark):
+    signatures = frame(spark, "signatures", [(1, "slow", "(a+)+$", True), (2, "deep", "union(%20| )+select", True)])
+    lines = frame(spark, "n INT, line STRING", [(1, "a" * 50_000 + "!"), (2, "UNION" + " " * 50_000 + "SELECT")])
+    assert values(raw_text.match_signatures(lines, raw_text.load_signatures(signatures)), "n", "signature_id") == [(2, 2)]
+
+
+def test_the_index_is_looked_up_by_address(spark, awkward_data, tmp_path):
+    expected = records(raw_log_address_index(spark, awkward_data, str(tmp_path)).where("address = '10.0.2.2'"))
+    assert expected
+    assert_same_rows(records(find_address(spark, str(tmp_path), "10.0.2.2")), expected)
+
+
 def test_only_whole_valid_addresses_are_indexed(spark):
     line = "10.1.2.3:80 ..10.1.2.3. 10.1.2.3.4 999.1.2.3 01.2.3.4 v0.0.0.0x 1.2.3 5.6.7.8..9"
     mentions = raw_text.address_mentions(frame(spark, "line STRING", [(line,), (None,)]))

@@ -16,7 +16,7 @@ from emberwatch.sources.store import Table
 from emberwatch.sources.tables import SCHEMAS, stream_table
 from emberwatch.streaming.alerts import start_alert_dedup
 from emberwatch.streaming.attacks import start_brute_force, start_port_scans
-from emberwatch.streaming.scoring import start_window_counts
+from emberwatch.streaming.scoring import stream_window_counts
 from tests.support import (
     Record,
     arrow_table,
@@ -66,6 +66,7 @@ class Feed:
     [
         ("stream_log_ingest", "log_lines", "quarantine"),
         ("stream_engine_alerts", "log_lines", "alerts"),
+        ("stream_window_counts", "security_events", "counted"),
         ("stream_brute_force", "security_events", "tallies"),
         ("stream_port_scans", "security_events", "findings"),
         ("stream_threat_matches", "security_events", "matches"),
@@ -97,11 +98,9 @@ def test_the_last_kept_times_survive_a_stop(spark, awkward_data, tmp_path):
     assert_same_rows(records(kept.select(*expected[0])), expected)
 
 
-def test_redeliveries_count_once_however_much_later_they_come(spark, awkward_data, tmp_path):
-    feed = Feed(tmp_path, "security_events")
-    rows = run_sql(awkward_data, "FROM security_events ORDER BY received_at")
-    events = stream_table(spark, feed.data_dir, "security_events")
-    counts = feed.run_with_stops(rows + rows[::9], lambda: start_window_counts(events, feed.output).finish(), "set_aside")
+def test_redeliveries_are_counted_and_set_aside_once_however_much_later_they_come(spark, awkward_data, tmp_path):
+    feed, rows = Feed(tmp_path, "security_events"), stored_rows(awkward_data, "security_events")
+    counts = feed.run_with_stops(rows * 2, lambda: stream_window_counts(spark, feed.data_dir, feed.output), "set_aside")
     expected = run_sql(awkward_data, expected_sql("stream_window_counts"))
     assert_same_rows(records(counts), expected)
     assert Table(spark, f"{feed.output}/set_aside").read().count() == sum(row["set_aside"] for row in expected)
