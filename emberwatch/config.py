@@ -18,7 +18,7 @@ from emberwatch.operators.alerts import DEDUP_WINDOW_SECONDS
 from emberwatch.operators.forest import ForestSettings
 from emberwatch.operators.rules import DEFAULT_RULE_NAMES, DEFAULT_RULES, RULES, Rule
 from emberwatch.operators.statistical import check_method
-from emberwatch.sources.formats import BUILT_IN_FORMATS, Formats
+from emberwatch.sources.formats import BUILT_IN_FORMATS, WINDOWS_UNQUOTED, Formats
 from emberwatch.sources.parsing import DEFAULT_YEAR
 from emberwatch.sources.report_files import REPORT_FORMATS, check_formats
 
@@ -113,11 +113,13 @@ def load_config(
         return given
     document = (_read_file(Path(given)) if isinstance(given, (str, Path)) else given) or {}
     detection = _part(document, "detection")
-    sources = _part(document, "log_sources")
+    sources, parsing = _part(document, "log_sources"), _part(document, "parsing")
+    if parsing.get("allow_unquoted"):
+        formats = {**formats, "windows": WINDOWS_UNQUOTED}
     return Config(
         sources=tuple(_section(LogSource, {**_part(sources, name), "name": str(name)}) for name in sources),
         formats=formats,
-        default_year=int(_part(document, "parsing").get("default_year", DEFAULT_YEAR)),
+        default_year=int(parsing.get("default_year", DEFAULT_YEAR)),
         statistical=_detector(StatisticalSettings, _part(detection, "statistical")),
         forest=_detector(ForestSettings, _part(detection, "ml")),
         rules=_rules(_part(detection, "rules"), rules),

@@ -71,8 +71,12 @@ def busiest_addresses(events: DataFrame, top: int = 10) -> DataFrame:
 
 
 def roll_up(events: DataFrame) -> DataFrame:
-    """Totals and exact distinct addresses at every grain, per source, per log family and overall."""
-    sums = ("event_count", "failed_logins", "http_errors")
+    """Totals and exact distinct addresses at every grain, per source, per log family and overall.
+
+    No period is longer than a day. So once an address's few rows of a day share a partition, they can be
+    copied into all nine groupings and made distinct there, and the copies are never shuffled.
+    """
+    sums = [expr(f"sum({name}) AS {name}") for name in ("event_count", "failed_logins", "http_errors")]
     periods = ", ".join(f"'{grain}', {floor_time('window_start', minutes)}" for grain, minutes in GRAINS.items())
     return (
         in_windows(events, min(GRAINS.values()))
@@ -82,10 +86,14 @@ def roll_up(events: DataFrame) -> DataFrame:
             expr(f"count_if({FAILED_LOGIN}) AS failed_logins"),
             expr(f"count_if({HTTP_ERROR}) AS http_errors"),
         )
+        .selectExpr("*", "date(window_start) AS day")
+        .repartition("day", "source_ip")
         .selectExpr("*", f"stack({len(GRAINS)}, {periods}) AS (grain, period_start)")
         .selectExpr("*", "stack(3, 'source', source_name, 'family', log_type, 'total', 'all') AS (scope, name)")
+        .groupBy("day", "source_ip", "grain", "scope", "name", "period_start")
+        .agg(*sums)
         .groupBy("grain", "scope", "name", "period_start")
-        .agg(*(expr(f"sum({name}) AS {name}") for name in sums), expr("count(DISTINCT source_ip) AS unique_ips"))
+        .agg(*sums, expr("count(source_ip) AS unique_ips"))
     )
 
 

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.functions import expr
+from pyspark.sql.functions import expr, lit
 
 from emberwatch.config import Config, ConfigLike, LogSource, load_config
 from emberwatch.functions.alerts import alert_id
@@ -19,7 +19,7 @@ from emberwatch.operators.alerts import FINDING_ORDER, from_findings, raise_aler
 from emberwatch.operators.joins import Lookup
 from emberwatch.operators.rules import run_rules
 from emberwatch.operators.series import SERIES_SCHEMA, count_by_address
-from emberwatch.operators.statistical import anomaly_findings, detect
+from emberwatch.operators.statistical import anomaly_findings
 from emberwatch.plans.detection import store_forest_scores, store_statistical_scores
 from emberwatch.session import concurrently
 from emberwatch.sources.files import read_log_lines
@@ -72,27 +72,24 @@ def run_on_lines(lines: DataFrame, sources: DataFrame, config: Config, folder: s
     parsed = parse_lines(lines, sources, config.formats, written_time(config.default_year))
     parsed = publish(parsed, f"{folder}/parsed")
     events = events_of(parsed)
-    lengths = {config.statistical and config.statistical.window_minutes, config.forest and FOREST_WINDOW_MINUTES}
-    series = {minutes: checkpoint(count_by_address(events, minutes)) for minutes in lengths if minutes}
-
-    def statistical_stage() -> DataFrame:
-        if config.statistical is None:
-            return _store_no_scores(spark, f"{folder}/statistical")
-        return store_statistical_scores(series[config.statistical.window_minutes], config.statistical, folder)
 
-    def forest_stage() -> DataFrame:
-        if config.forest is None:
-            return _store_no_scores(spark, f"{folder}/ml")
-        return store_forest_scores(series[FOREST_WINDOW_MINUTES], config.forest, folder)
-
-    def alert_stage() -> tuple[DataFrame, DataFrame, dict[str, Report]]:
-        findings = publish(_findings(events, series, config), f"{folder}/findings")
-        alerting = config.alerting
+    def alert_stage(anomalies: DataFrame | None = None) -> tuple[DataFrame, DataFrame, dict[str, Report]]:
+        findings = run_rules(events, config.rules)
+        if anomalies is not None:
+            after_the_rules = anomalies.withColumn("rule_order", lit(len(config.rules)))
+            findings = findings.unionByName(after_the_rules, allowMissingColumns=True)
+        findings, alerting = publish(findings, f"{folder}/findings"), config.alerting
         alerts = publish(_alerts(findings, sources, alerting.dedup_window_seconds), f"{folder}/alerts")
         reports = write_reports(alerts, f"{folder}/reports", alerting.output_formats, alerting.min_severity_to_report)
         return findings, alerts, reports
 
-    statistical, ml, (findings, alerts, reports) = concurrently(spark, statistical_stage, forest_stage, alert_stage)
+    if config.statistical and config.statistical.raise_alerts:
+        statistical, ml = _anomaly_stage(events, config, folder)
+        findings, alerts, reports = alert_stage(anomaly_findings(statistical))
+    else:
+        both = concurrently(spark, lambda: _anomaly_stage(events, config, folder), alert_stage)
+        (statistical, ml), (findings, alerts, reports) = both
+
     stages = {
         "lines_received": parsed,
         "events_parsed": events,
@@ -128,18 +125,27 @@ def _source_table(spark: SparkSession, sources: Sequence[LogSource]) -> DataFram
     return spark.createDataFrame(rows, SCHEMAS["log_sources"])
 
 
-def _store_no_scores(spark: SparkSession, path: str) -> DataFrame:
-    """Supersede the scores of earlier runs, lest they be taken for this one's."""
-    return publish(empty_table(spark, f"{SERIES_SCHEMA}, is_anomaly BOOLEAN"), path)
+def _anomaly_stage(events: DataFrame, config: Config, folder: str) -> list[DataFrame]:
+    """The stored statistical and forest scores. The two detectors share their series if their windows agree."""
+    spark, statistical, forest = events.sparkSession, config.statistical, config.forest
+    lengths = {statistical and statistical.window_minutes, forest and FOREST_WINDOW_MINUTES}
+    series = {minutes: checkpoint(count_by_address(events, minutes)) for minutes in lengths if minutes}
+
+    def no_scores(name: str) -> DataFrame:
+        """Supersede the scores of earlier runs, so that they are not taken for this one's."""
+        return publish(empty_table(spark, f"{SERIES_SCHEMA}, is_anomaly BOOLEAN"), f"{folder}/{name}")
+
+    def statistical_scores() -> DataFrame:
+        if statistical is None:
+            return no_scores("statistical")
+        return store_statistical_scores(series[statistical.window_minutes], statistical, folder)
 
+    def forest_scores() -> DataFrame:
+        if forest is None:
+            return no_scores("ml")
+        return store_forest_scores(series[FOREST_WINDOW_MINUTES], forest, folder)
 
-def _findings(events: DataFrame, series: dict[int, DataFrame], config: Config) -> DataFrame:
-    findings, statistical = run_rules(events, config.rules), config.statistical
-    if statistical is None or not statistical.raise_alerts:
-        return findings
-    flagged = detect(series[statistical.window_minutes], statistical.method, statistical.zscore_threshold)
-    anomalies = anomaly_findings(flagged).selectExpr("*", f"{len(config.rules)} AS rule_order")
-    return findings.unionByName(anomalies, allowMissingColumns=True)
+    return concurrently(spark, statistical_scores, forest_scores)
 
 
 def _alerts(findings: DataFrame, sources: DataFrame, window_seconds: float) -> DataFrame:

@@ -17,10 +17,10 @@ from emberwatch.operators.reputation import latest_entries
 from emberwatch.operators.series import SERIES_KEY
 from emberwatch.operators.tallies import TALLY_INPUT, arrival_of_failure, merged_tallies, tally_table
 from emberwatch.session import concurrently
-from emberwatch.sources.loads import cut_into_loads, load_ends
+from emberwatch.sources.loads import append_arrivals, cut_into_loads, load_ends
 from emberwatch.sources.parsing import events_of, parse_lines
 from emberwatch.sources.store import Table
-from emberwatch.sources.tables import SCHEMAS, read_lines, read_table
+from emberwatch.sources.tables import SCHEMAS, read_lines, read_table, table_path
 from emberwatch.workspace import checkpoint, output_folder, stage
 
 
@@ -37,6 +37,8 @@ class EventStore:
         """Add a load's new events, comparing only with the days it touches. Those without a time go aside."""
         if missing := self.columns.items() - set(load.dtypes):
             raise ValueError(f"The load does not fit the event schema; it lacks {sorted(missing)}.")
+        if not load.where("event_id IS NULL").isEmpty():
+            raise ValueError("The load holds events without an event_id.")
         load = load.selectExpr(*self.columns)
         dated = load.where("ts IS NOT NULL").selectExpr("*", "date(ts) AS event_date")
         concurrently(
@@ -55,8 +57,9 @@ class AlertStore:
         self.window_seconds = window_seconds
 
     def adopt(self, history: DataFrame) -> None:
-        """Start from alerts that were numbered elsewhere. Only the first call has an effect."""
-        self.alerts.append(history, label="history")
+        """Start from alerts that were numbered elsewhere. A store that has been started stays as it is."""
+        if self.alerts.last_label() is None:
+            self.alerts.append(history)
 
     def merge(self, submissions: DataFrame) -> None:
         """Add the submissions that no stored or earlier alert silences."""
@@ -89,32 +92,20 @@ class ThreatListStore:
 
 
 class WindowCountStore:
-    """Window counts over a growing table of raw lines, each line parsed once.
-
-    A load's label is the arrival time up to which it consumed the lines, so counts and progress are stored
-    by the same write.
-    """
-
-    LABEL = "up-to-%Y%m%dT%H%M%S-%f"
+    """Window counts over a growing table of raw lines, each line parsed once."""
 
     def __init__(self, spark: SparkSession, folder: str, failed_login_threshold: int = 10):
         self.tallies = tally_table(spark, f"{folder}/window_counts")
         self.threshold = failed_login_threshold
 
-    def consumed_up_to(self) -> datetime | None:
-        """The arrival time up to and including which lines have been counted."""
-        marks = [label for label in self.tallies.labels() if label.startswith("up-to-")]
-        return datetime.strptime(marks[-1], self.LABEL) if marks else None
-
     def consume(self, lines: DataFrame, sources: DataFrame, up_to: datetime) -> None:
         """Count the lines received since the last load, up to and including a time by which all are present."""
-        if consumed := self.consumed_up_to():
-            if consumed >= up_to:
-                return
-            lines = lines.where(f"received_at > {time_literal(consumed)}")
-        events = events_of(parse_lines(lines.where(f"received_at <= {time_literal(up_to)}"), sources))
-        load = stage(events.select(*TALLY_INPUT))
-        self.tallies.append(merged_tallies(self.tallies, load, self.threshold + 1), up_to.strftime(self.LABEL))
+
+        def tally(load: DataFrame) -> DataFrame:
+            events = stage(events_of(parse_lines(load, sources)).select(*TALLY_INPUT))
+            return merged_tallies(self.tallies, events, failures_kept=self.threshold + 1)
+
+        append_arrivals(self.tallies, lines, up_to, tally)
 
     def counts(self) -> DataFrame:
         """The counts, with ``alerted_at``: the arrival of the failed login that passed the threshold."""
@@ -135,7 +126,8 @@ def event_store_merge(
     second_load_from: datetime = datetime(2024, 2, 12),
 ) -> DataFrame:
     """Merge the structured events into an event store in two overlapping loads, and return the store."""
-    events = read_table(spark, data_dir, "security_events")
+    # Read under the files' own schema, so that the store's check sees what was really delivered.
+    events = spark.read.parquet(table_path(data_dir, "security_events"))
     store = EventStore(spark, output_folder(spark, output_dir))
     store.merge(events.where(f"received_at < {time_literal(first_load_before)}"))
     store.merge(events.where(f"received_at >= {time_literal(second_load_from)}"))

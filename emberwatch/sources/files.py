@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emberwatch.functions.text import decode_utf8, quote, strip
 from emberwatch.sources.filesystem import locate
-from emberwatch.sources.tables import STREAM_BYTES_PER_CORE, empty_table
+from emberwatch.sources.tables import empty_table, file_stream
 
 BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
@@ -53,7 +53,7 @@ def land_files(files: DataFrame, landing_dir: str) -> None:
     """
     filesystem, location = locate(files.sparkSession, landing_dir)
     filesystem.mkdirs(location)
-    landing_uri = filesystem.makeQualified(location).toUri().toString()
+    landing_uri = filesystem.makeQualified(location).toUri().toString().replace("s3a://", "s3://", 1)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         target, root = FileSystem.from_uri(landing_uri)
@@ -72,10 +72,9 @@ def land_files(files: DataFrame, landing_dir: str) -> None:
 def stream_landed_files(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Each file of a landing folder once, as ``file_id``, ``source_name`` and ``content``."""
     return (
-        spark.readStream.format("binaryFile")
-        .schema(BINARY_FILE_SCHEMA)
+        file_stream(spark, BINARY_FILE_SCHEMA)
+        .format("binaryFile")
         .option("recursiveFileLookup", True)
-        .option("maxBytesPerTrigger", STREAM_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
         .load(landing_dir)
         .selectExpr(
             "try_cast(regexp_extract(path, '([^/]*)[.]log$') AS BIGINT) AS file_id",

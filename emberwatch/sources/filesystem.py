@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path in its terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -18,7 +18,13 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or [])
 
 
+def last_path(spark: SparkSession, pattern: str) -> str | None:
+    """The last of ``matching_paths``, without fetching the others."""
+    filesystem, location = locate(spark, pattern)
+    matches = filesystem.globStatus(location)
+    return matches[-1].getPath().toString() if matches else None
+
+
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether a path or glob names anything."""
-    filesystem, location = locate(spark, pattern)
-    return bool(filesystem.globStatus(location))
+    return last_path(spark, pattern) is not None

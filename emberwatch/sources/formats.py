@@ -7,7 +7,7 @@ takes ``formats``. ``emberwatch.sources.firewall`` is a worked example.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from types import MappingProxyType
 
 from emberwatch.functions.text import capture, lookup
@@ -23,6 +23,7 @@ SSH_LINE = (
     r"(?<user>\S+) from (?<ip>[0-9.]+) port (?<port>[0-9]+)"
 )
 WINDOWS_LINE = r'(?<time>[0-9-]+\s+[0-9:]+),(?<code>[0-9]+),"(?<text>[^"]+)",(?<ip>[0-9.]+),(?<user>\S+)'
+WINDOWS_UNQUOTED_LINE = WINDOWS_LINE.replace('"(?<text>[^"]+)"', '"?(?<text>[^"]+)"?')
 
 CLOCK = r"(?<clock>[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})(?!\S)"
 WEB_TIME = (
@@ -104,6 +105,9 @@ WINDOWS = LogFormat(
     },
 )
 
+# For exports that leave out the quotes around the description, which the standard format rejects.
+WINDOWS_UNQUOTED = replace(WINDOWS, cut=cut_by_pattern(WINDOWS_UNQUOTED_LINE, separator='"'))
+
 Formats = Mapping[str, LogFormat]
 
 BUILT_IN_FORMATS: Formats = MappingProxyType({"apache": APACHE, "ssh": SSH, "windows": WINDOWS})

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from emberwatch.functions.times import time_literal
+from emberwatch.sources.store import Table
+
+# A load's label states the arrival time that it reaches to, so one write stores both its rows and its progress.
+PROGRESS_LABEL = "up-to-%Y%m%dT%H%M%S-%f"
 
 
 def load_ends(rows: DataFrame, column: str, loads: int) -> list[datetime]:
@@ -24,3 +29,20 @@ def cut_into_loads(rows: DataFrame, column: str, loads: int) -> list[DataFrame]:
     ends = [time_literal(end) for end in load_ends(rows, column, loads)]
     starts = ["true", *(f"{column} > {end}" for end in ends)]
     return [rows.where(f"{start} AND {column} <= {end}") for start, end in zip(starts, ends)]
+
+
+def consumed_up_to(table: Table) -> datetime | None:
+    """The arrival time up to and including which ``append_arrivals`` has filled a table."""
+    label = table.last_label()
+    return datetime.strptime(label, PROGRESS_LABEL) if label else None
+
+
+def append_arrivals(
+    table: Table, rows: DataFrame, up_to: datetime, convert: Callable[[DataFrame], DataFrame] = lambda load: load
+) -> None:
+    """Append what ``convert`` makes of the rows received since the table's last load, up to a given time."""
+    if consumed := consumed_up_to(table):
+        if consumed >= up_to:
+            return
+        rows = rows.where(f"received_at > {time_literal(consumed)}")
+    table.append(convert(rows.where(f"received_at <= {time_literal(up_to)}")), up_to.strftime(PROGRESS_LABEL))

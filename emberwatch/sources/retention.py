@@ -5,12 +5,18 @@ from __future__ import annotations
 import uuid
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from emberwatch.sources.filesystem import locate, matching_paths
 from emberwatch.sources.store import Table
 
 
+def expired_folders(spark: SparkSession, path: str, keep_from: date) -> list[str]:
+    """The folders of the days before ``keep_from`` in any output that is laid out by day. Nothing is removed."""
+    days = matching_paths(spark, f"{path}/version=*/*=????-??-??")
+    return [folder for folder in days if folder.rpartition("=")[2] < keep_from.isoformat()]
+
+
 class DailyCopy:
     """A copy of some rows with a folder per ``day``.
 
@@ -26,14 +32,11 @@ class DailyCopy:
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def purge(self, keep_from: date) -> list[date]:
-        """Remove the days before ``keep_from`` and return them. A purge that was stopped can be run again."""
-        spark, removed = self._table.spark, []
-        for folder in matching_paths(spark, f"{self._table.path}/version=*/day=????-??-??"):
-            day = date.fromisoformat(folder.rpartition("=")[2])
-            if day < keep_from:
-                filesystem, location = locate(spark, folder)
-                if not filesystem.delete(location, True):
-                    raise OSError(f"The expired folder {folder} could not be removed.")
-                removed.append(day)
-        return removed
+    def purge(self, keep_from: date) -> int:
+        """Remove the days before ``keep_from`` and say how many. A purge that was stopped can be run again."""
+        expired = expired_folders(self._table.spark, self._table.path, keep_from)
+        for folder in expired:
+            filesystem, location = locate(self._table.spark, folder)
+            if not filesystem.delete(location, True):
+                raise OSError(f"The expired folder {folder} could not be removed.")
+        return len(expired)

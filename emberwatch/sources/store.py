@@ -9,58 +9,60 @@ never read, and nothing is deleted or overwritten. An output has one writer at a
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from emberwatch.functions.text import quote
 from emberwatch.session import session_defaults
-from emberwatch.sources.filesystem import matching_paths
+from emberwatch.sources.filesystem import exists, last_path, matching_paths
 from emberwatch.sources.tables import empty_table
 
 # A load that touches more partitions than this reads the table without pruning.
 MAX_PRUNED_PARTITIONS = 4000
 
 # Opening a file costs more than filling it, so even small writes into many partitions stay parallel.
-WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
+PARTITIONED_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
 
 
 class Version(NamedTuple):
     number: int
     full: bool
     label: str
-    folder: str
 
-
-def versions(spark: SparkSession, path: str) -> list[Version]:
-    """All complete versions of an output, oldest first."""
-    found = []
-    for mark in matching_paths(spark, f"{path}/version=*/_SUCCESS"):
-        folder = mark.removesuffix("/_SUCCESS")
-        number, kind, label, _ = folder.rpartition("/version=")[2].split(".")
-        found.append(Version(int(number), kind == "full", label, folder))
-    return found
+    @classmethod
+    def of(cls, path: str) -> Version:
+        number, kind, label, _ = path.rpartition("/version=")[2].split(".")
+        return cls(int(number), kind == "full", label)
 
 
 def current_folders(spark: SparkSession, path: str) -> list[str]:
     """The folders that make up an output now. All others are superseded or were left unfinished."""
-    complete = versions(spark, path)
-    start = max((version.number for version in complete if version.full), default=0)
-    return [version.folder for version in complete if version.number >= start]
+    complete = [mark.removesuffix("/_SUCCESS") for mark in matching_paths(spark, f"{path}/version=*/_SUCCESS")]
+    start = max((place for place, folder in enumerate(complete) if Version.of(folder).full), default=0)
+    return complete[start:]
 
 
 def write_version(
-    spark: SparkSession, writer: DataFrameWriter, path: str, full: bool = True, label: str = "run"
+    rows: DataFrame,
+    path: str,
+    partition_by: str | None = None,
+    full: bool = True,
+    label: str = "run",
+    **options: str | bool,
 ) -> str:
-    """Save a prepared writer of any format as the output's next version and return that folder."""
+    """Save rows as the output's next version and return that folder. ``options`` are those of Spark's writer."""
+    spark = rows.sparkSession
     if not label.replace("-", "").isalnum():
         raise ValueError(f"A label holds only letters, digits and dashes, unlike {label!r}.")
-    number = max((version.number for version in versions(spark, path)), default=0) + 1
+    newest = last_path(spark, f"{path}/version=*")
+    number = Version.of(newest).number + 1 if newest else 1
     folder = f"{path}/version={number:010d}.{'full' if full else 'more'}.{label}.{uuid.uuid4().hex[:8]}"
-    with session_defaults(spark, WRITE_SETTINGS):
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(folder)
+    writer = rows.write.format("parquet").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    with session_defaults(spark, PARTITIONED_WRITE_SETTINGS if partition_by else {}):
+        writer.save(folder, partitionBy=partition_by, **options)
     return folder
 
 
@@ -102,7 +104,7 @@ class Table:
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows. An append whose ``label`` is already stored is skipped, which makes retries safe."""
-        if label is None or label not in self.labels():
+        if label is None or not self.has(label):
             self._write(rows, full=False, label=label or "run")
 
     def insert_new(self, rows: DataFrame, identity: Sequence[str]) -> None:
@@ -112,11 +114,16 @@ class Table:
 
     def compact(self) -> None:
         """Fold all appends into one version, to keep reads of a long-lived table cheap."""
-        self.replace(self.read())
+        self._write(self.read(), full=True, label=self.last_label() or "run")
+
+    def has(self, label: str) -> bool:
+        """Whether a write with this label has been completed."""
+        return exists(self.spark, f"{self.path}/version=*.*.{label}.*/_SUCCESS")
 
-    def labels(self) -> list[str]:
-        """The labels of all writes so far, oldest first."""
-        return [version.label for version in versions(self.spark, self.path)]
+    def last_label(self) -> str | None:
+        """The label of the last completed write; None before the first."""
+        mark = last_path(self.spark, f"{self.path}/version=*/_SUCCESS")
+        return Version.of(mark).label if mark else None
 
     def empty(self) -> DataFrame:
         """The table's columns without any rows."""
@@ -136,10 +143,8 @@ class Table:
     def _write(self, rows: DataFrame, full: bool, label: str) -> None:
         if self.partition_by:
             # Rebalancing gathers each partition into few files and still splits an oversized one.
-            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-        else:
-            writer = rows.write
-        write_version(self.spark, writer.format("parquet"), self.path, full, label)
+            rows = rows.hint("rebalance", self.partition_by)
+        write_version(rows, self.path, self.partition_by, full, label)
 
     def _scan(self, folders: list[str], partitions_of: DataFrame | None) -> DataFrame:
         reader = self.spark.read.format("parquet").option("basePath", self.path)
@@ -175,3 +180,8 @@ def publish(rows: DataFrame, path: str, partition_by: str | None = None) -> Data
     table = Table.shaped_like(rows, path, partition_by)
     table.replace(rows)
     return table.read()
+
+
+def publish_once(spark: SparkSession, make_rows: Callable[[], DataFrame], path: str) -> DataFrame:
+    """The output at ``path``, which is made and published first unless an earlier run has done so."""
+    return Table(spark, path).read() if current_folders(spark, path) else publish(make_rows(), path)

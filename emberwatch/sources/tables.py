@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from emberwatch.functions.alerts import ENTRIES
 
@@ -36,17 +37,25 @@ SCHEMAS = {
 STREAM_BYTES_PER_CORE = 512 * 2**20
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def file_stream(spark: SparkSession, schema: str) -> DataStreamReader:
+    """A reader that takes each file exactly once. By default Spark would ignore or forget week-old files."""
+    batch_bytes = STREAM_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream of its files, in no particular row order."""
-    batch_bytes = STREAM_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     # The braces make the path a glob, the only form in which a file stream accepts a single file.
-    path = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    return file_stream(spark, SCHEMAS[name]).parquet(table_path(data_dir, f"{{{name}}}"))
 
 
 def read_lines(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:

@@ -85,7 +85,8 @@ def start_alert_dedup(
     def write_batch(batch: DataFrame, label: str) -> None:
         oldest = time_literal(batch.selectExpr("min(ts)").first()[0])
         recent = kept.read().where(f"ts >= {oldest} - make_dt_interval(0, 0, 0, {window_seconds})")
-        kept.append(suppress_repeats(batch, DEDUP_KEY, SUBMISSION_ORDER, window_seconds, recent), label)
+        survivors = suppress_repeats(batch, DEDUP_KEY, SUBMISSION_ORDER, window_seconds, recent)
+        kept.append(survivors.dropDuplicates(list(SUBMISSION_ORDER)), label)
 
     return start_job(candidates, folder, write_batch, kept.read, every)
 

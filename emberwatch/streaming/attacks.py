@@ -40,7 +40,7 @@ def start_brute_force(events: DataFrame, folder: str, threshold: int = 10, every
 
     def write_batch(failures: DataFrame, label: str) -> None:
         # The tallies are written last: until they are, a repeated batch merges into the same ones as before.
-        if label not in tallies.labels():
+        if not tallies.has(label):
             merged = checkpoint(merged_tallies(tallies, failures, failures_kept=2 * threshold + 1))
             findings.append(findings_in(merged), label)
             tallies.append(merged, label)

@@ -4,21 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from emberwatch.session import session_defaults
-from emberwatch.sources.loads import cut_into_loads
+from emberwatch.sources.loads import append_arrivals, load_ends
 from emberwatch.sources.store import Table, listing_settings
 
-# State lives on disk, and only its changes are uploaded with each micro-batch.
-STATE_SETTINGS = {
+# State lives on disk, and only its changes are uploaded. A cached batch is too short-lived to be worth compressing.
+STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
 
@@ -42,16 +43,18 @@ def start_job(
     results: Callable[[], DataFrame],
     every: str | None = None,
     output_mode: str = "append",
+    cache: bool = True,
 ) -> LiveJob:
     """Hand each micro-batch to ``write_batch``, at the interval ``every`` or else until caught up.
 
     A batch that is repeated after a stop comes with the same label as before, which ``Table.append`` uses to
-    store it only once. The batch is computed in full and cached first, so it may be read often or not at all.
+    store it only once. With ``cache`` the batch is first computed in full, so it may be read often or not at
+    all; only a stream without state can do without that.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         try:
-            if batch.persist().count():
+            if not cache or batch.persist().count():
                 write_batch(batch, f"batch-{batch_id}")
         finally:
             batch.unpersist()
@@ -59,7 +62,7 @@ def start_job(
     spark = stream.sparkSession
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/progress")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with session_defaults(spark, {**STATE_SETTINGS, **listing_settings(spark)}):
+    with session_defaults(spark, {**STREAM_SETTINGS, **listing_settings(spark)}):
         return LiveJob(writer.foreachBatch(on_batch).start(), results)
 
 
@@ -69,11 +72,10 @@ def replay_in_order(rows: DataFrame, folder: str, start: Callable[[DataFrame], L
     The files of a table are in no particular order, so the rows are delivered to an inbox period by period,
     and the job is resumed after each delivery.
     """
-    spark = rows.sparkSession
-    inbox = Table(spark, f"{folder}/inbox")
-    for number, load in enumerate(cut_into_loads(rows, "received_at", loads) or [rows]):
-        inbox.append(load, label=f"load-{number}")
-        arrivals = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(inbox.path)
-        job = start(arrivals)
+    inbox = Table(rows.sparkSession, f"{folder}/inbox")
+    arrivals = rows.sparkSession.readStream.schema(rows.schema).option("recursiveFileLookup", True)
+    for end in load_ends(rows, "received_at", loads) or [datetime(1970, 1, 1)]:
+        append_arrivals(inbox, rows, end)
+        job = start(arrivals.parquet(inbox.path))
         job.query.awaitTermination()
     return job.results()

@@ -14,7 +14,7 @@ from emberwatch.operators.forest import FEATURES, ForestSettings, flag_by_traine
 from emberwatch.operators.series import SERIES_KEY, SERIES_SCHEMA, count_by_address, in_windows
 from emberwatch.operators.statistical import baselines, flag_by_zscore
 from emberwatch.session import concurrently
-from emberwatch.sources.store import Table, publish
+from emberwatch.sources.store import Table, publish_once
 from emberwatch.sources.tables import read_table, stream_table
 from emberwatch.streaming.runner import LiveJob, start_job
 from emberwatch.streaming.state import running_windows
@@ -53,7 +53,7 @@ def start_window_counts(events: DataFrame, folder: str, every: str | None = None
         sums = (expr(f"sum({name}) AS {name}") for name in ("event_count", "set_aside"))
         return increments.read().groupBy(*SERIES_KEY).agg(*sums)
 
-    return start_job(feed, folder, write_batch, totals, every)
+    return start_job(feed, folder, write_batch, totals, every, cache=False)
 
 
 def start_baseline_scoring(
@@ -106,7 +106,8 @@ def stream_baseline_scoring(
     """Store each source's baseline from the events before ``live_from``, and score the feed from then on."""
     folder = output_folder(spark, output_dir)
     past, live = _past_series_and_live_events(spark, data_dir, live_from)
-    return start_baseline_scoring(live, publish(baselines(past), f"{folder}/baselines"), folder).finish()
+    baseline = publish_once(spark, lambda: baselines(past), f"{folder}/baselines")
+    return start_baseline_scoring(live, baseline, folder).finish()
 
 
 def stream_forest_scoring(
@@ -119,7 +120,7 @@ def stream_forest_scoring(
     """Save forests trained on the events before ``live_from``, and score the feed with the reloaded ones."""
     folder = output_folder(spark, output_dir)
     past, live = _past_series_and_live_events(spark, data_dir, live_from)
-    forests = publish(train_forests(past, settings), f"{folder}/forests")
+    forests = publish_once(spark, lambda: train_forests(past, settings), f"{folder}/forests")
     return start_forest_scoring(live, forests, folder, settings.features).finish()
 
 

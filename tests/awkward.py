@@ -130,7 +130,8 @@ def _events(random: Random) -> list[Record]:
     rows += [{**crowd, "source_name": "steady", "source_ip": HOT, "ts": moment} for moment in MOMENTS]
     for event_id, row in zip(random.sample(range(-10, 10**6), len(rows)), rows):
         row |= {"event_id": event_id, "received_at": _arrival(random, row["ts"])}
-        row["ts"] = None if random.random() < 0.02 else row["ts"]
+    for row in random.sample(rows[:5000], 100):
+        row["ts"] = None
     return rows + random.choices(rows[:5000], k=200) + [rows[0]] * 50
 
 

@@ -97,10 +97,10 @@ def stop_before_writing(table_name: str) -> Iterator[None]:
     """Expect the block to die, as if the application had been killed, when it comes to write that table."""
     write_version = store.write_version
 
-    def write_or_stop(spark, writer, path, *arguments):
+    def write_or_stop(rows, path, *arguments):
         if path.endswith(f"/{table_name}"):
             raise InterruptedError("stopped on purpose")
-        return write_version(spark, writer, path, *arguments)
+        return write_version(rows, path, *arguments)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
         patch.setattr(store, "write_version", write_or_stop)

@@ -9,6 +9,7 @@ from random import Random
 
 import pytest
 
+from emberwatch.config import load_config
 from emberwatch.expected import expected_sql
 from emberwatch.functions.text import decode_utf8, quote
 from emberwatch.plans.ingestion import ingest_log_files, normalize_log_lines, scan_log_files
@@ -114,6 +115,13 @@ def test_the_default_year_is_a_setting(spark):
     assert values(parse_as(lines, "ssh", clock=written_time(2024)), "ts") == [datetime(2024, 2, 29, 8)]
 
 
+def test_unquoted_windows_descriptions_can_be_allowed(spark):
+    texts = ("Bad name, or password", '"Bad name, or password"')
+    lines = frame(spark, "line STRING", [(f"2024-01-09 08:15:02,4625,{text},10.1.2.3,ann",) for text in texts])
+    parsed = parse_as(lines, "windows", load_config({"parsing": {"allow_unquoted": True}}).formats)
+    assert values(parsed, "description", "user_name") == [("Bad name, or password", "ann")] * 2
+
+
 def test_a_users_format_is_routed_beside_the_built_in_ones(spark):
     vpn = LogFormat(
         log_type="vpn_session",

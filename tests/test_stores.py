@@ -12,7 +12,7 @@ from emberwatch.config import RetentionSettings
 from emberwatch.expected import expected_sql
 from emberwatch.plans.governance import retention_purge
 from emberwatch.plans.stores import AlertStore, EventStore, ThreatListStore, WindowCountStore, alert_store_merge
-from emberwatch.sources.loads import cut_into_loads
+from emberwatch.sources.loads import consumed_up_to, cut_into_loads
 from emberwatch.sources.retention import DailyCopy
 from emberwatch.sources.store import Table, current_folders, publish
 from emberwatch.sources.tables import read_table
@@ -70,6 +70,8 @@ def test_a_load_of_another_schema_is_refused(spark, empty_data, tmp_path):
     events = read_table(spark, empty_data, "security_events")
     with pytest.raises(ValueError, match="port"):
         EventStore(spark, str(tmp_path)).merge(events.withColumn("port", events.port.cast("string")))
+    with pytest.raises(ValueError, match="without an event_id"):
+        EventStore(spark, str(tmp_path)).merge(frame(spark, "security_events", [{"ts": at(0)}]))
 
 
 def test_alert_numbers_neither_repeat_nor_skip_over_loads_stops_and_reruns(spark, awkward_data, tmp_path):
@@ -102,7 +104,7 @@ def test_window_counts_are_the_same_wherever_loads_are_cut_or_stopped(spark, awk
         if end == at(minutes=177):
             with stop_before_writing("window_counts"):
                 store.consume(lines, sources, end)
-            assert store.consumed_up_to() == at(minutes=112)
+            assert consumed_up_to(store.tallies) == at(minutes=112)
         store.consume(lines, sources, end)
     assert_same_rows(records(store.counts()), run_sql(awkward_data, expected_sql("incremental_detection_run")))
 
@@ -113,9 +115,9 @@ def test_a_purge_removes_whole_expired_days_of_its_own_copy_and_nothing_else(spa
     copy = DailyCopy(frame(spark, "ts TIMESTAMP_NTZ", [(at(days=-n),) for n in range(4)]), "ts", str(tmp_path))
     untouched = {file: file.stat().st_mtime_ns for file in tmp_path.glob("*/*/day=2024-03-10/*")}
 
-    assert copy.purge(date(2024, 3, 8)) == [date(2024, 3, 7)]
-    assert copy.purge(date(2024, 3, 9)) == [date(2024, 3, 8)]
-    assert copy.purge(date(2024, 3, 9)) == []
+    assert copy.purge(date(2024, 3, 8)) == 1
+    assert copy.purge(date(2024, 3, 9)) == 1
+    assert copy.purge(date(2024, 3, 9)) == 0
     assert values(copy.read(), "day") == [date(2024, 3, 9), date(2024, 3, 10)]
     assert untouched and all(file.stat().st_mtime_ns == written for file, written in untouched.items())
     assert foreign.exists()
