@@ -9,11 +9,10 @@ from pyspark.sql.functions import expr
 
 from emberwatch.functions.alerts import NO_ENTRIES, alert_severity, entry, severities_from
 from emberwatch.functions.text import quote
-from emberwatch.functions.times import micros
 from emberwatch.operators.joins import Lookup
 from emberwatch.operators.numbering import number_rows
 from emberwatch.operators.suppression import suppress_repeats
-from emberwatch.operators.timeline import Total, with_earlier
+from emberwatch.operators.timeline import Total, count_instants, with_earlier
 from emberwatch.workspace import checkpoint
 
 DEDUP_KEY = ("alert_type", "source_ip")
@@ -98,7 +97,7 @@ def audit_storms(submissions: DataFrame, window_seconds: float = DEDUP_WINDOW_SE
     marked = checkpoint(rows.join(kept, list(SUBMISSION_ORDER), "left"))
     last_kept = {"last_kept": Total("max", "kept")}
     outcomes = checkpoint(
-        with_earlier(marked, DEDUP_KEY, last_kept, micros("received_at"), ["submission_id"]).selectExpr(
+        with_earlier(marked, DEDUP_KEY, SUBMISSION_ORDER, last_kept).selectExpr(
             "submission_id",
             *DEDUP_KEY,
             "ts",
@@ -133,13 +132,28 @@ def count_alerts(alerts: DataFrame) -> DataFrame:
 
 def with_previous_incidents(alerts: DataFrame) -> DataFrame:
     """How often each alert's address was alerted on strictly before, in all and for this type, and when last."""
-    any_type = {"previous_incidents": Total("sum", "1"), "last_incident_ts": Total("max", "ts")}
-    history = with_earlier(alerts.where("source_ip IS NOT NULL"), ["source_ip"], any_type)
-    history = with_earlier(history, DEDUP_KEY, {"previous_same_type": Total("sum", "1")})
-    return history.unionByName(alerts.where("source_ip IS NULL"), allowMissingColumns=True).selectExpr(
+    # Each alert is on two timelines: its address's, and that of its address and type.
+    scoped = alerts.where("source_ip IS NOT NULL").selectExpr(
+        "alert_no", "source_ip", "ts", "explode(array(NULL, alert_type)) AS only_type"
+    )
+    key, totals = ["source_ip", "only_type"], {"earlier": Total("sum", "alerts"), "last_ts": Total("max", "counted_ts")}
+    instants = count_instants(scoped, key, alerts="true").selectExpr("*", "ts AS counted_ts")
+    # Having no count, the alerts sort before the instant that counts them.
+    timeline = scoped.unionByName(instants, allowMissingColumns=True)
+    records = (
+        with_earlier(timeline, key, ["ts", "alerts", "alert_no"], totals)
+        .where("alert_no IS NOT NULL AND earlier IS NOT NULL")
+        .groupBy("alert_no")
+        .agg(
+            expr("max(earlier) AS any_type"),
+            expr("max(earlier) FILTER (WHERE only_type IS NOT NULL) AS same_type"),
+            expr("max(last_ts) AS last_incident_ts"),
+        )
+    )
+    return alerts.join(records, "alert_no", "left").selectExpr(
         *alerts.columns,
-        "coalesce(previous_incidents, 0) AS previous_incidents",
-        "coalesce(previous_same_type, 0) AS previous_same_type",
+        "coalesce(any_type, 0) AS previous_incidents",
+        "coalesce(same_type, 0) AS previous_same_type",
         "last_incident_ts",
     )
 

@@ -7,6 +7,7 @@ from pyspark.sql.functions import expr
 
 from emberwatch.functions.events import FAILED_LOGIN, SUCCESSFUL_LOGIN, TRACEABLE
 from emberwatch.functions.times import SECOND
+from emberwatch.operators.joins import Lookup
 from emberwatch.operators.series import in_windows
 from emberwatch.operators.timeline import Total, count_instants, sessions, with_earlier, with_trailing
 from emberwatch.workspace import checkpoint
@@ -21,37 +22,40 @@ def sliding_attacks(events: DataFrame, threshold: int = 10, window_seconds: int
     apart form one attack.
     """
     just_within = window_seconds * SECOND - 1
-    failures = count_instants(events.where(f"{FAILED_LOGIN} AND {TRACEABLE}"), CLIENT)
-    hot = with_trailing(failures, CLIENT, 0, just_within).where(f"trailing_count > {threshold}")
-    totals = {"hot_failures": Total("sum", "occurrences"), "peak_count": Total("max", "trailing_count")}
+    instants = count_instants(events.where(f"{FAILED_LOGIN} AND {TRACEABLE}"), CLIENT, failures="true")
+    hot = with_trailing(instants, CLIENT, "failures", 0, just_within).where(f"trailing_count > {threshold}")
+    totals = {"hot_failures": Total("sum", "failures"), "peak_count": Total("max", "trailing_count")}
     attacks = sessions(hot, CLIENT, just_within, totals)
     return attacks.withColumnsRenamed({"first_ts": "first_hot_ts", "last_ts": "last_hot_ts"})
 
 
 def successes_after_failures(events: DataFrame, threshold: int = 10, window_seconds: int = 300) -> DataFrame:
     """Logins that succeed after more than ``threshold`` failures of their address in the window before."""
-    failures = count_instants(events.where(f"{FAILED_LOGIN} AND {TRACEABLE}"), CLIENT)
-    successes = (
-        events.where(f"{SUCCESSFUL_LOGIN} AND {TRACEABLE}")
-        .select("event_id", *CLIENT, "user_name", "hostname", "ts")
-        .distinct()
+    attempts = events.where(f"({FAILED_LOGIN} OR {SUCCESSFUL_LOGIN}) AND {TRACEABLE}")
+    instants = count_instants(attempts, CLIENT, failures=FAILED_LOGIN, successes=SUCCESSFUL_LOGIN)
+    suspect = (
+        with_trailing(instants, CLIENT, "failures", 1, window_seconds * SECOND)
+        .where(f"successes > 0 AND trailing_count > {threshold}")
+        .selectExpr(*CLIENT, "ts", "trailing_count AS failed_logins", "trailing_last_ts AS last_failure_ts")
     )
-    timeline = successes.unionByName(failures, allowMissingColumns=True)
     return (
-        with_trailing(timeline, CLIENT, 1, window_seconds * SECOND)
-        .where(f"event_id IS NOT NULL AND trailing_count > {threshold}")
-        .selectExpr(*successes.columns, "trailing_count AS failed_logins", "trailing_last_ts AS last_failure_ts")
+        Lookup(checkpoint(suspect))
+        .join_to(events.where(SUCCESSFUL_LOGIN), [*CLIENT, "ts"], spread_by=["event_id"])
+        .selectExpr("event_id", *CLIENT, "user_name", "hostname", "ts", "failed_logins", "last_failure_ts")
+        .distinct()
     )
 
 
-def failures_after_probes(failures: DataFrame, probes: DataFrame, window_seconds: int = 3600) -> DataFrame:
-    """The failures whose address made at least one of the probes in the window up to and including their time."""
-    timeline = failures.unionByName(count_instants(probes, ["source_ip"]), allowMissingColumns=True)
-    return (
-        with_trailing(timeline, ["source_ip"], 0, window_seconds * SECOND)
-        .where("occurrences IS NULL AND trailing_count > 0")
-        .selectExpr(*failures.columns, "trailing_count AS probe_count", "trailing_last_ts AS last_probe_ts")
+def failures_after_probes(events: DataFrame, is_probe: str, window_seconds: int = 3600) -> DataFrame:
+    """Of probes and failures, the failures whose address probed in the window up to and including their time."""
+    instants = count_instants(events, ["source_ip"], probes=is_probe, failures=f"NOT {is_probe}")
+    preceded = (
+        with_trailing(instants, ["source_ip"], "probes", 0, window_seconds * SECOND)
+        .where("failures > 0 AND trailing_count > 0")
+        .selectExpr("source_ip", "ts", "trailing_count AS probe_count", "trailing_last_ts AS last_probe_ts")
     )
+    failures = events.where(f"NOT {is_probe}")
+    return Lookup(checkpoint(preceded)).join_to(failures, ["source_ip", "ts"], spread_by=["event_id"])
 
 
 def spraying_addresses(events: DataFrame, threshold: int = 10, window_minutes: int = 60) -> DataFrame:
@@ -80,7 +84,7 @@ def audit_trail(events: DataFrame) -> DataFrame:
         .distinct()
     )
     failures = {"failures": Total("sum", "IF(failed, 1, NULL)")}
-    logins = checkpoint(with_earlier(attempts, ["user_name"], failures, tiebreak=["event_id"]).where("NOT failed"))
+    logins = checkpoint(with_earlier(attempts, ["user_name"], ["ts", "event_id"], failures).where("NOT failed"))
 
     first_visits = (
         logins.where("source_ip IS NOT NULL")
@@ -90,7 +94,7 @@ def audit_trail(events: DataFrame) -> DataFrame:
     )
     previous = {"previous_login_ts": Total("max", "ts"), "previous_failures": Total("max", "failures")}
     return (
-        with_earlier(logins, ["user_name"], previous, tiebreak=["event_id"])
+        with_earlier(logins, ["user_name"], ["ts", "event_id"], previous)
         .join(first_visits, "event_id", "left")
         .selectExpr(
             *own,

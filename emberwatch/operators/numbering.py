@@ -1,4 +1,4 @@
-"""Consecutive numbers in a given order, without gathering the rows in one task."""
+"""Places and consecutive numbers in a given order, without gathering the rows in one task."""
 
 from __future__ import annotations
 
@@ -9,19 +9,24 @@ from pyspark.sql import DataFrame
 
 from emberwatch.workspace import checkpoint
 
-# monotonically_increasing_id() holds the partition above this many bits and the row's place in it below.
-PLACE_BITS = 33
+# A place holds the row's partition above this many bits and its position in that partition below.
+POSITION_BITS = 33
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 1) -> DataFrame:
-    """Add the column ``name``, counting up from ``first`` in ascending ``order``.
+def with_places(rows: DataFrame, order: Sequence[str], ascending: bool = True) -> DataFrame:
+    """Range-sort the rows and add ``_place``, which grows along the order but jumps between partitions.
 
-    The rows are range-sorted, and each partition counts on from the sizes of those before it. The
-    checkpoint pins the sampled range bounds, so a lost executor cannot shift the numbers.
+    The checkpoint pins the sampled range bounds, so a lost executor cannot shift the places.
     """
-    placed = checkpoint(rows.orderBy(*order).selectExpr("*", "monotonically_increasing_id() AS _place"))
-    partition = f"int(shiftright(_place, {PLACE_BITS}))"
+    in_order = rows.orderBy(*order, ascending=ascending)
+    return checkpoint(in_order.selectExpr("*", "monotonically_increasing_id() AS _place"))
+
+
+def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 1) -> DataFrame:
+    """Add the column ``name``, counting up from ``first``. Each partition goes on from the sizes of those before."""
+    placed = with_places(rows, order)
+    partition = f"int(shiftright(_place, {POSITION_BITS}))"
     sizes = dict(placed.selectExpr(f"{partition} AS part").groupBy("part").count().collect())
     starts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=first)
     start = f"array({', '.join(f'{number}L' for number in starts)})[{partition}]"
-    return placed.selectExpr(f"{start} + _place % {2**PLACE_BITS} AS {name}", *rows.columns)
+    return placed.selectExpr(f"{start} + _place % {2**POSITION_BITS} AS {name}", *rows.columns)

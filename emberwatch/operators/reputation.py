@@ -51,10 +51,11 @@ def with_reputation_at_the_time(rows: DataFrame, entries: DataFrame, identity: s
     questions = Lookup(checkpoint(revisions.select("source_ip", "feed").distinct())).join_to(
         rows.where(TRACEABLE).select(identity, "source_ip", "ts"), ["source_ip"], spread_by=[identity]
     )
+    # Having no identity, the revisions sort before the questions of the same time.
     timeline = questions.unionByName(revisions, allowMissingColumns=True)
     in_force = {"in_force": Total("max", "revision")}
     answers = (
-        with_earlier(timeline, ["source_ip", "feed"], in_force, tiebreak=[f"{identity} NULLS FIRST"])
+        with_earlier(timeline, ["source_ip", "feed"], ["ts", identity, "revision"], in_force)
         .where(f"{identity} IS NOT NULL AND NOT in_force.withdrawn")
         .groupBy(identity)
         .agg(

@@ -86,7 +86,7 @@ def _walk_storms(steps: DataFrame, window: int) -> DataFrame:
 def _contenders(steps: DataFrame) -> DataFrame:
     """The rows that arrived before all rows of their key with a later time."""
     rival = {"rival": Total("min", "arrival")}
-    latest_first = with_earlier(steps, ["key"], rival, at="-at", tiebreak=["arrival DESC"])
+    latest_first = with_earlier(steps, ["key"], ["at", "arrival"], rival, ascending=False)
     return latest_first.where("rival IS NULL OR arrival < rival").drop("rival")
 
 

@@ -1,8 +1,8 @@
 """Questions about a key's past, answered without sending the key's rows to one task.
 
 A window partitioned by address or account would sort all rows of the busiest one in a single task. These
-operators partition by key and slice of time instead. Only one summary per slice meets in one place, and
-the calendar, not the traffic, bounds the number of slices. Null keys equal each other.
+operators pre-aggregate, and cut what remains of a key into slices that are worked on side by side. Null keys
+equal each other.
 """
 
 from __future__ import annotations
@@ -13,11 +13,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
-from emberwatch.functions.times import MINUTE, floor_div, floor_time, micros
+from emberwatch.functions.times import MINUTE, SECOND, floor_div, micros
 from emberwatch.operators.joins import Lookup
+from emberwatch.operators.numbering import with_places
 from emberwatch.workspace import checkpoint
 
-SLICE_MINUTES = 10
+SLICE_ROWS = 2**14
+
+# The steps of time, coarsest first, to which events can be rounded before they are summed.
+TIME_STEPS = (60 * MINUTE, 5 * MINUTE, MINUTE, SECOND, 1)
 
 
 class Total(NamedTuple):
@@ -28,83 +32,66 @@ class Total(NamedTuple):
 
 
 def with_earlier(
-    rows: DataFrame,
-    key: Sequence[str],
-    totals: Mapping[str, Total],
-    at: str = micros("ts"),
-    tiebreak: Sequence[str] = (),
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], totals: Mapping[str, Total], ascending: bool = True
 ) -> DataFrame:
-    """Give each row ``totals`` over all strictly earlier rows of its key, null where there are none.
+    """Give each row ``totals`` over the rows of its key that come before it, null where there are none.
 
-    ``at`` is a row's time in microseconds. Rows of equal time do not count for each other unless
-    ``tiebreak`` puts them in order. Each slice starts with an opening row that carries over the
-    totals of all slices before it.
+    ``order`` must tell a key's rows apart. They are range-sorted and cut into slices of a fixed size, however
+    they crowd in time. A key that runs on into a slice gets an opening row there with its totals so far.
     """
-    marked = rows.selectExpr(
-        "*",
-        f"{at} AS _at",
-        f"{at} DIV {SLICE_MINUTES * MINUTE} AS _slice",
-        *(f"{total.value} AS _{name}" for name, total in totals.items()),
+    sliced = with_places(rows, [*key, *order], ascending).selectExpr(
+        "*", f"_place DIV {SLICE_ROWS} AS _slice", *(f"{total.value} AS _{name}" for name, total in totals.items())
     )
     combined = {name: f"{total.function}(_{name})" for name, total in totals.items()}
-    keys = ", ".join(key)
-    before = "BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    keys, before = ", ".join(key), "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
-    earlier_slices = f"PARTITION BY {keys} ORDER BY _slice ROWS {before}"
+    earlier_slices = f"OVER (PARTITION BY {keys} ORDER BY _slice {before})"
     openings = (
-        marked.groupBy("_slice", *key)
-        .agg(expr("min(_at) - 1 AS _at"), *(expr(f"{total} AS _{name}") for name, total in combined.items()))
-        .selectExpr(
-            *key,
-            "_slice",
-            "_at",
-            "true AS _opening",
-            *(f"{total} OVER ({earlier_slices}) AS _{name}" for name, total in combined.items()),
-        )
+        sliced.groupBy("_slice", *key)
+        .agg(*(expr(f"{total} AS _{name}") for name, total in combined.items()))
+        .selectExpr("_slice", *key, *(f"{total} {earlier_slices} AS _{name}" for name, total in combined.items()))
         .where(" OR ".join(f"_{name} IS NOT NULL" for name in totals))
     )
-
-    order = ", ".join(["_at", *tiebreak])
-    earlier_rows = f"PARTITION BY _slice, {keys} ORDER BY {order} {'ROWS' if tiebreak else 'RANGE'} {before}"
+    earlier_rows = f"OVER (PARTITION BY _slice, {keys} ORDER BY _place NULLS FIRST {before})"
     return (
-        marked.unionByName(openings, allowMissingColumns=True)
-        .selectExpr("*", *(f"{total} OVER ({earlier_rows}) AS {name}" for name, total in combined.items()))
-        .where("_opening IS NULL")
+        sliced.unionByName(openings, allowMissingColumns=True)
+        .selectExpr("*", *(f"{total} {earlier_rows} AS {name}" for name, total in combined.items()))
+        .where("_place IS NOT NULL")
         .selectExpr(*rows.columns, *totals)
     )
 
 
-def count_instants(events: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per key and ``ts``, with the number of events at that instant as ``occurrences``."""
-    return events.groupBy(*key, "ts").agg(expr("count(*) AS occurrences"))
+def count_instants(events: DataFrame, key: Sequence[str], **counts: str) -> DataFrame:
+    """One row per key and ``ts``, with the numbers of events at that instant that meet each condition."""
+    return events.groupBy(*key, "ts").agg(*(expr(f"count_if({test}) AS {name}") for name, test in counts.items()))
 
 
-def with_trailing(rows: DataFrame, key: Sequence[str], nearest: int, farthest: int) -> DataFrame:
-    """Give each row the ``occurrences`` of its key from ``nearest`` to ``farthest`` microseconds before it.
+def with_trailing(instants: DataFrame, key: Sequence[str], count: str, nearest: int, farthest: int) -> DataFrame:
+    """Give each instant the events of its key from ``nearest`` to ``farthest`` microseconds before, inclusive.
 
-    Both ends are included. ``trailing_count`` is their sum and ``trailing_last_ts`` their latest time. Rows
-    whose ``occurrences`` is null only ask. Counted rows near the end of a slice are lent to the next one,
-    and the count is the difference of two running sums, so the cost does not grow with the density.
+    ``trailing_count`` is the sum of the column ``count`` there, and ``trailing_last_ts`` the latest time at
+    which that is not 0. Instants near the end of a slice of time are lent to the next one, and the count is the
+    difference of two running sums, so the cost does not grow with the density.
     """
     length = 4 * farthest
     home, reach = f"_at DIV {length}", f"(_at + {farthest}) DIV {length}"
-    slices = f"IF(occurrences IS NULL OR {home} = {reach}, array({home}), array({home}, {reach}))"
+    slices = f"IF({count} = 0 OR {home} = {reach}, array({home}), array({home}, {reach}))"
 
     def up_to(distance: int) -> str:
         return f"""OVER (PARTITION BY _slice, {", ".join(key)} ORDER BY _at
                          RANGE BETWEEN UNBOUNDED PRECEDING AND {distance} PRECEDING)"""
 
     return (
-        rows.selectExpr("*", f"{micros('ts')} AS _at")
+        instants.selectExpr("*", f"{micros('ts')} AS _at")
         .selectExpr("*", f"explode({slices}) AS _slice")
         .selectExpr(
             "*",
-            f"""coalesce(sum(occurrences) {up_to(nearest)}, 0)
-                - coalesce(sum(occurrences) {up_to(farthest + 1)}, 0) AS trailing_count""",
-            f"max(IF(occurrences IS NULL, NULL, ts)) {up_to(nearest)} AS _last",
+            f"""coalesce(sum({count}) {up_to(nearest)}, 0)
+                - coalesce(sum({count}) {up_to(farthest + 1)}, 0) AS trailing_count""",
+            f"max(IF({count} > 0, ts, NULL)) {up_to(nearest)} AS _last",
         )
         .where(f"_slice = {home}")
-        .selectExpr(*rows.columns, "trailing_count", "IF(trailing_count > 0, _last, NULL) AS trailing_last_ts")
+        .selectExpr(*instants.columns, "trailing_count", "IF(trailing_count > 0, _last, NULL) AS trailing_last_ts")
     )
 
 
@@ -114,25 +101,30 @@ def with_sums_between(
     """Give each span whole-number ``sums`` over its key's events from ``start`` up to, not including, ``end``.
 
     A sum is the running total at the span's end minus that at its start, so spans may overlap freely and no
-    span is ever paired with an event. In a slice where no span starts or ends, the exact times do not matter
-    and the events are summed into one row before the shuffle. ``spans`` must be distinct rows.
+    span is ever paired with an event. Before the shuffle, events are summed in the coarsest steps of time that
+    no span of their key starts or ends within. ``spans`` must be distinct rows.
     """
-    ends = checkpoint(spans.selectExpr("*", f"stack(2, -1, {start}, 1, greatest({start}, {end})) AS (sign, ts)"))
-    slice_start = f"{floor_time('ts', SLICE_MINUTES)} AS slice_start"
-    divided = Lookup(ends.selectExpr(*key, slice_start, "true AS divided").distinct())
-    relevant = Lookup(ends.select(*key).distinct()).join_to(events, key, "left_semi", spread_by=["ts"])
-    sliced = relevant.where("ts IS NOT NULL").selectExpr("*", slice_start)
-    instants = (
-        divided.join_to(sliced, [*key, "slice_start"], "left", spread_by=["ts"])
-        .groupBy(*key, expr("IF(divided, ts, slice_start) AS ts"))
+    both_ends = f"stack(2, -1, {micros(start)}, 1, {micros(f'greatest({start}, {end})')}) AS (_sign, _at)"
+    ends = checkpoint(spans.selectExpr("*", both_ends))
+    period = f"{floor_div('_at', TIME_STEPS[0])} AS _period"
+    coarsest = " ".join(f"WHEN _at % {step} = 0 THEN {step}" for step in TIME_STEPS)
+    steps = Lookup(checkpoint(ends.groupBy(*key, expr(period)).agg(expr(f"min(CASE {coarsest} END) AS _step"))))
+
+    relevant = Lookup(steps.table.select(*key).distinct()).join_to(events, key, "left_semi", spread_by=["ts"])
+    timed = relevant.where("ts IS NOT NULL").selectExpr("*", f"{micros('ts')} AS _at").selectExpr("*", period)
+    stepped = (
+        steps.join_to(timed, [*key, "_period"], "left", spread_by=["ts"])
+        .groupBy(*key, expr(f"_at - pmod(_at, coalesce(_step, {TIME_STEPS[0]})) AS _at"))
         .agg(*(expr(f"sum(CAST({value} AS BIGINT)) AS {name}_now") for name, value in sums.items()))
     )
-    timeline = checkpoint(ends.unionByName(instants, allowMissingColumns=True))
+    # The ends, whose signs are lower, come before the events of the same time.
+    timeline = ends.unionByName(stepped.selectExpr("*", "2 AS _sign"), allowMissingColumns=True)
+    running = {name: Total("sum", f"{name}_now") for name in sums}
     return (
-        with_earlier(timeline, key, {name: Total("sum", f"{name}_now") for name in sums})
-        .where("sign IS NOT NULL")
+        with_earlier(timeline, key, ["_at", "_sign", *spans.columns], running)
+        .where("_sign < 2")
         .groupBy(*spans.columns)
-        .agg(*(expr(f"coalesce(sum(sign * {name}), 0) AS {name}") for name in sums))
+        .agg(*(expr(f"coalesce(sum(_sign * {name}), 0) AS {name}") for name in sums))
     )
 
 

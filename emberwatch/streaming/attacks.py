@@ -22,6 +22,9 @@ from emberwatch.workspace import checkpoint, output_folder
 # Streams cannot count distinct values, but the set of an address's ports is small by nature.
 UNIQUE_PORTS = "bigint(size(collect_set(port)))"
 
+CORRELATION_SCHEMA = """event_id BIGINT, source_name STRING, source_ip STRING, user_name STRING, ts TIMESTAMP_NTZ,
+    probe_count BIGINT, last_probe_ts TIMESTAMP_NTZ"""
+
 
 def start_brute_force(events: DataFrame, folder: str, threshold: int = 10, every: str | None = None) -> LiveJob:
     """Raise a finding with the failure that passes the threshold, and escalate it past twice as many."""
@@ -87,12 +90,7 @@ def start_probe_then_login(
     both = probes.selectExpr(*own, "true AS is_probe").union(failures.selectExpr(*own, "false"))
     feed = both.where(TRACEABLE).selectExpr("*", f"{floor_time('ts', 60)} AS hour", "date(ts) AS day")
     evidence = Table.shaped_like(feed, f"{folder}/evidence", partition_by="day")
-
-    def correlate(asking: DataFrame, around: DataFrame) -> DataFrame:
-        return failures_after_probes(asking.where("NOT is_probe").select(*own), around.where("is_probe"))
-
-    shape = correlate(evidence.empty(), evidence.empty())
-    correlations = Table.shaped_like(shape, f"{folder}/correlations", key=["event_id"])
+    correlations = Table(feed.sparkSession, f"{folder}/correlations", CORRELATION_SCHEMA, key=["event_id"])
 
     def write_batch(batch: DataFrame, label: str) -> None:
         evidence.insert_new(batch, ["event_id", "is_probe"])
@@ -104,7 +102,8 @@ def start_probe_then_login(
         )
         nearby = evidence.read(partitions_of=hours.selectExpr("date(hour) AS day"))
         around = Lookup(hours).join_to(nearby, ["source_ip", "hour"], spread_by=["event_id"])
-        correlations.append(correlate(around.where("affected"), around), label)
+        recounted = failures_after_probes(around, "is_probe").where("affected")
+        correlations.append(recounted.select(*own, "probe_count", "last_probe_ts"), label)
 
     return start_job(feed, folder, write_batch, correlations.read, every)
 
