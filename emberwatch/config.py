@@ -18,8 +18,8 @@ from emberwatch.operators.alerts import DEDUP_WINDOW_SECONDS
 from emberwatch.operators.forest import ForestSettings
 from emberwatch.operators.rules import DEFAULT_RULE_NAMES, DEFAULT_RULES, RULES, Rule
 from emberwatch.operators.statistical import check_method
+from emberwatch.sources.clocks import DEFAULT_YEAR
 from emberwatch.sources.formats import BUILT_IN_FORMATS, WINDOWS_UNQUOTED, Formats
-from emberwatch.sources.parsing import DEFAULT_YEAR
 from emberwatch.sources.report_files import REPORT_FORMATS, check_formats
 
 logger = logging.getLogger(__name__)
@@ -172,5 +172,8 @@ def _rules(values: dict[str, Any], known: Mapping[str, Rule]) -> tuple[Rule, ...
             continue
         if unknown := settings.keys() - inspect.signature(rule.find).parameters.keys():
             raise ValueError(f"The rule {name} has no settings {sorted(unknown)}.")
-        chosen.append(rule.configured(**{key: value for key, value in settings.items() if value is not None}))
+        settings = {key: value for key, value in settings.items() if value is not None}
+        if settings.get("threshold", 0) < 0 or settings.get("window_minutes", 1) < 1:
+            raise ValueError(f"The rule {name} needs a threshold of at least 0 and a window of at least 1 minute.")
+        chosen.append(rule.configured(**settings))
     return tuple(chosen)

@@ -9,3 +9,6 @@ WEB_PROBE = "(status IN (403, 404))"
 
 # Events that can be placed in time and attributed to a client.
 TRACEABLE = "(ts IS NOT NULL AND source_ip IS NOT NULL)"
+
+# The columns that identify a client as one source sees it.
+CLIENT = ("source_name", "source_ip")

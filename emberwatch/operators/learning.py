@@ -1,207 +1,17 @@
-"""Learning from analysts: attack classification, alert triage, and judging detectors against their labels."""
+"""What the supervised models share."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import HashingTF, StringIndexer
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
 
-from emberwatch.functions.alerts import named_entries
-from emberwatch.functions.events import FAILED_LOGIN, SERVER_ERROR, SUCCESSFUL_LOGIN, WEB_PROBE
-from emberwatch.functions.text import quote
-from emberwatch.functions.times import floor_time
-from emberwatch.operators.series import count_by_address
-from emberwatch.operators.timeline import with_sums_between
-from emberwatch.session import concurrently
+from emberwatch.workspace import checkpoint
 
-CLIENT = ("source_name", "source_ip")
-SEED = 42
 TRAINING_ROWS_PER_TASK = 50_000
 
-INJECTION = quote(r"(?i)'|%27|--|;|\b(?:union|select|sleep)\b")
-
-# What is counted over an incident: in the events of its own address, and in all events of its source.
-CLIENT_SIGNALS = {
-    "failures": FAILED_LOGIN,
-    "successes": SUCCESSFUL_LOGIN,
-    "password_logins": "auth_type = 'password'",
-    "privileged_logins": "user_name RLIKE '(?i)^(?:root|admin)'",
-    "host_changes": "action IN ('process_creation', 'service_installed')",
-    "with_port": "port IS NOT NULL",
-    "with_account": "user_name IS NOT NULL",
-    "requests": "path IS NOT NULL",
-    "probes": WEB_PROBE,
-    "server_errors": SERVER_ERROR,
-    "injections": f"path RLIKE {INJECTION}",
-    "path_length": "length(path)",
-    "size_digits": "length(string(bytes_sent))",
-}
-SOURCE_SIGNALS = {"source_failures": FAILED_LOGIN, "source_server_errors": SERVER_ERROR}
-
-# What is counted of the address, on any source, in the month before the incident.
-RECORD_SIGNALS = {"past_failures": FAILED_LOGIN, "past_successes": SUCCESSFUL_LOGIN}
-
-
-def incident_features(incidents: DataFrame, events: DataFrame) -> DataFrame:
-    """Each incident with ``signals``: what its address and its source did meanwhile, and the address before.
-
-    The source matters because a flood shows in the crowd, not in any one of its addresses. The record tells
-    a regular's mistyped password from a stranger's guess.
-    """
-    spans = incidents.selectExpr("incident_id", *CLIENT, "start_ts", "end_ts", "start_ts - INTERVAL '30' DAY AS since")
-
-    def sums(key: Sequence[str], start: str, end: str, signals: dict[str, str]) -> DataFrame:
-        return with_sums_between(spans, events, key, start, end, signals).select("incident_id", *signals)
-
-    own, crowd, record = concurrently(
-        incidents.sparkSession,
-        lambda: sums(CLIENT, "start_ts", "end_ts", {"events": "1", **CLIENT_SIGNALS}),
-        lambda: sums(["source_name"], "start_ts", "end_ts", {"source_events": "1", **SOURCE_SIGNALS}),
-        lambda: sums(["source_ip"], "since", "start_ts", {"past_events": "1", **RECORD_SIGNALS}),
-    )
-    minutes = "greatest((end_ts - start_ts) DIV INTERVAL '1' MINUTE, 1)"
-    signals = [
-        "double(events)",
-        minutes,
-        "hour(start_ts)",
-        f"events / {minutes}",
-        f"(source_events - events) / {minutes}",
-        *(f"{name} / greatest(events, 1)" for name in CLIENT_SIGNALS),
-        *(f"{name} / greatest(source_events, 1)" for name in SOURCE_SIGNALS),
-        "past_events",
-        *(f"{name} / greatest(past_events, 1)" for name in RECORD_SIGNALS),
-    ]
-    described = incidents.join(own, "incident_id").join(crowd, "incident_id").join(record, "incident_id")
-    return described.selectExpr(*incidents.columns, f"array({', '.join(signals)}) AS signals")
-
-
-def train_attack_classifier(described: DataFrame) -> PipelineModel | None:
-    """A random forest learned from the labelled ones among described incidents; None if there are none."""
-    training = _in_stable_order(described.where("attack_type IS NOT NULL"), "incident_id")
-    if training is None:
-        return None
-    stages = [
-        StringIndexer(inputCol="attack_type", outputCol="label", stringOrderType="alphabetAsc"),
-        RandomForestClassifier(numTrees=40, maxDepth=8, minInstancesPerNode=2, seed=SEED),
-    ]
-    return Pipeline(stages=stages).fit(training.withColumn("features", array_to_vector(expr("signals"))))
-
-
-def classify_attacks(described: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Each incident's ``predicted_type`` and the model's ``confidence`` in it; null without a model."""
-    unlabelled = described.withColumnRenamed("attack_type", "known_type")
-    if model is None:
-        predicted, confidence = "string(NULL)", "double(NULL)"
-    else:
-        scored = model.transform(unlabelled.withColumn("features", array_to_vector(expr("signals"))))
-        unlabelled = scored.withColumn("chances", vector_to_array(expr("probability")))
-        predicted = f"array({', '.join(map(quote, model.stages[0].labels))})[int(prediction)]"
-        confidence = "round(array_max(chances), 9)"
-    return unlabelled.selectExpr(
-        "incident_id", "known_type AS attack_type", f"{predicted} AS predicted_type", f"{confidence} AS confidence"
-    )
-
-
-def precision_and_recall(classified: DataFrame) -> DataFrame:
-    """How well each attack type was recognised among the classified incidents that have a label."""
-    return (
-        classified.where("attack_type IS NOT NULL")
-        .selectExpr(
-            "attack_type = predicted_type AS hit",
-            "stack(2, attack_type, true, predicted_type, false) AS (attack_type, is_label)",
-        )
-        .where("attack_type IS NOT NULL")
-        .groupBy("attack_type")
-        .agg(
-            expr("count_if(is_label) AS labelled"),
-            expr("count_if(NOT is_label) AS predicted"),
-            expr("count_if(is_label AND hit) AS correct"),
-        )
-        .selectExpr("*", "try_divide(correct, predicted) AS precision", "try_divide(correct, labelled) AS recall")
-    )
-
-
-def with_triage_tokens(alerts: DataFrame) -> DataFrame:
-    """Describe each alert by ``tokens``: its kind, time of day, network, and entries, numbers by magnitude."""
-    magnitude = "IF(item.value RLIKE '^[0-9]{1,18}$', string(int(log2(1 + try_cast(item.value AS DOUBLE)))), NULL)"
-    entries = f"concat({named_entries('details')}, {named_entries('context')})"
-    tokens = f"""array_compact(concat(
-        array(concat('type=', alert_type),
-              concat('severity=', severity),
-              concat('time=', hour(ts) DIV 3),
-              concat('weekend=', weekday(ts) > 4),
-              concat('anonymous=', source_ip IS NULL),
-              concat('network=', substring_index(source_ip, '.', 2))),
-        transform({entries}, item -> concat(item.name, '=', coalesce({magnitude}, item.value))),
-        transform({entries}, item -> concat(alert_type, ':', item.name, '=', {magnitude}))))"""
-    return alerts.selectExpr("*", f"{tokens} AS tokens")
-
-
-def train_triage_model(alerts: DataFrame) -> PipelineModel | None:
-    """A logistic regression learned from the judged alerts; None if there are none."""
-    judged = with_triage_tokens(alerts.where("verdict IN ('true_positive', 'false_positive')"))
-    labelled = judged.selectExpr("alert_no", "tokens", "double(verdict = 'true_positive') AS label")
-    training = _in_stable_order(labelled, "alert_no")
-    if training is None:
-        return None
-    stages = [
-        HashingTF(inputCol="tokens", outputCol="features", numFeatures=2**14, binary=True),
-        # Unstandardised, the penalty keeps tokens that were seen only a few times close to zero.
-        LogisticRegression(family="binomial", regParam=0.002, standardization=False, maxIter=30, tol=1e-4),
-    ]
-    return Pipeline(stages=stages).fit(training)
-
-
-def triage(alerts: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Add the ``probability`` that each alert is real; 0.5 without a model."""
-    if model is None:
-        return alerts.selectExpr("*", "0.5D AS probability")
-    scored = model.transform(with_triage_tokens(alerts)).withColumn("chances", vector_to_array(expr("probability")))
-    return scored.selectExpr(*alerts.columns, "round(chances[1], 6) AS probability")
-
-
-def backtest_brute_force(
-    events: DataFrame, incidents: DataFrame, thresholds: Sequence[int] = (5, 10, 20, 40), window_minutes: int = 5
-) -> DataFrame:
-    """Per threshold, how the brute-force rule's verdicts on labelled incidents compare with the labels.
-
-    An incident is flagged if any window that overlaps it is above the threshold.
-    """
-    windows = count_by_address(events.where(FAILED_LOGIN), window_minutes).withColumnRenamed("window_start", "ts")
-    cases = incidents.where("attack_type IS NOT NULL").selectExpr(
-        "incident_id",
-        *CLIENT,
-        f"{floor_time('start_ts', window_minutes)} AS first_window",
-        "end_ts",
-        "attack_type = 'brute_force' AS positive",
-    )
-    above = {f"above_{threshold}": f"event_count > {threshold}" for threshold in thresholds}
-    judged = with_sums_between(
-        cases, windows.where(f"event_count > {min(thresholds)}"), CLIENT, "first_window", "end_ts", above
-    )
-    outcomes = ", ".join(
-        f"""struct({threshold} AS threshold,
-                   count_if(positive AND above_{threshold} > 0) AS true_positives,
-                   count_if(NOT positive AND above_{threshold} > 0) AS false_positives,
-                   count_if(positive AND above_{threshold} = 0) AS false_negatives,
-                   count_if(NOT positive AND above_{threshold} = 0) AS true_negatives)"""
-        for threshold in thresholds
-    )
-    return judged.selectExpr(f"inline(array({outcomes}))").selectExpr(
-        "*",
-        "try_divide(true_positives, true_positives + false_positives) AS precision",
-        "try_divide(true_positives, true_positives + false_negatives) AS recall",
-    )
-
 
-def _in_stable_order(rows: DataFrame, identity: str) -> DataFrame | None:
+def in_stable_order(rows: DataFrame, identity: str) -> DataFrame | None:
     """Training rows laid out by their content alone, so that reruns learn the same model; None if empty."""
     count = rows.count()
     if count == 0:
         return None
-    return rows.repartition(count // TRAINING_ROWS_PER_TASK + 1, identity).sortWithinPartitions(identity)
+    return checkpoint(rows.repartition(count // TRAINING_ROWS_PER_TASK + 2, identity).sortWithinPartitions(identity))

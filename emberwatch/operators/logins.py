@@ -5,15 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
-from emberwatch.functions.events import FAILED_LOGIN, SUCCESSFUL_LOGIN, TRACEABLE
+from emberwatch.functions.events import CLIENT, FAILED_LOGIN, SUCCESSFUL_LOGIN, TRACEABLE
 from emberwatch.functions.times import SECOND
 from emberwatch.operators.joins import Lookup
 from emberwatch.operators.series import in_windows
 from emberwatch.operators.timeline import Total, count_instants, sessions, with_earlier, with_trailing
 from emberwatch.workspace import checkpoint
 
-CLIENT = ("source_name", "source_ip")
-
 
 def sliding_attacks(events: DataFrame, threshold: int = 10, window_seconds: int = 300) -> DataFrame:
     """Password guessing found with a window that ends at each failure, so that no boundary can split it.

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from emberwatch.functions.events import TRACEABLE
-from emberwatch.operators.joins import join_summary
 from emberwatch.operators.series import SERIES_KEY, count_by_address
 from emberwatch.operators.statistical import LOWER_FENCE, OUTSIDE_FENCES, UPPER_FENCE
 
@@ -66,7 +65,7 @@ def estimate_fences(series: DataFrame) -> DataFrame:
     estimates = series.groupBy("source_name").agg(expr(f"{quantiles} AS quartiles"))
     frequencies = series.groupBy("source_name", "event_count").agg(expr("count(*) AS windows"))
     return (
-        join_summary(frequencies, estimates, ["source_name"], spread_by=["event_count"])
+        frequencies.join(estimates, "source_name")
         .groupBy("source_name", "quartiles")
         .agg(expr("sum(windows) AS window_count"), expr(f"sum(IF({OUTSIDE_FENCES}, windows, 0)) AS anomaly_count"))
         .selectExpr(

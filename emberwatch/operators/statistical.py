@@ -21,6 +21,7 @@ from emberwatch.functions.moments import beyond, scatter_of, square, z_score
 from emberwatch.functions.times import floor_time
 from emberwatch.operators.joins import join_summary
 from emberwatch.operators.series import SERIES_KEY, count_by_address, in_windows
+from emberwatch.workspace import checkpoint
 
 METHODS = ("zscore", "iqr")
 
@@ -124,7 +125,7 @@ def detector_votes(
     events: DataFrame, window_minutes: int = 5, zscore_threshold: float = 3.0, failed_login_threshold: int = 10
 ) -> DataFrame:
     """The counts flagged by at least one of z-score, fences and the brute-force rule, with their votes."""
-    series = count_by_address(events, window_minutes, failed_logins=f"count_if({FAILED_LOGIN})")
+    series = checkpoint(count_by_address(events, window_minutes, failed_logins=f"count_if({FAILED_LOGIN})"))
     return (
         _with_source_summary(series, _per_source(series, *MOMENTS, QUARTILES))
         .selectExpr(

@@ -22,9 +22,10 @@ from emberwatch.operators.series import SERIES_SCHEMA, count_by_address
 from emberwatch.operators.statistical import anomaly_findings
 from emberwatch.plans.detection import store_forest_scores, store_statistical_scores
 from emberwatch.session import concurrently
+from emberwatch.sources.clocks import written_time
 from emberwatch.sources.files import read_log_lines
 from emberwatch.sources.filesystem import exists
-from emberwatch.sources.parsing import events_of, parse_lines, rejects_of, route_sources, written_time
+from emberwatch.sources.parsing import events_of, parse_lines, rejects_of, route_sources
 from emberwatch.sources.report_files import Report, write_reports
 from emberwatch.sources.store import publish
 from emberwatch.sources.tables import SCHEMAS, empty_table, read_lines, read_table
@@ -48,7 +49,7 @@ class Run:
 
 
 def run_on_files(spark: SparkSession, config: ConfigLike = None, output_dir: str | None = None) -> Run:
-    """Run over the log files that the configuration names. A source that cannot be read stops no other."""
+    """Run over the log files that the configuration names. A missing or misconfigured source stops no other."""
     config = load_config(config)
     sources = _source_table(spark, config.sources)
     found = {source.name: source.path for source in config.sources if source.path and exists(spark, source.path)}

@@ -6,18 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emberwatch.functions.times import SECOND, floor_div, micros
 from emberwatch.session import concurrently, session_defaults
+from emberwatch.sources.clocks import utc_time
 from emberwatch.sources.files import SMALL_FILE_SETTINGS, land_files, numbered_lines, stream_landed_files
 from emberwatch.sources.firewall import FIREWALL
 from emberwatch.sources.formats import BUILT_IN_FORMATS, Formats, with_format
-from emberwatch.sources.parsing import (
-    events_of,
-    lines_of_type,
-    parse_as,
-    read_parsed_lines,
-    rejects_of,
-    route_sources,
-    utc_time,
-)
+from emberwatch.sources.parsing import events_of, lines_of_type, parse_as, read_parsed_lines, rejects_of, route_sources
 from emberwatch.sources.store import listing_settings, publish
 from emberwatch.sources.tables import read_lines, read_table
 from emberwatch.streaming.ingest import loaded_files, start_file_ingest

@@ -8,8 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emberwatch.functions.events import SUCCESSFUL_LOGIN
 from emberwatch.functions.times import time_literal
-from emberwatch.operators import learning
+from emberwatch.operators.attack_classifier import (
+    classify_attacks,
+    incident_features,
+    precision_and_recall,
+    train_attack_classifier,
+)
+from emberwatch.operators.backtest import backtest_brute_force
 from emberwatch.operators.forecast import forecast_week
+from emberwatch.operators.triage import train_triage_model, triage
 from emberwatch.session import concurrently
 from emberwatch.sources.models import save_model
 from emberwatch.sources.store import publish
@@ -26,13 +33,13 @@ def attack_type_classifier(
     """
     folder = output_folder(spark, output_dir)
     incidents, events = (read_table(spark, data_dir, name) for name in ("incident_labels", "security_events"))
-    described = checkpoint(learning.incident_features(incidents, events))
-    model = learning.train_attack_classifier(described.where(f"start_ts < {time_literal(split)}"))
-    classified = learning.classify_attacks(described.where(f"start_ts >= {time_literal(split)}"), model)
+    described = checkpoint(incident_features(incidents, events))
+    model = train_attack_classifier(described.where(f"start_ts < {time_literal(split)}"))
+    classified = classify_attacks(described.where(f"start_ts >= {time_literal(split)}"), model)
     concurrently(
         spark,
         lambda: save_model(spark, model, f"{folder}/model"),
-        lambda: publish(learning.precision_and_recall(classified), f"{folder}/evaluation"),
+        lambda: publish(precision_and_recall(classified), f"{folder}/evaluation"),
     )
     return classified
 
@@ -42,9 +49,9 @@ def alert_triage_model(
 ) -> DataFrame:
     """Learn from the verdicts before ``split`` which alerts are real, save the model, and score later alerts."""
     history = read_table(spark, data_dir, "alert_history")
-    model = learning.train_triage_model(history.where(f"ts < {time_literal(split)}"))
+    model = train_triage_model(history.where(f"ts < {time_literal(split)}"))
     save_model(spark, model, f"{output_folder(spark, output_dir)}/model")
-    scored = learning.triage(history.where(f"ts >= {time_literal(split)}"), model)
+    scored = triage(history.where(f"ts >= {time_literal(split)}"), model)
     return scored.select("alert_no", "verdict", "probability")
 
 
@@ -62,4 +69,4 @@ def brute_force_backtest(
 ) -> DataFrame:
     """The brute-force rule replayed at several thresholds against labels, to weigh misses against noise."""
     events, incidents = (read_table(spark, data_dir, name) for name in ("security_events", "incident_labels"))
-    return learning.backtest_brute_force(events, incidents, thresholds)
+    return backtest_brute_force(events, incidents, thresholds)

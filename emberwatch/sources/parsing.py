@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emberwatch.functions.text import capture, quote, unicode_pattern
 from emberwatch.operators.joins import Lookup
+from emberwatch.sources.clocks import TIME_GROUPS, time_pieces, written_time
 from emberwatch.sources.formats import BUILT_IN_FORMATS, Formats, LogFormat, format_named
 from emberwatch.sources.tables import read_lines, read_table
 
@@ -34,32 +35,6 @@ EVENT_COLUMNS = {
     "description": "STRING",
 }
 
-# The year given to dates that are written without one, and the month names they use.
-DEFAULT_YEAR = 1900
-MONTHS = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
-
-TIME_PARTS = ("year", "month", "day", "clock", "offset")
-
-
-def written_time(default_year: int = DEFAULT_YEAR) -> str:
-    """The clock that takes a line at its word: offsets are ignored, a missing year is ``default_year``."""
-    return _time_in_year(f"IF(_year = '', '{default_year:04d}', _year)")
-
-
-def utc_time() -> str:
-    """The clock that puts all formats on UTC; the lines need a ``received_at``.
-
-    A written offset is applied. A missing year is the one that brings the time closest to its arrival,
-    so a December line received in January keeps the old year.
-    """
-    candidates = [_time_in_year(f"year(received_at) + {step}") for step in (0, -1, 1)]
-    distances = [f"coalesce(abs({candidate} - received_at), INTERVAL '9999' DAY)" for candidate in candidates]
-    closest = f"least({', '.join(f'struct({far}, {time})' for far, time in zip(distances, candidates))}).col2"
-    # Within half a year of its arrival a time has no rival, which spares nearly all lines the comparison.
-    nearest = f"IF({distances[0]} < INTERVAL '180' DAY, {candidates[0]}, {closest})"
-    offset = "INTERVAL '1' MINUTE * (_offset DIV 100 * 60 + _offset % 100)"
-    return f"IF(_year = '', {nearest}, {_time_in_year('_year')}) - {offset}"
-
 
 def route_sources(sources: DataFrame, formats: Formats = BUILT_IN_FORMATS) -> DataFrame:
     """Sources with their ``log_format`` and, if they are not to be read, the ``problem`` why."""
@@ -88,8 +63,7 @@ def parse_lines(
         "IF(problem IN ('disabled', 'incomplete'), 'inactive_source', problem) AS _problem",
     )
     routed = Lookup(routes).join_to(lines, ["source_name"], "left", spread_by=lines.columns)
-    unrouted = "IF(_format IS NULL, coalesce(_problem, 'unknown_source'), NULL)"
-    return _parse(routed, lines.columns, formats, clock or written_time(), unrouted)
+    return _parse(routed, lines.columns, formats, clock)
 
 
 def read_parsed_lines(spark: SparkSession, data_dir: str, clock: str | None = None) -> DataFrame:
@@ -102,8 +76,8 @@ def parse_as(
 ) -> DataFrame:
     """Like ``parse_lines``, for lines that are all of one type."""
     only = {log_type: format_named(log_type, formats)}
-    routed = lines.selectExpr("*", f"{quote(log_type)} AS _format")
-    return _parse(routed, lines.columns, only, clock or written_time(), unrouted="NULL")
+    routed = lines.selectExpr("*", f"{quote(log_type)} AS _format", "string(NULL) AS _problem")
+    return _parse(routed, lines.columns, only, clock)
 
 
 def lines_of_type(lines: DataFrame, sources: DataFrame, log_type: str) -> DataFrame:
@@ -122,51 +96,50 @@ def rejects_of(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NOT NULL").select(parsed.columns[: parsed.columns.index("reason") + 1])
 
 
-def _parse(routed: DataFrame, carried: list[str], formats: Formats, clock: str, unrouted: str) -> DataFrame:
-    """Cut each line by its ``_format``, read its time, and type its fields."""
-
-    def by_format(expression: Callable[[LogFormat], str | None], selector: str = "_format") -> str:
-        cases = [
-            f"WHEN {quote(name)} THEN {_fill_fields(text, log_format)}"
-            for name, log_format in formats.items()
-            if (text := expression(log_format))
-        ]
-        return f"CASE {selector} {' '.join(cases)} END" if cases else "NULL"
-
+def _parse(routed: DataFrame, carried: list[str], formats: Formats, clock: str | None) -> DataFrame:
+    """Cut each line by its ``_format`` unless it has a ``_problem``, read its time, and type its fields."""
     has_content, is_comment = unicode_pattern(r"\A\s*+[^#]"), unicode_pattern(r"\A\s*+#")
-    skipped = f"""coalesce({unrouted}, CASE WHEN line RLIKE {has_content} THEN NULL
-                                            WHEN line RLIKE {is_comment} THEN 'comment' ELSE 'blank' END)"""
+    skipped = f"""CASE WHEN _format IS NULL THEN coalesce(_problem, 'unknown_source')
+                       WHEN line RLIKE {has_content} THEN NULL
+                       WHEN line RLIKE {is_comment} THEN 'comment' ELSE 'blank' END"""
+    fields = _by_format(formats, "_format", lambda log_format: log_format.cut("line", log_format.fields))
+
     rows = _evaluate_once(routed, "_skipped", skipped)
-    fields = by_format(lambda log_format: log_format.cut("line", log_format.fields))
     rows = _evaluate_once(rows, "_fields", f"IF(_skipped IS NULL, {fields}, NULL)")
-    time_parts = by_format(
-        lambda log_format: f"IF({{time}} != '' AND {{ip}} != '', "
-        f"{capture('{time}', log_format.time_layout, TIME_PARTS, ' ')}, NULL)"
-    )
-    rows = _evaluate_once(rows, "_time", time_parts).selectExpr(
-        "*",
-        "nullif(_time[0], '0000') AS _year",
-        f"""concat('-', IF(length(_time[1]) = 3, string(find_in_set(lower(_time[1]), '{MONTHS}')), _time[1]),
-                   '-', nullif(_time[2], ''), ' ', _time[3]) AS _within_year""",
-        "IF(_time[4] = '', 0, int(_time[4])) AS _offset",
-    )
-    rows = _evaluate_once(rows, "_ts", clock).selectExpr("*", "IF(_ts IS NULL, NULL, _format) AS _accepted")
-
-    def column(name: str) -> str:
-        value = by_format(lambda log_format: _columns_of(log_format).get(name), selector="_accepted")
-        return f"CAST({value} AS {EVENT_COLUMNS[name]})" if name in EVENT_COLUMNS else value
-
-    names = dict.fromkeys([*EVENT_COLUMNS, *(name for known in formats.values() for name in known.columns)])
-    return rows.selectExpr(
+    rows = _evaluate_once(rows, "_time", _by_format(formats, "_format", _time_groups))
+    rows = _evaluate_once(rows.selectExpr("*", *time_pieces("_time")), "_ts", clock or written_time())
+    return rows.selectExpr("*", "IF(_ts IS NULL, NULL, _format) AS _accepted").selectExpr(
         *("IF(_ts IS NULL, line, NULL) AS line" if name == "line" else name for name in carried),
         """coalesce(_skipped, CASE WHEN _time IS NULL THEN 'no_match'
                                    WHEN _ts IS NULL THEN 'bad_timestamp' END) AS reason""",
-        *(f"{column(name)} AS {name}" for name in names),
+        *(_event_column(formats, name) for name in _event_column_names(formats)),
     )
 
 
-def _columns_of(log_format: LogFormat) -> dict[str, str]:
-    return {"log_type": quote(log_format.log_type), "ts": "_ts", "source_ip": "{ip}", **log_format.columns}
+def _time_groups(log_format: LogFormat) -> str:
+    """The groups of the line's time layout, or null if the line does not fit the format."""
+    groups = capture("{time}", log_format.time_layout, TIME_GROUPS, separator=" ")
+    return f"IF({{time}} != '' AND {{ip}} != '', {groups}, NULL)"
+
+
+def _event_column_names(formats: Formats) -> list[str]:
+    own = (name for log_format in formats.values() for name in log_format.columns)
+    return list(dict.fromkeys([*EVENT_COLUMNS, *own]))
+
+
+def _event_column(formats: Formats, name: str) -> str:
+    def expression(log_format: LogFormat) -> str:
+        common = {"log_type": quote(log_format.log_type), "ts": "_ts", "source_ip": "{ip}"}
+        return {**common, **log_format.columns}.get(name, "NULL")
+
+    value = _by_format(formats, "_accepted", expression)
+    return f"CAST({value} AS {EVENT_COLUMNS[name]}) AS {name}" if name in EVENT_COLUMNS else f"{value} AS {name}"
+
+
+def _by_format(formats: Formats, selector: str, expression: Callable[[LogFormat], str]) -> str:
+    """The expression of whichever format the column ``selector`` names."""
+    cases = (f"WHEN {quote(name)} THEN {_fill_fields(expression(known), known)}" for name, known in formats.items())
+    return f"CASE {selector} {' '.join(cases)} END"
 
 
 def _fill_fields(expression: str, log_format: LogFormat) -> str:
@@ -175,11 +148,6 @@ def _fill_fields(expression: str, log_format: LogFormat) -> str:
     return re.sub(r"\{\w+\}", lambda mention: places.get(mention[0], mention[0]), expression)
 
 
-def _time_in_year(year: str) -> str:
-    """The line's date and time in the given year, null if there is no such moment."""
-    return f"try_cast(concat({year}, _within_year) AS TIMESTAMP_NTZ)"
-
-
 def _evaluate_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
     """Add a costly column through a one-row generator.
 

@@ -11,8 +11,9 @@ from emberwatch.operators.alerts import DEDUP_KEY, DEDUP_WINDOW_SECONDS, SUBMISS
 from emberwatch.operators.joins import Lookup
 from emberwatch.operators.series import SERIES_KEY
 from emberwatch.operators.suppression import suppress_repeats
+from emberwatch.sources.clocks import utc_time
 from emberwatch.sources.formats import BUILT_IN_FORMATS, Formats
-from emberwatch.sources.parsing import events_of, parse_lines, utc_time
+from emberwatch.sources.parsing import events_of, parse_lines
 from emberwatch.sources.store import Table
 from emberwatch.sources.tables import read_lines, read_table
 from emberwatch.streaming.attacks import UNIQUE_PORTS

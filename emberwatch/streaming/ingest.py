@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 
 from emberwatch.session import concurrently
+from emberwatch.sources.clocks import utc_time
 from emberwatch.sources.files import numbered_lines
 from emberwatch.sources.formats import BUILT_IN_FORMATS, Formats
-from emberwatch.sources.parsing import events_of, parse_lines, rejects_of, utc_time
+from emberwatch.sources.parsing import events_of, parse_lines, rejects_of
 from emberwatch.sources.store import Table
 from emberwatch.sources.tables import read_lines, read_table
 from emberwatch.streaming.runner import LiveJob, start_job

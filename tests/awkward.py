@@ -44,8 +44,8 @@ ENTRY_NAMES = ["event_count", "http5xx_share", "sensorID", "sensorid", "a.b`c",
 ENTRY_VALUES = ["7", "", None, " padded ", 'say "hi", \\ bye', "two\nlines", "cr\r\nlf\r", "深夜 😀", "${x}", "#"]
 
 
-def awkward_tables() -> dict[str, list]:
-    random = Random(5)
+def awkward_tables(seed: int = 5) -> dict[str, list]:
+    random = Random(seed)
     return {
         "log_sources": SOURCES,
         "log_lines": _log_lines(random),
@@ -55,7 +55,9 @@ def awkward_tables() -> dict[str, list]:
         "alert_history": _history(random),
         "ip_reputation": _reputation(random),
         "incident_labels": _incidents(random),
-        "host_inventory": [(host, random.choice([None, *ADDRESSES]), random.choice(["ops", None])) for host in HOSTS[3:]],
+        "host_inventory": [
+            (host, random.choice([None, *ADDRESSES]), random.choice(["ops", None])) for host in HOSTS[3:]
+        ],
         "report_archive": [
             (n, datetime(2023, 3, 12) + timedelta(hours=12 * n, microseconds=-(n % 3 == 0)), "csv", "r", None)
             for n in range(-6, 6)
@@ -178,7 +180,8 @@ def _log_lines(random: Random) -> list[tuple]:
 
 def _log_files(random: Random) -> list[tuple]:
     types, rows = _line_types(), []
-    endings = [b"\n", b"\n", b"\r\n", b"\r", b"\n\r", b"\r\xff\n", b"\xe2\x82\n", b"\x0c\xe2\x80\xa8", b"\xef\xbf\xbd~1\n"]
+    endings = [b"\n", b"\n", b"\r\n", b"\r", b"\n\r"]
+    endings += [b"\r\xff\n", b"\xe2\x82\n", b"\x0c\xe2\x80\xa8", b"\xef\xbf\xbd~1\n"]
     for file_id in range(60):
         source = random.choice(list(types))
         lines = [_line(random, types[source], _time(random)) or "" for _ in range(random.choice([0, 1, 30, 30]))]

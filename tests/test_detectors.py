@@ -82,7 +82,8 @@ def test_brute_force_is_graded_by_its_count_within_one_window(spark):
 
     bursts = [failures(f"10.0.0.{count}", count) for count in (10, 11, 20, 21)]
     events = frame(spark, "security_events", event_rows(*bursts, failures("10.0.9.9", 12, step=60)))
-    assert values(rules.brute_force(events), "event_count", "severity") == [(11, "HIGH"), (20, "HIGH"), (21, "CRITICAL")]
+    graded = values(rules.brute_force(events), "event_count", "severity")
+    assert graded == [(11, "HIGH"), (20, "HIGH"), (21, "CRITICAL")]
     longer = rules.brute_force(events, threshold=11, window_minutes=15, severity="INFO")
     assert values(longer, "description", "severity")[0] == ("Detected 12 failed logins from 10.0.9.9 in 15 min", "INFO")
 
@@ -102,7 +103,8 @@ def test_rules_find_nothing_in_events_without_their_columns(spark):
 
 def test_a_further_rule_joins_the_built_in_ones(spark, awkward_data):
     def odd_methods(events):
-        return count_by_address(events.where("method = 'PUT'")).selectExpr("*", "'put' AS alert_type", "'INFO' AS severity")
+        uploads = count_by_address(events.where("method = 'PUT'"))
+        return uploads.selectExpr("*", "'put' AS alert_type", "'INFO' AS severity")
 
     findings = rule_detection_run(spark, awkward_data, more_rules=[rules.Rule(odd_methods, ("source_ip", "method"))])
     assert set(values(findings, "alert_type")) == {"brute_force_login", "port_scan", "put"}

@@ -119,7 +119,8 @@ def test_metrics_agree_with_the_single_jobs(spark, request, data):
     for row in metrics:
         assert all(row[name] == counts[row["source_name"]] for name, counts in expected.items()), row
         assert (row["status"] == "ok") == (row["events_parsed"] > 0)
-    assert {row["status"] for row in metrics} == {"ok", "disabled", "incomplete", "not_found", "unknown_type", "no_entries"}
+    statuses = {row["status"] for row in metrics}
+    assert statuses == {"ok", "disabled", "incomplete", "not_found", "unknown_type", "no_entries"}
 
 
 def test_a_missing_empty_or_partial_configuration_keeps_the_defaults(tmp_path):
@@ -143,6 +144,7 @@ def test_the_example_configuration_spells_out_the_defaults():
         {"detection": {"ml": {"features": ["weather"]}}},
         {"detection": {"rules": {"geo_velocity": {}}}},
         {"detection": {"rules": {"port_scan": {"treshold": 3}}}},
+        {"detection": {"rules": {"brute_force": {"failed_login_window": 0}}}},
         {"alerting": {"min_severity_to_report": "HIGH"}},
         {"alerting": {"output_formats": ["pdf"]}},
         {"retention": {"alerts_days": -1}},

@@ -44,7 +44,8 @@ def test_many_signatures_are_spread_over_screens_and_unusable_ones_reported(spar
 def test_hostile_lines_neither_hang_nor_crash_the_search(spark):
     signatures = frame(spark, "signatures", [(1, "slow", "(a+)+$", True), (2, "deep", "union(%20| )+select", True)])
     lines = frame(spark, "n INT, line STRING", [(1, "a" * 50_000 + "!"), (2, "UNION" + " " * 50_000 + "SELECT")])
-    assert values(raw_text.match_signatures(lines, raw_text.load_signatures(signatures)), "n", "signature_id") == [(2, 2)]
+    matches = raw_text.match_signatures(lines, raw_text.load_signatures(signatures))
+    assert values(matches, "n", "signature_id") == [(2, 2)]
 
 
 def test_the_index_is_looked_up_by_address(spark, awkward_data, tmp_path):
@@ -80,10 +81,11 @@ def test_taint_follows_a_long_chain_but_only_forwards_in_time(spark, tmp_path):
         return {"action": "accepted_login", "source_ip": origin, "hostname": host, "ts": at(seconds)}
 
     chain = [login(f"ip{n}", f"host{n + 1}", n + 1) for n in range(25)]
-    others = [login("bad", "host0", 0), login("bad", "host9", 99), login("ip3", "same_time", 3), login("ip3", "before", 2)]
+    direct = [login("bad", "host0", 0), login("bad", "host9", 99)]
+    too_early = [login("ip3", "same_time", 3), login("ip3", "before", 2)]
     data_dir = write_tables(
         tmp_path,
-        security_events=event_rows(chain, others),
+        security_events=event_rows(chain, direct, too_early),
         host_inventory=[(f"host{n}", f"ip{n}", "ops") for n in range(25)],
         ip_reputation=[(1, "north", "bad", None, None, at(0), False)],
     )
@@ -102,7 +104,9 @@ def test_compliance_evidence_counts_checks_and_exceptions(spark, tmp_path):
         tmp_path,
         security_events=events + events[-2:],
         log_sources=[("gate", 1, "ssh", "p", True), ("mute", 2, "ssh", "p", None), ("off", 3, "ssh", "p", False)],
-        alert_history=[(n, "scan", severity, ts, None, None, None, verdict) for n, (severity, ts, verdict) in enumerate(alerts)],
+        alert_history=[
+            (n, "scan", severity, ts, None, None, None, verdict) for n, (severity, ts, verdict) in enumerate(alerts)
+        ],
         report_archive=[(1, at(days=-364), "csv", "p", 1), (2, at(days=-365), "csv", "p", 1)],
     )
     report = compliance_reports(spark, data_dir)

@@ -9,28 +9,30 @@ from statistics import fmean
 import numpy as np
 import pytest
 
-from emberwatch.operators.learning import triage
+from emberwatch.operators.triage import triage
 from emberwatch.plans.learning import alert_triage_model, attack_type_classifier, login_volume_forecast
 from emberwatch.sources.models import load_model
 from emberwatch.sources.store import Table
 from emberwatch.sources.tables import read_table
 from tests.support import at, event_rows, records, run_sql, stored_rows, values, write_tables
 
+LABEL_SPLIT = datetime(2024, 2, 19)
 FORECAST_WEEK = datetime(2024, 3, 4)
 
 
 def test_attack_types_are_recognised_in_later_incidents(spark, large_data, tmp_path):
     rows = records(attack_type_classifier(spark, large_data, str(tmp_path)))
     incidents = stored_rows(large_data, "incident_labels")
-    seen = Counter(row["attack_type"] for row in incidents if row["attack_type"] and row["start_ts"] < datetime(2024, 2, 19))
-    assert len(rows) == sum(row["start_ts"] >= datetime(2024, 2, 19) for row in incidents)
+    seen = Counter(row["attack_type"] for row in incidents if row["attack_type"] and row["start_ts"] < LABEL_SPLIT)
+    assert len(rows) == sum(row["start_ts"] >= LABEL_SPLIT for row in incidents)
     assert all(row["predicted_type"] in seen and 0 <= row["confidence"] <= 1 for row in rows)
 
     labelled = [row for row in rows if row["attack_type"]]
     accuracy = fmean(row["predicted_type"] == row["attack_type"] for row in labelled)
     assert accuracy > fmean(row["attack_type"] == max(seen, key=seen.get) for row in labelled) + 0.3
     recalls = {
-        label: fmean(row["predicted_type"] == label for row in labelled if row["attack_type"] == label) for label in seen
+        label: fmean(row["predicted_type"] == label for row in labelled if row["attack_type"] == label)
+        for label in seen
     }
     assert fmean(recalls.values()) >= 0.7
     evaluation = Table(spark, f"{tmp_path}/evaluation").read()
@@ -63,7 +65,7 @@ def test_triage_beats_ranking_by_alert_type(spark, large_data, tmp_path):
 @pytest.mark.parametrize(
     ("job", "table", "label", "time", "split"),
     [
-        (attack_type_classifier, "incident_labels", "attack_type", "start_ts", datetime(2024, 2, 19)),
+        (attack_type_classifier, "incident_labels", "attack_type", "start_ts", LABEL_SPLIT),
         (alert_triage_model, "alert_history", "verdict", "ts", datetime(2023, 12, 1)),
     ],
 )
@@ -119,5 +121,5 @@ def test_a_steady_rhythm_is_continued_whatever_happens_later(spark, tmp_path):
     )
     forecast = login_volume_forecast(spark, write_tables(tmp_path, security_events=events))
     assert Counter(values(forecast, "source_name")) == {"steady": 168, "retired": 168}
-    expected = values(forecast.where("predicted_logins > 0"), "source_name", "hour(hour_start)", "round(predicted_logins, 9)")
-    assert expected == [("steady", 9, 2.0)] * 7
+    busy = forecast.where("predicted_logins > 0")
+    assert values(busy, "source_name", "hour(hour_start)", "round(predicted_logins, 9)") == [("steady", 9, 2.0)] * 7

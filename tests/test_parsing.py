@@ -13,10 +13,11 @@ from emberwatch.config import load_config
 from emberwatch.expected import expected_sql
 from emberwatch.functions.text import decode_utf8, quote
 from emberwatch.plans.ingestion import ingest_log_files, normalize_log_lines, scan_log_files
+from emberwatch.sources.clocks import utc_time, written_time
 from emberwatch.sources.files import read_log_lines
 from emberwatch.sources.firewall import FIREWALL
 from emberwatch.sources.formats import BUILT_IN_FORMATS, LogFormat, cut_by_pattern, format_named, with_format
-from emberwatch.sources.parsing import parse_as, parse_lines, utc_time, written_time
+from emberwatch.sources.parsing import parse_as, parse_lines
 from emberwatch.sources.store import Table
 from tests.support import Record, assert_same_rows, frame, records, run_sql, stored_rows, values, write_tables
 
@@ -133,7 +134,8 @@ def test_a_users_format_is_routed_beside_the_built_in_ones(spark):
     lines = frame(spark, "source_name STRING, line STRING", [("a", "09.01.2024-08:15:02 vpn ::1 7"), ("b", web())])
     sources = frame(spark, "log_sources", [("a", 1, "VPN", "p", True), ("b", 2, "apache", "p", True)])
     parsed = parse_lines(lines, sources, with_format("vpn", vpn))
-    assert values(parsed, "log_type", "ts", "minutes") == [("apache_access", MORNING, None), ("vpn_session", MORNING, 7)]
+    events = values(parsed, "log_type", "ts", "minutes")
+    assert events == [("apache_access", MORNING, None), ("vpn_session", MORNING, 7)]
     assert "vpn" not in BUILT_IN_FORMATS
 
 
@@ -207,4 +209,4 @@ def test_events_are_laid_out_by_date_and_skipped_sources_are_noted(spark, awkwar
     normalize_log_lines(spark, awkward_data, str(tmp_path))
     assert list(tmp_path.glob("events/*/event_date=2024-03-10/*.parquet"))
     skipped = values(Table(spark, f"{tmp_path}/skipped_sources").read(), "source_name", "problem")
-    assert dict(skipped) == {"wall": "unknown_type", "off": "disabled", "nowhere": "incomplete", "untyped": "incomplete"}
+    assert dict(skipped) == dict(wall="unknown_type", off="disabled", nowhere="incomplete", untyped="incomplete")

@@ -8,8 +8,10 @@ from types import SimpleNamespace
 
 import pytest
 
+from emberwatch.catalog import all_jobs
 from emberwatch.config import RetentionSettings
 from emberwatch.expected import expected_sql
+from emberwatch.operators import suppression
 from emberwatch.plans.governance import retention_purge
 from emberwatch.plans.stores import AlertStore, EventStore, ThreatListStore, WindowCountStore, alert_store_merge
 from emberwatch.sources.loads import consumed_up_to, cut_into_loads
@@ -128,3 +130,9 @@ def test_run_date_and_periods_are_settings_and_the_input_stays(spark, awkward_da
     days = retention_purge(spark, awkward_data, run_date=date(2024, 3, 10), retention=RetentionSettings(alerts_days=0))
     assert values(days.where("dataset = 'alerts' AND rows_after > 0"), "day") == [date(2024, 3, 10)]
     assert sorted(Path(awkward_data).rglob("*")) == before
+
+
+@pytest.mark.parametrize("name", ["alert_intake", "alert_storm_audit", "alert_store_merge", "engine_run"])
+def test_alerts_are_the_same_when_their_keys_count_as_storms(spark, awkward_data, monkeypatch, name):
+    monkeypatch.setattr(suppression, "MAX_FOLDED_ROWS", 3)
+    assert_same_rows(records(all_jobs()[name](spark, awkward_data)), run_sql(awkward_data, expected_sql(name)))

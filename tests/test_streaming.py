@@ -109,7 +109,8 @@ def test_redeliveries_are_counted_and_set_aside_once_however_much_later_they_com
 def test_a_running_job_raises_and_then_escalates_a_finding(spark, tmp_path):
     feed = Feed(tmp_path, "security_events")
     failures = event_rows({"action": "failed_login", "ts": at(n)} for n in range(21))
-    job = start_brute_force(stream_table(spark, feed.data_dir, "security_events"), feed.output, every="200 milliseconds")
+    events = stream_table(spark, feed.data_dir, "security_events")
+    job = start_brute_force(events, feed.output, every="200 milliseconds")
     try:
         seen = []
         for part in (failures[:10], failures[10:11], failures[11:]):
