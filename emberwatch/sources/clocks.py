@@ -1,11 +1,16 @@
 """Reading the time written in a line.
 
 ``time_pieces`` turns the groups of a format's time layout into the columns ``_year``, ``_within_year`` and
-``_offset``. A clock is an expression that makes the event's time from those, or null if there is no such moment.
+``_offset``. A clock adds further columns in turn, the last being ``_ts``: the event's time, or null if there is no
+such moment.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
+Clock = Mapping[str, str]
+
 # The year given to dates that are written without one, and the month names they use.
 DEFAULT_YEAR = 1900
 MONTHS = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
@@ -24,29 +29,29 @@ def time_pieces(groups: str) -> list[str]:
     ]
 
 
-def written_time(default_year: int = DEFAULT_YEAR) -> str:
+def written_time(default_year: int = DEFAULT_YEAR) -> Clock:
     """The clock that takes a line at its word: offsets are ignored, a missing year is ``default_year``."""
-    return _time_in_year(f"IF(_year = '', '{default_year:04d}', _year)")
+    return {"_ts": _time_in_year(f"IF(_year = '', '{default_year:04d}', _year)")}
 
 
-def utc_time() -> str:
+def utc_time() -> Clock:
     """The clock that puts all formats on UTC; the lines need a ``received_at``.
 
     A written offset is applied. A missing year is the one that brings the time closest to its arrival,
     so a December line received in January keeps the old year.
     """
-    same_year, *other_years = (_time_in_year(f"year(received_at) + {step}") for step in (0, -1, 1))
-    ranked = ", ".join(f"struct({_distance(time)}, {time})" for time in (same_year, *other_years))
-    # Within half a year of its arrival a time has no rival, which spares nearly all lines the comparison.
-    nearest = f"IF({_distance(same_year)} < INTERVAL '180' DAY, {same_year}, least({ranked}).col2)"
+    guess = _time_in_year("IF(_year = '', string(year(received_at)), _year)")
+    # Only 29 February can be missing from the year of arrival, and then at most one neighbouring year has it.
+    leap_day = f"coalesce({_time_in_year('year(received_at) - 1')}, {_time_in_year('year(received_at) + 1')})"
+    towards_arrival = _time_in_year("year(_guess) + IF(_guess > received_at, -1, 1)")
+    rival_is_closer = "(abs(_rival - received_at), _rival) < (abs(_guess - received_at), _guess)"
     offset = "INTERVAL '1' MINUTE * (_offset DIV 100 * 60 + _offset % 100)"
-    return f"IF(_year = '', {nearest}, {_time_in_year('_year')}) - {offset}"
+    return {
+        "_guess": f"coalesce({guess}, IF(_year = '', {leap_day}, NULL))",
+        "_rival": f"IF(_year = '' AND abs(_guess - received_at) > INTERVAL '180' DAY, {towards_arrival}, NULL)",
+        "_ts": f"IF(_rival IS NOT NULL AND {rival_is_closer}, _rival, _guess) - {offset}",
+    }
 
 
 def _time_in_year(year: str) -> str:
     return f"try_cast(concat({year}, _within_year) AS TIMESTAMP_NTZ)"
-
-
-def _distance(time: str) -> str:
-    """How far a time is from the line's arrival; one that does not exist is farther than any that does."""
-    return f"coalesce(abs({time} - received_at), INTERVAL '9999' DAY)"

@@ -1,7 +1,9 @@
-"""Looking at folders on whichever file system the session is set up for."""
+"""Folders and small files on whichever file system the session is set up for."""
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -28,3 +30,19 @@ def last_path(spark: SparkSession, pattern: str) -> str | None:
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether a path or glob names anything."""
     return last_path(spark, pattern) is not None
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, and any folders above it."""
+    filesystem, location = locate(spark, path)
+    with closing(filesystem.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small file; None if there is none."""
+    filesystem, location = locate(spark, path)
+    if not filesystem.exists(location):
+        return None
+    with closing(filesystem.open(location)) as stream:
+        return stream.readAllBytes().decode()

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emberwatch.functions.text import capture, quote, unicode_pattern
 from emberwatch.operators.joins import Lookup
-from emberwatch.sources.clocks import TIME_GROUPS, time_pieces, written_time
+from emberwatch.sources.clocks import TIME_GROUPS, Clock, time_pieces, written_time
 from emberwatch.sources.formats import BUILT_IN_FORMATS, Formats, LogFormat, format_named
 from emberwatch.sources.tables import read_lines, read_table
 
@@ -49,7 +49,7 @@ def route_sources(sources: DataFrame, formats: Formats = BUILT_IN_FORMATS) -> Da
 
 
 def parse_lines(
-    lines: DataFrame, sources: DataFrame, formats: Formats = BUILT_IN_FORMATS, clock: str | None = None
+    lines: DataFrame, sources: DataFrame, formats: Formats = BUILT_IN_FORMATS, clock: Clock | None = None
 ) -> DataFrame:
     """Every line, parsed in the format of its source.
 
@@ -66,13 +66,13 @@ def parse_lines(
     return _parse(routed, lines.columns, formats, clock)
 
 
-def read_parsed_lines(spark: SparkSession, data_dir: str, clock: str | None = None) -> DataFrame:
+def read_parsed_lines(spark: SparkSession, data_dir: str, clock: Clock | None = None) -> DataFrame:
     """``parse_lines`` over the ``log_lines`` and ``log_sources`` tables of a data folder."""
     return parse_lines(read_lines(spark, data_dir), read_table(spark, data_dir, "log_sources"), clock=clock)
 
 
 def parse_as(
-    lines: DataFrame, log_type: str, formats: Formats = BUILT_IN_FORMATS, clock: str | None = None
+    lines: DataFrame, log_type: str, formats: Formats = BUILT_IN_FORMATS, clock: Clock | None = None
 ) -> DataFrame:
     """Like ``parse_lines``, for lines that are all of one type."""
     only = {log_type: format_named(log_type, formats)}
@@ -96,7 +96,7 @@ def rejects_of(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NOT NULL").select(parsed.columns[: parsed.columns.index("reason") + 1])
 
 
-def _parse(routed: DataFrame, carried: list[str], formats: Formats, clock: str | None) -> DataFrame:
+def _parse(routed: DataFrame, carried: list[str], formats: Formats, clock: Clock | None) -> DataFrame:
     """Cut each line by its ``_format`` unless it has a ``_problem``, read its time, and type its fields."""
     has_content, is_comment = unicode_pattern(r"\A\s*+[^#]"), unicode_pattern(r"\A\s*+#")
     skipped = f"""CASE WHEN _format IS NULL THEN coalesce(_problem, 'unknown_source')
@@ -107,7 +107,9 @@ def _parse(routed: DataFrame, carried: list[str], formats: Formats, clock: str |
     rows = _evaluate_once(routed, "_skipped", skipped)
     rows = _evaluate_once(rows, "_fields", f"IF(_skipped IS NULL, {fields}, NULL)")
     rows = _evaluate_once(rows, "_time", _by_format(formats, "_format", _time_groups))
-    rows = _evaluate_once(rows.selectExpr("*", *time_pieces("_time")), "_ts", clock or written_time())
+    rows = rows.selectExpr("*", *time_pieces("_time"))
+    for name, expression in (clock or written_time()).items():
+        rows = _evaluate_once(rows, name, expression)
     return rows.selectExpr("*", "IF(_ts IS NULL, NULL, _format) AS _accepted").selectExpr(
         *("IF(_ts IS NULL, line, NULL) AS line" if name == "line" else name for name in carried),
         """coalesce(_skipped, CASE WHEN _time IS NULL THEN 'no_match'
@@ -128,14 +130,15 @@ def _event_column_names(formats: Formats) -> list[str]:
 
 
 def _event_column(formats: Formats, name: str) -> str:
-    def expression(log_format: LogFormat) -> str:
-        common = {"log_type": quote(log_format.log_type), "ts": "_ts", "source_ip": "{ip}"}
-        return {**common, **log_format.columns}.get(name, "NULL")
-
-    value = _by_format(formats, "_accepted", expression)
+    having = {type_name: known for type_name, known in formats.items() if name in _columns_of(known)}
+    value = _by_format(having, "_accepted", lambda log_format: _columns_of(log_format)[name]) if having else "NULL"
     return f"CAST({value} AS {EVENT_COLUMNS[name]}) AS {name}" if name in EVENT_COLUMNS else f"{value} AS {name}"
 
 
+def _columns_of(log_format: LogFormat) -> dict[str, str]:
+    return {"log_type": quote(log_format.log_type), "ts": "_ts", "source_ip": "{ip}", **log_format.columns}
+
+
 def _by_format(formats: Formats, selector: str, expression: Callable[[LogFormat], str]) -> str:
     """The expression of whichever format the column ``selector`` names."""
     cases = (f"WHEN {quote(name)} THEN {_fill_fields(expression(known), known)}" for name, known in formats.items())

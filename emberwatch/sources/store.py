@@ -14,12 +14,16 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.types import StructType
 
 from emberwatch.functions.text import quote
 from emberwatch.session import session_defaults
-from emberwatch.sources.filesystem import exists, last_path, matching_paths
+from emberwatch.sources.filesystem import exists, last_path, matching_paths, read_text, write_text
 from emberwatch.sources.tables import empty_table
 
+# Partitioned data does not record the type of its partition column, and without rows it has no files at all.
+COLUMNS_FILE = "_columns"
+
 # A load that touches more partitions than this reads the table without pruning.
 MAX_PRUNED_PARTITIONS = 4000
 
@@ -61,8 +65,10 @@ def write_version(
     number = Version.of(newest).number + 1 if newest else 1
     folder = f"{path}/version={number:010d}.{'full' if full else 'more'}.{label}.{uuid.uuid4().hex[:8]}"
     writer = rows.write.format("parquet").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    if partition_by:
+        write_text(spark, f"{folder}/{COLUMNS_FILE}", rows.schema.toNullable().toDDL())
     with session_defaults(spark, PARTITIONED_WRITE_SETTINGS if partition_by else {}):
-        writer.save(folder, partitionBy=partition_by, **options)
+        writer.save(folder, mode="append", partitionBy=partition_by, **options)
     return folder
 
 
@@ -83,7 +89,7 @@ class Table:
     """A Parquet output, optionally laid out by one column.
 
     With a ``key``, an appended row supersedes the stored row of that key, so an upsert writes only what
-    changed. Without a ``schema`` the table can be read once it holds rows.
+    changed. With a ``schema`` the table can be read even before its first write.
     """
 
     spark: SparkSession
@@ -127,18 +133,20 @@ class Table:
 
     def empty(self) -> DataFrame:
         """The table's columns without any rows."""
+        if self.schema is None:
+            raise FileNotFoundError(f"Nothing has been written to {self.path}.")
         return empty_table(self.spark, self.schema)
 
     def read(self, partitions_of: DataFrame | None = None) -> DataFrame:
         """The current rows; given ``partitions_of``, partitions that it does not touch may be left out."""
         folders = current_folders(self.spark, self.path)
-        rows = self._scan(folders, partitions_of)
-        return self._newest(rows) if self.key and len(folders) > 1 else rows.drop("version")
+        return self._in_force(self._scan(folders, partitions_of), folders)
 
     def read_keys_of(self, changes: DataFrame) -> DataFrame:
         """The current rows whose key occurs in ``changes``."""
-        rows = self._scan(current_folders(self.spark, self.path), changes)
-        return self._newest(rows.join(changes.select(*self.key), list(self.key), "left_semi"))
+        folders = current_folders(self.spark, self.path)
+        rows = self._scan(folders, changes).join(changes.select(*self.key), list(self.key), "left_semi")
+        return self._in_force(rows, folders)
 
     def _write(self, rows: DataFrame, full: bool, label: str) -> None:
         if self.partition_by:
@@ -147,17 +155,14 @@ class Table:
         write_version(rows, self.path, self.partition_by, full, label)
 
     def _scan(self, folders: list[str], partitions_of: DataFrame | None) -> DataFrame:
+        if not folders:
+            return self.empty()
         reader = self.spark.read.format("parquet").option("basePath", self.path)
-        if self.schema:
-            schema = f"{self.schema}, version STRING"
-            empty = empty_table(self.spark, schema)
-            if not folders:
-                return empty
-            rows = read_folders(self.spark, reader.schema(schema), folders).selectExpr(*empty.columns)
-        elif folders:
-            rows = read_folders(self.spark, reader, folders)
+        if schema := self.schema or read_text(self.spark, f"{folders[-1]}/{COLUMNS_FILE}"):
+            columns = StructType.fromDDL(f"{schema}, version STRING")
+            rows = read_folders(self.spark, reader.schema(columns), folders).selectExpr(*columns.names)
         else:
-            raise FileNotFoundError(f"Nothing has been written to {self.path}.")
+            rows = read_folders(self.spark, reader, folders)
         if self.partition_by and partitions_of is not None:
             return rows.where(self._touched(partitions_of))
         return rows
@@ -170,7 +175,10 @@ class Table:
             return "true"
         return f"{name} IN ({', '.join(quote(row[0]) for row in touched)})" if touched else "false"
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
+    def _in_force(self, rows: DataFrame, folders: list[str]) -> DataFrame:
+        """The rows that no later version supersedes."""
+        if not self.key or len(folders) < 2:
+            return rows.drop("version")
         age = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY version DESC)"
         return rows.selectExpr("*", f"{age} AS _age").where("_age = 1").drop("_age", "version")
 

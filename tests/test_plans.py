@@ -39,6 +39,17 @@ def test_parsing_is_compiled_code_that_matches_once_and_never_shuffles(spark, aw
     assert plan.count("regexp_replace(") == 6
 
 
+@pytest.mark.parametrize("clock", [None, utc_time()])
+def test_the_parsers_generated_code_is_small_enough_for_the_jit_compiler(spark, awkward_data, capsys, clock):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    lines, sources = (read_table(session, awkward_data, name) for name in ("log_lines", "log_sources"))
+    parsed = parse_lines(lines, sources, clock=clock)
+    for rows in (parsed, events_of(parsed)):
+        rows.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_a_rule_pushes_its_filter_down_and_reads_only_its_columns(spark, awkward_data, plan_of):
     plan = plan_of(all_jobs()["brute_force_logins"](spark, awkward_data))
     assert "EqualTo(action,failed_login)" in plan
