@@ -29,7 +29,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if leaders.is_empty:
             break
         merges.append(leaders)
-        for _ in ("a", "b"):
+        # Replace one end by its leader and turn the edge around; twice covers both ends.
+        for _ in range(2):
             turned = edges.selectExpr("a AS vertex", "b AS a")
             edges = leaders.join_to(turned, ["vertex"], spread_by=["a"]).selectExpr("a", "component AS b")
 

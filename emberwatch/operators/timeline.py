@@ -18,6 +18,7 @@ from emberwatch.operators.joins import Lookup
 from emberwatch.operators.numbering import with_places
 from emberwatch.workspace import checkpoint
 
+# The most rows of one key that a running total is computed over in one piece.
 SLICE_ROWS = 2**14
 
 # The steps of time, coarsest first, to which events can be rounded before they are summed.
