@@ -11,6 +11,7 @@ from emberwatch.catalog import all_jobs
 from emberwatch.plans.stores import EventStore
 from emberwatch.sources.clocks import utc_time
 from emberwatch.sources.parsing import events_of, parse_lines
+from emberwatch.sources.store import publish
 from emberwatch.sources.tables import read_table
 
 
@@ -87,3 +88,11 @@ def test_a_merge_prunes_the_store_by_the_days_of_its_load(spark, awkward_data, p
     store.merge(read_table(spark, awkward_data, "security_events"))
     plan = plan_of(store.events.read(partitions_of=spark.sql("SELECT DATE '2024-02-29' AS event_date")))
     assert re.search(r"PartitionFilters: \[[^]]*2024-02-29", plan)
+
+
+def test_an_oversized_day_is_written_by_several_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256k")
+    rows = session.range(0, 300_000, 1, 8).selectExpr("xxhash64(id) AS n", "IF(id % 100 = 0, id % 7 + 1, 0) AS day")
+    assert publish(rows, str(tmp_path), partition_by="day").count() == 300_000
+    assert len(list(tmp_path.glob("*/day=0/*.parquet"))) >= 4

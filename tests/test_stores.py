@@ -14,8 +14,8 @@ from emberwatch.expected import expected_sql
 from emberwatch.operators import suppression
 from emberwatch.plans.governance import retention_purge
 from emberwatch.plans.stores import AlertStore, EventStore, ThreatListStore, WindowCountStore, alert_store_merge
-from emberwatch.sources.loads import consumed_up_to, cut_into_loads
-from emberwatch.sources.retention import DailyCopy
+from emberwatch.sources.loads import append_arrivals, consumed_up_to, cut_into_loads
+from emberwatch.sources.retention import DailyCopy, expired_folders
 from emberwatch.sources.store import Table, current_folders, publish
 from emberwatch.sources.tables import read_table
 from emberwatch.workspace import new_folder, shared_folder
@@ -111,6 +111,23 @@ def test_window_counts_are_the_same_wherever_loads_are_cut_or_stopped(spark, awk
     assert_same_rows(records(store.counts()), run_sql(awkward_data, expected_sql("incremental_detection_run")))
 
 
+def test_progress_outlives_compaction(spark, tmp_path):
+    rows = frame(spark, "n INT, received_at TIMESTAMP_NTZ", [(n, at(n + 0.5)) for n in range(5)])
+    table = Table.shaped_like(rows, str(tmp_path))
+    append_arrivals(table, rows, at(2.5))
+    table.compact()
+    assert consumed_up_to(table) == at(2.5)
+    append_arrivals(table, rows, at(9))
+    assert values(table.read(), "n") == list(range(5))
+
+
+def test_expired_days_of_any_output_can_be_listed_without_removing_them(spark, tmp_path):
+    stored = publish(frame(spark, "n INT, day DATE", [(n, date(2024, 3, n)) for n in (1, 2)]), str(tmp_path), "day")
+    expired = expired_folders(spark, str(tmp_path), keep_from=date(2024, 3, 2))
+    assert [Path(folder).name for folder in expired] == ["day=2024-03-01"]
+    assert values(stored, "n") == [1, 2]
+
+
 def test_a_purge_removes_whole_expired_days_of_its_own_copy_and_nothing_else(spark, tmp_path):
     foreign = tmp_path / "copy-of-someone-else" / "version=1" / "day=2000-01-01"
     foreign.mkdir(parents=True)

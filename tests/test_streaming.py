@@ -14,7 +14,7 @@ from emberwatch.catalog import all_jobs
 from emberwatch.expected import expected_sql
 from emberwatch.sources.store import Table
 from emberwatch.sources.tables import SCHEMAS, stream_table
-from emberwatch.streaming.alerts import start_alert_dedup
+from emberwatch.streaming.alerts import start_alert_dedup, stream_alert_dedup
 from emberwatch.streaming.attacks import start_brute_force, start_port_scans
 from emberwatch.streaming.scoring import stream_window_counts
 from tests.support import (
@@ -98,6 +98,14 @@ def test_the_last_kept_times_survive_a_stop(spark, awkward_data, tmp_path):
     assert_same_rows(records(kept.select(*expected[0])), expected)
 
 
+def test_a_replay_picks_up_what_its_table_has_gained_since(spark, awkward_data, tmp_path):
+    feed = Feed(tmp_path, "incoming_alerts")
+    for period in ("<=", ">"):
+        feed.deliver(run_sql(awkward_data, f"FROM incoming_alerts WHERE received_at {period} '2024-03-10 03:00:00'"))
+        kept = stream_alert_dedup(spark, feed.data_dir, feed.output)
+    assert_same_rows(records(kept), run_sql(awkward_data, expected_sql("stream_alert_dedup")))
+
+
 def test_redeliveries_are_counted_and_set_aside_once_however_much_later_they_come(spark, awkward_data, tmp_path):
     feed, rows = Feed(tmp_path, "security_events"), stored_rows(awkward_data, "security_events")
     counts = feed.run_with_stops(rows * 2, lambda: stream_window_counts(spark, feed.data_dir, feed.output), "set_aside")
