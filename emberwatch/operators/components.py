@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from emberwatch.operators.joins import Lookup
 from emberwatch.workspace import checkpoint, stage
 
+# Tasks carry the code they need from this module, so executors do without the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``vertex`` and ``component`` for every end of the edges ``a``-``b``; self-links are ignored.
@@ -44,6 +49,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return resolved.table
 
 
+def lowest_reachable(a: np.ndarray, b: np.ndarray, n_vertices: int) -> np.ndarray:
+    """For the vertices 0 to ``n_vertices`` - 1 of one task's edges, the lowest vertex that each is connected to."""
+    root = np.arange(n_vertices)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _as_stars(edges: DataFrame, seed: int) -> DataFrame:
     """Rewire each batch of edges so that every vertex links to the lowest-hashed one it reaches in that batch."""
 
@@ -54,11 +69,7 @@ def _as_stars(edges: DataFrame, seed: int) -> DataFrame:
             hashes[ends.indices] = np.concatenate([batch["hash_a"], batch["hash_b"]])
             by_hash = np.argsort(hashes)
             a, b = np.argsort(by_hash)[ends.indices].reshape(2, -1)
-            root = np.arange(len(by_hash))
-            while (root[a] != root[b]).any():
-                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-                while (root != root[root]).any():
-                    root = root[root]
+            root = lowest_reachable(a, b, len(by_hash))
             vertices = ends.dictionary.take(by_hash)
             yield pa.record_batch({"a": vertices, "b": vertices.take(root)}).filter(root != np.arange(len(root)))
 
