@@ -39,47 +39,46 @@ MEASURES = {
     "shouted_words": r"size(filter(words, word -> word RLIKE '^\\p{Lu}{2}'))",
     "function_words": f"size(filter(words, word -> word IN {tuple(FUNCTION_WORDS)}))",
     "sentences": "size(filter(words, word -> endswith(word, '.') OR endswith(word, '?')))",
+    "doubled_words": "size(filter(words, (word, i) -> word = get(words, i - 1)))",
+    "distinct_words": "size(array_distinct(transform(words, word -> xxhash64(word))))",
     "distinct_pairs": "size(array_distinct(transform(words, (word, i) -> xxhash64(word, get(words, i + 1)))))",
 }
 
 
 class Labeller(NamedTuple):
-    """Two SQL conditions on ``n_words`` and the ``MEASURES``. The labeller abstains where neither holds."""
+    """SQL conditions on ``n_words`` and the ``MEASURES``. The labeller abstains where neither holds."""
 
-    junk: str
-    good: str
+    junk: str = "false"
+    good: str = "false"
 
 
+# Lacking one flaw does not make a text good, and a short text proves little, so both lead to abstentions.
 LABELLERS = {
-    "length": Labeller("n_words < 10", "n_words >= 20"),
-    "word_length": Labeller("word_length NOT BETWEEN 3 AND 9", "word_length BETWEEN 3.5 AND 7.5 AND n_words >= 10"),
-    "symbols": Labeller("symbols > 0.2", "symbols < 0.05 AND n_words >= 10"),
-    "plain_words": Labeller("plain_words < 0.65", "plain_words > 0.85 AND n_words >= 10"),
-    "shouting": Labeller("shouted_words > 0.4", "shouted_words < 0.1 AND n_words >= 10"),
-    "function_words": Labeller("function_words < 0.04", "function_words > 0.12 AND n_words >= 10"),
-    "sentences": Labeller("sentences NOT BETWEEN 0.01 AND 0.4", "sentences BETWEEN 0.03 AND 0.25 AND n_words >= 10"),
-    "variety": Labeller("distinct_pairs < 0.4", "distinct_pairs > 0.7 AND n_words >= 10"),
+    "symbols": Labeller(junk="symbols > 0.4"),
+    "shouting": Labeller(junk="shouted_words > 0.4"),
+    "stuttering": Labeller(junk="doubled_words > 0.3 AND n_words >= 10"),
+    "small_vocabulary": Labeller(junk="distinct_words < 2 / sqrt(n_words) AND n_words >= 20"),
+    "word_length": Labeller(junk="word_length NOT BETWEEN 3 AND 9 AND n_words >= 20"),
+    "plain_words": Labeller(junk="plain_words < 0.6 AND n_words >= 20"),
+    "variety": Labeller(junk="distinct_pairs < 0.5", good="distinct_pairs > 0.8 AND plain_words > 0.9"),
+    "function_words": Labeller(
+        junk="function_words < 0.04 AND n_words >= 40", good="function_words > 0.12 AND distinct_pairs > 0.6"
+    ),
+    "sentences": Labeller(
+        junk="sentences NOT BETWEEN 0.01 AND 0.4 AND n_words >= 60",
+        good="sentences BETWEEN 0.03 AND 0.35 AND symbols < 0.05 AND doubled_words < 0.1",
+    ),
 }
 
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of good documents, and how often each labeller's votes are right on good ones and on junk."""
+    """The share of good documents, and how often each labeller is right when it votes."""
 
     labellers: Mapping[str, Labeller]
     n_documents: int
     good_share: float
-    accuracy_on_good: np.ndarray
-    accuracy_on_junk: np.ndarray
-
-    def evidence(self) -> np.ndarray:
-        """The log odds that each labeller adds by voting junk, abstaining or voting good."""
-        junk = np.log((1 - self.accuracy_on_good) / self.accuracy_on_junk)
-        good = np.log(self.accuracy_on_good / (1 - self.accuracy_on_junk))
-        return np.stack([junk, np.zeros_like(junk), good], axis=1)
-
-    def prior_log_odds(self) -> float:
-        return float(np.log(self.good_share / (1 - self.good_share)))
+    accuracies: np.ndarray
 
 
 def fit_label_model(docs: DataFrame, labellers: Mapping[str, Labeller] = LABELLERS) -> LabelModel:
@@ -96,45 +95,32 @@ def estimate_accuracies(
 ) -> LabelModel:
     """Expectation-maximisation over vote patterns and their counts, from the share of good votes in each.
 
-    Each accuracy starts with three right votes and one wrong, which fixes which class is the good one and keeps
-    a labeller that never errs from becoming a veto.
+    Each labeller is credited with three right votes and one wrong beforehand, so that none becomes a veto. One that
+    does no better than chance is ignored rather than believed in reverse.
     """
     says_good, says_junk = votes == GOOD, votes == JUNK
     voted = says_good | says_junk
     posterior = (says_good.sum(axis=1) + 0.01) / (voted.sum(axis=1) + 0.02)
     for _ in range(max_steps):
         good, junk = counts * posterior, counts * (1 - posterior)
-        model = LabelModel(
-            labellers,
-            n_documents=int(counts.sum()),
-            good_share=(good.sum() + 1) / (counts.sum() + 2),
-            accuracy_on_good=(good @ says_good + 3) / (good @ voted + 4),
-            accuracy_on_junk=(junk @ says_junk + 3) / (junk @ voted + 4),
-        )
-        log_odds = model.prior_log_odds() + model.evidence()[np.arange(len(labellers)), votes - JUNK].sum(axis=1)
-        previous, posterior = posterior, 1 / (1 + np.exp(-log_odds))
+        good_share = (good.sum() + 1) / (counts.sum() + 2)
+        accuracies = np.maximum((good @ says_good + junk @ says_junk + 3) / (counts @ voted + 4), 0.5)
+        previous, posterior = posterior, 1 / (1 + np.exp(-_log_odds(good_share) - votes @ _log_odds(accuracies)))
         if np.allclose(previous, posterior, rtol=0, atol=1e-9):
             break
-    return model
+    return LabelModel(labellers, int(counts.sum()), float(good_share), accuracies)
 
 
 def with_weak_labels(texts: DataFrame, model: LabelModel) -> DataFrame:
     """``text``, the labellers' ``votes`` on it, and ``weak_label``, the posterior probability that it is good."""
-    terms = [
-        f"array({', '.join(f'{value}D' for value in by_vote)})[votes[{place}] + 1]"
-        for place, by_vote in enumerate(model.evidence().tolist())
-    ]
-    log_odds = " + ".join([f"{model.prior_log_odds()}D", *terms])
+    evidence = (f"{weight}D * votes[{place}]" for place, weight in enumerate(_log_odds(model.accuracies)))
+    log_odds = " + ".join([f"{_log_odds(model.good_share)}D", *evidence])
     voted = _with_votes(texts.selectExpr(TEXT), model.labellers)
     return voted.withColumn("weak_label", expr(f"1 / (1 + exp(-({log_odds})))"))
 
 
 def train_scorer(
-    docs: DataFrame,
-    label_model: LabelModel,
-    sample_size: int = 20_000,
-    n_features: int = 2**16,
-    regularisation: float = 1e-5,
+    docs: DataFrame, label_model: LabelModel, sample_size: int = 20_000, n_features: int = 2**13, penalty: float = 0.01
 ) -> LogisticRegressionModel | None:
     """Fit the scorer to the weak labels of a sample; None if there are no documents.
 
@@ -148,8 +134,7 @@ def train_scorer(
     if examples.isEmpty():
         return None
     weighted = examples.selectExpr("features", "stack(2, 1D, weak_label, 0D, 1 - weak_label) AS (label, weight)")
-    learner = LogisticRegression(weightCol="weight", regParam=regularisation, standardization=False, maxIter=40)
-    return learner.fit(weighted)
+    return LogisticRegression(weightCol="weight", regParam=penalty, maxIter=50, tol=1e-4).fit(weighted)
 
 
 def classify_quality(docs: DataFrame, scorer: LogisticRegressionModel | None, threshold: float = 0.5) -> DataFrame:
@@ -171,14 +156,18 @@ def classify_quality(docs: DataFrame, scorer: LogisticRegressionModel | None, th
 def _with_votes(texts: DataFrame, labellers: Mapping[str, Labeller]) -> DataFrame:
     shares = (f"{count} / greatest(size(words), 1) AS {name}" for name, count in MEASURES.items())
     measures = let("words", WORDS, f"struct(size(words) AS n_words, {', '.join(shares)})")
-    votes = (f"CASE WHEN {junk} THEN {JUNK} WHEN {good} THEN {GOOD} ELSE {ABSTAIN} END" for junk, good in labellers.values())
+    votes = (f"IF({junk}, {JUNK}, IF({good}, {GOOD}, {ABSTAIN}))" for junk, good in labellers.values())
     measured = texts.selectExpr("text", f"inline(array({measures}))")
     return measured.selectExpr("text", f"array({', '.join(votes)}) AS votes")
 
 
 def _with_features(texts: DataFrame, n_features: int) -> DataFrame:
-    """Hashed counts of the tokens and of one more that names the text's order of length, scaled to unit length."""
-    with_length = "array_append(tokens, concat('length ', int(log2(size(tokens) + 1))))"
-    tokenised = texts.withColumn("tokens", expr(let("tokens", TOKENS, with_length)))
+    """Hashed token counts, scaled to unit length. Tokens that repeat the one before all count as the same token."""
+    marked = "transform(tokens, (token, i) -> IF(token = get(tokens, i - 1), 'the same again', token))"
+    tokenised = texts.withColumn("tokens", expr(let("tokens", TOKENS, marked)))
     counted = HashingTF(inputCol="tokens", outputCol="counts", numFeatures=n_features).transform(tokenised)
     return Normalizer(inputCol="counts", outputCol="features").transform(counted)
+
+
+def _log_odds(probability: np.ndarray | float) -> np.ndarray | float:
+    return np.log(probability / (1 - probability))
