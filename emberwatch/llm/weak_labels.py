@@ -57,7 +57,7 @@ LABELLERS = {
     "symbols": Labeller(junk="symbols > 0.4"),
     "shouting": Labeller(junk="shouted_words > 0.4"),
     "stuttering": Labeller(junk="doubled_words > 0.3 AND n_words >= 10"),
-    "small_vocabulary": Labeller(junk="distinct_words < 2 / sqrt(n_words) AND n_words >= 20"),
+    "small_vocabulary": Labeller(junk="distinct_words * sqrt(n_words) < 2 AND n_words >= 20"),
     "word_length": Labeller(junk="word_length NOT BETWEEN 3 AND 9 AND n_words >= 20"),
     "plain_words": Labeller(junk="plain_words < 0.6 AND n_words >= 20"),
     "variety": Labeller(junk="distinct_pairs < 0.5", good="distinct_pairs > 0.8 AND plain_words > 0.9"),
