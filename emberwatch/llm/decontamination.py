@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
-from emberwatch.llm.batches import Columns, map_slices, ranges, share
+from emberwatch.llm.batches import Columns, bounds_of, map_slices, ranges, share
 from emberwatch.llm.corpus import ROW_KEY, ROW_KEY_COLUMNS, TEXT, keyed_rows
 from emberwatch.llm.fingerprints import majority, sliding_majorities
 from emberwatch.llm.words import PUNCTUATION_DROPPED, Sequences, hash_words, shingles_of
@@ -27,7 +27,7 @@ from emberwatch.workspace import stage
 
 N_BLOCKS, BLOCK_VALUES = 4, 2**16
 # Windows are fingerprinted so many at a time that their vote counts stay in the processor's cache.
-WINDOWS_AT_ONCE = 2**14
+WINDOWS_AT_ONCE = 2**15
 MATCHES = "key_id BIGINT, key_hash BIGINT, content BIGINT, start_word BIGINT, end_word BIGINT, similarity DOUBLE"
 
 
@@ -61,25 +61,27 @@ class HammingIndex:
     """Finds every stored fingerprint within the radius of a probe, by looking up the probe's four 16-bit blocks."""
 
     def __init__(self, fingerprints: np.ndarray, search: LeakSearch):
-        self.fingerprints, self.radius, self.tables = fingerprints, search.radius, []
-        for values, errors in zip(_blocks(fingerprints), search.block_errors()):
-            keys = (values[:, None] ^ errors).ravel()
-            order = np.argsort(keys)
-            self.tables.append((keys[order], order // max(len(errors), 1)))
-
-    def near(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The places of probes and of stored fingerprints, one pair for each match."""
-        pairs = []
-        for values, (keys, owners) in zip(_blocks(probes), self.tables):
-            is_key = np.zeros(BLOCK_VALUES, bool)
-            is_key[keys] = True
-            hits = np.flatnonzero(is_key.take(values))
-            first = np.searchsorted(keys, values[hits])
-            hit, entry = ranges(first, np.searchsorted(keys, values[hits], "right") - first)
-            probe, stored = hits[hit], owners[entry]
-            is_near = np.bitwise_count(probes[probe] ^ self.fingerprints[stored]) <= self.radius
-            pairs.append(probe[is_near] * len(self.fingerprints) + stored[is_near])
-        return np.divmod(np.unique(np.concatenate(pairs)), len(self.fingerprints))
+        self.fingerprints, self.radius = fingerprints, search.radius
+        # A key is a block's number and a value within that block's tolerance of a stored fingerprint's.
+        by_block = zip(range(N_BLOCKS), _blocks(fingerprints), search.block_errors())
+        keys = np.hstack([block * BLOCK_VALUES + (values[:, None] ^ errors) for block, values, errors in by_block])
+        self.owners = np.argsort(keys, axis=None) // keys.shape[1]
+        self.keys, self.n_owners = np.unique(keys, return_counts=True)
+        self.first_owner = bounds_of(self.n_owners)
+
+    def near(self, probes: np.ndarray) -> set[tuple[int, int]]:
+        """The places of a probe and a stored fingerprint, for each match."""
+        is_key = np.zeros((N_BLOCKS, BLOCK_VALUES), bool)
+        is_key.put(self.keys, True)
+        blocks, is_hit = _blocks(probes), np.empty((N_BLOCKS, len(probes)), bool)
+        for block in range(N_BLOCKS):
+            is_key[block].take(blocks[block], out=is_hit[block], mode="clip")
+        block, probe = np.divmod(np.flatnonzero(is_hit), len(probes))
+        key = np.searchsorted(self.keys, block * BLOCK_VALUES + blocks[block, probe])
+        hit, entry = ranges(self.first_owner[key], self.n_owners[key])
+        probe, stored = probe[hit], self.owners[entry]
+        is_near = np.bitwise_count(probes[probe] ^ self.fingerprints[stored]) <= self.radius
+        return set(zip(probe[is_near].tolist(), stored[is_near].tolist()))
 
 
 class BenchmarkIndex:
@@ -115,7 +117,7 @@ class BenchmarkIndex:
             stretch = shingles.hashes[offset : offset + WINDOWS_AT_ONCE + max(self.by_width) - 1]
             for width, fingerprints in sliding_majorities(stretch, self.by_width):
                 members, index = self.by_width[width]
-                for window, member in zip(*index.near(fingerprints[:WINDOWS_AT_ONCE])):
+                for window, member in index.near(fingerprints[:WINDOWS_AT_ONCE]):
                     start = offset + window
                     row = shingles.text_of(start)
                     if start + width <= shingles.bounds[row + 1]:
@@ -126,7 +128,7 @@ class BenchmarkIndex:
         short = np.flatnonzero((lengths > 0) & (lengths < max(self.by_width)))
         wholes = np.array([majority(shingles.hashes[starts[row] :][: lengths[row]]) for row in short], np.uint64)
         for width, (members, index) in self.by_width.items():
-            for probe, member in zip(*index.near(wholes)):
+            for probe, member in index.near(wholes):
                 row = short[probe]
                 if lengths[row] < width:
                     yield row, members[member], starts[row], starts[row] + lengths[row]
@@ -169,7 +171,7 @@ def _items(benchmark: DataFrame) -> DataFrame:
 def _matches(docs: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
     """``MATCHES`` of all documents, one pass for each share of the benchmark that is small enough to broadcast."""
     distinct = stage(items.select("content", "text").distinct())
-    entry_bytes = 16 * sum(map(len, search.block_errors()))
+    entry_bytes = 32 * sum(map(len, search.block_errors()))
     size = distinct.selectExpr(f"coalesce(sum({entry_bytes} + 8L * octet_length(text)), 0)").first()[0]
     n_passes = size // search.index_bytes + 1
     texts = docs.selectExpr(*ROW_KEY_COLUMNS, TEXT)

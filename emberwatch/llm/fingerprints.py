@@ -38,17 +38,17 @@ def sliding_majorities(hashes: np.ndarray, widths: Collection[int]) -> Iterator[
     The 64 vote counts of a window are held as bit planes, plane ``k`` having bit ``k`` of each. Widening all windows
     by one hash is then a ripple-carry addition of a few array operations, whatever the width.
     """
-    planes: list[np.ndarray] = []
+    planes, scratch = [], np.empty((2, len(hashes)), np.uint64)
     for width in range(1, min(max(widths), len(hashes)) + 1):
-        carry = hashes[width - 1 :].copy()
-        spare = np.empty_like(carry)
+        carry = hashes[width - 1 :]
         planes = [plane[: len(carry)] for plane in planes]
-        for plane in planes:
-            np.bitwise_and(plane, carry, out=spare)
-            plane ^= carry
-            carry, spare = spare, carry
         if width.bit_length() > len(planes):
-            planes.append(carry)
+            planes.append(np.zeros_like(carry))
+        for place, plane in enumerate(planes[:-1]):
+            onward = np.bitwise_and(plane, carry, out=scratch[place % 2, : len(carry)])
+            plane ^= carry
+            carry = onward
+        planes[-1] ^= carry
         if width in widths:
             yield width, _at_least(planes, width // 2 + 1)
 
@@ -56,7 +56,7 @@ def sliding_majorities(hashes: np.ndarray, widths: Collection[int]) -> Iterator[
 def _at_least(planes: list[np.ndarray], needed: int) -> np.ndarray:
     """The bits whose count reaches ``needed``, compared from its lowest set bit upwards."""
     lowest = (needed & -needed).bit_length() - 1
-    reached = planes[lowest].copy()
+    reached, result = planes[lowest], np.empty_like(planes[0])
     for place in range(lowest + 1, len(planes)):
-        (np.bitwise_and if needed >> place & 1 else np.bitwise_or)(reached, planes[place], out=reached)
-    return reached
+        reached = (np.bitwise_and if needed >> place & 1 else np.bitwise_or)(reached, planes[place], out=result)
+    return result if reached is result else reached.copy()
