@@ -10,15 +10,17 @@ A state is an unfinished end of the stream before the chunk, so a map names it b
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
-from emberwatch.llm.batches import Columns, map_slices, share
+from emberwatch.llm.batches import Columns, map_slices, ranges, share
 from emberwatch.llm.corpus import DOC_ID, TEXT
-from emberwatch.llm.transducer import END, Transducer, compile_tokenizer
+from emberwatch.llm.transducer import END, LockstepRunner, Transducer, compile_tokenizer
 from emberwatch.workspace import stage
 
 CHUNKS = """row BIGINT, doc_id BIGINT, n_bytes BIGINT, chunk INT, n_chunks INT,
@@ -31,37 +33,46 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, chunk_bytes: int = 8192)
     ``tokenizer_json`` is the content of a tokenizer file. Nothing is added or truncated, and a special string in a text
     is one token. A null text counts as empty. ``chunk_bytes`` never changes a count.
     """
-    compiled = share(docs.sparkSession, compile_tokenizer(tokenizer_json))
+    splitter, transducer = compile_tokenizer(tokenizer_json)
+    compiled = share(docs.sparkSession, (splitter, LockstepRunner(transducer)))
 
     def map_chunks(batch: pa.RecordBatch) -> Iterator[Columns]:
-        splitter, transducer = compiled.value
-        by_text = [_state_maps(splitter.stream(text), transducer, chunk_bytes) for text in batch["text"].to_pylist()]
-        rows = [row for row, maps in enumerate(by_text) for _ in maps]
+        words, runner = compiled.value
+        by_text = [list(_chunks(words.stream(text), runner.transducer, chunk_bytes)) for text in batch["text"].tolist()]
+        n_chunks = np.array(list(map(len, by_text)))
+        row, chunk = ranges(np.zeros_like(n_chunks), n_chunks)
+        edge_maps, whole_words = zip(*chain.from_iterable(by_text))
+        inside = runner.count(whole_words).tolist()
         yield {
-            "row": batch["row"].take(rows),
-            "doc_id": batch["doc_id"].take(rows),
-            "n_bytes": pc.binary_length(batch["text"]).take(rows),
-            "chunk": [chunk for maps in by_text for chunk in range(len(maps))],
-            "n_chunks": [len(by_text[row]) for row in rows],
-            "map": [state_map for maps in by_text for state_map in maps],
+            "row": batch["row"].take(row),
+            "doc_id": batch["doc_id"].take(row),
+            "n_bytes": pc.binary_length(batch["text"]).take(row),
+            "chunk": chunk,
+            "n_chunks": n_chunks[row],
+            "map": [[(state, tokens + more) for state, tokens in exits] for exits, more in zip(edge_maps, inside)],
         }
 
     # Storing the maps fixes the row numbers, whichever attempt of a task made them.
-    chunks = stage(map_slices(docs.selectExpr("monotonically_increasing_id() AS row", DOC_ID, TEXT), map_chunks, CHUNKS))
+    numbered = docs.selectExpr("monotonically_increasing_id() AS row", DOC_ID, TEXT)
+    chunks = stage(map_slices(numbered, map_chunks, CHUNKS))
     scanned = chunks.where("n_chunks = 1").union(_prefix_scan(chunks.where("n_chunks > 1")))
     return scanned.where("chunk = n_chunks - 1").selectExpr("doc_id", "n_bytes", "map[0].tokens AS n_tokens")
 
 
-def _state_maps(stream: bytes, transducer: Transducer, chunk_bytes: int) -> list[list[tuple[int, int]]]:
-    """The map of each chunk. States are rarely longer than a token; where one is, the next map reaches as far."""
-    maps, reach = [], 0
+def _chunks(stream: bytes, transducer: Transducer, chunk_bytes: int) -> Iterator[tuple[list[tuple[int, int]], bytes]]:
+    """For each chunk, the map of its broken words at either edge, and the whole words that only add to its counts.
+
+    States are rarely longer than a token; where one is, the next map reaches as far.
+    """
+    reach = 0
     for start in range(0, max(len(stream), 1), chunk_bytes):
         unfinished = stream[max(start - reach, 0) : start].rpartition(END)[2]
         states = [unfinished[len(unfinished) - length :] for length in range(len(unfinished) + 1)]
-        exits = transducer.state_map(states, stream[start : start + chunk_bytes])
-        maps.append([(len(state), tokens) for state, tokens in exits])
-        reach = max(transducer.longest_token, *(length for length, _ in maps[-1]))
-    return maps
+        chunk = stream[start : start + chunk_bytes]
+        first, end = chunk.find(END) + 1, chunk.rfind(END) + 1
+        exits = [(len(state), tokens) for state, tokens in transducer.state_map(states, chunk[:first] + chunk[end:])]
+        yield exits, chunk[first:end]
+        reach = max(transducer.longest_token, *(length for length, _ in exits))
 
 
 def _prefix_scan(chunks: DataFrame) -> DataFrame:

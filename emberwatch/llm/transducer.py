@@ -20,8 +20,12 @@ from collections.abc import Callable
 from itertools import pairwise, repeat
 from os.path import commonprefix
 
+import numpy as np
 from tokenizers import Tokenizer
 
+from emberwatch.llm.batches import bounds_of
+from emberwatch.llm.words import GOLDEN
+
 END = b" "
 START = b""
 # No UTF-8 text has this byte, and as a word of its own it is one token, like the special string it stands for.
@@ -69,9 +73,8 @@ class Transducer:
         self.token_starts = {token[:length] for token in tokens for length in range(2, len(token) + 1)}
         self.longest_token = max(map(len, tokens), default=1)
         # A transition's key is its state followed by its byte.
-        self.transitions = Memo(self._compile, 400_000)
+        self.transitions = Memo(self._compile, 100_000)
         self.encodings = Memo(self._encode, 100_000)
-        self.word_tokens = Memo(self._count_word, 200_000)
 
     def run(self, state: bytes, stream: bytes) -> tuple[bytes, int]:
         """The state after reading ``stream``, and the tokens emitted on the way."""
@@ -81,24 +84,14 @@ class Transducer:
             total += emitted
         return state, total
 
-    def state_map(self, states: list[bytes], chunk: bytes) -> list[tuple[bytes, int]]:
-        """``run`` from each of the states. Runs that meet go on as one, and all meet at the first word end."""
-        head, word_end, rest = chunk.partition(END)
-        head += word_end
+    def state_map(self, states: list[bytes], stream: bytes) -> list[tuple[bytes, int]]:
+        """``run`` from each of the states. Runs that meet go on as one."""
         runs = [(state, 0) for state in states]
-        for place in range(0, len(head), 2 * self.longest_token):
-            stretch = head[place : place + 2 * self.longest_token]
+        for place in range(0, len(stream), 2 * self.longest_token):
+            stretch = stream[place : place + 2 * self.longest_token]
             onward = {state: self.run(state, stretch) for state in {state for state, _ in runs}}
             runs = [(onward[state][0], total + onward[state][1]) for state, total in runs]
-        if not word_end:
-            return runs
-        *words, tail = rest.split(END)
-        last_state, emitted = self.run(START, tail)
-        emitted += sum(map(self.word_tokens.__getitem__, words))
-        return [(last_state, total + emitted) for _, total in runs]
-
-    def _count_word(self, word: bytes) -> int:
-        return self.run(START, word + END)[1]
+        return runs
 
     def _compile(self, pending: bytes) -> tuple[bytes, int]:
         if pending.endswith(END):
@@ -123,6 +116,60 @@ class Transducer:
         return tuple(map(len, symbols))
 
 
+class LockstepRunner:
+    """Runs a transducer over many words at once, a byte of each per step, since every word begins in ``START``.
+
+    States are numbered as they turn up. A table addressed by a hash of state and byte holds the transitions last
+    taken, each in one integer: 32 bits for that pair, 24 for the next state and 8 for the emitted tokens.
+    """
+
+    TABLE_BITS, MAX_STATES, MAX_WORD_BYTES, WORDS_AT_ONCE = 22, 2**19, 64, 2**16
+
+    def __init__(self, transducer: Transducer):
+        self.transducer = transducer
+        self.states: list[bytes] = []
+
+    def count(self, streams: list[bytes]) -> np.ndarray:
+        """The tokens of each of several streams of whole words."""
+        data = np.frombuffer(b"".join(streams), np.uint8)
+        bounds = np.append(0, np.flatnonzero(data == ord(END)) + 1)
+        blocks = (bounds[first : first + self.WORDS_AT_ONCE + 1] for first in range(0, len(bounds), self.WORDS_AT_ONCE))
+        so_far = bounds_of(np.concatenate([self._count_words(data, block[:-1], np.diff(block)) for block in blocks]))
+        return np.diff(so_far[np.searchsorted(bounds, bounds_of(list(map(len, streams))))])
+
+    def _count_words(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        if not 0 < len(self.states) <= self.MAX_STATES:
+            self.states, self.numbers, self.table = [START], {START: 0}, np.full(2**self.TABLE_BITS, -1)
+        tokens, is_long = np.zeros(len(starts), np.int64), lengths > self.MAX_WORD_BYTES
+        for word in np.flatnonzero(is_long):
+            _, tokens[word] = self.transducer.run(START, data[starts[word] :][: lengths[word]].tobytes())
+
+        # With the longest words first, those still running are always the front of the arrays.
+        steps = np.where(is_long, 0, lengths).astype(np.int8)
+        order = np.argsort(-steps, kind="stable")
+        first_bytes, state_bits, emitted = starts[order], np.zeros_like(tokens), np.zeros_like(tokens)
+        for step, running in enumerate(len(steps) - np.cumsum(np.bincount(steps))[:-1]):
+            taken = self._transitions(state_bits[:running] | data[step:].take(first_bytes[:running]))
+            state_bits = taken & 0xFFFFFF00
+            emitted[:running] += taken & 0xFF
+        tokens[order] += emitted
+        return tokens
+
+    def _transitions(self, keys: np.ndarray) -> np.ndarray:
+        slots = (keys.view(np.uint64) * GOLDEN >> np.uint64(64 - self.TABLE_BITS)).view(np.int64)
+        found = self.table.take(slots)
+        if len(missing := np.flatnonzero(found >> 32 != keys)):
+            wanted, which = np.unique(keys[missing], return_inverse=True)
+            found[missing] = self.table[slots[missing]] = np.array(list(map(self._packed, wanted.tolist())))[which]
+        return found
+
+    def _packed(self, key: int) -> int:
+        state, emitted = self.transducer.transitions[self.states[key >> 8] + (key & 0xFF).to_bytes()]
+        if (number := self.numbers.setdefault(state, len(self.states))) == len(self.states):
+            self.states.append(state)
+        return key << 32 | number << 8 | emitted
+
+
 class WordSplitter:
     """Turns a text into the transducer's input: normalised words in UTF-8, each followed by ``END``.
 
