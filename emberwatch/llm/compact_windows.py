@@ -21,7 +21,7 @@ POSITION_BITS = np.uint64(2**32 - 1)
 
 
 class Windows(NamedTuple):
-    """Intervals of passages by position: those that start from ``first`` to ``last`` have their min-hash at ``pivot``."""
+    """Intervals of passages: those that start from ``first`` to ``last`` have their min-hash at ``pivot``."""
 
     first: np.ndarray
     last: np.ndarray
@@ -70,8 +70,10 @@ class CartesianForest:
         return Windows(*np.sort(np.concatenate(levels, axis=1), axis=1))
 
 
-def band_signatures(tokens: Sequences, width: int, n_bands: int, band_size: int) -> Iterator[tuple[np.ndarray, Windows]]:
-    """For each band of hash functions, the intervals of passages that agree in all its min-hashes, and their signatures.
+def band_signatures(
+    tokens: Sequences, width: int, n_bands: int, band_size: int
+) -> Iterator[tuple[np.ndarray, Windows]]:
+    """For each band of hash functions, the signatures and intervals of passages that agree in all its min-hashes.
 
     These are the overlaps of the functions' compact windows. ``pivot`` is that of the band's first function.
     Signatures of the first band are even and all others odd.

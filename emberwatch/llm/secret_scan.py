@@ -111,7 +111,7 @@ def find_secrets(docs: DataFrame, scanner: SecretScanner) -> DataFrame:
 def redact_secrets(docs: DataFrame, scanner: SecretScanner, replacement: str = "[REDACTED]") -> DataFrame:
     """All rows and columns, with one ``replacement`` for each stretch of overlapping or adjoining secrets.
 
-    ``n_chars``, if there is such a column, follows the new text. Texts without secrets, null ones too, stay as they are.
+    Any column ``n_chars`` follows the new text. Texts without secrets, null ones too, stay as they are.
     """
     shared = share(docs.sparkSession, scanner)
 
