@@ -18,6 +18,8 @@ from emberwatch.workspace import stage
 # Log ratios are whole numbers of these, so that no sum depends on the order of its terms.
 UNITS_PER_NAT = 10_000
 REPEAT_WINDOW = 5
+# Twice a prime, so that pairs of equal tokens spread over all buckets too.
+PAIR_MULTIPLIER = 2 * 1_000_003
 
 
 @dataclass(frozen=True)
@@ -88,9 +90,9 @@ def _judged(docs: DataFrame, carried: Column, log_ratios: list[int], rules: Qual
 
 def _buckets(n_buckets: int) -> str:
     """The bucket of every token of ``text`` and of every pair of neighbours. Case counts, since shouting is a sign."""
-    unigrams = f"transform(hashes, token -> pmod(token, {n_buckets}))"
-    bigrams = f"transform(slice(hashes, 2, size(hashes)), (token, i) -> pmod(hash(hashes[i], token), {n_buckets}))"
-    return let("hashes", f"transform({TOKENS}, token -> hash(token))", f"concat({unigrams}, {bigrams})")
+    pair = f"int((unigrams[i] * {PAIR_MULTIPLIER}L + bucket) % {n_buckets})"
+    bigrams = f"transform(slice(unigrams, 2, size(unigrams)), (bucket, i) -> {pair})"
+    return let("unigrams", f"transform({TOKENS}, token -> pmod(hash(token), {n_buckets}))", f"unigrams || {bigrams}")
 
 
 def _mean_log_ratio(log_ratios: list[int]) -> str:
@@ -100,13 +102,18 @@ def _mean_log_ratio(log_ratios: list[int]) -> str:
 
 
 def _repeated_words() -> str:
-    """How many of ``words`` lie in a repeated window. Hashes clear most texts; the rest sort the windows themselves."""
+    """How many of ``words`` lie in a repeated window. Only windows whose hash is repeated are compared word by word."""
     last_words = f"slice(words, {REPEAT_WINDOW}, size(words))"
     window = ", ".join([*(f"words[i + {place}]" for place in range(REPEAT_WINDOW - 1)), "word"])
     hashes = f"transform({last_words}, (word, i) -> xxhash64({window}))"
-    in_order = f"sort_array(transform({last_words}, (word, i) -> struct(concat_ws(' ', {window}) AS run, i AS start)))"
+    # A position in the low half of its hash lets plain integers be sorted instead of pairs.
+    tagged = "sort_array(transform(hashes, (value, i) -> shiftleft(value, 32) | i))"
+    alike = " OR ".join(f"shiftright(tag ^ get(tags, i + {step}), 32) = 0" for step in (1, -1))
+    suspects = let("tags", tagged, f"transform(filter(tags, (tag, i) -> {alike}), tag -> int(tag & {2**31 - 1}))")
+    run = f"struct(concat_ws(' ', slice(words, start + 1, {REPEAT_WINDOW})) AS run, start AS start)"
+    in_order = f"sort_array(transform({suspects}, start -> {run}))"
     twins = "filter(runs, (one, i) -> one.run = get(runs, i - 1).run OR one.run = get(runs, i + 1).run).start"
     newly_covered = f"transform(starts, (start, i) -> least(start - get(starts, i - 1), {REPEAT_WINDOW}))"
     covered = let("starts", f"sort_array({twins})", f"aggregate({newly_covered}, 0L, (total, n) -> total + n)")
-    all_differ = f"size(array_distinct({hashes})) > size(words) - {REPEAT_WINDOW}"
-    return f"IF({all_differ}, 0L, {let('runs', in_order, covered)})"
+    all_differ = "size(array_distinct(hashes)) = size(hashes)"
+    return let("hashes", hashes, f"IF({all_differ}, 0L, {let('runs', in_order, covered)})")
