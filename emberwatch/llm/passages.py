@@ -1,6 +1,7 @@
 """Removing passages that repeat, exactly or nearly, what an earlier document already says.
 
-1. Compact windows give every passage of ``min_words`` a signature for each band of min-hashes.
+1. Of documents with equal texts only the first is searched. Compact windows give each of its passages of
+   ``min_words`` a signature for each band of min-hashes.
 2. Windows with a signature are joined to the earliest one, a star instead of all pairs however many share it.
 3. Each passage of such a window is compared with its counterpart by exact Jaccard similarity of their shingles.
    Only fixed-size tiles of the two texts are moved, so a long or much-quoted document costs no more than another.
@@ -24,7 +25,7 @@ from pyspark.sql.functions import expr
 
 from emberwatch.llm.batches import Columns, bounds_of, map_slices, pack, ranges, unpack
 from emberwatch.llm.compact_windows import band_signatures
-from emberwatch.llm.corpus import DOC_ID, TEXT, let, settle, whole_row, with_new_text
+from emberwatch.llm.corpus import DOC_ID, TEXT, WORDS, let, settle, whole_row, with_new_text
 from emberwatch.llm.words import GOLDEN, PUNCTUATION_ATTACHED, Sequences, hash_words, mix, shingles_of
 from emberwatch.operators.joins import Lookup
 from emberwatch.workspace import stage
@@ -34,6 +35,7 @@ DOCUMENT = ["doc_id", "variant"]
 TILE = [*DOCUMENT, "tile"]
 SOURCE_TILE = [f"source_{name}" for name in TILE]
 TILE_SHINGLES = 256
+SIGNING_SLICE_BYTES = 2**21
 COMPARING_SLICE_BYTES = 2**17
 
 
@@ -92,12 +94,25 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
 
 def _with_passages(docs: DataFrame, carried: Column, search: PassageSearch) -> DataFrame:
     rows = docs.select(carried.alias("row"), *map(expr, [DOC_ID, TEXT, "text IS NOT NULL AS has_text"]))
-    rows = rows.withColumn("variant", expr("hash(text)"))
-    texts = rows.select(*DOCUMENT, "text").where("doc_id IS NOT NULL")
+    rows = _with_originals(rows.selectExpr("*", "hash(text) AS variant", "xxhash64(text) AS content"))
+    texts = rows.where("doc_id <= coalesce(original, doc_id)").select(*DOCUMENT, "text")
     compared = _compare(_candidates(texts, search), texts, search)
     passages = Lookup(settle(_merged(_matches(compared), search.min_words)))
+
+    whole = "struct(0L AS start_word, n_words AS end_word, original AS source_doc_id, 1D AS similarity)"
+    of_copy = let("n_words", f"bigint(size({WORDS}))", f"IF(n_words >= {search.min_words}, array({whole}), NULL)")
     joined = passages.join_to(rows, DOCUMENT, "left", spread_by=DOCUMENT)
-    return joined.withColumn("passages", expr("coalesce(passages, array())"))
+    return joined.withColumn("passages", expr(f"coalesce(IF(doc_id > original, {of_copy}, passages), array())"))
+
+
+def _with_originals(rows: DataFrame) -> DataFrame:
+    """Add ``original``, the smallest id with the same text, wherever several ids have it."""
+    same_text = ["content", "variant"]
+    holders = rows.groupBy(same_text).agg(expr("min(doc_id) AS original"), expr("max(doc_id) AS last_id"))
+    originals = Lookup(stage(holders.where("original < last_id").drop("last_id")))
+    marked = originals.join_to(rows, same_text, "left", spread_by=["doc_id"])
+    # The result is read three times, which should not mean three shuffles of the texts.
+    return marked if originals.is_small else settle(marked)
 
 
 def _candidates(texts: DataFrame, search: PassageSearch) -> DataFrame:
@@ -114,15 +129,10 @@ def _candidates(texts: DataFrame, search: PassageSearch) -> DataFrame:
                 "extent": (windows.pivot - windows.first) * search.width + windows.last - windows.first,
             }
 
-    # Signing the texts twice is cheaper than storing windows of which most are never shared.
-    repeated = settle(
-        map_slices(texts, sign, "signature BIGINT, doc_id BIGINT")
-        .groupBy("signature")
-        .agg(expr("min(doc_id) < max(doc_id) AS is_shared"))
-        .where("is_shared")
-        .select("signature")
-    )
-    windows = map_slices(texts, sign, "signature BIGINT, doc_id BIGINT, variant INT, pivot BIGINT, extent BIGINT")
+    schema = "signature BIGINT, doc_id BIGINT, variant INT, pivot BIGINT, extent BIGINT"
+    windows = stage(map_slices(texts, sign, schema, slice_bytes=SIGNING_SLICE_BYTES))
+    holders = windows.groupBy("signature").agg(expr("min(doc_id) < max(doc_id) AS is_shared"))
+    repeated = settle(holders.where("is_shared").select("signature"))
     # Nothing after these joins needs a signature's rows together, so adaptive execution splits a crowded one.
     shared = settle(windows.join(repeated, "signature", "left_semi"))
     earliest = settle(shared.groupBy("signature").agg(expr("min(struct(doc_id, variant, pivot)) AS source")))
@@ -152,7 +162,9 @@ def _compare(candidates: DataFrame, texts: DataFrame, search: PassageSearch) ->
         start = search.tile_start(tile)
         end = np.minimum((tile + 1) * TILE_SHINGLES + search.width - 1, np.diff(shingles.bounds)[row])
         lengths = np.maximum(end - start, 0)
-        content = pack(shingles.hashes[ranges(shingles.bounds[row] + start, lengths)[1]], bounds_of(lengths))
+        _, positions = ranges(shingles.bounds[row] + start, lengths)
+        # A comparison sees about a hundred shingles, and 32 bits tell that many apart.
+        content = pack(shingles.hashes[positions].astype(np.uint32), bounds_of(lengths))
         yield {**{name: batch[name].take(row) for name in DOCUMENT}, "tile": tile, "shingles": content}
 
     involved = wanted.join_to(texts, DOCUMENT, spread_by=DOCUMENT).dropDuplicates(DOCUMENT)
@@ -164,7 +176,8 @@ def _compare(candidates: DataFrame, texts: DataFrame, search: PassageSearch) ->
 
 
 def _verify(pairs: pa.RecordBatch, search: PassageSearch) -> Iterator[Columns]:
-    (own, own_bounds), (other, other_bounds) = (unpack(pairs[side], np.uint64) for side in ("shingles", "source_shingles"))
+    own, own_bounds = unpack(pairs["shingles"], np.uint32)
+    other, other_bounds = unpack(pairs["source_shingles"], np.uint32)
     # What to add to a position in a document to get its place in these arrays.
     own_base = own_bounds[:-1] - search.tile_start(pairs["tile"].to_numpy())
     other_base = other_bounds[:-1] - search.tile_start(pairs["source_tile"].to_numpy())
