@@ -72,7 +72,7 @@ def train_language_models(
     docs: DataFrame,
     trusted: DataFrame,
     min_word_share: float = 1e-6,
-    discount: float = 1.0,
+    discount: float = 3.0,
     broadcast_share: float = 1e-6,
 ) -> LanguageModels:
     """Count the target model over the ``trusted`` ids and the background model over all of ``docs``.
@@ -81,19 +81,19 @@ def train_language_models(
     target and make up ``min_word_share`` of it, hence at most 1 / ``min_word_share``; the others count as one unknown
     word. Likewise at most 1 / ``broadcast_share`` bigrams are broadcast; that share never changes a score.
 
-    The default ``discount`` takes a bigram's first sighting away whole, so that documents in the training data
-    get no credit for bigrams that only they contain. Repeated rows count each time.
+    A bigram's first ``discount`` sightings go to the back-off. The scored documents are themselves training data, and
+    this keeps a model from knowing by heart what only a document and a few copies of it contain. Repeated rows count
+    each time. Without any trusted text the vocabulary is empty and the target model uniform.
     """
-    if not 0 < discount <= 1:
-        raise ValueError("The discount must be above 0 and at most 1.")
+    if min(discount, min_word_share, broadcast_share) <= 0:
+        raise ValueError("The discount and both shares must be above 0.")
     texts = mark_trusted(docs, trusted)
     vocabulary = _vocabulary(texts.where("is_trusted").select("text"), min_word_share)
     counts = _bigram_counts(texts, vocabulary)
 
     # Every word is a context as often as it is predicted, so one set of totals serves for both.
-    totals, followers = _context_totals(counts, vocabulary.size)
+    totals, reserved = _context_totals(counts, vocabulary.size, discount)
     unigram = (totals + 1) / (totals.sum(axis=1, keepdims=True) + vocabulary.size)
-    reserved = discount * np.maximum(followers, 1)
     back_off = np.where(totals > 0, reserved / np.maximum(totals, 1), 1)
 
     gains = _gains(counts.where(f"background > {discount}"), reserved, unigram, discount)
@@ -177,11 +177,11 @@ def _bigram_counts(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return settle(partial_counts.groupBy("bigram").agg(*(expr(f"sum({model}) AS {model}") for model in MODELS)))
 
 
-def _context_totals(counts: DataFrame, size: int) -> np.ndarray:
-    """By model and word: how often the word is a context, and how many different words follow it."""
-    measures = [*(f"sum({model})" for model in MODELS), *(f"count_if({model} > 0)" for model in MODELS)]
+def _context_totals(counts: DataFrame, size: int, discount: float) -> np.ndarray:
+    """By model and word: how often the word is a context, and how much of that is discounted."""
+    measures = [*(f"sum({model})" for model in MODELS), *(f"sum(least({model}, {discount}D))" for model in MODELS)]
     contexts, *columns = counts.groupBy(expr(f"bigram DIV {size}")).agg(*map(expr, measures)).toArrow().columns
-    totals = np.zeros((len(measures), size), np.int64)
+    totals = np.zeros((len(measures), size))
     totals[:, contexts.to_numpy()] = [column.to_numpy() for column in columns]
     return totals.reshape(2, len(MODELS), size)
 
