@@ -40,9 +40,15 @@ def fit_log_ratios(docs: DataFrame, trusted: DataFrame, n_buckets: int = 2**14,
     ``smoothing`` is added both to a bucket's trusted count and to the count expected from the raw corpus, so thin
     evidence gives a ratio near one. Without any trusted text all logs are zero. Repeated rows count each time.
     """
+    own, before = (_unigram(token, n_buckets) for token in ("token", "get(tokens, place - 1)"))
+    both = f"IF(place >= 0, {own}, NULL), IF(place > 0, {_bigram(before, own, n_buckets)}, NULL)"
+    # A row for each token keeps the counting in generated code, which functions over arrays would leave.
     counts = stage(
         mark_trusted(docs, trusted)
-        .selectExpr("is_trusted", f"explode({_buckets(n_buckets)}) AS bucket")
+        .selectExpr("is_trusted", f"{TOKENS} AS tokens")
+        .selectExpr("*", "posexplode_outer(tokens) AS (place, token)")
+        .selectExpr("is_trusted", f"explode(array({both})) AS bucket")
+        .where("bucket IS NOT NULL")
         .groupBy("bucket")
         .agg(expr("count_if(is_trusted) AS target"), expr("count(*) AS raw"))
     )
@@ -88,17 +94,21 @@ def _judged(docs: DataFrame, carried: Column, log_ratios: list[int], rules: Qual
     )
 
 
-def _buckets(n_buckets: int) -> str:
-    """The bucket of every token of ``text`` and of every pair of neighbours. Case counts, since shouting is a sign."""
-    pair = f"int((unigrams[i] * {PAIR_MULTIPLIER}L + bucket) % {n_buckets})"
-    bigrams = f"transform(slice(unigrams, 2, size(unigrams)), (bucket, i) -> {pair})"
-    return let("unigrams", f"transform({TOKENS}, token -> pmod(hash(token), {n_buckets}))", f"unigrams || {bigrams}")
+def _unigram(token: str, n_buckets: int) -> str:
+    """A token's bucket. Case counts, since shouting is a sign of junk."""
+    return f"pmod(hash({token}), {n_buckets})"
+
+
+def _bigram(first_bucket: str, second_bucket: str, n_buckets: int) -> str:
+    return f"int(({first_bucket} * {PAIR_MULTIPLIER}L + {second_bucket}) % {n_buckets})"
 
 
 def _mean_log_ratio(log_ratios: list[int]) -> str:
-    table = f"CAST(split('{','.join(map(str, log_ratios))}', ',') AS ARRAY<BIGINT>)"
-    total = f"aggregate(buckets, 0L, (total, bucket) -> total + {table}[bucket])"
-    return let("buckets", _buckets(len(log_ratios)), f"{total} / {UNITS_PER_NAT} / greatest(size(buckets), 1)")
+    table, n_buckets = f"CAST(split('{','.join(map(str, log_ratios))}', ',') AS ARRAY<BIGINT>)", len(log_ratios)
+    unigrams = f"transform({TOKENS}, token -> {_unigram('token', n_buckets)})"
+    bigrams = f"transform(slice(unigrams, 2, size(unigrams)), (own, i) -> {_bigram('unigrams[i]', 'own', n_buckets)})"
+    total = f"aggregate(unigrams || {bigrams}, 0L, (total, bucket) -> total + {table}[bucket])"
+    return let("unigrams", unigrams, f"{total} / {UNITS_PER_NAT} / greatest(2 * size(unigrams) - 1, 1)")
 
 
 def _repeated_words() -> str:
