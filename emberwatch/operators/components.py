@@ -5,6 +5,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 from itertools import count
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -13,39 +14,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from emberwatch.operators.joins import Lookup
-from emberwatch.workspace import checkpoint, stage
+from emberwatch.workspace import stage
 
 # Tasks carry the code they need from this module, so executors do without the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+EDGES_PER_TASK = 250_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``vertex`` and ``component`` for every end of the edges ``a``-``b``; self-links are ignored.
 
     In each pass every vertex merges into whichever of itself and its neighbours has the lowest hash. The
     graph shrinks by a constant share each time, so even a long chain needs only logarithmically many passes.
-    Tasks first join up the edges that they hold together, which saves most passes. ``component`` is any member.
+    Tasks first join up the edges that they hold together, and stay full as the graph shrinks, which saves most
+    passes. ``component`` is any member.
     """
     merges = []
     for seed in count():
-        edges = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-        edges = stage(_as_stars(edges, seed))
-        leaders = Lookup(checkpoint(_leaders(edges, seed)))
-        if leaders.is_empty:
+        edges = stage(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+        if not (n_edges := edges.count()):
             break
+        edges = stage(_as_stars(edges.coalesce(ceil(n_edges / EDGES_PER_TASK)), seed))
+        leaders = Lookup(stage(_leaders(edges, seed)))
         merges.append(leaders)
         # Replace one end by its leader and turn the edge around; twice covers both ends.
         for _ in range(2):
             turned = edges.selectExpr("a AS vertex", "b AS a")
             edges = leaders.join_to(turned, ["vertex"], spread_by=["a"]).selectExpr("a", "component AS b")
 
+    if not merges:
+        return edges.toDF("vertex", "component")
     # Resolve the merges from the last and smallest graph back to the first.
-    resolved = merges.pop() if merges else leaders
+    resolved = merges.pop()
     for merge in reversed(merges):
         members = merge.table.selectExpr("vertex AS member", "component AS vertex")
         followed = resolved.join_to(members, ["vertex"], "left", spread_by=["member"])
         named = followed.selectExpr("member AS vertex", "coalesce(component, vertex) AS component")
-        resolved = Lookup(checkpoint(named))
+        resolved = Lookup(stage(named))
     return resolved.table
 
 
@@ -63,7 +69,7 @@ def _as_stars(edges: DataFrame, seed: int) -> DataFrame:
     """Rewire each batch of edges so that every vertex links to the lowest-hashed one it reaches in that batch."""
 
     def rewire(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _merged_up_to(batches, EDGES_PER_TASK):
             ends = pa.concat_arrays([batch["a"], batch["b"]]).dictionary_encode()
             hashes = np.empty(len(ends.dictionary), np.int64)
             hashes[ends.indices] = np.concatenate([batch["hash_a"], batch["hash_b"]])
@@ -77,6 +83,17 @@ def _as_stars(edges: DataFrame, seed: int) -> DataFrame:
     return hashed.mapInArrow(rewire, edges.schema)
 
 
+def _merged_up_to(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= n_rows:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     lower_end = f"IF(xxhash64(a, {seed}) <= xxhash64(b, {seed}), a, b)"
     return (
