@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from emberwatch.operators.joins import Lookup
-from emberwatch.workspace import stage
+from emberwatch.workspace import release, stage
 
 # Tasks carry the code they need from this module, so executors do without the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -30,13 +30,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Tasks first join up the edges that they hold together, and stay full as the graph shrinks, which saves most
     passes. ``component`` is any member.
     """
-    merges = []
+    merges, spent = [], []
     for seed in count():
-        edges = stage(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-        if not (n_edges := edges.count()):
+        distinct = stage(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+        release(*spent)
+        if not (n_edges := distinct.count()):
             break
-        edges = stage(_as_stars(edges.coalesce(ceil(n_edges / EDGES_PER_TASK)), seed))
-        leaders = Lookup(stage(_leaders(edges, seed)))
+        edges = stage(_as_stars(distinct.coalesce(ceil(n_edges / EDGES_PER_TASK)), seed))
+        leaders, spent = Lookup(stage(_leaders(edges, seed))), [distinct, edges]
         merges.append(leaders)
         # Replace one end by its leader and turn the edge around; twice covers both ends.
         for _ in range(2):
@@ -44,7 +45,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             edges = leaders.join_to(turned, ["vertex"], spread_by=["a"]).selectExpr("a", "component AS b")
 
     if not merges:
-        return edges.toDF("vertex", "component")
+        return distinct.toDF("vertex", "component")
     # Resolve the merges from the last and smallest graph back to the first.
     resolved = merges.pop()
     for merge in reversed(merges):

@@ -7,7 +7,6 @@ from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.functions import expr
 
 from emberwatch.config import RetentionSettings
 from emberwatch.functions.times import date_literal
@@ -17,7 +16,7 @@ from emberwatch.session import concurrently
 from emberwatch.sources.retention import DailyCopy
 from emberwatch.sources.store import publish
 from emberwatch.sources.tables import read_table
-from emberwatch.workspace import output_folder
+from emberwatch.workspace import checkpoint, output_folder
 
 DEFAULT_RUN_DATE = date(2024, 3, 11)
 
@@ -53,20 +52,22 @@ def retention_purge(
 ) -> DataFrame:
     """Store daily copies of raw lines, alerts and reports, purge their expired days, and account for each day.
 
-    The input tables are left as they are.
+    The input tables are left as they are. A later run on the same folder purges the same copies. It takes expired
+    days out of them for every reader, but deletes no folder that an earlier run wrote. Both counts are of what
+    lies on disk, so such a day shows as expired with its rows still there until its owner has deleted it.
     """
     folder = output_folder(spark, output_dir)
 
     def purge(dataset: str, policy: Policy) -> DataFrame:
-        rows = read_table(spark, data_dir, policy.table)
-        copy = DailyCopy(rows, policy.dated_by, f"{folder}/{dataset}")
+        copy = DailyCopy(read_table(spark, data_dir, policy.table), policy.dated_by, f"{folder}/{dataset}")
+        before = checkpoint(copy.rows_on_disk().withColumnRenamed("count", "rows_before"))
         copy.purge(policy.keep_from)
-        return (
-            rows.selectExpr(f"date({policy.dated_by}) AS day", "false AS held")
-            .union(copy.read().selectExpr("day", "true"))
-            .groupBy("day")
-            .agg(expr("count_if(NOT held) AS rows_before"), expr("count_if(held) AS rows_after"))
-            .selectExpr(f"'{dataset}' AS dataset", "*", f"day < {date_literal(policy.keep_from)} AS expired")
+        return before.join(copy.rows_on_disk(), "day", "left").selectExpr(
+            f"'{dataset}' AS dataset",
+            "day",
+            "rows_before",
+            "coalesce(count, 0) AS rows_after",
+            f"day < {date_literal(policy.keep_from)} AS expired",
         )
 
     purges = [partial(purge, *policy) for policy in retention_policies(run_date, retention).items()]

@@ -7,8 +7,10 @@ that was stopped is simply run again.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.functions import expr
 from pyspark.sql.types import StructType
 
 from emberwatch.functions.times import time_literal
@@ -49,31 +51,47 @@ class EventStore:
 
 
 class AlertStore:
-    """Numbered alerts. De-duplication and numbering resume from the stored rows, so they need no other state."""
+    """Numbered alerts. De-duplication and numbering resume from ``latest``, each key's highest time and number.
+
+    That table is only a summary of the alerts, which every merge first brings up to date, so a stop between the two
+    writes loses nothing. Parquet's statistics let it skip all alerts but the new ones.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, window_seconds: float = alerts.DEDUP_WINDOW_SECONDS):
         self.alerts = Table(spark, f"{folder}/alerts", f"{SCHEMAS['alert_history']}, submission_id BIGINT")
         self.quarantine = Table(spark, f"{folder}/quarantine", f"{SCHEMAS['incoming_alerts']}, reason STRING")
+        self.latest = Table.shaped_like(self._latest_of(self.alerts.empty()), f"{folder}/latest", key=alerts.DEDUP_KEY)
         self.window_seconds = window_seconds
 
     def adopt(self, history: DataFrame) -> None:
         """Start from alerts that were numbered elsewhere. A store that has been started stays as it is."""
-        if self.alerts.last_label() is None:
+        if not self.alerts.entry().number:
             self.alerts.append(history)
 
     def merge(self, submissions: DataFrame) -> None:
         """Add the submissions that no stored or earlier alert silences."""
 
         def add_kept() -> None:
-            stored = self.alerts.read()
-            known = stored.select("submission_id").where("submission_id IS NOT NULL")
-            fresh = alerts.from_submissions(submissions).join(known, "submission_id", "left_anti")
-            kept = alerts.raise_alerts(fresh, window_seconds=self.window_seconds, stored=stored)
+            fresh = alerts.from_submissions(submissions)
+            if self.window_seconds == 0:
+                # Any longer window lets a submission that was kept before silence itself.
+                fresh = fresh.join(self.alerts.read().select("submission_id"), "submission_id", "left_anti")
+            kept = alerts.raise_alerts(fresh, window_seconds=self.window_seconds, stored=self._caught_up_latest())
             self.alerts.append(kept.drop("received_at"))
 
         rejected = alerts.rejected_submissions(submissions)
         concurrently(self.alerts.spark, add_kept, lambda: self.quarantine.insert_new(rejected, ["submission_id"]))
 
+    def _caught_up_latest(self) -> DataFrame:
+        covered = self.latest.read().selectExpr("max(alert_no)").first()[0]
+        newer = self.alerts.read().where("true" if covered is None else f"alert_no > {covered}")
+        self.latest.append(self._latest_of(newer))
+        return self.latest.read()
+
+    @staticmethod
+    def _latest_of(stored: DataFrame) -> DataFrame:
+        return stored.groupBy(*alerts.DEDUP_KEY).agg(expr("max(ts) AS ts"), expr("max(alert_no) AS alert_no"))
+
 
 class ThreatListStore:
     """The entry in force per feed and indicator. Withdrawals stay stored, so older entries cannot undo them."""
@@ -99,13 +117,13 @@ class WindowCountStore:
         self.threshold = failed_login_threshold
 
     def consume(self, lines: DataFrame, sources: DataFrame, up_to: datetime) -> None:
-        """Count the lines received since the last load, up to and including a time by which all are present."""
+        """Count the lines received since the last load, up to and including a time before which all are present."""
 
         def tally(load: DataFrame) -> DataFrame:
             events = stage(events_of(parse_lines(load, sources)).select(*TALLY_INPUT))
             return merged_tallies(self.tallies, events, failures_kept=self.threshold + 1)
 
-        append_arrivals(self.tallies, lines, up_to, tally)
+        append_arrivals(self.tallies, lines, "line_id", up_to, tally)
 
     def counts(self) -> DataFrame:
         """The counts, with ``alerted_at``: the arrival of the failed login that passed the threshold."""
@@ -134,6 +152,40 @@ def event_store_merge(
     return store.events.read().selectExpr("event_id", "event_date", "* EXCEPT (event_id, event_date)")
 
 
+def event_store_compaction(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = 8, file_bytes: int = 128 * 2**20
+) -> DataFrame:
+    """Append the events to a dated archive load by load, combine the small files that leaves, and describe each date.
+
+    Repeated rows stay, and rows without a time go to ``quarantine``. The archive is compacted before the last load and
+    after it, and ``compactions`` records each date's files before and after.
+    """
+    folder, events = output_folder(spark, output_dir), read_table(spark, data_dir, "security_events")
+    dated = events.where("ts IS NOT NULL").selectExpr("*", "date(ts) AS event_date")
+    undated = events.where("ts IS NULL")
+    archive = Table.shaped_like(dated, f"{folder}/events", partition_by="event_date")
+    quarantine = Table.shaped_like(undated, f"{folder}/quarantine")
+    record = "event_date STRING, files_before BIGINT, bytes_before BIGINT, file_count BIGINT, stored_bytes BIGINT"
+
+    def compact() -> DataFrame:
+        dates = [(day, *before, *after) for day, (before, after) in archive.compact(file_bytes).items()]
+        sizes = spark.createDataFrame(dates, record).coalesce(1).withColumn("event_date", expr("date(event_date)"))
+        sizes = stage(sizes.selectExpr("*", f"{archive.entry().number} AS archive_version"))
+        Table.shaped_like(sizes, f"{folder}/compactions").append(sizes)
+        return sizes
+
+    ends = load_ends(events, "received_at", loads)
+    for end in ends:
+        if end == ends[-1]:
+            compact()
+        parts = ((archive, dated), (quarantine, undated))
+        concurrently(spark, *(partial(append_arrivals, table, rows, "event_id", end) for table, rows in parts))
+    sizes = compact().select("event_date", "file_count", "stored_bytes")
+    counts = ("count(*) AS row_count", "count(DISTINCT event_id) AS event_count")
+    times = ("min(ts) AS first_ts", "max(ts) AS last_ts")
+    return archive.read().groupBy("event_date").agg(*map(expr, counts + times)).join(sizes, "event_date")
+
+
 def alert_store_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the new submissions into a store that starts from the alert history, and return the store."""
     store = AlertStore(spark, output_folder(spark, output_dir))

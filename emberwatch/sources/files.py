@@ -1,18 +1,22 @@
-"""Log files: reading them as lines, and unpacking collected ones into a landing folder."""
+"""Collected log files: cutting them into lines, and unpacking them into a landing folder."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from functools import reduce
+import sys
+from collections.abc import Iterator
 from urllib.parse import quote as url_quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
-from emberwatch.functions.text import decode_utf8, quote, strip
+from emberwatch.functions.text import decode_utf8, strip
 from emberwatch.sources.filesystem import locate
-from emberwatch.sources.tables import empty_table, file_stream
+from emberwatch.sources.tables import file_stream
+
+# Tasks carry the code they need from this module, so executors do without the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
@@ -20,18 +24,6 @@ BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, co
 SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "256k"}
 
 
-def read_log_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """``source_name`` and ``line`` from each source's file, folder or glob.
-
-    Large files are split over many tasks and compressed ones unpacked. Undecodable bytes are dropped.
-    """
-    per_source = [
-        spark.read.text(path).selectExpr(f"{quote(name)} AS source_name", f"{decode_utf8('value')} AS line")
-        for name, path in paths.items()
-    ]
-    return reduce(DataFrame.unionByName, per_source, empty_table(spark, "source_name STRING, line STRING"))
-
-
 def numbered_lines(files: DataFrame) -> DataFrame:
     """Cut each file's ``content`` into stripped lines, leaving out blank lines and comments.
 
@@ -46,8 +38,13 @@ def numbered_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def land_files(files: DataFrame, landing_dir: str) -> None:
-    """Unpack collected files, from the executors, as ``<landing_dir>/source=<name>/<file_id>.log``.
+def source_folder(landing_dir: str, source_name: str) -> str:
+    """Where the files of a source land."""
+    return f"{landing_dir}/source={url_quote(source_name, safe='')}"
+
+
+def land_files(files: DataFrame, landing_dir: str, file_name: str = "concat(file_id, '.log')") -> None:
+    """Unpack collected files, from the executors, into their ``source_folder``. ``file_name`` is an expression.
 
     A retried task writes the same bytes to the same names. Files without content are not created.
     """
@@ -59,13 +56,13 @@ def land_files(files: DataFrame, landing_dir: str) -> None:
         target, root = FileSystem.from_uri(landing_uri)
         for batch in batches:
             for file in batch.to_pylist():
-                folder = f"{root}/source={url_quote(file['source_name'], safe='')}"
+                folder = source_folder(root, file["source_name"])
                 target.create_dir(folder)
-                with target.open_output_stream(f"{folder}/{file['file_id']}.log") as stream:
+                with target.open_output_stream(f"{folder}/{file['name']}", compression=None) as stream:
                     stream.write(file["content"])
             yield batch.select(["file_id"])
 
-    present = files.where("content IS NOT NULL").select("file_id", "source_name", "content")
+    present = files.where("content IS NOT NULL").selectExpr("file_id", "source_name", "content", f"{file_name} AS name")
     present.mapInArrow(write_files, "file_id BIGINT").write.format("noop").mode("append").save()
 
 

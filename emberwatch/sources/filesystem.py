@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
@@ -20,29 +21,24 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or [])
 
 
-def last_path(spark: SparkSession, pattern: str) -> str | None:
-    """The last of ``matching_paths``, without fetching the others."""
-    filesystem, location = locate(spark, pattern)
-    matches = filesystem.globStatus(location)
-    return matches[-1].getPath().toString() if matches else None
-
-
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether a path or glob names anything."""
-    return last_path(spark, pattern) is not None
+    filesystem, location = locate(spark, pattern)
+    return bool(filesystem.globStatus(location))
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file, and any folders above it."""
-    filesystem, location = locate(spark, path)
-    with closing(filesystem.create(location, False)) as stream:
+    """Create a small file that readers see either whole or not at all. An existing one is never replaced."""
+    folder, _, name = path.rpartition("/")
+    (filesystem, location), (_, draft) = locate(spark, path), locate(spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
+    with closing(filesystem.create(draft, False)) as stream:
         stream.write(text.encode())
+    if filesystem.exists(location) or not filesystem.rename(draft, location):
+        raise FileExistsError(path)
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
-    """The content of a small file; None if there is none."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
     filesystem, location = locate(spark, path)
-    if not filesystem.exists(location):
-        return None
     with closing(filesystem.open(location)) as stream:
         return stream.readAllBytes().decode()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from datetime import datetime
 
@@ -11,6 +12,7 @@ from emberwatch.functions.times import time_literal
 from emberwatch.sources.store import Table
 
 # A load's label states the arrival time that it reaches to, so one write stores both its rows and its progress.
+# It ends in a random part, and also names the folder with the ids of the rows that arrived at exactly that time.
 PROGRESS_LABEL = "up-to-%Y%m%dT%H%M%S-%f"
 
 
@@ -32,17 +34,39 @@ def cut_into_loads(rows: DataFrame, column: str, loads: int) -> list[DataFrame]:
 
 
 def consumed_up_to(table: Table) -> datetime | None:
-    """The arrival time up to and including which ``append_arrivals`` has filled a table."""
-    label = table.last_label()
-    return datetime.strptime(label, PROGRESS_LABEL) if label else None
+    """The arrival time up to which ``append_arrivals`` has filled a table."""
+    label = table.entry().label
+    return _time_of(label) if label else None
 
 
 def append_arrivals(
-    table: Table, rows: DataFrame, up_to: datetime, convert: Callable[[DataFrame], DataFrame] = lambda load: load
+    table: Table,
+    rows: DataFrame,
+    id_column: str,
+    up_to: datetime,
+    convert: Callable[[DataFrame], DataFrame] = lambda load: load,
 ) -> None:
-    """Append what ``convert`` makes of the rows received since the table's last load, up to a given time."""
-    if consumed := consumed_up_to(table):
-        if consumed >= up_to:
+    """Append what ``convert`` makes of the rows received since the table's last load, up to a given time.
+
+    More rows may still land with the very time at which a load ended, so the next one reads that instant again
+    and leaves out the ids that were already there.
+    """
+    load = rows.where(f"received_at <= {time_literal(up_to)}")
+    if last_label := table.entry().label:
+        consumed = _time_of(last_label)
+        if consumed > up_to:
+            return
+        seen = table.spark.read.schema(rows.select(id_column).schema).parquet(f"{table.path}/_last_ids/{last_label}")
+        stragglers = rows.where(f"received_at = {time_literal(consumed)}").join(seen, id_column, "left_anti")
+        if consumed == up_to and stragglers.isEmpty():
             return
-        rows = rows.where(f"received_at > {time_literal(consumed)}")
-    table.append(convert(rows.where(f"received_at <= {time_literal(up_to)}")), up_to.strftime(PROGRESS_LABEL))
+        load = load.where(f"received_at > {time_literal(consumed)}").unionByName(stragglers)
+
+    label = f"{up_to.strftime(PROGRESS_LABEL)}-{uuid.uuid4().hex[:8]}"
+    last_ids = rows.where(f"received_at = {time_literal(up_to)}").select(id_column)
+    last_ids.write.parquet(f"{table.path}/_last_ids/{label}")
+    table.append(convert(load), label)
+
+
+def _time_of(label: str) -> datetime:
+    return datetime.strptime(label.rpartition("-")[0], PROGRESS_LABEL)

@@ -2,41 +2,57 @@
 
 from __future__ import annotations
 
-import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from emberwatch.sources.filesystem import locate, matching_paths
-from emberwatch.sources.store import Table
+from emberwatch.sources.store import Table, partition_of, read_folders
+from emberwatch.sources.versions import add_entry
 
 
 def expired_folders(spark: SparkSession, path: str, keep_from: date) -> list[str]:
     """The folders of the days before ``keep_from`` in any output that is laid out by day. Nothing is removed."""
-    days = matching_paths(spark, f"{path}/version=*/*=????-??-??")
+    days = matching_paths(spark, f"{path}/_versions/version=*/*=????-??-??")
     return [folder for folder in days if folder.rpartition("=")[2] < keep_from.isoformat()]
 
 
 class DailyCopy:
-    """A copy of some rows with a folder per ``day``.
+    """The one copy of some rows at ``path``, with a folder per ``day``. Later runs reopen it.
 
-    This is the only place where the library deletes anything. It creates a new folder of its own below
-    ``parent`` and only ever removes day folders from that, so no setting can aim a purge at other data.
+    Only folders that this very object wrote are ever deleted, so no setting can aim a purge at other data.
     """
 
-    def __init__(self, rows: DataFrame, dated_by: str, parent: str):
+    def __init__(self, rows: DataFrame, dated_by: str, path: str):
         dated = rows.selectExpr("*", f"date({dated_by}) AS day")
-        self._table = Table.shaped_like(dated, f"{parent}/copy-{uuid.uuid4().hex}", partition_by="day")
-        self._table.replace(dated)
+        self.spark, self.path = rows.sparkSession, path
+        self._table = Table.shaped_like(dated, path, partition_by="day")
+        self._written: set[str] = set()
+        if not self._table.entry().number:
+            self._table.replace(dated)
+            self._written = set(self._table.entry().folders)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def rows_on_disk(self) -> DataFrame:
+        """The ``count`` of rows for each ``day`` that is physically there, whether readers still see it or not."""
+        reader = self.spark.read.format("parquet").schema("day DATE").option("basePath", f"{self.path}/_versions")
+        versions = matching_paths(self.spark, f"{self.path}/_versions/version=*")
+        return read_folders(self.spark, reader, versions).groupBy("day").count()
+
     def purge(self, keep_from: date) -> int:
-        """Remove the days before ``keep_from`` and say how many. A purge that was stopped can be run again."""
-        expired = expired_folders(self._table.spark, self._table.path, keep_from)
-        for folder in expired:
-            filesystem, location = locate(self._table.spark, folder)
+        """Take the days before ``keep_from`` out of the copy in one step, and say how many that were.
+
+        Their folders are deleted if this run wrote them. Those of an earlier run stay behind for the owner of the
+        storage to delete, and ``expired_folders`` names them.
+        """
+        entry = self._table.entry()
+        expired = {folder for folder in entry.folders if "" < partition_of(folder) < keep_from.isoformat()}
+        if expired:
+            add_entry(self.spark, self.path, entry, folders=sorted(set(entry.folders) - expired))
+        for folder in expired & self._written:
+            filesystem, location = locate(self.spark, f"{self.path}/{folder}")
             if not filesystem.delete(location, True):
-                raise OSError(f"The expired folder {folder} could not be removed.")
+                raise OSError(f"The expired folder {self.path}/{folder} could not be removed.")
         return len(expired)

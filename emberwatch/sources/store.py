@@ -1,75 +1,46 @@
-"""Outputs that survive a stop at any moment, using nothing but Spark's file writers.
-
-Every write goes to a new numbered folder, ``version=<number>.<full|more>.<label>.<random>``, and counts
-once Spark has left its ``_SUCCESS`` mark there. An output consists of its newest complete ``full`` version
-and the ``more`` versions after it. So a rerun replaces an output in one step, a half-written version is
-never read, and nothing is deleted or overwritten. An output has one writer at a time.
-"""
+"""Parquet outputs that survive a stop at any moment: Spark's own writer, and an index entry for each write."""
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from itertools import count
+from math import ceil
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.functions import expr
 from pyspark.sql.types import StructType
 
-from emberwatch.functions.text import quote
+from emberwatch.functions.text import lookup
 from emberwatch.session import session_defaults
-from emberwatch.sources.filesystem import exists, last_path, matching_paths, read_text, write_text
+from emberwatch.sources.files import BINARY_FILE_SCHEMA
+from emberwatch.sources.filesystem import exists, matching_paths, write_text
 from emberwatch.sources.tables import empty_table
+from emberwatch.sources.versions import Entry, add_entry, current_entry, new_version, tier_of
 
-# Partitioned data does not record the type of its partition column, and without rows it has no files at all.
-COLUMNS_FILE = "_columns"
+# So many appends to a partition are merged into one folder, so many of those into the next tier, and so on.
+# The folders to read and the times that a row is rewritten then both grow only with the logarithm of the appends.
+FOLDERS_PER_TIER = 8
+COMPACTED_TIER = 99
 
-# A load that touches more partitions than this reads the table without pruning.
-MAX_PRUNED_PARTITIONS = 4000
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # Opening a file costs more than filling it, so even small writes into many partitions stay parallel.
 PARTITIONED_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
 
 
-class Version(NamedTuple):
-    number: int
-    full: bool
-    label: str
+class Footprint(NamedTuple):
+    file_count: int
+    stored_bytes: int
 
-    @classmethod
-    def of(cls, path: str) -> Version:
-        number, kind, label, _ = path.rpartition("/version=")[2].split(".")
-        return cls(int(number), kind == "full", label)
-
-
-def current_folders(spark: SparkSession, path: str) -> list[str]:
-    """The folders that make up an output now. All others are superseded or were left unfinished."""
-    complete = [mark.removesuffix("/_SUCCESS") for mark in matching_paths(spark, f"{path}/version=*/_SUCCESS")]
-    start = max((place for place, folder in enumerate(complete) if Version.of(folder).full), default=0)
-    return complete[start:]
-
-
-def write_version(
-    rows: DataFrame,
-    path: str,
-    partition_by: str | None = None,
-    full: bool = True,
-    label: str = "run",
-    **options: str | bool,
-) -> str:
-    """Save rows as the output's next version and return that folder. ``options`` are those of Spark's writer."""
-    spark = rows.sparkSession
-    if not label.replace("-", "").isalnum():
-        raise ValueError(f"A label holds only letters, digits and dashes, unlike {label!r}.")
-    newest = last_path(spark, f"{path}/version=*")
-    number = Version.of(newest).number + 1 if newest else 1
-    folder = f"{path}/version={number:010d}.{'full' if full else 'more'}.{label}.{uuid.uuid4().hex[:8]}"
-    writer = rows.write.format("parquet").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    if partition_by:
-        write_text(spark, f"{folder}/{COLUMNS_FILE}", rows.schema.toNullable().toDDL())
-    with session_defaults(spark, PARTITIONED_WRITE_SETTINGS if partition_by else {}):
-        writer.save(folder, mode="append", partitionBy=partition_by, **options)
-    return folder
+
+def write_version(rows: DataFrame, path: str, folder: str, partition_by: str | None = None, **options: object) -> None:
+    """Save rows in a new ``folder`` of the output at ``path``. ``options`` are those of Spark's writer."""
+    with session_defaults(rows.sparkSession, PARTITIONED_WRITE_SETTINGS if partition_by else {}):
+        rows.write.format("parquet").save(f"{path}/{folder}", partitionBy=partition_by, **options)
 
 
 def listing_settings(spark: SparkSession) -> dict[str, str]:
@@ -84,12 +55,19 @@ def read_folders(spark: SparkSession, reader: DataFrameReader, folders: Sequence
         return reader.load(list(folders))
 
 
+def partition_of(folder: str) -> str:
+    """The partition value of a folder in an index entry, as text. It is empty for null or no partition."""
+    value = unquote("".join(folder.split("/")[2:]).partition("=")[2])
+    return "" if value == NULL_PARTITION else value
+
+
 @dataclass(frozen=True)
 class Table:
     """A Parquet output, optionally laid out by one column.
 
     With a ``key``, an appended row supersedes the stored row of that key, so an upsert writes only what
-    changed. With a ``schema`` the table can be read even before its first write.
+    changed. With a ``schema`` the table can be read even before its first write. ``gather`` shuffles each
+    partition into few files, which a layout with only a few large partitions can do without.
     """
 
     spark: SparkSession
@@ -97,99 +75,154 @@ class Table:
     schema: str | None = None
     partition_by: str | None = None
     key: Sequence[str] = ()
+    gather: bool = True
 
     @classmethod
     def shaped_like(
-        cls, rows: DataFrame, path: str, partition_by: str | None = None, key: Sequence[str] = ()
+        cls, rows: DataFrame, path: str, partition_by: str | None = None, key: Sequence[str] = (), gather: bool = True
     ) -> Table:
         """The table at ``path`` for rows with the columns of this batch or stream."""
-        return cls(rows.sparkSession, path, rows.schema.toNullable().toDDL(), partition_by, key)
+        return cls(rows.sparkSession, path, rows.schema.toNullable().toDDL(), partition_by, key, gather)
 
     def replace(self, rows: DataFrame) -> None:
-        self._write(rows, full=True, label="run")
+        entry = self.entry()
+        self._write(self._gathered(rows), entry, replacing=entry.folders)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows. An append whose ``label`` is already stored is skipped, which makes retries safe."""
-        if label is None or not self.has(label):
-            self._write(rows, full=False, label=label or "run")
+        if label is not None and not label.replace("-", "").isalnum():
+            raise ValueError(f"A label holds only letters, digits and dashes, unlike {label!r}.")
+        entry = self.entry()
+        if label is None or not self._has(label, entry):
+            self._merge_full_tiers(self._write(self._gathered(rows), entry, label=label))
 
     def insert_new(self, rows: DataFrame, identity: Sequence[str]) -> None:
         """Add each row once, unless its ``identity`` is stored. Rows of equal identity must be copies."""
         stored = self.read(partitions_of=rows).select(*identity)
         self.append(rows.distinct().join(stored, list(identity), "left_anti"))
 
-    def compact(self) -> None:
-        """Fold all appends into one version, to keep reads of a long-lived table cheap."""
-        self._write(self.read(), full=True, label=self.last_label() or "run")
+    def compact(self, file_bytes: int = 128 * 2**20) -> dict[str, tuple[Footprint, Footprint]]:
+        """Rewrite the partitions that have more files than their size calls for, and leave the others as they are.
+
+        Returns each partition's footprint before and after. One under half of ``file_bytes`` ends up as one file.
+        """
+        before = now = self.footprints()
+        while wanted := {
+            partition: ceil(stored_bytes / file_bytes)
+            for partition, (file_count, stored_bytes) in now.items()
+            if file_count > ceil(2 * stored_bytes / file_bytes)
+        }:
+            entry = self.entry()
+            folders = [folder for folder in entry.folders if partition_of(folder) in wanted]
+            large = {partition: str(files) for partition, files in wanted.items() if files > 1}
+            files = lookup(self._partition, large, default="1") if large else "1"
+            rows = self._read(entry, folders).selectExpr("*", f"pmod(hash(*), int({files})) AS _file")
+            dealt = rows.repartition(expr(self._partition), "_file").drop("_file")
+            self._write(dealt, entry, replacing=folders, tier=COMPACTED_TIER)
+            now = self.footprints()
+        return {partition: (before[partition], now[partition]) for partition in now}
+
+    def footprints(self) -> dict[str, Footprint]:
+        """The data files that a reader of each partition has to open."""
+        folders = [f"{self.path}/{folder}" for folder in self.entry().folders]
+        if not folders:
+            return {}
+        columns = BINARY_FILE_SCHEMA + (f", {self.partition_by} STRING" if self.partition_by else "")
+        reader = self.spark.read.format("binaryFile").schema(columns).option("basePath", f"{self.path}/_versions")
+        sizes = read_folders(self.spark, reader, folders).groupBy(expr(self._partition))
+        return {row[0]: Footprint(*row[1:]) for row in sizes.agg(expr("count(*)"), expr("sum(length)")).collect()}
+
+    def entry(self) -> Entry:
+        """The current state of the table; number 0 before the first write."""
+        return current_entry(self.spark, self.path)
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has been completed."""
-        return exists(self.spark, f"{self.path}/version=*.*.{label}.*/_SUCCESS")
-
-    def last_label(self) -> str | None:
-        """The label of the last completed write; None before the first."""
-        mark = last_path(self.spark, f"{self.path}/version=*/_SUCCESS")
-        return Version.of(mark).label if mark else None
+        return self._has(label, self.entry())
 
     def empty(self) -> DataFrame:
         """The table's columns without any rows."""
-        if self.schema is None:
-            raise FileNotFoundError(f"Nothing has been written to {self.path}.")
-        return empty_table(self.spark, self.schema)
+        return self._read(self.entry(), [])
 
     def read(self, partitions_of: DataFrame | None = None) -> DataFrame:
-        """The current rows; given ``partitions_of``, partitions that it does not touch may be left out."""
-        folders = current_folders(self.spark, self.path)
-        return self._in_force(self._scan(folders, partitions_of), folders)
+        """The current rows; given ``partitions_of``, partitions that it does not touch are not even listed."""
+        entry = self.entry()
+        return self._read(entry, self._folders(entry, partitions_of))
 
     def read_keys_of(self, changes: DataFrame) -> DataFrame:
         """The current rows whose key occurs in ``changes``."""
-        folders = current_folders(self.spark, self.path)
-        rows = self._scan(folders, changes).join(changes.select(*self.key), list(self.key), "left_semi")
-        return self._in_force(rows, folders)
-
-    def _write(self, rows: DataFrame, full: bool, label: str) -> None:
+        entry = self.entry()
+        return self._read(entry, self._folders(entry, changes), keys=changes.select(*self.key))
+
+    @property
+    def _partition(self) -> str:
+        return f"coalesce(string({self.partition_by or 'NULL'}), '')"
+
+    def _has(self, label: str, entry: Entry) -> bool:
+        return label == entry.label or exists(self.spark, f"{self.path}/_labels/{label}")
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        # Rebalancing still splits an oversized partition.
+        return rows.hint("rebalance", self.partition_by) if self.partition_by and self.gather else rows
+
+    def _write(
+        self, rows: DataFrame, entry: Entry, replacing: Collection[str] = (), label: str | None = None, tier: int = 0
+    ) -> Entry:
+        version = new_version(entry, tier)
+        write_version(rows, self.path, version, self.partition_by)
+        written = [version]
         if self.partition_by:
-            # Rebalancing gathers each partition into few files and still splits an oversized one.
-            rows = rows.hint("rebalance", self.partition_by)
-        write_version(rows, self.path, self.partition_by, full, label)
-
-    def _scan(self, folders: list[str], partitions_of: DataFrame | None) -> DataFrame:
+            partitions = matching_paths(self.spark, f"{self.path}/{version}/*=*")
+            written = [f"{version}/{partition.rpartition('/')[2]}" for partition in partitions]
+        # An entry holds only the latest label, so the one it displaces is put on record first.
+        if label and entry.label and not exists(self.spark, mark := f"{self.path}/_labels/{entry.label}"):
+            write_text(self.spark, mark, "")
+        folders = sorted({*entry.folders, *written} - set(replacing))
+        columns = self.schema or rows.schema.toNullable().toDDL()
+        return add_entry(self.spark, self.path, entry, folders=folders, label=label or entry.label, columns=columns)
+
+    def _merge_full_tiers(self, entry: Entry) -> None:
+        """A partition's lower tiers hold its newer rows, so a merge takes them along to keep keys in order."""
+        for tier in count():
+            sizes = Counter(partition_of(folder) for folder in entry.folders if tier_of(folder) == tier)
+            full = {partition for partition, size in sizes.items() if size >= FOLDERS_PER_TIER}
+            if not full:
+                return
+            folders = [folder for folder in entry.folders if tier_of(folder) <= tier and partition_of(folder) in full]
+            merged = self._read(entry, folders).hint("rebalance", *filter(None, [self.partition_by]))
+            entry = self._write(merged, entry, replacing=folders, tier=tier + 1)
+
+    def _folders(self, entry: Entry, partitions_of: DataFrame | None) -> Sequence[str]:
+        if not (entry.folders and self.partition_by) or partitions_of is None:
+            return entry.folders
+        touched = {row[0] for row in partitions_of.selectExpr(self._partition).distinct().collect()}
+        return [folder for folder in entry.folders if partition_of(folder) in touched]
+
+    def _read(self, entry: Entry, folders: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
+        """The rows in these folders that no later one among them supersedes."""
+        if not (schema := self.schema or entry.columns):
+            raise FileNotFoundError(f"Nothing has been written to {self.path}.")
         if not folders:
-            return self.empty()
-        reader = self.spark.read.format("parquet").option("basePath", self.path)
-        if schema := self.schema or read_text(self.spark, f"{folders[-1]}/{COLUMNS_FILE}"):
-            columns = StructType.fromDDL(f"{schema}, version STRING")
-            rows = read_folders(self.spark, reader.schema(columns), folders).selectExpr(*columns.names)
-        else:
-            rows = read_folders(self.spark, reader, folders)
-        if self.partition_by and partitions_of is not None:
-            return rows.where(self._touched(partitions_of))
-        return rows
-
-    def _touched(self, rows: DataFrame) -> str:
-        """A predicate for the partitions that ``rows`` fall into."""
-        name = f"coalesce(CAST({self.partition_by} AS STRING), '')"
-        touched = rows.select(self.partition_by).distinct().selectExpr(name).take(MAX_PRUNED_PARTITIONS + 1)
-        if len(touched) > MAX_PRUNED_PARTITIONS:
-            return "true"
-        return f"{name} IN ({', '.join(quote(row[0]) for row in touched)})" if touched else "false"
-
-    def _in_force(self, rows: DataFrame, folders: list[str]) -> DataFrame:
-        """The rows that no later version supersedes."""
-        if not self.key or len(folders) < 2:
-            return rows.drop("version")
-        age = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY version DESC)"
-        return rows.selectExpr("*", f"{age} AS _age").where("_age = 1").drop("_age", "version")
-
-
-def publish(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+            return empty_table(self.spark, schema)
+        columns = StructType.fromDDL(f"{schema}, version STRING")
+        reader = self.spark.read.format("parquet").schema(columns).option("basePath", f"{self.path}/_versions")
+        rows = read_folders(self.spark, reader, [f"{self.path}/{folder}" for folder in folders])
+        if keys is not None:
+            rows = rows.join(keys, list(self.key), "left_semi")
+        if self.key and len(folders) > len(set(map(partition_of, folders))):
+            age = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY version DESC)"
+            rows = rows.selectExpr("*", f"{age} AS _age").where("_age = 1")
+        return rows.selectExpr(*columns.names[:-1])
+
+
+def publish(rows: DataFrame, path: str, partition_by: str | None = None, gather: bool = True) -> DataFrame:
     """Make ``rows`` the content of the Parquet output at ``path`` and return them as written."""
-    table = Table.shaped_like(rows, path, partition_by)
+    table = Table.shaped_like(rows, path, partition_by, gather=gather)
     table.replace(rows)
     return table.read()
 
 
 def publish_once(spark: SparkSession, make_rows: Callable[[], DataFrame], path: str) -> DataFrame:
     """The output at ``path``, which is made and published first unless an earlier run has done so."""
-    return Table(spark, path).read() if current_folders(spark, path) else publish(make_rows(), path)
+    table = Table(spark, path)
+    return table.read() if table.entry().number else publish(make_rows(), path)

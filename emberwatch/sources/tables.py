@@ -36,6 +36,10 @@ SCHEMAS = {
 # A micro-batch takes this much input for each core, so that catching up proceeds in restartable steps.
 STREAM_BYTES_PER_CORE = 512 * 2**20
 
+# How long a stream remembers the names of the files it has read. A file that lands with an older date is ignored.
+FILE_MEMORY_SETTING = "spark.emberwatch.stream.maxFileAge"
+DEFAULT_FILE_MEMORY = "36500d"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -49,7 +53,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def file_stream(spark: SparkSession, schema: str) -> DataStreamReader:
     """A reader that takes each file exactly once. By default Spark would ignore or forget week-old files."""
     batch_bytes = STREAM_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+    memory = spark.conf.get(FILE_MEMORY_SETTING, DEFAULT_FILE_MEMORY)
+    return spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge=memory)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -16,9 +16,8 @@ from emberwatch.sources.formats import BUILT_IN_FORMATS, Formats
 from emberwatch.sources.parsing import events_of, parse_lines
 from emberwatch.sources.store import Table
 from emberwatch.sources.tables import read_lines, read_table
-from emberwatch.streaming.attacks import UNIQUE_PORTS
 from emberwatch.streaming.runner import LiveJob, replay_in_order, start_job
-from emberwatch.streaming.state import running_windows
+from emberwatch.streaming.totals import PORT_SET, ROW_COUNT, start_window_totals
 from emberwatch.workspace import output_folder
 
 RULE_ALERT_KEY = (*DEDUP_KEY, "ts")
@@ -33,7 +32,6 @@ def start_rule_alerts(
     failed_login_threshold: int = 10,
     unique_ports_threshold: int = 50,
     formats: Formats = BUILT_IN_FORMATS,
-    forget_after: str | None = None,
     every: str | None = None,
 ) -> LiveJob:
     """Keep a table of brute-force and port-scan alerts up to date from a feed of raw lines.
@@ -49,16 +47,14 @@ def start_rule_alerts(
         .selectExpr("source_name", "source_ip", f"{windows} AS (alert_type, window_start, port)")
         .where("window_start IS NOT NULL")
     )
-    observed = f"IF(alert_type = 'port_scan', {UNIQUE_PORTS}, count(*)) AS observed"
-    findings = running_windows(observations, ["alert_type", *SERIES_KEY], [observed], forget_after).where(
-        f"observed > IF(alert_type = 'port_scan', {unique_ports_threshold}, {failed_login_threshold})"
-    )
-
     alerts = Table(lines.sparkSession, f"{folder}/alerts", RULE_ALERT_SCHEMA, key=RULE_ALERT_KEY)
     orders = Lookup(sources.select("source_name", "source_order"))
 
-    def write_batch(batch: DataFrame, label: str) -> None:
-        changed = orders.join_to(batch.withColumnRenamed("window_start", "ts"), ["source_name"], spread_by=["ts"])
+    def write_alerts(totals: DataFrame, label: str) -> None:
+        findings = totals.selectExpr(
+            *DEDUP_KEY, "source_name", "window_start AS ts", "IF(alert_type = 'port_scan', size(ports), n) AS observed"
+        ).where(f"observed > IF(alert_type = 'port_scan', {unique_ports_threshold}, {failed_login_threshold})")
+        changed = orders.join_to(findings, ["source_name"], spread_by=["ts"])
         # Counts only grow, so the largest one of a source is also its most recent.
         winners = (
             changed.unionByName(alerts.read_keys_of(changed).drop("severity"))
@@ -67,9 +63,11 @@ def start_rule_alerts(
         )
         alerts.append(winners.selectExpr(*RULE_ALERT_KEY, "'CRITICAL' AS severity", "kept.*"), label)
 
-    return start_job(
-        findings, folder, write_batch, lambda: alerts.read().drop("source_order"), every, output_mode="update"
-    )
+    def results() -> DataFrame:
+        return alerts.read().drop("source_order")
+
+    key, measures = ["alert_type", *SERIES_KEY], {"ports": PORT_SET, "n": ROW_COUNT}
+    return start_window_totals(observations, key, measures, folder, write_alerts, results, every)
 
 
 def start_alert_dedup(
@@ -104,5 +102,5 @@ def stream_alert_dedup(
     """The submissions that are kept when they are replayed as a feed."""
     folder = output_folder(spark, output_dir)
     submissions = read_table(spark, data_dir, "incoming_alerts")
-    kept = replay_in_order(submissions, folder, lambda feed: start_alert_dedup(feed, folder), loads)
+    kept = replay_in_order(submissions, "submission_id", folder, lambda feed: start_alert_dedup(feed, folder), loads)
     return kept.select("submission_id", *DEDUP_KEY, "ts", "severity")

@@ -16,12 +16,11 @@ from emberwatch.operators.tallies import TALLY_INPUT, arrival_of_failure, merged
 from emberwatch.sources.store import Table
 from emberwatch.sources.tables import read_table, stream_table
 from emberwatch.streaming.runner import LiveJob, start_job
-from emberwatch.streaming.state import running_windows
+from emberwatch.streaming.totals import PORT_SET, ROW_COUNT, start_window_totals
 from emberwatch.workspace import checkpoint, output_folder
 
-# Streams cannot count distinct values, but the set of an address's ports is small by nature.
-UNIQUE_PORTS = "bigint(size(collect_set(port)))"
-
+SCAN_SCHEMA = """source_name STRING, window_start TIMESTAMP_NTZ, source_ip STRING, unique_ports BIGINT,
+    total_connections BIGINT"""
 CORRELATION_SCHEMA = """event_id BIGINT, source_name STRING, source_ip STRING, user_name STRING, ts TIMESTAMP_NTZ,
     probe_count BIGINT, last_probe_ts TIMESTAMP_NTZ"""
 
@@ -52,15 +51,17 @@ def start_brute_force(events: DataFrame, folder: str, threshold: int = 10, every
     return start_job(failures, folder, write_batch, findings.read, every)
 
 
-def start_port_scans(
-    events: DataFrame, folder: str, threshold: int = 50, forget_after: str | None = None, every: str | None = None
-) -> LiveJob:
+def start_port_scans(events: DataFrame, folder: str, threshold: int = 50, every: str | None = None) -> LiveJob:
     """Track each address's exact distinct ports per hour and report those above the threshold."""
-    aggregates = [f"{UNIQUE_PORTS} AS unique_ports", "count(*) AS total_connections"]
-    profiles = running_windows(in_windows(events.where(TRACEABLE), 60), SERIES_KEY, aggregates, forget_after)
-    findings = Table.shaped_like(profiles, f"{folder}/findings", key=SERIES_KEY)
-    scans = profiles.where(f"unique_ports > {threshold}")
-    return start_job(scans, folder, findings.append, findings.read, every, output_mode="update")
+    findings = Table(events.sparkSession, f"{folder}/findings", SCAN_SCHEMA, key=SERIES_KEY)
+
+    def write_scans(profiles: DataFrame, label: str) -> None:
+        counted = profiles.selectExpr(*SERIES_KEY, "bigint(size(ports)) AS unique_ports", "total_connections")
+        findings.append(counted.where(f"unique_ports > {threshold}"), label)
+
+    connections = in_windows(events.where(TRACEABLE), 60).select(*SERIES_KEY, "port")
+    measures = {"ports": PORT_SET, "total_connections": ROW_COUNT}
+    return start_window_totals(connections, SERIES_KEY, measures, folder, write_scans, findings.read, every)
 
 
 def start_threat_matches(events: DataFrame, reputation: DataFrame, folder: str, every: str | None = None) -> LiveJob:

@@ -13,14 +13,8 @@ from emberwatch.session import session_defaults
 from emberwatch.sources.loads import append_arrivals, load_ends
 from emberwatch.sources.store import Table, listing_settings
 
-# State lives on disk, and only its changes are uploaded. A cached batch is too short-lived to be worth compressing.
-STREAM_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.inMemoryColumnarStorage.compressed": "false",
-}
+# A cached batch is too short-lived to be worth compressing.
+STREAM_SETTINGS = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
 
 
 @dataclass(frozen=True)
@@ -42,14 +36,12 @@ def start_job(
     write_batch: Callable[[DataFrame, str], None],
     results: Callable[[], DataFrame],
     every: str | None = None,
-    output_mode: str = "append",
     cache: bool = True,
 ) -> LiveJob:
     """Hand each micro-batch to ``write_batch``, at the interval ``every`` or else until caught up.
 
     A batch that is repeated after a stop comes with the same label as before, which ``Table.append`` uses to
-    store it only once. With ``cache`` the batch is first computed in full, so it may be read often or not at
-    all; only a stream without state can do without that.
+    store it only once. With ``cache`` the batch is computed once however often it is read, and skipped if empty.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -60,13 +52,15 @@ def start_job(
             batch.unpersist()
 
     spark = stream.sparkSession
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/progress")
+    writer = stream.writeStream.option("checkpointLocation", f"{folder}/progress")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with session_defaults(spark, {**STREAM_SETTINGS, **listing_settings(spark)}):
         return LiveJob(writer.foreachBatch(on_batch).start(), results)
 
 
-def replay_in_order(rows: DataFrame, folder: str, start: Callable[[DataFrame], LiveJob], loads: int) -> DataFrame:
+def replay_in_order(
+    rows: DataFrame, id_column: str, folder: str, start: Callable[[DataFrame], LiveJob], loads: int
+) -> DataFrame:
     """Feed stored rows to a job that needs them in order of ``received_at``, and return its results.
 
     The files of a table are in no particular order, so the rows are delivered to an inbox period by period,
@@ -75,7 +69,7 @@ def replay_in_order(rows: DataFrame, folder: str, start: Callable[[DataFrame], L
     inbox = Table(rows.sparkSession, f"{folder}/inbox")
     arrivals = rows.sparkSession.readStream.schema(rows.schema).option("recursiveFileLookup", True)
     for end in load_ends(rows, "received_at", loads) or [datetime(1970, 1, 1)]:
-        append_arrivals(inbox, rows, end)
-        job = start(arrivals.parquet(inbox.path))
+        append_arrivals(inbox, rows, id_column, end)
+        job = start(arrivals.parquet(f"{inbox.path}/_versions/*"))
         job.query.awaitTermination()
     return job.results()

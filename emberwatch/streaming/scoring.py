@@ -17,7 +17,7 @@ from emberwatch.session import concurrently
 from emberwatch.sources.store import Table, publish_once
 from emberwatch.sources.tables import read_table, stream_table
 from emberwatch.streaming.runner import LiveJob, start_job
-from emberwatch.streaming.state import running_windows
+from emberwatch.streaming.totals import ROW_COUNT, start_window_totals
 from emberwatch.workspace import checkpoint, output_folder
 
 ON_TIME = "(ts BETWEEN received_at - INTERVAL '1' HOUR AND received_at + INTERVAL '5' MINUTE)"
@@ -57,41 +57,19 @@ def start_window_counts(events: DataFrame, folder: str, every: str | None = None
 
 
 def start_baseline_scoring(
-    events: DataFrame,
-    baseline: DataFrame,
-    folder: str,
-    threshold: float = 3.0,
-    forget_after: str | None = None,
-    every: str | None = None,
+    events: DataFrame, baseline: DataFrame, folder: str, threshold: float = 3.0, every: str | None = None
 ) -> LiveJob:
     """Keep live counts z-scored against stored ``baselines``, which the feed never changes."""
-    return _start_scoring(
-        events,
-        lambda counts: flag_by_zscore(counts, threshold, baseline),
-        "z_score DOUBLE, is_anomaly BOOLEAN",
-        folder,
-        forget_after,
-        every,
-    )
+    schema = "z_score DOUBLE, is_anomaly BOOLEAN"
+    return _start_scoring(events, lambda counts: flag_by_zscore(counts, threshold, baseline), schema, folder, every)
 
 
 def start_forest_scoring(
-    events: DataFrame,
-    forests: DataFrame,
-    folder: str,
-    features: Sequence[str] = FEATURES,
-    forget_after: str | None = None,
-    every: str | None = None,
+    events: DataFrame, forests: DataFrame, folder: str, features: Sequence[str] = FEATURES, every: str | None = None
 ) -> LiveJob:
     """Keep live counts scored by stored forests, which the feed never changes."""
-    return _start_scoring(
-        events,
-        lambda counts: flag_by_trained_forests(counts, forests, features),
-        "anomaly_score DOUBLE, cutoff DOUBLE, is_anomaly BOOLEAN",
-        folder,
-        forget_after,
-        every,
-    )
+    schema = "anomaly_score DOUBLE, cutoff DOUBLE, is_anomaly BOOLEAN"
+    return _start_scoring(events, lambda rows: flag_by_trained_forests(rows, forests, features), schema, folder, every)
 
 
 def stream_window_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -133,19 +111,14 @@ def _past_series_and_live_events(
 
 
 def _start_scoring(
-    events: DataFrame,
-    score: Callable[[DataFrame], DataFrame],
-    score_schema: str,
-    folder: str,
-    forget_after: str | None,
-    every: str | None,
+    events: DataFrame, score: Callable[[DataFrame], DataFrame], score_schema: str, folder: str, every: str | None
 ) -> LiveJob:
     """Score each count anew whenever it changes."""
-    windows = in_windows(events.where(TRACEABLE), 5)
-    counts = running_windows(windows, SERIES_KEY, ["count(*) AS event_count"], forget_after)
+    windows = in_windows(events.where(TRACEABLE), 5).select(*SERIES_KEY)
     scores = Table(events.sparkSession, f"{folder}/scores", f"{SERIES_SCHEMA}, {score_schema}", key=SERIES_KEY)
 
-    def write_batch(batch: DataFrame, label: str) -> None:
-        scores.append(score(batch), label)
+    def write_scores(counts: DataFrame, label: str) -> None:
+        scores.append(score(counts), label)
 
-    return start_job(counts, folder, write_batch, scores.read, every, output_mode="update")
+    measures = {"event_count": ROW_COUNT}
+    return start_window_totals(windows, SERIES_KEY, measures, folder, write_scores, scores.read, every)

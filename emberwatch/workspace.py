@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from emberwatch.sources.filesystem import locate
+
+_staged_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave that unset."""
@@ -42,4 +47,14 @@ def stage(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: readers get column pruning, pushdown and true size estimates."""
     folder = new_folder(rows.sparkSession, "stage")
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    staged = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    _staged_folders[staged] = folder
+    return staged
+
+
+def release(*results: DataFrame) -> None:
+    """Free the folders that ``stage`` made for these results, once nothing will read them again. Others are ignored."""
+    for rows in results:
+        if folder := _staged_folders.pop(rows, None):
+            filesystem, location = locate(rows.sparkSession, folder)
+            filesystem.delete(location, True)

@@ -42,13 +42,20 @@ def spark_without_broadcasts(spark: SparkSession) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def sample_data() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def tables_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def large_data() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+def sample_data(tables_dir: str) -> str:
+    return f"{tables_dir}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def large_data(tables_dir: str) -> str:
+    return f"{tables_dir}/sf0.1"
 
 
 @pytest.fixture(scope="session")

@@ -13,13 +13,22 @@ from emberwatch.config import RetentionSettings
 from emberwatch.expected import expected_sql
 from emberwatch.operators import suppression
 from emberwatch.plans.governance import retention_purge
-from emberwatch.plans.stores import AlertStore, EventStore, ThreatListStore, WindowCountStore, alert_store_merge
+from emberwatch.plans.stores import (
+    AlertStore,
+    EventStore,
+    ThreatListStore,
+    WindowCountStore,
+    alert_store_merge,
+    event_store_compaction,
+)
+from emberwatch.sources import store as store_module
 from emberwatch.sources.loads import append_arrivals, consumed_up_to, cut_into_loads
 from emberwatch.sources.retention import DailyCopy, expired_folders
-from emberwatch.sources.store import Table, current_folders, publish
+from emberwatch.sources.store import Table, publish
 from emberwatch.sources.tables import read_table
+from emberwatch.sources.versions import current_folders
 from emberwatch.workspace import new_folder, shared_folder
-from tests.support import assert_same_rows, at, frame, records, run_sql, stop_before_writing, values
+from tests.support import assert_same_rows, at, frame, records, run_sql, stop_before_writing, values, write_tables
 
 PAIRS = "name STRING, amount INT"
 
@@ -114,10 +123,10 @@ def test_window_counts_are_the_same_wherever_loads_are_cut_or_stopped(spark, awk
 def test_progress_outlives_compaction(spark, tmp_path):
     rows = frame(spark, "n INT, received_at TIMESTAMP_NTZ", [(n, at(n + 0.5)) for n in range(5)])
     table = Table.shaped_like(rows, str(tmp_path))
-    append_arrivals(table, rows, at(2.5))
+    append_arrivals(table, rows, "n", at(2.5))
     table.compact()
     assert consumed_up_to(table) == at(2.5)
-    append_arrivals(table, rows, at(9))
+    append_arrivals(table, rows, "n", at(9))
     assert values(table.read(), "n") == list(range(5))
 
 
@@ -142,6 +151,63 @@ def test_a_purge_removes_whole_expired_days_of_its_own_copy_and_nothing_else(spa
     assert foreign.exists()
 
 
+def test_later_purges_reuse_the_copy_and_report_what_is_really_on_disk(spark, tmp_path):
+    history = [{"alert_no": n, "alert_type": "t", "severity": "INFO", "ts": at(days=-n)} for n in range(3)]
+    data_dir, output = write_tables(tmp_path / "data", alert_history=history), tmp_path / "out"
+
+    def purge(day_of_march: int) -> list[tuple]:
+        days = retention_purge(spark, data_dir, str(output), date(2024, 3, day_of_march), RetentionSettings(0, 0, 0))
+        return values(days, "day(day)", "rows_before", "rows_after", "expired")
+
+    assert purge(9) == [(8, 1, 0, True), (9, 1, 1, False), (10, 1, 1, False)]
+    assert purge(9) == [(9, 1, 1, False), (10, 1, 1, False)]
+    assert purge(10) == [(9, 1, 1, True), (10, 1, 1, False)]
+    assert sorted(folder.name for folder in output.rglob("day=*")) == ["day=2024-03-09", "day=2024-03-10"]
+    assert values(Table(spark, f"{output}/alerts").read(), "day(day)") == [10]
+    (overdue,) = expired_folders(spark, f"{output}/alerts", date(2024, 3, 10))
+    assert overdue.endswith("day=2024-03-09")
+
+
+def test_upserts_stay_in_order_while_their_folders_are_merged_tier_by_tier(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "FOLDERS_PER_TIER", 2)
+    schema, latest = "day INT, name INT, amount INT", {}
+    table = Table(spark, str(tmp_path), schema, partition_by="day", key=["day", "name"])
+    for load in range(11):
+        rows = [(0, load % 3, load), (1 + load % 4 // 3, load % 2, load)]
+        table.append(frame(spark, schema, rows))
+        latest |= {row[:2]: row for row in rows}
+    assert values(table.read(), "day", "name", "amount") == sorted(latest.values())
+    assert len(table.entry().folders) == (11).bit_count() + (9).bit_count() + (2).bit_count()
+
+
+def test_compaction_rewrites_only_fragmented_partitions_and_survives_a_stop(spark, tmp_path):
+    table = Table(spark, f"{tmp_path}/events", "n BIGINT, day STRING", partition_by="day")
+    table.append(spark.range(5).selectExpr("id AS n", "'tidy' AS day"))
+    for load in range(7):
+        table.append(spark.range(3000).selectExpr(f"xxhash64(id, {load}) AS n", "IF(id < 3, 'small', 'large') AS day"))
+    rows, reader = values(table.read(), "n", "day"), table.read()
+    with stop_before_writing("events"):
+        table.compact(file_bytes=100_000)
+    files = {day: (old.file_count, new.file_count) for day, (old, new) in table.compact(file_bytes=100_000).items()}
+    assert files == {"tidy": (1, 1), "small": (7, 1), "large": (7, 2)}
+    assert values(table.read(), "n", "day") == values(reader, "n", "day") == rows
+
+    entry = table.entry()
+    table.compact(file_bytes=100_000)
+    assert table.entry() == entry and "version=0000000001" in entry.folders[0]
+
+
+def test_a_compacted_archive_holds_every_row_in_one_file_a_day(spark, awkward_data, tmp_path):
+    expected = """SELECT ts::DATE AS event_date, count(*) AS row_count, count(DISTINCT event_id) AS event_count,
+        min(ts) AS first_ts, max(ts) AS last_ts, 1 AS file_count FROM security_events WHERE ts IS NOT NULL GROUP BY 1"""
+    for _ in range(2):
+        dates = event_store_compaction(spark, awkward_data, str(tmp_path))
+        assert_same_rows(records(dates.where("stored_bytes > 0").drop("stored_bytes")), run_sql(awkward_data, expected))
+    undated = read_table(spark, awkward_data, "security_events").where("ts IS NULL")
+    assert values(Table(spark, f"{tmp_path}/quarantine").read(), "event_id") == values(undated, "event_id")
+    assert not Table(spark, f"{tmp_path}/compactions").read().isEmpty()
+
+
 def test_run_date_and_periods_are_settings_and_the_input_stays(spark, awkward_data):
     before = sorted(Path(awkward_data).rglob("*"))
     days = retention_purge(spark, awkward_data, run_date=date(2024, 3, 10), retention=RetentionSettings(alerts_days=0))

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame
 
 from emberwatch.catalog import all_jobs
 from emberwatch.expected import expected_sql
-from emberwatch.sources.store import Table
+from emberwatch.plans.stores import incremental_detection_run
+from emberwatch.sources import store
+from emberwatch.sources.store import Table, read_folders
 from emberwatch.sources.tables import SCHEMAS, stream_table
 from emberwatch.streaming.alerts import start_alert_dedup, stream_alert_dedup
 from emberwatch.streaming.attacks import start_brute_force, start_port_scans
@@ -69,6 +71,7 @@ class Feed:
         ("stream_window_counts", "security_events", "counted"),
         ("stream_brute_force", "security_events", "tallies"),
         ("stream_port_scans", "security_events", "findings"),
+        ("stream_port_scans", "security_events", "totals"),
         ("stream_threat_matches", "security_events", "matches"),
         ("stream_probe_then_login", "security_events", "correlations"),
     ],
@@ -130,12 +133,39 @@ def test_a_running_job_raises_and_then_escalates_a_finding(spark, tmp_path):
     assert seen == [[], [(11, "HIGH", at(10), None)], [(21, "CRITICAL", at(10), at(20))]]
 
 
-def test_a_watermark_can_bound_the_state(spark, tmp_path):
-    feed = Feed(tmp_path, "security_events")
-    events = stream_table(spark, feed.data_dir, "security_events")
-    for days, port in ((0, 1), (5, 1), (5, 2), (0, 2)):
-        feed.deliver(event_rows([{"ts": at(days=days), "port": port}]))
-        job = start_port_scans(events, feed.output, threshold=0, forget_after="1 day")
-        scans = job.finish()
-    assert values(scans, "window_start", "unique_ports") == [(at(0), 1), (at(days=5), 2)]
-    assert job.query.lastProgress.stateOperators[0].numRowsTotal == 1
+def test_a_long_running_job_keeps_no_state_and_few_folders_yet_counts_a_very_late_row(spark, tmp_path, monkeypatch):
+    feed, folders_read = Feed(tmp_path, "security_events"), []
+    for batch in range(100):
+        feed.deliver(event_rows([{"ts": at(days=batch // 50), "port": batch}]))
+    feed.deliver(event_rows([{"ts": at(0), "port": 100}]))
+
+    def read_and_count(spark, reader, folders):
+        folders_read.append(len(folders))
+        return read_folders(spark, reader, folders)
+
+    monkeypatch.setattr(store, "read_folders", read_and_count)
+    reader = spark.readStream.schema(SCHEMAS["security_events"]).option("maxFilesPerTrigger", 1)
+    job = start_port_scans(reader.parquet(f"{feed.data_dir}/security_events.parquet"), feed.output, threshold=0)
+    assert values(job.finish(), "window_start", "unique_ports") == [(at(0), 51), (at(days=1), 50)]
+    assert job.query.lastProgress.batchId > 100 and not job.query.lastProgress.stateOperators
+    assert max(folders_read) < 2 * store.FOLDERS_PER_TIER
+
+
+def test_lines_that_land_later_with_the_last_arrival_time_count_exactly_once(spark, tmp_path):
+    # The log lines are made up for the test.
+    line = "Jan  9 08:15:{:02d} edge sshd[81]: Failed password for root from 10.0.0.9 port 22 ssh2"
+    lines = [(n, "gate", at(0), line.format(n)) for n in range(12)]
+    feed = Feed(tmp_path, "log_lines", write_tables(tmp_path / "fixed", log_sources=[("gate", 1, "ssh", "/log", True)]))
+    seen = []
+    for part in (lines[2:], lines[:2], []):
+        feed.deliver(part)
+        seen += values(incremental_detection_run(spark, feed.data_dir, feed.output), "event_count", "alerted_at")
+    assert seen == [(10, None), (12, at(0)), (12, at(0))]
+
+
+def test_submissions_that_land_later_with_the_last_arrival_time_count_exactly_once(spark, tmp_path):
+    feed, seen = Feed(tmp_path, "incoming_alerts"), []
+    for ids in ([1], [2, 3], []):
+        feed.deliver([{"submission_id": n, "alert_type": "t", "ts": at(200 * n), "received_at": at(900)} for n in ids])
+        seen.append(values(stream_alert_dedup(spark, feed.data_dir, feed.output), "submission_id"))
+    assert seen == [[1], [1, 3], [1, 3]]
