@@ -32,8 +32,8 @@ def successes_after_failures(events: DataFrame, threshold: int = 10, window_seco
     attempts = events.where(f"({FAILED_LOGIN} OR {SUCCESSFUL_LOGIN}) AND {TRACEABLE}")
     instants = count_instants(attempts, CLIENT, failures=FAILED_LOGIN, successes=SUCCESSFUL_LOGIN)
     suspect = (
-        with_trailing(instants, CLIENT, "failures", 1, window_seconds * SECOND)
-        .where(f"successes > 0 AND trailing_count > {threshold}")
+        with_trailing(instants, CLIENT, "failures", 1, window_seconds * SECOND, asked="successes > 0")
+        .where(f"trailing_count > {threshold}")
         .selectExpr(*CLIENT, "ts", "trailing_count AS failed_logins", "trailing_last_ts AS last_failure_ts")
     )
     return (
@@ -48,8 +48,8 @@ def failures_after_probes(events: DataFrame, is_probe: str, window_seconds: int
     """Of probes and failures, the failures whose address probed in the window up to and including their time."""
     instants = count_instants(events, ["source_ip"], probes=is_probe, failures=f"NOT {is_probe}")
     preceded = (
-        with_trailing(instants, ["source_ip"], "probes", 0, window_seconds * SECOND)
-        .where("failures > 0 AND trailing_count > 0")
+        with_trailing(instants, ["source_ip"], "probes", 0, window_seconds * SECOND, asked="failures > 0")
+        .where("trailing_count > 0")
         .selectExpr("source_ip", "ts", "trailing_count AS probe_count", "trailing_last_ts AS last_probe_ts")
     )
     failures = events.where(f"NOT {is_probe}")

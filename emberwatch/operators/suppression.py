@@ -5,35 +5,29 @@ in order. A storm can put most rows under one key, so for busy keys the exact an
 
 1. Only a row that arrived before every later-timed row of its key can be kept. Among these contenders,
    arrival order is time order, so what remains is a walk along the time axis.
-2. The axis is cut into blocks. A walk can enter a block only near its start, so each block is reduced on its
-   own to a few shortcuts: "entered here, the last row kept is that one". A block with no row near either end
-   is not linked to its neighbours and needs none.
-3. Shortcuts are walked like rows, in wider blocks and at last for the whole key. That tells every block
-   where the walk really enters it, and the blocks finish independently.
-
-A step of a walk can be taken if its time ``at`` is a window past the time kept before it, and ``last`` is
-the time kept once it has been. For a row the two are equal; a shortcut's ``last`` is at the end of its block.
+2. A range sort gives each contender its successor: the first one that is a full window later.
+3. The first contender is kept, and so is any that follows a full window of silence. The successors of kept
+   rows are marked by pointer doubling, in passes that grow with the logarithm of the longest unbroken storm.
+
+No step gathers a key's rows in one task or array, however they crowd in time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
-from emberwatch.functions.times import SECOND, floor_div, micros
+from emberwatch.functions.times import SECOND, micros
 from emberwatch.operators.joins import Lookup
 from emberwatch.operators.timeline import Total, with_earlier
-from emberwatch.workspace import checkpoint
+from emberwatch.workspace import checkpoint, stage
 
 # A key with more rows than this is busy.
 MAX_FOLDED_ROWS = 4096
 
-# A block spans 2**BLOCK_BITS windows, or blocks of the level below: 5 hours, then 14 days, for 300 seconds.
-BLOCK_BITS = 6
-BLOCK_LEVELS = 2
-
 
 def suppress_repeats(
     rows: DataFrame,
@@ -58,29 +52,31 @@ def suppress_repeats(
         last_kept = already_kept.groupBy(*key).agg(expr("max(ts) AS ts"))
         timed = rows.unionByName(last_kept, allowMissingColumns=True)
     whole_key = f"struct({', '.join(key)}) AS key"
-    steps = timed.selectExpr(
-        whole_key, f"struct({', '.join(arrival)}) AS arrival", f"{micros('ts')} AS at", f"{micros('ts')} AS last"
-    )
+    steps = timed.selectExpr(whole_key, f"struct({', '.join(arrival)}) AS arrival", f"{micros('ts')} AS at")
 
     busy = Lookup(checkpoint(rows.groupBy(*key).count().where(f"count > {MAX_FOLDED_ROWS}").selectExpr(whole_key)))
     if busy.is_empty:
         kept = _fold_whole_keys(steps, window)
     else:
         calm, stormy = (busy.join_to(steps, ["key"], how, spread_by=["arrival"]) for how in ("left_anti", "left_semi"))
-        kept = _fold_whole_keys(calm, window).select("arrival").union(_walk_storms(stormy, window).select("arrival"))
+        kept = _fold_whole_keys(calm, window).union(_walk_storms(stormy, window).select("arrival"))
     return rows.join(kept.select("arrival.*"), list(arrival), "left_semi").selectExpr(*rows.columns)
 
 
 def _fold_whole_keys(steps: DataFrame, window: int) -> DataFrame:
-    """Walk each key's steps in order of their first column."""
-    return _take(steps.groupBy("key").agg(_in_order(steps)).selectExpr("*", "bigint(NULL) AS previous"), window)
+    """The ``arrival`` of the rows that are kept when each key's are walked in order."""
+    taken = f"""aggregate(sequence(0, size(steps) - 1), CAST(array() AS ARRAY<INT>), (taken, place) ->
+        IF(steps[place].at < steps[try_element_at(taken, -1)].at + {window},
+           taken, array_append(taken, place)))"""
+    in_order = steps.groupBy("key").agg(expr("sort_array(collect_list(struct(arrival, at))) AS steps"))
+    return in_order.selectExpr(f"explode(transform({taken}, place -> steps[place].arrival)) AS arrival")
 
 
 def _walk_storms(steps: DataFrame, window: int) -> DataFrame:
     if window == 0:
         return _contenders(steps)
-    firsts = steps.groupBy("at", "last", "key").agg(expr("min(arrival) AS arrival"))
-    return _walk_blocks(checkpoint(_contenders(firsts)), window, level=1)
+    contenders = checkpoint(_contenders(steps.groupBy("at", "key").agg(expr("min(arrival) AS arrival"))))
+    return contenders.join(_follow_chains(_chains(contenders, window)), ["at", "key"], "left_semi")
 
 
 def _contenders(steps: DataFrame) -> DataFrame:
@@ -90,57 +86,39 @@ def _contenders(steps: DataFrame) -> DataFrame:
     return latest_first.where("rival IS NULL OR arrival < rival").drop("rival")
 
 
-def _walk_blocks(steps: DataFrame, window: int, level: int) -> DataFrame:
-    """Walk each key's steps in order of time, which is their first column."""
-    if level > BLOCK_LEVELS:
-        return _fold_whole_keys(steps, window)
-    length = window << (BLOCK_BITS * level)
-    block = f"{floor_div('at', length)} * {length} AS block"
-    # What came before matters to any step in the block's first part: a window, or a block of the level below.
-    linked = f"steps[0].at < block + {length >> BLOCK_BITS} OR array_max(steps.last) > block + {length - window}"
-    blocks = steps.groupBy(expr(block), "key").agg(_in_order(steps)).selectExpr("*", f"{linked} AS linked")
-    shortcuts_taken = _walk_blocks(_shortcuts(blocks.where("linked"), window), window, level + 1)
-    entries = shortcuts_taken.selectExpr(block, "key", "previous", "true AS reached")
-    return _take(blocks.join(entries, ["block", "key"], "left").where("reached OR NOT linked"), window)
-
-
-def _in_order(steps: DataFrame) -> Column:
-    step = f"struct({', '.join(name for name in steps.columns if name != 'key')})"
-    return expr(f"sort_array(collect_list({step})) AS steps")
-
+def _chains(contenders: DataFrame, window: int) -> DataFrame:
+    """The times ``at`` that are ``kept`` for certain or succeed another, each with its own successor as ``jump``.
 
-def _take(groups: DataFrame, window: int) -> DataFrame:
-    """The ``steps`` that a walk takes after keeping the time ``previous``, each with the time kept before it."""
-    taken = f"""aggregate(sequence(0, size(steps) - 1), CAST(array() AS ARRAY<INT>), (taken, place) ->
-        IF(steps[place].at < coalesce(steps[try_element_at(taken, -1)].last, previous) + {window},
-           taken, array_append(taken, place)))"""
-    with_previous = """transform(taken, (place, turn) -> named_struct(
-        'step', steps[place], 'previous', coalesce(steps[get(taken, turn - 1)].last, previous)))"""
-    return (
-        groups.selectExpr("*", f"{taken} AS taken")
-        .selectExpr("key", f"inline({with_previous})")
-        .selectExpr("key", "step.*", "previous")
-    )
-
-
-def _shortcuts(blocks: DataFrame, window: int) -> DataFrame:
-    """For each time at which a walk can leave a block, the latest entry that leads there."""
-    following = _steps_before(f"step.last + {window}")
-    hops = f"transform(steps, (step, place) -> coalesce(nullif({following}, size(steps)), place))"
-    # Doubling the hops BLOCK_BITS times carries every step to the end of the block.
-    exits = f"aggregate(sequence(1, {BLOCK_BITS}), {hops}, (hops, _) -> transform(hops, hop -> hops[hop]))"
-    entrances = f"{_steps_before(f'block + {window}')} + 1"
-    shortcuts = f"""transform(slice({exits}, 1, {entrances}),
-        (exit, place) -> named_struct('at', steps[place].at, 'last', steps[exit].last))"""
-    return (
-        blocks.selectExpr("key", "block", f"inline({shortcuts})")
-        .groupBy("key", "block", "last")
-        .agg(expr("max(at) AS at"))
-        .selectExpr("key", "at", "last")
+    A successor that is kept for certain needs no pointer to it, so silences cut the chains short.
+    """
+    # Going back in time, each row is met at its own time and, before that, a window later.
+    timeline = contenders.selectExpr("key", "at", f"stack(2, at, true, at + {window}, false) AS (time, is_row)")
+    first_later = {"later": Total("min", "IF(is_row, at, NULL)")}
+    links = checkpoint(
+        with_earlier(timeline, ["key"], ["time", "is_row"], first_later, ascending=False)
+        .groupBy("at", "key")
+        .agg(expr("max(later) FILTER (WHERE NOT is_row) AS successor"), expr("min(later) AS next"))
     )
-
-
-def _steps_before(limit: str) -> str:
-    """How many of a block's sorted steps lie before ``limit``, by binary search."""
-    return f"""aggregate(sequence(int(log2(size(steps))), 0), 0, (found, bit) ->
-        IF(get(steps, found + shiftleft(1, bit) - 1).at < {limit}, found + shiftleft(1, bit), found))"""
+    firsts = links.groupBy("key").agg(expr("min(at) AS at"), expr("true AS kept"))
+    successors = links.where("successor IS NOT NULL").selectExpr("key", "successor AS at", "successor = next AS kept")
+    reachable = firsts.union(successors).groupBy("at", "key").agg(expr("any(kept) AS kept"))
+    return links.selectExpr("at", "key", "nullif(successor, next) AS jump").join(reachable, ["at", "key"])
+
+
+def _follow_chains(chains: DataFrame) -> DataFrame:
+    """The kept times. Each pass keeps where kept rows jump to, drops what nothing jumps to, and doubles the jumps."""
+    kept = []
+    while not (chains := stage(chains)).where("kept AND jump IS NOT NULL").isEmpty():
+        kept.append(chains.where("kept AND jump IS NULL"))
+        moving = chains.where("jump IS NOT NULL")
+        targets = moving.groupBy(expr("jump AS at"), "key").agg(expr("any(kept) AS reached"))
+        onward = moving.selectExpr("at AS jump", "key", "jump AS doubled")
+        chains = (
+            moving.join(onward, ["jump", "key"], "left")
+            .selectExpr("at", "key", "doubled AS jump", "kept")
+            .unionByName(chains.where("jump IS NULL AND NOT kept"))
+            .join(targets, ["at", "key"], "left")
+            .where("kept OR reached IS NOT NULL")
+            .selectExpr("at", "key", "jump", "kept OR reached AS kept")
+        )
+    return reduce(DataFrame.unionByName, kept, chains.where("kept")).select("at", "key")

@@ -67,32 +67,26 @@ def count_instants(events: DataFrame, key: Sequence[str], **counts: str) -> Data
     return events.groupBy(*key, "ts").agg(*(expr(f"count_if({test}) AS {name}") for name, test in counts.items()))
 
 
-def with_trailing(instants: DataFrame, key: Sequence[str], count: str, nearest: int, farthest: int) -> DataFrame:
-    """Give each instant the events of its key from ``nearest`` to ``farthest`` microseconds before, inclusive.
+def with_trailing(
+    instants: DataFrame, key: Sequence[str], count: str, nearest: int, farthest: int, asked: str = "true"
+) -> DataFrame:
+    """Give each ``asked`` instant its key's events from ``nearest`` to ``farthest`` microseconds before, inclusive.
 
     ``trailing_count`` is the sum of the column ``count`` there, and ``trailing_last_ts`` the latest time at
-    which that is not 0. Instants near the end of a slice of time are lent to the next one, and the count is the
-    difference of two running sums, so the cost does not grow with the density.
+    which that is not 0. The count is the difference of the running totals at both ends, so neither the cost per
+    instant nor the size of a task grows with the density.
     """
-    length = 4 * farthest
-    home, reach = f"_at DIV {length}", f"(_at + {farthest}) DIV {length}"
-    slices = f"IF({count} = 0 OR {home} = {reach}, array({home}), array({home}, {reach}))"
-
-    def up_to(distance: int) -> str:
-        return f"""OVER (PARTITION BY _slice, {", ".join(key)} ORDER BY _at
-                         RANGE BETWEEN UNBOUNDED PRECEDING AND {distance} PRECEDING)"""
-
+    both_ends = f"stack(2, 1, {micros('ts')} - {nearest}, -1, {micros('ts')} - {farthest + 1}) AS (_sign, _at)"
+    ends = instants.where(asked).selectExpr("*", both_ends)
+    # Having no sign, the events come before the ends of the same time.
+    events = instants.where(f"{count} > 0").selectExpr(*key, "ts", f"{micros('ts')} AS _at", f"{count} AS _events")
+    running = {"so_far": Total("sum", "_events"), "latest": Total("max", "IF(_events > 0, ts, NULL)")}
     return (
-        instants.selectExpr("*", f"{micros('ts')} AS _at")
-        .selectExpr("*", f"explode({slices}) AS _slice")
-        .selectExpr(
-            "*",
-            f"""coalesce(sum({count}) {up_to(nearest)}, 0)
-                - coalesce(sum({count}) {up_to(farthest + 1)}, 0) AS trailing_count""",
-            f"max(IF({count} > 0, ts, NULL)) {up_to(nearest)} AS _last",
-        )
-        .where(f"_slice = {home}")
-        .selectExpr(*instants.columns, "trailing_count", "IF(trailing_count > 0, _last, NULL) AS trailing_last_ts")
+        with_earlier(ends.unionByName(events, allowMissingColumns=True), key, ["_at", "_sign"], running)
+        .where("_sign IS NOT NULL")
+        .groupBy(*instants.columns)
+        .agg(expr("coalesce(sum(_sign * so_far), 0) AS trailing_count"), expr("max(latest) AS latest"))
+        .selectExpr(*instants.columns, "trailing_count", "IF(trailing_count > 0, latest, NULL) AS trailing_last_ts")
     )
 
 
