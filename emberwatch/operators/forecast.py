@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from emberwatch.functions.times import HOUR, floor_div, micros, time_literal
+from emberwatch.operators.joins import Lookup
 from emberwatch.workspace import checkpoint
 
 WEEK_HOURS = 168
@@ -17,15 +18,19 @@ WEEK_HOURS = 168
 # Only this share of a source's weekly trend is expected to continue.
 TREND_DAMPING = 0.7
 
+# A source whose weight lies almost wholly in one week shows no trend.
+MIN_WEEK_VARIANCE = 0.1
+
 # A source's own rhythm outweighs the common one in an hour of the week once it rests on this many events.
 RHYTHM_PRIOR = 100
 
 
-def forecast_week(events: DataFrame, week_start: datetime, history_weeks: int = 8) -> DataFrame:
+def forecast_week(events: DataFrame, week_start: datetime, half_life_weeks: float = 8) -> DataFrame:
     """``predicted`` and ``actual`` counts for the 168 hours from ``week_start``, for each source seen before it.
 
     Single hours are too noisy to extrapolate. So the rhythm is learned from all sources together, by hour and
-    by working day or weekend, and a source departs from it only as far as its own volume justifies.
+    by working day or weekend, and a source departs from it only as far as its own volume justifies. All history
+    counts, each week with a weight that halves every ``half_life_weeks``.
     """
     hour_no = floor_div(f"({micros('ts')} - {micros(time_literal(week_start))})", HOUR)
     hourly = checkpoint(
@@ -34,51 +39,64 @@ def forecast_week(events: DataFrame, week_start: datetime, history_weeks: int =
         .agg(expr("count(*) AS events"))
         .selectExpr("*", f"{floor_div('hour_no', WEEK_HOURS)} AS week", f"pmod(hour_no, {WEEK_HOURS}) AS slot")
     )
-    history = hourly.where("week < 0").selectExpr(
-        "source_name", "week", "slot", f"IF(week >= {-history_weeks}, events, 0) AS events"
-    )
-    seen = history.groupBy("source_name", "slot").agg(expr("sum(events) AS seen"))
+    # The tiny term keeps the weights of very old weeks from vanishing altogether.
+    history = hourly.where("week < 0").selectExpr("*", f"pow(2, week / {half_life_weeks}) + 1e-300 AS recency")
+    seen = history.groupBy("source_name", "slot").agg(expr("sum(events * recency) AS seen"))
     actual = hourly.where("week = 0").selectExpr("source_name", "slot", "events AS actual")
 
     hour_start = f"{time_literal(week_start)} + INTERVAL '1' HOUR * slot"
     share = f"array({', '.join(f'{part}D' for part in _common_rhythm(history, week_start))})[slot]"
     departure = f"(coalesce(seen, 0) + {RHYTHM_PRIOR}) / (total * {share} + {RHYTHM_PRIOR})"
     return (
-        _weekly_levels(history, history_weeks)
+        _weekly_levels(history)
         .selectExpr("*", f"explode(sequence(0L, {WEEK_HOURS - 1})) AS slot")
         .join(seen, ["source_name", "slot"], "left")
         .join(actual, ["source_name", "slot"], "left")
         .selectExpr(
             "source_name",
             f"{hour_start} AS hour_start",
-            f"level * {share} * {departure} AS predicted",
+            f"round(level * {share} * {departure}, 6) AS predicted",
             "coalesce(actual, 0) AS actual",
         )
     )
 
 
-def _weekly_levels(history: DataFrame, history_weeks: int) -> DataFrame:
-    """Each source's expected weekly count: a damped least-squares line through its weeks -n to -1."""
-    slope = "coalesce(try_divide(12 * (moment + total * (n + 1) / 2), n * (n * n - 1)), 0)"
+def _weekly_levels(history: DataFrame) -> DataFrame:
+    """Each source's expected weekly count: a damped, weighted least-squares line through its weeks since the first.
+
+    A week also weighs as much as all sources together logged in it. So the empty decades between a clock that was
+    reset and the real traffic are not taken for a rise from nothing. There are few weeks, however many events.
+    """
+    weights = history.groupBy("week").agg(expr("sum(events) * first(recency)")).collect()
+    weeks, sums = [], (0.0, 0.0, 0.0)
+    for week, weight in sorted(weights, reverse=True):
+        sums = tuple(total + weight * week**power for power, total in enumerate(sums))
+        weeks.append((week, weight, sums))
+    schema = "week BIGINT, weight DOUBLE, onward STRUCT<n: DOUBLE, x: DOUBLE, xx: DOUBLE>"
+    calendar = Lookup(history.sparkSession.createDataFrame(weeks, schema))
+
+    variance = "(xx / n - pow(x / n, 2))"
+    slope = f"IF({variance} > {MIN_WEEK_VARIANCE}, (xy / n - x / n * y / n) / {variance}, 0)"
     return (
-        history.groupBy("source_name")
+        calendar.join_to(history, ["week"], spread_by=["source_name"])
+        .groupBy("source_name")
         .agg(
-            expr(f"least(-min(week), {history_weeks}) AS n"),
-            expr("sum(events) AS total"),
-            expr("sum(events * week) AS moment"),
-        )
-        .selectExpr(
-            "source_name", "total", f"greatest(total / n + {TREND_DAMPING}D * {slope} * (n + 1) / 2, 0) AS level"
+            expr("min_by(onward, week) AS onward"),
+            expr("sum(events * recency) AS total"),
+            expr("sum(events * weight) AS y"),
+            expr("sum(events * weight * week) AS xy"),
         )
+        .select("*", "onward.*")
+        .selectExpr("source_name", "total", f"greatest((y - {TREND_DAMPING}D * {slope} * x) / n, 0) AS level")
     )
 
 
 def _common_rhythm(history: DataFrame, week_start: datetime) -> list[float]:
     """The share of a week's events that falls into each of its 168 hours, over all sources."""
-    events = dict(history.groupBy("slot").agg(expr("sum(events)")).collect())
+    events = dict(history.groupBy("slot").agg(expr("sum(events * recency)")).collect())
     starts = [week_start + timedelta(hours=slot) for slot in range(WEEK_HOURS)]
     kinds = [(start.weekday() > 4, start.hour) for start in starts]
     alike = defaultdict(list)
     for slot, kind in enumerate(kinds):
         alike[kind].append(events.get(slot, 0))
-    return [fmean(alike[kind]) / max(sum(events.values()), 1) for kind in kinds]
+    return [fmean(alike[kind]) / (sum(events.values()) or 1) for kind in kinds]

@@ -1,14 +1,15 @@
 """The learned detector: one isolation forest per source over features of its window counts.
 
-The features are small whole numbers, so a series of any size has few distinct feature vectors. Spark
-reduces it to those and their weights. Forests are grown on a bounded proportional sample, each distinct
-vector is scored once, and the scores are joined back. Forests are table rows and are never broadcast.
+The features are small whole numbers, so a source with N events has at most about 18 * sqrt(N) distinct feature
+vectors. Spark reduces the series to those and their weights. Every tree draws its sample from all the rows that they
+stand for, each distinct vector is scored once, and the scores are joined back. Forests are table rows and are never
+broadcast.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import pyarrow as pa
@@ -56,7 +57,7 @@ def with_features(series: DataFrame) -> DataFrame:
 def with_scaled_features(series: DataFrame) -> DataFrame:
     """Add all features, raw and standardised over the rows of their source."""
     rows = with_features(series)
-    scaling = rows.groupBy("source_name").agg(*map(expr, _scaling(FEATURES, weight="1")))
+    scaling = rows.groupBy("source_name").agg(*map(expr, _scaling(FEATURES)))
     scaled = [f"({name} - center[{n}]) / scale[{n}] AS {SCALED_NAMES[name]}" for n, name in enumerate(FEATURES)]
     joined = join_summary(rows, scaling, ["source_name"], spread_by=series.columns)
     return joined.selectExpr(*rows.columns, *scaled)
@@ -68,106 +69,59 @@ def flag_by_forest(series: DataFrame, settings: ForestSettings = ForestSettings(
     Adds the features, ``anomaly_score``, the source's ``cutoff``, ``ml_prediction`` (-1 for an anomaly, else
     1) and ``is_anomaly``, which is true strictly above the cutoff.
     """
-    scores = _own_scores(_training_vectors(series, settings), settings)
-    cutoff = f"{_cutoff(settings)} OVER (PARTITION BY source_name) AS cutoff"
-    return _flag(series, scores.selectExpr("*", cutoff), settings.features)
+    vectors, fit = _distinct_vectors(series, settings.features), partial(fit_forest, **asdict(settings))
+    scores = _over_all_cores(vectors, "source_name").applyInArrow(lambda own: fit(own)[1], _scored_schema(vectors))
+    return _flag(series, scores, settings.features)
 
 
 def train_forests(series: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """A table of forests with their ``cutoff``, one for each source that has at least two counts."""
-    vectors, fit = checkpoint(_training_vectors(series, settings).where("training_rows > 1")), _fitter(settings)
-    pools = _over_all_cores(vectors.where("copies > 0"), "source_name")
-    forests = pools.applyInArrow(lambda pool: fit(pool), from_arrow_schema(FOREST_SCHEMA))
-    cutoffs = _own_scores(vectors, settings).groupBy("source_name").agg(expr(f"{_cutoff(settings)} AS cutoff"))
-    return forests.join(cutoffs.hint("merge"), "source_name")
+    fit, no_forest = partial(fit_forest, **asdict(settings)), FOREST_SCHEMA.empty_table()
+
+    def train(vectors: pa.Table) -> pa.Table:
+        return fit(vectors)[0] if vectors["weight"].to_numpy().sum() > 1 else no_forest
+
+    by_source = _over_all_cores(_distinct_vectors(series, settings.features), "source_name")
+    return by_source.applyInArrow(train, from_arrow_schema(FOREST_SCHEMA))
 
 
 def flag_by_trained_forests(
     series: DataFrame, forests: DataFrame, features: Sequence[str] = FEATURES
 ) -> DataFrame:
     """Like ``flag_by_forest``, with the result of ``train_forests``. Sources without a forest score null."""
-
-    def score_shard(shard: pa.Table, forest: pa.Table) -> pa.Table:
-        cutoff = forest["cutoff"][0] if len(forest) else pa.scalar(None, pa.float64())
-        return score_vectors(shard, forest).append_column("cutoff", pa.repeat(cutoff, len(shard)))
-
-    vectors = checkpoint(_distinct_vectors(series, features))
+    shard = f"row_number() OVER (PARTITION BY source_name ORDER BY {', '.join(features)}) DIV {VECTORS_PER_TASK}"
+    vectors = checkpoint(_distinct_vectors(series, features).selectExpr("*", f"{shard} AS shard"))
     shards = vectors.selectExpr("source_name", "shard AS for_shard").distinct()
     scores = (
         _over_all_cores(vectors, "source_name", "shard")
         .cogroup(_over_all_cores(forests.join(shards.hint("merge"), "source_name"), "source_name", "for_shard"))
-        .applyInArrow(score_shard, f"{vectors.schema.toNullable().toDDL()}, anomaly_score DOUBLE, cutoff DOUBLE")
+        .applyInArrow(score_vectors, _scored_schema(vectors))
     )
     return _flag(series, scores, features)
 
 
 def _distinct_vectors(series: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Each source's distinct feature vectors, with the ``weight`` of their rows and a task-sized ``shard``."""
-    vectors = with_features(series).groupBy("source_name", *features).agg(expr("count(*) AS weight"))
-    return vectors.selectExpr("*", f"(row_number() {_so_far(features)} - 1) DIV {VECTORS_PER_TASK} AS shard")
-
-
-def _training_vectors(series: DataFrame, settings: ForestSettings) -> DataFrame:
-    """Distinct vectors with their source's scaling and their number of ``copies`` in its training pool.
-
-    The pool takes evenly spaced rows of the source, at most as many as all its trees can use.
-    """
-    whole_source = "OVER (PARTITION BY source_name)"
-    in_pool = f"* least(training_rows, {settings.tree_count * settings.sample_size}) DIV training_rows"
-    return (
-        _distinct_vectors(series, settings.features)
-        .selectExpr(
-            "*",
-            f"sum(weight) {_so_far(settings.features)} AS weight_so_far",
-            f"sum(weight) {whole_source} AS training_rows",
-            f"max(shard) {whole_source} AS last_shard",
-            *_scaling(settings.features, weight="weight", over=whole_source),
-        )
-        .selectExpr("*", f"weight_so_far {in_pool} - (weight_so_far - weight) {in_pool} AS copies")
-    )
+    """Each source's distinct feature vectors, with the ``weight`` of their rows."""
+    return with_features(series).groupBy("source_name", *features).agg(expr("count(*) AS weight"))
 
 
-def _so_far(features: Sequence[str]) -> str:
-    return f"OVER (PARTITION BY source_name ORDER BY {', '.join(features)})"
+def _scored_schema(vectors: DataFrame) -> str:
+    return f"{vectors.schema.toNullable().toDDL()}, anomaly_score DOUBLE, cutoff DOUBLE"
 
 
-def _scaling(features: Sequence[str], weight: str, over: str = "") -> tuple[str, str]:
+def _scaling(features: Sequence[str]) -> tuple[str, str]:
     """The arrays ``center`` and ``scale`` that standardise the features."""
-    n, centers, scales = f"sum({weight}) {over}", [], []
-    for name in features:
-        total, squares = f"sum({weight} * {name}) {over}", f"sum({weight} * {square(name)}) {over}"
-        centers.append(f"{total} / {n}")
-        scales.append(unit_scale(n, scatter_of(n, total, squares)))
+    centers = (f"sum({name}) / count(*)" for name in features)
+    scatters = (scatter_of("count(*)", f"sum({name})", f"sum({square(name)})") for name in features)
+    scales = (unit_scale("count(*)", scatter) for scatter in scatters)
     return f"array({', '.join(centers)}) AS center", f"array({', '.join(scales)}) AS scale"
 
 
-def _own_scores(vectors: DataFrame, settings: ForestSettings) -> DataFrame:
-    """Score training vectors. Every shard gets the pool and grows the same forest, which beats shipping it."""
-    fit, kept = _fitter(settings), ["source_name", *settings.features, "weight"]
-
-    def fit_and_score(rows: pa.Table) -> pa.Table:
-        return score_vectors(rows.filter(rows["is_own"]).select(kept), fit(rows))
-
-    shared = vectors.selectExpr("*", "explode(IF(copies > 0, sequence(0L, last_shard), array(shard))) AS task")
-    tasks = _over_all_cores(shared.selectExpr("*", "task = shard AS is_own"), "source_name", "task")
-    schema = vectors.select(kept).schema.toNullable().add("anomaly_score", "double")
-    return tasks.applyInArrow(fit_and_score, schema)
-
-
-def _fitter(settings: ForestSettings) -> Callable[[pa.Table], pa.Table]:
-    shape = {name: getattr(settings, name) for name in ("features", "tree_count", "sample_size", "seed")}
-    return partial(fit_forest, **shape)
-
-
 def _over_all_cores(rows: DataFrame, *key: str) -> GroupedData:
     """These groups are few bytes but much work, and adaptive execution would pack them into one task."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *key).groupBy(*key)
 
 
-def _cutoff(settings: ForestSettings) -> str:
-    return f"percentile(anomaly_score, double(1 - {settings.contamination}), weight)"
-
-
 def _flag(series: DataFrame, scores: DataFrame, features: Sequence[str]) -> DataFrame:
     rows, vector = with_features(series), ["source_name", *features]
     known = Lookup(checkpoint(scores.select(*vector, "anomaly_score", "cutoff")))

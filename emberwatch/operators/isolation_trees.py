@@ -13,7 +13,7 @@ from pyspark import cloudpickle
 # Tasks receive this code with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A source's forest as one table row: how its features are standardised, and the arrays of ``Trees``.
+# A source's forest as one table row: how its features are standardised, its cutoff, and the arrays of ``Trees``.
 FOREST_SCHEMA = pa.schema(
     {
         "source_name": pa.string(),
@@ -22,6 +22,7 @@ FOREST_SCHEMA = pa.schema(
         "scale": pa.list_(pa.float64()),
         "tree_count": pa.int32(),
         "sample_size": pa.int32(),
+        "cutoff": pa.float64(),
         "feature": pa.list_(pa.int8()),
         "cut": pa.list_(pa.float64()),
         "child": pa.list_(pa.int32()),
@@ -29,6 +30,9 @@ FOREST_SCHEMA = pa.schema(
     }
 )
 
+# Scoring holds one node for each tree and point, so it takes only so many points at a time.
+POINTS_AT_ONCE = 10_000
+
 
 class Trees(NamedTuple):
     """The nodes of all trees of a forest, the roots first.
@@ -49,11 +53,12 @@ def expected_path_length(points: np.ndarray | int) -> np.ndarray:
     return np.where(points > 2, 2 * (np.log(n - 1) + np.euler_gamma) - 2 * (n - 1) / n, points - 1.0)
 
 
-def grow(pool: np.ndarray, tree_count: int, sample_size: int, seed: int) -> Trees:
-    """Grow all trees at once, level by level, each on its own sample of the pool's points."""
-    random = np.random.default_rng(seed)
-    samples = [random.choice(len(pool), sample_size, replace=False) for _ in range(tree_count)]
-    points, sizes = pool[np.concatenate(samples)], np.full(tree_count, sample_size)
+def grow(vectors: np.ndarray, weights: np.ndarray, tree_count: int, sample_size: int, seed: int) -> Trees:
+    """Grow all trees at once, level by level. Each draws its own sample of all the rows that the weights stand for."""
+    random, rows_so_far = np.random.default_rng(seed), np.cumsum(weights)
+    ranks = [random.choice(rows_so_far[-1], sample_size, replace=False) for _ in range(tree_count)]
+    points = vectors[np.searchsorted(rows_so_far, np.concatenate(ranks), "right")]
+    sizes = np.full(tree_count, sample_size)
     max_depth = int(np.ceil(np.log2(sample_size)))
 
     levels, first_node = [], 0
@@ -81,30 +86,58 @@ def anomaly_scores(trees: Trees, tree_count: int, sample_size: int, points: np.n
     """A score in (0, 1] for each point, higher the sooner the trees isolate it."""
     if sample_size < 2:
         return np.full(len(points), 0.5)
+    if len(points) > POINTS_AT_ONCE:
+        halves = np.array_split(points, 2)
+        return np.concatenate([anomaly_scores(trees, tree_count, sample_size, half) for half in halves])
     node = np.tile(np.arange(tree_count), (len(points), 1))
     for _ in range(int(np.ceil(np.log2(sample_size)))):
         node = trees.child[node] + (np.take_along_axis(points, trees.feature[node], axis=1) > trees.cut[node])
     return 2 ** -(trees.path_length[node].mean(axis=1) / expected_path_length(sample_size))
 
 
-def fit_forest(pool: pa.Table, features: Sequence[str], tree_count: int, sample_size: int, seed: int) -> pa.Table:
-    """A forest from one source's distinct feature vectors, each of which is in the pool ``copies`` times."""
-    pool = pool.sort_by([(name, "ascending") for name in features])
-    forest = pool.select(["source_name", "center", "scale"]).slice(0, 1).to_pylist()[0] | {"features": features}
-    points = np.repeat(_standardised(pool, forest), pool["copies"], axis=0)
-    forest |= {"tree_count": tree_count, "sample_size": min(sample_size, len(points))}
-    forest |= grow(points, tree_count, forest["sample_size"], seed)._asdict()
-    return pa.Table.from_pylist([forest], FOREST_SCHEMA)
+def fit_forest(
+    vectors: pa.Table, features: Sequence[str], contamination: float, tree_count: int, sample_size: int, seed: int
+) -> tuple[pa.Table, pa.Table]:
+    """A forest from one source's distinct feature vectors and the ``weight`` of each, and those vectors scored."""
+    vectors = vectors.sort_by([(name, "ascending") for name in features])
+    raw, weights = np.column_stack([vectors[name] for name in features]), vectors["weight"].to_numpy()
+    center = raw[0] + np.average(raw - raw[0], axis=0, weights=weights)
+    deviation = np.sqrt(np.average((raw - center) ** 2, axis=0, weights=weights))
+    forest = {
+        "source_name": vectors["source_name"][0].as_py(),
+        "features": features,
+        "center": center,
+        "scale": np.where(deviation > 0, deviation, 1),
+        "tree_count": tree_count,
+        "sample_size": min(sample_size, weights.sum()),
+    }
+    points = _standardised(vectors, forest)
+    trees = grow(points, weights, tree_count, forest["sample_size"], seed)
+    scores = anomaly_scores(trees, tree_count, forest["sample_size"], points)
+    forest["cutoff"] = _weighted_quantile(scores, weights, 1 - contamination)
+    return pa.Table.from_pylist([forest | trees._asdict()], FOREST_SCHEMA), _scored(vectors, scores, forest["cutoff"])
 
 
 def score_vectors(vectors: pa.Table, forest: pa.Table) -> pa.Table:
-    """The vectors with their ``anomaly_score``, which is null if there is no forest."""
+    """The vectors with their ``anomaly_score`` and the forest's ``cutoff``, both null if there is no forest."""
     if not len(forest):
-        return vectors.append_column("anomaly_score", pa.nulls(len(vectors), pa.float64()))
+        return _scored(vectors, [None] * len(vectors), None)
     trees = Trees(*(forest[name][0].values.to_numpy() for name in Trees._fields))
     about = forest.drop_columns(list(Trees._fields)).to_pylist()[0]
     scores = anomaly_scores(trees, about["tree_count"], about["sample_size"], _standardised(vectors, about))
-    return vectors.append_column("anomaly_score", pa.array(scores))
+    return _scored(vectors, scores, about["cutoff"])
+
+
+def _scored(vectors: pa.Table, scores: Sequence[float | None], cutoff: float | None) -> pa.Table:
+    scored = vectors.append_column("anomaly_score", pa.array(scores, pa.float64()))
+    return scored.append_column("cutoff", pa.repeat(pa.scalar(cutoff, pa.float64()), len(vectors)))
+
+
+def _weighted_quantile(values: np.ndarray, weights: np.ndarray, share: float) -> float:
+    """The linearly interpolated quantile of the values, each repeated by its weight."""
+    order, place = np.argsort(values), share * (weights.sum() - 1)
+    below, above = values[order][np.searchsorted(np.cumsum(weights[order]), [np.floor(place), np.ceil(place)], "right")]
+    return below + (above - below) * (place % 1)
 
 
 def _standardised(vectors: pa.Table, forest: dict) -> np.ndarray:

@@ -1,67 +1,12 @@
-"""Work on raw lines as they stand, parseable or not: signature search, address index and sanitising."""
+"""Work on raw lines as they stand, parseable or not: the address index and sanitising."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from typing import NamedTuple
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from emberwatch.functions.addresses import address_candidates, is_address
 from emberwatch.functions.text import escape_unsafe
 
-# Signatures are hand-written configuration; a table beyond this size is refused as a mistake.
-MAX_SIGNATURES = 100_000
-
-# This many patterns are merged into one automaton that screens the lines for any of them.
-SIGNATURES_PER_SCREEN = 32
-
-
-class Signature(NamedTuple):
-    signature_id: int
-    alert_type: str
-    pattern: str | None
-    problem: str | None
-
-
-def load_signatures(signatures: DataFrame) -> list[Signature]:
-    """The enabled signatures, each with the ``problem`` that makes its pattern unusable, or None."""
-    enabled = signatures.where("enabled IS NOT FALSE").select("signature_id", "alert_type", "pattern")
-    rows = enabled.take(MAX_SIGNATURES + 1)
-    if len(rows) > MAX_SIGNATURES:
-        raise ValueError(f"More than {MAX_SIGNATURES} signatures are enabled.")
-    return [Signature(*row, _problem(row.pattern)) for row in rows]
-
-
-def match_signatures(lines: DataFrame, signatures: Sequence[Signature]) -> DataFrame:
-    """One row per line and usable signature found anywhere in it, in any case. No shuffle.
-
-    Users write the patterns and attackers the lines, a mix on which the JVM's backtracking matcher can hang
-    or overflow its stack. So the search runs on Arrow's RE2, whose time is linear in the text.
-    """
-    usable = [signature[:3] for signature in signatures if signature.problem is None]
-    screens = []
-    for start in range(0, len(usable), SIGNATURES_PER_SCREEN):
-        members = usable[start : start + SIGNATURES_PER_SCREEN]
-        any_member = "|".join(f"(?:{pattern})" for _, _, pattern in members)
-        screens.append(("" if _problem(any_member) else any_member, members))
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def matching(batch: pa.RecordBatch, pattern: str) -> pa.RecordBatch:
-            return batch.filter(pc.match_substring_regex(batch["line"], pattern, ignore_case=True))
-
-        for batch in batches:
-            for screen, members in screens:
-                suspects = matching(batch, screen)
-                for signature_id, alert_type, pattern in members:
-                    if hits := matching(suspects, pattern):
-                        hits = hits.append_column("signature_id", pa.repeat(signature_id, len(hits)))
-                        yield hits.append_column("alert_type", pa.repeat(alert_type, len(hits)))
-
-    return lines.mapInArrow(search, f"{lines.schema.toDDL()}, signature_id BIGINT, alert_type STRING")
-
 
 def address_mentions(lines: DataFrame) -> DataFrame:
     """One row per line and IPv4 ``address`` named in it, with the number of ``mentions``. No shuffle."""
@@ -80,13 +25,3 @@ def sanitize(lines: DataFrame) -> DataFrame:
     return lines.selectExpr("*", f"{escape_unsafe('line')} AS safe_line").selectExpr(
         "*", "coalesce(int((length(safe_line) - length(line)) DIV 5), 0) AS unsafe_count"
     )
-
-
-def _problem(pattern: str | None) -> str | None:
-    if not pattern:
-        return "The pattern is empty"
-    try:
-        pc.match_substring_regex(pa.array([""]), pattern, ignore_case=True)
-    except pa.ArrowInvalid as error:
-        return str(error)
-    return None

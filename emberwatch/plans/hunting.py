@@ -2,26 +2,20 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from emberwatch.functions.text import quote
-from emberwatch.operators.raw_text import address_mentions, load_signatures, match_signatures, sanitize
+from emberwatch.operators.raw_text import address_mentions, sanitize
+from emberwatch.operators.signatures import match_signatures
 from emberwatch.sources.store import Table, publish
 from emberwatch.sources.tables import read_lines, read_table
 from emberwatch.workspace import checkpoint, output_folder
 
-logger = logging.getLogger(__name__)
-
 
-def signature_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines that match the patterns in ``signatures``. Unusable patterns are logged and match nothing."""
-    signatures = load_signatures(read_table(spark, data_dir, "signatures"))
-    for signature in signatures:
-        if signature.problem:
-            logger.warning("Signature %s is unusable: %s", signature.signature_id, signature.problem)
-    matches = match_signatures(read_lines(spark, data_dir), signatures)
+def signature_matches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The lines that match the patterns in ``signatures``. Unusable patterns are stored with the reason."""
+    matches, unusable = match_signatures(read_lines(spark, data_dir), read_table(spark, data_dir, "signatures"))
+    publish(unusable, f"{output_folder(spark, output_dir)}/unusable_signatures")
     return matches.select("line_id", "signature_id", "alert_type", "source_name", "received_at")
 
 

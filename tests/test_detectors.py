@@ -128,11 +128,18 @@ def test_trees_isolate_points_as_fast_as_plain_random_cutting_does():
         fmean(path_length_by_hand(random.choice(pool, 64, replace=False), point, random) for _ in range(2000))
         for point in points
     ]
-    scores = anomaly_scores(grow(pool, 2000, 64, seed=42), 2000, 64, points)
+    scores = anomaly_scores(grow(*np.unique(pool, axis=0, return_counts=True), 2000, 64, seed=42), 2000, 64, points)
     assert scores == pytest.approx(2 ** -(np.array(lengths) / expected_path_length(64)), abs=0.01)
     assert scores[0] < scores[1] < scores[2]
 
 
+@pytest.mark.parametrize("rows", [10**3, 10**6, 10**12])
+def test_each_tree_samples_all_rows_in_the_same_way_at_any_size(rows):
+    # A tree can be cut only if its sample has the rare vector, which is one row in a thousand.
+    trees = grow(np.array([[0.0], [1.0]]), np.array([rows - rows // 1000, rows // 1000]), 4000, 64, seed=1)
+    assert np.isfinite(trees.cut[:4000]).mean() == pytest.approx(1 - 0.999**64, abs=0.012)
+
+
 def test_a_planted_spike_ranks_first_and_tiny_sources_have_no_anomaly(spark):
     series = series_of(spark, web=[3 + n % 4 for n in range(200)] + [90], single=[7], pair=[1, 500], equal=[2] * 9)
     flagged = flag_by_forest(series)
@@ -144,6 +151,9 @@ def test_scores_depend_neither_on_partitioning_nor_on_other_sources(spark, spark
     counts, settings = [1 + n * n % 37 for n in range(3000)], ForestSettings(tree_count=10, sample_size=64)
     alone = values(flag_by_forest(series_of(spark, web=counts), settings), "window_start", "anomaly_score")
     monkeypatch.setattr(forest, "VECTORS_PER_TASK", 100)
+    series = series_of(spark, web=counts)
+    sharded = forest.flag_by_trained_forests(series, forest.train_forests(series, settings))
+    assert values(sharded, "window_start", "anomaly_score") == alone
     together = flag_by_forest(series_of(spark_without_broadcasts, web=counts, other=[9, 1]).repartition(5), settings)
     assert values(together.where("source_name = 'web'"), "window_start", "anomaly_score") == alone
 

@@ -8,7 +8,7 @@ from datetime import date
 
 import pytest
 
-from emberwatch.operators import raw_text
+from emberwatch.operators import raw_text, signatures
 from emberwatch.plans.attacks import configured_rules
 from emberwatch.plans.governance import compliance_reports
 from emberwatch.plans.hunting import find_address, raw_log_address_index, signature_matches
@@ -35,17 +35,43 @@ def test_signatures_match_what_a_plain_search_finds(spark, request, data):
     assert_same_rows(records(signature_matches(spark, data_dir)), matches_by_hand(data_dir))
 
 
-def test_many_signatures_are_spread_over_screens_and_unusable_ones_reported(spark, awkward_data, monkeypatch, caplog):
-    monkeypatch.setattr(raw_text, "SIGNATURES_PER_SCREEN", 3)
-    assert_same_rows(records(signature_matches(spark, awkward_data)), matches_by_hand(awkward_data))
-    assert sorted(re.findall(r"Signature (\d+) is unusable", caplog.text)) == ["6", "7", "8"]
+def test_any_number_of_signatures_is_searched_and_unusable_ones_stored(spark, awkward_data, monkeypatch, tmp_path):
+    monkeypatch.setattr(signatures, "SIGNATURES_PER_SCREEN", 2)
+    monkeypatch.setattr(signatures, "SIGNATURES_PER_PASS", 3)
+    assert_same_rows(records(signature_matches(spark, awkward_data, str(tmp_path))), matches_by_hand(awkward_data))
+    assert values(Table(spark, f"{tmp_path}/unusable_signatures").read(), "signature_id", "left(problem, 8)") == [
+        (6, "Unclosed"),
+        (7, "The patt"),
+        (8, "The patt"),
+    ]
+
+
+def matches_of(spark, patterns: list[str], lines: list[str]) -> list[tuple[int, int]]:
+    table = frame(spark, "signatures", [(n, "made_up", pattern, True) for n, pattern in enumerate(patterns)])
+    matches, unusable = signatures.match_signatures(frame(spark, "n INT, line STRING", enumerate(lines)), table)
+    assert unusable.isEmpty()
+    return values(matches, "signature_id", "n")
+
+
+def test_over_a_hundred_thousand_signatures_are_all_searched(spark):
+    assert matches_of(spark, [f"<{n}>" for n in range(100_002)], ["<7> <100001>"]) == [(7, 0), (100_001, 0)]
 
 
 def test_hostile_lines_neither_hang_nor_crash_the_search(spark):
-    signatures = frame(spark, "signatures", [(1, "slow", "(a+)+$", True), (2, "deep", "union(%20| )+select", True)])
-    lines = frame(spark, "n INT, line STRING", [(1, "a" * 50_000 + "!"), (2, "UNION" + " " * 50_000 + "SELECT")])
-    matches = raw_text.match_signatures(lines, raw_text.load_signatures(signatures))
-    assert values(matches, "n", "signature_id") == [(2, 2)]
+    lines = ["a" * 50_000 + "!", "UNION" + " " * 50_000 + "SELECT", "a" * 50_000 + "é"]
+    assert matches_of(spark, ["(a+)+$", "union(%20| )+select"], lines) == [(1, 1)]
+
+
+def test_all_common_syntax_matches_and_only_ascii_letters_lose_their_case(spark):
+    patterns = ["A{1024,}", r"(\w)\1x", "sel(?=ect)", "é", "select", "k"]
+    patterns += ["[à-ü]", r"\xC9", "^[^a-z]$", r"[\x00-\xff]{7}"]
+    lines = ["a" * 2000, "A" * 1023, "ooX", "SELECT", "ſelect", "É", "é", "\N{KELVIN SIGN}", "😀"]
+    assert matches_of(spark, patterns, lines) == [
+        (signature, n)
+        for signature, pattern in enumerate(patterns)
+        for n, line in enumerate(lines)
+        if re.search(pattern, line, re.IGNORECASE | re.ASCII)
+    ]
 
 
 def test_the_index_is_looked_up_by_address(spark, awkward_data, tmp_path):
@@ -76,7 +102,11 @@ def test_unusable_rule_settings_are_stored_with_the_reason(spark, awkward_data,
     ]
 
 
-def test_taint_follows_a_long_chain_but_only_forwards_in_time(spark, tmp_path):
+@pytest.mark.parametrize("batch_rows", [10_000, 6])
+def test_taint_follows_a_long_chain_but_only_forwards_in_time(spark, tmp_path, batch_rows):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+
     def login(origin, host, seconds):
         return {"action": "accepted_login", "source_ip": origin, "hostname": host, "ts": at(seconds)}
 

@@ -109,6 +109,19 @@ def test_the_forecast_beats_last_week_and_the_monthly_mean(spark, large_data):
     assert error < fmean((month[source] / (28 * 24) - actual) ** 2 for source, _, _, actual in rows)
 
 
+def test_old_logins_count_but_reset_clocks_do_not_stretch_the_trend(spark, tmp_path):
+    def logins(source, days_back):
+        times = (FORECAST_WEEK - timedelta(days=days, hours=15) for days in days_back)
+        return [{"source_name": source, "action": "accepted_login", "ts": ts} for ts in times]
+
+    steady = [logins(source, range(84)) for source in ("plain", "once_busier", "reset")]
+    events = event_rows(*steady, logins("once_busier", range(70, 84)), logins("reset", [19_785]))
+    forecast = login_volume_forecast(spark, write_tables(tmp_path, security_events=events))
+    weekly = dict(forecast.groupBy("source_name").sum("predicted_logins").collect())
+    assert weekly["plain"] == pytest.approx(7, abs=0.01) and weekly["reset"] == pytest.approx(7, abs=0.01)
+    assert weekly["once_busier"] < 6.8
+
+
 def test_a_steady_rhythm_is_continued_whatever_happens_later(spark, tmp_path):
     def logins(source, times):
         return [{"source_name": source, "action": "accepted_login", "ts": ts} for ts in times]
