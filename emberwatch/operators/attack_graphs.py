@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
@@ -10,7 +14,7 @@ from emberwatch.operators.components import connected_components
 from emberwatch.operators.joins import Lookup
 from emberwatch.operators.reputation import listed_indicators
 from emberwatch.operators.series import in_windows
-from emberwatch.workspace import checkpoint, stage
+from emberwatch.workspace import checkpoint, release, stage
 
 TARGET = ("hostname", "user_name", "window_start")
 
@@ -73,20 +77,40 @@ def exposed_hosts(events: DataFrame, reputation: DataFrame, inventory: DataFrame
 def _tainted_addresses(hops: DataFrame) -> DataFrame:
     """Each host address with the time ``since`` which it is tainted.
 
-    Every pass follows the logins that leave the addresses whose time has just moved forward, until none has.
+    The logins between hosts are stored in time order, so that a chain of them tends to lie in one batch, where a task
+    follows it to its end. Passes only carry times from batch to batch, and each drops the logins that come too late
+    to taint their host any earlier. They go on until no time improves.
     """
-    arrivals = hops.where("host_ip IS NOT NULL").select("source_ip", "host_ip", "ts", "direct")
-    lateral = arrivals.where("NOT direct")
-    reached, tainted = arrivals.where("direct"), arrivals.selectExpr("source_ip", "ts AS since").limit(0)
+    arrivals = hops.where("host_ip IS NOT NULL")
+    lateral = arrivals.where("NOT direct").select("source_ip", "host_ip", "ts").orderBy("ts", "source_ip", "host_ip")
+    reached = arrivals.where("direct").selectExpr("host_ip AS source_ip", "ts AS since")
     while True:
-        state = checkpoint(
-            reached.selectExpr("host_ip AS source_ip", "ts AS reached_at")
-            .unionByName(tainted, allowMissingColumns=True)
-            .groupBy("source_ip")
-            .agg(expr("least(min(reached_at), min(since)) AS since"), expr("min(since) AS known_since"))
-        )
-        tainted = state.drop("known_since")
-        frontier = Lookup(state.where("since IS DISTINCT FROM known_since"))
-        if frontier.is_empty:
-            return tainted
-        reached = frontier.join_to(lateral, ["source_ip"], spread_by=["ts"]).where("ts > since")
+        tainted = Lookup(checkpoint(reached.groupBy("source_ip").agg(expr("min(since) AS since"))))
+        turned = lateral.selectExpr("host_ip AS source_ip", "source_ip AS origin", "ts")
+        useful = tainted.join_to(turned, ["source_ip"], "left", spread_by=["ts"]).where("since IS NULL OR ts < since")
+        spent, lateral = lateral, stage(useful.selectExpr("origin AS source_ip", "source_ip AS host_ip", "ts"))
+        release(spent)
+        known = tainted.join_to(lateral, ["source_ip"], "left", spread_by=["ts"])
+        in_time_order = known if tainted.is_small else known.orderBy("ts", "source_ip", "host_ip")
+        improved = stage(_spread_within_batches(in_time_order))
+        if improved.isEmpty():
+            return tainted.table
+        reached = tainted.table.union(improved)
+
+
+def _spread_within_batches(logins: DataFrame) -> DataFrame:
+    """The hosts that each batch of logins taints, and when, given ``since`` when their origins are tainted."""
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        never = np.iinfo(np.int64).max
+        for batch in batches:
+            ends = pa.concat_arrays([batch["source_ip"], batch["host_ip"]]).dictionary_encode()
+            origin, host = ends.indices.to_numpy().reshape(2, -1)
+            ts, known = (batch[name].cast(pa.int64()).fill_null(never).to_numpy() for name in ("ts", "since"))
+            since = np.full(len(ends.dictionary), never)
+            while (taints := (ts > np.minimum(known, since[origin])) & (ts < since[host])).any():
+                np.minimum.at(since, host[taints], ts[taints])
+            found = pa.record_batch({"source_ip": ends.dictionary, "since": pa.array(since, pa.timestamp("us"))})
+            yield found.filter(since < never)
+
+    return logins.mapInArrow(spread, "source_ip STRING, since TIMESTAMP_NTZ")

@@ -19,6 +19,9 @@ DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 LOOKUP_SALTS = 8
 SUMMARY_SALTS = 128
 
+# A generous allowance for the few numbers in a group's summary.
+SUMMARY_ROW_BYTES = 512
+
 
 class Lookup:
     """A table to look rows up in: broadcast if its measured size allows, else joined with salt.
@@ -27,12 +30,10 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame):
-        row_bytes = " + ".join(map(_bytes_of, table.schema.fields))
-        size = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
-        limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+        size = _measure(table)
         self.table = table
         self.is_empty = size == 0
-        self.is_small = size <= limit
+        self.is_small = size <= _broadcast_limit(table)
 
     def join_to(
         self, rows: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: Sequence[str]
@@ -48,12 +49,23 @@ def join_summary(
 ) -> DataFrame:
     """Give each row the summary of its group, where the groups are few and large, such as sources.
 
-    Adaptive execution broadcasts the summary once it has measured it as small; otherwise the salt
-    spreads every group over many tasks.
+    The groups are measured first, which reads only their key columns. If they are few the summary is broadcast
+    and the rows stay where they are; otherwise a salt spreads every group over many tasks.
     """
+    if _measure(summary.select(*on), SUMMARY_ROW_BYTES) <= _broadcast_limit(summary):
+        return rows.join(broadcast(summary), list(on), how)
     return _salted_join(rows, summary, on, how, spread_by, SUMMARY_SALTS)
 
 
+def _measure(table: DataFrame, more_bytes_per_row: int = 0) -> int:
+    row_bytes = " + ".join([*map(_bytes_of, table.schema.fields), str(more_bytes_per_row)])
+    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+
+
+def _broadcast_limit(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def _salted_join(
     rows: DataFrame, other: DataFrame, on: Sequence[str], how: str, spread_by: Sequence[str], salts: int
 ) -> DataFrame:

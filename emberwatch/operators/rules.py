@@ -17,8 +17,10 @@ from pyspark.sql.functions import expr
 
 from emberwatch.functions.events import CLIENT_ERROR, FAILED_LOGIN, SERVER_ERROR, WEB_PROBE
 from emberwatch.functions.text import quote
+from emberwatch.operators.joins import Lookup
 from emberwatch.operators.series import SERIES_KEY, count_by_address, in_windows
 from emberwatch.sources.tables import empty_table
+from emberwatch.workspace import checkpoint
 
 FINDING_SCHEMA = """source_name STRING, alert_type STRING, window_start TIMESTAMP_NTZ, source_ip STRING,
     severity STRING, event_count BIGINT, threshold BIGINT, unique_ports BIGINT, total_connections BIGINT,
@@ -55,21 +57,30 @@ def port_profiles(events: DataFrame, window_minutes: int = 60) -> DataFrame:
     return profiles.selectExpr(*SERIES_KEY, "unique_ports", "event_count AS total_connections")
 
 
+def many_ports(
+    events: DataFrame, threshold: int, window_minutes: int, unique_ports: str = "count(DISTINCT port)"
+) -> DataFrame:
+    """The ``port_profiles`` above the threshold, where ``unique_ports`` is the aggregate that counts the ports.
+
+    Most events have no port. They are left out of the search, and counted only for the few windows that it finds.
+    """
+    with_ports = count_by_address(events.where("port IS NOT NULL"), window_minutes, unique_ports=unique_ports)
+    scans = Lookup(checkpoint(with_ports.where(f"unique_ports > {threshold}").drop("event_count")))
+    connections = scans.join_to(in_windows(events, window_minutes), SERIES_KEY, spread_by=["ts"])
+    return connections.groupBy(*SERIES_KEY, "unique_ports").agg(expr("count(*) AS total_connections"))
+
+
 def port_scan(
     events: DataFrame, threshold: int = 50, window_minutes: int = 60, severity: str = "HIGH"
 ) -> DataFrame:
     """Addresses that show many distinct ports, whatever they do there."""
     description = "Potential port scan: %d unique ports from %s"
-    return (
-        port_profiles(events, window_minutes)
-        .where(f"unique_ports > {threshold}")
-        .selectExpr(
-            *SERIES_KEY,
-            *_labels("port_scan", severity),
-            "unique_ports",
-            "total_connections",
-            f"printf('{description}', unique_ports, source_ip) AS description",
-        )
+    return many_ports(events, threshold, window_minutes).selectExpr(
+        *SERIES_KEY,
+        *_labels("port_scan", severity),
+        "unique_ports",
+        "total_connections",
+        f"printf('{description}', unique_ports, source_ip) AS description",
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from emberwatch.functions.events import TRACEABLE
-from emberwatch.operators.series import SERIES_KEY, count_by_address
+from emberwatch.operators.rules import many_ports
 from emberwatch.operators.statistical import LOWER_FENCE, OUTSIDE_FENCES, UPPER_FENCE
 
 # HyperLogLog sketches have 2**bits registers, for a standard error of 0.8 and 2.3 percent. Small sets,
@@ -48,15 +48,8 @@ def estimate_addresses(sketches: DataFrame) -> DataFrame:
 
 def estimate_port_scans(events: DataFrame, threshold: int = 50, window_minutes: int = 60) -> DataFrame:
     """Addresses whose estimated number of distinct ports in a window is above the threshold."""
-    # Only events with a port pass through the sketches; all others just need counting.
     estimate = f"hll_sketch_estimate(hll_sketch_agg(port, {PORT_SKETCH_BITS}))"
-    scans = count_by_address(events.where("port IS NOT NULL"), window_minutes, unique_ports=estimate)
-    busy = count_by_address(events, window_minutes).where(f"event_count > {threshold}")
-    return (
-        scans.where(f"unique_ports > {threshold}")
-        .drop("event_count")
-        .join(busy.withColumnRenamed("event_count", "total_connections"), list(SERIES_KEY))
-    )
+    return many_ports(events, threshold, window_minutes, estimate)
 
 
 def estimate_fences(series: DataFrame) -> DataFrame:

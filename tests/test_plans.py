@@ -83,11 +83,21 @@ def test_top_lists_are_cut_short_before_the_shuffle(spark, awkward_data, plan_of
     assert re.search(r"WindowGroupLimit.*Partial", plan_of(all_jobs()[name](spark, awkward_data)))
 
 
-def test_a_merge_prunes_the_store_by_the_days_of_its_load(spark, awkward_data, plan_of, tmp_path):
+def test_a_merge_prunes_the_store_by_the_days_of_its_load(spark, awkward_data, tmp_path):
     store = EventStore(spark, str(tmp_path))
     store.merge(read_table(spark, awkward_data, "security_events"))
-    plan = plan_of(store.events.read(partitions_of=spark.sql("SELECT DATE '2024-02-29' AS event_date")))
-    assert re.search(r"PartitionFilters: \[[^]]*2024-02-29", plan)
+    files = store.events.read(partitions_of=spark.sql("SELECT DATE '2024-02-29' AS event_date")).inputFiles()
+    assert files and all("event_date=2024-02-29" in file for file in files)
+
+
+@pytest.mark.parametrize(
+    "name", ["zscore_anomalies", "iqr_anomalies", "ml_feature_table", "anomaly_timeline", "detector_agreement"]
+)
+def test_a_series_is_not_shuffled_again_to_meet_its_summary(spark, awkward_data, plan_of, name):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = plan_of(all_jobs()[name](session, awkward_data))
+    assert "_salt" not in plan and "BroadcastHashJoin" in plan
 
 
 def test_an_oversized_day_is_written_by_several_tasks(spark, tmp_path):
@@ -95,4 +105,4 @@ def test_an_oversized_day_is_written_by_several_tasks(spark, tmp_path):
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256k")
     rows = session.range(0, 300_000, 1, 8).selectExpr("xxhash64(id) AS n", "IF(id % 100 = 0, id % 7 + 1, 0) AS day")
     assert publish(rows, str(tmp_path), partition_by="day").count() == 300_000
-    assert len(list(tmp_path.glob("*/day=0/*.parquet"))) >= 4
+    assert len(list(tmp_path.glob("*/*/day=0/*.parquet"))) >= 4
