@@ -8,6 +8,7 @@ from __future__ import annotations
 import inspect
 import json
 import logging
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, fields
 from pathlib import Path
@@ -19,7 +20,7 @@ from emberwatch.operators.forest import ForestSettings
 from emberwatch.operators.rules import DEFAULT_RULE_NAMES, DEFAULT_RULES, RULES, Rule
 from emberwatch.operators.statistical import check_method
 from emberwatch.sources.clocks import DEFAULT_YEAR
-from emberwatch.sources.formats import BUILT_IN_FORMATS, WINDOWS_UNQUOTED, Formats
+from emberwatch.sources.formats import BUILT_IN_FORMATS, Formats, Widenings
 from emberwatch.sources.report_files import REPORT_FORMATS, check_formats
 
 logger = logging.getLogger(__name__)
@@ -63,15 +64,26 @@ class StatisticalSettings:
 
 @dataclass(frozen=True)
 class AlertSettings:
+    """``destinations["file"]`` names where reports are published. No other destination is served."""
+
     dedup_window_seconds: float = DEDUP_WINDOW_SECONDS
     min_severity_to_report: str = "WARNING"
     output_formats: Sequence[str] = tuple(REPORT_FORMATS)
+    destinations: Mapping[str, Any] = field(default_factory=dict, hash=False)
 
     def __post_init__(self) -> None:
         severities_from(self.min_severity_to_report)
         check_formats(self.output_formats)
         if self.dedup_window_seconds < 0:
             raise ValueError("The de-duplication window cannot be negative.")
+        for name in ("email", "slack"):
+            if self.destinations.get(name):
+                logger.warning("Nothing is sent to the destination %r.", name)
+
+    def report_place(self, output_dir: str) -> str:
+        """The file destination without a format's extension. A relative one lies inside the output folder."""
+        place = re.sub(r"\.(json|csv|txt)$", "", str(self.destinations.get("file") or "reports"))
+        return place if place.startswith("/") or ":/" in place else f"{output_dir}/{place}"
 
 
 @dataclass(frozen=True)
@@ -114,12 +126,11 @@ def load_config(
     document = (_read_file(Path(given)) if isinstance(given, (str, Path)) else given) or {}
     detection = _part(document, "detection")
     sources, parsing = _part(document, "log_sources"), _part(document, "parsing")
-    if parsing.get("allow_unquoted"):
-        formats = {**formats, "windows": WINDOWS_UNQUOTED}
+    default_year = int(parsing.pop("default_year", DEFAULT_YEAR))
     return Config(
         sources=tuple(_section(LogSource, {**_part(sources, name), "name": str(name)}) for name in sources),
-        formats=formats,
-        default_year=int(parsing.get("default_year", DEFAULT_YEAR)),
+        formats=_section(Widenings, parsing).applied_to(formats),
+        default_year=default_year,
         statistical=_detector(StatisticalSettings, _part(detection, "statistical")),
         forest=_detector(ForestSettings, _part(detection, "ml")),
         rules=_rules(_part(detection, "rules"), rules),

@@ -74,17 +74,32 @@ def raise_alerts(
     candidates: DataFrame,
     order: Sequence[str] = SUBMISSION_ORDER,
     window_seconds: float = DEDUP_WINDOW_SECONDS,
+    key: Sequence[str] = DEDUP_KEY,
     stored: DataFrame | None = None,
 ) -> DataFrame:
-    """Drop repeats of one type and address, and number the rest as ``alert_no``, both in the given order.
+    """Drop repeats of one ``key``, and number the rest as ``alert_no``, both in the given order.
 
-    With ``stored`` alerts, silence and numbering carry on from those.
+    With ``stored`` alerts, or just the highest time and number of each key, silence and numbering carry on from those.
     """
     last_number = 0 if stored is None else stored.selectExpr("coalesce(max(alert_no), 0)").first()[0]
-    kept = suppress_repeats(candidates, DEDUP_KEY, order, window_seconds, already_kept=stored)
+    kept = suppress_repeats(candidates, key, order, window_seconds, already_kept=stored)
     return number_rows(kept, order, "alert_no", first=last_number + 1)
 
 
+def alerts_of_run(findings: DataFrame, sources: DataFrame, window_seconds: float = DEDUP_WINDOW_SECONDS) -> DataFrame:
+    """A run's alerts. Findings are taken source by source in configured order, then by rule, time and address.
+
+    An address is the same wherever it shows up. A finding without one is about its own source, and its endpoint if
+    it has one, so it silences only others about the same.
+    """
+    orders = Lookup(sources.select("source_name", "source_order"))
+    candidates = from_findings(orders.join_to(findings, ["source_name"], spread_by=["window_start", "source_ip"]))
+    about = ", ".join(name for name in ("source_name", "endpoint") if name in findings.columns)
+    scoped = candidates.selectExpr("*", f"IF(source_ip IS NULL, array({about}), NULL) AS scope")
+    alerts = raise_alerts(scoped, FINDING_ORDER, window_seconds, key=[*DEDUP_KEY, "scope"])
+    return alerts.drop("source_order", "rule_order", "subject_order", "scope")
+
+
 def audit_storms(submissions: DataFrame, window_seconds: float = DEDUP_WINDOW_SECONDS) -> DataFrame:
     """What de-duplication does with each submission, which kept one answers for it, and for how many in all.
 

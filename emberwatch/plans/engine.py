@@ -1,7 +1,8 @@
 """The whole run: log sources in; stored anomalies, de-duplicated alerts, reports and run metrics out.
 
-All sources are parsed in one scan and stored once. The three detectors then read only the columns they
-need from that table, side by side. Running again with the same output folder replaces every output.
+All sources are parsed in one scan and stored once, each log family in files of its own. The three detectors then
+read only the columns and files they need, side by side. Running again with the same output folder replaces every
+output.
 """
 
 from __future__ import annotations
@@ -15,21 +16,21 @@ from pyspark.sql.functions import expr, lit
 
 from emberwatch.config import Config, ConfigLike, LogSource, load_config
 from emberwatch.functions.alerts import alert_id
-from emberwatch.operators.alerts import FINDING_ORDER, from_findings, raise_alerts
-from emberwatch.operators.joins import Lookup
+from emberwatch.operators.alerts import alerts_of_run
 from emberwatch.operators.rules import run_rules
 from emberwatch.operators.series import SERIES_SCHEMA, count_by_address
 from emberwatch.operators.statistical import anomaly_findings
 from emberwatch.plans.detection import store_forest_scores, store_statistical_scores
-from emberwatch.session import concurrently
+from emberwatch.session import concurrently, session_defaults
 from emberwatch.sources.clocks import written_time
-from emberwatch.sources.files import read_log_lines
+from emberwatch.sources.files import SMALL_FILE_SETTINGS
 from emberwatch.sources.filesystem import exists
+from emberwatch.sources.log_files import inspect_files, read_log_lines
 from emberwatch.sources.parsing import events_of, parse_lines, rejects_of, route_sources
 from emberwatch.sources.report_files import Report, write_reports
 from emberwatch.sources.store import publish
 from emberwatch.sources.tables import SCHEMAS, empty_table, read_lines, read_table
-from emberwatch.workspace import checkpoint, output_folder
+from emberwatch.workspace import checkpoint, output_folder, stage
 
 FOREST_WINDOW_MINUTES = 5
 
@@ -49,14 +50,23 @@ class Run:
 
 
 def run_on_files(spark: SparkSession, config: ConfigLike = None, output_dir: str | None = None) -> Run:
-    """Run over the log files that the configuration names. A missing or misconfigured source stops no other."""
-    config = load_config(config)
-    sources = _source_table(spark, config.sources)
-    found = {source.name: source.path for source in config.sources if source.path and exists(spark, source.path)}
-    readable = [source.name for source in config.sources if source.enabled and source.type]
-    lines = read_log_lines(spark, {name: found[name] for name in readable if name in found})
-    sources = sources.withColumn("found", sources.source_name.isin(list(found)))
-    return run_on_lines(lines, sources, config, output_folder(spark, output_dir))
+    """Run over the log files that the configuration names. A missing, misconfigured or damaged one stops no other.
+
+    No file of a source that is skipped is opened. Files that cannot be read to their end are stored with their error as
+    ``unreadable_files``, and none of their lines count. The metrics gain ``file_count`` and ``unreadable_files``.
+    """
+    config, folder = load_config(config), output_folder(spark, output_dir)
+    found = [source for source in config.sources if source.path and exists(spark, source.path)]
+    active = [source for source in found if source.enabled and str(source.type).lower() in config.formats]
+    files = inspect_files(spark, {source.name: source.path for source in active})
+    publish(files.where("error IS NOT NULL").drop("has_mark"), f"{folder}/unreadable_files")
+
+    counts = files.groupBy("source_name").agg(expr("count(*) AS file_count"), expr("count(error) AS unreadable_files"))
+    sources = _source_table(spark, config.sources).join(counts, "source_name", "left").fillna(0, counts.columns[1:])
+    unopened = [source.name for source in found if source not in active]
+    sources = stage(sources.withColumn("found", (sources.file_count > 0) | sources.source_name.isin(unopened)))
+    with session_defaults(spark, SMALL_FILE_SETTINGS):
+        return run_on_lines(read_log_lines(files), sources, config, folder)
 
 
 def run_on_tables(
@@ -71,7 +81,7 @@ def run_on_lines(lines: DataFrame, sources: DataFrame, config: Config, folder: s
     """Run over any lines and sources."""
     spark = lines.sparkSession
     parsed = parse_lines(lines, sources, config.formats, written_time(config.default_year))
-    parsed = publish(parsed, f"{folder}/parsed")
+    parsed = publish(parsed, f"{folder}/parsed", partition_by="log_type", gather=False)
     events = events_of(parsed)
 
     def alert_stage(anomalies: DataFrame | None = None) -> tuple[DataFrame, DataFrame, dict[str, Report]]:
@@ -80,9 +90,9 @@ def run_on_lines(lines: DataFrame, sources: DataFrame, config: Config, folder: s
             after_the_rules = anomalies.withColumn("rule_order", lit(len(config.rules)))
             findings = findings.unionByName(after_the_rules, allowMissingColumns=True)
         findings, alerting = publish(findings, f"{folder}/findings"), config.alerting
-        alerts = publish(_alerts(findings, sources, alerting.dedup_window_seconds), f"{folder}/alerts")
-        reports = write_reports(alerts, f"{folder}/reports", alerting.output_formats, alerting.min_severity_to_report)
-        return findings, alerts, reports
+        alerts = publish(alerts_of_run(findings, sources, alerting.dedup_window_seconds), f"{folder}/alerts")
+        place = alerting.report_place(folder)
+        return findings, alerts, write_reports(alerts, place, alerting.output_formats, alerting.min_severity_to_report)
 
     if config.statistical and config.statistical.raise_alerts:
         statistical, ml = _anomaly_stage(events, config, folder)
@@ -91,14 +101,13 @@ def run_on_lines(lines: DataFrame, sources: DataFrame, config: Config, folder: s
         both = concurrently(spark, lambda: _anomaly_stage(events, config, folder), alert_stage)
         (statistical, ml), (findings, alerts, reports) = both
 
-    stages = {
-        "lines_received": parsed,
-        "events_parsed": events,
-        "statistical_anomalies": statistical.where("is_anomaly"),
-        "ml_anomalies": ml.where("is_anomaly"),
-        "rule_findings": findings,
-        "alerts_kept": alerts,
-    }
+    stages = [
+        parsed.selectExpr("source_name", "true AS lines_received", "log_type IS NOT NULL AS events_parsed"),
+        statistical.selectExpr("source_name", "is_anomaly AS statistical_anomalies"),
+        ml.selectExpr("source_name", "is_anomaly AS ml_anomalies"),
+        findings.selectExpr("source_name", "true AS rule_findings"),
+        alerts.selectExpr("source_name", "true AS alerts_kept"),
+    ]
     metrics = publish(_metrics(route_sources(sources, config.formats), stages), f"{folder}/metrics")
     return Run(events, rejects_of(parsed), statistical, ml, findings, alerts, reports, metrics)
 
@@ -149,26 +158,19 @@ def _anomaly_stage(events: DataFrame, config: Config, folder: str) -> list[DataF
     return concurrently(spark, statistical_scores, forest_scores)
 
 
-def _alerts(findings: DataFrame, sources: DataFrame, window_seconds: float) -> DataFrame:
-    """Findings are taken source by source in configured order, then rule by rule, then by time and address."""
-    orders = Lookup(sources.select("source_name", "source_order"))
-    ordered = orders.join_to(findings, ["source_name"], spread_by=["window_start", "source_ip"])
-    alerts = raise_alerts(from_findings(ordered), FINDING_ORDER, window_seconds)
-    return alerts.drop("source_order", "rule_order", "subject_order")
-
-
-def _metrics(sources: DataFrame, stages: dict[str, DataFrame]) -> DataFrame:
-    tagged = [rows.selectExpr("source_name", f"'{name}' AS stage") for name, rows in stages.items()]
-    counts = (
-        reduce(DataFrame.union, tagged)
-        .groupBy("source_name")
-        .agg(*(expr(f"count_if(stage = '{name}') AS {name}") for name in stages))
-    )
-    found = "found" if "found" in sources.columns else "lines_received IS NOT NULL"
+def _metrics(sources: DataFrame, stages: Sequence[DataFrame]) -> DataFrame:
+    """Each source's outcome, and how many of its rows in the stages have each of their flags set."""
+    flagged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), stages)
+    names = flagged.columns[1:]
+    counts = flagged.groupBy("source_name").agg(*(expr(f"count_if({name}) AS {name}") for name in names))
+    found, damage = "lines_received IS NOT NULL", "NULL"
+    if "file_count" in sources.columns:
+        found, names = "found", ["file_count", "unreadable_files", *names]
+        damage = "CASE WHEN unreadable_files = file_count THEN 'failed' WHEN unreadable_files > 0 THEN 'partial' END"
     return sources.join(counts, "source_name", "left").selectExpr(
         "source_name",
         f"""CASE WHEN problem IN ('disabled', 'incomplete') THEN problem
                  WHEN NOT ({found}) THEN 'not_found'
-                 ELSE coalesce(problem, IF(events_parsed > 0, 'ok', 'no_entries')) END AS status""",
-        *(f"coalesce({name}, 0) AS {name}" for name in stages),
+                 ELSE coalesce(problem, {damage}, IF(events_parsed > 0, 'ok', 'no_entries')) END AS status""",
+        *(f"coalesce({name}, 0) AS {name}" for name in names),
     )

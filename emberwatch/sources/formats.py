@@ -23,7 +23,9 @@ SSH_LINE = (
     r"(?<user>\S+) from (?<ip>[0-9.]+) port (?<port>[0-9]+)"
 )
 WINDOWS_LINE = r'(?<time>[0-9-]+\s+[0-9:]+),(?<code>[0-9]+),"(?<text>[^"]+)",(?<ip>[0-9.]+),(?<user>\S+)'
-WINDOWS_UNQUOTED_LINE = WINDOWS_LINE.replace('"(?<text>[^"]+)"', '"?(?<text>[^"]+)"?')
+
+# Each built-in layout, and a character that only the last of its fields can hold.
+LINE_LAYOUTS = {"apache": (WEB_LINE, '"'), "ssh": (SSH_LINE, " "), "windows": (WINDOWS_LINE, '"')}
 
 CLOCK = r"(?<clock>[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})(?!\S)"
 WEB_TIME = (
@@ -67,7 +69,7 @@ def cut_by_pattern(pattern: str, separator: str) -> Callable[[str, Sequence[str]
 APACHE = LogFormat(
     log_type="apache_access",
     fields=("ip", "user", "method", "path", "status", "size", "time"),
-    cut=cut_by_pattern(WEB_LINE, separator='"'),
+    cut=cut_by_pattern(*LINE_LAYOUTS["apache"]),
     time_layout=WEB_TIME,
     columns={
         "user_name": "nullif({user}, '-')",
@@ -81,7 +83,7 @@ APACHE = LogFormat(
 SSH = LogFormat(
     log_type="ssh_auth",
     fields=("host", "method", "user", "ip", "port", "time"),
-    cut=cut_by_pattern(SSH_LINE, separator=" "),
+    cut=cut_by_pattern(*LINE_LAYOUTS["ssh"]),
     time_layout=SSH_TIME,
     columns={
         "user_name": "{user}",
@@ -95,7 +97,7 @@ SSH = LogFormat(
 WINDOWS = LogFormat(
     log_type="windows_event",
     fields=("time", "code", "text", "ip", "user"),
-    cut=cut_by_pattern(WINDOWS_LINE, separator='"'),
+    cut=cut_by_pattern(*LINE_LAYOUTS["windows"]),
     time_layout=WINDOWS_TIME,
     columns={
         "user_name": "{user}",
@@ -105,14 +107,42 @@ WINDOWS = LogFormat(
     },
 )
 
-# For exports that leave out the quotes around the description, which the standard format rejects.
-WINDOWS_UNQUOTED = replace(WINDOWS, cut=cut_by_pattern(WINDOWS_UNQUOTED_LINE, separator='"'))
-
 Formats = Mapping[str, LogFormat]
 
 BUILT_IN_FORMATS: Formats = MappingProxyType({"apache": APACHE, "ssh": SSH, "windows": WINDOWS})
 
 
+@dataclass(frozen=True)
+class Widenings:
+    """What the built-in formats may accept beyond their standard layouts.
+
+    IPv6 addresses; SSH failures that say "for user NAME"; and Windows descriptions without their quotes.
+    """
+
+    allow_ipv6: bool = False
+    allow_user_prefix: bool = False
+    allow_unquoted: bool = False
+    commas_in_unquoted: bool = True
+
+    def applied_to(self, formats: Formats = BUILT_IN_FORMATS) -> Formats:
+        """``formats`` with the built-in ones among them widened."""
+        widened = dict(formats)
+        for name, (pattern, separator) in LINE_LAYOUTS.items():
+            if formats.get(name) is BUILT_IN_FORMATS[name] and (wider := self._widen(pattern)) != pattern:
+                widened[name] = replace(formats[name], cut=cut_by_pattern(wider, separator))
+        return MappingProxyType(widened)
+
+    def _widen(self, pattern: str) -> str:
+        if self.allow_ipv6:
+            pattern = pattern.replace("(?<ip>", "(?<ip>[0-9a-fA-F]*:[0-9a-fA-F:.]+|")
+        if self.allow_user_prefix:
+            pattern = pattern.replace("(?:invalid user )?", "(?:invalid user |user )?")
+        if self.allow_unquoted:
+            bare = '[^"]+' if self.commas_in_unquoted else '[^",]+'
+            pattern = pattern.replace('"(?<text>[^"]+)"', f'"?(?<text>(?<=")[^"]+(?=")|(?<=,){bare}(?=,))"?')
+        return pattern
+
+
 def with_format(name: str, log_format: LogFormat, formats: Formats = BUILT_IN_FORMATS) -> Formats:
     """``formats`` with one more, registered under the type name that its sources are configured with."""
     if name.lower() in formats:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 from collections import Counter
 from pathlib import Path
@@ -94,6 +95,44 @@ def test_a_rerun_with_the_detectors_off_replaces_all_results(spark, log_sources,
     assert sum(values(run.metrics, "events_parsed")) == 67 + 58 + 51
 
 
+def test_a_truncated_archive_is_noted_while_everything_readable_still_alerts(spark, tmp_path):
+    packed = gzip.compress(failures(40, 59).encode())
+    for name in ("partial", "failed", "exotic"):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "old.log.gz").write_bytes(packed[:-20])
+    (tmp_path / "partial" / "new.log.gz").write_bytes(gzip.compress(failures(20, 11).encode()))
+    (tmp_path / "bare").mkdir()
+    types = {"partial": "ssh", "failed": "ssh", "exotic": "syslog", "bare": "ssh"}
+    sources = {name: {"type": kind, "path": f"{tmp_path}/{name}"} for name, kind in types.items()}
+    alerting = {"destinations": {"file": "daily/alerts.json"}}
+
+    run = run_on_files(spark, {"log_sources": sources, "alerting": alerting}, f"{tmp_path}/out")
+    assert values(run.metrics, *"source_name status file_count unreadable_files events_parsed alerts_kept".split()) == [
+        ("bare", "not_found", 0, 0, 0, 0),
+        ("exotic", "unknown_type", 0, 0, 0, 0),
+        ("failed", "failed", 1, 1, 0, 0),
+        ("partial", "partial", 2, 1, 11, 1),
+    ]
+    unreadable = Table(spark, f"{tmp_path}/out/unreadable_files").read()
+    assert values(unreadable, "source_name", "right(file, 10)", "left(error, 8)") == [
+        ("failed", "old.log.gz", "EOFError"),
+        ("partial", "old.log.gz", "EOFError"),
+    ]
+    assert (tmp_path / "out/daily/alerts/_index/0000000001.json").exists()
+
+
+def test_a_finding_without_an_address_silences_only_its_own_source_and_endpoint(spark, tmp_path):
+    line = '10.0.0.9 - - [09/Jan/2024:{}:15:02 +0100] "GET /{} HTTP/1.1" 500 1\n'
+    for name, hours in (("a", [20]), ("b", [10, 12, 14])):
+        (tmp_path / name).write_text("".join(line.format(hour, page) * 26 for hour in hours for page in "xy"))
+    sources = {name: {"type": "apache", "path": f"{tmp_path}/{name}"} for name in "ab"}
+    detection = {"ml": {"enabled": False}, "rules": {"http_errors": {}, "hot_endpoint": {"threshold": 25}}}
+    run = run_on_files(spark, {"log_sources": sources, "detection": detection}, f"{tmp_path}/out")
+    spikes = run.alerts.where("alert_type = 'http_error_spike'")
+    assert values(spikes, "source_name", "hour(ts)") == [("a", 20), ("b", 10), ("b", 12), ("b", 14)]
+    assert run.alerts.where("alert_type = 'hot_endpoint'").count() == 8
+
+
 def test_a_run_without_any_configuration_does_nothing(spark):
     run = run_on_files(spark)
     assert run.alerts.isEmpty() and run.metrics.isEmpty()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bz2
 import gzip
 import re
 from datetime import datetime
@@ -14,9 +15,9 @@ from emberwatch.expected import expected_sql
 from emberwatch.functions.text import decode_utf8, quote
 from emberwatch.plans.ingestion import ingest_log_files, normalize_log_lines, scan_log_files
 from emberwatch.sources.clocks import utc_time, written_time
-from emberwatch.sources.files import read_log_lines
 from emberwatch.sources.firewall import FIREWALL
 from emberwatch.sources.formats import BUILT_IN_FORMATS, LogFormat, cut_by_pattern, format_named, with_format
+from emberwatch.sources.log_files import inspect_files, read_log_lines
 from emberwatch.sources.parsing import parse_as, parse_lines
 from emberwatch.sources.store import Table
 from tests.support import Record, assert_same_rows, frame, records, run_sql, stored_rows, values, write_tables
@@ -163,10 +164,30 @@ def test_any_text_survives_quoting(spark):
 def test_text_files_are_split_at_any_line_end_and_unpacked(spark, tmp_path):
     (tmp_path / "plain.log").write_bytes(b"a\r\nb\xff\rc\nd")
     (tmp_path / "rotated.1.gz").write_bytes(gzip.compress(b"e\n"))
-    lines = read_log_lines(spark, {"one": f"{tmp_path}/plain.log", "two": f"{tmp_path}/*.gz"})
+    lines = read_log_lines(inspect_files(spark, {"one": f"{tmp_path}/plain.log", "two": f"{tmp_path}/*.gz"}))
     assert values(lines, "source_name", "line") == [*(("one", line) for line in "abcd"), ("two", "e")]
 
 
+def test_damaged_files_give_no_lines_and_oddly_named_or_marked_ones_give_all(spark, tmp_path):
+    # The damage is made up for the test.
+    packed = gzip.compress(b"".join(b"lost %d\n" % n for n in range(50_000)))
+    files = {
+        "cut.gz": packed[: len(packed) // 2],
+        "garbled.gz": packed[:-6] + b"??????",
+        "plain text.gz": b"not packed\n",
+        "cut.bz2": bz2.compress(b"lost\n")[:-5],
+        "50% [a,b] {c}.log": b"a\n",
+        "marked.log": b"\xef\xbb\xbfb\nc",
+        "marked.bz2": bz2.compress(b"\xef\xbb\xbfd\n"),
+        "empty.log": b"",
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    inspected = inspect_files(spark, {"one": str(tmp_path)})
+    assert inspected.count() == 8 and inspected.where("error IS NOT NULL").count() == 4
+    assert values(read_log_lines(inspected), "line") == ["a", "c", "\N{BOM}b", "\N{BOM}d"]
+
+
 def lines_by_hand(data_dir: str) -> list[Record]:
     return [
         {"file_id": file["file_id"], "line_no": line_no, "source_name": file["source_name"], "line": line.strip()}
@@ -207,6 +228,6 @@ def test_files_are_ingested_like_their_lines_and_only_once(spark, request, data,
 
 def test_events_are_laid_out_by_date_and_skipped_sources_are_noted(spark, awkward_data, tmp_path):
     normalize_log_lines(spark, awkward_data, str(tmp_path))
-    assert list(tmp_path.glob("events/*/event_date=2024-03-10/*.parquet"))
+    assert list(tmp_path.glob("events/_versions/*/event_date=2024-03-10/*.parquet"))
     skipped = values(Table(spark, f"{tmp_path}/skipped_sources").read(), "source_name", "problem")
     assert dict(skipped) == dict(wall="unknown_type", off="disabled", nowhere="incomplete", untyped="incomplete")
