@@ -48,7 +48,7 @@ def awkward_tables(seed: int = 5) -> dict[str, list]:
     random = Random(seed)
     return {
         "log_sources": SOURCES,
-        "log_lines": _log_lines(random),
+        "log_lines": _log_lines(random) + _firewall_sweeps(Random(seed)),
         "log_files": _log_files(random),
         "security_events": _events(random),
         "incoming_alerts": _submissions(random),
@@ -178,6 +178,16 @@ def _log_lines(random: Random) -> list[tuple]:
     return rows
 
 
+def _firewall_sweeps(random: Random) -> list[tuple]:
+    """Connections from a few addresses, some to just enough ports for a scan."""
+    rows = []
+    for line_id in range(10**6, 10**6 + 500):
+        ts, action = random.choice(MOMENTS[1::6]), random.choice(["allow", "ALLOW", "deny", ""])
+        pairs = f"action={action} src={random.choice('abc')} dst={random.choice(ADDRESSES)} dpt={random.randrange(75)}"
+        rows.append((line_id, "wall", MOMENTS[0], f"{ts:%Y-%m-%dT%H:%M:%S} {pairs}"))
+    return rows
+
+
 def _log_files(random: Random) -> list[tuple]:
     types, rows = _line_types(), []
     endings = [b"\n", b"\n", b"\r\n", b"\r", b"\n\r"]
