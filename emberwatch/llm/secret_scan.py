@@ -22,7 +22,7 @@ from emberwatch.llm.batches import share
 from emberwatch.llm.corpus import TEXT, whole_row, with_new_text
 from emberwatch.llm.guess_cost import cheapest_segmentation
 
-SPANS = "ARRAY<STRUCT<kind STRING, start BIGINT, end BIGINT, log10_guesses DOUBLE, patterns STRING>>"
+SPANS = "ARRAY<STRUCT<kind STRING, start BIGINT, end BIGINT, log10_guesses DOUBLE, patterns ARRAY<STRING>>>"
 KINDS = ("assign", "access", "hex", "credential")
 
 # For each fixed kind, a pattern whose group is the secret, and the least length of that.
@@ -75,10 +75,14 @@ def learn_word_ranks(docs: DataFrame, dictionary_size: int = 30_000) -> dict[str
 
 @dataclass(frozen=True)
 class SecretScanner:
-    """A value in a loose context is a secret if guessing it takes at least ``10 ** min_log10_guesses`` tries."""
+    """A value in a loose context is a secret if guessing it takes at least ``10 ** min_log10_guesses`` tries.
+
+    One that someone has put together from several parts, like a word and a year, needs only ``min_log10_composed``.
+    """
 
     word_ranks: Mapping[str, int]
     min_log10_guesses: float = 5.0
+    min_log10_composed: float = 3.5
 
     def spans_in(self, text: str) -> list[dict]:
         """The secrets of one text, by start and then in the order of ``KINDS``."""
@@ -89,14 +93,16 @@ class SecretScanner:
             if len(match[1]) >= min_length
         ]
         known = {(span["start"], span["end"]) for span in spans}
-        rated = (self._rated(text, "credential", *place) for place in set(_context_values(text)) - known)
-        spans += [span for span in rated if span["log10_guesses"] >= self.min_log10_guesses]
+        for span in (self._rated(text, "credential", *place) for place in set(_context_values(text)) - known):
+            needed = self.min_log10_composed if len(span["patterns"]) > 1 else self.min_log10_guesses
+            if span["log10_guesses"] >= needed:
+                spans.append(span)
         return sorted(spans, key=lambda span: (span["start"], KINDS.index(span["kind"]), span["end"]))
 
     def _rated(self, text: str, kind: str, start: int, end: int) -> dict:
-        cost, segments = cheapest_segmentation(text[start:end], self.word_ranks)
-        patterns = "+".join(segment.kind for segment in segments)
-        return {**_span(kind, start, end), "log10_guesses": cost, "patterns": patterns}
+        # A closing mark may belong to the value or to its sentence, so it is removed with a secret but makes none.
+        cost, segments = cheapest_segmentation(text[start:end].rstrip("!?"), self.word_ranks)
+        return {**_span(kind, start, end), "log10_guesses": cost, "patterns": [segment.kind for segment in segments]}
 
 
 def find_secrets(docs: DataFrame, scanner: SecretScanner) -> DataFrame:

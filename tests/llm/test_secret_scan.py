@@ -57,7 +57,9 @@ def test_fixed_patterns_are_found_at_their_code_points_and_stay_among_all_spans(
         ("Authorization: Bearer eyJhbGciOi.Jq83Lx", "eyJhbGciOi.Jq83Lx"),
         ("DB_PWD := j!8Tq^w3", "j!8Tq^w3"),
         ("SECRET_KEY = 'u#8!kq0z'", "u#8!kq0z"),
+        ("The wifi password was Summer2024.", "Summer2024"),
         ("The password is incorrect.", None),
+        ("The password is wrong!", None),
         ("pwd: ************", None),
         ("pwd = ${DB_PASSWORD}", None),
         ("pwd: <your-own-here>", None),
