@@ -28,7 +28,7 @@ from emberwatch.llm.compact_windows import band_signatures
 from emberwatch.llm.corpus import DOC_ID, TEXT, WORDS, let, settle, whole_row, with_new_text
 from emberwatch.llm.words import GOLDEN, PUNCTUATION_ATTACHED, Sequences, hash_words, mix, shingles_of
 from emberwatch.operators.joins import Lookup
-from emberwatch.workspace import stage
+from emberwatch.workspace import release, stage
 
 # ``variant``, a hash of the text, tells apart rows that share an id.
 DOCUMENT = ["doc_id", "variant"]
@@ -135,6 +135,7 @@ def _candidates(texts: DataFrame, search: PassageSearch) -> DataFrame:
     repeated = settle(holders.where("is_shared").select("signature"))
     # Nothing after these joins needs a signature's rows together, so adaptive execution splits a crowded one.
     shared = settle(windows.join(repeated, "signature", "left_semi"))
+    release(windows, repeated)
     earliest = settle(shared.groupBy("signature").agg(expr("min(struct(doc_id, variant, pivot)) AS source")))
     window = f"""struct(pivot - extent DIV {search.width} AS first, extent % {search.width} + 1 AS n_passages,
         source.pivot - pivot AS shift, signature % 2 = 0 AS in_first_band)"""
