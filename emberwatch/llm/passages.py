@@ -2,14 +2,14 @@
 
 1. Of documents with equal texts only the first is searched. Compact windows give each of its passages of
    ``min_words`` a signature for each band of min-hashes.
-2. Windows with a signature are joined to the earliest one, a star instead of all pairs however many share it.
-3. Each passage of such a window is compared with its counterpart by exact Jaccard similarity of their shingles.
+2. A window is joined to the first and to the latest earlier one with its signature: two links however many share
+   it, one to the origin of a passage and one that follows it as it drifts from copy to copy.
+3. Each passage of such a window is compared with its counterparts by exact Jaccard similarity of their shingles.
    Only fixed-size tiles of the two texts are moved, so a long or much-quoted document costs no more than another.
-4. Passages that turn out unlike that counterpart are grouped again by their whole content.
+4. Passages that turn out unlike the first counterpart are grouped again by their whole content.
 
-Through the last step no verbatim repeat is ever missed. A near repeat is found if the earliest holder of one of its
-signatures is similar enough: by default 98 % of the time for a lone passage right at the threshold, and more often
-for longer or closer ones.
+Through the last step no verbatim repeat is ever missed. A near repeat is found if one of its counterparts is similar
+enough: by default 98 % of the time for a lone passage right at the threshold, and more often for longer or closer ones.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from emberwatch.llm.compact_windows import band_signatures
 from emberwatch.llm.corpus import DOC_ID, TEXT, WORDS, let, settle, whole_row, with_new_text
 from emberwatch.llm.words import GOLDEN, PUNCTUATION_ATTACHED, Sequences, hash_words, mix, shingles_of
 from emberwatch.operators.joins import Lookup
+from emberwatch.operators.timeline import Total, with_earlier
 from emberwatch.workspace import release, stage
 
 # ``variant``, a hash of the text, tells apart rows that share an id.
@@ -116,7 +117,10 @@ def _with_originals(rows: DataFrame) -> DataFrame:
 
 
 def _candidates(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """For each pair of tiles, the ``windows`` of the one whose signature first occurs in the other."""
+    """For each pair of tiles, the ``windows`` of the one that are linked to the other.
+
+    A passage's main link is that to the earliest holder of its signature in the first band.
+    """
 
     def sign(batch: pa.RecordBatch) -> Iterator[Columns]:
         shingles = search.shingles(batch["text"])
@@ -133,15 +137,18 @@ def _candidates(texts: DataFrame, search: PassageSearch) -> DataFrame:
     windows = stage(map_slices(texts, sign, schema, slice_bytes=SIGNING_SLICE_BYTES))
     holders = windows.groupBy("signature").agg(expr("min(doc_id) < max(doc_id) AS is_shared"))
     repeated = settle(holders.where("is_shared").select("signature"))
-    # Nothing after these joins needs a signature's rows together, so adaptive execution splits a crowded one.
+    # Nothing after this join needs a signature's rows together, so adaptive execution splits a crowded one.
     shared = settle(windows.join(repeated, "signature", "left_semi"))
     release(windows, repeated)
-    earliest = settle(shared.groupBy("signature").agg(expr("min(struct(doc_id, variant, pivot)) AS source")))
+
+    holder = "struct(doc_id, variant, pivot)"
+    partners = {"earliest": Total("min", holder), "latest": Total("max", holder)}
     window = f"""struct(pivot - extent DIV {search.width} AS first, extent % {search.width} + 1 AS n_passages,
-        source.pivot - pivot AS shift, signature % 2 = 0 AS in_first_band)"""
+        source.pivot - pivot AS shift, is_main)"""
     return settle(
-        shared.join(earliest, "signature")
-        .where("doc_id > source.doc_id OR signature % 2 = 0 AND struct(doc_id, variant, pivot) != source")
+        with_earlier(shared, ["signature"], [*DOCUMENT, "pivot", "extent"], partners)
+        .selectExpr("*", "stack(2, earliest, signature % 2 = 0, nullif(latest, earliest), false) AS (source, is_main)")
+        .where(f"doc_id > source.doc_id OR is_main AND {holder} != source")
         .groupBy(
             *DOCUMENT,
             expr(f"pivot DIV {TILE_SHINGLES} AS tile"),
@@ -153,7 +160,7 @@ def _candidates(texts: DataFrame, search: PassageSearch) -> DataFrame:
 
 
 def _compare(candidates: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """Verified stretches, and with a ``content`` hash instead of a source, the first band's failed passages."""
+    """Verified stretches, and with a ``content`` hash instead of a source, the passages whose main link failed."""
     sides = f"inline(array(struct({', '.join(TILE)}), struct({', '.join(f'source_{n} AS {n}' for n in TILE)})))"
     wanted = Lookup(stage(candidates.selectExpr(sides).groupBy(DOCUMENT).agg(expr("collect_set(tile) AS tiles"))))
 
@@ -183,7 +190,7 @@ def _verify(pairs: pa.RecordBatch, search: PassageSearch) -> Iterator[Columns]:
     own_base = own_bounds[:-1] - search.tile_start(pairs["tile"].to_numpy())
     other_base = other_bounds[:-1] - search.tile_start(pairs["source_tile"].to_numpy())
 
-    first, n_passages, shift, in_first_band = (np.asarray(field) for field in pairs["windows"].flatten().flatten())
+    first, n_passages, shift, is_main = (np.asarray(field) for field in pairs["windows"].flatten().flatten())
     window, start = ranges(first, n_passages)
     pair = np.repeat(np.arange(len(pairs)), pairs["windows"].value_lengths())[window]
     there = np.clip(other_base[pair] + start + shift[window], other_bounds[pair], other_bounds[pair + 1] - search.width)
@@ -205,7 +212,7 @@ def _verify(pairs: pa.RecordBatch, search: PassageSearch) -> Iterator[Columns]:
         best = np.maximum.reduceat(similarity[matches], opens)
         yield rows(starts[opens], np.maximum.reduceat(ends, opens), similarity=best, content=pa.nulls(len(opens)))
 
-    failed = np.unique(asked[in_first_band[window] & ~is_match[asked]])
+    failed = np.unique(asked[is_main[window] & ~is_match[asked]])
     content = mix(passages[failed] + np.arange(search.width, dtype=np.uint64) * GOLDEN).sum(axis=1).view(np.int64)
     yield rows(here[failed], here[failed] + search.width, similarity=np.ones(len(failed)), content=content)
 
@@ -233,7 +240,7 @@ def _similarities(own: np.ndarray, other: np.ndarray, search: PassageSearch) ->
 def _matches(compared: DataFrame) -> DataFrame:
     """The verified stretches, and the failed passages that equal an earlier failed one.
 
-    Equal passages have the same counterpart in the first band, so either all of them match it or all meet here.
+    Equal passages have the same main link, so either it holds for all of them or they all meet here.
     """
     failed = compared.where("content IS NOT NULL").drop("source_doc_id")
     holders = failed.groupBy("content").agg(expr("min(doc_id) AS source_doc_id"), expr("max(doc_id) AS last_id"))

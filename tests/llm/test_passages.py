@@ -83,14 +83,16 @@ def test_no_verbatim_repeat_hides_behind_an_earlier_lookalike_and_nothing_unlike
     assert verbatim_words(rows, 14) <= removed_words(documents(spark, rows), search) <= similar
 
 
-def test_lone_passages_right_at_the_threshold_are_nearly_always_found(spark):
+def test_lone_passages_right_at_the_threshold_are_nearly_always_found_even_as_they_drift(spark):
+    # Each copy has one more word changed, so it is just similar enough to the one before and to no other.
     random, rows = Random(9), []
-    for n in range(200):
+    for n in range(100):
         passage = made_up_words(random, 50)
-        edited = [*made_up_words(random, 9), *passage[:25], "edited", *passage[26:], *made_up_words(random, 9)]
-        rows += [(n, " ".join(passage)), (1000 + n, " ".join(edited))]
+        for generation, place in enumerate((10, 20, 30, 40)):
+            passage[place] = "edited"
+            rows.append((1000 * generation + n, " ".join([*made_up_words(random, 9), *passage, f"end{generation}"])))
     found = {doc_id for doc_id, _ in removed_words(documents(spark, rows))}
-    assert min(found) >= 1000 and len(found) >= 190
+    assert min(found) >= 1000 and len(found) >= 0.95 * 300
 
 
 def test_all_verbatim_repeats_of_the_sample_are_found_and_little_else(spark, sample_data):
