@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import inspect
 from random import Random
 
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from emberwatch.llm import jobs
+from emberwatch.llm.__main__ import corpus_jobs, main
+from emberwatch.sources.store import Table
 from emberwatch.workspace import stage
 from tests.llm.support import DOCUMENTS, assert_columns_kept, bag, documents, odd_rows, prose
 from tests.support import arrow_table, values
@@ -20,11 +20,6 @@ SCHEMAS = {
     "benchmark": "item_id BIGINT, text STRING",
     "pages": "page_id BIGINT, url STRING, html STRING",
 }
-JOBS = [
-    function
-    for _, function in inspect.getmembers(jobs, inspect.isfunction)
-    if function.__module__ == jobs.__name__ and "data_dir" in inspect.signature(function).parameters
-]
 
 
 def write_corpus(folder, **tables) -> str:
@@ -60,6 +55,23 @@ def test_each_stage_acts_on_its_own_cases_and_keeps_the_rest(spark, tmp_path):
     assert bag(packed) == bag(corpus_pipeline.pack(spark, docs, data_dir))
 
 
-@pytest.mark.parametrize("job", [*JOBS, corpus_pipeline.run], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [*corpus_jobs().values(), corpus_pipeline.run], ids=lambda job: job.__name__)
 def test_empty_tables_give_empty_results(spark, tmp_path, job):
     assert job(spark, write_corpus(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize("name", ["warc_round_trip", "cross_entropy_scores", "length_bucket_batches"])
+def test_results_survive_the_loss_of_all_shuffle_output(spark_without_broadcasts, sample_data, name):
+    result = corpus_jobs()[name](spark_without_broadcasts, sample_data)
+    before = bag(result)
+    # What the scheduler does when an executor dies.
+    environment = spark_without_broadcasts.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert before and bag(result) == before
+
+
+def test_the_command_line_stores_a_jobs_result_beside_its_files(spark, tmp_path):
+    data_dir = write_corpus(tmp_path, pages=[(1, "http://a.test/", "<p>")])
+    main(["warc_round_trip", "--data", data_dir, "--output", f"{tmp_path}/out"])
+    assert values(Table(spark, f"{tmp_path}/out/result").read(), "page_id", "payload_bytes") == [(1, 3)]
+    assert len(list(tmp_path.glob("out/*/*.warc.gz"))) == 1
