@@ -11,6 +11,7 @@ from emberwatch.operators.forest import ForestSettings, flag_by_forest
 from emberwatch.operators.rules import RULES, Rule, columns_read, run_rules
 from emberwatch.operators.series import count_by_address
 from emberwatch.operators.statistical import detect
+from emberwatch.sources.formats import BUILT_IN_FORMATS
 from emberwatch.sources.parsing import events_of, read_parsed_lines
 from emberwatch.sources.store import publish
 from emberwatch.workspace import checkpoint, output_folder, stage
@@ -53,7 +54,9 @@ def rule_detection_run(
 ) -> DataFrame:
     """Parse all active sources once and list their brute-force logins, port scans and any further findings."""
     rules = [RULES["brute_force"].configured(threshold=failed_login_threshold), RULES["port_scan"], *more_rules]
-    events = events_of(read_parsed_lines(spark, data_dir))
+    # The two built-in rules can find nothing in a format without actions or ports, so its lines need no parsing.
+    formats = {name: known for name, known in BUILT_IN_FORMATS.items() if {"action", "port"} & known.columns.keys()}
+    events = events_of(read_parsed_lines(spark, data_dir, formats=BUILT_IN_FORMATS if more_rules else formats))
     needed = [name for name in columns_read(rules) if name in events.columns]
     return run_rules(stage(events.select(needed)), rules).drop("rule_order")
 

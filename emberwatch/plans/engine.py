@@ -21,7 +21,7 @@ from emberwatch.operators.rules import run_rules
 from emberwatch.operators.series import SERIES_SCHEMA, count_by_address
 from emberwatch.operators.statistical import anomaly_findings
 from emberwatch.plans.detection import store_forest_scores, store_statistical_scores
-from emberwatch.session import concurrently, session_defaults
+from emberwatch.session import concurrently, meanwhile, session_defaults
 from emberwatch.sources.clocks import written_time
 from emberwatch.sources.files import SMALL_FILE_SETTINGS
 from emberwatch.sources.filesystem import exists
@@ -82,34 +82,28 @@ def run_on_lines(lines: DataFrame, sources: DataFrame, config: Config, folder: s
     spark = lines.sparkSession
     parsed = parse_lines(lines, sources, config.formats, written_time(config.default_year))
     parsed = publish(parsed, f"{folder}/parsed", partition_by="log_type", gather=False)
-    events = events_of(parsed)
+    events, alerting = events_of(parsed), config.alerting
 
-    def alert_stage(anomalies: DataFrame | None = None) -> tuple[DataFrame, DataFrame, dict[str, Report]]:
+    with meanwhile(spark, lambda: _anomaly_stage(events, config, folder)) as anomalies:
         findings = run_rules(events, config.rules)
-        if anomalies is not None:
-            after_the_rules = anomalies.withColumn("rule_order", lit(len(config.rules)))
+        if config.statistical and config.statistical.raise_alerts:
+            after_the_rules = anomaly_findings(anomalies.result()[0]).withColumn("rule_order", lit(len(config.rules)))
             findings = findings.unionByName(after_the_rules, allowMissingColumns=True)
-        findings, alerting = publish(findings, f"{folder}/findings"), config.alerting
+        findings = publish(findings, f"{folder}/findings")
         alerts = publish(alerts_of_run(findings, sources, alerting.dedup_window_seconds), f"{folder}/alerts")
-        place = alerting.report_place(folder)
-        return findings, alerts, write_reports(alerts, place, alerting.output_formats, alerting.min_severity_to_report)
-
-    if config.statistical and config.statistical.raise_alerts:
-        statistical, ml = _anomaly_stage(events, config, folder)
-        findings, alerts, reports = alert_stage(anomaly_findings(statistical))
-    else:
-        both = concurrently(spark, lambda: _anomaly_stage(events, config, folder), alert_stage)
-        (statistical, ml), (findings, alerts, reports) = both
-
-    stages = [
-        parsed.selectExpr("source_name", "true AS lines_received", "log_type IS NOT NULL AS events_parsed"),
-        statistical.selectExpr("source_name", "is_anomaly AS statistical_anomalies"),
-        ml.selectExpr("source_name", "is_anomaly AS ml_anomalies"),
-        findings.selectExpr("source_name", "true AS rule_findings"),
-        alerts.selectExpr("source_name", "true AS alerts_kept"),
-    ]
-    metrics = publish(_metrics(route_sources(sources, config.formats), stages), f"{folder}/metrics")
-    return Run(events, rejects_of(parsed), statistical, ml, findings, alerts, reports, metrics)
+
+        wanted = alerting.report_place(folder), alerting.output_formats, alerting.min_severity_to_report
+        with meanwhile(spark, lambda: write_reports(alerts, *wanted)) as reports:
+            statistical, ml = anomalies.result()
+            stages = [
+                parsed.selectExpr("source_name", "true AS lines_received", "log_type IS NOT NULL AS events_parsed"),
+                statistical.selectExpr("source_name", "is_anomaly AS statistical_anomalies"),
+                ml.selectExpr("source_name", "is_anomaly AS ml_anomalies"),
+                findings.selectExpr("source_name", "true AS rule_findings"),
+                alerts.selectExpr("source_name", "true AS alerts_kept"),
+            ]
+            metrics = publish(_metrics(route_sources(sources, config.formats), stages), f"{folder}/metrics")
+    return Run(events, rejects_of(parsed), statistical, ml, findings, alerts, reports.result(), metrics)
 
 
 def engine_run(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from threading import Lock
 from typing import Any
@@ -53,6 +53,13 @@ def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                     spark.conf.unset(name)
 
 
+@contextmanager
+def meanwhile(spark: SparkSession, action: Callable[[], Any]) -> Iterator[Future]:
+    """Run a Spark action beside a block, which can wait for its result at any point."""
+    with ThreadPoolExecutor(1) as pool:
+        yield pool.submit(inheritable_thread_target(spark)(action))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that the tail of one does not leave the cluster idle."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

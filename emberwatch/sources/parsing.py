@@ -66,9 +66,11 @@ def parse_lines(
     return _parse(routed, lines.columns, formats, clock)
 
 
-def read_parsed_lines(spark: SparkSession, data_dir: str, clock: Clock | None = None) -> DataFrame:
+def read_parsed_lines(
+    spark: SparkSession, data_dir: str, clock: Clock | None = None, formats: Formats = BUILT_IN_FORMATS
+) -> DataFrame:
     """``parse_lines`` over the ``log_lines`` and ``log_sources`` tables of a data folder."""
-    return parse_lines(read_lines(spark, data_dir), read_table(spark, data_dir, "log_sources"), clock=clock)
+    return parse_lines(read_lines(spark, data_dir), read_table(spark, data_dir, "log_sources"), formats, clock)
 
 
 def parse_as(
