@@ -88,7 +88,11 @@ def read_log_lines(files: DataFrame) -> DataFrame:
 
 
 def _test(uri: str) -> dict:
-    filesystem, path = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+    try:
+        filesystem, path = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+    except (OSError, pa.ArrowException):
+        # A store that only Spark can reach is read untested, so damage there fails the run instead of going unseen.
+        return {"has_mark": False}
     unpack = UNPACKERS.get(PurePosixPath(path).suffix.lower())
     try:
         with filesystem.open_input_stream(path, compression=None) as stored:
