@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from emberwatch.llm.batches import share
-from emberwatch.llm.corpus import TEXT, whole_row, with_new_text
+from emberwatch.llm.corpus import TEXT, settle, whole_row, with_new_text
 from emberwatch.llm.guess_cost import cheapest_segmentation
 
 SPANS = "ARRAY<STRUCT<kind STRING, start BIGINT, end BIGINT, log10_guesses DOUBLE, patterns ARRAY<STRING>>>"
@@ -52,24 +52,23 @@ COMMON_WORDS = """password 123456 qwerty admin letmein welcome abc123 iloveyou m
     incorrect invalid wrong missing empty expired unknown token key""".split()
 
 
-def learn_word_ranks(docs: DataFrame, dictionary_size: int = 30_000) -> dict[str, int]:
-    """An attacker's dictionary: ``COMMON_WORDS``, then the commonest words over all of ``docs``, ranked from 1.
+def learn_word_ranks(docs: DataFrame, min_share: float = 2e-6) -> dict[str, int]:
+    """An attacker's dictionary: ``COMMON_WORDS``, then the words of all of ``docs`` by how many use them, from rank 1.
 
-    Only free-standing words that ten documents use are taken, so that a secret cannot vouch for itself.
-    Ties go by spelling.
+    A word must stand free in ten documents, so that a secret cannot vouch for itself, and have ``min_share`` of all
+    such uses, so that there are at most 1 / ``min_share``. Ties go by spelling.
     """
-    words = r"array_distinct(split(lower(text), '\\s'))"
-    commonest = (
+    counts = settle(
         docs.selectExpr(TEXT)
-        .selectExpr(f"explode({words}) AS word")
+        .selectExpr(r"explode(array_distinct(split(lower(text), '\\s'))) AS word")
         .where(r"word RLIKE '^\\p{L}{3,24}\\z'")
         .groupBy("word")
-        .count()
-        .where("count >= 10")
-        .orderBy(expr("count").desc(), "word")
-        .limit(dictionary_size)
+        .agg(expr("count(*) AS n"))
+        .where("n >= 10")
     )
-    in_order = dict.fromkeys([*COMMON_WORDS, *(row.word for row in commonest.collect())])
+    total = counts.selectExpr("coalesce(sum(n), 0)").first()[0]
+    commonest = sorted(counts.where(f"n >= {min_share * total}D").selectExpr("-n", "word").collect())
+    in_order = dict.fromkeys([*COMMON_WORDS, *(word for _, word in commonest)])
     return {word: rank for rank, word in enumerate(in_order, start=1)}
 
 
