@@ -24,7 +24,7 @@ def test_a_stopped_replay_is_finished_by_the_next_and_a_further_one_changes_noth
     lines = [(n, source, at(0), line) for n, (source, line) in enumerate(LINES)]
     data_dir, output = write_tables(tmp_path / "data", log_lines=lines, log_sources=sources), f"{tmp_path}/out"
 
-    only_quotes = quarantine_replay(spark, data_dir, output, Widenings(allow_unquoted=True))
+    only_quotes = quarantine_replay(spark, data_dir, output, Widenings(allow_unquoted=True, commas_in_unquoted=False))
     assert values(only_quotes.where("outcome = 'recovered'"), "line_id") == [4]
     with stop_before_writing("quarantine"):
         quarantine_replay(spark, data_dir, output)
