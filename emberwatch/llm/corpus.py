@@ -23,7 +23,10 @@ WORDS = r"array_remove(split(text, '\\s'), '')"
 TOKENS = r"regexp_extract_all(text, '[\\p{L}\\p{N}]++|[^\\s\\p{L}\\p{N}]++', 0)"
 
 SMALL_TABLE_BYTES_PER_CORE = 4 * 2**20
-RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+CORPUS_PASS_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -75,6 +78,6 @@ def let(name: str, value: str, body: str) -> str:
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """Store the result of a corpus-sized shuffle and have Spark free that shuffle's files before the next begins."""
-    with session_defaults(rows.sparkSession, RELEASE_SHUFFLES):
+    """Store the result of a corpus-sized pass. Texts reach Python in small batches, and shuffle files go at once."""
+    with session_defaults(rows.sparkSession, CORPUS_PASS_SETTINGS):
         return stage(rows)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from emberwatch.llm.batches import Columns, bounds_of, map_slices, ranges, share
-from emberwatch.llm.corpus import ROW_KEY, ROW_KEY_COLUMNS, TEXT, keyed_rows
+from emberwatch.llm.corpus import ROW_KEY, ROW_KEY_COLUMNS, TEXT, keyed_rows, settle
 from emberwatch.llm.fingerprints import majority, sliding_majorities
 from emberwatch.llm.words import PUNCTUATION_DROPPED, Sequences, hash_words, shingles_of
 from emberwatch.operators.joins import Lookup
@@ -189,7 +189,7 @@ def _scan(texts: DataFrame, index: BenchmarkIndex) -> DataFrame:
             keys = {name: batch[name].take(rows) for name in ROW_KEY}
             yield {**keys, "content": shared.value.contents[items], **windows}
 
-    matches = stage(map_slices(texts, scan, MATCHES))
+    matches = settle(map_slices(texts, scan, MATCHES))
     shared.destroy()
     return matches
 

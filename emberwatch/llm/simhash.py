@@ -18,7 +18,7 @@ from pyspark.sql.functions import arrow_udf, broadcast, expr
 
 from emberwatch.llm.batches import Columns, bounds_of, map_slices, pack, unpack
 from emberwatch.llm.bk_trees import MAX_NODES, NODE, grow_trees, search_trees
-from emberwatch.llm.corpus import DOC_ID, ROW_KEY, ROW_KEY_COLUMNS, TEXT, keyed_rows
+from emberwatch.llm.corpus import DOC_ID, ROW_KEY, ROW_KEY_COLUMNS, TEXT, keyed_rows, settle
 from emberwatch.llm.fingerprints import simhashes
 from emberwatch.operators.components import connected_components, lowest_reachable
 from emberwatch.operators.joins import Lookup
@@ -105,7 +105,7 @@ def _fingerprinted(docs: DataFrame, settings: SimHash) -> DataFrame:
         return pa.array(simhashes(texts, settings.shingle_words).view(np.int64))
 
     texts = docs.selectExpr(DOC_ID, *ROW_KEY_COLUMNS, TEXT)
-    return stage(texts.select("doc_id", *ROW_KEY, fingerprint("text").alias("fingerprint")))
+    return settle(texts.select("doc_id", *ROW_KEY, fingerprint("text").alias("fingerprint")))
 
 
 def _groups(prints: DataFrame, settings: SimHash) -> Lookup:

@@ -19,9 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from emberwatch.llm.batches import Columns, map_slices, ranges, share
-from emberwatch.llm.corpus import DOC_ID, TEXT
+from emberwatch.llm.corpus import DOC_ID, TEXT, settle
 from emberwatch.llm.transducer import END, LockstepRunner, Transducer, compile_tokenizer
-from emberwatch.workspace import stage
 
 CHUNKS = """row BIGINT, doc_id BIGINT, n_bytes BIGINT, chunk INT, n_chunks INT,
     map ARRAY<STRUCT<state INT, tokens BIGINT>>"""
@@ -54,7 +53,7 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, chunk_bytes: int = 8192)
 
     # Storing the maps fixes the row numbers, whichever attempt of a task made them.
     numbered = docs.selectExpr("monotonically_increasing_id() AS row", DOC_ID, TEXT)
-    chunks = stage(map_slices(numbered, map_chunks, CHUNKS))
+    chunks = settle(map_slices(numbered, map_chunks, CHUNKS))
     scanned = chunks.where("n_chunks = 1").union(_prefix_scan(chunks.where("n_chunks > 1")))
     return scanned.where("chunk = n_chunks - 1").selectExpr("doc_id", "n_bytes", "map[0].tokens AS n_tokens")
 
