@@ -35,6 +35,10 @@ from emberwatch.workspace import release, stage
 DOCUMENT = ["doc_id", "variant"]
 TILE = [*DOCUMENT, "tile"]
 SOURCE_TILE = [f"source_{name}" for name in TILE]
+HOLDER = "struct(doc_id, variant, pivot)"
+
+# These sizes shape the plan and never change a result.
+MAX_HOLDERS_IN_A_TASK = 1024
 TILE_SHINGLES = 256
 SIGNING_SLICE_BYTES = 2**21
 COMPARING_SLICE_BYTES = 2**17
@@ -135,20 +139,12 @@ def _candidates(texts: DataFrame, search: PassageSearch) -> DataFrame:
 
     schema = "signature BIGINT, doc_id BIGINT, variant INT, pivot BIGINT, extent BIGINT"
     windows = stage(map_slices(texts, sign, schema, slice_bytes=SIGNING_SLICE_BYTES))
-    holders = windows.groupBy("signature").agg(expr("min(doc_id) < max(doc_id) AS is_shared"))
-    repeated = settle(holders.where("is_shared").select("signature"))
-    # Nothing after this join needs a signature's rows together, so adaptive execution splits a crowded one.
-    shared = settle(windows.join(repeated, "signature", "left_semi"))
-    release(windows, repeated)
-
-    holder = "struct(doc_id, variant, pivot)"
-    partners = {"earliest": Total("min", holder), "latest": Total("max", holder)}
     window = f"""struct(pivot - extent DIV {search.width} AS first, extent % {search.width} + 1 AS n_passages,
         source.pivot - pivot AS shift, is_main)"""
-    return settle(
-        with_earlier(shared, ["signature"], [*DOCUMENT, "pivot", "extent"], partners)
+    candidates = settle(
+        _with_partners(windows)
         .selectExpr("*", "stack(2, earliest, signature % 2 = 0, nullif(latest, earliest), false) AS (source, is_main)")
-        .where(f"doc_id > source.doc_id OR is_main AND {holder} != source")
+        .where(f"doc_id > source.doc_id OR is_main AND {HOLDER} != source")
         .groupBy(
             *DOCUMENT,
             expr(f"pivot DIV {TILE_SHINGLES} AS tile"),
@@ -157,6 +153,32 @@ def _candidates(texts: DataFrame, search: PassageSearch) -> DataFrame:
         )
         .agg(expr(f"collect_set({window}) AS windows"))
     )
+    release(windows)
+    return candidates
+
+
+def _with_partners(windows: DataFrame) -> DataFrame:
+    """The windows whose signature several documents have, with its ``earliest`` and its ``latest`` holder before them.
+
+    Signatures are counted first. The holders of a crowded one are put in order in slices, never by one task.
+    """
+    repeated = settle(
+        windows.groupBy("signature")
+        .agg(expr("count(*) AS n"), expr("min(doc_id) < max(doc_id) AS is_shared"))
+        .where("is_shared")
+    )
+    crowded, order = Lookup(repeated.where(f"n > {MAX_HOLDERS_IN_A_TASK}").select("signature")), [*DOCUMENT, "pivot"]
+    calm, crowds = (crowded.join_to(windows, ["signature"], how, spread_by=order) for how in ("left_anti", "left_semi"))
+
+    before = f"""OVER (PARTITION BY signature ORDER BY {", ".join(order)}
+                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+    linked = calm.join(repeated.select("signature"), "signature", "left_semi").selectExpr(
+        "*", f"first({HOLDER}) {before} AS earliest", f"last({HOLDER}) {before} AS latest"
+    )
+    if crowded.is_empty:
+        return linked
+    partners = {"earliest": Total("min", HOLDER), "latest": Total("max", HOLDER)}
+    return linked.unionByName(with_earlier(stage(crowds), ["signature"], [*order, "extent"], partners))
 
 
 def _compare(candidates: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
