@@ -26,6 +26,7 @@ from emberwatch.operators.joins import Lookup
 from emberwatch.workspace import stage
 
 N_BLOCKS, BLOCK_VALUES = 4, 2**16
+BLOCK_BITS = np.array([1, 2, 4, 8], np.uint8)
 # Windows are fingerprinted so many at a time that their vote counts stay in the processor's cache.
 WINDOWS_AT_ONCE = 2**15
 MATCHES = "key_id BIGINT, key_hash BIGINT, content BIGINT, start_word BIGINT, end_word BIGINT, similarity DOUBLE"
@@ -63,21 +64,24 @@ class HammingIndex:
     def __init__(self, fingerprints: np.ndarray, search: LeakSearch):
         self.fingerprints, self.radius = fingerprints, search.radius
         # A key is a block's number and a value within that block's tolerance of a stored fingerprint's.
-        by_block = zip(range(N_BLOCKS), _blocks(fingerprints), search.block_errors())
+        by_block = zip(range(N_BLOCKS), _blocks(fingerprints).T, search.block_errors())
         keys = np.hstack([block * BLOCK_VALUES + (values[:, None] ^ errors) for block, values, errors in by_block])
         self.owners = np.argsort(keys, axis=None) // keys.shape[1]
         self.keys, self.n_owners = np.unique(keys, return_counts=True)
         self.first_owner = bounds_of(self.n_owners)
+        # For each value, a bit for every block in which it is a key. This small table turns away nearly all probes.
+        self.blocks_with = np.zeros(BLOCK_VALUES, np.uint8)
+        np.bitwise_or.at(self.blocks_with, self.keys % BLOCK_VALUES, BLOCK_BITS[self.keys // BLOCK_VALUES])
 
     def near(self, probes: np.ndarray) -> set[tuple[int, int]]:
         """The places of a probe and a stored fingerprint, for each match."""
-        is_key = np.zeros((N_BLOCKS, BLOCK_VALUES), bool)
-        is_key.put(self.keys, True)
-        blocks, is_hit = _blocks(probes), np.empty((N_BLOCKS, len(probes)), bool)
-        for block in range(N_BLOCKS):
-            is_key[block].take(blocks[block], out=is_hit[block], mode="clip")
-        block, probe = np.divmod(np.flatnonzero(is_hit), len(probes))
-        key = np.searchsorted(self.keys, block * BLOCK_VALUES + blocks[block, probe])
+        blocks = _blocks(probes)
+        flags = self.blocks_with.take(blocks.ravel(), mode="wrap")
+        hits = flags.view(np.uint32) & BLOCK_BITS.view(np.uint32)[0]
+        passed = np.flatnonzero(hits != 0)
+        which, block = np.divmod(np.flatnonzero(hits[passed].view(np.uint8) != 0), N_BLOCKS)
+        probe = passed[which]
+        key = np.searchsorted(self.keys, block * BLOCK_VALUES + blocks[probe, block])
         hit, entry = ranges(self.first_owner[key], self.n_owners[key])
         probe, stored = probe[hit], self.owners[entry]
         is_near = np.bitwise_count(probes[probe] ^ self.fingerprints[stored]) <= self.radius
@@ -195,7 +199,7 @@ def _scan(texts: DataFrame, index: BenchmarkIndex) -> DataFrame:
 
 
 def _blocks(fingerprints: np.ndarray) -> np.ndarray:
-    return fingerprints.view(np.uint16).reshape(-1, N_BLOCKS).T
+    return fingerprints.view(np.uint16).reshape(-1, N_BLOCKS)
 
 
 def _weights(shingles: Sequences, start: int, end: int) -> Counter[int]:
