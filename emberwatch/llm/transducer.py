@@ -17,6 +17,7 @@ import json
 import re
 import unicodedata
 from collections.abc import Callable
+from functools import partial
 from itertools import pairwise, repeat
 from os.path import commonprefix
 
@@ -48,7 +49,7 @@ PLAIN_NORMALIZERS = [
 class Memo(dict):
     """A function's results by argument, computed on first use and forgotten all at once when there are too many."""
 
-    def __init__(self, compute: Callable, limit: int):
+    def __init__(self, compute: Callable, limit: int = 40_000):
         super().__init__()
         self.compute, self.limit = compute, limit
 
@@ -68,13 +69,12 @@ class Transducer:
         def spelled(symbol: str) -> bytes:
             return _bytes_of(symbol.removesuffix(word_end)) + END * symbol.endswith(word_end)
 
-        self.ranks = {(spelled(left), spelled(right)): rank for rank, (left, right) in enumerate(merges)}
-        tokens = [left + right for left, right in self.ranks]
-        self.token_starts = {token[:length] for token in tokens for length in range(2, len(token) + 1)}
+        ranks = {(spelled(left), spelled(right)): rank for rank, (left, right) in enumerate(merges)}
+        tokens = [left + right for left, right in ranks]
+        token_starts = {token[:length] for token in tokens for length in range(2, len(token) + 1)}
         self.longest_token = max(map(len, tokens), default=1)
         # A transition's key is its state followed by its byte.
-        self.transitions = Memo(self._compile, 100_000)
-        self.encodings = Memo(self._encode, 100_000)
+        self.transitions = Memo(partial(_transition, token_starts, Memo(partial(_encode, ranks))))
 
     def run(self, state: bytes, stream: bytes) -> tuple[bytes, int]:
         """The state after reading ``stream``, and the tokens emitted on the way."""
@@ -93,28 +93,6 @@ class Transducer:
             runs = [(onward[state][0], total + onward[state][1]) for state, total in runs]
         return runs
 
-    def _compile(self, pending: bytes) -> tuple[bytes, int]:
-        if pending.endswith(END):
-            return START, len(self._encode(pending)) if pending != END else 0
-        if len(pending) == 1 or pending in self.token_starts:
-            return pending, 0
-        last = len(pending) - 1
-        beginnings = [pending[:place] for place in range(1, last) if pending[place:] in self.token_starts]
-        final = commonprefix([self.encodings[beginning] for beginning in (*beginnings, pending[:last])])
-        return pending[sum(final) :], len(final)
-
-    def _encode(self, word: bytes) -> tuple[int, ...]:
-        """The lengths of the tokens left by merging the best-ranked pair, the leftmost first, until none is left."""
-        symbols = [word[place : place + 1] for place in range(len(word))]
-        if symbols[-1] == END:
-            symbols[-2:] = [word[-2:]]
-        while ranks := list(map(self.ranks.get, pairwise(symbols), repeat(NO_MERGE))):
-            if (best := min(ranks)) == NO_MERGE:
-                break
-            place = ranks.index(best)
-            symbols[place : place + 2] = [symbols[place] + symbols[place + 1]]
-        return tuple(map(len, symbols))
-
 
 class LockstepRunner:
     """Runs a transducer over many words at once, a byte of each per step, since every word begins in ``START``.
@@ -123,7 +101,7 @@ class LockstepRunner:
     taken, each in one integer: 32 bits for that pair, 24 for the next state and 8 for the emitted tokens.
     """
 
-    TABLE_BITS, MAX_STATES, MAX_WORD_BYTES, WORDS_AT_ONCE = 22, 2**19, 64, 2**16
+    TABLE_BITS, MAX_STATES, MAX_WORD_BYTES, WORDS_AT_ONCE = 21, 2**19, 64, 2**16
 
     def __init__(self, transducer: Transducer):
         self.transducer = transducer
@@ -220,5 +198,29 @@ def compile_tokenizer(tokenizer_json: str) -> tuple[WordSplitter, Transducer]:
     return WordSplitter(definition), Transducer(merges, model["end_of_word_suffix"])
 
 
+def _transition(token_starts: set[bytes], encodings: Memo, pending: bytes) -> tuple[bytes, int]:
+    """What stays open of the pending bytes, the newest included, and how many tokens become final."""
+    if pending.endswith(END):
+        return START, len(encodings.compute(pending)) if pending != END else 0
+    if len(pending) == 1 or pending in token_starts:
+        return pending, 0
+    last = len(pending) - 1
+    beginnings = [pending[:place] for place in range(1, last) if pending[place:] in token_starts]
+    final = commonprefix([encodings[beginning] for beginning in (*beginnings, pending[:last])])
+    return pending[sum(final) :], len(final)
+
+def _encode(ranks: dict[tuple[bytes, bytes], int], word: bytes) -> tuple[int, ...]:
+    """The lengths of the tokens left by merging the best-ranked pair, the leftmost first, until none is left."""
+    symbols = [word[place : place + 1] for place in range(len(word))]
+    if symbols[-1] == END:
+        symbols[-2:] = [word[-2:]]
+    while options := list(map(ranks.get, pairwise(symbols), repeat(NO_MERGE))):
+        if (best := min(options)) == NO_MERGE:
+            break
+        place = options.index(best)
+        symbols[place : place + 2] = [symbols[place] + symbols[place + 1]]
+    return tuple(map(len, symbols))
+
+
 def _bytes_of(spelling: str) -> bytes:
     return spelling.translate(HIDDEN_BYTES).encode("latin-1")
