@@ -2,7 +2,8 @@
 
 Every window of a document that is as long as some item gets a SimHash fingerprint. A multi-index over the items'
 fingerprints (Norouzi, Punjani and Fleet, 2012) returns all items of that length within a Hamming radius, and
-exact weighted Jaccard similarity decides. Documents are only scanned, never shuffled.
+exact weighted Jaccard similarity decides. A document is judged in the task that reads it, so nothing is joined or
+shuffled however many documents leak.
 """
 
 from __future__ import annotations
@@ -10,26 +11,29 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
-
-from emberwatch.llm.batches import Columns, bounds_of, map_slices, ranges, share
-from emberwatch.llm.corpus import ROW_KEY, ROW_KEY_COLUMNS, TEXT, keyed_rows, settle
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
+from pyspark.sql.functions import arrow_udf, concat, expr
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, StructField, StructType
+
+from emberwatch.llm.batches import SLICE_BYTES, bounds_of, ranges, share, slices
+from emberwatch.llm.corpus import TEXT, settle, whole_row
 from emberwatch.llm.fingerprints import majority, sliding_majorities
 from emberwatch.llm.words import PUNCTUATION_DROPPED, Sequences, hash_words, shingles_of
-from emberwatch.operators.joins import Lookup
-from emberwatch.workspace import stage
+from emberwatch.workspace import release, stage
 
 N_BLOCKS, BLOCK_VALUES = 4, 2**16
 BLOCK_BITS = np.array([1, 2, 4, 8], np.uint8)
 # Windows are fingerprinted so many at a time that their vote counts stay in the processor's cache.
 WINDOWS_AT_ONCE = 2**15
-MATCHES = "key_id BIGINT, key_hash BIGINT, content BIGINT, start_word BIGINT, end_word BIGINT, similarity DOUBLE"
+WINDOW = "start_word BIGINT, end_word BIGINT, similarity DOUBLE"
+# The most that an entry of a ``HammingIndex`` takes: a key, where its owners begin, and an owner.
+ENTRY_BYTES = 12
 
 
 @dataclass(frozen=True)
@@ -44,6 +48,10 @@ class LeakSearch:
     min_similarity: float = 0.8
     index_bytes: int = 64 * 2**20
 
+    def __post_init__(self) -> None:
+        if min(self.shingle_words, self.index_bytes, self.radius + 1) < 1 or not 0 < self.min_similarity <= 1:
+            raise ValueError(f"A search needs a word, an index, a radius from 0 and a similarity in (0, 1]: {self}")
+
     def shingles(self, texts: pa.Array) -> Sequences:
         """Shingles of the runs of letters and digits, so that case, punctuation and spacing hide nothing."""
         plain = pc.replace_substring_regex(texts, r"[^\pL\pN\pM\x09-\x7e]", " ")
@@ -66,9 +74,9 @@ class HammingIndex:
         # A key is a block's number and a value within that block's tolerance of a stored fingerprint's.
         by_block = zip(range(N_BLOCKS), _blocks(fingerprints).T, search.block_errors())
         keys = np.hstack([block * BLOCK_VALUES + (values[:, None] ^ errors) for block, values, errors in by_block])
-        self.owners = np.argsort(keys, axis=None) // keys.shape[1]
-        self.keys, self.n_owners = np.unique(keys, return_counts=True)
-        self.first_owner = bounds_of(self.n_owners)
+        self.owners = (np.argsort(keys, axis=None) // keys.shape[1]).astype(np.int32)
+        self.keys, n_owners = np.unique(keys.astype(np.int32), return_counts=True)
+        self.first_owner = bounds_of(n_owners).astype(np.int32)
         # For each value, a bit for every block in which it is a key. This small table turns away nearly all probes.
         self.blocks_with = np.zeros(BLOCK_VALUES, np.uint8)
         np.bitwise_or.at(self.blocks_with, self.keys % BLOCK_VALUES, BLOCK_BITS[self.keys // BLOCK_VALUES])
@@ -81,20 +89,22 @@ class HammingIndex:
         passed = np.flatnonzero(hits != 0)
         which, block = np.divmod(np.flatnonzero(hits[passed].view(np.uint8) != 0), N_BLOCKS)
         probe = passed[which]
-        key = np.searchsorted(self.keys, block * BLOCK_VALUES + blocks[probe, block])
-        hit, entry = ranges(self.first_owner[key], self.n_owners[key])
+        key = np.searchsorted(self.keys, (block * BLOCK_VALUES + blocks[probe, block]).astype(np.int32))
+        first = self.first_owner[key]
+        hit, entry = ranges(first, self.first_owner[key + 1] - first)
         probe, stored = probe[hit], self.owners[entry]
         is_near = np.bitwise_count(probes[probe] ^ self.fingerprints[stored]) <= self.radius
         return set(zip(probe[is_near].tolist(), stored[is_near].tolist()))
 
 
 class BenchmarkIndex:
-    """Distinct item texts, with a ``HammingIndex`` for each number of shingles among them."""
+    """Distinct item texts and the ids of each, with a ``HammingIndex`` for each number of shingles among them."""
 
     def __init__(self, items: pa.Table, search: LeakSearch):
         self.search = search
-        self.contents = items["content"].to_numpy()
-        self.items = search.shingles(items["text"].combine_chunks())
+        by_text = items.group_by("text").aggregate([("item_id", "list")])
+        self.item_ids = by_text["item_id_list"].to_pylist()
+        self.items = search.shingles(by_text["text"].combine_chunks())
         self.by_width = {}
         widths = np.diff(self.items.bounds)
         for width in np.unique(widths[widths > 0]).tolist():
@@ -102,7 +112,14 @@ class BenchmarkIndex:
             prints = [majority(self.items.hashes[start : start + width]) for start in self.items.bounds[members]]
             self.by_width[width] = members, HammingIndex(np.array(prints, np.uint64), search)
 
-    def best_matches(self, texts: pa.Array) -> dict[tuple[int, int], tuple[float, int, int]]:
+    def leaks_in(self, texts: pa.Array) -> list[list[tuple]]:
+        """For each text, the id and the ``WINDOW`` of every item that it contains."""
+        leaks = [[] for _ in range(len(texts))]
+        for (row, item), (similarity, start, end) in self._best_matches(texts).items():
+            leaks[row] += [(item_id, start, end, similarity) for item_id in self.item_ids[item]]
+        return leaks
+
+    def _best_matches(self, texts: pa.Array) -> dict[tuple[int, int], tuple[float, int, int]]:
         """By text and item, the similarity, first word and end of the best window; the earliest among equals."""
         shingles, best = self.search.shingles(texts), {}
         for row, item, start, end in sorted(self._candidates(shingles)):
@@ -148,54 +165,53 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
     Texts and items that are null or shorter than a shingle match nothing. Rows with null or repeated ids are judged
     by their own texts. A repeated item is listed once, and items with equal texts each under their own id.
     """
-    items = _items(benchmark)
-    names = Lookup(stage(items.select("content", "item_id").distinct()))
-    leaks = names.join_to(_matches(docs, items, search), ["content"], spread_by=list(ROW_KEY))
-    listed = expr("sort_array(collect_set(struct(item_id, start_word, end_word, similarity))) AS leaks")
-    by_row = Lookup(stage(leaks.groupBy(*ROW_KEY).agg(listed)))
-    joined = by_row.join_to(docs.selectExpr("doc_id", *ROW_KEY_COLUMNS), list(ROW_KEY), "left", spread_by=list(ROW_KEY))
-    return joined.selectExpr(
-        "doc_id",
-        "leaks IS NOT NULL AS contaminated",
-        "bigint(coalesce(array_size(leaks), 0)) AS n_items",
-        "coalesce(leaks, array()) AS leaks",
+    return _with_leaks(docs, expr("doc_id"), benchmark, search).selectExpr(
+        "doc_id", "size(leaks) > 0 AS contaminated", "bigint(size(leaks)) AS n_items", "sort_array(leaks) AS leaks"
     )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
     """The rows in which ``find_leaks`` finds nothing, with all their columns."""
-    leaking = Lookup(stage(_matches(docs, _items(benchmark), search).select(*ROW_KEY).distinct()))
-    return leaking.join_to(keyed_rows(docs), list(ROW_KEY), "left_anti", spread_by=list(ROW_KEY)).select("row.*")
-
-
-def _items(benchmark: DataFrame) -> DataFrame:
-    return benchmark.selectExpr("item_id", TEXT).withColumn("content", expr("xxhash64(text)"))
+    return _with_leaks(docs, whole_row(), benchmark, search).where("size(leaks) = 0").select("row.*")
 
 
-def _matches(docs: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
-    """``MATCHES`` of all documents, one pass for each share of the benchmark that is small enough to broadcast."""
-    distinct = stage(items.select("content", "text").distinct())
-    entry_bytes = 32 * sum(map(len, search.block_errors()))
-    size = distinct.selectExpr(f"coalesce(sum({entry_bytes} + 8L * octet_length(text)), 0)").first()[0]
-    n_passes = size // search.index_bytes + 1
-    texts = docs.selectExpr(*ROW_KEY_COLUMNS, TEXT)
-    shares = (distinct.where(f"pmod(content, {n_passes}) = {number}").toArrow() for number in range(n_passes))
-    return reduce(DataFrame.union, (_scan(texts, BenchmarkIndex(part, search)) for part in shares))
+def _with_leaks(docs: DataFrame, carried: Column, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
+    """The ``carried`` column, ``text`` and ``leaks`` of every row.
 
-
-def _scan(texts: DataFrame, index: BenchmarkIndex) -> DataFrame:
-    shared = share(texts.sparkSession, index)
-
-    def scan(batch: pa.RecordBatch) -> Iterator[Columns]:
-        if best := shared.value.best_matches(batch["text"]):
-            rows, items = np.array(list(best)).T
-            windows = dict(zip(("similarity", "start_word", "end_word"), zip(*best.values())))
-            keys = {name: batch[name].take(rows) for name in ROW_KEY}
-            yield {**keys, "content": shared.value.contents[items], **windows}
-
-    matches = settle(map_slices(texts, scan, MATCHES))
-    shared.destroy()
-    return matches
+    Rows are stored between the passes of a large benchmark, so that a task never holds more than one index.
+    """
+    item_id = StructField("item_id", benchmark.schema["item_id"].dataType)
+    layout = ArrayType(StructType([item_id, *StructType.fromDDL(WINDOW)]))
+    rows = docs.select(carried, expr(TEXT), expr("array()").cast(layout).alias("leaks"))
+    shares = _shares(benchmark, search)
+    for items in shares:
+        index = share(docs.sparkSession, BenchmarkIndex(items.toArrow(), search))
+        earlier, rows = rows, rows.withColumn("leaks", concat("leaks", _leaks(index, layout)))
+        if items is not shares[-1]:
+            rows = settle(rows)
+            release(earlier)
+            index.destroy()
+    return rows
+
+
+def _shares(benchmark: DataFrame, search: LeakSearch) -> list[DataFrame]:
+    """The distinct items, dealt into so many parts that the index of each is small enough to broadcast."""
+    items = stage(benchmark.selectExpr("item_id", TEXT).distinct())
+    item_bytes = ENTRY_BYTES * sum(map(len, search.block_errors()))
+    size = items.selectExpr(f"coalesce(sum({item_bytes} + 8L * octet_length(text)), 0)").first()[0]
+    n_shares = size // search.index_bytes + 1
+    return [items.where(f"pmod(xxhash64(item_id, text), {n_shares}) = {number}") for number in range(n_shares)]
+
+
+def _leaks(index: Broadcast, layout: ArrayType) -> Column:
+    arrow_layout = to_arrow_type(layout)
+
+    @arrow_udf(layout)
+    def leaks(texts: pa.Array) -> pa.Array:
+        parts = slices(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
+        return pa.array([found for part in parts for found in index.value.leaks_in(texts[part])], arrow_layout)
+
+    return leaks("text")
 
 
 def _blocks(fingerprints: np.ndarray) -> np.ndarray:

@@ -94,6 +94,27 @@ def test_items_are_found_in_any_dress_and_place_and_odd_rows_are_kept(request, s
     assert drop_contaminated(docs, benchmark.limit(0)).count() == len(leaking + clean)
 
 
+@pytest.mark.parametrize("operator", [find_leaks, drop_contaminated])
+def test_documents_are_read_and_searched_once_and_never_shuffled(spark_without_broadcasts, sample_data, operator):
+    tables = (read_table(spark_without_broadcasts, sample_data, name) for name in ("documents", "benchmark"))
+    plan = operator(*tables)._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("FileScan"), plan.count("ArrowEvalPython"), plan.count("Exchange")) == (1, 1, 0)
+    assert len(set(re.findall(r"pythonUDF\d+#\d+", plan))) == 1
+
+
+def test_items_keep_ids_of_any_type_also_when_a_third_of_them_share_a_text(spark):
+    random = Random(13)
+    texts = [" ".join(made_up_words(random, 20)) for _ in range(300)]
+    items = [(f"quiz/{n:03}", texts[n if n % 3 else 0]) for n in range(300)]
+    found = find_leaks(documents(spark, enumerate(texts[:4])), frame(spark, "item_id STRING, text STRING", items))
+    assert values(found, "doc_id", "leaks.item_id") == [
+        (0, [name for name, _ in items[::3]]),
+        (1, ["quiz/001"]),
+        (2, ["quiz/002"]),
+        (3, []),
+    ]
+
+
 def test_exactly_the_sample_documents_that_quote_an_item_are_flagged(spark, sample_data):
     def plain(table: str, key: str) -> list[tuple]:
         rows = read_table(spark, sample_data, table).select(key, "text").collect()
