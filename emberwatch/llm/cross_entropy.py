@@ -194,7 +194,9 @@ def _gains(counts: DataFrame, reserved: np.ndarray, unigram: np.ndarray, discoun
         for batch in batches:
             context, word = np.divmod(batch["bigram"].to_numpy(), by_word.shape[1])
             seen = np.maximum(np.stack([batch[model].to_numpy() for model in MODELS]) - discount, 0)
-            gains = _log_units(1 + seen / (by_context[:, context] * by_word[:, word]))
+            backed_off = by_context[:, context] * by_word[:, word]
+            # A model that never saw the context has reserved nothing for it, and gains nothing.
+            gains = _log_units(1 + np.divide(seen, backed_off, out=np.zeros_like(backed_off), where=seen > 0))
             yield pa.record_batch({"bigram": batch["bigram"], "n": batch["background"], **dict(zip(MODELS, gains))})
 
     return stage(counts.mapInArrow(compute, "bigram BIGINT, n BIGINT, target BIGINT, background BIGINT"))
