@@ -47,10 +47,16 @@ def trusted_ids(labels: DataFrame) -> DataFrame:
 
 
 def mark_trusted(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """``text`` and ``is_trusted`` for every row of ``docs``. Null and repeated ids in ``trusted`` change nothing."""
-    marks = Lookup(stage(trusted.selectExpr(DOC_ID, "true AS is_trusted").distinct()))
-    marked = marks.join_to(docs.selectExpr(DOC_ID, TEXT), ["doc_id"], "left", spread_by=["text"])
-    return marked.selectExpr("text", "is_trusted IS NOT NULL AS is_trusted")
+    """``text`` and ``is_trusted`` for every row of ``docs``. Null and repeated ids in ``trusted`` change nothing.
+
+    Trusted ids travel as bitmaps of 64 neighbours. Where ids are consecutive, up to 64 times as many fit a broadcast,
+    which spares the texts a shuffle.
+    """
+    block, bit = "shiftright(doc_id, 6) AS block", "int(doc_id & 63)"
+    bitmaps = trusted.selectExpr(DOC_ID).groupBy(expr(block)).agg(expr(f"bit_or(shiftleft(1L, {bit})) AS bitmap"))
+    texts = docs.selectExpr(DOC_ID, TEXT).selectExpr("*", block)
+    marked = Lookup(stage(bitmaps)).join_to(texts, ["block"], "left", spread_by=["text"])
+    return marked.selectExpr("text", f"bit_get(bitmap, {bit}) <=> 1 AS is_trusted")
 
 
 def whole_row() -> Column:
