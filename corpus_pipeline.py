@@ -15,6 +15,7 @@ from emberwatch.llm.quality_rules import fit_log_ratios, keep_quality
 from emberwatch.llm.secret_scan import SecretScanner, learn_word_ranks, redact_secrets
 from emberwatch.llm.simhash import SimHash, drop_near_duplicates
 from emberwatch.llm.token_counts import count_tokens
+from emberwatch.workspace import release
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +53,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder as Parquet and read again."""
+    """Apply the stages to ``documents``. Each result is written to the shared folder as Parquet and read again.
+
+    A stage's copy of the corpus is freed once the next is written, so no more than two are ever stored.
+    """
     docs = read_texts(spark, sf_dir)
     for _, apply_stage in STAGES:
-        docs = settle(apply_stage(spark, docs, sf_dir))
+        earlier, docs = docs, settle(apply_stage(spark, docs, sf_dir))
+        release(earlier)
     return docs

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from random import Random
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -55,6 +57,18 @@ def test_each_stage_acts_on_its_own_cases_and_keeps_the_rest(spark, tmp_path):
     assert bag(packed) == bag(corpus_pipeline.pack(spark, docs, data_dir))
 
 
+def test_a_run_leaves_its_input_and_its_result_but_no_copies_in_between(spark, tmp_path, monkeypatch):
+    rows, files_read = [(1, "one"), (2, "two")], []
+
+    def keep_all(_spark, docs, _data_dir):
+        files_read.append([Path(urlparse(name).path) for name in docs.inputFiles()])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("keep_all", keep_all)] * 3)
+    assert bag(corpus_pipeline.run(spark, write_corpus(tmp_path, documents=rows))) == rows
+    assert [{path.exists() for path in paths} for paths in files_read] == [{True}, {False}, {False}]
+
+
 @pytest.mark.parametrize("job", [*corpus_jobs().values(), corpus_pipeline.run], ids=lambda job: job.__name__)
 def test_empty_tables_give_empty_results(spark, tmp_path, job):
     assert job(spark, write_corpus(tmp_path)).collect() == []
