@@ -209,6 +209,7 @@ def _transition(token_starts: set[bytes], encodings: Memo, pending: bytes) -> tu
     final = commonprefix([encodings[beginning] for beginning in (*beginnings, pending[:last])])
     return pending[sum(final) :], len(final)
 
+
 def _encode(ranks: dict[tuple[bytes, bytes], int], word: bytes) -> tuple[int, ...]:
     """The lengths of the tokens left by merging the best-ranked pair, the leftmost first, until none is left."""
     symbols = [word[place : place + 1] for place in range(len(word))]
