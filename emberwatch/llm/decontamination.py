@@ -1,9 +1,11 @@
 """Finding benchmark items inside documents, so that a model is not trained on its own test.
 
-Every window of a document that is as long as some item gets a SimHash fingerprint. A multi-index over the items'
-fingerprints (Norouzi, Punjani and Fleet, 2012) returns all items of that length within a Hamming radius, and
-exact weighted Jaccard similarity decides. A document is judged in the task that reads it, so nothing is joined or
-shuffled however many documents leak.
+A window of a document leaks an item of its length if their exact weighted Jaccard similarity is high enough. Such a
+window holds one of the item's rarest shingles, so an index of those finds every leak. A document is judged in the
+task that reads it, so nothing is joined or shuffled however many documents leak.
+
+A search may also ask for close SimHash fingerprints. Then a multi-index over the items' fingerprints (Norouzi,
+Punjani and Fleet, 2012) returns the items within a Hamming radius of each window.
 """
 
 from __future__ import annotations
@@ -11,8 +13,10 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -33,23 +37,25 @@ BLOCK_BITS = np.array([1, 2, 4, 8], np.uint8)
 WINDOWS_AT_ONCE = 2**15
 WINDOW = "start_word BIGINT, end_word BIGINT, similarity DOUBLE"
 # The most that an entry of a ``HammingIndex`` takes: a key, where its owners begin, and an owner.
+# One of a ``RareShingleIndex`` takes twice that, and stands for at least two bytes of text.
 ENTRY_BYTES = 12
 
 
 @dataclass(frozen=True)
 class LeakSearch:
-    """A window leaks an item if their fingerprints are within ``radius`` bits and they reach ``min_similarity``.
+    """A window leaks an item if they reach ``min_similarity``.
 
+    Given a ``radius``, their fingerprints must also be within so many bits, which leaves out some similar windows.
     A benchmark whose index would take more than about ``index_bytes`` is searched in several passes.
     """
 
     shingle_words: int = 5
-    radius: int = 11
+    radius: int | None = None
     min_similarity: float = 0.8
     index_bytes: int = 64 * 2**20
 
     def __post_init__(self) -> None:
-        if min(self.shingle_words, self.index_bytes, self.radius + 1) < 1 or not 0 < self.min_similarity <= 1:
+        if min(self.shingle_words, self.index_bytes, (self.radius or 0) + 1) < 1 or not 0 < self.min_similarity <= 1:
             raise ValueError(f"A search needs a word, an index, a radius from 0 and a similarity in (0, 1]: {self}")
 
     def shingles(self, texts: pa.Array) -> Sequences:
@@ -97,14 +103,61 @@ class HammingIndex:
         return set(zip(probe[is_near].tolist(), stored[is_near].tolist()))
 
 
+class RareShingleIndex:
+    """Finds every window that can reach ``min_similarity`` with an item.
+
+    Each item is filed under its rarest shingles, so many that the others together weigh too little for a match.
+    """
+
+    def __init__(self, items: Sequences, min_similarity: float):
+        self.items, self.min_similarity = items, min_similarity
+        item = items.text_of(np.arange(len(items.hashes)))
+        _, shingle, n_holders = np.unique(items.hashes, return_inverse=True, return_counts=True)
+        order = np.lexsort((-items.n_bytes, n_holders[shingle], item))
+        before = bounds_of(items.n_bytes[order])
+        self.weights = np.diff(before[items.bounds])
+        filed = order[(before[items.bounds[item + 1]] - before[:-1]) / self.weights[item] >= min_similarity]
+        keys, n_owners = np.unique(items.hashes[filed], return_counts=True)
+        self.keys, self.first_owner = pd.Index(keys), bounds_of(n_owners)
+        self.owners = item[filed[np.argsort(items.hashes[filed])]]
+
+    def candidates(self, shingles: Sequences) -> Iterator[tuple[int, int, int, int]]:
+        """The text, item, start and end of each such window. A text shorter than an item is one window as a whole."""
+        keys = self.keys.get_indexer(shingles.hashes)
+        hits = np.flatnonzero(keys >= 0)
+        rows, firsts = np.unique(shingles.text_of(hits), return_index=True)
+        for row, (first, end) in zip(rows.tolist(), pairwise([*firsts, len(hits)])):
+            reach = {}
+            for hit in hits[first:end].tolist():
+                for item in self.owners[slice(*self.first_owner[keys[hit] : keys[hit] + 2])].tolist():
+                    reach.setdefault(item, [hit, hit])[1] = hit
+            for item, (first_hit, last_hit) in reach.items():
+                yield from self._around(shingles, row, item, first_hit, last_hit)
+
+    def _around(self, shingles: Sequences, row: int, item: int, first_hit: int, last_hit: int) -> Iterator[tuple]:
+        wanted, weight = self.items.hashes[slice(*self.items.bounds[item : item + 2])], self.weights[item]
+        low, high = shingles.bounds[row : row + 2].tolist()
+        width = min(len(wanted), high - low)
+        low, high = max(low, first_hit - width + 1), min(high, last_hit + width)
+        n_bytes = shingles.n_bytes[low:high]
+        total, held = bounds_of(n_bytes), bounds_of(n_bytes * np.isin(shingles.hashes[low:high], wanted))
+        # An upper bound: a shingle counts however often the window repeats it.
+        common = np.minimum(held[width:] - held[:-width], weight)
+        is_close = common / (total[width:] - total[:-width] + weight - common) >= self.min_similarity
+        return ((row, item, start, start + width) for start in (low + np.flatnonzero(is_close)).tolist())
+
+
 class BenchmarkIndex:
-    """Distinct item texts and the ids of each, with a ``HammingIndex`` for each number of shingles among them."""
+    """Distinct item texts and the ids of each, indexed by rare shingles or, given a radius, by fingerprint."""
 
     def __init__(self, items: pa.Table, search: LeakSearch):
         self.search = search
         by_text = items.group_by("text").aggregate([("item_id", "list")])
         self.item_ids = by_text["item_id_list"].to_pylist()
         self.items = search.shingles(by_text["text"].combine_chunks())
+        if search.radius is None:
+            self.by_shingle = RareShingleIndex(self.items, search.min_similarity)
+            return
         self.by_width = {}
         widths = np.diff(self.items.bounds)
         for width in np.unique(widths[widths > 0]).tolist():
@@ -122,7 +175,8 @@ class BenchmarkIndex:
     def _best_matches(self, texts: pa.Array) -> dict[tuple[int, int], tuple[float, int, int]]:
         """By text and item, the similarity, first word and end of the best window; the earliest among equals."""
         shingles, best = self.search.shingles(texts), {}
-        for row, item, start, end in sorted(self._candidates(shingles)):
+        candidates = self.by_shingle.candidates if self.search.radius is None else self._within_radius
+        for row, item, start, end in sorted(candidates(shingles)):
             similarity = _weighted_jaccard(
                 _weights(shingles, start, end), _weights(self.items, *self.items.bounds[item : item + 2])
             )
@@ -131,7 +185,7 @@ class BenchmarkIndex:
                 best[row, item] = similarity, start - origin, end - origin + self.search.shingle_words - 1
         return best
 
-    def _candidates(self, shingles: Sequences) -> Iterator[tuple[int, int, int, int]]:
+    def _within_radius(self, shingles: Sequences) -> Iterator[tuple[int, int, int, int]]:
         if not self.by_width:
             return
         for offset in range(0, len(shingles.hashes), WINDOWS_AT_ONCE):
@@ -197,7 +251,8 @@ def _with_leaks(docs: DataFrame, carried: Column, benchmark: DataFrame, search:
 def _shares(benchmark: DataFrame, search: LeakSearch) -> list[DataFrame]:
     """The distinct items, dealt into so many parts that the index of each is small enough to broadcast."""
     items = stage(benchmark.selectExpr("item_id", TEXT).distinct())
-    item_bytes = ENTRY_BYTES * sum(map(len, search.block_errors()))
+    n_entries = "octet_length(text)" if search.radius is None else sum(map(len, search.block_errors()))
+    item_bytes = f"{ENTRY_BYTES}L * {n_entries}"
     size = items.selectExpr(f"coalesce(sum({item_bytes} + 8L * octet_length(text)), 0)").first()[0]
     n_shares = size // search.index_bytes + 1
     return [items.where(f"pmod(xxhash64(item_id, text), {n_shares}) = {number}") for number in range(n_shares)]

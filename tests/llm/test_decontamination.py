@@ -46,7 +46,7 @@ def test_the_index_returns_exactly_the_fingerprints_within_the_radius(radius):
     assert near and sorted(found) == near
 
 
-def test_similarities_are_exact_and_few_near_copies_lie_outside_the_radius(spark):
+def test_similarities_are_exact_and_no_near_copy_is_missed(spark):
     random = Random(11)
     items, texts = [made_up_words(random, random.randrange(15, 90)) for _ in range(150)], []
     for item in items:
@@ -58,11 +58,34 @@ def test_similarities_are_exact_and_few_near_copies_lie_outside_the_radius(spark
     docs, benchmark = documents(spark, enumerate(map(" ".join, texts))), enumerate(map(" ".join, items))
     leaks = find_leaks(docs, frame(spark, ITEMS, benchmark)).selectExpr("doc_id", "inline(leaks)").collect()
     assert all(leak.item_id == leak.doc_id and leak.similarity == expected[leak.doc_id] for leak in leaks)
-    assert 100 < len(expected) < 150 and len(leaks) >= 0.9 * len(expected)
+    assert 100 < len(expected) < 150 and len(leaks) == len(expected)
+
+
+@pytest.mark.parametrize("min_similarity", [0.5, 0.8, 1])
+def test_every_leak_is_found_whatever_the_threshold_word_lengths_and_repetition(spark, min_similarity):
+    # Made-up items that open alike, each quoted with one word deliberately changed, dropped or added.
+    random, items, texts = Random(14), [], []
+    opening = made_up_words(random, 12)
+    for n in range(60):
+        body = made_up_words(random, 44) if n % 3 else made_up_words(random, 4) * 11
+        items.append([*opening, *body, "long" * (1 + n % 4 * 20)])
+        edited, place = items[-1].copy(), random.randrange(57)
+        edited[place : place + 1] = random.choice([["edited"], ["edited"], [], ["edited", edited[place]]])
+        texts.append([*made_up_words(random, n % 3), *edited, *made_up_words(random, n % 2)])
+    texts.append(items[0])
+    pairs = [(n, k, best_similarity(text, item)) for n, text in enumerate(texts) for k, item in enumerate(items)]
+
+    docs, benchmark = documents(spark, enumerate(map(" ".join, texts))), enumerate(map(" ".join, items))
+    found = find_leaks(docs, frame(spark, ITEMS, benchmark), LeakSearch(min_similarity=min_similarity))
+    leaks = values(found.selectExpr("doc_id", "inline(leaks)"), "doc_id", "item_id", "similarity")
+    assert leaks and leaks == [pair for pair in pairs if pair[2] >= min_similarity]
 
 
-@pytest.mark.parametrize(("session", "index_bytes"), [("spark", 2**26), ("spark_without_broadcasts", 20_000)])
-def test_items_are_found_in_any_dress_and_place_and_odd_rows_are_kept(request, session, index_bytes):
+@pytest.mark.parametrize(
+    ("session", "index_bytes", "radius"),
+    [("spark", 2**26, None), ("spark_without_broadcasts", 4_000, None), ("spark_without_broadcasts", 20_000, 11)],
+)
+def test_items_are_found_in_any_dress_and_place_and_odd_rows_are_kept(request, session, index_bytes, radius):
     spark, random = request.getfixturevalue(session), Random(12)
     first, second, filler = (made_up_words(random, count) for count in (30, 5, WINDOWS_AT_ONCE - 10))
     items = [(1, " ".join(first)), (1, " ".join(first)), (None, " ".join(first)), (2, " ".join(["é", *second]))]
@@ -74,7 +97,7 @@ def test_items_are_found_in_any_dress_and_place_and_odd_rows_are_kept(request, s
         (None, " ".join(["é", *second, "and", "so", "on"])),
     ]
     clean = [(2, " ".join(first[:15])), (5, " ".join(first[15:])), *odd_rows()]
-    docs, search = documents(spark, leaking + clean), LeakSearch(index_bytes=index_bytes)
+    docs, search = documents(spark, leaking + clean), LeakSearch(radius=radius, index_bytes=index_bytes)
 
     found = find_leaks(docs, benchmark, search)
     assert values(found, "contaminated") == [False] * len(clean) + [True] * len(leaking)
