@@ -6,7 +6,7 @@
    it, one to the origin of a passage and one that follows it as it drifts from copy to copy.
 3. Each passage of such a window is compared with its counterparts by exact Jaccard similarity of their shingles.
    Only fixed-size tiles of the two texts are moved, so a long or much-quoted document costs no more than another.
-4. Passages that turn out unlike the first counterpart are grouped again by their whole content.
+4. Passages that differ at all from the first counterpart are grouped again by their whole content.
 
 Through the last step no verbatim repeat is ever missed. A near repeat is found if one of its counterparts is similar
 enough: by default 98 % of the time for a lone passage right at the threshold, and more often for longer or closer ones.
@@ -234,7 +234,8 @@ def _verify(pairs: pa.RecordBatch, search: PassageSearch) -> Iterator[Columns]:
         best = np.maximum.reduceat(similarity[matches], opens)
         yield rows(starts[opens], np.maximum.reduceat(ends, opens), similarity=best, content=pa.nulls(len(opens)))
 
-    failed = np.unique(asked[is_main[window] & ~is_match[asked]])
+    # A near match fails too: trimmed, it may be too short to report, though the passage repeats another in full.
+    failed = np.unique(asked[is_main[window] & (similarity[asked] < 1)])
     content = mix(passages[failed] + np.arange(search.width, dtype=np.uint64) * GOLDEN).sum(axis=1).view(np.int64)
     yield rows(here[failed], here[failed] + search.width, similarity=np.ones(len(failed)), content=content)
 

@@ -107,3 +107,13 @@ def test_a_passage_in_a_third_of_all_documents_links_each_to_its_first_holder(sp
     rows = [(n, " ".join([f"a{n}", *(made_up_words(random, 60) if n % 3 else passage), f"z{n}"])) for n in range(6000)]
     found = find_repeated_passages(documents(spark_without_broadcasts, rows)).where("n_passages > 0")
     assert values(found, "doc_id", "n_removed_words", "source_doc_ids") == [(n, 60, [0]) for n in range(3, 6000, 3)]
+
+
+def test_verbatim_repeats_that_barely_outgrow_a_frequent_line_are_found(spark):
+    random, texts = Random(15), []
+    line = made_up_words(random, 48)
+    for n in range(60):
+        ending = [f"end{n}x{place}" for place in range(2 + n % 3)]
+        texts += [line, line + ending, line, line + ending]
+    rows = [(n, " ".join([f"a{n}", *words, *(f"z{n}x{place}" for place in range(6))])) for n, words in enumerate(texts)]
+    assert removed_words(documents(spark, rows)) == verbatim_words(rows, 50)
