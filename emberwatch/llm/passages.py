@@ -7,9 +7,10 @@
 3. Each passage of such a window is compared with its counterparts by exact Jaccard similarity of their shingles.
    Only fixed-size tiles of the two texts are moved, so a long or much-quoted document costs no more than another.
 4. Passages that differ at all from the first counterpart are grouped again by their whole content.
+5. Where a signature has more holders than the links pair up, all their passages meet in an exact similarity join.
 
-Through the last step no verbatim repeat is ever missed. A near repeat is found if one of its counterparts is similar
-enough: by default 98 % of the time for a lone passage right at the threshold, and more often for longer or closer ones.
+No verbatim repeat is ever missed. A near repeat is found if it shares a signature with its source, however many others
+do: by default 98 % of the time for a lone passage right at the threshold, and more often for longer or closer ones.
 """
 
 from __future__ import annotations
@@ -26,16 +27,17 @@ from pyspark.sql.functions import expr
 from emberwatch.llm.batches import Columns, bounds_of, map_slices, pack, ranges, unpack
 from emberwatch.llm.compact_windows import band_signatures
 from emberwatch.llm.corpus import DOC_ID, TEXT, WORDS, let, settle, whole_row, with_new_text
-from emberwatch.llm.words import GOLDEN, PUNCTUATION_ATTACHED, Sequences, hash_words, mix, shingles_of
+from emberwatch.llm.passage_join import DOCUMENT, content_hashes, further_matches, similarities
+from emberwatch.llm.words import PUNCTUATION_ATTACHED, Sequences, hash_words, shingles_of
 from emberwatch.operators.joins import Lookup
 from emberwatch.operators.timeline import Total, with_earlier
 from emberwatch.workspace import release, stage
 
-# ``variant``, a hash of the text, tells apart rows that share an id.
-DOCUMENT = ["doc_id", "variant"]
 TILE = [*DOCUMENT, "tile"]
 SOURCE_TILE = [f"source_{name}" for name in TILE]
 HOLDER = "struct(doc_id, variant, pivot)"
+# Up to so many holders of a signature, the links to the first and the latest make up all pairs.
+FULLY_LINKED_HOLDERS = 3
 
 # These sizes shape the plan and never change a result.
 MAX_HOLDERS_IN_A_TASK = 1024
@@ -101,8 +103,12 @@ def _with_passages(docs: DataFrame, carried: Column, search: PassageSearch) -> D
     rows = docs.select(carried.alias("row"), *map(expr, [DOC_ID, TEXT, "text IS NOT NULL AS has_text"]))
     rows = _with_originals(rows.selectExpr("*", "hash(text) AS variant", "xxhash64(text) AS content"))
     texts = rows.where("doc_id <= coalesce(original, doc_id)").select(*DOCUMENT, "text")
-    compared = _compare(_candidates(texts, search), texts, search)
-    passages = Lookup(settle(_merged(_matches(compared), search.min_words)))
+    candidates, partly_linked = _candidates(texts, search)
+    compared = _compare(candidates, texts, search)
+    linked = settle(_united(_matches(compared)))
+    release(candidates, compared)
+    matches = linked.unionByName(further_matches(texts, partly_linked, linked, search))
+    passages = Lookup(settle(_merged(matches, search.min_words)))
 
     whole = "struct(0L AS start_word, n_words AS end_word, original AS source_doc_id, 1D AS similarity)"
     of_copy = let("n_words", f"bigint(size({WORDS}))", f"IF(n_words >= {search.min_words}, array({whole}), NULL)")
@@ -120,10 +126,11 @@ def _with_originals(rows: DataFrame) -> DataFrame:
     return marked if originals.is_small else settle(marked)
 
 
-def _candidates(texts: DataFrame, search: PassageSearch) -> DataFrame:
+def _candidates(texts: DataFrame, search: PassageSearch) -> tuple[DataFrame, DataFrame]:
     """For each pair of tiles, the ``windows`` of the one that are linked to the other.
 
-    A passage's main link is that to the earliest holder of its signature in the first band.
+    A passage's main link is that to the earliest holder of its signature in the first band. The second result is the
+    windows of signatures whose holders are not all linked to each other.
     """
 
     def sign(batch: pa.RecordBatch) -> Iterator[Columns]:
@@ -139,10 +146,15 @@ def _candidates(texts: DataFrame, search: PassageSearch) -> DataFrame:
 
     schema = "signature BIGINT, doc_id BIGINT, variant INT, pivot BIGINT, extent BIGINT"
     windows = stage(map_slices(texts, sign, schema, slice_bytes=SIGNING_SLICE_BYTES))
-    window = f"""struct(pivot - extent DIV {search.width} AS first, extent % {search.width} + 1 AS n_passages,
-        source.pivot - pivot AS shift, is_main)"""
+    repeated = settle(
+        windows.groupBy("signature")
+        .agg(expr("count(*) AS n"), expr("min(doc_id) < max(doc_id) AS is_shared"))
+        .where("is_shared")
+    )
+    span = f"pivot - extent DIV {search.width} AS first", f"extent % {search.width} + 1 AS n_passages"
+    window = f"struct({', '.join(span)}, source.pivot - pivot AS shift, is_main)"
     candidates = settle(
-        _with_partners(windows)
+        _with_partners(windows, repeated)
         .selectExpr("*", "stack(2, earliest, signature % 2 = 0, nullif(latest, earliest), false) AS (source, is_main)")
         .where(f"doc_id > source.doc_id OR is_main AND {HOLDER} != source")
         .groupBy(
@@ -153,20 +165,18 @@ def _candidates(texts: DataFrame, search: PassageSearch) -> DataFrame:
         )
         .agg(expr(f"collect_set({window}) AS windows"))
     )
-    release(windows)
-    return candidates
+    frequent = Lookup(repeated.where(f"n > {FULLY_LINKED_HOLDERS}").select("signature"))
+    holders = frequent.join_to(windows, ["signature"], "left_semi", spread_by=[*DOCUMENT, "pivot"])
+    partly_linked = settle(holders.selectExpr(*DOCUMENT, *span))
+    release(windows, repeated)
+    return candidates, partly_linked
 
 
-def _with_partners(windows: DataFrame) -> DataFrame:
+def _with_partners(windows: DataFrame, repeated: DataFrame) -> DataFrame:
     """The windows whose signature several documents have, with its ``earliest`` and its ``latest`` holder before them.
 
-    Signatures are counted first. The holders of a crowded one are put in order in slices, never by one task.
+    ``repeated`` counts those signatures. The holders of a crowded one are put in order in slices, never by one task.
     """
-    repeated = settle(
-        windows.groupBy("signature")
-        .agg(expr("count(*) AS n"), expr("min(doc_id) < max(doc_id) AS is_shared"))
-        .where("is_shared")
-    )
     crowded, order = Lookup(repeated.where(f"n > {MAX_HOLDERS_IN_A_TASK}").select("signature")), [*DOCUMENT, "pivot"]
     calm, crowds = (crowded.join_to(windows, ["signature"], how, spread_by=order) for how in ("left_anti", "left_semi"))
 
@@ -202,7 +212,10 @@ def _compare(candidates: DataFrame, texts: DataFrame, search: PassageSearch) ->
     pairs = candidates.join(tiles.toDF(*SOURCE_TILE, "source_shingles"), SOURCE_TILE).join(tiles, TILE)
     schema = """doc_id BIGINT, variant INT, start_word BIGINT, end_word BIGINT, source_doc_id BIGINT,
         similarity DOUBLE, content BIGINT"""
-    return settle(map_slices(pairs, lambda batch: _verify(batch, search), schema, "shingles", COMPARING_SLICE_BYTES))
+    verified = map_slices(pairs, lambda batch: _verify(batch, search), schema, "shingles", COMPARING_SLICE_BYTES)
+    compared = settle(verified)
+    release(tiles)
+    return compared
 
 
 def _verify(pairs: pa.RecordBatch, search: PassageSearch) -> Iterator[Columns]:
@@ -219,7 +232,7 @@ def _verify(pairs: pa.RecordBatch, search: PassageSearch) -> Iterator[Columns]:
     comparisons, asked = np.unique((own_base[pair] + start) * len(other) + there, return_inverse=True)
     here, there = np.divmod(comparisons, len(other))
     passages = sliding_window_view(own, search.width)[here]
-    similarity, lead, trail = _similarities(passages, sliding_window_view(other, search.width)[there], search)
+    similarity, lead, trail = similarities(passages, sliding_window_view(other, search.width)[there], search)
 
     def rows(starts: np.ndarray, ends: np.ndarray, **columns: np.ndarray) -> Columns:
         row = np.searchsorted(own_bounds, starts, "right") - 1
@@ -236,30 +249,10 @@ def _verify(pairs: pa.RecordBatch, search: PassageSearch) -> Iterator[Columns]:
 
     # A near match fails too: trimmed, it may be too short to report, though the passage repeats another in full.
     failed = np.unique(asked[is_main[window] & (similarity[asked] < 1)])
-    content = mix(passages[failed] + np.arange(search.width, dtype=np.uint64) * GOLDEN).sum(axis=1).view(np.int64)
+    content = content_hashes(passages[failed])
     yield rows(here[failed], here[failed] + search.width, similarity=np.ones(len(failed)), content=content)
 
 
-def _similarities(own: np.ndarray, other: np.ndarray, search: PassageSearch) -> tuple[np.ndarray, ...]:
-    """Jaccard similarity row by row, and for matches how many shingles at each end of ``own`` the other lacks."""
-
-    def n_distinct(rows: np.ndarray) -> np.ndarray:
-        return 1 + np.count_nonzero(np.diff(np.sort(rows)), axis=1)
-
-    similarity, lead, trail = np.ones(len(own)), np.zeros(len(own), np.int64), np.zeros(len(own), np.int64)
-    unequal = np.flatnonzero((own != other).any(axis=1))
-    union = n_distinct(np.hstack([own[unequal], other[unequal]]))
-    similarity[unequal] = (n_distinct(own[unequal]) + n_distinct(other[unequal]) - union) / union
-
-    near = unequal[similarity[unequal] >= search.min_similarity]
-    for unshared, shingles in ((lead, own), (trail, own[:, ::-1])):
-        trimming = near
-        while len(trimming):
-            trimming = trimming[(other[trimming] != shingles[trimming, unshared[trimming], None]).all(axis=1)]
-            unshared[trimming] += 1
-    return similarity, lead, trail
-
-
 def _matches(compared: DataFrame) -> DataFrame:
     """The verified stretches, and the failed passages that equal an earlier failed one.
 
@@ -271,8 +264,8 @@ def _matches(compared: DataFrame) -> DataFrame:
     return compared.where("content IS NULL").unionByName(verbatim).where("source_doc_id < doc_id")
 
 
-def _merged(matches: DataFrame, min_words: int) -> DataFrame:
-    """Each document's ``passages`` in order: its matches, united where they overlap or touch."""
+def _united(matches: DataFrame) -> DataFrame:
+    """Each document's matches, united where they overlap or touch."""
     along_text = f"PARTITION BY {', '.join(DOCUMENT)} ORDER BY start_word, end_word"
     reached = f"max(end_word) OVER ({along_text} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     passage = """struct(min(start_word) AS start_word, max(end_word) AS end_word,
@@ -282,9 +275,17 @@ def _merged(matches: DataFrame, min_words: int) -> DataFrame:
         .selectExpr("*", f"count_if(opens) OVER ({along_text}) AS number")
         .groupBy(*DOCUMENT, "number")
         .agg(expr(f"{passage} AS passage"))
-        .where(f"passage.end_word - passage.start_word >= {min_words}")
+        .select(*DOCUMENT, "passage.*")
+    )
+
+
+def _merged(matches: DataFrame, min_words: int) -> DataFrame:
+    """Each document's ``passages`` in order: its united matches of ``min_words`` or more."""
+    return (
+        _united(matches)
+        .where(f"end_word - start_word >= {min_words}")
         .groupBy(DOCUMENT)
-        .agg(expr("sort_array(collect_list(passage)) AS passages"))
+        .agg(expr("sort_array(collect_list(struct(start_word, end_word, source_doc_id, similarity))) AS passages"))
     )
 
 

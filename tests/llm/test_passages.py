@@ -10,6 +10,7 @@ import pytest
 
 from emberwatch.llm.compact_windows import CartesianForest
 from emberwatch.llm.corpus import read_texts
+from emberwatch.llm.passage_join import further_matches
 from emberwatch.llm.passages import PassageSearch, find_repeated_passages, remove_repeated_passages
 from tests.llm.support import assert_columns_kept, bag, documents, made_up_words, odd_rows
 from tests.support import values
@@ -117,3 +118,39 @@ def test_verbatim_repeats_that_barely_outgrow_a_frequent_line_are_found(spark):
         texts += [line, line + ending, line, line + ending]
     rows = [(n, " ".join([f"a{n}", *words, *(f"z{n}x{place}" for place in range(6))])) for n, words in enumerate(texts)]
     assert removed_words(documents(spark, rows)) == verbatim_words(rows, 50)
+
+
+@pytest.mark.parametrize(("session", "line_words"), [("spark", 40), ("spark_without_broadcasts", 46)])
+def test_near_copies_are_found_around_a_line_that_a_third_of_the_documents_hold(request, session, line_words):
+    # Made-up passages with one word deliberately changed. Other holders of the line come before and between them.
+    random, texts, copies = Random(16), [], []
+    line = made_up_words(random, line_words)
+    for n in range(150):
+        own = [f"own{n}x{place}" for place in range(55 - line_words)]
+        copy = [*own[: n % 8], *line, *own[n % 8 :]]
+        source = [*copy[:25], f"edited{n}", *copy[26:]]
+        copies.append(len(texts) + 3)
+        texts += [line, source, line, copy, *(made_up_words(random, 50) for _ in range(8))]
+    padded = ([*(f"a{n}x{k}" for k in range(9)), *own, *(f"z{n}x{k}" for k in range(9))] for n, own in enumerate(texts))
+    found = find_repeated_passages(documents(request.getfixturevalue(session), enumerate(map(" ".join, padded))))
+    spans = found.selectExpr("doc_id", "inline(passages)")
+    assert values(spans, "doc_id") == copies and spans.where("start_word < 9 OR end_word > 64").isEmpty()
+
+
+def test_the_exact_join_adds_the_same_words_as_comparing_all_pairs(spark):
+    random, search = Random(17), PassageSearch(min_words=12, shingle_words=2, min_similarity=0.6)
+    rows = [(n, " ".join(random.choices([*"abcde", f"own{n}"], k=40))) for n in range(30)]
+    passages = [(n, k, list(zip(own, own[1:]))) for n, text in rows for k, own in enumerate(windows_of(text, 12))]
+    known_words, expected = {(n, word) for n, _ in rows for word in range(10, 24)}, set()
+    for n, start, own in passages:
+        for other in (set(other) for m, _, other in passages if m < n):
+            if len(other.intersection(own)) / len(other.union(own)) >= 0.6:
+                common = [start + place for place, shingle in enumerate(own) if shingle in other]
+                expected |= {(n, word) for word in range(common[0], common[-1] + 2)}
+
+    texts = documents(spark, rows).selectExpr("doc_id", "0 AS variant", "text")
+    among = texts.selectExpr("*", "0L AS first", "29L AS n_passages")
+    known = texts.selectExpr("*", "10L AS start_word", "24L AS end_word")
+    spans = further_matches(texts, among, known, search).collect()
+    found = {(span.doc_id, word) for span in spans for word in range(span.start_word, span.end_word)}
+    assert found and found <= expected and found - known_words == expected - known_words
