@@ -7,6 +7,7 @@ the background on all. With interpolated absolute discounting, the log probabili
 
 where the gain is zero unless the bigram's count exceeds the discount. The table of gains grows with the corpus and
 stays distributed. Only its frequent bigrams are broadcast, so the keys that would skew a join never enter one.
+The same holds for the vocabulary: frequent words are broadcast and rare ones joined.
 """
 
 from __future__ import annotations
@@ -18,16 +19,20 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql.functions import broadcast, expr
 
 from emberwatch.llm.batches import Columns, bounds_of, map_slices, ranges, share
 from emberwatch.llm.corpus import DOC_ID, TEXT, mark_trusted, settle
 from emberwatch.llm.words import PUNCTUATION_APART, hash_words
+from emberwatch.operators.joins import Lookup
 from emberwatch.workspace import stage
 
 MODELS = ("target", "background")
-# Word numbers: the mark that opens and closes a document, any unknown word, then the vocabulary.
+# Word numbers: the mark that opens and closes a document, any unknown word, then the frequent words.
 BOUNDARY, UNKNOWN, FIRST_WORD = 0, 1, 2
+# Any other word, and a bigram that has one, goes by its hash with the sign bit set.
+SIGN_BIT = -(2**63)
+HAS_RARE_WORD = "least(context, word) < 0"
 # Log probabilities are whole numbers of these, so that no sum depends on the order of its terms.
 UNITS_PER_BIT = 10_000
 COUNTING_SLICE_BYTES = 4 * 2**20
@@ -35,7 +40,7 @@ COUNTING_SLICE_BYTES = 4 * 2**20
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The hashes of the words that both models know. A bigram is numbered ``context * size + word``."""
+    """The hashes of the frequent words. A bigram without a rare word is numbered ``context * size + word``."""
 
     hashes: pd.Index
 
@@ -43,12 +48,21 @@ class Vocabulary:
     def size(self) -> int:
         return FIRST_WORD + len(self.hashes)
 
-    def bigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The bigrams of the texts end to end, and how many each has: one per token and one for its end."""
+    @property
+    def bigram_sql(self) -> str:
+        return f"IF({HAS_RARE_WORD}, xxhash64(context, word) | {SIGN_BIT}L, context * {self.size} + word) AS bigram"
+
+    def bigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The contexts and words of the texts end to end, and how many each has: one per token and one for its end."""
         words = hash_words(texts, PUNCTUATION_APART)
-        known = self.hashes.get_indexer(words.hashes.view(np.int64))
-        numbers = np.insert(np.where(known < 0, UNKNOWN, known + FIRST_WORD), words.bounds, BOUNDARY)
-        return numbers[:-1] * self.size + numbers[1:], np.diff(words.bounds) + 1
+        hashes = words.hashes.view(np.int64)
+        known = self.hashes.get_indexer(hashes)
+        numbers = np.insert(np.where(known < 0, hashes | SIGN_BIT, known + FIRST_WORD), words.bounds, BOUNDARY)
+        return numbers[:-1], numbers[1:], np.diff(words.bounds) + 1
+
+    def numbered(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """The number of each bigram, or -1 where a word has yet to be looked up."""
+        return np.where((context | word) < 0, -1, context * self.size + word)
 
 
 @dataclass(frozen=True)
@@ -65,45 +79,58 @@ class SharedPart:
 @dataclass(frozen=True)
 class LanguageModels:
     shared: SharedPart
+    rare_words: Lookup
+    frequent_gains: DataFrame
     rare_gains: DataFrame
 
 
 def train_language_models(
     docs: DataFrame,
     trusted: DataFrame,
-    min_word_share: float = 1e-6,
+    broadcast_word_share: float = 1e-6,
     discount: float = 3.0,
     broadcast_share: float = 1e-6,
 ) -> LanguageModels:
     """Count the target model over the ``trusted`` ids and the background model over all of ``docs``.
 
     Tokens are lower-cased words and runs of punctuation. The vocabulary is those that occur at least twice in the
-    target and make up ``min_word_share`` of it, hence at most 1 / ``min_word_share``; the others count as one unknown
-    word. Likewise at most 1 / ``broadcast_share`` bigrams are broadcast; that share never changes a score.
+    target; the others count as one unknown word. At most 1 / ``broadcast_word_share`` words and 1 / ``broadcast_share``
+    bigrams are sent to every task; neither share ever changes a score.
 
     A bigram's first ``discount`` sightings go to the back-off. The scored documents are themselves training data, and
     this keeps a model from knowing by heart what only a document and a few copies of it contain. Repeated rows count
     each time. Without any trusted text the vocabulary is empty and the target model uniform.
     """
-    if min(discount, min_word_share, broadcast_share) <= 0:
+    if min(discount, broadcast_word_share, broadcast_share) <= 0:
         raise ValueError("The discount and both shares must be above 0.")
     texts = mark_trusted(docs, trusted)
-    vocabulary = _vocabulary(texts.where("is_trusted").select("text"), min_word_share)
-    counts = _bigram_counts(texts, vocabulary)
+    vocabulary, rare_words = _vocabulary(texts.where("is_trusted").select("text"), broadcast_word_share)
+    counts = _bigram_counts(texts, vocabulary, rare_words)
 
     # Every word is a context as often as it is predicted, so one set of totals serves for both.
-    totals, reserved = _context_totals(counts, vocabulary.size, discount)
-    unigram = (totals + 1) / (totals.sum(axis=1, keepdims=True) + vocabulary.size)
+    contexts = _context_totals(counts, discount)
+    n_tokens = np.array(contexts.selectExpr(*(f"coalesce(sum({model}), 0)" for model in MODELS)).first())
+    smoothed = n_tokens + vocabulary.size + rare_words.table.count()
+    totals, reserved = _frequent_totals(contexts, vocabulary.size)
+    unigram = (totals + 1) / smoothed[:, None]
     back_off = np.where(totals > 0, reserved / np.maximum(totals, 1), 1)
+    rare = contexts.where("context < 0").selectExpr(
+        "context AS rare_word",
+        *(f"{model}_reserved" for model in MODELS),
+        *(f"{model}_reserved / {model} AS {model}_back_off" for model in MODELS),
+        *(f"({model} + 1) / {total}D AS {model}_unigram" for model, total in zip(MODELS, smoothed)),
+    )
 
-    gains = _gains(counts.where(f"background > {discount}"), reserved, unigram, discount)
-    is_frequent = f"n >= {broadcast_share * totals[1].sum()}D"
-    frequent = gains.where(is_frequent).toArrow()
+    repeated = counts.where(f"background > {discount}").selectExpr("*", vocabulary.bigram_sql)
+    gains = _gains(repeated, rare, reserved, unigram, discount)
+    is_frequent = f"n >= {broadcast_share * n_tokens[1]}D"
+    frequent = gains.where(f"{is_frequent} AND bigram >= 0").toArrow()
     frequent_gains = np.stack([frequent[model].to_numpy() for model in MODELS])
     shared = SharedPart(
         vocabulary, _log_units(back_off), _log_units(unigram), pd.Index(frequent["bigram"].to_numpy()), frequent_gains
     )
-    return LanguageModels(shared, gains.where(f"NOT {is_frequent}").drop("n"))
+    by_frequency = (gains.where(condition).drop("n") for condition in (is_frequent, f"NOT {is_frequent}"))
+    return LanguageModels(shared, _rare_word_terms(rare, shared), *by_frequency)
 
 
 def score_documents(docs: DataFrame, models: LanguageModels) -> DataFrame:
@@ -117,26 +144,40 @@ def score_documents(docs: DataFrame, models: LanguageModels) -> DataFrame:
 
     def local_terms(batch: pa.RecordBatch) -> Iterator[Columns]:
         part: SharedPart = shared.value
-        bigrams, n_tokens = part.vocabulary.bigrams(batch["text"])
-        context, word = np.divmod(bigrams, part.vocabulary.size)
-        terms = part.log_back_off.take(context, axis=1) + part.log_unigram.take(word, axis=1)
+        context, word, n_tokens = part.vocabulary.bigrams(batch["text"])
+        bigrams = part.vocabulary.numbered(context, word)
+        # Words that are not frequent count as unknown here, and their bigrams are handed on to be looked up.
+        as_context, as_word = (np.where(side < 0, UNKNOWN, side) for side in (context, word))
+        terms = part.log_back_off.take(as_context, axis=1) + part.log_unigram.take(as_word, axis=1)
         place = part.frequent_bigrams.get_indexer(bigrams)
         frequent = np.flatnonzero(place >= 0)
         for row, gains in zip(terms, part.frequent_gains):
             row[frequent] += gains[place[frequent]]
         sums = np.add.reduceat(terms, bounds_of(n_tokens)[:-1], axis=1)
-        yield {"doc_id": batch["doc_id"], "n_tokens": n_tokens, **dict(zip(MODELS, sums))}
+        no_words = dict.fromkeys(["context", "word"], pa.nulls(len(batch)))
+        yield {"doc_id": batch["doc_id"], "n_tokens": n_tokens, **dict(zip(MODELS, sums)), **no_words}
+
+        row, is_open = ranges(n_tokens, n_tokens)[0], bigrams < 0
+        words = {"context": context[is_open], "word": word[is_open]}
+        no_sums = dict.fromkeys(["n_tokens", *MODELS], pa.nulls(np.count_nonzero(is_open)))
+        yield {"doc_id": batch["doc_id"].take(row[is_open]), **words, **no_sums}
 
     def rare_bigrams(batch: pa.RecordBatch) -> Iterator[Columns]:
         part: SharedPart = shared.value
-        bigrams, n_tokens = part.vocabulary.bigrams(batch["text"])
-        is_rare = part.frequent_bigrams.get_indexer(bigrams) < 0
+        context, word, n_tokens = part.vocabulary.bigrams(batch["text"])
+        bigrams = part.vocabulary.numbered(context, word)
+        is_rare = (bigrams >= 0) & (part.frequent_bigrams.get_indexer(bigrams) < 0)
         row, _ = ranges(n_tokens, n_tokens)
         yield {"doc_id": batch["doc_id"].take(row[is_rare]), "bigram": bigrams[is_rare]}
 
     texts = docs.selectExpr(DOC_ID, TEXT)
-    local = map_slices(texts, local_terms, "doc_id BIGINT, n_tokens BIGINT, target BIGINT, background BIGINT")
-    joined = map_slices(texts, rare_bigrams, "doc_id BIGINT, bigram BIGINT").join(models.rare_gains, "bigram")
+    schema = "doc_id BIGINT, n_tokens BIGINT, target BIGINT, background BIGINT, context BIGINT, word BIGINT"
+    scanned = settle(map_slices(texts, local_terms, schema))
+    looked_up = _looked_up(scanned.where("word IS NOT NULL").select("doc_id", "context", "word"), models)
+    local = scanned.where("word IS NULL").unionByName(looked_up, allowMissingColumns=True)
+    rare = map_slices(texts, rare_bigrams, "doc_id BIGINT, bigram BIGINT")
+    rare = rare.union(looked_up.where("bigram IS NOT NULL").select(rare.columns))
+    joined = rare.join(models.rare_gains, "bigram")
     entropies = (expr(f"-sum({model}) / {UNITS_PER_BIT} / sum(n_tokens) AS {model}_entropy") for model in MODELS)
     return (
         local.unionByName(joined.drop("bigram"), allowMissingColumns=True)
@@ -146,7 +187,45 @@ def score_documents(docs: DataFrame, models: LanguageModels) -> DataFrame:
     )
 
 
-def _vocabulary(texts: DataFrame, min_share: float) -> Vocabulary:
+def _looked_up(bigrams: DataFrame, models: LanguageModels) -> DataFrame:
+    """What rare words and frequent gains add to each of ``bigrams``. ``bigram`` is null once its gain is counted."""
+    gains = broadcast(models.frequent_gains.withColumnsRenamed({model: f"{model}_gain" for model in MODELS}))
+    return settle(
+        _resolved(bigrams, models.rare_words)
+        .selectExpr("*", models.shared.vocabulary.bigram_sql)
+        .join(gains, "bigram", "left")
+        .selectExpr(
+            "doc_id",
+            "IF(target_gain IS NULL, bigram, NULL) AS bigram",
+            *(f"coalesce({model}_term, 0) + coalesce({model}_gain, 0) AS {model}" for model in MODELS),
+        )
+    )
+
+
+def _resolved(bigrams: DataFrame, rare_words: Lookup) -> DataFrame:
+    """Make unknown the words that are neither frequent nor in ``rare_words``, and add its columns for ``word``."""
+    columns = bigrams.columns
+    for side in ("context", "word"):
+        asking = bigrams.selectExpr(*columns, f"{side} AS rare_word")
+        joined = rare_words.join_to(asking, ["rare_word"], "left", spread_by=columns)
+        bigrams = joined.withColumn(side, expr(f"IF({side} >= 0 OR is_known, {side}, {UNKNOWN})"))
+    return bigrams
+
+
+def _rare_word_terms(rare: DataFrame, shared: SharedPart) -> Lookup:
+    """What a rare word, predicted once and a context once, adds to a log probability beyond the unknown word."""
+    as_unknown = (shared.log_back_off + shared.log_unigram)[:, UNKNOWN]
+    units = f"bigint(rint({UNITS_PER_BIT} * log2({{}}_{{}})))".format
+    terms = (
+        f"{units(model, 'back_off')} + {units(model, 'unigram')} - ({counted}) AS {model}_term"
+        for model, counted in zip(MODELS, as_unknown)
+    )
+    return Lookup(rare.selectExpr("rare_word", "true AS is_known", *terms))
+
+
+def _vocabulary(texts: DataFrame, frequent_share: float) -> tuple[Vocabulary, Lookup]:
+    """The words seen at least twice: the frequent ones, and a table of the rare ones."""
+
     def count_words(batch: pa.RecordBatch) -> Iterator[Columns]:
         words, counts = np.unique(hash_words(batch["text"], PUNCTUATION_APART).hashes, return_counts=True)
         yield {"word": words.view(np.int64), "n": counts}
@@ -154,51 +233,75 @@ def _vocabulary(texts: DataFrame, min_share: float) -> Vocabulary:
     partial_counts = map_slices(texts, count_words, "word BIGINT, n BIGINT", slice_bytes=COUNTING_SLICE_BYTES)
     counts = settle(partial_counts.groupBy("word").agg(expr("sum(n) AS n")))
     total = counts.selectExpr("coalesce(sum(n), 0)").first()[0]
-    words = counts.where(f"n >= {max(min_share * total, 2)}D").select("word").toArrow()
-    return Vocabulary(pd.Index(np.sort(words["word"].to_numpy())))
+    known, is_frequent = counts.where("n >= 2"), f"n >= {frequent_share * total}D"
+    words = known.where(is_frequent).select("word").toArrow()
+    rare = known.where(f"NOT {is_frequent}").selectExpr(f"word | {SIGN_BIT}L AS rare_word", "true AS is_known")
+    return Vocabulary(pd.Index(np.sort(words["word"].to_numpy()))), Lookup(rare)
 
 
-def _bigram_counts(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def _bigram_counts(texts: DataFrame, vocabulary: Vocabulary, rare_words: Lookup) -> DataFrame:
     shared = share(texts.sparkSession, vocabulary)
 
     def count_bigrams(batch: pa.RecordBatch) -> Iterator[Columns]:
-        bigrams, n_tokens = shared.value.bigrams(batch["text"])
+        context, word, n_tokens = shared.value.bigrams(batch["text"])
+        bigrams = shared.value.numbered(context, word)
+        trusted = np.repeat(batch["is_trusted"].cast(pa.int64()).to_numpy(), n_tokens)
+        rare = np.flatnonzero(bigrams < 0)
+        yield {"context": context[rare], "word": word[rare], "target": trusted[rare], "background": np.ones_like(rare)}
+
         # The lowest bit says whether a sighting is trusted, so that one sort gives both counts.
-        sightings = np.sort(2 * bigrams + np.repeat(batch["is_trusted"].to_numpy(zero_copy_only=False), n_tokens))
+        sightings = np.sort((2 * bigrams + trusted)[bigrams >= 0])
         firsts = np.flatnonzero(np.diff(sightings >> 1, prepend=-1))
         yield {
-            "bigram": sightings[firsts] >> 1,
+            **dict(zip(["context", "word"], np.divmod(sightings[firsts] >> 1, shared.value.size))),
             "target": np.add.reduceat(sightings & 1, firsts),
             "background": np.diff(firsts, append=len(sightings)),
         }
 
-    schema = "bigram BIGINT, target BIGINT, background BIGINT"
-    partial_counts = map_slices(texts, count_bigrams, schema, slice_bytes=COUNTING_SLICE_BYTES)
-    return settle(partial_counts.groupBy("bigram").agg(*(expr(f"sum({model}) AS {model}") for model in MODELS)))
+    def summed(counts: DataFrame) -> DataFrame:
+        return settle(counts.groupBy("context", "word").agg(*(expr(f"sum({model}) AS {model}") for model in MODELS)))
 
+    schema = "context BIGINT, word BIGINT, target BIGINT, background BIGINT"
+    counts = summed(map_slices(texts, count_bigrams, schema, slice_bytes=COUNTING_SLICE_BYTES))
+    return counts.where(f"NOT {HAS_RARE_WORD}").union(summed(_resolved(counts.where(HAS_RARE_WORD), rare_words)))
 
-def _context_totals(counts: DataFrame, size: int, discount: float) -> np.ndarray:
-    """By model and word: how often the word is a context, and how much of that is discounted."""
-    measures = [*(f"sum({model})" for model in MODELS), *(f"sum(least({model}, {discount}D))" for model in MODELS)]
-    contexts, *columns = counts.groupBy(expr(f"bigram DIV {size}")).agg(*map(expr, measures)).toArrow().columns
-    totals = np.zeros((len(measures), size))
-    totals[:, contexts.to_numpy()] = [column.to_numpy() for column in columns]
+
+def _context_totals(counts: DataFrame, discount: float) -> DataFrame:
+    """By word and model: how often the word is a context, and how much of that is discounted."""
+    totals = (expr(f"sum({model}) AS {model}") for model in MODELS)
+    reserved = (expr(f"sum(least({model}, {discount}D)) AS {model}_reserved") for model in MODELS)
+    return settle(counts.groupBy("context").agg(*totals, *reserved))
+
+
+def _frequent_totals(contexts: DataFrame, size: int) -> np.ndarray:
+    numbers, *columns = contexts.where("context >= 0").toArrow().columns
+    totals = np.zeros((len(columns), size))
+    totals[:, numbers.to_numpy()] = [column.to_numpy() for column in columns]
     return totals.reshape(2, len(MODELS), size)
 
 
-def _gains(counts: DataFrame, reserved: np.ndarray, unigram: np.ndarray, discount: float) -> DataFrame:
-    shared = counts.sparkSession.sparkContext.broadcast((reserved, unigram))
+def _gains(counts: DataFrame, rare: DataFrame, reserved: np.ndarray, unigram: np.ndarray, discount: float) -> DataFrame:
+    shared = counts.sparkSession.sparkContext.broadcast({"reserved": reserved, "unigram": unigram})
+    measures = {"context": "reserved", "word": "unigram"}
+
+    def measured(batch: pa.RecordBatch, side: str) -> np.ndarray:
+        numbers, measure = batch[side].to_numpy(), measures[side]
+        of_rare = [batch[f"{model}_{measure}"].to_numpy(zero_copy_only=False) for model in MODELS]
+        return np.where(numbers < 0, of_rare, shared.value[measure][:, np.maximum(numbers, 0)])
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by_context, by_word = shared.value
         for batch in batches:
-            context, word = np.divmod(batch["bigram"].to_numpy(), by_word.shape[1])
             seen = np.maximum(np.stack([batch[model].to_numpy() for model in MODELS]) - discount, 0)
-            backed_off = by_context[:, context] * by_word[:, word]
+            backed_off = measured(batch, "context") * measured(batch, "word")
             # A model that never saw the context has reserved nothing for it, and gains nothing.
             gains = _log_units(1 + np.divide(seen, backed_off, out=np.zeros_like(backed_off), where=seen > 0))
             yield pa.record_batch({"bigram": batch["bigram"], "n": batch["background"], **dict(zip(MODELS, gains))})
 
+    with_rare = counts.where(HAS_RARE_WORD)
+    for side, measure in measures.items():
+        table = Lookup(rare.selectExpr(f"rare_word AS {side}", *(f"{model}_{measure}" for model in MODELS)))
+        with_rare = table.join_to(with_rare, [side], "left", spread_by=["bigram"])
+    counts = counts.where(f"NOT {HAS_RARE_WORD}").unionByName(with_rare, allowMissingColumns=True)
     return stage(counts.mapInArrow(compute, "bigram BIGINT, n BIGINT, target BIGINT, background BIGINT"))
 
 

@@ -74,6 +74,19 @@ def test_scores_equal_those_of_plain_models_however_much_is_broadcast(
         assert difference == found[1] - found[2]
 
 
+@pytest.mark.parametrize(("session", "word_share"), [("spark", 1e-3), ("spark_without_broadcasts", 1)])
+def test_words_seen_twice_stay_known_however_few_are_broadcast(request, session, word_share):
+    spark, random, trusted = request.getfixturevalue(session), Random(4), set(range(30))
+    rows = [(n, prose(random, random.randrange(200))) for n in range(60)]
+    docs, ids = documents(spark, rows), frame(spark, "doc_id BIGINT", [(doc_id,) for doc_id in trusted])
+    scores = score_documents(docs, train_language_models(docs, ids, word_share, 0.75, 5e-4)).collect()
+
+    expected = entropies_by_hand(rows, trusted, 0.75)
+    assert len(scores) == len(expected)
+    for doc_id, *found, _ in scores:
+        assert found == pytest.approx(expected[doc_id], abs=2e-4)
+
+
 def test_junk_scores_worse_than_clean_documents_that_were_not_in_the_target(spark, large_data):
     docs, labels = read_texts(spark, large_data), read_table(spark, large_data, "labels")
     docs = docs.groupBy("text").min("doc_id").toDF("text", "doc_id")
