@@ -29,15 +29,16 @@ def map_slices(
 ) -> DataFrame:
     """The rows that ``kernel`` yields, as columns by name, for each slice of the input.
 
-    A slice holds at most ``slice_bytes`` of the column ``sized_by`` plus one row, which bounds the kernel's
-    working arrays by the longest text instead of the size of a partition.
+    A slice holds at most ``slice_bytes`` bytes or list items of the column ``sized_by`` plus one row, which bounds the
+    kernel's working arrays by the longest text instead of the size of a partition.
     """
     result = StructType.fromDDL(schema)
     layout = to_arrow_schema(result)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(pc.binary_length(batch[sized_by]).to_numpy(), slice_bytes):
+            length = pc.list_value_length if pa.types.is_list(batch[sized_by].type) else pc.binary_length
+            for part in slices(length(batch[sized_by]).to_numpy(), slice_bytes):
                 for columns in kernel(batch[part]):
                     yield pa.record_batch([pa.array(columns[field.name], field.type) for field in layout], layout)
 

@@ -1,7 +1,8 @@
 """Each corpus operator applied, with its production settings, to the whole tables of a data folder.
 
 The tables are ``documents`` (``doc_id``, ``text``), ``labels`` (``doc_id``, ``quality``, ``toxic``), ``benchmark``
-(``item_id``, ``text``) and ``pages`` (``page_id``, ``url``, ``html``).
+(``item_id``, ``text``), ``pages`` (``page_id``, ``url``, ``html``), ``embeddings`` (``vec_id``, ``embedding``,
+``label``) and ``conversations`` (``conv_id``, ``turn``, ``role``, ``text``).
 """
 
 from __future__ import annotations
@@ -12,11 +13,15 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 
-from emberwatch.llm.corpus import read_table, read_texts, trusted_ids
+from emberwatch.llm.conversations import repair_conversations
+from emberwatch.llm.corpus import read_table, read_texts, settle, trusted_ids
 from emberwatch.llm.cross_entropy import score_documents, train_language_models
 from emberwatch.llm.decontamination import find_leaks
+from emberwatch.llm.hard_negatives import mine_hard_negatives
 from emberwatch.llm.packing import pack_batches
 from emberwatch.llm.passages import find_repeated_passages
+from emberwatch.llm.piece_encoding import decode_documents, encode_documents
+from emberwatch.llm.piece_model import PieceModel
 from emberwatch.llm.quality_rules import fit_log_ratios, judge_quality
 from emberwatch.llm.secret_scan import FIXED_PATTERNS, SecretScanner, find_secrets, learn_word_ranks
 from emberwatch.llm.simhash import near_duplicate_groups
@@ -26,6 +31,7 @@ from emberwatch.llm.weak_labels import classify_quality, fit_label_model, train_
 from emberwatch.workspace import output_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
 # What ``warc_round_trip`` returns, in DuckDB's SQL. Five hex digits of a digest are four base-32 digits.
 WARC_ROUND_TRIP_SQL = """
@@ -117,3 +123,30 @@ def document_token_counts(
     """Each document's size in bytes and tokens, and whether it exceeds a context of ``limit`` tokens."""
     counts = count_tokens(read_texts(spark, data_dir), read_tokenizer(tokenizer_path))
     return counts.withColumn("over_limit", expr(f"n_tokens > {limit}"))
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Encode each document with an end mark and decode it again; return the number of ids and digests of both forms.
+
+    The model is by default ``PIECE_MODEL_FILE`` in the folder ``$TOKENIZER_DIR``.
+    """
+    model = PieceModel(model_path or f"{os.environ['TOKENIZER_DIR']}/{PIECE_MODEL_FILE}")
+    return settle(
+        decode_documents(encode_documents(read_texts(spark, data_dir), model), model).selectExpr(
+            "doc_id",
+            "bigint(size(ids)) AS n_tokens",
+            "sha2(array_join(CAST(ids AS ARRAY<STRING>), ' '), 256) AS ids_sha256",
+            "sha2(text, 256) AS decoded_sha256",
+        )
+    )
+
+
+def training_triples(spark: SparkSession, data_dir: str, anchor_every: int = 50) -> DataFrame:
+    """Positives and hard negatives, among all embeddings, for those whose id is a multiple of ``anchor_every``."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return mine_hard_negatives(embeddings, embeddings.where(f"vec_id % {anchor_every} = 0"))
+
+
+def repaired_turns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turns of all conversations after the cheapest edits that make user and assistant take turns."""
+    return repair_conversations(read_table(spark, data_dir, "conversations")).turns()

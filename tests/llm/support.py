@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tests.support import frame
 
 DOCUMENTS = "doc_id BIGINT, text STRING"
+EMBEDDINGS = "vec_id BIGINT, embedding ARRAY<DOUBLE>, label INT"
+CONVERSATIONS = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
 
 # Names that the operators use for their own working columns and variables.
 CLASHING_NAMES = """row key_id key_hash new_text is_trusted words tokens kept log_ratio n_words fingerprint component
     mask votes features label probability bigram n_tokens piece bucket spans passages variant content original leaks
-    chunk map payload _salt _place a.b""".split()
+    chunk map payload ids _salt _place a.b""".split()
 
 SYLLABLES = "ba ke li mo nu ra se ti vo wa den gor lim pas tur".split()
 SMALL_WORDS = "the of and to in is that for with".split()

@@ -13,7 +13,7 @@ import corpus_pipeline
 from emberwatch.llm.__main__ import corpus_jobs, main
 from emberwatch.sources.store import Table
 from emberwatch.workspace import stage
-from tests.llm.support import DOCUMENTS, assert_columns_kept, bag, documents, odd_rows, prose
+from tests.llm.support import CONVERSATIONS, DOCUMENTS, EMBEDDINGS, assert_columns_kept, bag, documents, odd_rows, prose
 from tests.support import arrow_table, values
 
 SCHEMAS = {
@@ -21,6 +21,8 @@ SCHEMAS = {
     "labels": "doc_id BIGINT, quality INT, toxic INT",
     "benchmark": "item_id BIGINT, text STRING",
     "pages": "page_id BIGINT, url STRING, html STRING",
+    "embeddings": EMBEDDINGS,
+    "conversations": CONVERSATIONS,
 }
 
 
