@@ -29,7 +29,7 @@ def arrival_of_failure(number: int) -> str:
 
 
 def merged_tallies(table: Table, events: DataFrame, failures_kept: int) -> DataFrame:
-    """The tallies that one more load of events changes, ready to be appended. The load is read twice."""
+    """The tallies that one more load of events changes, ready to be upserted. The load is read twice."""
     counts = count_by_address(
         events, failed_logins=f"count_if({FAILED_LOGIN})", last_received_at="max(received_at)"
     )

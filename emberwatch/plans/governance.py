@@ -52,9 +52,9 @@ def retention_purge(
 ) -> DataFrame:
     """Store daily copies of raw lines, alerts and reports, purge their expired days, and account for each day.
 
-    The input tables are left as they are. A later run on the same folder purges the same copies. It takes expired
-    days out of them for every reader, but deletes no folder that an earlier run wrote. Both counts are of what
-    lies on disk, so such a day shows as expired with its rows still there until its owner has deleted it.
+    The input tables are left as they are. A later run on the same folder adds new rows to the same copies. It takes
+    expired days out of them for every reader, but deletes no folder that an earlier run wrote. Both counts are of
+    what lies on disk, so such a day shows as expired with its rows still there until its owner has deleted it.
     """
     folder = output_folder(spark, output_dir)
 

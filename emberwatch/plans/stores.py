@@ -19,11 +19,12 @@ from emberwatch.operators.reputation import latest_entries
 from emberwatch.operators.series import SERIES_KEY
 from emberwatch.operators.tallies import TALLY_INPUT, arrival_of_failure, merged_tallies, tally_table
 from emberwatch.session import concurrently
+from emberwatch.sources.compaction import compact
 from emberwatch.sources.loads import append_arrivals, cut_into_loads, load_ends
 from emberwatch.sources.parsing import events_of, parse_lines
 from emberwatch.sources.store import Table
 from emberwatch.sources.tables import SCHEMAS, read_lines, read_table, table_path
-from emberwatch.workspace import checkpoint, output_folder, stage
+from emberwatch.workspace import output_folder, stage
 
 
 class EventStore:
@@ -60,7 +61,7 @@ class AlertStore:
     def __init__(self, spark: SparkSession, folder: str, window_seconds: float = alerts.DEDUP_WINDOW_SECONDS):
         self.alerts = Table(spark, f"{folder}/alerts", f"{SCHEMAS['alert_history']}, submission_id BIGINT")
         self.quarantine = Table(spark, f"{folder}/quarantine", f"{SCHEMAS['incoming_alerts']}, reason STRING")
-        self.latest = Table.shaped_like(self._latest_of(self.alerts.empty()), f"{folder}/latest", key=alerts.DEDUP_KEY)
+        self.latest = Table.shaped_like(self._latest_of(self.alerts.empty()), f"{folder}/latest")
         self.window_seconds = window_seconds
 
     def adopt(self, history: DataFrame) -> None:
@@ -85,7 +86,7 @@ class AlertStore:
     def _caught_up_latest(self) -> DataFrame:
         covered = self.latest.read().selectExpr("max(alert_no)").first()[0]
         newer = self.alerts.read().where("true" if covered is None else f"alert_no > {covered}")
-        self.latest.append(self._latest_of(newer))
+        self.latest.replace(self._latest_of(self.latest.read().unionByName(self._latest_of(newer))))
         return self.latest.read()
 
     @staticmethod
@@ -97,13 +98,11 @@ class ThreatListStore:
     """The entry in force per feed and indicator. Withdrawals stay stored, so older entries cannot undo them."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.entries = Table(spark, f"{folder}/threat_list", SCHEMAS["ip_reputation"], key=("feed", "indicator"))
+        self.entries = Table(spark, f"{folder}/threat_list", SCHEMAS["ip_reputation"])
 
     def upsert(self, load: DataFrame) -> None:
-        """Write those of the load's entries that are newer than the stored ones."""
-        changes = checkpoint(latest_entries(load))
-        stored = self.entries.read_keys_of(changes)
-        self.entries.append(latest_entries(changes.unionByName(stored)).join(stored, "entry_id", "left_anti"))
+        """Rewrite the list with those of the load's entries that are newer than the stored ones."""
+        self.entries.replace(latest_entries(self.entries.read().unionByName(load)))
 
     def listed(self) -> DataFrame:
         return self.entries.read().where("NOT withdrawn").drop("withdrawn")
@@ -167,8 +166,8 @@ def event_store_compaction(
     quarantine = Table.shaped_like(undated, f"{folder}/quarantine")
     record = "event_date STRING, files_before BIGINT, bytes_before BIGINT, file_count BIGINT, stored_bytes BIGINT"
 
-    def compact() -> DataFrame:
-        dates = [(day, *before, *after) for day, (before, after) in archive.compact(file_bytes).items()]
+    def compact_and_record() -> DataFrame:
+        dates = [(day, *before, *after) for day, (before, after) in compact(archive, file_bytes).items()]
         sizes = spark.createDataFrame(dates, record).coalesce(1).withColumn("event_date", expr("date(event_date)"))
         sizes = stage(sizes.selectExpr("*", f"{archive.entry().number} AS archive_version"))
         Table.shaped_like(sizes, f"{folder}/compactions").append(sizes)
@@ -177,10 +176,10 @@ def event_store_compaction(
     ends = load_ends(events, "received_at", loads)
     for end in ends:
         if end == ends[-1]:
-            compact()
+            compact_and_record()
         parts = ((archive, dated), (quarantine, undated))
         concurrently(spark, *(partial(append_arrivals, table, rows, "event_id", end) for table, rows in parts))
-    sizes = compact().select("event_date", "file_count", "stored_bytes")
+    sizes = compact_and_record().select("event_date", "file_count", "stored_bytes")
     counts = ("count(*) AS row_count", "count(DISTINCT event_id) AS event_count")
     times = ("min(ts) AS first_ts", "max(ts) AS last_ts")
     return archive.read().groupBy("event_date").agg(*map(expr, counts + times)).join(sizes, "event_date")

@@ -15,26 +15,46 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path or glob in full, spelled as Hadoop lists it."""
+    filesystem, location = locate(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that a path or glob names, sorted."""
     filesystem, location = locate(spark, pattern)
     return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or [])
 
 
+def last_path(spark: SparkSession, pattern: str) -> str | None:
+    """The last of ``matching_paths``, without fetching the others."""
+    filesystem, location = locate(spark, pattern)
+    found = filesystem.globStatus(location)
+    return found[len(found) - 1].getPath().toString() if found else None
+
+
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether a path or glob names anything."""
     filesystem, location = locate(spark, pattern)
     return bool(filesystem.globStatus(location))
 
 
+def move(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its place. Whatever is already there is never replaced."""
+    (filesystem, location), (_, source) = locate(spark, path), locate(spark, draft)
+    filesystem.mkdirs(location.getParent())
+    if filesystem.exists(location) or not filesystem.rename(source, location):
+        raise FileExistsError(path)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that readers see either whole or not at all. An existing one is never replaced."""
     folder, _, name = path.rpartition("/")
-    (filesystem, location), (_, draft) = locate(spark, path), locate(spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
-    with closing(filesystem.create(draft, False)) as stream:
+    filesystem, location = locate(spark, draft := f"{folder}/.{name}.{uuid.uuid4().hex}")
+    with closing(filesystem.create(location, False)) as stream:
         stream.write(text.encode())
-    if filesystem.exists(location) or not filesystem.rename(draft, location):
-        raise FileExistsError(path)
+    move(spark, draft, path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -46,7 +46,7 @@ def append_arrivals(
     up_to: datetime,
     convert: Callable[[DataFrame], DataFrame] = lambda load: load,
 ) -> None:
-    """Append what ``convert`` makes of the rows received since the table's last load, up to a given time.
+    """Store what ``convert`` makes of the rows received since the table's last load, up to a given time.
 
     More rows may still land with the very time at which a load ended, so the next one reads that instant again
     and leaves out the ids that were already there.
@@ -65,7 +65,7 @@ def append_arrivals(
     label = f"{up_to.strftime(PROGRESS_LABEL)}-{uuid.uuid4().hex[:8]}"
     last_ids = rows.where(f"received_at = {time_literal(up_to)}").select(id_column)
     last_ids.write.parquet(f"{table.path}/_last_ids/{label}")
-    table.append(convert(load), label)
+    (table.upsert if table.key else table.append)(convert(load), label)
 
 
 def _time_of(label: str) -> datetime:

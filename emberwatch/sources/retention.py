@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from emberwatch.functions.text import quote
 from emberwatch.sources.filesystem import locate, matching_paths
 from emberwatch.sources.store import Table, partition_of, read_folders
 from emberwatch.sources.versions import add_entry
@@ -18,7 +19,7 @@ def expired_folders(spark: SparkSession, path: str, keep_from: date) -> list[str
 
 
 class DailyCopy:
-    """The one copy of some rows at ``path``, with a folder per ``day``. Later runs reopen it.
+    """The one copy of some rows at ``path``, with a folder per ``day``. Later runs add what the rows have gained.
 
     Only folders that this very object wrote are ever deleted, so no setting can aim a purge at other data.
     """
@@ -27,10 +28,17 @@ class DailyCopy:
         dated = rows.selectExpr("*", f"date({dated_by}) AS day")
         self.spark, self.path = rows.sparkSession, path
         self._table = Table.shaped_like(dated, path, partition_by="day")
-        self._written: set[str] = set()
-        if not self._table.entry().number:
-            self._table.replace(dated)
-            self._written = set(self._table.entry().folders)
+        before = self._table.entry()
+        self._table.append(self._not_yet_copied(dated, before.label) if before.number else dated)
+        self._written = set(self._table.entry().folders) - set(before.folders)
+
+    def _not_yet_copied(self, dated: DataFrame, purged_before: str | None) -> DataFrame:
+        """The new rows. Only days whose counts differ are compared, and purged days are not brought back."""
+        wanted = dated.where(f"(day < DATE '{purged_before}') IS NOT TRUE") if purged_before else dated
+        changed = wanted.groupBy("day").count().subtract(self.read().groupBy("day").count())
+        days = ", ".join(["NULL", *(quote(day) for (day,) in changed.selectExpr(self._table.partition_text).collect())])
+        is_changed = f"{self._table.partition_text} IN ({days})"
+        return wanted.where(is_changed).exceptAll(self.read().where(is_changed))
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -50,7 +58,8 @@ class DailyCopy:
         entry = self._table.entry()
         expired = {folder for folder in entry.folders if "" < partition_of(folder) < keep_from.isoformat()}
         if expired:
-            add_entry(self.spark, self.path, entry, folders=sorted(set(entry.folders) - expired))
+            kept = sorted(set(entry.folders) - expired)
+            add_entry(self.spark, self.path, entry, folders=kept, label=max(keep_from.isoformat(), entry.label or ""))
         for folder in expired & self._written:
             filesystem, location = locate(self.spark, f"{self.path}/{folder}")
             if not filesystem.delete(location, True):

@@ -1,30 +1,23 @@
-"""Parquet outputs that survive a stop at any moment: Spark's own writer, and an index entry for each write."""
+"""Parquet outputs that survive a stop at any moment: an ordinary Spark write to a new folder, then the pointer."""
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from itertools import count
-from math import ceil
-from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.functions import expr
 from pyspark.sql.types import StructType
 
-from emberwatch.functions.text import lookup
 from emberwatch.session import session_defaults
-from emberwatch.sources.files import BINARY_FILE_SCHEMA
-from emberwatch.sources.filesystem import exists, matching_paths, write_text
+from emberwatch.sources.filesystem import matching_paths
 from emberwatch.sources.tables import empty_table
-from emberwatch.sources.versions import Entry, add_entry, current_entry, new_version, tier_of
+from emberwatch.sources.versions import Entry, add_entry, current_entry, new_version
+from emberwatch.workspace import release, stage
 
-# So many appends to a partition are merged into one folder, so many of those into the next tier, and so on.
-# The folders to read and the times that a row is rewritten then both grow only with the logarithm of the appends.
-FOLDERS_PER_TIER = 8
-COMPACTED_TIER = 99
+# The last step before rows are written, such as one that counts them.
+Watch = Callable[[DataFrame], DataFrame] | None
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -32,11 +25,6 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 PARTITIONED_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
 
 
-class Footprint(NamedTuple):
-    file_count: int
-    stored_bytes: int
-
-
 def write_version(rows: DataFrame, path: str, folder: str, partition_by: str | None = None, **options: object) -> None:
     """Save rows in a new ``folder`` of the output at ``path``. ``options`` are those of Spark's writer."""
     with session_defaults(rows.sparkSession, PARTITIONED_WRITE_SETTINGS if partition_by else {}):
@@ -65,9 +53,8 @@ def partition_of(folder: str) -> str:
 class Table:
     """A Parquet output, optionally laid out by one column.
 
-    With a ``key``, an appended row supersedes the stored row of that key, so an upsert writes only what
-    changed. With a ``schema`` the table can be read even before its first write. ``gather`` shuffles each
-    partition into few files, which a layout with only a few large partitions can do without.
+    With a ``schema`` the table can be read even before its first write. ``key`` identifies a row for ``upsert``.
+    ``gather`` shuffles each partition into few files, which a layout with only a few large partitions can do without.
     """
 
     spark: SparkSession
@@ -84,141 +71,98 @@ class Table:
         """The table at ``path`` for rows with the columns of this batch or stream."""
         return cls(rows.sparkSession, path, rows.schema.toNullable().toDDL(), partition_by, key, gather)
 
-    def replace(self, rows: DataFrame) -> None:
-        entry = self.entry()
-        self._write(self._gathered(rows), entry, replacing=entry.folders)
-
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add rows. An append whose ``label`` is already stored is skipped, which makes retries safe."""
-        if label is not None and not label.replace("-", "").isalnum():
-            raise ValueError(f"A label holds only letters, digits and dashes, unlike {label!r}.")
-        entry = self.entry()
-        if label is None or not self._has(label, entry):
-            self._merge_full_tiers(self._write(self._gathered(rows), entry, label=label))
-
-    def insert_new(self, rows: DataFrame, identity: Sequence[str]) -> None:
-        """Add each row once, unless its ``identity`` is stored. Rows of equal identity must be copies."""
-        stored = self.read(partitions_of=rows).select(*identity)
-        self.append(rows.distinct().join(stored, list(identity), "left_anti"))
-
-    def compact(self, file_bytes: int = 128 * 2**20) -> dict[str, tuple[Footprint, Footprint]]:
-        """Rewrite the partitions that have more files than their size calls for, and leave the others as they are.
-
-        Returns each partition's footprint before and after. One under half of ``file_bytes`` ends up as one file.
-        """
-        before = now = self.footprints()
-        while wanted := {
-            partition: ceil(stored_bytes / file_bytes)
-            for partition, (file_count, stored_bytes) in now.items()
-            if file_count > ceil(2 * stored_bytes / file_bytes)
-        }:
-            entry = self.entry()
-            folders = [folder for folder in entry.folders if partition_of(folder) in wanted]
-            large = {partition: str(files) for partition, files in wanted.items() if files > 1}
-            files = lookup(self._partition, large, default="1") if large else "1"
-            rows = self._read(entry, folders).selectExpr("*", f"pmod(hash(*), int({files})) AS _file")
-            dealt = rows.repartition(expr(self._partition), "_file").drop("_file")
-            self._write(dealt, entry, replacing=folders, tier=COMPACTED_TIER)
-            now = self.footprints()
-        return {partition: (before[partition], now[partition]) for partition in now}
-
-    def footprints(self) -> dict[str, Footprint]:
-        """The data files that a reader of each partition has to open."""
-        folders = [f"{self.path}/{folder}" for folder in self.entry().folders]
-        if not folders:
-            return {}
-        columns = BINARY_FILE_SCHEMA + (f", {self.partition_by} STRING" if self.partition_by else "")
-        reader = self.spark.read.format("binaryFile").schema(columns).option("basePath", f"{self.path}/_versions")
-        sizes = read_folders(self.spark, reader, folders).groupBy(expr(self._partition))
-        return {row[0]: Footprint(*row[1:]) for row in sizes.agg(expr("count(*)"), expr("sum(length)")).collect()}
+    @property
+    def partition_text(self) -> str:
+        """A row's partition as ``partition_of`` spells it."""
+        return f"coalesce(string({self.partition_by or 'NULL'}), '')"
 
     def entry(self) -> Entry:
-        """The current state of the table; number 0 before the first write."""
+        """The table's pointer; number 0 before the first write."""
         return current_entry(self.spark, self.path)
 
     def has(self, label: str) -> bool:
-        """Whether a write with this label has been completed."""
-        return self._has(label, self.entry())
-
-    def empty(self) -> DataFrame:
-        """The table's columns without any rows."""
-        return self._read(self.entry(), [])
+        """Whether the last labelled write had this label."""
+        return self.entry().label == label
 
     def read(self, partitions_of: DataFrame | None = None) -> DataFrame:
         """The current rows; given ``partitions_of``, partitions that it does not touch are not even listed."""
-        entry = self.entry()
-        return self._read(entry, self._folders(entry, partitions_of))
+        return self.rows_in(self._folders(partitions_of))
 
     def read_keys_of(self, changes: DataFrame) -> DataFrame:
         """The current rows whose key occurs in ``changes``."""
-        entry = self.entry()
-        return self._read(entry, self._folders(entry, changes), keys=changes.select(*self.key))
-
-    @property
-    def _partition(self) -> str:
-        return f"coalesce(string({self.partition_by or 'NULL'}), '')"
+        return self._by_key(self.read(partitions_of=changes), changes, "left_semi")
 
-    def _has(self, label: str, entry: Entry) -> bool:
-        return label == entry.label or exists(self.spark, f"{self.path}/_labels/{label}")
+    def empty(self) -> DataFrame:
+        """The table's columns without any rows."""
+        return self.rows_in([])
 
-    def _gathered(self, rows: DataFrame) -> DataFrame:
-        # Rebalancing still splits an oversized partition.
-        return rows.hint("rebalance", self.partition_by) if self.partition_by and self.gather else rows
-
-    def _write(
-        self, rows: DataFrame, entry: Entry, replacing: Collection[str] = (), label: str | None = None, tier: int = 0
-    ) -> Entry:
-        version = new_version(entry, tier)
-        write_version(rows, self.path, version, self.partition_by)
-        written = [version]
-        if self.partition_by:
-            partitions = matching_paths(self.spark, f"{self.path}/{version}/*=*")
-            written = [f"{version}/{partition.rpartition('/')[2]}" for partition in partitions]
-        # An entry holds only the latest label, so the one it displaces is put on record first.
-        if label and entry.label and not exists(self.spark, mark := f"{self.path}/_labels/{entry.label}"):
-            write_text(self.spark, mark, "")
-        folders = sorted({*entry.folders, *written} - set(replacing))
-        columns = self.schema or rows.schema.toNullable().toDDL()
-        return add_entry(self.spark, self.path, entry, folders=folders, label=label or entry.label, columns=columns)
-
-    def _merge_full_tiers(self, entry: Entry) -> None:
-        """A partition's lower tiers hold its newer rows, so a merge takes them along to keep keys in order."""
-        for tier in count():
-            sizes = Counter(partition_of(folder) for folder in entry.folders if tier_of(folder) == tier)
-            full = {partition for partition, size in sizes.items() if size >= FOLDERS_PER_TIER}
-            if not full:
-                return
-            folders = [folder for folder in entry.folders if tier_of(folder) <= tier and partition_of(folder) in full]
-            merged = self._read(entry, folders).hint("rebalance", *filter(None, [self.partition_by]))
-            entry = self._write(merged, entry, replacing=folders, tier=tier + 1)
-
-    def _folders(self, entry: Entry, partitions_of: DataFrame | None) -> Sequence[str]:
-        if not (entry.folders and self.partition_by) or partitions_of is None:
-            return entry.folders
-        touched = {row[0] for row in partitions_of.selectExpr(self._partition).distinct().collect()}
-        return [folder for folder in entry.folders if partition_of(folder) in touched]
-
-    def _read(self, entry: Entry, folders: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
-        """The rows in these folders that no later one among them supersedes."""
-        if not (schema := self.schema or entry.columns):
+    def rows_in(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of the pointer's folders."""
+        if not (schema := self.schema or self.entry().columns):
             raise FileNotFoundError(f"Nothing has been written to {self.path}.")
         if not folders:
             return empty_table(self.spark, schema)
         columns = StructType.fromDDL(f"{schema}, version STRING")
         reader = self.spark.read.format("parquet").schema(columns).option("basePath", f"{self.path}/_versions")
         rows = read_folders(self.spark, reader, [f"{self.path}/{folder}" for folder in folders])
-        if keys is not None:
-            rows = rows.join(keys, list(self.key), "left_semi")
-        if self.key and len(folders) > len(set(map(partition_of, folders))):
-            age = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY version DESC)"
-            rows = rows.selectExpr("*", f"{age} AS _age").where("_age = 1")
         return rows.selectExpr(*columns.names[:-1])
 
+    def write(
+        self, rows: DataFrame, replacing: Collection[str] = (), label: str | None = None, watch: Watch = None
+    ) -> None:
+        """Save rows in new folders, and point to those in place of the ones they are ``replacing``."""
+        entry = self.entry()
+        written = [version := new_version(entry)]
+        # Rebalancing still splits an oversized partition.
+        gathered = rows.hint("rebalance", self.partition_by) if self.partition_by and self.gather else rows
+        write_version(watch(gathered) if watch else gathered, self.path, version, self.partition_by)
+        if self.partition_by:
+            partitions = matching_paths(self.spark, f"{self.path}/{version}/*=*")
+            written = [f"{version}/{partition.rpartition('/')[2]}" for partition in partitions]
+        folders = sorted({*entry.folders, *written} - set(replacing))
+        columns = self.schema or rows.schema.toNullable().toDDL()
+        add_entry(self.spark, self.path, entry, folders=folders, label=label or entry.label, columns=columns)
+
+    def replace(self, rows: DataFrame, label: str | None = None, watch: Watch = None) -> None:
+        self.write(rows, self.entry().folders, label, watch)
+
+    def append(self, rows: DataFrame, label: str | None = None) -> None:
+        """Add rows. Repeating the last ``label`` adds nothing, which makes a retry safe."""
+        if label is None or not self.has(label):
+            self.write(rows, label=label)
+
+    def insert_new(self, rows: DataFrame, identity: Sequence[str]) -> None:
+        """Add each row once, unless its ``identity`` is stored. Rows of equal identity must be copies."""
+        stored = self.read(partitions_of=rows).select(*identity)
+        self.append(rows.distinct().join(stored, list(identity), "left_anti"))
 
-def publish(rows: DataFrame, path: str, partition_by: str | None = None, gather: bool = True) -> DataFrame:
+    def upsert(self, rows: DataFrame, label: str | None = None) -> None:
+        """Rewrite the partitions that ``rows`` touch, with them in place of the stored rows of their keys."""
+        if not self.entry().folders:
+            self.append(rows, label)
+        elif label is None or not self.has(label):
+            folders = self._folders(changes := stage(rows))
+            self.write(self._by_key(self.rows_in(folders), changes, "left_anti").unionByName(changes), folders, label)
+            release(changes)
+
+    def _by_key(self, stored: DataFrame, changes: DataFrame, how: str) -> DataFrame:
+        keys = changes.selectExpr(*(f"{name} AS _{name}" for name in self.key))
+        return stored.join(keys, expr(" AND ".join(f"{name} <=> _{name}" for name in self.key)), how)
+
+    def _folders(self, partitions_of: DataFrame | None) -> Sequence[str]:
+        folders = self.entry().folders
+        if not (folders and self.partition_by) or partitions_of is None:
+            return folders
+        touched = {row[0] for row in partitions_of.selectExpr(self.partition_text).distinct().collect()}
+        return [folder for folder in folders if partition_of(folder) in touched]
+
+
+def publish(
+    rows: DataFrame, path: str, partition_by: str | None = None, gather: bool = True, watch: Watch = None
+) -> DataFrame:
     """Make ``rows`` the content of the Parquet output at ``path`` and return them as written."""
     table = Table.shaped_like(rows, path, partition_by, gather=gather)
-    table.replace(rows)
+    table.replace(rows, watch=watch)
     return table.read()
 
 

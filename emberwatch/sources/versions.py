@@ -1,25 +1,25 @@
 """Outputs that change in one step, without anything being deleted or overwritten.
 
 Data goes to a new folder under ``<output>/_versions``, where no plain read of the output picks it up. It counts once
-an entry in ``<output>/_index`` names it. Entries are small JSON files numbered from 1, and the last one lists all
-current ``folders``, relative to the output. An output has one writer at a time.
+the pointer names it. The pointer is the last of the small JSON files in ``<output>/_index``, and lists all current
+``folders``, relative to the output. An output has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-from emberwatch.sources.filesystem import exists, read_text, write_text
+from emberwatch.sources.filesystem import last_path, matching_paths, move, read_text, write_text
 
 
 class Entry(NamedTuple):
-    """A state of an output. Number 0 stands for one that has not been written yet."""
+    """The pointer. ``label`` says how far its writer has got. Number 0 stands for an output not yet written."""
 
     number: int = 0
     folders: Sequence[str] = ()
@@ -28,39 +28,48 @@ class Entry(NamedTuple):
 
 
 def current_entry(spark: SparkSession, path: str) -> Entry:
-    """The last entry of the index, found by doubling and halving its number, so that no listing grows with age."""
+    pointer = last_path(spark, f"{path}/_index/[0-9]*.json")
+    return Entry(**json.loads(read_text(spark, pointer))) if pointer else Entry()
 
-    def is_unused(number: int) -> bool:
-        return not exists(spark, _entry_path(path, number))
 
-    limit = 1
-    while not is_unused(limit):
-        limit *= 2
-    last = bisect_left(range(limit), True, lo=limit // 2 + 1, key=is_unused) - 1
-    return Entry(**json.loads(read_text(spark, _entry_path(path, last)))) if last else Entry()
+def add_entry(spark: SparkSession, path: str, current: Entry, **changes: object) -> None:
+    """Make the ``current`` pointer with some changes the next one."""
+    entry = current._replace(number=current.number + 1, **changes)
+    write_text(spark, f"{path}/_index/{entry.number:010d}.json", json.dumps(entry._asdict(), indent=1))
 
 
-def add_entry(spark: SparkSession, path: str, current: Entry, **changes: object) -> Entry:
-    """Make the ``current`` entry with some changes the next one."""
-    entry = current._replace(number=current.number + 1, **changes)
-    write_text(spark, _entry_path(path, entry.number), json.dumps(entry._asdict(), indent=1))
-    return entry
+def new_version(current: Entry) -> str:
+    """A folder for the data of the next pointer, which no other attempt has."""
+    return f"_versions/version={current.number + 1:010d}.{uuid.uuid4().hex[:8]}"
+
+
+def current_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders that make up an output now."""
+    return [f"{path}/{folder}" for folder in current_entry(spark, path).folders]
 
 
-def new_version(current: Entry, tier: int = 0) -> str:
-    """A folder for the data of the next entry. Its name sorts after all earlier ones and no other attempt has it."""
-    return f"_versions/version={current.number + 1:010d}.{tier}.{uuid.uuid4().hex[:8]}"
+def superseded_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders of an output that were replaced or left unfinished. Their owner may delete them between runs."""
+    current = set(current_entry(spark, path).folders)
+    in_use = {"/".join(folder.split("/")[:2]) for folder in current}
 
+    def inside(parent: str) -> list[str]:
+        return [f"{parent}/{found.rpartition('/')[2]}" for found in matching_paths(spark, f"{path}/{parent}/[!_.]*")]
 
-def tier_of(folder: str) -> int:
-    """How many times the rows in a version have been merged."""
-    return int(folder.split(".")[1])
+    versions = [version for version in inside("_versions") if version not in current]
+    parts = (part for version in versions for part in (inside(version) if version in in_use else [version]))
+    return [f"{path}/{part}" for part in parts if part not in current]
 
 
-def current_folders(spark: SparkSession, path: str) -> list[str]:
-    """The folders that make up an output now. All others are superseded or were left unfinished."""
-    return [f"{path}/{folder}" for folder in current_entry(spark, path).folders]
+@contextmanager
+def numbered_run(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A draft folder that appears as the next ``run-NNNNNN``, for any plain reader, once the block has filled it."""
+    draft = f"{folder}/_drafts/{uuid.uuid4().hex}"
+    yield draft
+    last = latest_run(spark, folder)
+    move(spark, draft, f"{folder}/run-{int(last.rpartition('-')[2]) + 1 if last else 1:06d}")
 
 
-def _entry_path(path: str, number: int) -> str:
-    return f"{path}/_index/{number:010d}.json"
+def latest_run(spark: SparkSession, folder: str) -> str | None:
+    """The last ``numbered_run`` that was completed in a folder."""
+    return last_path(spark, f"{folder}/run-{'[0-9]' * 6}")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 
 from emberwatch.functions.events import FAILED_LOGIN
-from emberwatch.functions.times import floor_time, time_literal
+from emberwatch.functions.times import floor_time
 from emberwatch.operators.alerts import DEDUP_KEY, DEDUP_WINDOW_SECONDS, SUBMISSION_ORDER, from_submissions
 from emberwatch.operators.joins import Lookup
 from emberwatch.operators.series import SERIES_KEY
@@ -14,11 +16,12 @@ from emberwatch.operators.suppression import suppress_repeats
 from emberwatch.sources.clocks import utc_time
 from emberwatch.sources.formats import BUILT_IN_FORMATS, Formats
 from emberwatch.sources.parsing import events_of, parse_lines
-from emberwatch.sources.store import Table
+from emberwatch.sources.store import Table, partition_of
 from emberwatch.sources.tables import read_lines, read_table
+from emberwatch.streaming.outputs import AppendedTable, RevisedTable, batch_label
 from emberwatch.streaming.runner import LiveJob, replay_in_order, start_job
 from emberwatch.streaming.totals import PORT_SET, ROW_COUNT, start_window_totals
-from emberwatch.workspace import output_folder
+from emberwatch.workspace import output_folder, release, stage
 
 RULE_ALERT_KEY = (*DEDUP_KEY, "ts")
 RULE_ALERT_SCHEMA = """alert_type STRING, source_ip STRING, ts TIMESTAMP_NTZ, severity STRING,
@@ -47,10 +50,10 @@ def start_rule_alerts(
         .selectExpr("source_name", "source_ip", f"{windows} AS (alert_type, window_start, port)")
         .where("window_start IS NOT NULL")
     )
-    alerts = Table(lines.sparkSession, f"{folder}/alerts", RULE_ALERT_SCHEMA, key=RULE_ALERT_KEY)
+    alerts = RevisedTable(lines.sparkSession, f"{folder}/alerts", RULE_ALERT_SCHEMA, RULE_ALERT_KEY, dated_by="ts")
     orders = Lookup(sources.select("source_name", "source_order"))
 
-    def write_alerts(totals: DataFrame, label: str) -> None:
+    def write_alerts(totals: DataFrame, batch_id: int) -> None:
         findings = totals.selectExpr(
             *DEDUP_KEY, "source_name", "window_start AS ts", "IF(alert_type = 'port_scan', size(ports), n) AS observed"
         ).where(f"observed > IF(alert_type = 'port_scan', {unique_ports_threshold}, {failed_login_threshold})")
@@ -61,7 +64,7 @@ def start_rule_alerts(
             .groupBy(*RULE_ALERT_KEY)
             .agg(expr("min_by(struct(source_name, observed, source_order), struct(source_order, -observed)) AS kept"))
         )
-        alerts.append(winners.selectExpr(*RULE_ALERT_KEY, "'CRITICAL' AS severity", "kept.*"), label)
+        alerts.upsert(winners.selectExpr(*RULE_ALERT_KEY, "'CRITICAL' AS severity", "kept.*"), batch_id)
 
     def results() -> DataFrame:
         return alerts.read().drop("source_order")
@@ -70,24 +73,44 @@ def start_rule_alerts(
     return start_window_totals(observations, key, measures, folder, write_alerts, results, every)
 
 
+class Silencer:
+    """De-duplication from batch to batch. Its memory is each key's last kept time of each day.
+
+    Unlike per-key state, that table lets a storm on one key be split over many tasks. A batch reads only the days
+    that could silence one of its rows, and rewrites only those on which it keeps one.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, window_seconds: float):
+        schema = "alert_type STRING, source_ip STRING, ts TIMESTAMP_NTZ, day DATE"
+        self._last_kept = Table(spark, f"{folder}/last_kept", schema, "day", key=[*DEDUP_KEY, "day"])
+        self._window_seconds = window_seconds
+
+    def take(self, batch: DataFrame, batch_id: int, write_kept: Callable[[DataFrame], object]) -> None:
+        """Hand on the batch's kept rows, and only then remember them, so that a repeated batch keeps the same."""
+        if self._last_kept.has(batch_label(batch_id)):
+            return
+        first_day = f"string(date(min(ts) - make_dt_interval(0, 0, 0, {self._window_seconds})))"
+        since = batch.selectExpr(first_day).first()[0]
+        recent = self._last_kept.rows_in([day for day in self._last_kept.entry().folders if partition_of(day) >= since])
+        survivors = suppress_repeats(batch, DEDUP_KEY, SUBMISSION_ORDER, self._window_seconds, recent)
+        write_kept(kept := stage(survivors.dropDuplicates(list(SUBMISSION_ORDER))))
+        latest = kept.groupBy(*DEDUP_KEY, expr("date(ts) AS day")).agg(expr("max(ts) AS ts"))
+        self._last_kept.upsert(latest, batch_label(batch_id))
+        release(kept)
+
+
 def start_alert_dedup(
     submissions: DataFrame, folder: str, window_seconds: float = DEDUP_WINDOW_SECONDS, every: str | None = None
 ) -> LiveJob:
-    """Append the submissions that no kept alert silences. The feed must be in order of arrival.
-
-    The table of kept alerts is the job's memory. Unlike per-key state, it lets a storm on one key be split
-    over many tasks, and a batch reads only the part of it that is recent enough to matter.
-    """
-    candidates = from_submissions(submissions)
-    kept = Table.shaped_like(candidates, f"{folder}/alerts")
+    """Append the submissions that no kept alert silences, by ``alert_date``. The feed must be in order of arrival."""
+    candidates = from_submissions(submissions).selectExpr("*", "date(ts) AS alert_date")
+    alerts = AppendedTable.shaped_like(candidates, f"{folder}/alerts", "alert_date")
+    silencer = Silencer(submissions.sparkSession, folder, window_seconds)
 
-    def write_batch(batch: DataFrame, label: str) -> None:
-        oldest = time_literal(batch.selectExpr("min(ts)").first()[0])
-        recent = kept.read().where(f"ts >= {oldest} - make_dt_interval(0, 0, 0, {window_seconds})")
-        survivors = suppress_repeats(batch, DEDUP_KEY, SUBMISSION_ORDER, window_seconds, recent)
-        kept.append(survivors.dropDuplicates(list(SUBMISSION_ORDER)), label)
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        silencer.take(batch, batch_id, lambda kept: alerts.append(kept, batch_id))
 
-    return start_job(candidates, folder, write_batch, kept.read, every)
+    return start_job(candidates, folder, write_batch, alerts.read, every)
 
 
 def stream_engine_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -13,8 +13,8 @@ from emberwatch.operators.reputation import threat_list
 from emberwatch.operators.rules import brute_force_severity
 from emberwatch.operators.series import SERIES_KEY, in_windows
 from emberwatch.operators.tallies import TALLY_INPUT, arrival_of_failure, merged_tallies, tally_table
-from emberwatch.sources.store import Table
 from emberwatch.sources.tables import read_table, stream_table
+from emberwatch.streaming.outputs import AppendedTable, RevisedTable, batch_label
 from emberwatch.streaming.runner import LiveJob, start_job
 from emberwatch.streaming.totals import PORT_SET, ROW_COUNT, start_window_totals
 from emberwatch.workspace import checkpoint, output_folder
@@ -38,14 +38,15 @@ def start_brute_force(events: DataFrame, folder: str, threshold: int = 10, every
             f"{arrival_of_failure(2 * threshold + 1)} AS escalated_at",
         )
 
-    findings = Table.shaped_like(findings_in(tallies.empty()), f"{folder}/findings", key=SERIES_KEY)
+    schema = findings_in(tallies.empty()).schema.toNullable().toDDL()
+    findings = RevisedTable(events.sparkSession, f"{folder}/findings", schema, SERIES_KEY)
 
-    def write_batch(failures: DataFrame, label: str) -> None:
+    def write_batch(failures: DataFrame, batch_id: int) -> None:
         # The tallies are written last: until they are, a repeated batch merges into the same ones as before.
-        if not tallies.has(label):
+        if not tallies.has(batch_label(batch_id)):
             merged = checkpoint(merged_tallies(tallies, failures, failures_kept=2 * threshold + 1))
-            findings.append(findings_in(merged), label)
-            tallies.append(merged, label)
+            findings.upsert(findings_in(merged), batch_id)
+            tallies.upsert(merged, batch_label(batch_id))
 
     failures = events.where(f"{FAILED_LOGIN} AND {TRACEABLE}").select(*TALLY_INPUT)
     return start_job(failures, folder, write_batch, findings.read, every)
@@ -53,11 +54,11 @@ def start_brute_force(events: DataFrame, folder: str, threshold: int = 10, every
 
 def start_port_scans(events: DataFrame, folder: str, threshold: int = 50, every: str | None = None) -> LiveJob:
     """Track each address's exact distinct ports per hour and report those above the threshold."""
-    findings = Table(events.sparkSession, f"{folder}/findings", SCAN_SCHEMA, key=SERIES_KEY)
+    findings = RevisedTable(events.sparkSession, f"{folder}/findings", SCAN_SCHEMA, SERIES_KEY)
 
-    def write_scans(profiles: DataFrame, label: str) -> None:
+    def write_scans(profiles: DataFrame, batch_id: int) -> None:
         counted = profiles.selectExpr(*SERIES_KEY, "bigint(size(ports)) AS unique_ports", "total_connections")
-        findings.append(counted.where(f"unique_ports > {threshold}"), label)
+        findings.upsert(counted.where(f"unique_ports > {threshold}"), batch_id)
 
     connections = in_windows(events.where(TRACEABLE), 60).select(*SERIES_KEY, "port")
     measures = {"ports": PORT_SET, "total_connections": ROW_COUNT}
@@ -69,11 +70,11 @@ def start_threat_matches(events: DataFrame, reputation: DataFrame, folder: str,
     own = ("event_id", "source_name", "ts", "source_ip")
     listed = threat_list(reputation).join_to(events, ["source_ip"], spread_by=["event_id"])
     tagged = listed.selectExpr(*own, "listing_feeds", "max_score", "date(received_at) AS received_date")
-    matches = Table.shaped_like(tagged, f"{folder}/matches", partition_by="received_date")
+    matches = AppendedTable.shaped_like(tagged, f"{folder}/matches", "received_date")
     return start_job(
         tagged,
         folder,
-        lambda batch, _: matches.insert_new(batch, ["event_id"]),
+        lambda batch, batch_id: matches.append(matches.new_among(batch, ["event_id"], batch_id), batch_id),
         lambda: matches.read().drop("received_date"),
         every,
     )
@@ -90,21 +91,21 @@ def start_probe_then_login(
     own = ("event_id", "source_name", "source_ip", "user_name", "ts")
     both = probes.selectExpr(*own, "true AS is_probe").union(failures.selectExpr(*own, "false"))
     feed = both.where(TRACEABLE).selectExpr("*", f"{floor_time('ts', 60)} AS hour", "date(ts) AS day")
-    evidence = Table.shaped_like(feed, f"{folder}/evidence", partition_by="day")
-    correlations = Table(feed.sparkSession, f"{folder}/correlations", CORRELATION_SCHEMA, key=["event_id"])
+    evidence = AppendedTable.shaped_like(feed, f"{folder}/evidence", "day")
+    correlations = RevisedTable(feed.sparkSession, f"{folder}/correlations", CORRELATION_SCHEMA, ["event_id"], "ts")
 
-    def write_batch(batch: DataFrame, label: str) -> None:
-        evidence.insert_new(batch, ["event_id", "is_probe"])
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        evidence.append(evidence.new_among(batch, ["event_id", "is_probe"], batch_id), batch_id)
         # An event affects its own hour, a probe also the next; recounting an hour needs the one before.
         hours = checkpoint(
             batch.selectExpr("source_ip", "hour", "explode(sequence(-1, int(is_probe))) AS step")
             .groupBy("source_ip", expr("hour + INTERVAL '1' HOUR * step AS hour"))
             .agg(expr("max(step) >= 0 AS affected"))
         )
-        nearby = evidence.read(partitions_of=hours.selectExpr("date(hour) AS day"))
+        nearby = evidence.read(days_of=hours.selectExpr("date(hour) AS day"))
         around = Lookup(hours).join_to(nearby, ["source_ip", "hour"], spread_by=["event_id"])
         recounted = failures_after_probes(around, "is_probe").where("affected")
-        correlations.append(recounted.select(*own, "probe_count", "last_probe_ts"), label)
+        correlations.upsert(recounted.select(*own, "probe_count", "last_probe_ts"), batch_id)
 
     return start_job(feed, folder, write_batch, correlations.read, every)
 

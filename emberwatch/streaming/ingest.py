@@ -10,25 +10,34 @@ from emberwatch.sources.clocks import utc_time
 from emberwatch.sources.files import numbered_lines
 from emberwatch.sources.formats import BUILT_IN_FORMATS, Formats
 from emberwatch.sources.parsing import events_of, parse_lines, rejects_of
-from emberwatch.sources.store import Table
 from emberwatch.sources.tables import read_lines, read_table
+from emberwatch.streaming.outputs import AppendedTable
 from emberwatch.streaming.runner import LiveJob, start_job
 from emberwatch.workspace import output_folder
 
+BATCH_COUNTS = "batch_id BIGINT, lines BIGINT, events BIGINT, rejects BIGINT"
+FILE_COUNTS = "file_id BIGINT, events BIGINT, rejected BIGINT, skipped BOOLEAN"
+
 
 class ParsedTables:
-    """The two tables that parsed lines of a given shape are divided between."""
+    """The two tables that parsed lines are divided between, and how many rows each batch wrote to them."""
 
     def __init__(self, parsed: DataFrame, folder: str):
-        self.events = Table.shaped_like(self._dated_events(parsed), f"{folder}/events", "event_date")
-        self.quarantine = Table.shaped_like(rejects_of(parsed), f"{folder}/quarantine")
-
-    def append(self, parsed: DataFrame, label: str) -> None:
-        concurrently(
-            parsed.sparkSession,
-            lambda: self.events.append(self._dated_events(parsed), label),
-            lambda: self.quarantine.append(rejects_of(parsed), label),
+        self.events = AppendedTable.shaped_like(self._dated_events(parsed), f"{folder}/events", "event_date")
+        self.quarantine = AppendedTable.shaped_like(rejects_of(parsed), f"{folder}/quarantine")
+        self.counts = AppendedTable(parsed.sparkSession, f"{folder}/batch_counts", BATCH_COUNTS)
+
+    def append(self, parsed: DataFrame, batch_id: int) -> None:
+        spark = parsed.sparkSession
+        # A parser written as code may give several events for one line.
+        parsed_lines = "count_if(event_no = 1)" if "event_no" in parsed.columns else "count(*)"
+        events, rejects = concurrently(
+            spark,
+            lambda: self.events.append(self._dated_events(parsed), batch_id, lines=parsed_lines),
+            lambda: self.quarantine.append(rejects_of(parsed), batch_id),
         )
+        counts = {"lines": events["lines"] + rejects["rows"], "events": events["rows"], "rejects": rejects["rows"]}
+        self.counts.append(spark.sql(f"SELECT {', '.join(f'{n}L AS {name}' for name, n in counts.items())}"), batch_id)
 
     def read(self) -> DataFrame:
         """Both tables as one; ``reason`` is null for the events."""
@@ -48,9 +57,9 @@ def start_log_ingest(
     return start_job(parsed, folder, tables.append, tables.read, every)
 
 
-def loaded_files(spark: SparkSession, folder: str) -> Table:
+def loaded_files(spark: SparkSession, folder: str) -> AppendedTable:
     """The ledger of a file ingest: how many of each file's lines became events, and how many did not."""
-    return Table(spark, f"{folder}/loaded_files", "file_id BIGINT, events BIGINT, rejected BIGINT, skipped BOOLEAN")
+    return AppendedTable(spark, f"{folder}/loaded_files", FILE_COUNTS)
 
 
 def start_file_ingest(
@@ -61,13 +70,14 @@ def start_file_ingest(
     parsed = parse_lines(lines, sources, formats)
     tables, ledger = ParsedTables(parsed, folder), loaded_files(files.sparkSession, folder)
 
-    def write_batch(batch: DataFrame, label: str) -> None:
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
         per_file = batch.groupBy("file_id").agg(
             expr("count_if(reason IS NULL) AS events"),
             expr("count(reason) AS rejected"),
             expr("count_if(reason IN ('unknown_source', 'inactive_source', 'unknown_type')) > 0 AS skipped"),
         )
-        concurrently(batch.sparkSession, lambda: tables.append(batch, label), lambda: ledger.append(per_file, label))
+        writes = lambda: tables.append(batch, batch_id), lambda: ledger.append(per_file, batch_id)
+        concurrently(batch.sparkSession, *writes)
 
     return start_job(parsed, folder, write_batch, tables.events.read, every)
 

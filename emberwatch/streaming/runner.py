@@ -2,60 +2,86 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from emberwatch.session import session_defaults
 from emberwatch.sources.loads import append_arrivals, load_ends
 from emberwatch.sources.store import Table, listing_settings
 
-# A cached batch is too short-lived to be worth compressing.
-STREAM_SETTINGS = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+STREAM_SETTINGS = {
+    # A cached batch is too short-lived to be worth compressing.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Each task merges its own rows into sessions first, so that a storm does not go through one task.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
 
 
 @dataclass(frozen=True)
 class LiveJob:
-    """A running query, and a way to read what it has written so far."""
+    """A running query, a way to read what it has written so far, and any queries that run before or beside it."""
 
     query: StreamingQuery
     results: Callable[[], DataFrame]
+    companions: Sequence[StreamingQuery] = ()
 
     def finish(self) -> DataFrame:
-        """Wait until the query ends and return its results."""
-        self.query.awaitTermination()
+        """Wait until the queries end and return the results. If one fails, the others are stopped."""
+        try:
+            for query in (*self.companions, self.query):
+                query.awaitTermination()
+        finally:
+            self.stop()
+        return self.results()
+
+    def catch_up(self) -> DataFrame:
+        """Wait until all input so far is processed and return the results. The job keeps running."""
+        for query in (*self.companions, self.query):
+            # The first wait can end on a listing that began before the latest files landed; the second cannot.
+            query.processAllAvailable()
+            query.processAllAvailable()
         return self.results()
 
+    def stop(self) -> None:
+        for query in (*self.companions, self.query):
+            query.stop()
+
 
 def start_job(
     stream: DataFrame,
     folder: str,
-    write_batch: Callable[[DataFrame, str], None],
+    write_batch: Callable[[DataFrame, int], object],
     results: Callable[[], DataFrame],
     every: str | None = None,
     cache: bool = True,
 ) -> LiveJob:
-    """Hand each micro-batch to ``write_batch``, at the interval ``every`` or else until caught up.
+    """Hand each micro-batch and its id to ``write_batch``, at the interval ``every`` or else until caught up.
 
-    A batch that is repeated after a stop comes with the same label as before, which ``Table.append`` uses to
-    store it only once. With ``cache`` the batch is computed once however often it is read, and skipped if empty.
+    A batch that is repeated after a stop comes with the same id and rows as before. With ``cache`` it is computed once
+    however often it is read, and skipped if empty.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         try:
             if not cache or batch.persist().count():
-                write_batch(batch, f"batch-{batch_id}")
+                write_batch(batch, batch_id)
         finally:
             batch.unpersist()
 
-    spark = stream.sparkSession
-    writer = stream.writeStream.option("checkpointLocation", f"{folder}/progress")
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with session_defaults(spark, {**STREAM_SETTINGS, **listing_settings(spark)}):
-        return LiveJob(writer.foreachBatch(on_batch).start(), results)
+    return LiveJob(_start(stream, stream.writeStream.foreachBatch(on_batch), f"{folder}/progress", every), results)
+
+
+def start_appending(
+    stream: DataFrame, folder: str, name: str, every: str | None = None, partition_by: Sequence[str] = ()
+) -> LiveJob:
+    """Append a stream's rows exactly once to the Parquet table ``name``, through Spark's own file sink."""
+    path, reader = f"{folder}/{name}", stream.sparkSession.read.schema(stream.schema)
+    writer = stream.writeStream.format("parquet").partitionBy(*partition_by).option("path", path)
+    return LiveJob(_start(stream, writer, f"{folder}/{name}_progress", every), lambda: reader.parquet(path))
 
 
 def replay_in_order(
@@ -70,6 +96,13 @@ def replay_in_order(
     arrivals = rows.sparkSession.readStream.schema(rows.schema).option("recursiveFileLookup", True)
     for end in load_ends(rows, "received_at", loads) or [datetime(1970, 1, 1)]:
         append_arrivals(inbox, rows, id_column, end)
-        job = start(arrivals.parquet(f"{inbox.path}/_versions/*"))
-        job.query.awaitTermination()
-    return job.results()
+        delivered = ",".join(part.rpartition("/")[2] for part in inbox.entry().folders)
+        results = start(arrivals.parquet(f"{inbox.path}/_versions/{{{delivered}}}")).finish()
+    return results
+
+
+def _start(stream: DataFrame, writer: DataStreamWriter, progress: str, every: str | None) -> StreamingQuery:
+    spark = stream.sparkSession
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    with session_defaults(spark, {**STREAM_SETTINGS, **listing_settings(spark)}):
+        return writer.option("checkpointLocation", progress).start()

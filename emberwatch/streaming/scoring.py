@@ -14,8 +14,9 @@ from emberwatch.operators.forest import FEATURES, ForestSettings, flag_by_traine
 from emberwatch.operators.series import SERIES_KEY, SERIES_SCHEMA, count_by_address, in_windows
 from emberwatch.operators.statistical import baselines, flag_by_zscore
 from emberwatch.session import concurrently
-from emberwatch.sources.store import Table, publish_once
+from emberwatch.sources.store import publish_once
 from emberwatch.sources.tables import read_table, stream_table
+from emberwatch.streaming.outputs import AppendedTable, RevisedTable
 from emberwatch.streaming.runner import LiveJob, start_job
 from emberwatch.streaming.totals import ROW_COUNT, start_window_totals
 from emberwatch.workspace import checkpoint, output_folder
@@ -28,32 +29,30 @@ def start_window_counts(events: DataFrame, folder: str, every: str | None = None
     """Count a redelivering feed per window and address, each event once.
 
     Events that come over an hour late or are dated over five minutes ahead are counted apart and stored in
-    ``set_aside``. Each batch appends its increments, so no window is held open and no watermark can drop an
+    ``set_aside``. A batch adds to the counts of its own days, so no watermark is needed and none can drop an
     event. The ids already counted are kept by day of arrival, and a batch reads only its own days of them.
     """
     spark = events.sparkSession
     feed = events.where(TRACEABLE).selectExpr("*", "date(received_at) AS received_date")
-    counted = Table(spark, f"{folder}/counted", "event_id BIGINT, received_date DATE", partition_by="received_date")
-    increments = Table(spark, f"{folder}/window_counts", f"{SERIES_SCHEMA}, set_aside BIGINT")
-    set_aside = Table.shaped_like(feed, f"{folder}/set_aside")
-
-    def write_batch(batch: DataFrame, label: str) -> None:
-        fresh = checkpoint(
-            batch.selectExpr("event_id", "received_date", "source_name", "ts", "source_ip", f"{ON_TIME} AS on_time")
-            .distinct()
-            .join(counted.read(partitions_of=batch), "event_id", "left_anti")
-        )
-        counts = count_by_address(fresh, event_count="count_if(on_time)", set_aside="count_if(NOT on_time)")
-        untimely = batch.where(f"NOT {ON_TIME}").distinct().join(fresh.where("NOT on_time"), "event_id", "left_semi")
-        concurrently(spark, lambda: increments.append(counts, label), lambda: set_aside.append(untimely, label))
-        # Written last, so that a batch repeated after a stop finds the same events fresh.
-        counted.append(fresh.select("event_id", "received_date"), label)
+    counted = AppendedTable(spark, f"{folder}/counted", "event_id BIGINT, received_date DATE", "received_date")
+    totals = RevisedTable(spark, f"{folder}/window_counts", f"{SERIES_SCHEMA}, set_aside BIGINT", SERIES_KEY)
+    set_aside = AppendedTable.shaped_like(feed, f"{folder}/set_aside", "received_date")
 
-    def totals() -> DataFrame:
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        brief = batch.selectExpr("event_id", "received_date", "source_name", "ts", "source_ip", f"{ON_TIME} AS on_time")
+        fresh = checkpoint(counted.new_among(brief, ["event_id"], batch_id))
+        counts = count_by_address(fresh, event_count="count_if(on_time)", set_aside="count_if(NOT on_time)")
         sums = (expr(f"sum({name}) AS {name}") for name in ("event_count", "set_aside"))
-        return increments.read().groupBy(*SERIES_KEY).agg(*sums)
+        changed = counts.unionByName(totals.read_keys_of(counts)).groupBy(*SERIES_KEY).agg(*sums)
+        untimely = batch.where(f"NOT {ON_TIME}").distinct().join(fresh.where("NOT on_time"), "event_id", "left_semi")
+        concurrently(
+            spark,
+            lambda: totals.upsert(changed, batch_id),
+            lambda: set_aside.append(untimely, batch_id),
+            lambda: counted.append(fresh.select("event_id", "received_date"), batch_id),
+        )
 
-    return start_job(feed, folder, write_batch, totals, every, cache=False)
+    return start_job(feed, folder, write_batch, totals.read, every, cache=False)
 
 
 def start_baseline_scoring(
@@ -115,10 +114,10 @@ def _start_scoring(
 ) -> LiveJob:
     """Score each count anew whenever it changes."""
     windows = in_windows(events.where(TRACEABLE), 5).select(*SERIES_KEY)
-    scores = Table(events.sparkSession, f"{folder}/scores", f"{SERIES_SCHEMA}, {score_schema}", key=SERIES_KEY)
+    scores = RevisedTable(events.sparkSession, f"{folder}/scores", f"{SERIES_SCHEMA}, {score_schema}", SERIES_KEY)
 
-    def write_scores(counts: DataFrame, label: str) -> None:
-        scores.append(score(counts), label)
+    def write_scores(counts: DataFrame, batch_id: int) -> None:
+        scores.upsert(score(counts), batch_id)
 
     measures = {"event_count": ROW_COUNT}
     return start_window_totals(windows, SERIES_KEY, measures, folder, write_scores, scores.read, every)

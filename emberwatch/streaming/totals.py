@@ -1,7 +1,7 @@
 """Window totals that stay open for rows of any lateness, without being held in streaming state.
 
 Spark's state would keep every window for ever, or else drop late rows at a watermark. These totals lie in a table laid
-out by day instead, and a batch reads and supersedes only those of its own days and keys.
+out by day instead, and a batch reads and rewrites only its own days.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
-from emberwatch.sources.store import Table
+from emberwatch.streaming.outputs import RevisedTable
 from emberwatch.streaming.runner import LiveJob, start_job
 from emberwatch.workspace import release, stage
 
@@ -34,7 +34,7 @@ def start_window_totals(
     key: Sequence[str],
     measures: Mapping[str, Measure],
     folder: str,
-    write_changed: Callable[[DataFrame, str], None],
+    write_changed: Callable[[DataFrame, int], None],
     results: Callable[[], DataFrame],
     every: str | None = None,
 ) -> LiveJob:
@@ -42,20 +42,20 @@ def start_window_totals(
 
     def totals_of(batch: DataFrame) -> DataFrame:
         aggregates = (expr(f"{measure.of_rows} AS {name}") for name, measure in measures.items())
-        return batch.groupBy(*key).agg(*aggregates).selectExpr("*", "date(window_start) AS window_date")
+        return batch.groupBy(*key).agg(*aggregates)
 
-    totals = Table.shaped_like(totals_of(rows), f"{folder}/totals", "window_date", key)
+    totals = RevisedTable(rows.sparkSession, f"{folder}/totals", totals_of(rows).schema.toNullable().toDDL(), key)
 
-    def write_batch(batch: DataFrame, label: str) -> None:
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
         # The totals are written last: until they are, a repeated batch merges into the same ones as before.
-        if totals.has(label):
+        if totals.has(batch_id):
             return
         changed = own = stage(totals_of(batch))
-        if totals.entry().folders:
+        if not totals.is_empty():
             merges = (expr(f"{measure.merged.format(name)} AS {name}") for name, measure in measures.items())
-            changed = stage(own.unionByName(totals.read_keys_of(own)).groupBy(*key, "window_date").agg(*merges))
-        write_changed(changed.drop("window_date"), label)
-        totals.append(changed, label)
+            changed = stage(own.unionByName(totals.read_keys_of(own)).groupBy(*key).agg(*merges))
+        write_changed(changed, batch_id)
+        totals.upsert(changed, batch_id)
         release(own, changed)
 
     return start_job(rows, folder, write_batch, results, every, cache=False)

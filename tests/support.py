@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -97,16 +97,50 @@ def stop_before_writing(table_name: str) -> Iterator[None]:
     """Expect the block to die, as if the application had been killed, when it comes to write that table."""
     write_version = store.write_version
 
-    def write_or_stop(rows, path, *arguments):
+    def write_or_stop(rows, path, *arguments, **options):
         if path.endswith(f"/{table_name}"):
             raise InterruptedError("stopped on purpose")
-        return write_version(rows, path, *arguments)
+        return write_version(rows, path, *arguments, **options)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
         patch.setattr(store, "write_version", write_or_stop)
         yield
 
 
+class Feed:
+    """A data folder in which one table grows file by file, and an output folder for the job that reads it."""
+
+    def __init__(self, folder: Path, table: str, others_from: str | None = None):
+        others = {name: stored_rows(others_from, name) for name in SCHEMAS if others_from and name != table}
+        self.table, self.data_dir, self.output = table, write_tables(folder / "data", **others), f"{folder}/out"
+
+    def deliver(self, rows: list[Record]) -> None:
+        folder = Path(self.data_dir, f"{self.table}.parquet")
+        pq.write_table(arrow_table(self.table, rows), folder / "_arriving")
+        (folder / "_arriving").rename(folder / f"more-{len(list(folder.iterdir()))}.parquet")
+
+    def run_with_stops(self, rows: list[Record], run: Callable[[], DataFrame], last_table: str) -> DataFrame:
+        """Deliver in three parts: the job dies amid the second, and after the third before noting its progress."""
+        third = len(rows) // 3
+        self.deliver(rows[:third])
+        run()
+        self.deliver(rows[third : 2 * third])
+        with stop_before_writing(last_table):
+            run()
+        self.deliver(rows[2 * third :])
+        run()
+        forget_last_batch(f"{self.output}/progress")
+        return run()
+
+
+def forget_last_batch(progress: str) -> None:
+    """Make a stream repeat its last batch, as if it had died just before noting its progress."""
+    commits = Path(progress, "commits")
+    last = max(int(commit.name) for commit in commits.glob("[0-9]*"))
+    for mark in [*commits.glob(f"{last}*"), *commits.glob(f".{last}.*")]:
+        mark.unlink()
+
+
 def _sort_key(row: Record) -> str:
     return repr([None if isinstance(value, float) else value for value in row.values()])
 

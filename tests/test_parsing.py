@@ -216,7 +216,7 @@ def test_files_are_ingested_like_their_lines_and_only_once(spark, request, data,
 
     ingest_log_files(spark, data_dir, output)
     assert_same_rows(records(ingest_log_files(spark, data_dir, output)), expected)
-    assert Table(spark, f"{output}/quarantine").read().count() == len(lines) - len(expected)
+    assert spark.read.parquet(f"{output}/quarantine").count() == len(lines) - len(expected)
 
     files = stored_rows(data_dir, "log_files")
     notes = Table(spark, f"{output}/file_notes").read()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -21,12 +22,12 @@ from emberwatch.plans.stores import (
     alert_store_merge,
     event_store_compaction,
 )
-from emberwatch.sources import store as store_module
+from emberwatch.sources.compaction import compact
 from emberwatch.sources.loads import append_arrivals, consumed_up_to, cut_into_loads
 from emberwatch.sources.retention import DailyCopy, expired_folders
 from emberwatch.sources.store import Table, publish
 from emberwatch.sources.tables import read_table
-from emberwatch.sources.versions import current_folders
+from emberwatch.sources.versions import current_folders, superseded_folders
 from emberwatch.workspace import new_folder, shared_folder
 from tests.support import assert_same_rows, at, frame, records, run_sql, stop_before_writing, values, write_tables
 
@@ -43,15 +44,16 @@ def test_a_failed_write_leaves_the_earlier_version_in_force(spark, tmp_path):
     assert (tmp_path / "bystander.txt").read_text() == "stays"
 
 
-def test_upserts_supersede_by_key_and_labels_outlive_compaction(spark, tmp_path):
+def test_upserts_supersede_by_key_and_a_repeated_label_changes_nothing(spark, tmp_path):
     table = Table(spark, str(tmp_path), PAIRS, key=["name"])
     assert table.read().isEmpty()
-    table.append(frame(spark, PAIRS, [("a", 1), (None, 1)]), "one")
-    table.append(frame(spark, PAIRS, [("b", 2), (None, 2)]), "two")
-    table.compact()
-    table.append(frame(spark, PAIRS, [("b", 3)]), "one")
+    table.upsert(frame(spark, PAIRS, [("a", 1), (None, 1)]), "one")
+    table.upsert(frame(spark, PAIRS, [("b", 2), (None, 2)]), "two")
+    compact(table)
+    table.upsert(frame(spark, PAIRS, [("b", 3)]), "two")
     assert values(table.read(), "name", "amount") == [(None, 2), ("a", 1), ("b", 2)]
-    assert len(current_folders(spark, str(tmp_path))) == 1
+    (folder,) = current_folders(spark, str(tmp_path))
+    assert spark.read.parquet(folder).count() == 3
 
 
 def test_a_load_reads_only_the_partitions_it_touches(spark, tmp_path):
@@ -124,7 +126,7 @@ def test_progress_outlives_compaction(spark, tmp_path):
     rows = frame(spark, "n INT, received_at TIMESTAMP_NTZ", [(n, at(n + 0.5)) for n in range(5)])
     table = Table.shaped_like(rows, str(tmp_path))
     append_arrivals(table, rows, "n", at(2.5))
-    table.compact()
+    compact(table)
     assert consumed_up_to(table) == at(2.5)
     append_arrivals(table, rows, "n", at(9))
     assert values(table.read(), "n") == list(range(5))
@@ -168,16 +170,26 @@ def test_later_purges_reuse_the_copy_and_report_what_is_really_on_disk(spark, tm
     assert overdue.endswith("day=2024-03-09")
 
 
-def test_upserts_stay_in_order_while_their_folders_are_merged_tier_by_tier(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "FOLDERS_PER_TIER", 2)
-    schema, latest = "day INT, name INT, amount INT", {}
+def test_a_later_purge_takes_in_new_rows_but_no_purged_day(spark, tmp_path):
+    first = [(at(days=-n),) for n in range(3)]
+    DailyCopy(frame(spark, "ts TIMESTAMP_NTZ", first), "ts", str(tmp_path)).purge(date(2024, 3, 9))
+    for _ in range(2):
+        copy = DailyCopy(frame(spark, "ts TIMESTAMP_NTZ", [*first, (at(0),), (at(days=1),)]), "ts", str(tmp_path))
+        assert values(copy.rows_on_disk(), "day(day)", "count") == [(9, 1), (10, 2), (11, 1)]
+
+
+def test_an_upsert_rewrites_only_its_days_and_what_it_supersedes_is_listed(spark, tmp_path):
+    schema = "day INT, name INT, amount INT"
     table = Table(spark, str(tmp_path), schema, partition_by="day", key=["day", "name"])
-    for load in range(11):
-        rows = [(0, load % 3, load), (1 + load % 4 // 3, load % 2, load)]
-        table.append(frame(spark, schema, rows))
-        latest |= {row[:2]: row for row in rows}
-    assert values(table.read(), "day", "name", "amount") == sorted(latest.values())
-    assert len(table.entry().folders) == (11).bit_count() + (9).bit_count() + (2).bit_count()
+    for load in ([(1, 0, 0), (2, 0, 0), (2, 1, 0)], [(2, 0, 1)], [(2, 0, 2), (3, 0, 2)]):
+        table.upsert(frame(spark, schema, load))
+    assert values(table.read(), "day", "name", "amount") == [(1, 0, 0), (2, 0, 2), (2, 1, 0), (3, 0, 2)]
+
+    def brief(folders: list[str]) -> list[str]:
+        return [re.sub(r".*version=0*(\d+)\.\w+", r"\1", folder) for folder in folders]
+
+    assert brief(current_folders(spark, str(tmp_path))) == ["1/day=1", "3/day=2", "3/day=3"]
+    assert brief(superseded_folders(spark, str(tmp_path))) == ["1/day=2", "2"]
 
 
 def test_compaction_rewrites_only_fragmented_partitions_and_survives_a_stop(spark, tmp_path):
@@ -187,13 +199,13 @@ def test_compaction_rewrites_only_fragmented_partitions_and_survives_a_stop(spar
         table.append(spark.range(3000).selectExpr(f"xxhash64(id, {load}) AS n", "IF(id < 3, 'small', 'large') AS day"))
     rows, reader = values(table.read(), "n", "day"), table.read()
     with stop_before_writing("events"):
-        table.compact(file_bytes=100_000)
-    files = {day: (old.file_count, new.file_count) for day, (old, new) in table.compact(file_bytes=100_000).items()}
+        compact(table, file_bytes=100_000)
+    files = {day: (old.file_count, new.file_count) for day, (old, new) in compact(table, file_bytes=100_000).items()}
     assert files == {"tidy": (1, 1), "small": (7, 1), "large": (7, 2)}
     assert values(table.read(), "n", "day") == values(reader, "n", "day") == rows
 
     entry = table.entry()
-    table.compact(file_bytes=100_000)
+    compact(table, file_bytes=100_000)
     assert table.entry() == entry and "version=0000000001" in entry.folders[0]
 
 

@@ -2,67 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from pathlib import Path
 from random import Random
 
-import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
 
 from emberwatch.catalog import all_jobs
 from emberwatch.expected import expected_sql
 from emberwatch.plans.stores import incremental_detection_run
 from emberwatch.sources import store
-from emberwatch.sources.store import Table, read_folders
+from emberwatch.sources.store import read_folders
 from emberwatch.sources.tables import SCHEMAS, stream_table
 from emberwatch.streaming.alerts import start_alert_dedup, stream_alert_dedup
 from emberwatch.streaming.attacks import start_brute_force, start_port_scans
 from emberwatch.streaming.scoring import stream_window_counts
 from tests.support import (
-    Record,
-    arrow_table,
+    Feed,
     assert_same_rows,
     at,
     event_rows,
     records,
     run_sql,
-    stop_before_writing,
     stored_rows,
     values,
     write_tables,
 )
 
 
-class Feed:
-    """A data folder in which one table grows file by file, and an output folder for the job that reads it."""
-
-    def __init__(self, folder: Path, table: str, others_from: str | None = None):
-        others = {name: stored_rows(others_from, name) for name in SCHEMAS if others_from and name != table}
-        self.table, self.data_dir, self.output = table, write_tables(folder / "data", **others), f"{folder}/out"
-
-    def deliver(self, rows: list[Record]) -> None:
-        folder = Path(self.data_dir, f"{self.table}.parquet")
-        pq.write_table(arrow_table(self.table, rows), folder / "_arriving")
-        (folder / "_arriving").rename(folder / f"more-{len(list(folder.iterdir()))}.parquet")
-
-    def run_with_stops(self, rows: list[Record], run: Callable[[], DataFrame], last_table: str) -> DataFrame:
-        """Deliver in three parts: the job dies amid the second, and after the third before noting its progress."""
-        third = len(rows) // 3
-        self.deliver(rows[:third])
-        run()
-        self.deliver(rows[third : 2 * third])
-        with stop_before_writing(last_table):
-            run()
-        self.deliver(rows[2 * third :])
-        run()
-        commits = Path(self.output, "progress", "commits")
-        last = max(int(commit.name) for commit in commits.glob("[0-9]*"))
-        for mark in [*commits.glob(f"{last}*"), *commits.glob(f".{last}.*")]:
-            mark.unlink()
-        return run()
-
-
 @pytest.mark.parametrize(
     ("name", "table", "last_table"),
     [
@@ -114,7 +79,7 @@ def test_redeliveries_are_counted_and_set_aside_once_however_much_later_they_com
     counts = feed.run_with_stops(rows * 2, lambda: stream_window_counts(spark, feed.data_dir, feed.output), "set_aside")
     expected = run_sql(awkward_data, expected_sql("stream_window_counts"))
     assert_same_rows(records(counts), expected)
-    assert Table(spark, f"{feed.output}/set_aside").read().count() == sum(row["set_aside"] for row in expected)
+    assert spark.read.parquet(f"{feed.output}/set_aside").count() == sum(row["set_aside"] for row in expected)
 
 
 def test_a_running_job_raises_and_then_escalates_a_finding(spark, tmp_path):
@@ -133,10 +98,10 @@ def test_a_running_job_raises_and_then_escalates_a_finding(spark, tmp_path):
     assert seen == [[], [(11, "HIGH", at(10), None)], [(21, "CRITICAL", at(10), at(20))]]
 
 
-def test_a_long_running_job_keeps_no_state_and_few_folders_yet_counts_a_very_late_row(spark, tmp_path, monkeypatch):
+def test_a_batch_reads_and_rewrites_only_its_own_day_even_for_a_very_late_row(spark, tmp_path, monkeypatch):
     feed, folders_read = Feed(tmp_path, "security_events"), []
-    for batch in range(100):
-        feed.deliver(event_rows([{"ts": at(days=batch // 50), "port": batch}]))
+    for batch in range(10):
+        feed.deliver(event_rows([{"ts": at(days=batch // 5), "port": batch}]))
     feed.deliver(event_rows([{"ts": at(0), "port": 100}]))
 
     def read_and_count(spark, reader, folders):
@@ -146,9 +111,9 @@ def test_a_long_running_job_keeps_no_state_and_few_folders_yet_counts_a_very_lat
     monkeypatch.setattr(store, "read_folders", read_and_count)
     reader = spark.readStream.schema(SCHEMAS["security_events"]).option("maxFilesPerTrigger", 1)
     job = start_port_scans(reader.parquet(f"{feed.data_dir}/security_events.parquet"), feed.output, threshold=0)
-    assert values(job.finish(), "window_start", "unique_ports") == [(at(0), 51), (at(days=1), 50)]
-    assert job.query.lastProgress.batchId > 100 and not job.query.lastProgress.stateOperators
-    assert max(folders_read) < 2 * store.FOLDERS_PER_TIER
+    assert values(job.finish(), "window_start", "unique_ports") == [(at(0), 6), (at(days=1), 5)]
+    assert job.query.lastProgress.batchId > 10 and not job.query.lastProgress.stateOperators
+    assert max(folders_read) == 1 and len(list(tmp_path.glob("out/totals/_versions/*/day=*"))) == 11
 
 
 def test_lines_that_land_later_with_the_last_arrival_time_count_exactly_once(spark, tmp_path):
