@@ -15,7 +15,10 @@ from emberwatch.catalog import all_jobs
 from emberwatch.config import LogSource, load_config
 from emberwatch.plans.engine import run_on_files, run_on_tables
 from emberwatch.session import build_session
+from emberwatch.sources.filesystem import matching_paths
 from emberwatch.sources.store import publish
+from emberwatch.sources.versions import superseded_folders
+from emberwatch.streaming.folders import start_log_folders
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -37,6 +40,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="one of the job's settings")
     job.set_defaults(command=_job)
 
+    watch = commands.add_parser("watch", help="turn the files in the configured folders into events as they land")
+    watch.add_argument("--config", required=True, help="a YAML or JSON file that names the sources")
+    watch.add_argument("--output", required=True, help="the folder to write to, and to resume from")
+    watch.add_argument("--every", help="how often to look, such as '30 seconds'; without it, catch up and stop")
+    watch.set_defaults(command=_watch)
+
+    superseded = commands.add_parser("superseded", help="list the folders of an output that nothing reads any more")
+    superseded.add_argument("--output", required=True, help="the folder that a run or job wrote to")
+    superseded.set_defaults(command=_list_superseded)
+
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
 
     options = parser.parse_args(arguments)
@@ -56,6 +69,17 @@ def _run(options: argparse.Namespace) -> None:
         print(f"The {name} report is in {report.folder}")
 
 
+def _watch(options: argparse.Namespace) -> None:
+    start_log_folders(build_session(), options.config, options.output.rstrip("/"), options.every).finish()
+
+
+def _list_superseded(options: argparse.Namespace) -> None:
+    spark = build_session()
+    for index in matching_paths(spark, f"{options.output}/*/_index"):
+        for folder in superseded_folders(spark, index.removesuffix("/_index")):
+            print(folder)
+
+
 def _job(options: argparse.Namespace) -> None:
     job = all_jobs()[options.name]
     defaults = {name: setting.default for name, setting in list(inspect.signature(job).parameters.items())[2:]}

@@ -14,6 +14,11 @@ from dataclasses import dataclass, field, fields
 from pathlib import Path
 from typing import Any, TypeVar
 
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
 from emberwatch.functions.alerts import severities_from
 from emberwatch.operators.alerts import DEDUP_WINDOW_SECONDS
 from emberwatch.operators.forest import ForestSettings
@@ -22,6 +27,7 @@ from emberwatch.operators.statistical import check_method
 from emberwatch.sources.clocks import DEFAULT_YEAR
 from emberwatch.sources.formats import BUILT_IN_FORMATS, Formats, Widenings
 from emberwatch.sources.report_files import REPORT_FORMATS, check_formats
+from emberwatch.sources.tables import SCHEMAS
 
 logger = logging.getLogger(__name__)
 
@@ -110,6 +116,16 @@ class Config:
     alerting: AlertSettings = AlertSettings()
     retention: RetentionSettings = RetentionSettings()
 
+    def active_sources(self) -> list[LogSource]:
+        """The sources that are enabled and have a path and a known type."""
+        return [one for one in self.sources if one.enabled and one.path and str(one.type).lower() in self.formats]
+
+    def source_table(self, spark: SparkSession) -> DataFrame:
+        """All sources, with the columns of ``log_sources``."""
+        layout = to_arrow_schema(StructType.fromDDL(SCHEMAS["log_sources"]))
+        rows = [(one.name, order, one.type, one.path, one.enabled) for order, one in enumerate(self.sources)]
+        return spark.createDataFrame(pa.Table.from_pylist([dict(zip(layout.names, row)) for row in rows], layout))
+
 
 ConfigLike = Config | Mapping[str, Any] | str | Path | None
 

@@ -46,7 +46,7 @@ def source_folder(landing_dir: str, source_name: str) -> str:
 def land_files(files: DataFrame, landing_dir: str, file_name: str = "concat(file_id, '.log')") -> None:
     """Unpack collected files, from the executors, into their ``source_folder``. ``file_name`` is an expression.
 
-    A retried task writes the same bytes to the same names. Files without content are not created.
+    Files appear whole, and a retried task writes the same bytes again. Files without content are not created.
     """
     filesystem, location = locate(files.sparkSession, landing_dir)
     filesystem.mkdirs(location)
@@ -56,10 +56,11 @@ def land_files(files: DataFrame, landing_dir: str, file_name: str = "concat(file
         target, root = FileSystem.from_uri(landing_uri)
         for batch in batches:
             for file in batch.to_pylist():
-                folder = source_folder(root, file["source_name"])
+                folder, _, name = f"{source_folder(root, file['source_name'])}/{file['name']}".rpartition("/")
                 target.create_dir(folder)
-                with target.open_output_stream(f"{folder}/{file['name']}", compression=None) as stream:
+                with target.open_output_stream(draft := f"{folder}/.{name}", compression=None) as stream:
                     stream.write(file["content"])
+                target.move(draft, f"{folder}/{name}")
             yield batch.select(["file_id"])
 
     present = files.where("content IS NOT NULL").selectExpr("file_id", "source_name", "content", f"{file_name} AS name")

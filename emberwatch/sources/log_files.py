@@ -1,65 +1,67 @@
-"""Reading the log files of configured sources, so that a damaged file costs no other file's lines.
+"""Reading the log files of configured sources, so that no file ends the run or is passed over without a record.
 
-Spark either fails on a truncated archive or silently keeps the lines before the damage. So the executors first test
-every file, and only those that pass are read.
+Spark either fails on a truncated archive or silently keeps the lines before the damage, and it does not see names
+that start with an underscore. So the executors first list and test every file, and only those that pass are read.
 """
 
 from __future__ import annotations
 
-import bz2
-import gzip
 import re
 import sys
-import zlib
-from collections import defaultdict
-from collections.abc import Iterator, Mapping
-from functools import partial, reduce
-from pathlib import PurePosixPath
+from codecs import BOM_UTF8
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import chain, islice
 from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileType
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from emberwatch.functions.text import decode_utf8
+from emberwatch.functions.text import decode_utf8, quote
 from emberwatch.operators.joins import Lookup
-from emberwatch.session import session_defaults
-from emberwatch.sources.store import listing_settings, read_folders
+from emberwatch.sources.archives import READ_ERRORS, content_of, is_archive, reach
+from emberwatch.sources.filesystem import matching_paths
+from emberwatch.sources.store import read_folders
 from emberwatch.sources.tables import empty_table
 from emberwatch.workspace import stage
 
 # Tasks carry the code they need from this module, so executors do without the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-LISTED = pa.schema({"source_name": pa.string(), "file": pa.string()})
-TESTED = pa.schema([*LISTED, ("error", pa.string()), ("has_mark", pa.bool_())])
+FILES = pa.schema(
+    dict.fromkeys(["source_name", "path", "file", "error"], pa.string())
+    | dict.fromkeys(["is_hidden", "has_mark"], pa.bool_())
+)
+RAW_LINES = pa.schema({"source_name": pa.string(), "value": pa.binary()})
 
-BYTE_ORDER_MARK = "\N{BOM}"
-UNPACKERS = {".gz": gzip.open, ".bz2": bz2.open, ".zst": partial(pa.CompressedInputStream, compression="zstd")}
+# The file of a line from Spark's text reader, spelled as Hadoop lists it.
+FILE = """replace(IF(contains(_metadata.file_path, '%'), url_decode(replace(_metadata.file_path, '+', '%2B')),
+    _metadata.file_path), ':///', ':/')"""
+TEXT_COLUMNS = (f"{FILE} AS file", f"{decode_utf8('value')} AS line", "_metadata.file_block_start = 0 AS opens_file")
+
+# Names that Spark does not read; those of them that are not logs, or not yet; and Hadoop's own checksum files.
+HIDDEN = re.compile(r"/[_.]|\._COPYING_$")
+UNFINISHED = re.compile(r"/\.|/_temporary/|\._COPYING_$")
+CHECKSUM = re.compile(r"/\.[^/]*\.crc$")
 
 
 def inspect_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """``source_name`` and ``file`` for each source's file, folder or glob, with the ``error`` if one cannot be read.
+    """``source_name`` and ``file`` for all that each source's path or glob holds, with the ``error`` if it is not read.
 
-    Archives are unpacked to their end in small steps. Of a plain file only the start is read, however large it is.
+    Folders are searched to any depth. Archives are unpacked to their end in small steps, while of a plain file only
+    the start is read. Dot files and half-copied ones found in a folder are recorded as skipped. A store that only
+    Spark can reach is listed by Spark and read untested, so damage there fails the run instead of going unseen.
     """
-    with session_defaults(spark, listing_settings(spark)):
-        listed = [
-            {"source_name": name, "file": file}
-            for name, path in paths.items()
-            for file in spark.read.text(path).inputFiles()
-        ]
-
-    def test_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_pylist([row | _test(row["file"]) for row in batch.to_pylist()], TESTED)
-
-    files = spark.createDataFrame(pa.Table.from_pylist(listed, LISTED))
-    dealt = files.repartition(spark.sparkContext.defaultParallelism, "file")
-    return stage(dealt.mapInArrow(test_all, from_arrow_schema(TESTED)))
+    named = [
+        {"source_name": name, "path": path, "file": match}
+        for name, path in paths.items()
+        for match in _named(spark, path)
+    ]
+    listed = _for_each(spark.createDataFrame(pa.Table.from_pylist(named, FILES)), _files_under, FILES)
+    return stage(_for_each(listed, lambda row: [row if row["error"] else row | _test(row["file"])], FILES))
 
 
 def read_log_lines(files: DataFrame) -> DataFrame:
@@ -68,52 +70,111 @@ def read_log_lines(files: DataFrame) -> DataFrame:
     Large files are split over many tasks and compressed ones unpacked. Undecodable bytes are dropped. A byte-order
     mark stays part of the first line, as it does in collected files.
     """
-    spark, readable, by_mark = files.sparkSession, files.where("error IS NULL"), defaultdict(list)
-    # Spark's own reader needs the list of files in this process anyway.
-    for file, has_mark in readable.select("file", "has_mark").distinct().collect():
-        by_mark[has_mark].append(re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(file)))
-
-    parts = [empty_table(spark, "file STRING, line STRING")]
-    for has_mark, paths in by_mark.items():
-        lines = read_folders(spark, spark.read.format("text").option("recursiveFileLookup", True), paths).selectExpr(
-            "_metadata.file_path AS file", f"{decode_utf8('value')} AS line", "_metadata.file_block_start AS start"
-        )
-        parts.append((lines.mapInArrow(_restore_marks, lines.schema) if has_mark else lines).drop("start"))
-
-    # The listing and the reader spell an empty host differently.
-    same_spelling = "replace(file, ':///', ':/') AS file"
-    lines = reduce(DataFrame.union, parts).selectExpr(same_spelling, "line")
-    owners = Lookup(readable.selectExpr(same_spelling, "source_name"))
-    return owners.join_to(lines, ["file"], spread_by=["line"]).select("source_name", "line")
-
-
-def _test(uri: str) -> dict:
-    try:
-        filesystem, path = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
-    except (OSError, pa.ArrowException):
-        # A store that only Spark can reach is read untested, so damage there fails the run instead of going unseen.
-        return {"has_mark": False}
-    unpack = UNPACKERS.get(PurePosixPath(path).suffix.lower())
+    spark, usual = files.sparkSession, "error IS NULL AND NOT is_hidden"
+    paths, damaged, any_marked, any_hidden = files.selectExpr(
+        f"collect_set(path) FILTER (WHERE {usual})",
+        "collect_set(file) FILTER (WHERE error IS NOT NULL)",
+        "any(has_mark)",
+        "any(error IS NULL AND is_hidden)",
+    ).first()
+
+    lines = empty_table(spark, "source_name STRING, line STRING")
+    if paths:
+        text = read_folders(spark, spark.read.format("text").option("recursiveFileLookup", True), paths)
+        # Spark applies a filter on the file's name before it opens the file.
+        healthy = text.where(f"{FILE} NOT IN ({', '.join(map(quote, ['', *damaged]))})").selectExpr(*TEXT_COLUMNS)
+        owners = Lookup(files.where(usual).select("file", "source_name"))
+        owned = owners.join_to(with_marks_restored(healthy) if any_marked else healthy, ["file"], spread_by=["line"])
+        lines = owned.select(lines.columns)
+    if any_hidden:
+        raw = _for_each(files.where("error IS NULL AND is_hidden"), _lines_in, RAW_LINES)
+        lines = lines.union(raw.selectExpr("source_name", decode_utf8("value")))
+    return lines
+
+
+def with_marks_restored(lines: DataFrame) -> DataFrame:
+    """Put the byte-order mark that Spark's reader drops back, in a batch or stream with the ``TEXT_COLUMNS``."""
+
+    def restore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        begun: set[str] = set()
+        for batch in batches:
+            texts, opening = batch["line"], pc.if_else(batch["opens_file"], batch["file"], None)
+            for file in set(opening.drop_null().unique().to_pylist()) - begun:
+                begun.add(file)
+                if _has_mark(file):
+                    first = pc.index(opening, file).as_py()
+                    marked = pa.array([BOM_UTF8.decode() + texts[first].as_py()], texts.type)
+                    texts = pa.concat_arrays([texts[:first], marked, texts[first + 1 :]])
+            yield batch.set_column(batch.schema.get_field_index("line"), "line", texts)
+
+    return lines.mapInArrow(restore, lines.schema.toNullable()).drop("opens_file")
+
+
+def _named(spark: SparkSession, path: str) -> list[str]:
+    matches = matching_paths(spark, path)
+    if matches and not reach(matches[0]):
+        files = spark.read.option("recursiveFileLookup", True).text(path).inputFiles()
+        return [unquote(file).replace(":///", ":/") for file in files]
+    return matches
+
+
+def _for_each(files: DataFrame, rows_of: Callable[[dict], Iterable[dict]], schema: pa.Schema) -> DataFrame:
+    """The rows that ``rows_of`` gives for each file, with the files dealt over all cores."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for file in batch.to_pylist() for row in rows_of(file))
+        while some := list(islice(rows, 10_000)):
+            yield pa.RecordBatch.from_pylist(some, schema)
+
+    dealt = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file")
+    return dealt.mapInArrow(run, from_arrow_schema(schema))
+
+
+def _files_under(named: dict) -> Iterator[dict]:
+    if not (reached := reach(named["file"])):
+        yield named | {"is_hidden": False}
+        return
+    filesystem, root = reached
+    waiting = [filesystem.get_file_info(root)]
+    while waiting:
+        found = waiting.pop()
+        below = found.path.removeprefix(root)
+        row = named | {"file": named["file"] + below, "is_hidden": bool(HIDDEN.search(below or f"/{found.base_name}"))}
+        if CHECKSUM.search(below):
+            continue
+        if UNFINISHED.search(below):
+            yield row | {"error": "Skipped: hidden, or still being written"}
+        elif found.type != FileType.Directory:
+            yield row
+        else:
+            try:
+                waiting += filesystem.get_file_info(FileSelector(found.path))
+            except READ_ERRORS as error:
+                yield row | _failure(error)
+
+
+def _test(file: str) -> dict:
     try:
-        with filesystem.open_input_stream(path, compression=None) as stored:
-            content = unpack(stored) if unpack else stored
-            has_mark = content.read(3) == BYTE_ORDER_MARK.encode()
-            while unpack and content.read(2**20):
-                pass
-    except (OSError, EOFError, zlib.error) as error:
-        return {"error": f"{type(error).__name__}: {error}"}
-    return {"has_mark": has_mark}
-
-
-def _restore_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Put the mark that Spark's reader drops back before the first line of each file."""
-    begun: set[str] = set()
-    for batch in batches:
-        lines = batch["line"]
-        opening = pc.if_else(pc.equal(batch["start"], 0), batch["file"], None)
-        for file in set(opening.drop_null().unique().to_pylist()) - begun:
-            first = pc.index(opening, file).as_py()
-            marked = pa.array([BYTE_ORDER_MARK + lines[first].as_py()], lines.type)
-            lines = pa.concat_arrays([lines[:first], marked, lines[first + 1 :]])
-            begun.add(file)
-        yield batch.set_column(1, "line", lines)
+        if is_archive(file) and (reached := reach(file)):
+            sum(map(len, content_of(*reached)))
+        return {"has_mark": _has_mark(file)}
+    except READ_ERRORS as error:
+        return _failure(error)
+
+
+def _failure(error: Exception) -> dict:
+    return {"error": f"{type(error).__name__}: {error}"}
+
+
+def _has_mark(file: str) -> bool:
+    reached = reach(file)
+    return bool(reached) and bytes(islice(chain.from_iterable(content_of(*reached, step=512)), 3)) == BOM_UTF8
+
+
+def _lines_in(file: dict) -> Iterator[dict]:
+    """Cut a file that Spark does not see into lines. The last of each piece waits, as it may go on in the next."""
+    waiting = []
+    for piece in chain(filter(None, content_of(*reach(file["file"]))), [b""]):
+        lines = b"".join([*waiting, piece]).splitlines(keepends=True)
+        waiting = [lines.pop()] if piece else []
+        yield from ({"source_name": file["source_name"], "value": line.rstrip(b"\r\n")} for line in lines)
