@@ -29,6 +29,11 @@ def micros(ts: str) -> str:
     return f"(({ts} - {EPOCH}) DIV INTERVAL '0.000001' SECOND)"
 
 
+def from_micros(count: str) -> str:
+    """The reverse of ``micros``."""
+    return f"({EPOCH} + INTERVAL '0.000001' SECOND * ({count}))"
+
+
 def floor_div(value: str, divisor: int | str) -> str:
     """Whole-number division that rounds down, where ``DIV`` rounds towards zero."""
     return f"(({value} - pmod({value}, {divisor})) DIV {divisor})"
