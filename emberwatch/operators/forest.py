@@ -11,12 +11,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
+from types import MappingProxyType
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.functions import expr
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import NumericType
 
+from emberwatch.functions.events import FAILED_LOGIN, HTTP_ERROR
 from emberwatch.functions.moments import scatter_of, square, unit_scale
 from emberwatch.operators.isolation_trees import FOREST_SCHEMA, fit_forest, score_vectors
 from emberwatch.operators.joins import Lookup, join_summary
@@ -26,11 +29,21 @@ from emberwatch.workspace import checkpoint
 FEATURES = ("event_count", "hour_of_day", "day_of_week")
 SCALED_NAMES = {"event_count": "scaled_count", "hour_of_day": "scaled_hour", "day_of_week": "scaled_day"}
 
+# Further features, as aggregates over the events of one address and window. A sum beyond 64 bits is null.
+BEHAVIOUR = MappingProxyType(
+    {
+        "total_bytes": "try_sum(coalesce(bytes_sent, 0))",
+        "failure_share": f"count_if({HTTP_ERROR} OR {FAILED_LOGIN}) / count(*)",
+        "path_count": "count(DISTINCT path)",
+        "account_count": "count(DISTINCT user_name)",
+    }
+)
+
 VECTORS_PER_TASK = 20_000
 
 
 @dataclass(frozen=True)
-class ForestSettings:
+class Forest:
     """``contamination`` is the expected share of anomalies; ``sample_size`` the most rows that a tree sees."""
 
     features: Sequence[str] = FEATURES
@@ -41,13 +54,33 @@ class ForestSettings:
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "features", tuple(dict.fromkeys(self.features)))
-        if not self.features or not set(self.features) <= set(FEATURES):
-            raise ValueError(f"Unknown features {list(self.features)}; choose from {', '.join(FEATURES)}.")
         if not 0 < self.contamination <= 0.5:
             raise ValueError(f"The anomaly share lies above 0 and at most at 0.5, unlike {self.contamination}.")
         if self.tree_count < 1 or self.sample_size < 1:
             raise ValueError("A forest needs at least one tree and one row for it.")
 
+    def check_columns(self, rows: DataFrame) -> None:
+        """Refuse features that are not numeric columns of these rows."""
+        self._check_features([field.name for field in rows.schema if isinstance(field.dataType, NumericType)])
+
+    def _check_features(self, known: Sequence[str]) -> None:
+        if not self.features or not set(self.features) <= set(known):
+            raise ValueError(f"Unknown features {list(self.features)}; choose from {', '.join(known)}.")
+
+
+@dataclass(frozen=True)
+class ForestSettings(Forest):
+    """A forest over the features that a configuration can name."""
+
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        self._check_features([*FEATURES, *BEHAVIOUR])
+
+    @property
+    def measures(self) -> dict[str, str]:
+        """The aggregates that a series needs for these features. With any, use ``flag_by_any_features``."""
+        return {name: BEHAVIOUR[name] for name in self.features if name in BEHAVIOUR}
+
 
 def with_features(series: DataFrame) -> DataFrame:
     """Add the window's ``hour_of_day`` and ``day_of_week``, Monday being 0."""
@@ -102,6 +135,7 @@ def flag_by_trained_forests(
 
 def _distinct_vectors(series: DataFrame, features: Sequence[str]) -> DataFrame:
     """Each source's distinct feature vectors, with the ``weight`` of their rows."""
+    Forest(features).check_columns(with_features(series).select(*FEATURES))
     return with_features(series).groupBy("source_name", *features).agg(expr("count(*) AS weight"))
 
 

@@ -30,6 +30,15 @@ FOREST_SCHEMA = pa.schema(
     }
 )
 
+# A forest that grew from samples drawn elsewhere. Cuts scale with their feature, so it needs no standardising.
+SAMPLED_FOREST_SCHEMA = pa.schema(
+    [
+        *map(FOREST_SCHEMA.field, ["source_name", "tree_count", "sample_size", "cut", "child", "path_length"]),
+        ("feature", pa.list_(pa.int32())),
+        ("ranges", pa.list_(pa.float64())),
+    ]
+)
+
 # Scoring holds one node for each tree and point, so it takes only so many points at a time.
 POINTS_AT_ONCE = 10_000
 
@@ -54,14 +63,19 @@ def expected_path_length(points: np.ndarray | int) -> np.ndarray:
 
 
 def grow(vectors: np.ndarray, weights: np.ndarray, tree_count: int, sample_size: int, seed: int) -> Trees:
-    """Grow all trees at once, level by level. Each draws its own sample of all the rows that the weights stand for."""
+    """Trees that each draw their own sample of all the rows that the weights stand for."""
     random, rows_so_far = np.random.default_rng(seed), np.cumsum(weights)
     ranks = [random.choice(rows_so_far[-1], sample_size, replace=False) for _ in range(tree_count)]
     points = vectors[np.searchsorted(rows_so_far, np.concatenate(ranks), "right")]
-    sizes = np.full(tree_count, sample_size)
-    max_depth = int(np.ceil(np.log2(sample_size)))
+    return grow_from_samples(points, np.full(tree_count, sample_size), random)[0]
+
+
+def grow_from_samples(points: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> tuple[Trees, np.ndarray]:
+    """Grow all trees at once, level by level, from their samples laid end to end.
 
-    levels, first_node = [], 0
+    Also returns the two ends of the range that each node's cut was drawn from.
+    """
+    max_depth, levels, ranges, first_node = int(np.ceil(np.log2(sizes.max()))), [], [], 0
     while len(sizes):
         # The points are kept in order of the node they are in.
         starts, nodes, depth = np.cumsum(sizes) - sizes, np.arange(len(sizes)), len(levels)
@@ -73,26 +87,40 @@ def grow(vectors: np.ndarray, weights: np.ndarray, tree_count: int, sample_size:
         left = 2 * (np.cumsum(inner) - 1)
         child = first_node + np.where(inner, len(sizes) + left, nodes)
         levels.append(Trees(feature, cut, child, depth + expected_path_length(sizes)))
+        ranges.append(np.where(inner, [low, high], [[-np.inf], [np.inf]]))
 
         home = np.repeat(nodes, sizes)
         points, home = points[inner[home]], home[inner[home]]
         below = left[home] + (points[np.arange(len(points)), feature[home]] > cut[home])
         first_node += len(sizes)
         points, sizes = points[np.argsort(below, kind="stable")], np.bincount(below)
-    return Trees(*map(np.concatenate, zip(*levels)))
+    return Trees(*map(np.concatenate, zip(*levels))), np.hstack(ranges)
+
 
+def anomaly_scores(
+    trees: Trees, tree_count: int, sample_size: int, points: np.ndarray, ranges: np.ndarray | None = None
+) -> np.ndarray:
+    """A score in (0, 1] for each point, higher the sooner the trees isolate it.
 
-def anomaly_scores(trees: Trees, tree_count: int, sample_size: int, points: np.ndarray) -> np.ndarray:
-    """A score in (0, 1] for each point, higher the sooner the trees isolate it."""
+    A tree cannot tell a point far beyond its sample from one at the edge. Given ``ranges``, each cut isolates such a
+    point with the chance that it would have fallen in the gap, had the point been in the sample.
+    """
     if sample_size < 2:
         return np.full(len(points), 0.5)
     if len(points) > POINTS_AT_ONCE:
         halves = np.array_split(points, 2)
-        return np.concatenate([anomaly_scores(trees, tree_count, sample_size, half) for half in halves])
-    node = np.tile(np.arange(tree_count), (len(points), 1))
-    for _ in range(int(np.ceil(np.log2(sample_size)))):
-        node = trees.child[node] + (np.take_along_axis(points, trees.feature[node], axis=1) > trees.cut[node])
-    return 2 ** -(trees.path_length[node].mean(axis=1) / expected_path_length(sample_size))
+        return np.concatenate([anomaly_scores(trees, tree_count, sample_size, half, ranges) for half in halves])
+    node, still_inside, early_length = np.tile(np.arange(tree_count), (len(points), 1)), 1.0, 0.0
+    for depth in range(1, int(np.ceil(np.log2(sample_size))) + 1):
+        values = np.take_along_axis(points, trees.feature[node], axis=1)
+        if ranges is not None:
+            low, high = ranges[0][node], ranges[1][node]
+            gap = np.abs(values - np.clip(values, low, high))
+            isolated = still_inside * gap / (gap + (high - low))
+            still_inside, early_length = still_inside - isolated, early_length + depth * isolated
+        node = trees.child[node] + (values > trees.cut[node])
+    lengths = early_length + still_inside * trees.path_length[node]
+    return 2 ** -(lengths.mean(axis=1) / expected_path_length(sample_size))
 
 
 def fit_forest(
@@ -128,6 +156,30 @@ def score_vectors(vectors: pa.Table, forest: pa.Table) -> pa.Table:
     return _scored(vectors, scores, about["cutoff"])
 
 
+def forest_of_samples(samples: pa.Table, seed: int) -> pa.Table:
+    """A forest from one source's sampled rows, each a ``_point`` for one ``tree``."""
+    samples = samples.sort_by("tree")
+    _, sizes = np.unique(samples["tree"], return_counts=True)
+    trees, ranges = grow_from_samples(_points(samples), sizes, np.random.default_rng(seed))
+    about = {"source_name": samples["source_name"][0].as_py(), "tree_count": len(sizes), "sample_size": sizes.max()}
+    return pa.Table.from_pylist([about | trees._asdict() | {"ranges": ranges.ravel()}], SAMPLED_FOREST_SCHEMA)
+
+
+def score_points(rows: pa.Table, forest: pa.Table) -> pa.Table:
+    """The rows with an ``anomaly_score`` in place of their ``_point``. Equal points are scored once."""
+    scores = np.empty(0)
+    if len(rows):
+        trees = Trees(*(forest[name][0].values.to_numpy() for name in Trees._fields))
+        points, which = np.unique(_points(rows), axis=0, return_inverse=True)
+        sizes = forest["tree_count"][0].as_py(), forest["sample_size"][0].as_py()
+        scores = anomaly_scores(trees, *sizes, points, forest["ranges"][0].values.to_numpy().reshape(2, -1))[which]
+    return rows.drop_columns("_point").append_column("anomaly_score", pa.array(scores))
+
+
+def _points(rows: pa.Table) -> np.ndarray:
+    return rows["_point"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+
+
 def _scored(vectors: pa.Table, scores: Sequence[float | None], cutoff: float | None) -> pa.Table:
     scored = vectors.append_column("anomaly_score", pa.array(scores, pa.float64()))
     return scored.append_column("cutoff", pa.repeat(pa.scalar(cutoff, pa.float64()), len(vectors)))

@@ -2,29 +2,47 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from emberwatch.config import StatisticalSettings
-from emberwatch.operators.forest import ForestSettings, flag_by_forest
-from emberwatch.operators.rules import RULES, Rule, columns_read, run_rules
-from emberwatch.operators.series import count_by_address
+from emberwatch.operators.feature_forest import flag_by_any_features
+from emberwatch.operators.forest import BEHAVIOUR, Forest, ForestSettings, flag_by_forest, with_features
+from emberwatch.operators.rules import DEFAULT_RULES, RULES, Rule, columns_read, run_rules
+from emberwatch.operators.series import SERIES_KEY, count_by_address
 from emberwatch.operators.statistical import detect
 from emberwatch.sources.formats import BUILT_IN_FORMATS
-from emberwatch.sources.parsing import events_of, read_parsed_lines
-from emberwatch.sources.store import publish
+from emberwatch.sources.parsing import events_of, parse_lines, read_parsed_lines
+from emberwatch.sources.store import Watch, publish
+from emberwatch.sources.tables import read_lines, read_table
 from emberwatch.workspace import checkpoint, output_folder, stage
 
 
-def store_statistical_scores(series: DataFrame, settings: StatisticalSettings, folder: str) -> DataFrame:
+def store_statistical_scores(
+    series: DataFrame, settings: StatisticalSettings, folder: str, watch: Watch = None
+) -> DataFrame:
     """Score a series by z-score or fences and store it per source."""
-    return _store_per_source(detect(series, settings.method, settings.zscore_threshold), f"{folder}/statistical")
+    return _store_per_source(detect(series, settings.method, settings.zscore_threshold), f"{folder}/statistical", watch)
 
 
-def store_forest_scores(series: DataFrame, settings: ForestSettings, folder: str) -> DataFrame:
+def store_forest_scores(series: DataFrame, settings: ForestSettings, folder: str, watch: Watch = None) -> DataFrame:
     """Score a series with one isolation forest per source and store it per source."""
-    return _store_per_source(flag_by_forest(series, settings).drop("cutoff"), f"{folder}/ml")
+    if settings.measures:
+        scored = flag_by_any_features(with_features(series), SERIES_KEY, settings)
+    else:
+        scored = flag_by_forest(series, settings)
+    return _store_per_source(scored.drop("cutoff"), f"{folder}/ml", watch)
+
+
+def findings_in_lines(lines: DataFrame, sources: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
+    """Parse the lines once, keeping only what the rules read, and run the rules."""
+    formats = BUILT_IN_FORMATS
+    if {rule.find for rule in rules} <= {rule.find for rule in DEFAULT_RULES}:
+        # These can find nothing in a format without actions or ports, so its lines need no parsing.
+        formats = {name: known for name, known in formats.items() if {"action", "port"} & known.columns.keys()}
+    events = events_of(parse_lines(lines, sources, formats))
+    return run_rules(stage(events.select([name for name in columns_read(rules) if name in events.columns])), rules)
 
 
 def statistical_detection_run(
@@ -49,22 +67,37 @@ def ml_detection_run(
     return store_forest_scores(_parsed_series(spark, data_dir), settings, output_folder(spark, output_dir))
 
 
+def behaviour_anomaly_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    forest: Forest = Forest(("event_count", *BEHAVIOUR)),
+    measures: Mapping[str, str] = BEHAVIOUR,
+) -> DataFrame:
+    """Find the addresses that behave oddly in volume, failures or variety, with one isolation forest per source.
+
+    ``measures`` are SQL aggregates over an address's events in five minutes. The forest can learn from any of them
+    that is numeric, and from ``event_count``.
+    """
+    series = count_by_address(read_table(spark, data_dir, "security_events"), **measures)
+    forest.check_columns(series)
+    scored = flag_by_any_features(stage(series), SERIES_KEY, forest).drop("cutoff", "ml_prediction")
+    return _store_per_source(scored, f"{output_folder(spark, output_dir)}/behaviour")
+
+
 def rule_detection_run(
     spark: SparkSession, data_dir: str, failed_login_threshold: int = 10, more_rules: Sequence[Rule] = ()
 ) -> DataFrame:
     """Parse all active sources once and list their brute-force logins, port scans and any further findings."""
     rules = [RULES["brute_force"].configured(threshold=failed_login_threshold), RULES["port_scan"], *more_rules]
-    # The two built-in rules can find nothing in a format without actions or ports, so its lines need no parsing.
-    formats = {name: known for name, known in BUILT_IN_FORMATS.items() if {"action", "port"} & known.columns.keys()}
-    events = events_of(read_parsed_lines(spark, data_dir, formats=BUILT_IN_FORMATS if more_rules else formats))
-    needed = [name for name in columns_read(rules) if name in events.columns]
-    return run_rules(stage(events.select(needed)), rules).drop("rule_order")
+    lines, sources = read_lines(spark, data_dir), read_table(spark, data_dir, "log_sources")
+    return findings_in_lines(lines, sources, rules).drop("rule_order")
 
 
 def _parsed_series(spark: SparkSession, data_dir: str, window_minutes: int = 5) -> DataFrame:
     return checkpoint(count_by_address(events_of(read_parsed_lines(spark, data_dir)), window_minutes))
 
 
-def _store_per_source(scored: DataFrame, path: str) -> DataFrame:
+def _store_per_source(scored: DataFrame, path: str, watch: Watch = None) -> DataFrame:
     # Folder names turn an empty source name into null.
-    return publish(scored, path, partition_by="source_name").fillna({"source_name": ""})
+    return publish(scored, path, partition_by="source_name", watch=watch).fillna({"source_name": ""})

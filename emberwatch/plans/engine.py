@@ -1,22 +1,21 @@
 """The whole run: log sources in; stored anomalies, de-duplicated alerts, reports and run metrics out.
 
 All sources are parsed in one scan and stored once, each log family in files of its own. The three detectors then
-read only the columns and files they need, side by side. Running again with the same output folder replaces every
-output.
+read only the columns and files they need, side by side. The metrics are counted while each stage is written. Running
+again with the same output folder replaces every output.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr, lit
 
-from emberwatch.config import Config, ConfigLike, LogSource, load_config
+from emberwatch.config import Config, ConfigLike, load_config
 from emberwatch.functions.alerts import alert_id
 from emberwatch.operators.alerts import alerts_of_run
+from emberwatch.operators.metrics import SourceCounts
 from emberwatch.operators.rules import run_rules
 from emberwatch.operators.series import SERIES_SCHEMA, count_by_address
 from emberwatch.operators.statistical import anomaly_findings
@@ -29,10 +28,11 @@ from emberwatch.sources.log_files import inspect_files, read_log_lines
 from emberwatch.sources.parsing import events_of, parse_lines, rejects_of, route_sources
 from emberwatch.sources.report_files import Report, write_reports
 from emberwatch.sources.store import publish
-from emberwatch.sources.tables import SCHEMAS, empty_table, read_lines, read_table
+from emberwatch.sources.tables import empty_table, read_lines, read_table
 from emberwatch.workspace import checkpoint, output_folder, stage
 
 FOREST_WINDOW_MINUTES = 5
+COUNTERS = "lines_received events_parsed statistical_anomalies ml_anomalies rule_findings alerts_kept".split()
 
 
 @dataclass(frozen=True)
@@ -57,12 +57,12 @@ def run_on_files(spark: SparkSession, config: ConfigLike = None, output_dir: str
     """
     config, folder = load_config(config), output_folder(spark, output_dir)
     found = [source for source in config.sources if source.path and exists(spark, source.path)]
-    active = [source for source in found if source.enabled and str(source.type).lower() in config.formats]
+    active = set(found) & set(config.active_sources())
     files = inspect_files(spark, {source.name: source.path for source in active})
-    publish(files.where("error IS NOT NULL").drop("has_mark"), f"{folder}/unreadable_files")
+    publish(files.where("error IS NOT NULL").select("source_name", "file", "error"), f"{folder}/unreadable_files")
 
     counts = files.groupBy("source_name").agg(expr("count(*) AS file_count"), expr("count(error) AS unreadable_files"))
-    sources = _source_table(spark, config.sources).join(counts, "source_name", "left").fillna(0, counts.columns[1:])
+    sources = config.source_table(spark).join(counts, "source_name", "left").fillna(0, counts.columns[1:])
     unopened = [source.name for source in found if source not in active]
     sources = stage(sources.withColumn("found", (sources.file_count > 0) | sources.source_name.isin(unopened)))
     with session_defaults(spark, SMALL_FILE_SETTINGS):
@@ -79,30 +79,28 @@ def run_on_tables(
 
 def run_on_lines(lines: DataFrame, sources: DataFrame, config: Config, folder: str) -> Run:
     """Run over any lines and sources."""
-    spark = lines.sparkSession
+    spark, counts = lines.sparkSession, SourceCounts(sources)
     parsed = parse_lines(lines, sources, config.formats, written_time(config.default_year))
-    parsed = publish(parsed, f"{folder}/parsed", partition_by="log_type", gather=False)
+    once_a_line = "event_no <= 1" if "event_no" in parsed.columns else "true"
+    is_line = f"reason IS DISTINCT FROM 'unknown_source' AND {once_a_line}"
+    counting = counts.counting(lines_received=is_line, events_parsed="reason IS NULL")
+    parsed = publish(parsed, f"{folder}/parsed", partition_by="log_type", gather=False, watch=counting)
     events, alerting = events_of(parsed), config.alerting
 
-    with meanwhile(spark, lambda: _anomaly_stage(events, config, folder)) as anomalies:
+    with meanwhile(spark, lambda: _anomaly_stage(events, config, folder, counts)) as anomalies:
         findings = run_rules(events, config.rules)
         if config.statistical and config.statistical.raise_alerts:
             after_the_rules = anomaly_findings(anomalies.result()[0]).withColumn("rule_order", lit(len(config.rules)))
             findings = findings.unionByName(after_the_rules, allowMissingColumns=True)
-        findings = publish(findings, f"{folder}/findings")
-        alerts = publish(alerts_of_run(findings, sources, alerting.dedup_window_seconds), f"{folder}/alerts")
+        findings = publish(findings, f"{folder}/findings", watch=counts.counting(rule_findings="true"))
+        alerts = alerts_of_run(findings, sources, alerting.dedup_window_seconds)
+        alerts = publish(alerts, f"{folder}/alerts", watch=counts.counting(alerts_kept="true"))
 
         wanted = alerting.report_place(folder), alerting.output_formats, alerting.min_severity_to_report
         with meanwhile(spark, lambda: write_reports(alerts, *wanted)) as reports:
             statistical, ml = anomalies.result()
-            stages = [
-                parsed.selectExpr("source_name", "true AS lines_received", "log_type IS NOT NULL AS events_parsed"),
-                statistical.selectExpr("source_name", "is_anomaly AS statistical_anomalies"),
-                ml.selectExpr("source_name", "is_anomaly AS ml_anomalies"),
-                findings.selectExpr("source_name", "true AS rule_findings"),
-                alerts.selectExpr("source_name", "true AS alerts_kept"),
-            ]
-            metrics = publish(_metrics(route_sources(sources, config.formats), stages), f"{folder}/metrics")
+            metrics = _metrics(route_sources(sources, config.formats), counts.table(COUNTERS))
+            metrics = publish(metrics, f"{folder}/metrics")
     return Run(events, rejects_of(parsed), statistical, ml, findings, alerts, reports.result(), metrics)
 
 
@@ -124,16 +122,12 @@ def engine_run_metrics(
     return run_on_tables(spark, data_dir, config, output_dir).metrics
 
 
-def _source_table(spark: SparkSession, sources: Sequence[LogSource]) -> DataFrame:
-    rows = [(source.name, order, source.type, source.path, source.enabled) for order, source in enumerate(sources)]
-    return spark.createDataFrame(rows, SCHEMAS["log_sources"])
-
-
-def _anomaly_stage(events: DataFrame, config: Config, folder: str) -> list[DataFrame]:
+def _anomaly_stage(events: DataFrame, config: Config, folder: str, counts: SourceCounts) -> list[DataFrame]:
     """The stored statistical and forest scores. The two detectors share their series if their windows agree."""
     spark, statistical, forest = events.sparkSession, config.statistical, config.forest
     lengths = {statistical and statistical.window_minutes, forest and FOREST_WINDOW_MINUTES}
-    series = {minutes: checkpoint(count_by_address(events, minutes)) for minutes in lengths if minutes}
+    measures = forest.measures if forest else {}
+    series = {minutes: checkpoint(count_by_address(events, minutes, **measures)) for minutes in lengths if minutes}
 
     def no_scores(name: str) -> DataFrame:
         """Supersede the scores of earlier runs, so that they are not taken for this one's."""
@@ -142,21 +136,21 @@ def _anomaly_stage(events: DataFrame, config: Config, folder: str) -> list[DataF
     def statistical_scores() -> DataFrame:
         if statistical is None:
             return no_scores("statistical")
-        return store_statistical_scores(series[statistical.window_minutes], statistical, folder)
+        own = series[statistical.window_minutes].drop(*measures)
+        return store_statistical_scores(own, statistical, folder, counts.counting(statistical_anomalies="is_anomaly"))
 
     def forest_scores() -> DataFrame:
         if forest is None:
             return no_scores("ml")
-        return store_forest_scores(series[FOREST_WINDOW_MINUTES], forest, folder)
+        counting = counts.counting(ml_anomalies="is_anomaly")
+        return store_forest_scores(series[FOREST_WINDOW_MINUTES], forest, folder, counting)
 
     return concurrently(spark, statistical_scores, forest_scores)
 
 
-def _metrics(sources: DataFrame, stages: Sequence[DataFrame]) -> DataFrame:
-    """Each source's outcome, and how many of its rows in the stages have each of their flags set."""
-    flagged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), stages)
-    names = flagged.columns[1:]
-    counts = flagged.groupBy("source_name").agg(*(expr(f"count_if({name}) AS {name}") for name in names))
+def _metrics(sources: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each source's outcome beside its counters."""
+    names = COUNTERS
     found, damage = "lines_received IS NOT NULL", "NULL"
     if "file_count" in sources.columns:
         found, names = "found", ["file_count", "unreadable_files", *names]
