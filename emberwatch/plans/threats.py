@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from emberwatch.operators.attack_graphs import exposed_hosts
 from emberwatch.operators.reputation import match_networks, threat_list, with_reputation_at_the_time
+from emberwatch.operators.retro_hunt import LISTED_NOW, with_hunt_outcomes
+from emberwatch.session import concurrently
 from emberwatch.sources.tables import read_table
+from emberwatch.sources.versions import latest_run, numbered_run
+from emberwatch.workspace import output_folder
 
 
 def reputation_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +28,20 @@ def threat_list_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return matches.selectExpr(*"event_id source_name log_type ts source_ip user_name action path".split())
 
 
+def threat_retro_hunt(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Split all events by the current threat list, and find those whose address was listed only after they arrived.
+
+    Each hunt is a new folder ``run-NNNNNN`` with the plain Parquet tables ``listed`` and ``unlisted``.
+    """
+    folder = output_folder(spark, output_dir)
+    judged = with_hunt_outcomes(*(read_table(spark, data_dir, name) for name in ("security_events", "ip_reputation")))
+    sides = {"listed": judged.where(LISTED_NOW), "unlisted": judged.where(f"NOT {LISTED_NOW}")}
+    with numbered_run(spark, folder) as draft:
+        concurrently(spark, *(partial(rows.write.parquet, f"{draft}/{name}") for name, rows in sides.items()))
+    written = spark.read.schema(judged.schema).parquet(*(f"{latest_run(spark, folder)}/{name}" for name in sides))
+    return written.select(*"event_id source_name source_ip user_name action ts received_at outcome listed_at".split())
+
+
 def threat_network_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every address seen inside a listed network, with the most specific one that contains it."""
     events, entries = (read_table(spark, data_dir, name) for name in ("security_events", "ip_reputation"))
