@@ -9,12 +9,14 @@ from emberwatch.session import concurrently, session_defaults
 from emberwatch.sources.clocks import utc_time
 from emberwatch.sources.files import SMALL_FILE_SETTINGS, land_files, numbered_lines, stream_landed_files
 from emberwatch.sources.firewall import FIREWALL
+from emberwatch.sources.folded_ssh import FOLDED_SSH
 from emberwatch.sources.formats import BUILT_IN_FORMATS, Formats, with_format
+from emberwatch.sources.line_parsers import LineParser
 from emberwatch.sources.parsing import events_of, lines_of_type, parse_as, read_parsed_lines, rejects_of, route_sources
 from emberwatch.sources.store import listing_settings, publish
 from emberwatch.sources.tables import read_lines, read_table
 from emberwatch.streaming.ingest import loaded_files, start_file_ingest
-from emberwatch.workspace import output_folder
+from emberwatch.workspace import output_folder, release, stage
 
 
 def parse_apache_access(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +43,36 @@ def parse_custom_firewall(spark: SparkSession, data_dir: str) -> DataFrame:
     return _events_of_type(spark, data_dir, "firewall", columns, with_format("firewall", FIREWALL))
 
 
+def user_parser_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    log_type: str = "ssh",
+    parser: LineParser = FOLDED_SSH,
+) -> DataFrame:
+    """Read the sources of one type with a parser written as code, and return each event or why a line gave none.
+
+    The events are stored by date. Lines without any, other than blank ones and comments, go to ``quarantine`` with
+    their text, their reason and any error that the parser raised.
+    """
+    folder, sources = output_folder(spark, output_dir), read_table(spark, data_dir, "log_sources")
+    lines = lines_of_type(read_lines(spark, data_dir), sources, log_type).select("line_id", "source_name", "line")
+    parsed = parse_as(lines, "own", with_format("own", parser))
+    parsed = stage(parsed.where("reason IS NULL OR reason NOT IN ('blank', 'comment')"))
+    events, rejects = concurrently(
+        spark,
+        lambda: publish(events_of(parsed).selectExpr("*", "date(ts) AS event_date"), f"{folder}/events", "event_date"),
+        lambda: publish(rejects_of(parsed), f"{folder}/quarantine"),
+    )
+    release(parsed)
+    return events.unionByName(rejects, allowMissingColumns=True).selectExpr(
+        *"line_id event_no source_name".split(),
+        "coalesce(reason, 'event') AS outcome",
+        *"ts hostname user_name source_ip port action auth_type".split(),
+        *parser.columns,
+    )
+
+
 def normalize_log_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The lines of all active sources as one event table, stored by event date beside the skipped sources."""
     folder = output_folder(spark, output_dir)

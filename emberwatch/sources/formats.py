@@ -1,7 +1,8 @@
 """Log formats, declared as patterns and column expressions so that parsing never leaves the JVM.
 
 To add a format, describe it as a ``LogFormat`` and pass ``with_format(name, your_format)`` wherever a job
-takes ``formats``. ``emberwatch.sources.firewall`` is a worked example.
+takes ``formats``. ``emberwatch.sources.firewall`` is a worked example. What no pattern can cut can be parsed by
+your own code instead, as a ``LineParser``.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from dataclasses import dataclass, replace
 from types import MappingProxyType
 
 from emberwatch.functions.text import capture, lookup
+from emberwatch.sources.line_parsers import LineParser
 
 # The layouts of the built-in lines and of the times in them. Whatever follows a match is ignored.
 WEB_LINE = (
@@ -107,7 +109,7 @@ WINDOWS = LogFormat(
     },
 )
 
-Formats = Mapping[str, LogFormat]
+Formats = Mapping[str, LogFormat | LineParser]
 
 BUILT_IN_FORMATS: Formats = MappingProxyType({"apache": APACHE, "ssh": SSH, "windows": WINDOWS})
 
@@ -143,14 +145,14 @@ class Widenings:
         return pattern
 
 
-def with_format(name: str, log_format: LogFormat, formats: Formats = BUILT_IN_FORMATS) -> Formats:
+def with_format(name: str, log_format: LogFormat | LineParser, formats: Formats = BUILT_IN_FORMATS) -> Formats:
     """``formats`` with one more, registered under the type name that its sources are configured with."""
     if name.lower() in formats:
         raise ValueError(f"The log type {name!r} is already registered.")
     return MappingProxyType({**formats, name.lower(): log_format})
 
 
-def format_named(name: str, formats: Formats = BUILT_IN_FORMATS) -> LogFormat:
+def format_named(name: str, formats: Formats = BUILT_IN_FORMATS) -> LogFormat | LineParser:
     """The format registered under a type name, in any case."""
     if name.lower() not in formats:
         raise ValueError(f"Unknown log type {name!r}; choose from {', '.join(formats)}.")

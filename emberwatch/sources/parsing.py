@@ -15,6 +15,7 @@ from emberwatch.functions.text import capture, quote, unicode_pattern
 from emberwatch.operators.joins import Lookup
 from emberwatch.sources.clocks import TIME_GROUPS, Clock, time_pieces, written_time
 from emberwatch.sources.formats import BUILT_IN_FORMATS, Formats, LogFormat, format_named
+from emberwatch.sources.line_parsers import LineParser, run_parsers
 from emberwatch.sources.tables import read_lines, read_table
 
 # The columns that the built-in formats share; a format leaves those it lacks null and may add its own.
@@ -55,7 +56,7 @@ def parse_lines(
 
     A line that gave an event has the event columns, and null for ``line`` and ``reason``. Any other keeps its
     text, and its reason is the first that applies of unknown_source, inactive_source, unknown_type, blank,
-    comment, no_match and bad_timestamp.
+    comment, no_match and bad_timestamp. A ``LineParser`` among the formats adds the columns of ``run_parsers``.
     """
     routes = route_sources(sources, formats).selectExpr(
         "source_name",
@@ -99,6 +100,19 @@ def rejects_of(parsed: DataFrame) -> DataFrame:
 
 
 def _parse(routed: DataFrame, carried: list[str], formats: Formats, clock: Clock | None) -> DataFrame:
+    """Send the lines of formats that are written as code to Python, and keep all others in the JVM."""
+    coded = {name: known for name, known in formats.items() if isinstance(known, LineParser)}
+    if not coded:
+        return _parse_declared(routed, carried, formats, clock)
+    declared = {name: known for name, known in formats.items() if name not in coded} or BUILT_IN_FORMATS
+    is_coded = f"coalesce(_format IN ({', '.join(map(quote, coded))}), false)"
+    others = _parse_declared(routed.where(f"NOT {is_coded}"), carried, declared, clock)
+    return run_parsers(routed.where(is_coded), carried, coded, EVENT_COLUMNS).unionByName(
+        others.selectExpr("*", "int(reason IS NULL) AS event_no"), allowMissingColumns=True
+    )
+
+
+def _parse_declared(routed: DataFrame, carried: list[str], formats: Formats, clock: Clock | None) -> DataFrame:
     """Cut each line by its ``_format`` unless it has a ``_problem``, read its time, and type its fields."""
     has_content, is_comment = unicode_pattern(r"\A\s*+[^#]"), unicode_pattern(r"\A\s*+#")
     skipped = f"""CASE WHEN _format IS NULL THEN coalesce(_problem, 'unknown_source')
