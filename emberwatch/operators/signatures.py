@@ -2,7 +2,8 @@
 
 Users write the patterns and attackers the lines, a mix on which the JVM's backtracking matcher can hang or overflow
 its stack. So the search runs on Arrow's RE2, whose time is linear in the text. Only what RE2 cannot express, such as
-look-around, back-references and counts above 1,000, goes to the JVM.
+look-around, back-references and counts above 1,000, goes to a backtracking matcher in the Python worker, where running
+out of time or memory costs just that line and pattern.
 """
 
 from __future__ import annotations
@@ -15,11 +16,11 @@ from itertools import islice
 
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark import cloudpickle
 from pyspark.errors import IllegalArgumentException
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from emberwatch.functions.text import quote
 from emberwatch.workspace import stage
 
 # Tasks carry the code they need from this module, so executors do without the package.
@@ -36,13 +37,17 @@ SIGNATURES_PER_SCREEN = 32
 CASELESS_SHIFT = 0x40000
 BEYOND_ASCII = f"[\x80-{chr(CASELESS_SHIFT - 1)}]"
 
+# How long the backtracking matcher may take over one line and pattern.
+SECONDS_PER_ATTEMPT = 2.0
+
 UNUSABLE = pa.schema({"signature_id": pa.int64(), "pattern": pa.string(), "problem": pa.string()})
 
 
 def match_signatures(lines: DataFrame, signatures: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One row per line and enabled signature found anywhere in it, and the unusable signatures with their ``problem``.
 
-    The lines are not shuffled.
+    A line for which a signature could not be decided has a row too, with the reason as its ``problem``; that is null
+    for the matches. The lines are not shuffled.
     """
     enabled = signatures.where("enabled IS NOT FALSE").select("signature_id", "alert_type", "pattern").toLocalIterator()
     passes = []
@@ -57,13 +62,13 @@ def _match_chunk(lines: DataFrame, signatures: Sequence[Row]) -> tuple[DataFrame
     for signature_id, alert_type, pattern in signatures:
         if pattern and not re.search(r"\\[pP]", pattern) and _fits_re2(shifted := _shift_pattern(pattern)):
             linear.append((signature_id, alert_type, shifted))
-        elif problem := _jvm_problem(lines.sparkSession, pattern):
+        elif problem := _problem(lines.sparkSession, pattern):
             unusable.append({"signature_id": signature_id, "pattern": pattern, "problem": problem})
         else:
             backtracking.append((signature_id, alert_type, pattern))
-    matches = _match_on_re2(lines, linear)
+    matches = _match_on_re2(lines, linear).selectExpr("*", "string(NULL) AS problem")
     if backtracking:
-        matches = matches.union(_match_on_jvm(lines, backtracking))
+        matches = matches.union(stage(_match_by_backtracking(lines, backtracking)))
     return matches, lines.sparkSession.createDataFrame(pa.Table.from_pylist(unusable, UNUSABLE))
 
 
@@ -90,12 +95,40 @@ def _match_on_re2(lines: DataFrame, signatures: Sequence[tuple[int, str, str]])
     return lines.mapInArrow(search, f"{lines.schema.toDDL()}, signature_id BIGINT, alert_type STRING")
 
 
-def _match_on_jvm(lines: DataFrame, signatures: Sequence[tuple[int, str, str]]) -> DataFrame:
-    hits = (
-        f"IF(line RLIKE {quote(f'(?id){pattern}')}, struct({signature_id}L, {quote(alert_type)}), NULL)"
-        for signature_id, alert_type, pattern in signatures
-    )
-    return lines.selectExpr("*", f"inline(array_compact(array({', '.join(hits)}))) AS (signature_id, alert_type)")
+def _match_by_backtracking(lines: DataFrame, signatures: Sequence[tuple[int, str, str]]) -> DataFrame:
+    seconds = SECONDS_PER_ATTEMPT
+
+    def outcomes(pattern: regex.Pattern, texts: list[tuple[int, str]]) -> Iterator[tuple[int, str | None]]:
+        for row, text in texts:
+            try:
+                if pattern.search(text, timeout=seconds):
+                    yield row, None
+            except (TimeoutError, MemoryError, regex.error) as error:
+                yield row, f"{type(error).__name__}: {error}"
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compiled = [(signature_id, alert_type, _compiled(pattern)) for signature_id, alert_type, pattern in signatures]
+        for batch in batches:
+            raw = enumerate(batch["line"].cast(pa.large_binary()).to_pylist())
+            texts = [(row, line.decode(errors="replace")) for row, line in raw if line is not None]
+            for signature_id, alert_type, pattern in compiled:
+                if found := dict(outcomes(pattern, texts)):
+                    hits = batch.take(list(found)).append_column("signature_id", pa.repeat(signature_id, len(found)))
+                    hits = hits.append_column("alert_type", pa.repeat(alert_type, len(found)))
+                    yield hits.append_column("problem", pa.array(found.values(), pa.string()))
+
+    return lines.mapInArrow(search, f"{lines.schema.toDDL()}, signature_id BIGINT, alert_type STRING, problem STRING")
+
+
+def _compiled(pattern: str) -> regex.Pattern:
+    """Only ASCII letters lose their case, while a class that names a Unicode property covers all of Unicode."""
+
+    def respelled(found: re.Match) -> str:
+        text = re.sub(r"\\x\{([0-9a-fA-F]+)\}", lambda code: rf"\U{int(code[1], 16):08x}", found[0])
+        return f"(?u:{text})" if re.search(r"\\[pP]", text) else text
+
+    escapes_and_classes = r"\\[xpP]\{[^}]*\}|\\[pP]?.|\[\^?\]?(?:\\.|[^]\\])*\]"
+    return regex.compile(re.sub(escapes_and_classes, respelled, pattern), regex.IGNORECASE | regex.ASCII)
 
 
 def _shift_lines(lines: pa.Array) -> pa.Array:
@@ -124,11 +157,12 @@ def _fits_re2(pattern: str) -> bool:
     return True
 
 
-def _jvm_problem(spark: SparkSession, pattern: str | None) -> str | None:
+def _problem(spark: SparkSession, pattern: str | None) -> str | None:
     if not pattern:
         return "The pattern is empty"
     try:
         getattr(spark._jvm, "java.util.regex.Pattern").compile(pattern)
-    except IllegalArgumentException as error:
+        _compiled(pattern)
+    except (IllegalArgumentException, regex.error) as error:
         return str(error).splitlines()[0]
     return None

@@ -13,10 +13,15 @@ from emberwatch.workspace import checkpoint, output_folder
 
 
 def signature_matches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The lines that match the patterns in ``signatures``. Unusable patterns are stored with the reason."""
-    matches, unusable = match_signatures(read_lines(spark, data_dir), read_table(spark, data_dir, "signatures"))
-    publish(unusable, f"{output_folder(spark, output_dir)}/unusable_signatures")
-    return matches.select("line_id", "signature_id", "alert_type", "source_name", "received_at")
+    """The lines that match the patterns in ``signatures``.
+
+    Unusable patterns are stored with the reason, and so are the lines on which a pattern ran out of time.
+    """
+    folder = output_folder(spark, output_dir)
+    found, unusable = match_signatures(read_lines(spark, data_dir), read_table(spark, data_dir, "signatures"))
+    publish(unusable, f"{folder}/unusable_signatures")
+    publish(found.where("problem IS NOT NULL"), f"{folder}/undecided_lines")
+    return found.where("problem IS NULL").select("line_id", "signature_id", "alert_type", "source_name", "received_at")
 
 
 def raw_log_address_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

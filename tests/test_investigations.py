@@ -62,6 +62,18 @@ def test_hostile_lines_neither_hang_nor_crash_the_search(spark):
     assert matches_of(spark, ["(a+)+$", "union(%20| )+select"], lines) == [(1, 1)]
 
 
+def test_patterns_that_need_backtracking_cost_at_most_their_own_hostile_line(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(signatures, "SECONDS_PER_ATTEMPT", 0.5)
+    patterns = [r"(\.\./|%2e){1001,}", r"^(a|aa)+\1(?=b)c?$", r"[\p{Han}x]{2}\x{21}"]
+    lines = ["../" * 40_000, "a" * 80 + "b!", "深夜!", None]
+    tables = {"signatures": [(n, "made_up", pattern, True) for n, pattern in enumerate(patterns)]}
+    tables["log_lines"] = [(n, "web", at(0), line) for n, line in enumerate(lines)]
+    matches = signature_matches(spark, write_tables(tmp_path / "data", **tables), str(tmp_path))
+    assert values(matches, "signature_id", "line_id") == [(0, 0), (2, 2)]
+    undecided = Table(spark, f"{tmp_path}/undecided_lines").read()
+    assert values(undecided, "signature_id", "line_id", "left(problem, 7)") == [(1, 1, "Timeout")]
+
+
 def test_all_common_syntax_matches_and_only_ascii_letters_lose_their_case(spark):
     patterns = ["A{1024,}", r"(\w)\1x", "sel(?=ect)", "é", "select", "k"]
     patterns += ["[à-ü]", r"\xC9", "^[^a-z]$", r"[\x00-\xff]{7}"]
