@@ -29,10 +29,13 @@ class Windows(NamedTuple):
 
 
 class CartesianForest:
-    """The Cartesian trees of a slice of texts, under any number of hash functions."""
+    """The Cartesian trees of a slice of texts, under any number of hash functions.
 
-    def __init__(self, tokens: Sequences, width: int):
-        self.width = width
+    With ``frequencies``, a token's chance of being a min-hash is inversely proportional to its own.
+    """
+
+    def __init__(self, tokens: Sequences, width: int, frequencies: np.ndarray | None = None):
+        self.width, self.frequencies = width, frequencies
         self.bounds = tokens.bounds
         self.hashes = tokens.hashes & ~POSITION_BITS
         self.positions = np.arange(len(tokens.hashes), dtype=np.uint64)
@@ -43,7 +46,12 @@ class CartesianForest:
     def ranks(self, function: int) -> np.ndarray:
         """The tokens' hashes under one function, ties going to the left."""
         multiplier, offset = mix(np.array([2 * function + 1, 2 * function + 2], np.uint64) * GOLDEN)
-        return (self.hashes * (multiplier | np.uint64(1)) + (offset & ~POSITION_BITS)) | self.positions
+        ranks = self.hashes * (multiplier | np.uint64(1)) + (offset & ~POSITION_BITS)
+        if self.frequencies is not None:
+            # Exponential waiting times. Positive floats are in the same order as their bits.
+            waits = -np.log(((ranks >> 32) + 0.5) / 2**32) * self.frequencies
+            ranks = waits.astype(np.float32).view(np.uint32).astype(np.uint64) << 32
+        return ranks | self.positions
 
     def windows(self, function: int) -> Windows:
         """The compact windows of passages of ``width`` tokens, in order. Each passage is in exactly one.
@@ -71,14 +79,14 @@ class CartesianForest:
 
 
 def band_signatures(
-    tokens: Sequences, width: int, n_bands: int, band_size: int
+    tokens: Sequences, width: int, n_bands: int, band_size: int, frequencies: np.ndarray | None = None
 ) -> Iterator[tuple[np.ndarray, Windows]]:
     """For each band of hash functions, the signatures and intervals of passages that agree in all its min-hashes.
 
     These are the overlaps of the functions' compact windows. ``pivot`` is that of the band's first function.
     Signatures of the first band are even and all others odd.
     """
-    forest = CartesianForest(tokens, width)
+    forest = CartesianForest(tokens, width, frequencies)
     for band in range(n_bands):
         by_function = [forest.windows(band * band_size + member) for member in range(band_size)]
         first = np.sort(np.concatenate([windows.first for windows in by_function]))

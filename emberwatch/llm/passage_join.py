@@ -1,8 +1,8 @@
-"""An exact similarity join of passages by prefix filtering (Xiao, Wang, Lin and Yu, 2008).
+"""Splitting crowded signatures with further min-hashes, and joining the intervals that agree in a whole band of them.
 
-With all shingles in one order, the rarest first, two similar passages meet within the first few shingles of each. So
-a line that many documents hold brings together only passages that are little else, and those count as one if they
-differ only in shingles that no other document has.
+A signature is crowded when its min-hashes fall into something that many documents hold. So the further hash functions
+favour rare shingles, and skip those that no other document has. Windows that differ only in such shingles count as one
+kind. A window that could still add a word is then compared with every kind that shares one of its signatures.
 """
 
 from __future__ import annotations
@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from emberwatch.llm.batches import Columns, bounds_of, map_slices, pack, ranges, unpack
+from emberwatch.llm.compact_windows import band_signatures
 from emberwatch.llm.corpus import settle
-from emberwatch.llm.words import GOLDEN, mix
+from emberwatch.llm.words import GOLDEN, Sequences, mix
 from emberwatch.operators.joins import Lookup
 from emberwatch.workspace import release
 
@@ -28,9 +29,11 @@ if TYPE_CHECKING:
 # ``variant``, a hash of the text, tells apart rows that share an id.
 DOCUMENT = ["doc_id", "variant"]
 STRETCH = [*DOCUMENT, "start_word"]
-# A passage has ``size`` distinct shingles, of which ``n_left`` are no rarer than ``shingle``.
-KEY = ["shingle", "size", "n_left"]
-SOURCE_KEY = ["shingle", "source_size", "source_n_left"]
+KIND = ["signature", "content"]
+# A window is ``n_passages`` from ``first`` in its stretch. Over those, ``size`` is the least number of distinct
+# shingles, ``n_shared`` the most that other documents have, and ``n_wanted`` the most that a useful match could have.
+WINDOWS = """signature BIGINT, content BIGINT, doc_id BIGINT, variant INT, start_word BIGINT, first INT,
+    n_passages INT, pivot INT, size INT, n_shared INT, n_wanted INT"""
 
 # These sizes shape the plan and never change what is removed.
 STRETCH_PASSAGES = 1024
@@ -38,29 +41,64 @@ SLICE_WORDS = 2**15
 
 
 def further_matches(texts: DataFrame, among: DataFrame, known: DataFrame, search: PassageSearch) -> DataFrame:
-    """Matches of passages with those of earlier documents, leaving out only such as add no word to the ``known`` ones.
+    """Matches of passages with those of earlier documents, leaving out such as add no word to the ``known`` ones.
 
-    ``among`` names the passages of each document that take part: ``n_passages`` in a row from ``first``.
+    ``among`` names the passages of each document that take part: ``n_passages`` in a row from ``first``. Those inside
+    a known match that ``is_verbatim`` are left out, as the earlier passage that they equal stands for them.
     """
     stretches = _stretches(texts, among, known, search)
-    passages = _keyed_passages(stretches, search)
-    release(stretches)
-    asking = passages.where("exists(keys, key -> key.is_asked)").select(*STRETCH, "content")
+    windows = _split_windows(stretches, search)
+    asking = windows.where("n_wanted > 0")
+    pairs, *scratch = candidate_pairs(windows, stretches, search)
+    schema = "signature BIGINT, content BIGINT, start BIGINT, end BIGINT, source_doc_id BIGINT, similarity DOUBLE"
+    earliest = "min_by(struct(source_doc_id, similarity), struct(source_doc_id, -similarity)) AS source"
+    verified = map_slices(pairs, lambda batch: _verify(batch, search), schema, "shingles", SLICE_WORDS)
+    spans = settle(verified.groupBy(*KIND, "start", "end").agg(expr(earliest)))
+    words = (f"start_word + first + {edge} AS {edge}_word" for edge in ("start", "end"))
     matches = settle(
-        Lookup(_similar_contents(passages, search))
-        .join_to(asking, ["content"], spread_by=DOCUMENT)
+        Lookup(spans)
+        .join_to(asking, KIND, spread_by=DOCUMENT)
         .where("source.source_doc_id < doc_id")
-        .selectExpr(
-            *DOCUMENT,
-            "start_word + lead AS start_word",
-            f"start_word + {search.min_words} - trail AS end_word",
-            "source.*",
-        )
+        .selectExpr(*DOCUMENT, *words, "source.*")
     )
-    release(passages)
+    release(stretches, windows, spans, *scratch)
     return matches
 
 
+def candidate_pairs(windows: DataFrame, stretches: DataFrame, search: PassageSearch) -> tuple[DataFrame, ...]:
+    """The pairs of kinds to verify, followed by the stored tables that they are read from.
+
+    A kind asks through its latest window and answers through its earliest. Shingles are fetched only for those.
+    """
+
+    def may_match(n_common: str, sizes: str) -> str:
+        return f"{n_common} / greatest({sizes} - {n_common}, 1) >= {search.min_similarity}D"
+
+    def with_shingles(chosen: DataFrame) -> DataFrame:
+        extent = f"slice(shingles, first + 1, n_passages + {search.width - 1})"
+        return settle(chosen.join(stretches.drop("is_known"), STRETCH).withColumn("shingles", expr(extent)))
+
+    def kinds(some: DataFrame, end: str) -> DataFrame:
+        window = f"{end}(struct({', '.join(STRETCH)}, first, n_passages, pivot, size, n_shared)) AS window"
+        grouped = some.groupBy(KIND).agg(expr(window), expr("max(n_wanted) AS n_wanted"))
+        return grouped.select(*KIND, "window.*", "n_wanted")
+
+    asking = settle(kinds(windows.where("n_wanted > 0"), "max"))
+    demands = settle(asking.groupBy("signature").agg(expr("max(n_wanted) AS most"), expr("min(size) AS least")))
+    in_demand = Lookup(demands).join_to(windows, ["signature"], spread_by=STRETCH)
+    sources = with_shingles(kinds(in_demand.where(may_match("least(most, n_shared)", "least + size")), "min"))
+    probes = with_shingles(asking.join(sources, "signature", "left_semi"))
+    release(asking, demands)
+
+    theirs = (f"{name} AS source_{name}" for name in ("doc_id", "pivot", "size", "n_shared", "shingles"))
+    pairs = (
+        probes.join(sources.selectExpr("signature", *theirs).hint("merge"), "signature")
+        .where(f"source_doc_id < doc_id AND {may_match('least(n_wanted, source_n_shared)', 'size + source_size')}")
+        .selectExpr(*KIND, "source_pivot - pivot AS shift", "shingles", "source_doc_id", "source_shingles")
+    )
+    return pairs, probes, sources
+
+
 def similarities(own: np.ndarray, other: np.ndarray, search: PassageSearch) -> tuple[np.ndarray, ...]:
     """Jaccard similarity row by row, and for matches how many shingles at each end of ``own`` the other lacks."""
 
@@ -92,7 +130,7 @@ def _stretches(texts: DataFrame, among: DataFrame, known: DataFrame, search: Pas
     def cut(batch: pa.RecordBatch) -> Iterator[Columns]:
         shingles = search.shingles(batch["text"])
         word_bounds = shingles.bounds + np.arange(len(batch) + 1) * (search.shingle_words - 1)
-        starts = np.flatnonzero(_covered(batch["wanted"], shingles.bounds))
+        starts = np.flatnonzero(_covered(batch["wanted"], shingles.bounds) & ~_covered(batch["equal"], shingles.bounds))
         row = shingles.text_of(starts)
         place = starts - shingles.bounds[row]
         opens = np.flatnonzero((np.diff(starts, prepend=-2) > 1) | (place % STRETCH_PASSAGES == 0))
@@ -106,18 +144,22 @@ def _stretches(texts: DataFrame, among: DataFrame, known: DataFrame, search: Pas
             "is_known": pack(_covered(batch["known"], word_bounds)[words], bounds_of(n_more + search.min_words)),
         }
 
+    n_words = "end_word - start_word"
+    matched = known.selectExpr(
+        *DOCUMENT,
+        f"struct(start_word, {n_words} AS n_words) AS known",
+        f"IF(is_verbatim, struct(start_word, {n_words} - {search.min_words - 1} AS n_passages), NULL) AS equal",
+    )
     spans = settle(
         among.selectExpr(*DOCUMENT, "struct(first, n_passages) AS wanted")
-        .unionByName(
-            known.selectExpr(*DOCUMENT, "struct(start_word, end_word - start_word AS n_words) AS known"),
-            allowMissingColumns=True,
-        )
+        .unionByName(matched, allowMissingColumns=True)
         .groupBy(DOCUMENT)
-        .agg(expr("collect_list(wanted) AS wanted"), expr("collect_list(known) AS known"))
+        .agg(*(expr(f"collect_list({name}) AS {name}") for name in ("wanted", "known", "equal")))
         .where("size(wanted) > 0")
     )
+    involved = Lookup(spans.select(DOCUMENT)).join_to(texts, DOCUMENT, "left_semi", spread_by=DOCUMENT)
     schema = "doc_id BIGINT, variant INT, start_word BIGINT, shingles ARRAY<BIGINT>, is_known BINARY"
-    stretches = settle(map_slices(texts.join(spans.hint("merge"), DOCUMENT).dropDuplicates(DOCUMENT), cut, schema))
+    stretches = settle(map_slices(involved.join(spans.hint("merge"), DOCUMENT).dropDuplicates(DOCUMENT), cut, schema))
     release(spans)
     return stretches
 
@@ -130,8 +172,8 @@ def _covered(spans: pa.Array, bounds: np.ndarray) -> np.ndarray:
     return np.cumsum(opened - closed) > 0
 
 
-def _keyed_passages(stretches: DataFrame, search: PassageSearch) -> DataFrame:
-    """The passages of which other documents hold enough for a match, with their rarest shared shingles as ``keys``."""
+def _split_windows(stretches: DataFrame, search: PassageSearch) -> DataFrame:
+    """The ``WINDOWS`` under the further hash functions, where other documents hold enough for a match."""
     places = stretches.selectExpr(*STRETCH, "posexplode(shingles) AS (place, shingle)")
     shared = settle(
         places.groupBy("shingle")
@@ -145,92 +187,80 @@ def _keyed_passages(stretches: DataFrame, search: PassageSearch) -> DataFrame:
         .groupBy(STRETCH)
         .agg(expr("collect_list(struct(place, n, first_id < doc_id AS is_earlier)) AS counts"))
     )
-    schema = """doc_id BIGINT, variant INT, start_word BIGINT, content BIGINT, size BIGINT, shingles BINARY,
-        keys ARRAY<STRUCT<shingle BIGINT, n_left BIGINT, is_asked BOOLEAN>>"""
     counted = stretches.join(counts.hint("merge"), STRETCH)
-    passages = settle(map_slices(counted, lambda batch: _choose_keys(batch, search), schema, "is_known", SLICE_WORDS))
+    windows = settle(map_slices(counted, lambda batch: _sign(batch, search), WINDOWS, "is_known", SLICE_WORDS))
     release(shared)
-    return passages
+    return windows
 
 
-def _choose_keys(batch: pa.RecordBatch, search: PassageSearch) -> Iterator[Columns]:
-    hashes = batch["shingles"].flatten().to_numpy()
+def _sign(batch: pa.RecordBatch, search: PassageSearch) -> Iterator[Columns]:
+    hashes = batch["shingles"].flatten().to_numpy().view(np.uint64)
     bounds = bounds_of(batch["shingles"].value_lengths().to_numpy())
-    is_known, word_bounds = unpack(batch["is_known"], bool)
     place, *counted = (np.asarray(field) for field in batch["counts"].flatten().flatten())
     n_holders, is_earlier = by_place = np.zeros((2, len(hashes)), np.int64)
     by_place[:, place + np.repeat(bounds[:-1], batch["counts"].value_lengths())] = counted
 
-    # Shingles are numbered from the rarest. The lowest bit says whether an earlier document has them.
-    distinct, example, which = np.unique(hashes, return_index=True, return_inverse=True)
-    by_rarity = np.argsort(n_holders[example], kind="stable")
-    numbers = sliding_window_view((2 * np.argsort(by_rarity)[which] + is_earlier).astype(np.int32), search.width)
-    first_shared = 2 * np.count_nonzero(n_holders[example] == 0)
-
+    # The two lowest bits of a shingle's number say whether another document has it, and whether an earlier one does.
+    numbers = (4 * np.unique(hashes, return_inverse=True)[1] + 2 * (n_holders > 0) + is_earlier).astype(np.int32)
     row, start = ranges(bounds[:-1], np.diff(bounds) - search.width + 1)
-    ordered = np.sort(numbers[start])
+    ordered = np.sort(sliding_window_view(numbers, search.width)[start])
     is_new = np.diff(ordered, prepend=np.int32(-1)) > 0
-    is_shared, size = is_new & (ordered >= first_shared), is_new.sum(axis=1)
-    can_match = is_shared.sum(axis=1) / size >= search.min_similarity
-    row, start, ordered, is_shared, size = (values[can_match] for values in (row, start, ordered, is_shared, size))
-    n_left = np.cumsum(is_shared[:, ::-1], axis=1)[:, ::-1]
-    is_key = is_shared & (n_left / size[:, None] >= search.min_similarity)
-
-    # A match adds a word only if it has a common shingle at or before that word and one at or after it.
-    seen = np.pad(np.where(numbers[start] & 1, numbers[start], -1), [(0, 0), (search.shingle_words - 1,) * 2], "edge")
-    before = np.maximum.accumulate(seen, axis=1)[:, -search.min_words :]
-    after = np.maximum.accumulate(seen[:, ::-1], axis=1)[:, ::-1][:, : search.min_words]
-    known_words = sliding_window_view(is_known, search.min_words)[word_bounds[row] + start - bounds[row]]
-    last_useful = np.where(known_words, -1, np.minimum(before, after)).max(axis=1, keepdims=True)
-    is_seen = is_shared & (ordered & 1 > 0)
-    is_asked = is_seen & (ordered <= last_useful) & (is_seen.sum(axis=1) / size >= search.min_similarity)[:, None]
-
-    rarest = distinct[by_rarity[ordered[is_key] >> 1]]
-    keys = {"shingle": rarest, "n_left": n_left[is_key], "is_asked": is_asked[is_key]}
-    shared_part = sliding_window_view(np.where(n_holders > 0, hashes, 0).view(np.uint64), search.width)[start]
-    shingles = sliding_window_view(hashes.astype(np.uint32), search.width)[start]
-    yield {
-        **{name: batch[name].take(row) for name in DOCUMENT},
-        "start_word": batch["start_word"].to_numpy()[row] + start - bounds[row],
-        "content": content_hashes(shared_part) + size,
-        "size": size,
-        "shingles": pack(shingles, np.arange(len(row) + 1) * search.width),
-        "keys": pa.ListArray.from_arrays(bounds_of(is_key.sum(axis=1)), pa.record_batch(keys).to_struct_array()),
-    }
-
-
-def _similar_contents(passages: DataFrame, search: PassageSearch) -> DataFrame:
-    """The earliest ``source`` of each asking ``content``, by the ``lead`` and ``trail`` that a match trims off."""
-
-    def holders(keys: DataFrame, end: str) -> DataFrame:
-        chosen = expr(f"{end}(doc_id) AS doc_id"), expr(f"{end}_by(shingles, doc_id) AS shingles")
-        return settle(keys.groupBy("content", *KEY).agg(*chosen))
-
-    def verify(batch: pa.RecordBatch) -> Iterator[Columns]:
-        sides = (unpack(batch[name], np.uint32)[0] for name in ("shingles", "source_shingles"))
-        similarity, lead, trail = similarities(*(side.reshape(-1, search.width) for side in sides), search)
-        found = {"similarity": similarity, "lead": lead, "trail": trail}
-        found |= {name: batch[name].to_numpy() for name in ("content", "source_doc_id")}
-        yield {name: values[similarity >= search.min_similarity] for name, values in found.items()}
-
-    keys = passages.selectExpr("doc_id", "content", "size", "shingles", "inline(keys)")
-    probes = holders(keys.where("is_asked"), "max")
-    asked = Lookup(probes.select("shingle").distinct())
-    offered = holders(asked.join_to(keys, ["shingle"], "left_semi", spread_by=["doc_id"]), "min")
-    sources = offered.drop("content").toDF(*SOURCE_KEY, "source_doc_id", "source_shingles")
-
-    # Keys that leave too few shingles for a match are ruled out before their holders are paired.
-    common = "least(n_left, source_n_left)"
-    pairs = (
-        probes.join(sources.select(SOURCE_KEY).distinct(), "shingle")
-        .where(f"{common} / (size + source_size - {common}) >= {search.min_similarity}D")
-        .join(sources, SOURCE_KEY)
-        .where("source_doc_id < doc_id")
-        .select("content", "shingles", "source_doc_id", "source_shingles")
+    size, n_shared, n_seen = is_new.sum(axis=1), *((is_new & (ordered & bit > 0)).sum(axis=1) for bit in (2, 1))
+    can_match = n_shared / size >= search.min_similarity
+    is_useful = (n_seen / size >= search.min_similarity) & _could_add(batch, is_earlier, row, start, search)
+
+    shared_part = np.where(n_holders > 0, hashes, 0)
+    content = np.zeros(len(start), np.int64)
+    content[can_match] = content_hashes(sliding_window_view(shared_part, search.width)[start[can_match]])
+    content = mix((content + size).view(np.uint64)).view(np.int64)
+    tokens, frequencies = Sequences(shared_part, bounds, n_holders), np.where(n_holders > 0, n_holders, np.inf)
+    for signatures, windows in band_signatures(tokens, search.width, *search.further_bands, frequencies):
+        opens = np.searchsorted(start, windows.first)
+        columns = {
+            "signature": signatures,
+            "content": np.add.reduceat(content, opens) + windows.pivot - windows.first,
+            **{name: batch[name].to_numpy()[row[opens]] for name in STRETCH},
+            "first": windows.first - bounds[row[opens]],
+            "n_passages": windows.last - windows.first + 1,
+            "pivot": windows.pivot - windows.first,
+            "size": np.minimum.reduceat(size, opens),
+            "n_shared": np.maximum.reduceat(n_shared * can_match, opens),
+            "n_wanted": np.maximum.reduceat(n_seen * is_useful, opens),
+        }
+        yield {name: values[columns["n_shared"] > 0] for name, values in columns.items()}
+
+
+def _could_add(
+    batch: pa.RecordBatch, is_earlier: np.ndarray, row: np.ndarray, start: np.ndarray, search: PassageSearch
+) -> np.ndarray:
+    """For each passage, whether a word not yet known to repeat lies within the shingles that came before."""
+    is_known, _ = unpack(batch["is_known"], bool)
+    seen = sliding_window_view(is_earlier > 0, search.width)[start]
+    first_word = start + row * (search.shingle_words - 1)
+    n_unknown = bounds_of(~is_known)
+    end = first_word + search.min_words - seen[:, ::-1].argmax(axis=1)
+    return n_unknown[end] > n_unknown[first_word + seen.argmax(axis=1)]
+
+
+def _verify(pairs: pa.RecordBatch, search: PassageSearch) -> Iterator[Columns]:
+    """The words, counted from its window's first, that each probe has in common with its source."""
+    (own, bounds), (other, other_bounds) = (
+        (pairs[name].flatten().to_numpy().astype(np.uint32), bounds_of(pairs[name].value_lengths().to_numpy()))
+        for name in ("shingles", "source_shingles")
     )
-    schema = "content BIGINT, lead BIGINT, trail BIGINT, source_doc_id BIGINT, similarity DOUBLE"
-    earliest = "min_by(struct(source_doc_id, similarity), struct(source_doc_id, -similarity)) AS source"
-    verified = map_slices(pairs, verify, schema, "shingles")
-    similar = settle(verified.groupBy("content", "lead", "trail").agg(expr(earliest)))
-    release(probes, offered)
-    return similar
+    pair, step = ranges(np.zeros(len(pairs), np.int64), np.diff(bounds) - search.width + 1)
+    aligned = np.clip(step + pairs["shift"].to_numpy()[pair], 0, np.diff(other_bounds)[pair] - search.width)
+    similarity, lead, trail = similarities(
+        sliding_window_view(own, search.width)[bounds[pair] + step],
+        sliding_window_view(other, search.width)[other_bounds[pair] + aligned],
+        search,
+    )
+    # All matches of a pair hold its pivot, so they make one span.
+    if len(matches := np.flatnonzero(similarity >= search.min_similarity)):
+        matched, opens = np.unique(pair[matches], return_index=True)
+        yield {
+            **{name: pairs[name].take(matched) for name in [*KIND, "source_doc_id"]},
+            "start": np.minimum.reduceat((step + lead)[matches], opens),
+            "end": np.maximum.reduceat((step + search.min_words - trail)[matches], opens),
+            "similarity": np.maximum.reduceat(similarity[matches], opens),
+        }

@@ -7,10 +7,11 @@
 3. Each passage of such a window is compared with its counterparts by exact Jaccard similarity of their shingles.
    Only fixed-size tiles of the two texts are moved, so a long or much-quoted document costs no more than another.
 4. Passages that differ at all from the first counterpart are grouped again by their whole content.
-5. Where a signature has more holders than the links pair up, all their passages meet in an exact similarity join.
+5. A signature with more holders than the links pair up is split by further min-hashes, and all that agree are joined.
 
-No verbatim repeat is ever missed. A near repeat is found if it shares a signature with its source, however many others
-do: by default 98 % of the time for a lone passage right at the threshold, and more often for longer or closer ones.
+No verbatim repeat is ever missed. A near repeat is found if it shares a signature with its source: by default 98 % of
+the time for a lone passage right at the threshold, about 96 % where that signature has to be split, and more often for
+longer or closer ones.
 """
 
 from __future__ import annotations
@@ -48,16 +49,21 @@ COMPARING_SLICE_BYTES = 2**17
 
 @dataclass(frozen=True)
 class PassageSearch:
-    """Passages of ``min_words`` match if their sets of shingles have a Jaccard similarity of ``min_similarity``."""
+    """Passages of ``min_words`` match if their sets of shingles have a Jaccard similarity of ``min_similarity``.
+
+    ``further_bands`` is the number and the size of the bands that split crowded signatures.
+    """
 
     min_words: int = 50
     shingle_words: int = 5
     min_similarity: float = 0.8
     n_bands: int = 4
     band_size: int = 2
+    further_bands: tuple[int, int] = (10, 5)
 
     def __post_init__(self) -> None:
-        if min(self.shingle_words, self.width, self.n_bands, self.band_size) < 1 or not 0 < self.min_similarity <= 1:
+        sizes = self.shingle_words, self.width, self.n_bands, self.band_size, *self.further_bands
+        if min(sizes) < 1 or not 0 < self.min_similarity <= 1:
             raise ValueError(f"A passage needs a shingle, a hash function and a similarity above 0, up to 1: {self}")
 
     @property
@@ -82,7 +88,8 @@ def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
     have, merged where they touch, and reported if they still have ``min_words``.
 
     The first holder of a passage keeps it. Null and short texts are unchanged. Rows without an id neither lose nor
-    supply passages, and rows that share an id do not count as repeating each other.
+    supply passages, and rows that share an id do not count as repeating each other. Texts of any length are searched
+    whole, and an empty table gives an empty one.
     """
     return _with_passages(docs, expr(DOC_ID), search).selectExpr(
         "row AS doc_id",
@@ -105,10 +112,11 @@ def _with_passages(docs: DataFrame, carried: Column, search: PassageSearch) -> D
     texts = rows.where("doc_id <= coalesce(original, doc_id)").select(*DOCUMENT, "text")
     candidates, partly_linked = _candidates(texts, search)
     compared = _compare(candidates, texts, search)
-    linked = settle(_united(_matches(compared)))
+    linked = _matches(compared)
     release(candidates, compared)
-    matches = linked.unionByName(further_matches(texts, partly_linked, linked, search))
-    passages = Lookup(settle(_merged(matches, search.min_words)))
+    further = further_matches(texts, partly_linked, linked.selectExpr("*", "similarity = 1 AS is_verbatim"), search)
+    passages = Lookup(settle(_merged(linked.unionByName(further), search.min_words)))
+    release(partly_linked, linked, further)
 
     whole = "struct(0L AS start_word, n_words AS end_word, original AS source_doc_id, 1D AS similarity)"
     of_copy = let("n_words", f"bigint(size({WORDS}))", f"IF(n_words >= {search.min_words}, array({whole}), NULL)")
@@ -239,7 +247,13 @@ def _verify(pairs: pa.RecordBatch, search: PassageSearch) -> Iterator[Columns]:
         words = {"start_word": starts - own_base[row], "end_word": ends - own_base[row] + search.shingle_words - 1}
         return {**{name: pairs[name].take(row) for name in [*DOCUMENT, "source_doc_id"]}, **words, **columns}
 
-    is_match = similarity >= search.min_similarity
+    # Equal passages are united only where they follow each other, so every passage of such a run has an equal.
+    if len(equal := np.unique(here[similarity == 1])):
+        opens = np.flatnonzero((np.diff(equal, prepend=-2) > 1) | np.isin(equal, own_bounds))
+        ends = np.maximum.reduceat(equal, opens) + search.width
+        yield rows(equal[opens], ends, similarity=np.ones(len(opens)), content=pa.nulls(len(opens)))
+
+    is_match = (similarity >= search.min_similarity) & (similarity < 1)
     if is_match.any():
         matches = np.flatnonzero(is_match)[np.argsort((here + lead)[is_match])]
         starts, ends = (here + lead)[matches], np.maximum.accumulate((here + search.width - trail)[matches])
@@ -260,8 +274,11 @@ def _matches(compared: DataFrame) -> DataFrame:
     """
     failed = compared.where("content IS NOT NULL").drop("source_doc_id")
     holders = failed.groupBy("content").agg(expr("min(doc_id) AS source_doc_id"), expr("max(doc_id) AS last_id"))
-    verbatim = failed.join(stage(holders.where("source_doc_id < last_id").drop("last_id")), "content")
-    return compared.where("content IS NULL").unionByName(verbatim).where("source_doc_id < doc_id")
+    firsts = Lookup(settle(holders.where("source_doc_id < last_id").drop("last_id")))
+    both = compared.where("content IS NULL").unionByName(firsts.join_to(failed, ["content"], spread_by=DOCUMENT))
+    matches = settle(both.where("source_doc_id < doc_id").drop("content"))
+    release(firsts.table)
+    return matches
 
 
 def _united(matches: DataFrame) -> DataFrame:

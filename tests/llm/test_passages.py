@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter, defaultdict
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from emberwatch.llm import passage_join
 from emberwatch.llm.compact_windows import CartesianForest
 from emberwatch.llm.corpus import read_texts
-from emberwatch.llm.passage_join import further_matches
 from emberwatch.llm.passages import PassageSearch, find_repeated_passages, remove_repeated_passages
 from tests.llm.support import assert_columns_kept, bag, documents, made_up_words, odd_rows
 from tests.support import values
@@ -137,20 +139,48 @@ def test_near_copies_are_found_around_a_line_that_a_third_of_the_documents_hold(
     assert values(spans, "doc_id") == copies and spans.where("start_word < 9 OR end_word > 64").isEmpty()
 
 
-def test_the_exact_join_adds_the_same_words_as_comparing_all_pairs(spark):
-    random, search = Random(17), PassageSearch(min_words=12, shingle_words=2, min_similarity=0.6)
-    rows = [(n, " ".join(random.choices([*"abcde", f"own{n}"], k=40))) for n in range(30)]
-    passages = [(n, k, list(zip(own, own[1:]))) for n, text in rows for k, own in enumerate(windows_of(text, 12))]
-    known_words, expected = {(n, word) for n, _ in rows for word in range(10, 24)}, set()
-    for n, start, own in passages:
-        for other in (set(other) for m, _, other in passages if m < n):
-            if len(other.intersection(own)) / len(other.union(own)) >= 0.6:
-                common = [start + place for place, shingle in enumerate(own) if shingle in other]
-                expected |= {(n, word) for word in range(common[0], common[-1] + 2)}
-
-    texts = documents(spark, rows).selectExpr("doc_id", "0 AS variant", "text")
-    among = texts.selectExpr("*", "0L AS first", "29L AS n_passages")
-    known = texts.selectExpr("*", "10L AS start_word", "24L AS end_word")
-    spans = further_matches(texts, among, known, search).collect()
-    found = {(span.doc_id, word) for span in spans for word in range(span.start_word, span.end_word)}
-    assert found and found <= expected and found - known_words == expected - known_words
+def similar_words(rows: list[tuple]) -> set[tuple[int, int]]:
+    """What comparing each passage with every one of an earlier document removes."""
+    holders, earlier, removed = defaultdict(list), [], set()
+    for doc_id, text in sorted(rows):
+        shingles, marks = windows_of(text, 5), bytearray(len(text.split()))
+        passages = [shingles[start : start + 46] for start in range(len(shingles) - 45)]
+        for start, own in enumerate(passages):
+            distinct = set(own)
+            for other, common in Counter(n for shingle in distinct for n in holders[shingle]).items():
+                if common / (len(distinct) + len(earlier[other]) - common) >= 0.8:
+                    first, *_, last = (start + place for place, shingle in enumerate(own) if shingle in earlier[other])
+                    marks[first : last + 5] = b"x" * (last + 5 - first)
+        removed |= {(doc_id, word) for run in re.finditer(b"x{50,}", marks) for word in range(*run.span())}
+        for own in map(set, passages):
+            for shingle in own:
+                holders[shingle].append(len(earlier))
+            earlier.append(own)
+    return removed
+
+
+def test_nine_in_ten_near_repeats_are_found_where_signatures_are_crowded(spark):
+    # Made-up passages with one word deliberately changed: around a frequent line, and in tables of three digits.
+    random, texts = Random(17), []
+    line = made_up_words(random, 38)
+    for n in range(120):
+        own = made_up_words(random, 14)
+        source = random.choices("012", k=60) if n % 2 else [*own[: n % 14], *line, *own[n % 14 :]]
+        texts += [source, [*source[:25], f"edited{n}", *source[26:]], line if n % 2 else random.choices("012", k=60)]
+    random.shuffle(texts)
+    rows = [(n, " ".join([f"a{n}", *words, *(f"z{n}x{k}" for k in range(11))])) for n, words in enumerate(texts)]
+    found, expected = removed_words(documents(spark, rows)), similar_words(rows)
+    assert len(expected) > 5000 and found <= expected and len(found) >= 0.9 * len(expected)
+
+
+def test_tables_of_digits_give_few_pairs_to_verify(spark, monkeypatch):
+    random, n_pairs, candidate_pairs = Random(18), [], passage_join.candidate_pairs
+
+    def counted(*arguments):
+        found = candidate_pairs(*arguments)
+        n_pairs.append(found[0].count())
+        return found
+
+    monkeypatch.setattr(passage_join, "candidate_pairs", counted)
+    rows = [(n, " ".join(random.choices("0123", k=100))) for n in range(1600)]
+    assert not removed_words(documents(spark, rows)) and n_pairs[0] < len(rows)
