@@ -155,7 +155,8 @@ def _aligned_segments(turns: DataFrame, costs: EditCosts) -> DataFrame:
     lasts = placed.groupBy("chat").agg(expr(f"max(_place) DIV {SEGMENT_TURNS} AS segment"), expr("true AS is_last"))
     segments = _with_pattern(grouped.join(lasts, ["chat", "segment"], "left"), "rows[place]._place > rows[place].first")
     align = _aligner(lambda pattern, is_last: segment_alignments(pattern, costs, bool(is_last)))
-    aligned = settle(segments.select("chat", "segment", "turns", "faults", align("pattern", "is_last").alias("options")))
+    options = align("pattern", "is_last").alias("options")
+    aligned = settle(segments.select("chat", "segment", "turns", "faults", options))
     release(repeated)
     return aligned
 

@@ -174,11 +174,12 @@ class AnchorBlock:
                     hits, n_unsorted = [self._leaders(hits, lows)], 0
         window, vec_id, score = self._leaders(hits, lows)
         anchor_id = np.repeat(self.ids, self.n_windows)[window]
-        return pa.record_batch({"anchor_id": anchor_id, "set_by": self.set_by[window], "vec_id": vec_id, "score": score})
+        return pa.record_batch([anchor_id, self.set_by[window], vec_id, score], [*WINDOW, "vec_id", "score"])
 
     def _hits_in(self, batch: pa.RecordBatch, lows: np.ndarray) -> Iterator[np.ndarray]:
         """The window, id and score of each row in each window that it falls into."""
-        own, labels = (pc.index_in(names, self.labels).fill_null(-1).to_numpy() for names in (self.labels, batch["label"]))
+        own = pc.index_in(self.labels, self.labels).to_numpy()
+        labels = pc.index_in(batch["label"], self.labels).fill_null(-1).to_numpy()
         ids = batch["vec_id"].to_numpy()
         for first in range(0, len(batch), ROWS_AT_ONCE):
             rows = as_matrix(batch["vector"][first : first + ROWS_AT_ONCE], self.width)

@@ -44,7 +44,7 @@ def pack_batches(
     A document longer than ``max_length`` is cut into several sequences, never truncated. Columns: ``doc_id``;
     ``piece``, from 0; ``token_start`` and ``n_tokens``, its place in the document; ``bucket_length``; ``padding``;
     ``batch_id``, from 0 without gaps; and ``slot`` in the batch. A padded batch has at most ``token_budget`` tokens,
-    and only the last of a bucket is short.
+    and only the last of a bucket is short. An empty table gives an empty one.
 
     Sequences of a bucket are shuffled by ``seed``, the same way in any layout of the table. Rows with null or repeated
     ids are packed like any other. A document whose length is null, zero or negative gets one row and no batch.

@@ -64,7 +64,7 @@ def judge_quality(docs: DataFrame, log_ratios: list[int], rules: QualityRules =
     Columns: ``doc_id``; ``n_words``; ``word_chars``; ``n_symbols``; ``n_dup_lines``, lines with a word that equal an
     earlier line; ``n_repeat_words``, words inside a five-word window that occurs more than once; ``base_failed``,
     too short or too repetitive; ``kept``; and ``log_ratio``, in nats per n-gram, zero for a text without any.
-    A ratio equal to the threshold passes.
+    A ratio equal to the threshold passes. Texts of any length are judged whole, and no rows give no rows.
     """
     return _judged(docs, expr("doc_id"), log_ratios, rules)
 

@@ -30,7 +30,8 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, chunk_bytes: int = 8192)
     """``doc_id``, ``n_bytes`` in UTF-8 and ``n_tokens`` for every row, also where ids are null or repeated.
 
     ``tokenizer_json`` is the content of a tokenizer file. Nothing is added or truncated, and a special string in a text
-    is one token. A null text counts as empty. ``chunk_bytes`` never changes a count.
+    is one token. A null text counts as empty. ``chunk_bytes`` never changes a count, however long the text. An empty
+    table gives an empty one.
     """
     splitter, transducer = compile_tokenizer(tokenizer_json)
     compiled = share(docs.sparkSession, (splitter, LockstepRunner(transducer)))

@@ -141,7 +141,7 @@ def classify_quality(docs: DataFrame, scorer: LogisticRegressionModel | None, th
     """``doc_id``, ``quality_score`` from 0 to 1 and ``kept``, which a score equal to the threshold earns.
 
     Every row gets a result, also where ids are null or repeated. Null and blank texts score 0. Without a scorer
-    all others score 1.
+    all others score 1. Texts of any length are scored whole, and an empty table gives an empty one.
     """
     texts = docs.selectExpr("doc_id", TEXT)
     if scorer is None:

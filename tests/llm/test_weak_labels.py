@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+from collections.abc import Callable
+from functools import cache
+from itertools import pairwise
+from math import exp, hypot
 from random import Random
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import HashingTF
 
 from emberwatch.llm.corpus import read_table, read_texts
 from emberwatch.llm.weak_labels import (
+    FUNCTION_WORDS,
     Labeller,
     classify_quality,
     estimate_accuracies,
@@ -55,3 +63,58 @@ def test_own_labellers_can_be_given_and_silence_leaves_the_prior(spark):
     assert labels[0][1] < labels[1][1] == pytest.approx(model.good_share) and labels[1][1] < labels[2][1]
     with pytest.raises(ValueError, match="labellers"):
         fit_label_model(docs, {})
+
+
+def votes_by_hand(text: str) -> list[int]:
+    words = text.split()
+    n = max(len(words), 1)
+
+    def share(test: Callable[[str], object]) -> float:
+        return sum(bool(test(word)) for word in words) / n
+
+    symbols = len(re.findall(r"[#*$%&|<>{}=~^]+|[!?]{2,}", text)) / n
+    plain, small = share(re.compile(r"[A-Za-z]+[.#]?").fullmatch), share(FUNCTION_WORDS.__contains__)
+    ends, doubled = share(lambda word: word[-1] in ".?"), sum(a == b for a, b in pairwise(words)) / n
+    pairs = len(set(pairwise([*words, None]))) / n
+    junk_and_good = [
+        (symbols > 0.4, False),
+        (share(re.compile("[A-Z]{2}").match) > 0.4, False),
+        (doubled > 0.3 and n >= 10, False),
+        (len(set(words)) / n * n**0.5 < 2 and n >= 20, False),
+        (not 3 <= len("".join(words)) / n <= 9 and n >= 20, False),
+        (plain < 0.6 and n >= 20, False),
+        (pairs < 0.5, pairs > 0.8 and plain > 0.9),
+        (small < 0.04 and n >= 40, small > 0.12 and pairs > 0.6),
+        (not 0.01 <= ends <= 0.4 and n >= 60, 0.03 <= ends <= 0.35 and symbols < 0.05 and doubled < 0.1),
+    ]
+    return [-1 if junk else int(good) for junk, good in junk_and_good]
+
+
+def test_votes_posteriors_and_scores_equal_plain_arithmetic_and_a_tie_is_kept(spark):
+    # Made-up prose, two thirds of it deliberately spoilt.
+    random = Random(3)
+    spoilers = [str, str, str.upper, lambda text: text.replace(" ", " ## "), lambda text: text[:9] * 30, lambda _: ""]
+    texts = [spoilers[n % 6](prose(random, random.randrange(5, 90))) for n in range(120)]
+    docs, votes = documents(spark, enumerate(texts)), np.array([votes_by_hand(text) for text in texts])
+    model = fit_label_model(docs)
+
+    def likelihood(truth: int) -> np.ndarray:
+        return np.where(votes == 0, 1, np.where(votes == truth, model.accuracies, 1 - model.accuracies)).prod(axis=1)
+
+    good, junk = model.good_share * likelihood(1), (1 - model.good_share) * likelihood(-1)
+    posteriors = good / (good + junk)
+    right = posteriors @ (votes == 1) + (1 - posteriors) @ (votes == -1)
+    assert model.accuracies == pytest.approx(np.maximum((right + 3) / ((votes != 0).sum(axis=0) + 4), 0.5))
+    labelled = {row.text: row for row in with_weak_labels(docs, model).collect()}
+    assert [labelled[text].votes for text in texts] == votes.tolist()
+    assert [labelled[text].weak_label for text in texts] == pytest.approx(posteriors)
+
+    scorer = train_scorer(docs, model)
+    place_of, weights = cache(HashingTF(numFeatures=scorer.numFeatures).indexOf), scorer.coefficients.toArray()
+    scores = dict(values(classify_quality(docs, scorer), "doc_id", "quality_score"))
+    for n, text in enumerate(texts[:5]):
+        tokens = re.findall(r"\w+|[^\s\w]+", text)
+        counts = Counter(place_of("the same again" if a == b else b) for a, b in pairwise([None, *tokens]))
+        margin = sum(weights[place] * count for place, count in counts.items()) / hypot(*counts.values())
+        assert scores[n] == pytest.approx(1 / (1 + exp(-margin - scorer.intercept)), abs=1e-6)
+    assert values(classify_quality(docs.where("doc_id = 0"), scorer, threshold=scores[0]), "kept") == [True]
