@@ -36,6 +36,7 @@ SIGNATURES_PER_SCREEN = 32
 # up by this much, into unassigned planes where nothing has a case and ranges keep their order.
 CASELESS_SHIFT = 0x40000
 BEYOND_ASCII = f"[\x80-{chr(CASELESS_SHIFT - 1)}]"
+ESCAPE = r"\\[xpP]\{[^}]*\}|\\[pP]?."
 
 # How long the backtracking matcher may take over one line and pattern.
 SECONDS_PER_ATTEMPT = 2.0
@@ -121,16 +122,26 @@ def _match_by_backtracking(lines: DataFrame, signatures: Sequence[tuple[int, str
 
 
 def _compiled(pattern: str) -> regex.Pattern:
-    """Only ASCII letters lose their case, while a class that names a Unicode property covers all of Unicode."""
+    """Only ASCII letters lose their case. That mode knows no Unicode properties, so they are spelled out as ranges."""
+
+    def members(escape: re.Match) -> str:
+        if escape[0].startswith(r"\x{"):
+            return rf"\U{int(escape[0][3:-1], 16):08x}"
+        return _ranges_of(escape[0]) if escape[0][1] in "pP" else escape[0]
 
     def respelled(found: re.Match) -> str:
-        text = re.sub(r"\\x\{([0-9a-fA-F]+)\}", lambda code: rf"\U{int(code[1], 16):08x}", found[0])
-        return f"(?u:{text})" if re.search(r"\\[pP]", text) else text
+        text = re.sub(ESCAPE, members, found[0])
+        return f"[{text}]" if found[0][:2] in (r"\p", r"\P") else text
 
-    escapes_and_classes = r"\\[xpP]\{[^}]*\}|\\[pP]?.|\[\^?\]?(?:\\.|[^]\\])*\]"
+    escapes_and_classes = rf"{ESCAPE}|\[\^?\]?(?:\\.|[^]\\])*\]"
     return regex.compile(re.sub(escapes_and_classes, respelled, pattern), regex.IGNORECASE | regex.ASCII)
 
 
+def _ranges_of(unicode_property: str) -> str:
+    runs = regex.finditer(f"{unicode_property}+", "".join(map(chr, range(sys.maxunicode + 1))))
+    return "".join(rf"\U{run.start():08x}-\U{run.end() - 1:08x}" for run in runs)
+
+
 def _shift_lines(lines: pa.Array) -> pa.Array:
     is_beyond = pc.invert(pc.string_is_ascii(lines)).fill_null(False)
     texts = (line.decode(errors="replace") for line in lines.filter(is_beyond).cast(pa.large_binary()).to_pylist())

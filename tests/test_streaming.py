@@ -111,9 +111,10 @@ def test_a_batch_reads_and_rewrites_only_its_own_day_even_for_a_very_late_row(sp
     monkeypatch.setattr(store, "read_folders", read_and_count)
     reader = spark.readStream.schema(SCHEMAS["security_events"]).option("maxFilesPerTrigger", 1)
     job = start_port_scans(reader.parquet(f"{feed.data_dir}/security_events.parquet"), feed.output, threshold=0)
-    assert values(job.finish(), "window_start", "unique_ports") == [(at(0), 6), (at(days=1), 5)]
-    assert job.query.lastProgress.batchId > 10 and not job.query.lastProgress.stateOperators
+    job.query.awaitTermination()
     assert max(folders_read) == 1 and len(list(tmp_path.glob("out/totals/_versions/*/day=*"))) == 11
+    assert values(job.results(), "window_start", "unique_ports") == [(at(0), 6), (at(days=1), 5)]
+    assert job.query.lastProgress.batchId > 10 and not job.query.lastProgress.stateOperators
 
 
 def test_lines_that_land_later_with_the_last_arrival_time_count_exactly_once(spark, tmp_path):
