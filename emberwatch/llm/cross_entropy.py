@@ -7,7 +7,8 @@ the background on all. With interpolated absolute discounting, the log probabili
 
 where the gain is zero unless the bigram's count exceeds the discount. The table of gains grows with the corpus and
 stays distributed. Only its frequent bigrams are broadcast, so the keys that would skew a join never enter one.
-The same holds for the vocabulary: frequent words are broadcast and rare ones joined.
+The same holds for the vocabulary: frequent words are broadcast and rare ones joined. A Bloom filter of the rare ones
+lets each task settle nearly all unknown words itself.
 """
 
 from __future__ import annotations
@@ -23,9 +24,11 @@ from pyspark.sql.functions import broadcast, expr
 
 from emberwatch.llm.batches import Columns, bounds_of, map_slices, ranges, share
 from emberwatch.llm.corpus import DOC_ID, TEXT, mark_trusted, settle
+from emberwatch.llm.hash_filter import HashFilter
 from emberwatch.llm.words import PUNCTUATION_APART, hash_words
+from emberwatch.operators.bloom import BloomFilter
 from emberwatch.operators.joins import Lookup
-from emberwatch.workspace import stage
+from emberwatch.workspace import release, stage
 
 MODELS = ("target", "background")
 # Word numbers: the mark that opens and closes a document, any unknown word, then the frequent words.
@@ -35,14 +38,18 @@ SIGN_BIT = -(2**63)
 HAS_RARE_WORD = "least(context, word) < 0"
 # Log probabilities are whole numbers of these, so that no sum depends on the order of its terms.
 UNITS_PER_BIT = 10_000
+
+# These sizes shape the plan and never change a score.
 COUNTING_SLICE_BYTES = 4 * 2**20
+MAX_FILTER_BYTES = 32 * 2**20
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The hashes of the frequent words. A bigram without a rare word is numbered ``context * size + word``."""
+    """The frequent words, and a filter for the rare. A bigram of frequent ones is ``context * size + word``."""
 
     hashes: pd.Index
+    rare: HashFilter
 
     @property
     def size(self) -> int:
@@ -56,8 +63,10 @@ class Vocabulary:
         """The contexts and words of the texts end to end, and how many each has: one per token and one for its end."""
         words = hash_words(texts, PUNCTUATION_APART)
         hashes = words.hashes.view(np.int64)
-        known = self.hashes.get_indexer(hashes)
-        numbers = np.insert(np.where(known < 0, hashes | SIGN_BIT, known + FIRST_WORD), words.bounds, BOUNDARY)
+        numbers = self.hashes.get_indexer(hashes) + FIRST_WORD
+        others = hashes[numbers < FIRST_WORD] | SIGN_BIT
+        numbers[numbers < FIRST_WORD] = np.where(self.rare.may_hold(others), others, UNKNOWN)
+        numbers = np.insert(numbers, words.bounds, BOUNDARY)
         return numbers[:-1], numbers[1:], np.diff(words.bounds) + 1
 
     def numbered(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -78,8 +87,10 @@ class SharedPart:
 
 @dataclass(frozen=True)
 class LanguageModels:
+    """The tables of gains also hold, under its own hash, what each rare word adds beyond the unknown word."""
+
     shared: SharedPart
-    rare_words: Lookup
+    rare_words: DataFrame
     frequent_gains: DataFrame
     rare_gains: DataFrame
 
@@ -105,24 +116,30 @@ def train_language_models(
         raise ValueError("The discount and both shares must be above 0.")
     texts = mark_trusted(docs, trusted)
     vocabulary, rare_words = _vocabulary(texts.where("is_trusted").select("text"), broadcast_word_share)
-    counts = _bigram_counts(texts, vocabulary, rare_words)
+    raw_counts = _bigram_counts(texts, vocabulary)
+    resolved, has_unknown = _resolved(raw_counts, rare_words), f"{UNKNOWN} IN (context, word)"
+    corrected = _summed(resolved.where(has_unknown))
+    counts = resolved.where(f"NOT {has_unknown}").union(corrected)
 
     # Every word is a context as often as it is predicted, so one set of totals serves for both.
     contexts = _context_totals(counts, discount)
     n_tokens = np.array(contexts.selectExpr(*(f"coalesce(sum({model}), 0)" for model in MODELS)).first())
-    smoothed = n_tokens + vocabulary.size + rare_words.table.count()
+    smoothed = n_tokens + vocabulary.size + rare_words.count()
     totals, reserved = _frequent_totals(contexts, vocabulary.size)
     unigram = (totals + 1) / smoothed[:, None]
     back_off = np.where(totals > 0, reserved / np.maximum(totals, 1), 1)
     rare = contexts.where("context < 0").selectExpr(
         "context AS rare_word",
+        "background AS n",
         *(f"{model}_reserved" for model in MODELS),
         *(f"{model}_reserved / {model} AS {model}_back_off" for model in MODELS),
         *(f"({model} + 1) / {total}D AS {model}_unigram" for model, total in zip(MODELS, smoothed)),
     )
 
     repeated = counts.where(f"background > {discount}").selectExpr("*", vocabulary.bigram_sql)
-    gains = _gains(repeated, rare, reserved, unigram, discount)
+    as_unknown = (_log_units(back_off) + _log_units(unigram))[:, UNKNOWN]
+    gains = settle(_gains(repeated, rare, reserved, unigram, discount).union(_rare_word_terms(rare, as_unknown)))
+    release(raw_counts, corrected, contexts)
     is_frequent = f"n >= {broadcast_share * n_tokens[1]}D"
     frequent = gains.where(f"{is_frequent} AND bigram >= 0").toArrow()
     frequent_gains = np.stack([frequent[model].to_numpy() for model in MODELS])
@@ -130,15 +147,15 @@ def train_language_models(
         vocabulary, _log_units(back_off), _log_units(unigram), pd.Index(frequent["bigram"].to_numpy()), frequent_gains
     )
     by_frequency = (gains.where(condition).drop("n") for condition in (is_frequent, f"NOT {is_frequent}"))
-    return LanguageModels(shared, _rare_word_terms(rare, shared), *by_frequency)
+    return LanguageModels(shared, rare_words, *by_frequency)
 
 
 def score_documents(docs: DataFrame, models: LanguageModels) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``target_entropy``, ``background_entropy`` and ``entropy_difference``.
 
     Entropies are bits per token, a document's end counting as one token. The lower the difference, the more a
-    document is like the target. A null text counts as empty and has only its end. Rows with the same id, or with
-    none, are scored together as one document.
+    document is like the target. A null text counts as empty and has only its end, and a long one is scored whole.
+    Rows with the same id, or with none, are scored together as one document. An empty table gives an empty one.
     """
     shared = share(docs.sparkSession, models.shared)
 
@@ -173,57 +190,60 @@ def score_documents(docs: DataFrame, models: LanguageModels) -> DataFrame:
     texts = docs.selectExpr(DOC_ID, TEXT)
     schema = "doc_id BIGINT, n_tokens BIGINT, target BIGINT, background BIGINT, context BIGINT, word BIGINT"
     scanned = settle(map_slices(texts, local_terms, schema))
-    looked_up = _looked_up(scanned.where("word IS NOT NULL").select("doc_id", "context", "word"), models)
-    local = scanned.where("word IS NULL").unionByName(looked_up, allowMissingColumns=True)
+    keys = (
+        _resolved(scanned.where("word IS NOT NULL").select("doc_id", "context", "word"), models.rare_words)
+        .selectExpr("doc_id", "word", models.shared.vocabulary.bigram_sql)
+        .selectExpr("doc_id", "stack(2, bigram, IF(word < 0, word, NULL)) AS bigram")
+        .where("bigram IS NOT NULL")
+    )
+    # Fewer than 2 / broadcast_share keys can be that frequent.
+    frequent = broadcast(models.frequent_gains)
     rare = map_slices(texts, rare_bigrams, "doc_id BIGINT, bigram BIGINT")
-    rare = rare.union(looked_up.where("bigram IS NOT NULL").select(rare.columns))
-    joined = rare.join(models.rare_gains, "bigram")
+    rare = rare.unionByName(keys.join(frequent, "bigram", "left_anti"))
+    with_gains = BloomFilter(models.rare_gains.select("bigram"))
+    likely = with_gains.mark(rare, "is_likely").where("is_likely").drop("is_likely")
+    gains = likely.join(models.rare_gains, "bigram").unionByName(keys.join(frequent, "bigram"))
+
     entropies = (expr(f"-sum({model}) / {UNITS_PER_BIT} / sum(n_tokens) AS {model}_entropy") for model in MODELS)
-    return (
-        local.unionByName(joined.drop("bigram"), allowMissingColumns=True)
+    scores = settle(
+        scanned.where("word IS NULL")
+        .unionByName(gains, allowMissingColumns=True)
         .groupBy("doc_id")
         .agg(expr("sum(n_tokens) AS n_tokens"), *entropies)
         .withColumn("entropy_difference", expr("target_entropy - background_entropy"))
     )
+    release(scanned, with_gains.table)
+    return scores
 
 
-def _looked_up(bigrams: DataFrame, models: LanguageModels) -> DataFrame:
-    """What rare words and frequent gains add to each of ``bigrams``. ``bigram`` is null once its gain is counted."""
-    gains = broadcast(models.frequent_gains.withColumnsRenamed({model: f"{model}_gain" for model in MODELS}))
-    return settle(
-        _resolved(bigrams, models.rare_words)
-        .selectExpr("*", models.shared.vocabulary.bigram_sql)
-        .join(gains, "bigram", "left")
-        .selectExpr(
-            "doc_id",
-            "IF(target_gain IS NULL, bigram, NULL) AS bigram",
-            *(f"coalesce({model}_term, 0) + coalesce({model}_gain, 0) AS {model}" for model in MODELS),
-        )
-    )
-
-
-def _resolved(bigrams: DataFrame, rare_words: Lookup) -> DataFrame:
-    """Make unknown the words that are neither frequent nor in ``rare_words``, and add its columns for ``word``."""
-    columns = bigrams.columns
+def _resolved(bigrams: DataFrame, rare_words: DataFrame) -> DataFrame:
+    """Make unknown the few words that slipped through the filter. Every context is also some bigram's word."""
+    passed = bigrams.where("word < 0").selectExpr("word AS rare_word").distinct()
+    strangers = Lookup(settle(passed.join(rare_words, "rare_word", "left_anti").selectExpr("*", "true AS is_stranger")))
     for side in ("context", "word"):
-        asking = bigrams.selectExpr(*columns, f"{side} AS rare_word")
-        joined = rare_words.join_to(asking, ["rare_word"], "left", spread_by=columns)
-        bigrams = joined.withColumn(side, expr(f"IF({side} >= 0 OR is_known, {side}, {UNKNOWN})"))
+        marked = _joined_if_rare(bigrams, side, strangers)
+        bigrams = marked.withColumn(side, expr(f"IF(is_stranger, {UNKNOWN}, {side})")).drop("is_stranger")
     return bigrams
 
 
-def _rare_word_terms(rare: DataFrame, shared: SharedPart) -> Lookup:
+def _joined_if_rare(bigrams: DataFrame, side: str, words: Lookup) -> DataFrame:
+    """Add the columns of ``words`` for one side. A frequent word asks under a scattered key that matches nothing."""
+    scattered = f"shiftrightunsigned(xxhash64({', '.join(bigrams.columns)}), 1)"
+    asking = bigrams.selectExpr("*", f"IF({side} < 0, {side}, {scattered}) AS rare_word")
+    return words.join_to(asking, ["rare_word"], "left", spread_by=bigrams.columns).drop("rare_word")
+
+
+def _rare_word_terms(rare: DataFrame, as_unknown: np.ndarray) -> DataFrame:
     """What a rare word, predicted once and a context once, adds to a log probability beyond the unknown word."""
-    as_unknown = (shared.log_back_off + shared.log_unigram)[:, UNKNOWN]
     units = f"bigint(rint({UNITS_PER_BIT} * log2({{}}_{{}})))".format
     terms = (
-        f"{units(model, 'back_off')} + {units(model, 'unigram')} - ({counted}) AS {model}_term"
+        f"{units(model, 'back_off')} + {units(model, 'unigram')} - ({counted}) AS {model}"
         for model, counted in zip(MODELS, as_unknown)
     )
-    return Lookup(rare.selectExpr("rare_word", "true AS is_known", *terms))
+    return rare.selectExpr("rare_word AS bigram", "n", *terms)
 
 
-def _vocabulary(texts: DataFrame, frequent_share: float) -> tuple[Vocabulary, Lookup]:
+def _vocabulary(texts: DataFrame, frequent_share: float) -> tuple[Vocabulary, DataFrame]:
     """The words seen at least twice: the frequent ones, and a table of the rare ones."""
 
     def count_words(batch: pa.RecordBatch) -> Iterator[Columns]:
@@ -235,11 +255,13 @@ def _vocabulary(texts: DataFrame, frequent_share: float) -> tuple[Vocabulary, Lo
     total = counts.selectExpr("coalesce(sum(n), 0)").first()[0]
     known, is_frequent = counts.where("n >= 2"), f"n >= {frequent_share * total}D"
     words = known.where(is_frequent).select("word").toArrow()
-    rare = known.where(f"NOT {is_frequent}").selectExpr(f"word | {SIGN_BIT}L AS rare_word", "true AS is_known")
-    return Vocabulary(pd.Index(np.sort(words["word"].to_numpy()))), Lookup(rare)
+    rare = stage(known.where(f"NOT {is_frequent}").selectExpr(f"word | {SIGN_BIT}L AS rare_word"))
+    release(counts)
+    frequent = pd.Index(np.sort(words["word"].to_numpy()))
+    return Vocabulary(frequent, HashFilter.of(rare, "rare_word", MAX_FILTER_BYTES)), rare
 
 
-def _bigram_counts(texts: DataFrame, vocabulary: Vocabulary, rare_words: Lookup) -> DataFrame:
+def _bigram_counts(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     shared = share(texts.sparkSession, vocabulary)
 
     def count_bigrams(batch: pa.RecordBatch) -> Iterator[Columns]:
@@ -258,12 +280,12 @@ def _bigram_counts(texts: DataFrame, vocabulary: Vocabulary, rare_words: Lookup)
             "background": np.diff(firsts, append=len(sightings)),
         }
 
-    def summed(counts: DataFrame) -> DataFrame:
-        return settle(counts.groupBy("context", "word").agg(*(expr(f"sum({model}) AS {model}") for model in MODELS)))
-
     schema = "context BIGINT, word BIGINT, target BIGINT, background BIGINT"
-    counts = summed(map_slices(texts, count_bigrams, schema, slice_bytes=COUNTING_SLICE_BYTES))
-    return counts.where(f"NOT {HAS_RARE_WORD}").union(summed(_resolved(counts.where(HAS_RARE_WORD), rare_words)))
+    return _summed(map_slices(texts, count_bigrams, schema, slice_bytes=COUNTING_SLICE_BYTES))
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return settle(counts.groupBy("context", "word").agg(*(expr(f"sum({model}) AS {model}") for model in MODELS)))
 
 
 def _context_totals(counts: DataFrame, discount: float) -> DataFrame:
@@ -299,10 +321,10 @@ def _gains(counts: DataFrame, rare: DataFrame, reserved: np.ndarray, unigram: np
 
     with_rare = counts.where(HAS_RARE_WORD)
     for side, measure in measures.items():
-        table = Lookup(rare.selectExpr(f"rare_word AS {side}", *(f"{model}_{measure}" for model in MODELS)))
-        with_rare = table.join_to(with_rare, [side], "left", spread_by=["bigram"])
+        table = Lookup(rare.select("rare_word", *(f"{model}_{measure}" for model in MODELS)))
+        with_rare = _joined_if_rare(with_rare, side, table)
     counts = counts.where(f"NOT {HAS_RARE_WORD}").unionByName(with_rare, allowMissingColumns=True)
-    return stage(counts.mapInArrow(compute, "bigram BIGINT, n BIGINT, target BIGINT, background BIGINT"))
+    return counts.mapInArrow(compute, "bigram BIGINT, n BIGINT, target BIGINT, background BIGINT")
 
 
 def _log_units(values: np.ndarray) -> np.ndarray:

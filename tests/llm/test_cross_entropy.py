@@ -12,6 +12,7 @@ from statistics import fmean
 
 import pytest
 
+from emberwatch.llm import cross_entropy
 from emberwatch.llm.corpus import read_table, read_texts, trusted_ids
 from emberwatch.llm.cross_entropy import score_documents, train_language_models
 from tests.llm.support import documents, odd_rows, prose
@@ -74,8 +75,11 @@ def test_scores_equal_those_of_plain_models_however_much_is_broadcast(
         assert difference == found[1] - found[2]
 
 
-@pytest.mark.parametrize(("session", "word_share"), [("spark", 1e-3), ("spark_without_broadcasts", 1)])
-def test_words_seen_twice_stay_known_however_few_are_broadcast(request, session, word_share):
+@pytest.mark.parametrize(
+    ("session", "word_share", "filter_bytes"), [("spark", 1e-3, 2**20), ("spark_without_broadcasts", 1, 64)]
+)
+def test_words_seen_twice_stay_known_however_few_are_broadcast(request, monkeypatch, session, word_share, filter_bytes):
+    monkeypatch.setattr(cross_entropy, "MAX_FILTER_BYTES", filter_bytes)
     spark, random, trusted = request.getfixturevalue(session), Random(4), set(range(30))
     rows = [(n, prose(random, random.randrange(200))) for n in range(60)]
     docs, ids = documents(spark, rows), frame(spark, "doc_id BIGINT", [(doc_id,) for doc_id in trusted])
