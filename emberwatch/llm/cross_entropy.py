@@ -1,6 +1,6 @@
 """Scoring documents by cross-entropy difference (Moore and Lewis, 2010).
 
-Two bigram models with the same vocabulary and smoothing are counted in one scan: the target on trusted documents,
+Two bigram models with the same vocabulary and smoothing are counted together: the target on trusted documents,
 the background on all. With interpolated absolute discounting, the log probability of ``word`` after ``context`` is
 
     log back-off weight(context) + log unigram probability(word) + gain(context, word)
@@ -13,7 +13,7 @@ lets each task settle nearly all unknown words itself.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -116,9 +116,11 @@ def train_language_models(
         raise ValueError("The discount and both shares must be above 0.")
     texts = mark_trusted(docs, trusted)
     vocabulary, rare_words = _vocabulary(texts.where("is_trusted").select("text"), broadcast_word_share)
-    raw_counts = _bigram_counts(texts, vocabulary)
-    resolved, has_unknown = _resolved(raw_counts, rare_words), f"{UNKNOWN} IN (context, word)"
-    corrected = _summed(resolved.where(has_unknown))
+    numbered, hashed = _bigram_counts(texts, vocabulary)
+    sides = f"bigram DIV {vocabulary.size} AS context", f"bigram % {vocabulary.size} AS word"
+    plain = numbered.selectExpr(*sides, *MODELS)
+    resolved, has_unknown = plain.union(_resolved(hashed, rare_words)), f"{UNKNOWN} IN (context, word)"
+    corrected = _summed(resolved.where(has_unknown), "context", "word")
     counts = resolved.where(f"NOT {has_unknown}").union(corrected)
 
     # Every word is a context as often as it is predicted, so one set of totals serves for both.
@@ -139,7 +141,7 @@ def train_language_models(
     repeated = counts.where(f"background > {discount}").selectExpr("*", vocabulary.bigram_sql)
     as_unknown = (_log_units(back_off) + _log_units(unigram))[:, UNKNOWN]
     gains = settle(_gains(repeated, rare, reserved, unigram, discount).union(_rare_word_terms(rare, as_unknown)))
-    release(raw_counts, corrected, contexts)
+    release(numbered, hashed, corrected, contexts)
     is_frequent = f"n >= {broadcast_share * n_tokens[1]}D"
     frequent = gains.where(f"{is_frequent} AND bigram >= 0").toArrow()
     frequent_gains = np.stack([frequent[model].to_numpy() for model in MODELS])
@@ -187,7 +189,13 @@ def score_documents(docs: DataFrame, models: LanguageModels) -> DataFrame:
         row, _ = ranges(n_tokens, n_tokens)
         yield {"doc_id": batch["doc_id"].take(row[is_rare]), "bigram": bigrams[is_rare]}
 
-    texts = docs.selectExpr(DOC_ID, TEXT)
+    def gains_of(keys: DataFrame) -> DataFrame:
+        likely = with_gains.mark(keys, "is_likely").where("is_likely").drop("is_likely")
+        return likely.join(models.rare_gains, "bigram")
+
+    # The two kinds of bigram are joined in turn, so that only one shuffle is ever on disk.
+    texts, with_gains = docs.selectExpr(DOC_ID, TEXT), BloomFilter(models.rare_gains.select("bigram"))
+    numbered = _summed(gains_of(map_slices(texts, rare_bigrams, "doc_id BIGINT, bigram BIGINT")), "doc_id")
     schema = "doc_id BIGINT, n_tokens BIGINT, target BIGINT, background BIGINT, context BIGINT, word BIGINT"
     scanned = settle(map_slices(texts, local_terms, schema))
     keys = (
@@ -198,21 +206,17 @@ def score_documents(docs: DataFrame, models: LanguageModels) -> DataFrame:
     )
     # Fewer than 2 / broadcast_share keys can be that frequent.
     frequent = broadcast(models.frequent_gains)
-    rare = map_slices(texts, rare_bigrams, "doc_id BIGINT, bigram BIGINT")
-    rare = rare.unionByName(keys.join(frequent, "bigram", "left_anti"))
-    with_gains = BloomFilter(models.rare_gains.select("bigram"))
-    likely = with_gains.mark(rare, "is_likely").where("is_likely").drop("is_likely")
-    gains = likely.join(models.rare_gains, "bigram").unionByName(keys.join(frequent, "bigram"))
+    hashed = gains_of(keys.join(frequent, "bigram", "left_anti")).unionByName(keys.join(frequent, "bigram"))
 
     entropies = (expr(f"-sum({model}) / {UNITS_PER_BIT} / sum(n_tokens) AS {model}_entropy") for model in MODELS)
     scores = settle(
         scanned.where("word IS NULL")
-        .unionByName(gains, allowMissingColumns=True)
+        .unionByName(numbered.unionByName(hashed.drop("bigram")), allowMissingColumns=True)
         .groupBy("doc_id")
         .agg(expr("sum(n_tokens) AS n_tokens"), *entropies)
         .withColumn("entropy_difference", expr("target_entropy - background_entropy"))
     )
-    release(scanned, with_gains.table)
+    release(numbered, scanned, with_gains.table)
     return scores
 
 
@@ -261,31 +265,40 @@ def _vocabulary(texts: DataFrame, frequent_share: float) -> tuple[Vocabulary, Da
     return Vocabulary(frequent, HashFilter.of(rare, "rare_word", MAX_FILTER_BYTES)), rare
 
 
-def _bigram_counts(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def _bigram_counts(texts: DataFrame, vocabulary: Vocabulary) -> tuple[DataFrame, DataFrame]:
+    """The bigrams without a rare word and those with one, counted in turn so that only one shuffle is ever on disk."""
     shared = share(texts.sparkSession, vocabulary)
 
-    def count_bigrams(batch: pa.RecordBatch) -> Iterator[Columns]:
+    def sightings_in(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
         context, word, n_tokens = shared.value.bigrams(batch["text"])
-        bigrams = shared.value.numbered(context, word)
         trusted = np.repeat(batch["is_trusted"].cast(pa.int64()).to_numpy(), n_tokens)
-        rare = np.flatnonzero(bigrams < 0)
-        yield {"context": context[rare], "word": word[rare], "target": trusted[rare], "background": np.ones_like(rare)}
+        return context, word, shared.value.numbered(context, word), trusted
 
+    def count_numbered(batch: pa.RecordBatch) -> Iterator[Columns]:
+        *_, bigrams, trusted = sightings_in(batch)
         # The lowest bit says whether a sighting is trusted, so that one sort gives both counts.
         sightings = np.sort((2 * bigrams + trusted)[bigrams >= 0])
         firsts = np.flatnonzero(np.diff(sightings >> 1, prepend=-1))
         yield {
-            **dict(zip(["context", "word"], np.divmod(sightings[firsts] >> 1, shared.value.size))),
+            "bigram": sightings[firsts] >> 1,
             "target": np.add.reduceat(sightings & 1, firsts),
             "background": np.diff(firsts, append=len(sightings)),
         }
 
-    schema = "context BIGINT, word BIGINT, target BIGINT, background BIGINT"
-    return _summed(map_slices(texts, count_bigrams, schema, slice_bytes=COUNTING_SLICE_BYTES))
+    def list_hashed(batch: pa.RecordBatch) -> Iterator[Columns]:
+        context, word, bigrams, trusted = sightings_in(batch)
+        rare = np.flatnonzero(bigrams < 0)
+        yield {"context": context[rare], "word": word[rare], "target": trusted[rare], "background": np.ones_like(rare)}
+
+    def counted(kernel: Callable, *key: str) -> DataFrame:
+        schema = ", ".join(f"{name} BIGINT" for name in (*key, *MODELS))
+        return _summed(map_slices(texts, kernel, schema, slice_bytes=COUNTING_SLICE_BYTES), *key)
+
+    return counted(count_numbered, "bigram"), counted(list_hashed, "context", "word")
 
 
-def _summed(counts: DataFrame) -> DataFrame:
-    return settle(counts.groupBy("context", "word").agg(*(expr(f"sum({model}) AS {model}") for model in MODELS)))
+def _summed(rows: DataFrame, *key: str) -> DataFrame:
+    return settle(rows.groupBy(*key).agg(*(expr(f"sum({model}) AS {model}") for model in MODELS)))
 
 
 def _context_totals(counts: DataFrame, discount: float) -> DataFrame:
