@@ -9,15 +9,16 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
-from itertools import chain, groupby, pairwise
+from itertools import chain, compress, groupby, pairwise
 from math import log10
+from operator import eq
 from typing import NamedTuple
 
 BRUTE_FORCE = "brute_force"
 COST_PER_CHARACTER = 1.0
 # For each segment after the first, the attacker also has to guess which kind comes next.
 COST_PER_JOIN = log10(4)
-MIN_PATTERN, MAX_WORD, MAX_REPEAT_UNIT = 3, 24, 32
+MIN_PATTERN = 3
 YEARS = range(1930, 2050)
 
 # The rows of a US keyboard without and with shift, and how far each is indented, in half keys.
@@ -51,14 +52,27 @@ class Segment(NamedTuple):
     cost: float
 
 
-def cheapest_segmentation(value: str, word_ranks: Mapping[str, int]) -> tuple[float, list[Segment]]:
-    """The least cost of ``value`` and the segments that give it, in time linear in its length.
+class Guesser:
+    """An attacker's dictionary as a trie, in which the empty key holds a word's rank, and the repeats priced so far."""
+
+    def __init__(self, word_ranks: Mapping[str, int]):
+        self.trie: dict = {}
+        self.unit_costs: dict[str, float] = {}
+        for word, rank in word_ranks.items():
+            node = self.trie
+            for letter in word:
+                node = node.setdefault(letter, {})
+            node[""] = rank
+
+
+def cheapest_segmentation(value: str, guesser: Guesser) -> tuple[float, list[Segment]]:
+    """The least cost of ``value`` and the segments that give it, in time nearly linear in its length.
 
     ``best[end]`` is the cheapest way to write the first ``end`` characters. A brute-force span costs the same for each
     character, so only the best start for one has to be remembered. Patterns win ties against brute force.
     """
     ending_at = defaultdict(list)
-    for segment in patterns_in(value, word_ranks):
+    for segment in patterns_in(value, guesser):
         ending_at[segment.end].append(segment)
 
     best, last, span_start = [-COST_PER_JOIN], [], 0
@@ -77,23 +91,27 @@ def cheapest_segmentation(value: str, word_ranks: Mapping[str, int]) -> tuple[fl
     return max(best[-1], 0.0), segments[::-1]
 
 
-def patterns_in(value: str, word_ranks: Mapping[str, int]) -> Iterator[Segment]:
+def patterns_in(value: str, guesser: Guesser) -> Iterator[Segment]:
     """Every stretch of the value that follows a pattern, with the cost of guessing it within that pattern."""
-    return chain(
-        _words(value, word_ranks), _dates(value), _repeats(value, word_ranks), _walks(value), _sequences(value)
-    )
+    return chain(_words(value, guesser), _dates(value), _repeats(value, guesser), _walks(value), _sequences(value))
+
 
+def spellings(value: str) -> tuple[str, str, str]:
+    """The ways to read a value for words: in small letters, that backwards, and with look-alikes as letters."""
+    folded = value.lower() if value.isascii() else "".join(character.lower()[0] for character in value)
+    return folded, folded[::-1], folded.translate(LOOKALIKES)
 
-def _words(value: str, word_ranks: Mapping[str, int]) -> Iterator[Segment]:
-    folded = "".join(character.lower()[0] for character in value)
-    restored = folded.translate(LOOKALIKES)
-    for start in range(len(value)):
-        for end in range(start + MIN_PATTERN, min(start + MAX_WORD, len(value)) + 1):
-            plain = folded[start:end]
-            for spelling, variants in ((plain, 1), (plain[::-1], 2), (restored[start:end], 4)):
-                if spelling in word_ranks:
-                    guesses = word_ranks[spelling] * variants * _capitalisations(value[start:end])
-                    yield Segment("word", start, end, log10(guesses))
+
+def _words(value: str, guesser: Guesser) -> Iterator[Segment]:
+    size = len(value)
+    for spelling, variants, is_reversed in zip(spellings(value), (1, 2, 4), (False, True, False)):
+        for first in range(size):
+            node, last = guesser.trie, first
+            while last < size and (node := node.get(spelling[last])):
+                last += 1
+                if "" in node and last - first >= MIN_PATTERN:
+                    start, end = (size - last, size - first) if is_reversed else (first, last)
+                    yield Segment("word", start, end, log10(node[""] * variants * _capitalisations(value[start:end])))
 
 
 def _capitalisations(word: str) -> int:
@@ -113,12 +131,46 @@ def _dates(value: str) -> Iterator[Segment]:
             yield Segment("date", *match.span(1), log10(365 * len(YEARS) * (4 if match["mark"] else 1)))
 
 
-def _repeats(value: str, word_ranks: Mapping[str, int]) -> Iterator[Segment]:
-    # The shortest unit explains "aaaa" best, the longest "aabaab".
-    for unit in (f"(.{{1,{MAX_REPEAT_UNIT}}}?)", f"(.{{2,{MAX_REPEAT_UNIT}}})"):
-        for match in re.finditer(unit + r"\1++", value, re.DOTALL):
-            unit_cost, _ = cheapest_segmentation(match[1], word_ranks)
-            yield Segment("repeat", *match.span(), unit_cost + log10(len(match[0]) / len(match[1])))
+def _repeats(value: str, guesser: Guesser) -> Iterator[Segment]:
+    """As many whole units as fit each periodic stretch, counted from either of its ends."""
+    for first, last, period in periodic_stretches(value):
+        count, spare = divmod(last - first, period)
+        for start in {first, first + spare}:
+            if (unit := value[start : start + period]) not in guesser.unit_costs:
+                guesser.unit_costs[unit] = cheapest_segmentation(unit, guesser)[0]
+            yield Segment("repeat", start, start + count * period, guesser.unit_costs[unit] + log10(count))
+
+
+def periodic_stretches(value: str) -> Iterator[tuple[int, int, int]]:
+    """The start, end and least period of every longest stretch that holds its unit twice or more, however long that is.
+
+    Such a stretch covers two neighbouring multiples of its period, so only those places need to be compared.
+    """
+    backwards, size = value[::-1], len(value)
+    found_at = [(0, 1)] * size
+    for period in range(1, size // 2 + 1):
+        samples, end = value[::period], 0
+        for place in compress(range(0, size, period), map(eq, samples, samples[1:])):
+            known_end, known_period = found_at[place]
+            if place + period < end or (place + period < known_end and period % known_period == 0):
+                continue
+            start = place - _common_length(backwards, size - place - period, size - place)
+            end = place + period + _common_length(value, place, place + period)
+            if end - start >= 2 * period and value.find(value[start : start + period], start + 1) == start + period:
+                found_at[start:end] = [(end, period)] * (end - start)
+                yield start, end, period
+
+
+def _common_length(text: str, first: int, second: int) -> int:
+    """How far the text reads the same from two places, the second being the later, in steps that double and halve."""
+    length, step = 0, 1
+    while step:
+        ahead = text[second + length : second + length + step]
+        if len(ahead) == step and text.startswith(ahead, first + length):
+            length, step = length + step, 2 * step
+        else:
+            step //= 2
+    return length
 
 
 def _walks(value: str) -> Iterator[Segment]:

@@ -2,25 +2,31 @@
 
 Three fixed patterns find assigned keys, access key ids and long hex strings. Looser contexts, such as "the password
 is ..." or a URL's user part, mostly hold ordinary words and placeholders; a value there counts as a secret only if
-it would be hard to guess. The dictionary for that comes from the corpus, so it fits the corpus's languages.
+it would be hard to guess. The dictionary for that comes from the corpus, so it fits the corpus's languages. It
+stays a table of any size, and each text is joined to just the words that its values could hold.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from itertools import islice
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.functions import arrow_udf, expr
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from emberwatch.llm.batches import share
+from emberwatch.llm.batches import Columns, map_slices, share
 from emberwatch.llm.corpus import TEXT, settle, whole_row, with_new_text
-from emberwatch.llm.guess_cost import cheapest_segmentation
+from emberwatch.llm.guess_cost import MIN_PATTERN, Guesser, cheapest_segmentation, spellings
+from emberwatch.operators.bloom import BloomFilter
+from emberwatch.operators.joins import Lookup
+from emberwatch.operators.numbering import number_rows
+from emberwatch.workspace import release, stage
 
 SPANS = "ARRAY<STRUCT<kind STRING, start BIGINT, end BIGINT, log10_guesses DOUBLE, patterns ARRAY<STRING>>>"
 KINDS = ("assign", "access", "hex", "credential")
@@ -50,26 +56,30 @@ COMMON_WORDS = """password 123456 qwerty admin letmein welcome abc123 iloveyou m
     football baseball sunshine princess shadow superman trustno1 hello freedom whatever summer winter root guest
     changeme example your here the none null true false test default string redacted hidden required optional
     incorrect invalid wrong missing empty expired unknown token key""".split()
+COMMON_RANKS = {word: rank for rank, word in enumerate(COMMON_WORDS, start=1)}
 
+# Values and dictionary words are joined on so many opening letters. Neither size changes a result.
+OPENING_LETTERS = 8
+OPENINGS_AT_ONCE = 2**16
 
-def learn_word_ranks(docs: DataFrame, min_share: float = 2e-6) -> dict[str, int]:
-    """An attacker's dictionary: ``COMMON_WORDS``, then the words of all of ``docs`` by how many use them, from rank 1.
 
-    A word must stand free in ten documents, so that a secret cannot vouch for itself, and have ``min_share`` of all
-    such uses, so that there are at most 1 / ``min_share``. Ties go by spelling.
+def learn_dictionary(docs: DataFrame, min_documents: int = 10) -> DataFrame:
+    """``word`` and ``rank`` for the words of all of ``docs``, after ``COMMON_WORDS`` and by how many use them.
+
+    A word of any length counts if it stands free in ``min_documents``, so that a secret cannot vouch for itself. Ties
+    go by spelling. Repeated rows count each time, and null texts and empty tables add nothing.
     """
     counts = settle(
         docs.selectExpr(TEXT)
         .selectExpr(r"explode(array_distinct(split(lower(text), '\\s'))) AS word")
-        .where(r"word RLIKE '^\\p{L}{3,24}\\z'")
+        .where(rf"word RLIKE '^\\p{{L}}{{{MIN_PATTERN},}}+\\z'")
         .groupBy("word")
-        .agg(expr("count(*) AS n"))
-        .where("n >= 10")
+        .agg(expr("-count(*) AS rarity"))
+        .where(f"-rarity >= {min_documents} AND word NOT IN {tuple(COMMON_WORDS)}")
     )
-    total = counts.selectExpr("coalesce(sum(n), 0)").first()[0]
-    commonest = sorted(counts.where(f"n >= {min_share * total}D").selectExpr("-n", "word").collect())
-    in_order = dict.fromkeys([*COMMON_WORDS, *(word for _, word in commonest)])
-    return {word: rank for rank, word in enumerate(in_order, start=1)}
+    ranked = stage(number_rows(counts, ["rarity", "word"], "rank", first=len(COMMON_WORDS) + 1).select("word", "rank"))
+    release(counts)
+    return ranked
 
 
 @dataclass(frozen=True)
@@ -79,41 +89,48 @@ class SecretScanner:
     One that someone has put together from several parts, like a word and a year, needs only ``min_log10_composed``.
     """
 
-    word_ranks: Mapping[str, int]
+    word_ranks: Mapping[str, int] = field(default_factory=COMMON_RANKS.copy)
     min_log10_guesses: float = 5.0
     min_log10_composed: float = 3.5
 
-    def spans_in(self, text: str) -> list[dict]:
+    def spans_in(self, text: str, more_words: Mapping[str, int] | None = None) -> list[dict]:
         """The secrets of one text, by start and then in the order of ``KINDS``."""
-        spans = [
-            self._rated(text, kind, *match.span(1)) if kind == "assign" else _span(kind, *match.span(1))
-            for kind, (pattern, min_length) in FIXED_PATTERNS.items()
-            for match in re.finditer(pattern, text, re.ASCII)
-            if len(match[1]) >= min_length
-        ]
+        guesser = Guesser({**(more_words or {}), **self.word_ranks})
+        spans = [_rated(text, span, guesser) if span["kind"] == "assign" else span for span in _fixed_spans(text)]
         known = {(span["start"], span["end"]) for span in spans}
-        for span in (self._rated(text, "credential", *place) for place in set(_context_values(text)) - known):
+        for place in set(_context_values(text)) - known:
+            span = _rated(text, _span("credential", *place), guesser)
             needed = self.min_log10_composed if len(span["patterns"]) > 1 else self.min_log10_guesses
             if span["log10_guesses"] >= needed:
                 spans.append(span)
         return sorted(spans, key=lambda span: (span["start"], KINDS.index(span["kind"]), span["end"]))
 
-    def _rated(self, text: str, kind: str, start: int, end: int) -> dict:
-        # A closing mark may belong to the value or to its sentence, so it is removed with a secret but makes none.
-        cost, segments = cheapest_segmentation(text[start:end].rstrip("!?"), self.word_ranks)
-        return {**_span(kind, start, end), "log10_guesses": cost, "patterns": [segment.kind for segment in segments]}
-
 
-def find_secrets(docs: DataFrame, scanner: SecretScanner) -> DataFrame:
-    """``doc_id`` and ``spans`` for every row, also where ids are null or repeated. A null text has no spans.
+def find_secrets(
+    docs: DataFrame, scanner: SecretScanner = SecretScanner(), dictionary: DataFrame | None = None
+) -> DataFrame:
+    """``doc_id`` and ``spans`` for every row, also where ids are null or repeated. A null or empty text has no spans.
 
     A span has a ``kind``, and ``start`` and ``end`` in code points, the end excluded. Spans may overlap. Values from a
-    credential context also have their ``log10_guesses`` and the ``patterns`` that explain them best.
+    credential context also have their ``log10_guesses`` and the ``patterns`` that explain them best, given the
+    scanner's words and any ``dictionary``. Texts and values of any length are read whole. No rows give no rows.
     """
-    return docs.selectExpr("doc_id", TEXT).select("doc_id", _spans(docs.sparkSession, scanner).alias("spans"))
+    shared, layout = share(docs.sparkSession, scanner), to_arrow_type(DataType.fromDDL(SPANS))
 
+    @arrow_udf(SPANS)
+    def spans(texts: pa.Array, words: pa.Array) -> pa.Array:
+        found = {row: own for row, _, own in _scan(shared.value, texts, words)}
+        return pa.array([found.get(row, []) for row in range(len(texts))], layout)
 
-def redact_secrets(docs: DataFrame, scanner: SecretScanner, replacement: str = "[REDACTED]") -> DataFrame:
+    return _with_words(docs, expr("doc_id"), dictionary).select("doc_id", spans("text", "words").alias("spans"))
+
+
+def redact_secrets(
+    docs: DataFrame,
+    scanner: SecretScanner = SecretScanner(),
+    dictionary: DataFrame | None = None,
+    replacement: str = "[REDACTED]",
+) -> DataFrame:
     """All rows and columns, with one ``replacement`` for each stretch of overlapping or adjoining secrets.
 
     Any column ``n_chars`` follows the new text. Texts without secrets, null ones too, stay as they are.
@@ -121,25 +138,62 @@ def redact_secrets(docs: DataFrame, scanner: SecretScanner, replacement: str = "
     shared = share(docs.sparkSession, scanner)
 
     @arrow_udf("string")
-    def redacted(texts: pa.Array) -> pa.Array:
-        results = [None] * len(texts)
-        for row, text in _suspects(texts):
-            if spans := shared.value.spans_in(text):
-                results[row] = _replace(text, spans, replacement)
-        return pa.array(results, pa.string())
-
-    return with_new_text(docs.select(whole_row(), expr(TEXT)), redacted("text"))
-
-
-def _spans(spark: SparkSession, scanner: SecretScanner) -> Column:
-    shared, layout = share(spark, scanner), to_arrow_type(DataType.fromDDL(SPANS))
-
-    @arrow_udf(SPANS)
-    def spans(texts: pa.Array) -> pa.Array:
-        found = {row: shared.value.spans_in(text) for row, text in _suspects(texts)}
-        return pa.array([found.get(row, []) for row in range(len(texts))], layout)
-
-    return spans("text")
+    def redacted(texts: pa.Array, words: pa.Array) -> pa.Array:
+        changed = {row: _replace(text, own, replacement) for row, text, own in _scan(shared.value, texts, words) if own}
+        return pa.array([changed.get(row) for row in range(len(texts))], pa.string())
+
+    return with_new_text(_with_words(docs, whole_row(), dictionary), redacted("text", "words"))
+
+
+def _with_words(docs: DataFrame, carried: Column, dictionary: DataFrame | None) -> DataFrame:
+    """The ``carried`` column, ``text``, and the ``words`` of the dictionary whose openings occur in its values."""
+    rows = docs.select(carried, expr(TEXT)).selectExpr("*", "xxhash64(text) AS content")
+    if dictionary is None:
+        return rows.selectExpr("*", "CAST(NULL AS ARRAY<STRUCT<word STRING, rank BIGINT>>) AS words")
+
+    def ask(batch: pa.RecordBatch) -> Iterator[Columns]:
+        asked = ((row, opening) for row, text in _suspects(batch["text"]) for opening in _openings(text))
+        while some := set(islice(asked, OPENINGS_AT_ONCE)):
+            places, openings = zip(*some)
+            yield {"content": batch["content"].take(list(places)), "opening": openings}
+
+    asked = map_slices(rows.select("content", "text"), ask, "content BIGINT, opening STRING")
+    entries = Lookup(dictionary.selectExpr(f"left(word, {OPENING_LETTERS}) AS opening", "word", "rank"))
+    matching = entries.join_to(asked, ["opening"], spread_by=["content"])
+    found = Lookup(settle(matching.groupBy("content").agg(expr("collect_set(struct(word, rank)) AS words"))))
+    if found.is_small:
+        return found.join_to(rows, ["content"], "left", spread_by=rows.columns)
+    # Few texts have such values, and only those are shuffled.
+    screened = BloomFilter(found.table.select("content")).mark(rows, "may_have_words")
+    copies_apart = [f"string({rows.columns[0]})"]
+    joined = found.join_to(screened.where("may_have_words"), ["content"], "left", spread_by=copies_apart)
+    return joined.unionByName(screened.where("NOT may_have_words"), allowMissingColumns=True)
+
+
+def _scan(scanner: SecretScanner, texts: pa.Array, words: pa.Array) -> Iterator[tuple[int, str, list[dict]]]:
+    for row, text in _suspects(texts):
+        yield row, text, scanner.spans_in(text, {entry["word"]: entry["rank"] for entry in words[row].as_py() or ()})
+
+
+def _openings(text: str) -> Iterator[str]:
+    """Every short word, and every opening of a longer one, that a rated value of the text can be read to hold."""
+    assigned = ((span["start"], span["end"]) for span in _fixed_spans(text) if span["kind"] == "assign")
+    readings = (reading for start, end in {*assigned, *_context_values(text)} for reading in spellings(text[start:end]))
+    for run in {run for reading in readings for run in re.findall(r"[^\W\d_]+", reading)}:
+        for length in range(MIN_PATTERN, OPENING_LETTERS + 1):
+            yield from (run[start : start + length] for start in range(len(run) - length + 1))
+
+
+def _fixed_spans(text: str) -> Iterator[dict]:
+    for kind, (pattern, min_length) in FIXED_PATTERNS.items():
+        matches = re.finditer(pattern, text, re.ASCII)
+        yield from (_span(kind, *match.span(1)) for match in matches if len(match[1]) >= min_length)
+
+
+def _rated(text: str, span: dict, guesser: Guesser) -> dict:
+    # A closing mark may belong to the value or to its sentence, so it is removed with a secret but makes none.
+    cost, segments = cheapest_segmentation(text[span["start"] : span["end"]].rstrip("!?"), guesser)
+    return {**span, "log10_guesses": cost, "patterns": [segment.kind for segment in segments]}
 
 
 def _suspects(texts: pa.Array) -> Iterator[tuple[int, str]]:

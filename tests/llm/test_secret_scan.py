@@ -5,20 +5,28 @@ from __future__ import annotations
 import hashlib
 import re
 from functools import cache
+from math import log10
 from random import Random
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from emberwatch.llm.guess_cost import COST_PER_CHARACTER, COST_PER_JOIN, cheapest_segmentation, patterns_in
+from emberwatch.llm.guess_cost import (
+    COST_PER_CHARACTER,
+    COST_PER_JOIN,
+    Guesser,
+    cheapest_segmentation,
+    patterns_in,
+    periodic_stretches,
+)
 from emberwatch.llm.jobs import secret_spans
-from emberwatch.llm.secret_scan import COMMON_WORDS, SecretScanner, find_secrets, learn_word_ranks, redact_secrets
+from emberwatch.llm.secret_scan import COMMON_RANKS, SecretScanner, find_secrets, learn_dictionary, redact_secrets
 from tests.llm.support import assert_columns_kept, bag, documents, odd_rows
 from tests.support import values
 
-RANKS = {word: rank for rank, word in enumerate(COMMON_WORDS, start=1)}
-SCANNER = SecretScanner(RANKS)
+GUESSER = Guesser(COMMON_RANKS)
+SCANNER = SecretScanner()
 
 
 def fixed_spans_by_hand(text: str) -> list[tuple[str, int, int]]:
@@ -83,14 +91,14 @@ def test_values_in_loose_contexts_are_secrets_only_if_hard_to_guess(text, secret
     ],
 )
 def test_a_value_is_explained_by_its_patterns(value, kinds):
-    assert [segment.kind for segment in cheapest_segmentation(value, RANKS)[1]] == kinds
+    assert [segment.kind for segment in cheapest_segmentation(value, GUESSER)[1]] == kinds
 
 
 @settings(deadline=None, database=None)
 @given(st.lists(st.sampled_from(["admin", "R00t", "1999", "0102", "asdf", "aa", "xyz", "#", "k", "İ"]), max_size=6))
 def test_no_segmentation_is_cheaper(pieces):
     value = "".join(pieces)
-    patterns = list(patterns_in(value, RANKS))
+    patterns = list(patterns_in(value, GUESSER))
 
     @cache
     def cheapest_from(start: int) -> float:
@@ -98,7 +106,7 @@ def test_no_segmentation_is_cheaper(pieces):
         spans += [(pattern.end, pattern.cost) for pattern in patterns if pattern.start == start]
         return min((cost + COST_PER_JOIN * bool(start) + cheapest_from(end) for end, cost in spans), default=0)
 
-    cost, segments = cheapest_segmentation(value, RANKS)
+    cost, segments = cheapest_segmentation(value, GUESSER)
     assert cost == pytest.approx(cheapest_from(0))
     assert "".join(value[segment.start : segment.end] for segment in segments) == value
 
@@ -109,9 +117,40 @@ def test_a_very_long_value_is_rated_whole():
     assert span["end"] == 40_006 and 15_000 < span["log10_guesses"] < 20_100
 
 
-def test_words_of_the_corpus_are_cheap_to_guess_but_rare_ones_are_not(spark):
-    docs = documents(spark, enumerate(["Passwort: abgelaufen"] * 10 + ["Passwort: zwirbelkauz"]))
-    assert values(find_secrets(docs, SecretScanner(learn_word_ranks(docs))).where("size(spans) > 0"), "doc_id") == [10]
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.text("ab", max_size=40))
+def test_periodic_stretches_equal_trying_every_start_and_period(value):
+    least = {}
+    for period in range(len(value) // 2, 0, -1):
+        agreement = "".join("=" if a == b else " " for a, b in zip(value, value[period:]))
+        least |= {(run.start(), run.end() + period): period for run in re.finditer(f"={{{period},}}", agreement)}
+    assert sorted(periodic_stretches(value)) == sorted((*span, period) for span, period in least.items())
+
+
+@pytest.mark.parametrize("size", [32, 33, 500])
+def test_a_repeat_costs_little_more_than_its_unit_however_long_that_is(size):
+    unit = "".join(Random(size).choices("GHJKQWXZ#%&*", k=size))
+    assert cheapest_segmentation(unit * 4, GUESSER)[0] <= cheapest_segmentation(unit, GUESSER)[0] + log10(4)
+
+
+@pytest.mark.parametrize("session", ["spark", "spark_without_broadcasts"])
+def test_words_of_the_corpus_are_cheap_to_guess_but_rare_ones_are_not(request, session):
+    long = "donaudampfschifffahrtsgesellschaft"
+    texts = [*[f"Passwort: abgelaufen {long} uhu"] * 10, "Passwort: zwirbelkauz", f"pwd: {long}", "pwd: nefualegba"]
+    texts += ["pwd: 4bg3lauf3nUhu#kq", "nothing here"]
+    docs = documents(request.getfixturevalue(session), enumerate(texts))
+    dictionary = learn_dictionary(docs)
+    found = find_secrets(docs, dictionary=dictionary)
+    assert values(found.where("size(spans) > 0"), "doc_id") == [10, 13]
+    whole = dict(dictionary.collect())
+    expected = [(n, [span["log10_guesses"] for span in SCANNER.spans_in(text, whole)]) for n, text in enumerate(texts)]
+    assert values(found, "doc_id", "spans.log10_guesses") == expected
+
+
+def test_a_word_in_ten_documents_stays_known_among_millions_of_others(spark):
+    filler = " ".join(a + b + "x" for a in "abcdefghij" for b in "abcdefghij")
+    docs = spark.range(60_000).selectExpr("id AS doc_id", f"IF(id < 10, 'Passwort: abgelaufen', '{filler}') AS text")
+    assert find_secrets(docs, dictionary=learn_dictionary(docs)).where("size(spans) > 0").isEmpty()
 
 
 def test_redaction_removes_overlapping_secrets_once_and_touches_nothing_else(spark):
