@@ -1,6 +1,8 @@
 """From raw documents to training batches: filter, de-duplicate, decontaminate, scrub and pack.
 
 Every stage takes the session, the documents that the stage before it kept, and the data folder for side tables.
+In all of them texts of any length are read whole, and no rows give no rows. All but the last hand on further columns
+unchanged, whatever their names.
 """
 
 from __future__ import annotations
@@ -12,34 +14,40 @@ from emberwatch.llm.decontamination import drop_contaminated
 from emberwatch.llm.jobs import read_tokenizer
 from emberwatch.llm.packing import pack_batches
 from emberwatch.llm.quality_rules import fit_log_ratios, keep_quality
-from emberwatch.llm.secret_scan import SecretScanner, learn_word_ranks, redact_secrets
+from emberwatch.llm.secret_scan import learn_dictionary, redact_secrets
 from emberwatch.llm.simhash import SimHash, drop_near_duplicates
 from emberwatch.llm.token_counts import count_tokens
 from emberwatch.workspace import release
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that pass the quality rules, with the well-labelled ones among them as the target."""
+    """The documents that pass the quality rules, with the well-labelled ones among them as the target.
+
+    Null and empty texts have too few words and go. Repeated rows, and rows without an id, are each judged.
+    """
     return keep_quality(docs, fit_log_ratios(docs, trusted_ids(read_table(spark, sf_dir, "labels"))))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One document of each group of near duplicates: that with the smallest id, rows without an id last.
+
+    Of repeated rows one stays. Null and empty texts are all one group.
+    """
     return drop_near_duplicates(docs, SimHash(shingle_words=3, radius=3))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that contain no benchmark item."""
+    """The documents that contain no benchmark item. Null and empty texts stay, and repeated rows fare alike."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def scrub_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with their secrets blanked out."""
-    return redact_secrets(docs, SecretScanner(learn_word_ranks(docs)))
+    """All documents, with their secrets blanked out. Null and empty texts and repeated rows stay as they are."""
+    return redact_secrets(docs, dictionary=learn_dictionary(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The batch and slot of every sequence of every document."""
+    """The batch and slot of every sequence of every document. Null and empty texts have none."""
     return pack_batches(count_tokens(docs, read_tokenizer()))
 
 
