@@ -1,19 +1,23 @@
 """Finding benchmark items inside documents, so that a model is not trained on its own test.
 
-A window of a document leaks an item of its length if their exact weighted Jaccard similarity is high enough. Such a
-window holds one of the item's rarest shingles, so an index of those finds every leak. A document is judged in the
-task that reads it, so nothing is joined or shuffled however many documents leak.
+A window of a document leaks an item of its length if their exact weighted Jaccard similarity is high enough. Every
+window gets a SimHash fingerprint, and a multi-index over the items' fingerprints (Norouzi, Punjani and Fleet, 2012)
+returns all within a Hamming radius, for the exact check. A document is judged in the task that reads it, so no text is
+shuffled however many documents leak.
 
-A search may also ask for close SimHash fingerprints. Then a multi-index over the items' fingerprints (Norouzi,
-Punjani and Fleet, 2012) returns the items within a Hamming radius of each window.
+A few similar windows lie beyond any useful radius. An exhaustive search loses none: it looks for each item's rarest
+shingles instead, and is the yardstick for the recall of the other.
 """
 
 from __future__ import annotations
 
+import logging
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import reduce
+from itertools import accumulate, pairwise
+from math import acos, comb, pi
 
 import numpy as np
 import pandas as pd
@@ -21,7 +25,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.functions import arrow_udf, concat, expr
+from pyspark.sql.functions import arrow_udf, coalesce, expr
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructField, StructType
 
@@ -29,8 +33,11 @@ from emberwatch.llm.batches import SLICE_BYTES, bounds_of, ranges, share, slices
 from emberwatch.llm.corpus import TEXT, settle, whole_row
 from emberwatch.llm.fingerprints import majority, sliding_majorities
 from emberwatch.llm.words import PUNCTUATION_DROPPED, Sequences, hash_words, shingles_of
+from emberwatch.operators.joins import Lookup
 from emberwatch.workspace import release, stage
 
+logger = logging.getLogger(__name__)
+
 N_BLOCKS, BLOCK_VALUES = 4, 2**16
 BLOCK_BITS = np.array([1, 2, 4, 8], np.uint8)
 # Windows are fingerprinted so many at a time that their vote counts stay in the processor's cache.
@@ -41,22 +48,36 @@ WINDOW = "start_word BIGINT, end_word BIGINT, similarity DOUBLE"
 ENTRY_BYTES = 12
 
 
+def radius_for(similarity: float, recall: float = 0.9) -> int:
+    """The least Hamming radius that holds this share of the pairs with a given Jaccard similarity.
+
+    Each bit of two fingerprints differs with a chance of the angle between their shingle sets, as a share of pi.
+    """
+    chance = acos(2 * similarity / (1 + similarity)) / pi
+    within = accumulate(comb(64, bits) * chance**bits * (1 - chance) ** (64 - bits) for bits in range(64))
+    return sum(share < recall for share in within)
+
+
 @dataclass(frozen=True)
 class LeakSearch:
     """A window leaks an item if they reach ``min_similarity``.
 
-    Given a ``radius``, their fingerprints must also be within so many bits, which leaves out some similar windows.
-    A benchmark whose index would take more than about ``index_bytes`` is searched in several passes.
+    Windows are checked if their fingerprints are within ``radius`` bits of the item's, or with ``exhaustive`` whatever
+    those are. The default radius holds nine in ten of the windows right at ``min_similarity``, and more of the closer
+    ones; for 0.8 it is 13. A benchmark whose index would exceed about ``index_bytes`` takes several passes.
     """
 
     shingle_words: int = 5
     radius: int | None = None
     min_similarity: float = 0.8
     index_bytes: int = 64 * 2**20
+    exhaustive: bool = False
 
     def __post_init__(self) -> None:
         if min(self.shingle_words, self.index_bytes, (self.radius or 0) + 1) < 1 or not 0 < self.min_similarity <= 1:
             raise ValueError(f"A search needs a word, an index, a radius from 0 and a similarity in (0, 1]: {self}")
+        if self.radius is None:
+            object.__setattr__(self, "radius", radius_for(self.min_similarity))
 
     def shingles(self, texts: pa.Array) -> Sequences:
         """Shingles of the runs of letters and digits, so that case, punctuation and spacing hide nothing."""
@@ -148,14 +169,14 @@ class RareShingleIndex:
 
 
 class BenchmarkIndex:
-    """Distinct item texts and the ids of each, indexed by rare shingles or, given a radius, by fingerprint."""
+    """Distinct item texts and the ids of each, indexed by fingerprint or, to be exhaustive, by rare shingles."""
 
     def __init__(self, items: pa.Table, search: LeakSearch):
         self.search = search
         by_text = items.group_by("text").aggregate([("item_id", "list")])
         self.item_ids = by_text["item_id_list"].to_pylist()
         self.items = search.shingles(by_text["text"].combine_chunks())
-        if search.radius is None:
+        if search.exhaustive:
             self.by_shingle = RareShingleIndex(self.items, search.min_similarity)
             return
         self.by_width = {}
@@ -175,16 +196,28 @@ class BenchmarkIndex:
     def _best_matches(self, texts: pa.Array) -> dict[tuple[int, int], tuple[float, int, int]]:
         """By text and item, the similarity, first word and end of the best window; the earliest among equals."""
         shingles, best = self.search.shingles(texts), {}
-        candidates = self.by_shingle.candidates if self.search.radius is None else self._within_radius
+        candidates = self.by_shingle.candidates if self.search.exhaustive else self._around_near_fingerprints
         for row, item, start, end in sorted(candidates(shingles)):
-            similarity = _weighted_jaccard(
-                _weights(shingles, start, end), _weights(self.items, *self.items.bounds[item : item + 2])
-            )
+            similarity = self._similarity(shingles, item, start, end)
             if similarity >= self.search.min_similarity and similarity > best.get((row, item), (-1,))[0]:
                 origin = shingles.bounds[row]
                 best[row, item] = similarity, start - origin, end - origin + self.search.shingle_words - 1
         return best
 
+    def _similarity(self, shingles: Sequences, item: int, start: int, end: int) -> float:
+        wanted = _weights(self.items, *self.items.bounds[item : item + 2])
+        return _weighted_jaccard(_weights(shingles, start, end), wanted)
+
+    def _around_near_fingerprints(self, shingles: Sequences) -> set[tuple[int, int, int, int]]:
+        """The windows within the radius that are no mere coincidence, and their neighbours, which may fit better."""
+        windows, threshold = set(), self.search.min_similarity
+        for row, item, start, end in self._within_radius(shingles):
+            if self._similarity(shingles, item, start, end) >= threshold / 2:
+                reach, (low, high) = int((end - start) * (1 - threshold)), shingles.bounds[row : row + 2]
+                shifts = range(max(-reach, low - start), min(reach, high - end) + 1)
+                windows.update((row, item, start + shift, end + shift) for shift in shifts)
+        return windows
+
     def _within_radius(self, shingles: Sequences) -> Iterator[tuple[int, int, int, int]]:
         if not self.by_width:
             return
@@ -216,8 +249,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
     and the best window: ``start_word``, ``end_word`` (from 0, the end excluded) and ``similarity``. A shingle weighs
     its length times its count, so long words count for more than function words.
 
-    Texts and items that are null or shorter than a shingle match nothing. Rows with null or repeated ids are judged
-    by their own texts. A repeated item is listed once, and items with equal texts each under their own id.
+    Of equally good windows the earliest is given. Texts of any length are searched whole. Texts and items that are null
+    or shorter than a shingle match nothing; such items are reported in the log and by ``unsearchable_items``. Rows with
+    null or repeated ids are judged by their own texts. A repeated item is listed once, and items with equal texts each
+    under their own id. No rows give no rows, and an empty benchmark leaves all clean.
     """
     return _with_leaks(docs, expr("doc_id"), benchmark, search).selectExpr(
         "doc_id", "size(leaks) > 0 AS contaminated", "bigint(size(leaks)) AS n_items", "sort_array(leaks) AS leaks"
@@ -229,29 +264,41 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch
     return _with_leaks(docs, whole_row(), benchmark, search).where("size(leaks) = 0").select("row.*")
 
 
+def unsearchable_items(benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
+    """The items with fewer words than a shingle, which turn up by chance too often to count as leaks."""
+    n_words = r"regexp_count(text, '[\\p{L}\\p{N}\\p{M}]++')"
+    return benchmark.selectExpr("item_id", TEXT).where(f"{n_words} < {search.shingle_words}")
+
+
 def _with_leaks(docs: DataFrame, carried: Column, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     """The ``carried`` column, ``text`` and ``leaks`` of every row.
 
-    Rows are stored between the passes of a large benchmark, so that a task never holds more than one index.
+    A task never holds more than one index, so a large benchmark takes a scan for each share. Only the hits are stored.
     """
+    if n_short := unsearchable_items(benchmark, search).count():
+        logger.warning("%d benchmark items have under %d words and are not searched.", n_short, search.shingle_words)
     item_id = StructField("item_id", benchmark.schema["item_id"].dataType)
     layout = ArrayType(StructType([item_id, *StructType.fromDDL(WINDOW)]))
-    rows = docs.select(carried, expr(TEXT), expr("array()").cast(layout).alias("leaks"))
-    shares = _shares(benchmark, search)
+    rows, shares, hits = docs.select(carried, expr(TEXT)), _shares(benchmark, search), []
     for items in shares:
         index = share(docs.sparkSession, BenchmarkIndex(items.toArrow(), search))
-        earlier, rows = rows, rows.withColumn("leaks", concat("leaks", _leaks(index, layout)))
-        if items is not shares[-1]:
-            rows = settle(rows)
-            release(earlier)
-            index.destroy()
-    return rows
+        searched = rows.withColumn("leaks", _leaks(index, layout))
+        if len(shares) == 1:
+            return searched
+        hits.append(settle(searched.selectExpr("xxhash64(text) AS content", "explode(leaks) AS leak")))
+        index.destroy()
+
+    found = Lookup(settle(reduce(DataFrame.union, hits).groupBy("content").agg(expr("collect_set(leak) AS leaks"))))
+    release(*hits)
+    keyed = rows.selectExpr("*", "xxhash64(text) AS content")
+    joined = found.join_to(keyed, ["content"], "left", spread_by=[f"string({rows.columns[0]})"])
+    return joined.withColumn("leaks", coalesce("leaks", expr("array()").cast(layout)))
 
 
 def _shares(benchmark: DataFrame, search: LeakSearch) -> list[DataFrame]:
     """The distinct items, dealt into so many parts that the index of each is small enough to broadcast."""
     items = stage(benchmark.selectExpr("item_id", TEXT).distinct())
-    n_entries = "octet_length(text)" if search.radius is None else sum(map(len, search.block_errors()))
+    n_entries = "octet_length(text)" if search.exhaustive else sum(map(len, search.block_errors()))
     item_bytes = f"{ENTRY_BYTES}L * {n_entries}"
     size = items.selectExpr(f"coalesce(sum({item_bytes} + 8L * octet_length(text)), 0)").first()[0]
     n_shares = size // search.index_bytes + 1

@@ -10,7 +10,14 @@ import numpy as np
 import pytest
 
 from emberwatch.llm.corpus import read_table
-from emberwatch.llm.decontamination import WINDOWS_AT_ONCE, HammingIndex, LeakSearch, drop_contaminated, find_leaks
+from emberwatch.llm.decontamination import (
+    WINDOWS_AT_ONCE,
+    HammingIndex,
+    LeakSearch,
+    drop_contaminated,
+    find_leaks,
+    unsearchable_items,
+)
 from emberwatch.llm.jobs import benchmark_leaks
 from tests.llm.support import assert_columns_kept, bag, documents, made_up_words, odd_rows
 from tests.support import frame, values
@@ -56,11 +63,31 @@ def test_similarities_are_exact_and_no_near_copy_is_missed(spark):
     expected = {n: best for n, pair in enumerate(zip(texts, items)) if (best := best_similarity(*pair)) >= 0.8}
 
     docs, benchmark = documents(spark, enumerate(map(" ".join, texts))), enumerate(map(" ".join, items))
-    leaks = find_leaks(docs, frame(spark, ITEMS, benchmark)).selectExpr("doc_id", "inline(leaks)").collect()
+    found = find_leaks(docs, frame(spark, ITEMS, benchmark), LeakSearch(exhaustive=True))
+    leaks = found.selectExpr("doc_id", "inline(leaks)").collect()
     assert all(leak.item_id == leak.doc_id and leak.similarity == expected[leak.doc_id] for leak in leaks)
     assert 100 < len(expected) < 150 and len(leaks) == len(expected)
 
 
+def test_fingerprints_find_nine_in_ten_of_the_leaks_just_above_the_threshold(spark):
+    # Made-up items, each quoted with one word deliberately changed.
+    random = Random(15)
+    items = [made_up_words(random, random.randrange(50, 66)) for _ in range(600)]
+    texts = [["before", *item[:20], "edited", *item[21:], "after"] for item in items]
+    similarity = [best_similarity(*pair) for pair in zip(texts, items)]
+    docs, benchmark = documents(spark, enumerate(map(" ".join, texts))), enumerate(map(" ".join, items))
+    leaks = find_leaks(docs, frame(spark, ITEMS, benchmark)).selectExpr("doc_id", "inline(leaks)").collect()
+    assert all(leak.item_id == leak.doc_id and leak.similarity == similarity[leak.doc_id] >= 0.8 for leak in leaks)
+    hardest = {n for n, value in enumerate(similarity) if 0.8 <= value < 0.85}
+    assert len(hardest) > 400 and len(hardest & {leak.doc_id for leak in leaks}) >= 0.9 * len(hardest)
+
+
+def test_of_equally_good_windows_the_earliest_is_given(spark):
+    item = " ".join(made_up_words(Random(16), 20))
+    found = find_leaks(documents(spark, [(1, f"so {item} and {item}")]), frame(spark, ITEMS, [(1, item)]))
+    assert values(found, "leaks.start_word") == [[1]]
+
+
 @pytest.mark.parametrize("min_similarity", [0.5, 0.8, 1])
 def test_every_leak_is_found_whatever_the_threshold_word_lengths_and_repetition(spark, min_similarity):
     # Made-up items that open alike, each quoted with one word deliberately changed, dropped or added.
@@ -76,16 +103,16 @@ def test_every_leak_is_found_whatever_the_threshold_word_lengths_and_repetition(
     pairs = [(n, k, best_similarity(text, item)) for n, text in enumerate(texts) for k, item in enumerate(items)]
 
     docs, benchmark = documents(spark, enumerate(map(" ".join, texts))), enumerate(map(" ".join, items))
-    found = find_leaks(docs, frame(spark, ITEMS, benchmark), LeakSearch(min_similarity=min_similarity))
+    found = find_leaks(docs, frame(spark, ITEMS, benchmark), LeakSearch(min_similarity=min_similarity, exhaustive=True))
     leaks = values(found.selectExpr("doc_id", "inline(leaks)"), "doc_id", "item_id", "similarity")
     assert leaks and leaks == [pair for pair in pairs if pair[2] >= min_similarity]
 
 
 @pytest.mark.parametrize(
-    ("session", "index_bytes", "radius"),
-    [("spark", 2**26, None), ("spark_without_broadcasts", 4_000, None), ("spark_without_broadcasts", 20_000, 11)],
+    ("session", "index_bytes", "exhaustive"),
+    [("spark", 2**26, False), ("spark_without_broadcasts", 4_000, True), ("spark_without_broadcasts", 40_000, False)],
 )
-def test_items_are_found_in_any_dress_and_place_and_odd_rows_are_kept(request, session, index_bytes, radius):
+def test_items_are_found_in_any_dress_and_place_and_odd_rows_are_kept(request, session, index_bytes, exhaustive):
     spark, random = request.getfixturevalue(session), Random(12)
     first, second, filler = (made_up_words(random, count) for count in (30, 5, WINDOWS_AT_ONCE - 10))
     items = [(1, " ".join(first)), (1, " ".join(first)), (None, " ".join(first)), (2, " ".join(["é", *second]))]
@@ -97,7 +124,7 @@ def test_items_are_found_in_any_dress_and_place_and_odd_rows_are_kept(request, s
         (None, " ".join(["é", *second, "and", "so", "on"])),
     ]
     clean = [(2, " ".join(first[:15])), (5, " ".join(first[15:])), *odd_rows()]
-    docs, search = documents(spark, leaking + clean), LeakSearch(radius=radius, index_bytes=index_bytes)
+    docs, search = documents(spark, leaking + clean), LeakSearch(exhaustive=exhaustive, index_bytes=index_bytes)
 
     found = find_leaks(docs, benchmark, search)
     assert values(found, "contaminated") == [False] * len(clean) + [True] * len(leaking)
@@ -111,6 +138,7 @@ def test_items_are_found_in_any_dress_and_place_and_odd_rows_are_kept(request, s
         (3, None, 0, 29),
         (3, 1, 0, 29),
     ]
+    assert values(unsearchable_items(benchmark), "item_id") == [3, 4, 5]
     kept = drop_contaminated(docs, benchmark, search)
     assert bag(kept.select("doc_id", "text")) == bag(clean)
     assert_columns_kept(kept, docs)
