@@ -41,15 +41,15 @@ def grow_trees(fingerprints: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def search_trees(
-    nodes: np.ndarray, bounds: np.ndarray, probes: np.ndarray, radius: int
+    nodes: np.ndarray, bounds: np.ndarray, probes: np.ndarray, trees: np.ndarray, radius: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Walk tree ``i`` with probe ``i``. Yields probes and the other fingerprints within ``radius`` of them.
+    """Walk one of the ``trees`` with each probe. Yields probes and the other fingerprints within ``radius`` of them.
 
     At a node ``d`` bits from the probe, only edges labelled ``d - radius`` to ``d + radius`` can lead to a match.
     """
     tree, _ = ranges(bounds[:-1], np.diff(bounds))
     edges = (bounds[tree] + nodes["parent"]) * N_DISTANCES + nodes["distance"]
-    node = bounds[:-1]
+    node = bounds[trees]
     while len(node):
         found = nodes["fingerprint"][node]
         distance = np.bitwise_count(probes ^ found).astype(np.int64)

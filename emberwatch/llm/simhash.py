@@ -46,6 +46,7 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> Dat
 
     Null and blank texts have the fingerprint zero and link like any other. Rows with a repeated id are judged by
     their own texts. Rows without an id link too; ``component_id`` is null only if no row of the group has one.
+    Texts of any length are fingerprinted whole, and an empty table gives an empty one.
     """
     prints = _fingerprinted(docs, settings)
     grouped = _groups(prints, settings).join_to(prints, ["fingerprint"], "left", spread_by=list(ROW_KEY))
@@ -83,20 +84,22 @@ def near_links(fingerprints: DataFrame, settings: SimHash = SimHash()) -> DataFr
     """Edges ``a``-``b`` that connect distinct ``fingerprint`` values exactly as all pairs within the radius would.
 
     The trees are broadcast while their measured size allows. Beyond that, trees and probes meet in a shuffle by shard.
+    Either way a tree reaches Python once, together with all its probes.
     """
     members = _shard_members(fingerprints, settings)
-    shards = members.groupBy(SHARD).agg(expr("sort_array(collect_list(fingerprint)) AS members"))
+    shards = stage(members.groupBy(SHARD).agg(expr("sort_array(collect_list(fingerprint)) AS members")))
     forest = Lookup(stage(shards.mapInArrow(_grow, "mask BIGINT, bits BIGINT, tree BINARY")))
-    visits = members.join(broadcast(forest.table) if forest.is_small else forest.table.hint("merge"), SHARD)
+    visits = shards.join(broadcast(forest.table) if forest.is_small else forest.table.hint("merge"), SHARD)
 
     def search(batch: pa.RecordBatch) -> Iterator[Columns]:
-        probes = batch["fingerprint"].to_numpy().view(np.uint64)
-        pairs = np.concatenate(list(search_trees(*unpack(batch["tree"], NODE), probes, settings.radius)), axis=1)
+        probes = batch["members"].flatten().to_numpy().view(np.uint64)
+        trees = np.repeat(np.arange(len(batch)), batch["members"].value_lengths())
+        pairs = np.hstack(list(search_trees(*unpack(batch["tree"], NODE), probes, trees, settings.radius)))
         # A star for each connected set leaves the task, instead of all its pairs.
         vertices, ends = np.unique(pairs.view(np.int64), return_inverse=True)
         yield {"a": vertices, "b": vertices[lowest_reachable(*ends.reshape(2, -1), len(vertices))]}
 
-    return map_slices(visits.select("fingerprint", "tree"), search, "a BIGINT, b BIGINT", sized_by="tree")
+    return map_slices(visits.select("members", "tree"), search, "a BIGINT, b BIGINT", sized_by="tree")
 
 
 def _fingerprinted(docs: DataFrame, settings: SimHash) -> DataFrame:

@@ -88,7 +88,7 @@ def test_edges_are_keyed_by_distance_and_a_search_finds_all_neighbours(radius):
     assert (np.bitwise_count(tree["fingerprint"] ^ parents) == tree["distance"]).all()
     assert len(set(zip(tree["parent"], tree["distance"]))) == len(prints)
 
-    found = search_trees(np.tile(tree, len(prints)), np.arange(len(prints) + 1) * len(prints), probes, radius)
+    found = search_trees(tree, np.array([0, len(prints)]), probes, np.zeros(len(prints), int), radius)
     assert {pair for a, b in found for pair in zip(a.tolist(), b.tolist())} == near_pairs(prints, radius)
 
 
