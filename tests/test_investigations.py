@@ -64,7 +64,7 @@ def test_hostile_lines_neither_hang_nor_crash_the_search(spark):
 
 def test_patterns_that_need_backtracking_cost_at_most_their_own_hostile_line(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(signatures, "SECONDS_PER_ATTEMPT", 0.5)
-    patterns = [r"(\.\./|%2e){1001,}", r"^(a|aa)+\1(?=b)c?$", r"[\p{Han}x]{2}\x{21}"]
+    patterns = [r"(\.\./|%2e){1001,}", r"^(a|aa)+\1(?=b)c?$", r"[\p{Lo}x]{2}\x{21}"]
     lines = ["../" * 40_000, "a" * 80 + "b!", "深夜!", None]
     tables = {"signatures": [(n, "made_up", pattern, True) for n, pattern in enumerate(patterns)]}
     tables["log_lines"] = [(n, "web", at(0), line) for n, line in enumerate(lines)]
