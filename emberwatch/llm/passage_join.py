@@ -83,12 +83,12 @@ def candidate_pairs(windows: DataFrame, stretches: DataFrame, search: PassageSea
         grouped = some.groupBy(KIND).agg(expr(window), expr("max(n_wanted) AS n_wanted"))
         return grouped.select(*KIND, "window.*", "n_wanted")
 
-    asking = settle(kinds(windows.where("n_wanted > 0"), "max"))
+    asking = windows.where("n_wanted > 0")
     demands = settle(asking.groupBy("signature").agg(expr("max(n_wanted) AS most"), expr("min(size) AS least")))
     in_demand = Lookup(demands).join_to(windows, ["signature"], spread_by=STRETCH)
     sources = with_shingles(kinds(in_demand.where(may_match("least(most, n_shared)", "least + size")), "min"))
-    probes = with_shingles(asking.join(sources, "signature", "left_semi"))
-    release(asking, demands)
+    probes = with_shingles(kinds(asking, "max"))
+    release(demands)
 
     theirs = (f"{name} AS source_{name}" for name in ("doc_id", "pivot", "size", "n_shared", "shingles"))
     pairs = (

@@ -30,6 +30,7 @@ from emberwatch.llm.compact_windows import band_signatures
 from emberwatch.llm.corpus import DOC_ID, TEXT, WORDS, let, settle, whole_row, with_new_text
 from emberwatch.llm.passage_join import DOCUMENT, content_hashes, further_matches, similarities
 from emberwatch.llm.words import PUNCTUATION_ATTACHED, Sequences, hash_words, shingles_of
+from emberwatch.operators.bloom import BloomFilter
 from emberwatch.operators.joins import Lookup
 from emberwatch.operators.timeline import Total, with_earlier
 from emberwatch.workspace import release, stage
@@ -153,12 +154,16 @@ def _candidates(texts: DataFrame, search: PassageSearch) -> tuple[DataFrame, Dat
             }
 
     schema = "signature BIGINT, doc_id BIGINT, variant INT, pivot BIGINT, extent BIGINT"
-    windows = stage(map_slices(texts, sign, schema, slice_bytes=SIGNING_SLICE_BYTES))
+    all_windows = settle(map_slices(texts, sign, schema, slice_bytes=SIGNING_SLICE_BYTES))
     repeated = settle(
-        windows.groupBy("signature")
+        all_windows.groupBy("signature")
         .agg(expr("count(*) AS n"), expr("min(doc_id) < max(doc_id) AS is_shared"))
         .where("is_shared")
     )
+    # Most signatures occur once, and their windows need not be shuffled again.
+    screen = BloomFilter(repeated.select("signature"))
+    windows = stage(screen.mark(all_windows, "may_repeat").where("may_repeat").drop("may_repeat"))
+    release(all_windows, screen.table)
     span = f"pivot - extent DIV {search.width} AS first", f"extent % {search.width} + 1 AS n_passages"
     window = f"struct({', '.join(span)}, source.pivot - pivot AS shift, is_main)"
     candidates = settle(
