@@ -32,8 +32,9 @@ class LiveJob:
     def finish(self) -> DataFrame:
         """Wait until the queries end and return the results. If one fails, the others are stopped."""
         try:
-            for query in (*self.companions, self.query):
-                query.awaitTermination()
+            running = [*self.companions, self.query]
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=1)]
         finally:
             self.stop()
         return self.results()
