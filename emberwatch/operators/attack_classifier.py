@@ -13,7 +13,7 @@ from pyspark.sql.functions import expr
 
 from emberwatch.functions.events import CLIENT, FAILED_LOGIN, SERVER_ERROR, SUCCESSFUL_LOGIN, WEB_PROBE
 from emberwatch.functions.text import quote
-from emberwatch.operators.learning import in_stable_order
+from emberwatch.operators.learning import fitted, in_stable_order
 from emberwatch.operators.timeline import with_sums_between
 from emberwatch.session import concurrently
 
@@ -85,7 +85,7 @@ def train_attack_classifier(described: DataFrame) -> PipelineModel | None:
         StringIndexer(inputCol="attack_type", outputCol="label", stringOrderType="alphabetAsc"),
         RandomForestClassifier(numTrees=40, maxDepth=8, minInstancesPerNode=2, seed=SEED),
     ]
-    return Pipeline(stages=stages).fit(training.withColumn("features", array_to_vector(expr("signals"))))
+    return fitted(Pipeline(stages=stages), training.withColumn("features", array_to_vector(expr("signals"))))
 
 
 def classify_attacks(described: DataFrame, model: PipelineModel | None) -> DataFrame:

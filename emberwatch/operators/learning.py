@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 
-from emberwatch.workspace import checkpoint
+from emberwatch.workspace import checkpoint, new_folder
 
 TRAINING_ROWS_PER_TASK = 50_000
 
@@ -15,3 +16,13 @@ def in_stable_order(rows: DataFrame, identity: str) -> DataFrame | None:
     if count == 0:
         return None
     return checkpoint(rows.repartition(count // TRAINING_ROWS_PER_TASK + 2, identity).sortWithinPartitions(identity))
+
+
+def fitted(estimator: Estimator, training: DataFrame) -> Model:
+    """The fitted model without its training summary, which saving and loading it leaves behind.
+
+    The summary holds the session, and Spark 4.1 cannot send that to a task once any job in it has observed metrics.
+    """
+    model, folder = estimator.fit(training), new_folder(training.sparkSession, "model")
+    model.save(folder)
+    return type(model).load(folder)

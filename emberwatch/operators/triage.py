@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from emberwatch.functions.alerts import named_entries
-from emberwatch.operators.learning import in_stable_order
+from emberwatch.operators.learning import fitted, in_stable_order
 
 
 def with_triage_tokens(alerts: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def train_triage_model(alerts: DataFrame) -> PipelineModel | None:
         # Unstandardised, the penalty keeps tokens that were seen only a few times close to zero.
         LogisticRegression(family="binomial", regParam=0.002, standardization=False, maxIter=30, tol=1e-4),
     ]
-    return Pipeline(stages=stages).fit(training)
+    return fitted(Pipeline(stages=stages), training)
 
 
 def triage(alerts: DataFrame, model: PipelineModel | None) -> DataFrame:

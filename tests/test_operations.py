@@ -7,6 +7,8 @@ import sys
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import Observation
+from pyspark.sql.functions import expr
 
 from emberwatch.catalog import all_jobs
 from emberwatch.expected import expected_sql
@@ -69,3 +71,8 @@ def test_concurrent_actions_keep_their_order_and_their_errors(spark):
     assert concurrently(spark, lambda: values(spark.range(2), "id"), spark.range(5).count) == [[0, 1], 5]
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, spark.range(5).count, lambda: 1 / 0)
+
+
+def test_models_still_score_in_a_session_that_has_observed_metrics(spark, sample_data):
+    spark.range(1).observe(Observation(), expr("count(*) AS n")).collect()
+    assert values(all_jobs()["alert_triage_model"](spark, sample_data), "probability")
