@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from emberwatch.llm.corpus import TEXT, TOKENS, WORDS, let
+from emberwatch.operators.learning import fitted
 from emberwatch.workspace import stage
 
 GOOD, ABSTAIN, JUNK = 1, 0, -1
@@ -134,7 +135,7 @@ def train_scorer(
     if examples.isEmpty():
         return None
     weighted = examples.selectExpr("features", "stack(2, 1D, weak_label, 0D, 1 - weak_label) AS (label, weight)")
-    return LogisticRegression(weightCol="weight", regParam=penalty, maxIter=50, tol=1e-4).fit(weighted)
+    return fitted(LogisticRegression(weightCol="weight", regParam=penalty, maxIter=50, tol=1e-4), weighted)
 
 
 def classify_quality(docs: DataFrame, scorer: LogisticRegressionModel | None, threshold: float = 0.5) -> DataFrame:
