@@ -36,6 +36,7 @@ FILES = pa.schema(
     | dict.fromkeys(["is_hidden", "has_mark"], pa.bool_())
 )
 RAW_LINES = pa.schema({"source_name": pa.string(), "value": pa.binary()})
+UNPACKED_LINES = pa.schema({"file": pa.string(), "value": pa.binary(), "error": pa.string()})
 
 # The file of a line from Spark's text reader, spelled as Hadoop lists it.
 FILE = """replace(IF(contains(_metadata.file_path, '%'), url_decode(replace(_metadata.file_path, '+', '%2B')),
@@ -92,6 +93,20 @@ def read_log_lines(files: DataFrame) -> DataFrame:
     return lines
 
 
+def unpack_archives(files: DataFrame) -> DataFrame:
+    """``file``, ``line`` and ``read_error`` for a batch or stream of ``file`` names on stores that tasks can reach.
+
+    An archive is tested to its end before any line leaves it. A damaged one gives just one row, which has its error.
+    """
+
+    def rows_of(row: dict) -> Iterable[dict]:
+        tested = row | _test(row["file"])
+        return [tested] if "error" in tested else _lines_in(row)
+
+    unpacked = _for_each(files.select("file"), rows_of, UNPACKED_LINES)
+    return unpacked.selectExpr("file", f"{decode_utf8('value')} AS line", "error AS read_error")
+
+
 def with_marks_restored(lines: DataFrame) -> DataFrame:
     """Put the byte-order mark that Spark's reader drops back, in a batch or stream with the ``TEXT_COLUMNS``."""
 
@@ -119,14 +134,14 @@ def _named(spark: SparkSession, path: str) -> list[str]:
 
 
 def _for_each(files: DataFrame, rows_of: Callable[[dict], Iterable[dict]], schema: pa.Schema) -> DataFrame:
-    """The rows that ``rows_of`` gives for each file, with the files dealt over all cores."""
+    """The rows that ``rows_of`` gives for each file, with the files dealt over all cores, as a stream's are."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for file in batch.to_pylist() for row in rows_of(file))
         while some := list(islice(rows, 10_000)):
             yield pa.RecordBatch.from_pylist(some, schema)
 
-    dealt = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file")
+    dealt = files if files.isStreaming else files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file")
     return dealt.mapInArrow(run, from_arrow_schema(schema))
 
 
@@ -172,9 +187,9 @@ def _has_mark(file: str) -> bool:
 
 
 def _lines_in(file: dict) -> Iterator[dict]:
-    """Cut a file that Spark does not see into lines. The last of each piece waits, as it may go on in the next."""
+    """Cut a file into lines inside one task. The last of each piece waits, as it may go on in the next."""
     waiting = []
     for piece in chain(filter(None, content_of(*reach(file["file"]))), [b""]):
         lines = b"".join([*waiting, piece]).splitlines(keepends=True)
         waiting = [lines.pop()] if piece else []
-        yield from ({"source_name": file["source_name"], "value": line.rstrip(b"\r\n")} for line in lines)
+        yield from (file | {"value": line.rstrip(b"\r\n")} for line in lines)

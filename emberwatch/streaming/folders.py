@@ -12,60 +12,92 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emberwatch.config import ConfigLike, LogSource, load_config
 from emberwatch.operators.joins import Lookup
-from emberwatch.session import session_defaults
-from emberwatch.sources.archives import split_store
+from emberwatch.session import concurrently, session_defaults
+from emberwatch.sources.archives import UNPACKERS, reach, split_store
 from emberwatch.sources.clocks import written_time
 from emberwatch.sources.files import SMALL_FILE_SETTINGS
 from emberwatch.sources.filesystem import qualified
-from emberwatch.sources.log_files import TEXT_COLUMNS, with_marks_restored
+from emberwatch.sources.log_files import FILE, TEXT_COLUMNS, unpack_archives, with_marks_restored
 from emberwatch.sources.parsing import parse_lines
 from emberwatch.sources.tables import file_stream
 from emberwatch.streaming.ingest import ParsedTables
+from emberwatch.streaming.outputs import AppendedTable
 from emberwatch.streaming.runner import LiveJob, start_job
 
 # What the signs of a glob are in a regular expression.
 GLOB_SIGNS = {"*": "[^/]*", "?": "[^/]", "{": "(?:", ",": "|", "}": ")"}
 COMMA_OUTSIDE_BRACES = r",(?![^{]*\})"
 
+# The names of archives in either case, as a glob and as a condition.
+ARCHIVE_GLOB = "*{" + re.sub("[a-z]", lambda letter: f"[{letter[0]}{letter[0].upper()}]", ",".join(UNPACKERS)) + "}"
+IS_ARCHIVE = " OR ".join(f"endswith(lower(_metadata.file_name), '{suffix}')" for suffix in UNPACKERS)
+
+WHOLE_FILES = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+
 
 def stream_log_lines(spark: SparkSession, sources: Sequence[LogSource]) -> DataFrame:
     """``source_name``, ``file`` and ``line`` from each file that lands under a source's path, at any depth and age.
 
-    A path may be a glob and need not exist yet. Large files are split over many tasks, and archives are unpacked. All
-    paths on one file system are a single stream, so sources can be added between runs, and a line finds its source by
-    the opening of its file's name.
+    A path may be a glob and need not exist yet. Large plain files are split over many tasks, and archives are unpacked.
+    A damaged archive gives no line but one row with its ``read_error``, which is otherwise null. All paths on one file
+    system are watched together, so sources can be added between runs, and a line finds its source by the opening of
+    its file's name.
     """
     paths, by_store = {source.name: qualified(spark, source.path) for source in sources}, defaultdict(list)
     for store, path in map(split_store, sorted(set(paths.values()))):
         by_store[store].append(re.sub(rf"\\|{COMMA_OUTSIDE_BRACES}", r"\\\g<0>", path.lstrip("/")))
-    reader = file_stream(spark, "value STRING").option("recursiveFileLookup", True)
-    texts = (reader.text(f"{store}/{{{','.join(own)}}}").selectExpr(*TEXT_COLUMNS) for store, own in by_store.items())
+    lines = reduce(DataFrame.unionByName, (_lines_on(spark, store, own) for store, own in by_store.items()))
 
     routes = [{"source_name": name, **_route(path)} for name, path in paths.items()]
     depths = {route["opening"].count("/") + 1 for route in routes}
     openings = ", ".join(f"substring_index(file, '/', {depth})" for depth in sorted(depths))
-    lines = with_marks_restored(reduce(DataFrame.union, texts))
     asking = lines.selectExpr("*", f"explode(array_distinct(array({openings}))) AS opening")
     owners = Lookup(spark.createDataFrame(pa.Table.from_pylist(routes)))
     routed = owners.join_to(asking, ["opening"], spread_by=["line"])
-    return routed.where("pattern = '' OR file RLIKE pattern").select("source_name", "file", "line")
+    return routed.where("pattern = '' OR file RLIKE pattern").select("source_name", "file", "line", "read_error")
+
+
+def unreadable_files(spark: SparkSession, folder: str) -> AppendedTable:
+    """The archives that the job writing to ``folder`` could not read to their end, once for each of their sources."""
+    return AppendedTable(spark, f"{folder}/unreadable_files", "source_name STRING, file STRING, error STRING")
 
 
 def start_log_folders(spark: SparkSession, config: ConfigLike, folder: str, every: str | None = None) -> LiveJob:
     """Parse each line in the active sources' files exactly once. The results are the events, each with its ``file``.
 
-    ``events``, by event date, ``quarantine`` and ``batch_counts`` are plain Parquet folders. A file is read once, so
-    it must land whole: write it under a name that starts with a dot, then rename it. A damaged archive stops the job
-    until it is replaced.
+    ``events``, by event date, ``quarantine``, ``batch_counts`` and ``unreadable_files`` are plain Parquet folders. A
+    file is read once, so it must land whole: write it under a name that starts with a dot, then rename it. A damaged
+    archive is recorded and none of its lines count, so a sound copy can be delivered later under a new name.
     """
     config = load_config(config)
     if not (active := config.active_sources()):
         raise ValueError("The configuration has no active source to watch.")
     clock = written_time(config.default_year)
     parsed = parse_lines(stream_log_lines(spark, active), config.source_table(spark), config.formats, clock)
-    tables = ParsedTables(parsed, folder)
+    tables, unreadable = ParsedTables(parsed.drop("read_error"), folder), unreadable_files(spark, folder)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        lines = batch.where("read_error IS NULL").drop("read_error")
+        damaged = batch.where("read_error IS NOT NULL").selectExpr("source_name", "file", "read_error AS error")
+        concurrently(
+            batch.sparkSession, lambda: tables.append(lines, batch_id), lambda: unreadable.append(damaged, batch_id)
+        )
+
     with session_defaults(spark, SMALL_FILE_SETTINGS):
-        return start_job(parsed, folder, tables.append, tables.events.read, every)
+        return start_job(parsed, folder, write_batch, tables.events.read, every)
+
+
+def _lines_on(spark: SparkSession, store: str, paths: Sequence[str]) -> DataFrame:
+    """Spark's text reader fails on a damaged archive, so it gets only the plain files, and archives arrive as names.
+
+    On a store that only Spark can reach it gets both. Damage there stops the job instead of going unseen.
+    """
+    glob, can_test = f"{store}/{{{','.join(paths)}}}", reach(f"{store}/") is not None
+    text = file_stream(spark, "value STRING").load(glob, "text", recursiveFileLookup=True)
+    plain = with_marks_restored(text.where(f"NOT ({can_test} AND ({IS_ARCHIVE}))").selectExpr(*TEXT_COLUMNS))
+    listing = file_stream(spark, WHOLE_FILES).options(recursiveFileLookup=True, pathGlobFilter=ARCHIVE_GLOB)
+    names = listing.load(glob, "binaryFile").where(str(can_test)).selectExpr(f"{FILE} AS file")
+    return plain.unionByName(unpack_archives(names), allowMissingColumns=True)
 
 
 def _route(path: str) -> dict[str, str]:

@@ -12,8 +12,10 @@ import duckdb
 import pyarrow as pa
 import pytest
 
+from emberwatch.plans.engine import run_on_files
 from emberwatch.sources.log_files import inspect_files, read_log_lines
-from emberwatch.streaming.folders import start_log_folders
+from emberwatch.streaming import folders
+from emberwatch.streaming.folders import start_log_folders, unreadable_files
 from tests.support import forget_last_batch, stop_before_writing, values
 
 BOM = "\N{BOM}".encode()
@@ -79,6 +81,38 @@ def test_stops_and_new_sources_cost_no_line_and_another_tool_recounts_every_batc
     assert spark.read.parquet(f"{output}/events").count() == 3
 
 
+def test_damaged_archives_are_recorded_once_and_the_stream_agrees_with_a_run_over_the_same_files(spark, tmp_path):
+    logs, output = tmp_path / "a 50%+b", f"{tmp_path}/out"
+    detection = dict.fromkeys(["statistical", "ml", "rules"], {"enabled": False})
+    config = {**ssh_sources(one=logs), "detection": detection, "alerting": {"output_formats": []}}
+    large = gzip.compress(logins(*range(1000, 30_000)))
+    land(logs / "cut.gz", large[: len(large) // 2])
+    assert start_log_folders(spark, config, output).finish().isEmpty()
+
+    land(logs / "plain.log", logins(1))
+    land(logs / "old" / "marked.bz2", bz2.compress(BOM + logins(2, 3, end="\r")))
+    land(logs / "CAPITALS.GZ", gzip.compress(logins(4)))
+    land(logs / "never_packed.deflate", logins(5))
+    with stop_before_writing("quarantine"):
+        start_log_folders(spark, config, output).finish()
+    events, damaged = start_log_folders(spark, config, output).finish(), unreadable_files(spark, output).read()
+
+    assert values(events, "port") == [1, 3, 4]
+    assert values(damaged.where("error != ''"), "substring_index(file, '/', -1)") == ["cut.gz", "never_packed.deflate"]
+    counts = spark.read.parquet(f"{output}/batch_counts")
+    assert values(counts, "batch_id", "lines", "events", "rejects") == [(0, 0, 0, 0), (1, 4, 3, 1)]
+    run = run_on_files(spark, config, f"{tmp_path}/at_once")
+    assert events.select(run.events.columns).orderBy("port").collect() == run.events.orderBy("port").collect()
+    assert values(run.metrics, "unreadable_files") == [2]
+
+
+def test_archives_on_a_store_that_only_spark_reaches_are_streamed_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "reach", lambda _: None)
+    land(tmp_path / "logs" / "a.gz", gzip.compress(logins(1)))
+    events = start_log_folders(spark, ssh_sources(one=tmp_path / "logs"), f"{tmp_path}/out").finish()
+    assert values(events, "port") == [1]
+
+
 def test_a_configuration_without_active_sources_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="no active source"):
         start_log_folders(spark, {}, str(tmp_path))
