@@ -97,7 +97,7 @@ def run_on_lines(lines: DataFrame, sources: DataFrame, config: Config, folder: s
         alerts = publish(alerts, f"{folder}/alerts", watch=counts.counting(alerts_kept="true"))
 
         wanted = alerting.report_place(folder), alerting.output_formats, alerting.min_severity_to_report
-        with meanwhile(spark, lambda: write_reports(alerts, *wanted)) as reports:
+        with meanwhile(spark, lambda: write_reports(alerts, *wanted, typed=True)) as reports:
             statistical, ml = anomalies.result()
             metrics = _metrics(route_sources(sources, config.formats), counts.table(COUNTERS))
             metrics = publish(metrics, f"{folder}/metrics")

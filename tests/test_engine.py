@@ -69,7 +69,7 @@ def test_a_run_over_files_takes_sources_in_configured_order(spark, log_sources,
         "alert_type": "port_scan",
         "severity": "CRITICAL",
         "timestamp": "1900-01-09T08:00:00",
-        "details": {"source_ip": "10.0.0.9", "unique_ports": "55", "total_connections": "67"},
+        "details": {"source_ip": "10.0.0.9", "unique_ports": 55, "total_connections": 67},
         "context": {"description": "Potential port scan: 55 unique ports from 10.0.0.9"},
     }
 
