@@ -26,11 +26,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.functions import expr
 
 from emberwatch.llm.batches import Columns, bounds_of, map_slices, pack, ranges, unpack
-from emberwatch.llm.compact_windows import band_signatures
 from emberwatch.llm.corpus import DOC_ID, TEXT, WORDS, let, settle, whole_row, with_new_text
 from emberwatch.llm.passage_join import DOCUMENT, content_hashes, further_matches, similarities
+from emberwatch.llm.shared_windows import shared_windows
 from emberwatch.llm.words import PUNCTUATION_ATTACHED, Sequences, hash_words, shingles_of
-from emberwatch.operators.bloom import BloomFilter
 from emberwatch.operators.joins import Lookup
 from emberwatch.operators.timeline import Total, with_earlier
 from emberwatch.workspace import release, stage
@@ -44,7 +43,6 @@ FULLY_LINKED_HOLDERS = 3
 # These sizes shape the plan and never change a result.
 MAX_HOLDERS_IN_A_TASK = 1024
 TILE_SHINGLES = 256
-SIGNING_SLICE_BYTES = 2**21
 COMPARING_SLICE_BYTES = 2**17
 
 
@@ -141,29 +139,7 @@ def _candidates(texts: DataFrame, search: PassageSearch) -> tuple[DataFrame, Dat
     A passage's main link is that to the earliest holder of its signature in the first band. The second result is the
     windows of signatures whose holders are not all linked to each other.
     """
-
-    def sign(batch: pa.RecordBatch) -> Iterator[Columns]:
-        shingles = search.shingles(batch["text"])
-        for signatures, windows in band_signatures(shingles, search.width, search.n_bands, search.band_size):
-            row = shingles.text_of(windows.pivot)
-            yield {
-                "signature": signatures,
-                **{name: batch[name].take(row) for name in DOCUMENT},
-                "pivot": windows.pivot - shingles.bounds[row],
-                "extent": (windows.pivot - windows.first) * search.width + windows.last - windows.first,
-            }
-
-    schema = "signature BIGINT, doc_id BIGINT, variant INT, pivot BIGINT, extent BIGINT"
-    all_windows = settle(map_slices(texts, sign, schema, slice_bytes=SIGNING_SLICE_BYTES))
-    repeated = settle(
-        all_windows.groupBy("signature")
-        .agg(expr("count(*) AS n"), expr("min(doc_id) < max(doc_id) AS is_shared"))
-        .where("is_shared")
-    )
-    # Most signatures occur once, and their windows need not be shuffled again.
-    screen = BloomFilter(repeated.select("signature"))
-    windows = stage(screen.mark(all_windows, "may_repeat").where("may_repeat").drop("may_repeat"))
-    release(all_windows, screen.table)
+    windows, repeated = shared_windows(texts, search)
     span = f"pivot - extent DIV {search.width} AS first", f"extent % {search.width} + 1 AS n_passages"
     window = f"struct({', '.join(span)}, source.pivot - pivot AS shift, is_main)"
     candidates = settle(

@@ -10,8 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from emberwatch.llm import passage_join
-from emberwatch.llm.compact_windows import CartesianForest
+from emberwatch.llm import passage_join, shared_windows
+from emberwatch.llm.compact_windows import CartesianForest, band_signatures
 from emberwatch.llm.corpus import read_texts
 from emberwatch.llm.passages import PassageSearch, find_repeated_passages, remove_repeated_passages
 from tests.llm.support import assert_columns_kept, bag, documents, made_up_words, odd_rows
@@ -51,6 +51,27 @@ def test_every_passage_is_in_exactly_one_window_whose_pivot_is_its_minimum(width
         assert found == [(n, n + np.argmin(ranks[n : n + width])) for n in starts]
 
 
+def test_packed_windows_give_every_shared_signature_with_its_count_and_places(spark, monkeypatch):
+    monkeypatch.setattr(shared_windows, "WINDOWS_PER_BUCKET", 200)
+    random, search, session = Random(19), PassageSearch(), spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    passage = made_up_words(random, 80)
+    texts = [[], ["loop"] * 300, *(made_up_words(random, 9 * n) + passage * (n % 3) for n in range(30))]
+    rows, places = list(enumerate(map(" ".join, texts))), defaultdict(list)
+    for doc_id, text in rows:
+        shingles = search.shingles(pa.array([text]))
+        for signatures, own in band_signatures(shingles, search.width, search.n_bands, search.band_size):
+            for signature, first, last, pivot in zip(*(column.tolist() for column in (signatures, *own))):
+                places[signature].append((doc_id, pivot, (pivot - first) * search.width + last - first))
+    shared = {signature: own for signature, own in places.items() if own[0][0] != own[-1][0]}
+
+    docs = documents(session, rows).selectExpr("doc_id", "0 AS variant", "text")
+    windows, counts = shared_windows.shared_windows(docs, search)
+    assert shared and values(counts, "signature", "n") == sorted((key, len(own)) for key, own in shared.items())
+    found = [row for row in values(windows, "signature", "doc_id", "pivot", "extent") if row[0] in shared]
+    assert found == sorted((signature, *place) for signature, own in shared.items() for place in own)
+
+
 @pytest.mark.parametrize("session", ["spark", "spark_without_broadcasts"])
 def test_planted_passages_are_cut_out_to_the_word_and_odd_rows_left_alone(request, session):
     random = Random(7)
