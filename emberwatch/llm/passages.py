@@ -134,26 +134,31 @@ def _with_originals(rows: DataFrame) -> DataFrame:
 
 
 def _candidates(texts: DataFrame, search: PassageSearch) -> tuple[DataFrame, DataFrame]:
-    """For each pair of tiles, the ``windows`` of the one that are linked to the other.
+    """For each pair of tiles, the ``links`` from windows of the one to the other.
 
-    A passage's main link is that to the earliest holder of its signature in the first band. The second result is the
+    A link is one number, whose digits are the window's extent, the places of both pivots in their tiles, and whether
+    it is the main link: that to the earliest holder of the signature in the first band. The second result is the
     windows of signatures whose holders are not all linked to each other.
     """
     windows, repeated = shared_windows(texts, search)
-    span = f"pivot - extent DIV {search.width} AS first", f"extent % {search.width} + 1 AS n_passages"
-    window = f"struct({', '.join(span)}, source.pivot - pivot AS shift, is_main)"
+    pivots = f"pivot % {TILE_SHINGLES} * {TILE_SHINGLES} + source.pivot % {TILE_SHINGLES}"
     candidates = settle(
         _with_partners(windows, repeated)
         .selectExpr("*", "stack(2, earliest, signature % 2 = 0, nullif(latest, earliest), false) AS (source, is_main)")
         .where(f"doc_id > source.doc_id OR is_main AND {HOLDER} != source")
-        .groupBy(
+        .selectExpr(
             *DOCUMENT,
-            expr(f"pivot DIV {TILE_SHINGLES} AS tile"),
-            *(expr(f"source.{name} AS source_{name}") for name in DOCUMENT),
-            expr(f"source.pivot DIV {TILE_SHINGLES} AS source_tile"),
+            f"pivot DIV {TILE_SHINGLES} AS tile",
+            *(f"source.{name} AS source_{name}" for name in DOCUMENT),
+            f"source.pivot DIV {TILE_SHINGLES} AS source_tile",
+            f"(extent * {TILE_SHINGLES**2} + {pivots}) * 2 + int(is_main) AS link",
         )
-        .agg(expr(f"collect_set({window}) AS windows"))
+        # A pair of tiles has a bounded number of links, scattered over all tasks, so grouping earlier saves nothing.
+        .repartition(*TILE, *SOURCE_TILE)
+        .groupBy(*TILE, *SOURCE_TILE)
+        .agg(expr("collect_set(link) AS links"))
     )
+    span = f"pivot - extent DIV {search.width} AS first", f"extent % {search.width} + 1 AS n_passages"
     frequent = Lookup(repeated.where(f"n > {FULLY_LINKED_HOLDERS}").select("signature"))
     holders = frequent.join_to(windows, ["signature"], "left_semi", spread_by=[*DOCUMENT, "pivot"])
     partly_linked = settle(holders.selectExpr(*DOCUMENT, *span))
@@ -162,22 +167,20 @@ def _candidates(texts: DataFrame, search: PassageSearch) -> tuple[DataFrame, Dat
 
 
 def _with_partners(windows: DataFrame, repeated: DataFrame) -> DataFrame:
-    """The windows whose signature several documents have, with its ``earliest`` and its ``latest`` holder before them.
+    """Each window with the ``earliest`` and the ``latest`` holder of its signature before it.
 
-    ``repeated`` counts those signatures. The holders of a crowded one are put in order in slices, never by one task.
+    ``repeated`` counts the shared signatures. The holders of a crowded one are ordered in slices, never by one task.
     """
     crowded, order = Lookup(repeated.where(f"n > {MAX_HOLDERS_IN_A_TASK}").select("signature")), [*DOCUMENT, "pivot"]
     calm, crowds = (crowded.join_to(windows, ["signature"], how, spread_by=order) for how in ("left_anti", "left_semi"))
 
     before = f"""OVER (PARTITION BY signature ORDER BY {", ".join(order)}
                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
-    linked = calm.join(repeated.select("signature"), "signature", "left_semi").selectExpr(
-        "*", f"first({HOLDER}) {before} AS earliest", f"last({HOLDER}) {before} AS latest"
-    )
+    linked = calm.selectExpr("*", f"first({HOLDER}) {before} AS earliest", f"last({HOLDER}) {before} AS latest")
     if crowded.is_empty:
         return linked
     partners = {"earliest": Total("min", HOLDER), "latest": Total("max", HOLDER)}
-    return linked.unionByName(with_earlier(stage(crowds), ["signature"], [*order, "extent"], partners))
+    return linked.unionByName(with_earlier(settle(crowds.distinct()), ["signature"], [*order, "extent"], partners))
 
 
 def _compare(candidates: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
@@ -214,9 +217,13 @@ def _verify(pairs: pa.RecordBatch, search: PassageSearch) -> Iterator[Columns]:
     own_base = own_bounds[:-1] - search.tile_start(pairs["tile"].to_numpy())
     other_base = other_bounds[:-1] - search.tile_start(pairs["source_tile"].to_numpy())
 
-    first, n_passages, shift, is_main = (np.asarray(field) for field in pairs["windows"].flatten().flatten())
-    window, start = ranges(first, n_passages)
-    pair = np.repeat(np.arange(len(pairs)), pairs["windows"].value_lengths())[window]
+    digits = search.width, search.width, TILE_SHINGLES, TILE_SHINGLES, 2
+    to_pivot, n_more, place, source_place, is_main = np.unravel_index(pairs["links"].flatten().to_numpy(), digits)
+    linked = np.repeat(np.arange(len(pairs)), pairs["links"].value_lengths())
+    pivot = pairs["tile"].to_numpy()[linked] * TILE_SHINGLES + place
+    shift = pairs["source_tile"].to_numpy()[linked] * TILE_SHINGLES + source_place - pivot
+    window, start = ranges(pivot - to_pivot, n_more + 1)
+    pair = linked[window]
     there = np.clip(other_base[pair] + start + shift[window], other_bounds[pair], other_bounds[pair + 1] - search.width)
     comparisons, asked = np.unique((own_base[pair] + start) * len(other) + there, return_inverse=True)
     here, there = np.divmod(comparisons, len(other))
@@ -243,7 +250,7 @@ def _verify(pairs: pa.RecordBatch, search: PassageSearch) -> Iterator[Columns]:
         yield rows(starts[opens], np.maximum.reduceat(ends, opens), similarity=best, content=pa.nulls(len(opens)))
 
     # A near match fails too: trimmed, it may be too short to report, though the passage repeats another in full.
-    failed = np.unique(asked[is_main[window] & (similarity[asked] < 1)])
+    failed = np.unique(asked[(is_main[window] == 1) & (similarity[asked] < 1)])
     content = content_hashes(passages[failed])
     yield rows(here[failed], here[failed] + search.width, similarity=np.ones(len(failed)), content=content)
 
