@@ -134,7 +134,7 @@ def _named(spark: SparkSession, path: str) -> list[str]:
 
 
 def _for_each(files: DataFrame, rows_of: Callable[[dict], Iterable[dict]], schema: pa.Schema) -> DataFrame:
-    """The rows that ``rows_of`` gives for each file, with the files dealt over all cores, as a stream's are."""
+    """The rows that ``rows_of`` gives for each file. Files are dealt over all cores; a stream's already are."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for file in batch.to_pylist() for row in rows_of(file))
