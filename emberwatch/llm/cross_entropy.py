@@ -6,27 +6,27 @@ the background on all. With interpolated absolute discounting, the log probabili
     log back-off weight(context) + log unigram probability(word) + gain(context, word)
 
 where the gain is zero unless the bigram's count exceeds the discount. The table of gains grows with the corpus and
-stays distributed. Only its frequent bigrams are broadcast, so the keys that would skew a join never enter one.
+stays distributed in shards. Only its frequent bigrams are broadcast, so no shard is asked for a key that would skew it.
 The same holds for the vocabulary: frequent words are broadcast and rare ones joined. A Bloom filter of the rare ones
 lets each task settle nearly all unknown words itself.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import broadcast, expr
+from pyspark.sql.functions import expr
 
 from emberwatch.llm.batches import Columns, bounds_of, map_slices, ranges, share
 from emberwatch.llm.corpus import DOC_ID, TEXT, mark_trusted, settle
 from emberwatch.llm.hash_filter import HashFilter
+from emberwatch.llm.shards import KeyValues, Shards
 from emberwatch.llm.words import PUNCTUATION_APART, hash_words
-from emberwatch.operators.bloom import BloomFilter
 from emberwatch.operators.joins import Lookup
 from emberwatch.workspace import release, stage
 
@@ -81,8 +81,7 @@ class SharedPart:
     vocabulary: Vocabulary
     log_back_off: np.ndarray
     log_unigram: np.ndarray
-    frequent_bigrams: pd.Index
-    frequent_gains: np.ndarray
+    frequent_gains: KeyValues
 
 
 @dataclass(frozen=True)
@@ -91,7 +90,6 @@ class LanguageModels:
 
     shared: SharedPart
     rare_words: DataFrame
-    frequent_gains: DataFrame
     rare_gains: DataFrame
 
 
@@ -105,8 +103,8 @@ def train_language_models(
     """Count the target model over the ``trusted`` ids and the background model over all of ``docs``.
 
     Tokens are lower-cased words and runs of punctuation. The vocabulary is those that occur at least twice in the
-    target; the others count as one unknown word. At most 1 / ``broadcast_word_share`` words and 1 / ``broadcast_share``
-    bigrams are sent to every task; neither share ever changes a score.
+    target; the others count as one unknown word. At most 1 / ``broadcast_word_share`` words and 2 / ``broadcast_share``
+    gains are sent to every task; neither share ever changes a score.
 
     A bigram's first ``discount`` sightings go to the back-off. The scored documents are themselves training data, and
     this keeps a model from knowing by heart what only a document and a few copies of it contain. Repeated rows count
@@ -116,7 +114,7 @@ def train_language_models(
         raise ValueError("The discount and both shares must be above 0.")
     texts = mark_trusted(docs, trusted)
     vocabulary, rare_words = _vocabulary(texts.where("is_trusted").select("text"), broadcast_word_share)
-    numbered, hashed = _bigram_counts(texts, vocabulary)
+    numbered, hashed = _bigram_counts(texts, vocabulary, Shards.enough_for(docs))
     sides = f"bigram DIV {vocabulary.size} AS context", f"bigram % {vocabulary.size} AS word"
     plain = numbered.selectExpr(*sides, *MODELS)
     resolved, has_unknown = plain.union(_resolved(hashed, rare_words)), f"{UNKNOWN} IN (context, word)"
@@ -143,13 +141,9 @@ def train_language_models(
     gains = settle(_gains(repeated, rare, reserved, unigram, discount).union(_rare_word_terms(rare, as_unknown)))
     release(numbered, hashed, corrected, contexts)
     is_frequent = f"n >= {broadcast_share * n_tokens[1]}D"
-    frequent = gains.where(f"{is_frequent} AND bigram >= 0").toArrow()
-    frequent_gains = np.stack([frequent[model].to_numpy() for model in MODELS])
-    shared = SharedPart(
-        vocabulary, _log_units(back_off), _log_units(unigram), pd.Index(frequent["bigram"].to_numpy()), frequent_gains
-    )
-    by_frequency = (gains.where(condition).drop("n") for condition in (is_frequent, f"NOT {is_frequent}"))
-    return LanguageModels(shared, rare_words, *by_frequency)
+    frequent = np.stack([column.to_numpy() for column in gains.where(is_frequent).drop("n").toArrow().columns])
+    shared = SharedPart(vocabulary, _log_units(back_off), _log_units(unigram), KeyValues.of(frequent))
+    return LanguageModels(shared, rare_words, gains.where(f"NOT {is_frequent}").drop("n"))
 
 
 def score_documents(docs: DataFrame, models: LanguageModels) -> DataFrame:
@@ -168,11 +162,7 @@ def score_documents(docs: DataFrame, models: LanguageModels) -> DataFrame:
         # Words that are not frequent count as unknown here, and their bigrams are handed on to be looked up.
         as_context, as_word = (np.where(side < 0, UNKNOWN, side) for side in (context, word))
         terms = part.log_back_off.take(as_context, axis=1) + part.log_unigram.take(as_word, axis=1)
-        place = part.frequent_bigrams.get_indexer(bigrams)
-        frequent = np.flatnonzero(place >= 0)
-        for row, gains in zip(terms, part.frequent_gains):
-            row[frequent] += gains[place[frequent]]
-        sums = np.add.reduceat(terms, bounds_of(n_tokens)[:-1], axis=1)
+        sums = np.add.reduceat(terms + part.frequent_gains.values_of(bigrams), bounds_of(n_tokens)[:-1], axis=1)
         no_words = dict.fromkeys(["context", "word"], pa.nulls(len(batch)))
         yield {"doc_id": batch["doc_id"], "n_tokens": n_tokens, **dict(zip(MODELS, sums)), **no_words}
 
@@ -181,42 +171,38 @@ def score_documents(docs: DataFrame, models: LanguageModels) -> DataFrame:
         no_sums = dict.fromkeys(["n_tokens", *MODELS], pa.nulls(np.count_nonzero(is_open)))
         yield {"doc_id": batch["doc_id"].take(row[is_open]), **words, **no_sums}
 
-    def rare_bigrams(batch: pa.RecordBatch) -> Iterator[Columns]:
+    def rare_bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         part: SharedPart = shared.value
-        context, word, n_tokens = part.vocabulary.bigrams(batch["text"])
+        context, word, n_tokens = part.vocabulary.bigrams(texts)
         bigrams = part.vocabulary.numbered(context, word)
-        is_rare = (bigrams >= 0) & (part.frequent_bigrams.get_indexer(bigrams) < 0)
-        row, _ = ranges(n_tokens, n_tokens)
-        yield {"doc_id": batch["doc_id"].take(row[is_rare]), "bigram": bigrams[is_rare]}
+        is_rare = (bigrams >= 0) & ~part.frequent_gains.has(bigrams)
+        return bigrams[is_rare], np.add.reduceat(is_rare, bounds_of(n_tokens)[:-1], dtype=np.int64)
 
-    def gains_of(keys: DataFrame) -> DataFrame:
-        likely = with_gains.mark(keys, "is_likely").where("is_likely").drop("is_likely")
-        return likely.join(models.rare_gains, "bigram")
+    def listed_keys(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
 
-    # The two kinds of bigram are joined in turn, so that only one shuffle is ever on disk.
-    texts, with_gains = docs.selectExpr(DOC_ID, TEXT), BloomFilter(models.rare_gains.select("bigram"))
-    numbered = _summed(gains_of(map_slices(texts, rare_bigrams, "doc_id BIGINT, bigram BIGINT")), "doc_id")
+    # The two kinds of bigram are looked up in turn, so that only one shuffle is ever on disk.
+    texts, frequent, rare = docs.selectExpr(DOC_ID, TEXT), models.shared.frequent_gains, models.rare_gains
+    shards = Shards.enough_for(docs, rare.count())
+    numbered = shards.sum_by_document(texts, rare_bigrams, frequent, rare.where("bigram >= 0"))
     schema = "doc_id BIGINT, n_tokens BIGINT, target BIGINT, background BIGINT, context BIGINT, word BIGINT"
     scanned = settle(map_slices(texts, local_terms, schema))
     keys = (
         _resolved(scanned.where("word IS NOT NULL").select("doc_id", "context", "word"), models.rare_words)
         .selectExpr("doc_id", "word", models.shared.vocabulary.bigram_sql)
-        .selectExpr("doc_id", "stack(2, bigram, IF(word < 0, word, NULL)) AS bigram")
-        .where("bigram IS NOT NULL")
+        .selectExpr("doc_id", "IF(word < 0, array(bigram, word), array(bigram)) AS keys")
     )
-    # Fewer than 2 / broadcast_share keys can be that frequent.
-    frequent = broadcast(models.frequent_gains)
-    hashed = gains_of(keys.join(frequent, "bigram", "left_anti")).unionByName(keys.join(frequent, "bigram"))
+    hashed = shards.sum_by_document(keys, listed_keys, frequent, rare.where("bigram < 0"))
 
     entropies = (expr(f"-sum({model}) / {UNITS_PER_BIT} / sum(n_tokens) AS {model}_entropy") for model in MODELS)
     scores = settle(
         scanned.where("word IS NULL")
-        .unionByName(numbered.unionByName(hashed.drop("bigram")), allowMissingColumns=True)
+        .unionByName(numbered.union(hashed), allowMissingColumns=True)
         .groupBy("doc_id")
         .agg(expr("sum(n_tokens) AS n_tokens"), *entropies)
         .withColumn("entropy_difference", expr("target_entropy - background_entropy"))
     )
-    release(numbered, scanned, with_gains.table)
+    release(numbered, hashed, scanned)
     return scores
 
 
@@ -265,7 +251,7 @@ def _vocabulary(texts: DataFrame, frequent_share: float) -> tuple[Vocabulary, Da
     return Vocabulary(frequent, HashFilter.of(rare, "rare_word", MAX_FILTER_BYTES)), rare
 
 
-def _bigram_counts(texts: DataFrame, vocabulary: Vocabulary) -> tuple[DataFrame, DataFrame]:
+def _bigram_counts(texts: DataFrame, vocabulary: Vocabulary, shards: Shards) -> tuple[DataFrame, DataFrame]:
     """The bigrams without a rare word and those with one, counted in turn so that only one shuffle is ever on disk."""
     shared = share(texts.sparkSession, vocabulary)
 
@@ -274,27 +260,20 @@ def _bigram_counts(texts: DataFrame, vocabulary: Vocabulary) -> tuple[DataFrame,
         trusted = np.repeat(batch["is_trusted"].cast(pa.int64()).to_numpy(), n_tokens)
         return context, word, shared.value.numbered(context, word), trusted
 
-    def count_numbered(batch: pa.RecordBatch) -> Iterator[Columns]:
+    def numbered(batch: pa.RecordBatch) -> np.ndarray:
         *_, bigrams, trusted = sightings_in(batch)
-        # The lowest bit says whether a sighting is trusted, so that one sort gives both counts.
-        sightings = np.sort((2 * bigrams + trusted)[bigrams >= 0])
-        firsts = np.flatnonzero(np.diff(sightings >> 1, prepend=-1))
-        yield {
-            "bigram": sightings[firsts] >> 1,
-            "target": np.add.reduceat(sightings & 1, firsts),
-            "background": np.diff(firsts, append=len(sightings)),
-        }
-
-    def list_hashed(batch: pa.RecordBatch) -> Iterator[Columns]:
-        context, word, bigrams, trusted = sightings_in(batch)
-        rare = np.flatnonzero(bigrams < 0)
-        yield {"context": context[rare], "word": word[rare], "target": trusted[rare], "background": np.ones_like(rare)}
+        own = np.flatnonzero(bigrams >= 0)
+        return np.stack([bigrams[own], trusted[own], np.ones_like(own)])
 
-    def counted(kernel: Callable, *key: str) -> DataFrame:
-        schema = ", ".join(f"{name} BIGINT" for name in (*key, *MODELS))
-        return _summed(map_slices(texts, kernel, schema, slice_bytes=COUNTING_SLICE_BYTES), *key)
+    def hashed(batch: pa.RecordBatch) -> np.ndarray:
+        context, word, bigrams, trusted = sightings_in(batch)
+        own = np.flatnonzero(bigrams < 0)
+        return np.stack([context[own], word[own], trusted[own], np.ones_like(own)])
 
-    return counted(count_numbered, "bigram"), counted(list_hashed, "context", "word")
+    return (
+        shards.count_by_key(texts, numbered, ["bigram"], MODELS),
+        shards.count_by_key(texts, hashed, ["context", "word"], MODELS),
+    )
 
 
 def _summed(rows: DataFrame, *key: str) -> DataFrame:
