@@ -9,19 +9,23 @@ from __future__ import annotations
 import re
 import sys
 from codecs import BOM_UTF8
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import partial
 from itertools import chain, islice
 from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from py4j.protocol import Py4JJavaError
 from pyarrow.fs import FileSelector, FileType
 from pyspark import cloudpickle
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from emberwatch.functions.text import decode_utf8, quote
 from emberwatch.operators.joins import Lookup
+from emberwatch.session import concurrently
 from emberwatch.sources.archives import READ_ERRORS, content_of, is_archive, reach
 from emberwatch.sources.filesystem import matching_paths
 from emberwatch.sources.store import read_folders
@@ -48,18 +52,23 @@ HIDDEN = re.compile(r"/[_.]|\._COPYING_$")
 UNFINISHED = re.compile(r"/\.|/_temporary/|\._COPYING_$")
 CHECKSUM = re.compile(r"/\.[^/]*\.crc$")
 
+# How Spark names the file that a job failed on, and the errors behind that.
+FAILED_FILE = re.compile(r"\[FAILED_READ_FILE[\w.]*\] Encountered error while reading file (\S+)\.\s")
+CAUSE = re.compile(r"^Caused by: (?:[\w$]+\.)*(.*)", re.MULTILINE)
+TRIALS_AT_ONCE = 16
+
 
 def inspect_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """``source_name`` and ``file`` for all that each source's path or glob holds, with the ``error`` if it is not read.
 
     Folders are searched to any depth. Archives are unpacked to their end in small steps, while of a plain file only
     the start is read. Dot files and half-copied ones found in a folder are recorded as skipped. A store that only
-    Spark can reach is listed by Spark and read untested, so damage there fails the run instead of going unseen.
+    Spark can reach is listed by Spark and tested with ``damage_found_by_spark``.
     """
     named = [
-        {"source_name": name, "path": path, "file": match}
+        {"source_name": name, "path": path, "file": match, "error": error}
         for name, path in paths.items()
-        for match in _named(spark, path)
+        for match, error in _named(spark, path).items()
     ]
     listed = _for_each(spark.createDataFrame(pa.Table.from_pylist(named, FILES)), _files_under, FILES)
     return stage(_for_each(listed, lambda row: [row if row["error"] else row | _test(row["file"])], FILES))
@@ -93,6 +102,40 @@ def read_log_lines(files: DataFrame) -> DataFrame:
     return lines
 
 
+def read_text_files(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    """Spark's text reader on exactly these files, whatever signs their names hold."""
+    return read_folders(spark, spark.read.format("text"), [re.sub(r"[][{}*?\\]", r"\\\g<0>", file) for file in files])
+
+
+def damage_found_by_spark(spark: SparkSession, files: Sequence[str]) -> dict[str, str]:
+    """The error of each file that Spark's text reader fails on, for stores that tasks cannot open themselves.
+
+    One job reads all files to their end and keeps nothing. If it fails on a file, the others are tried again in two
+    halves, so the reading grows only with the logarithm of the number of damaged files. Any other failure is raised.
+    A cut that one of Spark's codecs takes for the end of the file goes unseen; those for gzip and deflate never do.
+    """
+
+    def first_damage(group: Sequence[str]) -> dict[str, str]:
+        try:
+            read_text_files(spark, group).count()
+        except (Py4JJavaError, PySparkException) as error:
+            failed = FAILED_FILE.search(message := str(error))
+            if not failed or (file := _as_listed(failed[1])) not in group:
+                raise
+            return {file: ["Spark could not read it", *CAUSE.findall(message)][-1]}
+        return {}
+
+    errors, waiting = {}, [files] if files else []
+    while waiting:
+        groups, waiting = waiting[:TRIALS_AT_ONCE], waiting[TRIALS_AT_ONCE:]
+        for group, damage in zip(groups, concurrently(spark, *(partial(first_damage, group) for group in groups))):
+            if damage:
+                errors |= damage
+                others = [file for file in group if file not in damage]
+                waiting += filter(None, [others[::2], others[1::2]])
+    return errors
+
+
 def unpack_archives(files: DataFrame) -> DataFrame:
     """``file``, ``line`` and ``read_error`` for a batch or stream of ``file`` names on stores that tasks can reach.
 
@@ -125,12 +168,17 @@ def with_marks_restored(lines: DataFrame) -> DataFrame:
     return lines.mapInArrow(restore, lines.schema.toNullable()).drop("opens_file")
 
 
-def _named(spark: SparkSession, path: str) -> list[str]:
+def _named(spark: SparkSession, path: str) -> dict[str, str | None]:
+    """What a path names. On a store that only Spark can reach, these are all its files, with their errors."""
     matches = matching_paths(spark, path)
     if matches and not reach(matches[0]):
-        files = spark.read.option("recursiveFileLookup", True).text(path).inputFiles()
-        return [unquote(file).replace(":///", ":/") for file in files]
-    return matches
+        files = list(map(_as_listed, spark.read.option("recursiveFileLookup", True).text(path).inputFiles()))
+        return dict.fromkeys(files) | damage_found_by_spark(spark, files)
+    return dict.fromkeys(matches)
+
+
+def _as_listed(uri: str) -> str:
+    return unquote(uri).replace(":///", ":/")
 
 
 def _for_each(files: DataFrame, rows_of: Callable[[dict], Iterable[dict]], schema: pa.Schema) -> DataFrame:

@@ -17,7 +17,14 @@ from emberwatch.sources.archives import UNPACKERS, reach, split_store
 from emberwatch.sources.clocks import written_time
 from emberwatch.sources.files import SMALL_FILE_SETTINGS
 from emberwatch.sources.filesystem import qualified
-from emberwatch.sources.log_files import FILE, TEXT_COLUMNS, unpack_archives, with_marks_restored
+from emberwatch.sources.log_files import (
+    FILE,
+    TEXT_COLUMNS,
+    damage_found_by_spark,
+    read_text_files,
+    unpack_archives,
+    with_marks_restored,
+)
 from emberwatch.sources.parsing import parse_lines
 from emberwatch.sources.tables import file_stream
 from emberwatch.streaming.ingest import ParsedTables
@@ -33,6 +40,7 @@ ARCHIVE_GLOB = "*{" + re.sub("[a-z]", lambda letter: f"[{letter[0]}{letter[0].up
 IS_ARCHIVE = " OR ".join(f"endswith(lower(_metadata.file_name), '{suffix}')" for suffix in UNPACKERS)
 
 WHOLE_FILES = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+UNOPENED = "Not opened yet"
 
 
 def stream_log_lines(spark: SparkSession, sources: Sequence[LogSource]) -> DataFrame:
@@ -41,7 +49,8 @@ def stream_log_lines(spark: SparkSession, sources: Sequence[LogSource]) -> DataF
     A path may be a glob and need not exist yet. Large plain files are split over many tasks, and archives are unpacked.
     A damaged archive gives no line but one row with its ``read_error``, which is otherwise null. All paths on one file
     system are watched together, so sources can be added between runs, and a line finds its source by the opening of
-    its file's name.
+    its file's name. On a store that only Spark can reach, every archive gives one row with the error ``UNOPENED``; pass
+    those of each batch to ``open_archives``.
     """
     paths, by_store = {source.name: qualified(spark, source.path) for source in sources}, defaultdict(list)
     for store, path in map(split_store, sorted(set(paths.values()))):
@@ -57,6 +66,22 @@ def stream_log_lines(spark: SparkSession, sources: Sequence[LogSource]) -> DataF
     return routed.where("pattern = '' OR file RLIKE pattern").select("source_name", "file", "line", "read_error")
 
 
+def open_archives(unopened: DataFrame) -> DataFrame:
+    """The lines, or the one row with its error, that take the place of each ``UNOPENED`` row of a batch.
+
+    Only the names of that batch's archives pass through the driver, which has just listed them.
+    """
+    spark, owners = unopened.sparkSession, unopened.select("source_name", "file").toArrow()
+    files = sorted(set(owners["file"].to_pylist()))
+    errors = damage_found_by_spark(spark, files)
+    texts = {"file": list(errors), "line": [None] * len(errors), "read_error": list(errors.values())}
+    rows = spark.createDataFrame(pa.table(texts, pa.schema(dict.fromkeys(texts, pa.string()))))
+    if sound := [file for file in files if file not in errors]:
+        rows = rows.unionByName(read_text_files(spark, sound).selectExpr(*TEXT_COLUMNS), allowMissingColumns=True)
+    owned = Lookup(spark.createDataFrame(owners)).join_to(rows, ["file"], spread_by=["line"])
+    return owned.select("source_name", "file", "line", "read_error")
+
+
 def unreadable_files(spark: SparkSession, folder: str) -> AppendedTable:
     """The archives that the job writing to ``folder`` could not read to their end, once for each of their sources."""
     return AppendedTable(spark, f"{folder}/unreadable_files", "source_name STRING, file STRING, error STRING")
@@ -73,10 +98,18 @@ def start_log_folders(spark: SparkSession, config: ConfigLike, folder: str, ever
     if not (active := config.active_sources()):
         raise ValueError("The configuration has no active source to watch.")
     clock = written_time(config.default_year)
-    parsed = parse_lines(stream_log_lines(spark, active), config.source_table(spark), config.formats, clock)
+    tasks_reach_all = all(_tasks_reach(split_store(qualified(spark, source.path))[0]) for source in active)
+
+    def parse(lines: DataFrame) -> DataFrame:
+        return parse_lines(lines, config.source_table(lines.sparkSession), config.formats, clock)
+
+    parsed = parse(stream_log_lines(spark, active))
     tables, unreadable = ParsedTables(parsed.drop("read_error"), folder), unreadable_files(spark, folder)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        if not tasks_reach_all:
+            is_unopened = batch.read_error.eqNullSafe(UNOPENED)
+            batch = batch.where(~is_unopened).unionByName(parse(open_archives(batch.where(is_unopened))))
         lines = batch.where("read_error IS NULL").drop("read_error")
         damaged = batch.where("read_error IS NOT NULL").selectExpr("source_name", "file", "read_error AS error")
         concurrently(
@@ -88,16 +121,18 @@ def start_log_folders(spark: SparkSession, config: ConfigLike, folder: str, ever
 
 
 def _lines_on(spark: SparkSession, store: str, paths: Sequence[str]) -> DataFrame:
-    """Spark's text reader fails on a damaged archive, so it gets only the plain files, and archives arrive as names.
-
-    On a store that only Spark can reach it gets both. Damage there stops the job instead of going unseen.
-    """
-    glob, can_test = f"{store}/{{{','.join(paths)}}}", reach(f"{store}/") is not None
+    """Spark's text reader fails on a damaged archive, so it gets only the plain files, and archives arrive as names."""
+    glob = f"{store}/{{{','.join(paths)}}}"
     text = file_stream(spark, "value STRING").load(glob, "text", recursiveFileLookup=True)
-    plain = with_marks_restored(text.where(f"NOT ({can_test} AND ({IS_ARCHIVE}))").selectExpr(*TEXT_COLUMNS))
+    plain = with_marks_restored(text.where(f"NOT ({IS_ARCHIVE})").selectExpr(*TEXT_COLUMNS))
     listing = file_stream(spark, WHOLE_FILES).options(recursiveFileLookup=True, pathGlobFilter=ARCHIVE_GLOB)
-    names = listing.load(glob, "binaryFile").where(str(can_test)).selectExpr(f"{FILE} AS file")
-    return plain.unionByName(unpack_archives(names), allowMissingColumns=True)
+    names = listing.load(glob, "binaryFile").selectExpr(f"{FILE} AS file")
+    archives = unpack_archives(names) if _tasks_reach(store) else names.selectExpr("*", f"'{UNOPENED}' AS read_error")
+    return plain.unionByName(archives, allowMissingColumns=True)
+
+
+def _tasks_reach(store: str) -> bool:
+    return reach(f"{store}/") is not None
 
 
 def _route(path: str) -> dict[str, str]:

@@ -11,9 +11,11 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark.errors import AnalysisException
 
 from emberwatch.plans.engine import run_on_files
-from emberwatch.sources.log_files import inspect_files, read_log_lines
+from emberwatch.sources.archives import reach
+from emberwatch.sources.log_files import damage_found_by_spark, inspect_files, read_log_lines
 from emberwatch.streaming import folders
 from emberwatch.streaming.folders import start_log_folders, unreadable_files
 from tests.support import forget_last_batch, stop_before_writing, values
@@ -113,6 +115,42 @@ def test_archives_on_a_store_that_only_spark_reaches_are_streamed_once(spark, tm
     assert values(events, "port") == [1]
 
 
+def test_damage_on_a_store_that_only_spark_reaches_stops_neither_a_stream_nor_a_run(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.vault.link./logs", (logs := tmp_path / "logs").as_uri())
+    session, output, store = spark.newSession(), f"{tmp_path}/out", "viewfs://vault/logs"
+    assert reach(store) is None
+    detection = dict.fromkeys(["statistical", "ml", "rules"], {"enabled": False})
+    sources = ssh_sources(mixed=f"{store}/mixed", lost=f"{store}/lost")
+    config = {**sources, "detection": detection, "alerting": {"output_formats": []}}
+    land(logs / "mixed" / "plain.log", logins(1))
+    assert values(start_log_folders(session, config, output).finish(), "port") == [1]
+
+    large = gzip.compress(logins(*range(1000, 30_000)))
+    land(logs / "mixed" / "old" / "whole [1].gz", gzip.compress(logins(2, 3)))
+    land(logs / "mixed" / "cut 50%+é.gz", large[: len(large) // 2])
+    land(logs / "mixed" / "never_packed.gz", logins(4))
+    land(logs / "lost" / "cut.deflate", zlib.compress(logins(5, 6))[:-9])
+    with stop_before_writing("quarantine"):
+        start_log_folders(session, config, output).finish()
+    events, damaged = start_log_folders(session, config, output).finish(), unreadable_files(session, output).read()
+    assert values(events, "port") == [1, 2, 3]
+    assert values(damaged.where("error LIKE '%Exception: %'"), "source_name", "substring_index(file, '/', -1)") == [
+        ("lost", "cut.deflate"),
+        ("mixed", "cut 50%+é.gz"),
+        ("mixed", "never_packed.gz"),
+    ]
+
+    run = run_on_files(session, config, f"{tmp_path}/at_once")
+    assert values(run.events, "port") == [1, 2, 3]
+    outcomes = values(run.metrics, "source_name", "status", "file_count", "unreadable_files")
+    assert outcomes == [("lost", "failed", 1, 1), ("mixed", "partial", 4, 2)]
+
+
+def test_a_failure_that_is_not_damage_is_raised(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        damage_found_by_spark(spark, [f"file:{tmp_path}/absent.gz"])
+
+
 def test_a_configuration_without_active_sources_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="no active source"):
         start_log_folders(spark, {}, str(tmp_path))
