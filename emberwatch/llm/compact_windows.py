@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from emberwatch.llm.batches import ranges
+from emberwatch.llm.batches import bounds_of, ranges
 from emberwatch.llm.words import GOLDEN, Sequences, mix
 
 # A token's hash and its position share one integer, so that a minimum also tells where it lies.
@@ -40,8 +40,10 @@ class CartesianForest:
         self.hashes = tokens.hashes & ~POSITION_BITS
         self.positions = np.arange(len(tokens.hashes), dtype=np.uint64)
         self.by_token = np.sort(self.hashes | self.positions)
-        self.place_by_token = np.empty(len(self.hashes), np.int64)
-        self.place_by_token[self.by_token & POSITION_BITS] = self.positions
+        places = (self.by_token & POSITION_BITS).view(np.int64)
+        recurring = np.flatnonzero(self.by_token[1:] ^ self.by_token[:-1] <= POSITION_BITS)
+        self.next_equal = np.full(len(places), len(places))
+        self.next_equal[places[recurring]] = places[recurring + 1]
 
     def ranks(self, function: int) -> np.ndarray:
         """The tokens' hashes under one function, ties going to the left."""
@@ -60,22 +62,37 @@ class CartesianForest:
         has its least token several times, that whole chain of nodes is taken at once, so loops make no deep trees.
         """
         ranks = np.append(self.ranks(function), np.uint64(0))
-        left, right, levels = self.bounds[:-1], self.bounds[1:], [np.empty((3, 0), np.int64)]
-        while (is_wide := right - left >= self.width).any():
-            left, right = np.sort(left[is_wide]), np.sort(right[is_wide])
-            least = np.minimum.reduceat(ranks[: right[-1] + 1], np.stack([left, right], axis=1).ravel())[::2]
-            least = (least & POSITION_BITS).view(np.int64)
-
-            first_tie = self.place_by_token[least]
-            n_ties = np.searchsorted(self.by_token, self.hashes[least] | right.view(np.uint64)) - first_tie
-            stretch, tie = ranges(first_tie, n_ties)
-            pivot = (self.by_token[tie] & POSITION_BITS).view(np.int64)
-            start = np.where(tie == first_tie[stretch], left[stretch], np.roll(pivot, 1) + 1)
-
-            first, last = np.maximum(start, pivot - self.width + 1), np.minimum(pivot, right[stretch] - self.width)
-            levels.append(np.stack([first, last, pivot])[:, first <= last])
-            left, right = np.append(start, pivot[np.cumsum(n_ties) - 1] + 1), np.append(pivot, right)
-        return Windows(*np.sort(np.concatenate(levels, axis=1), axis=1))
+        left, right, nodes = self.bounds[:-1], self.bounds[1:], [np.empty((3, 0), np.int64)]
+        while len(wide := np.flatnonzero(right - left >= self.width)):
+            left, right = left[wide], right[wide]
+            least = np.minimum.reduceat(ranks[: right[-1] + 1], _interleaved(left, right))[::2]
+            pivot = (least & POSITION_BITS).view(np.int64)
+            chain_end = right
+            if len(tied := np.flatnonzero(self.next_equal[pivot] < right)):
+                left, pivot, right, chain_end = self._chains(left, pivot, right, tied)
+            nodes.append(np.stack([left, pivot, right]))
+            left, right = _interleaved(left, pivot + 1), _interleaved(pivot, chain_end)
+        left, pivot, right = np.concatenate(nodes, axis=1)
+        first, last = np.maximum(left, pivot - self.width + 1), np.minimum(pivot, right - self.width)
+        held = np.flatnonzero(first <= last)
+        order = np.sort(first[held] << 32 | held) & int(POSITION_BITS)
+        return Windows(first[order], last[order], pivot[order])
+
+    def _chains(
+        self, left: np.ndarray, pivot: np.ndarray, right: np.ndarray, tied: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """The same nodes and, after each ``tied`` one, its further equals; also where each right subtree ends."""
+        token = self.hashes[pivot[tied]]
+        first_tie, end = (np.searchsorted(self.by_token, token | edge[tied].view(np.uint64)) for edge in (pivot, right))
+        n_nodes = np.ones(len(pivot), np.int64)
+        n_nodes[tied] = end - first_tie
+        chain, tie = ranges(first_tie + 1, n_nodes[tied] - 1)
+        further = (bounds_of(n_nodes)[tied] - first_tie)[chain] + tie
+        left, pivot, right = (np.repeat(edge, n_nodes) for edge in (left, pivot, right))
+        pivot[further] = self.by_token[tie] & POSITION_BITS
+        chain_end = right.copy()
+        left[further] = chain_end[further - 1] = pivot[further - 1] + 1
+        return left, pivot, right, chain_end
 
 
 def band_signatures(
@@ -89,9 +106,11 @@ def band_signatures(
     forest = CartesianForest(tokens, width, frequencies)
     for band in range(n_bands):
         by_function = [forest.windows(band * band_size + member) for member in range(band_size)]
-        first = np.sort(np.concatenate([windows.first for windows in by_function]))
-        first = first[np.diff(first, prepend=-1) > 0]
-        covering = [np.searchsorted(windows.first, first, "right") - 1 for windows in by_function]
+        merged = np.concatenate([windows.first * band_size + member for member, windows in enumerate(by_function)])
+        merged.sort()
+        starts = merged // band_size
+        members, ends = merged - starts * band_size, np.flatnonzero(np.diff(starts, append=-1) != 0)
+        first, covering = starts[ends], [np.cumsum(members == member)[ends] - 1 for member in range(band_size)]
         last = np.min([windows.last[row] for windows, row in zip(by_function, covering)], axis=0)
         pivots = [windows.pivot[row] for windows, row in zip(by_function, covering)]
 
@@ -99,3 +118,9 @@ def band_signatures(
         for pivot in pivots:
             signatures = mix(signatures + tokens.hashes[pivot])
         yield (signatures << 1 | np.uint64(band > 0)).view(np.int64), Windows(first, last, pivots[0])
+
+
+def _interleaved(even: np.ndarray, odd: np.ndarray) -> np.ndarray:
+    both = np.empty(2 * len(even), even.dtype)
+    both[::2], both[1::2] = even, odd
+    return both

@@ -100,13 +100,23 @@ def candidate_pairs(windows: DataFrame, stretches: DataFrame, search: PassageSea
 
 
 def similarities(own: np.ndarray, other: np.ndarray, search: PassageSearch) -> tuple[np.ndarray, ...]:
-    """Jaccard similarity row by row, and for matches how many shingles at each end of ``own`` the other lacks."""
+    """Jaccard similarity row by row, and for matches how many shingles at each end of ``own`` the other lacks.
+
+    Rows that certainly fall short of ``min_similarity`` may be given 0.
+    """
+
+    def sketch(rows: np.ndarray) -> np.ndarray:
+        return np.bitwise_or.reduce(np.uint64(1) << (rows.astype(np.uint8) & 63), axis=1)
 
     def n_distinct(rows: np.ndarray) -> np.ndarray:
         return 1 + np.count_nonzero(np.diff(np.sort(rows)), axis=1)
 
     similarity, lead, trail = np.ones(len(own)), np.zeros(len(own), np.int64), np.zeros(len(own), np.int64)
     unequal = np.flatnonzero((own != other).any(axis=1))
+    # Each bit in which two sketches differ stands for a shingle that only one side has.
+    n_apart = np.bitwise_count(sketch(own[unequal]) ^ sketch(other[unequal])).astype(np.int64)
+    similarity[unequal] = 0
+    unequal = unequal[(2 * search.width - n_apart) / (2 * search.width + n_apart) >= search.min_similarity]
     union = n_distinct(np.hstack([own[unequal], other[unequal]]))
     similarity[unequal] = (n_distinct(own[unequal]) + n_distinct(other[unequal]) - union) / union
 

@@ -217,14 +217,8 @@ def _verify(pairs: pa.RecordBatch, search: PassageSearch) -> Iterator[Columns]:
     own_base = own_bounds[:-1] - search.tile_start(pairs["tile"].to_numpy())
     other_base = other_bounds[:-1] - search.tile_start(pairs["source_tile"].to_numpy())
 
-    digits = search.width, search.width, TILE_SHINGLES, TILE_SHINGLES, 2
-    to_pivot, n_more, place, source_place, is_main = np.unravel_index(pairs["links"].flatten().to_numpy(), digits)
-    linked = np.repeat(np.arange(len(pairs)), pairs["links"].value_lengths())
-    pivot = pairs["tile"].to_numpy()[linked] * TILE_SHINGLES + place
-    shift = pairs["source_tile"].to_numpy()[linked] * TILE_SHINGLES + source_place - pivot
-    window, start = ranges(pivot - to_pivot, n_more + 1)
-    pair = linked[window]
-    there = np.clip(other_base[pair] + start + shift[window], other_bounds[pair], other_bounds[pair + 1] - search.width)
+    pair, start, shift, main = _linked_passages(pairs, search.width)
+    there = np.clip(other_base[pair] + start + shift, other_bounds[pair], other_bounds[pair + 1] - search.width)
     comparisons, asked = np.unique((own_base[pair] + start) * len(other) + there, return_inverse=True)
     here, there = np.divmod(comparisons, len(other))
     passages = sliding_window_view(own, search.width)[here]
@@ -236,7 +230,7 @@ def _verify(pairs: pa.RecordBatch, search: PassageSearch) -> Iterator[Columns]:
         return {**{name: pairs[name].take(row) for name in [*DOCUMENT, "source_doc_id"]}, **words, **columns}
 
     # Equal passages are united only where they follow each other, so every passage of such a run has an equal.
-    if len(equal := np.unique(here[similarity == 1])):
+    if len(equal := _distinct(here[similarity == 1])):
         opens = np.flatnonzero((np.diff(equal, prepend=-2) > 1) | np.isin(equal, own_bounds))
         ends = np.maximum.reduceat(equal, opens) + search.width
         yield rows(equal[opens], ends, similarity=np.ones(len(opens)), content=pa.nulls(len(opens)))
@@ -250,11 +244,38 @@ def _verify(pairs: pa.RecordBatch, search: PassageSearch) -> Iterator[Columns]:
         yield rows(starts[opens], np.maximum.reduceat(ends, opens), similarity=best, content=pa.nulls(len(opens)))
 
     # A near match fails too: trimmed, it may be too short to report, though the passage repeats another in full.
-    failed = np.unique(asked[(is_main[window] == 1) & (similarity[asked] < 1)])
+    failed = np.flatnonzero((np.bincount(asked[main], minlength=len(here)) > 0) & (similarity < 1))
     content = content_hashes(passages[failed])
     yield rows(here[failed], here[failed] + search.width, similarity=np.ones(len(failed)), content=content)
 
 
+def _linked_passages(pairs: pa.RecordBatch, width: int) -> tuple[np.ndarray, ...]:
+    """The pair of tiles, start and distance to its counterpart of each linked passage, and the places of the main ones.
+
+    Most links repeat those of other bands, so the ones with the same distance are united before they are spelled out.
+    """
+    links, digits = pairs["links"], (width, width, TILE_SHINGLES, TILE_SHINGLES, 2)
+    to_pivot, n_more, place, source_place, is_main = np.unravel_index(links.flatten().to_numpy(), digits)
+    pair = np.repeat(np.arange(len(pairs)), links.value_lengths())
+    pivot = pairs["tile"].to_numpy()[pair] * TILE_SHINGLES + place
+    shift = pairs["source_tile"].to_numpy()[pair] * TILE_SHINGLES + source_place - pivot
+
+    # All windows go on one line, on which each pair of tiles and distance has a stretch of its own.
+    opening = (pair * 2 * TILE_SHINGLES + source_place - place) * (TILE_SHINGLES + width) + place - to_pivot
+    windows = np.stack([opening, n_more + 1, pair, pivot - to_pivot, shift, is_main])
+    opening, size, pair, first, shift, is_main = windows.take(np.argsort(opening), axis=1)
+    reached = np.append(opening[:1], np.maximum.accumulate(opening + size)[:-1])
+    overlap = np.maximum(reached - opening, 0)
+    n_new = np.maximum(size - overlap, 0)
+    window, start = ranges(first + overlap, n_new)
+    _, main = ranges(bounds_of(n_new)[:-1] - overlap, size * is_main)
+    return pair[window], start, shift[window], main
+
+
+def _distinct(ordered: np.ndarray) -> np.ndarray:
+    return ordered[np.diff(ordered, prepend=-1) > 0]
+
+
 def _matches(compared: DataFrame) -> DataFrame:
     """The verified stretches, and the failed passages that equal an earlier failed one.
 

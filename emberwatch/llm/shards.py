@@ -68,8 +68,8 @@ class Shards:
     ) -> DataFrame:
         """A stored table with the sums of ``counts`` for each ``key``.
 
-        ``sightings_in`` gives an array for a slice of texts, with a row for each of these names. It is summed before the
-        shuffle, so that even the commonest key leaves a slice only once.
+        ``sightings_in`` gives an array for a slice of texts, with a row for each of these names. It is summed before
+        the shuffle, so that even the commonest key leaves a slice only once.
         """
         names = [*key, *counts]
 
@@ -100,8 +100,8 @@ class Shards:
         """A stored table with the summed values of each ``doc_id``'s keys. One whose sums are 0 may be left out.
 
         ``rows`` has ``doc_id`` and one column of texts or lists, for a slice of which ``keys_in`` gives the keys end to
-        end and how many each row has. A key's values are in ``frequent``, or in the columns after the first of ``rare``,
-        or else 0. Every task knows the frequent keys, so those are scattered over the shards and burden none.
+        end and how many each row has. A key's values are in ``frequent``, or in the further columns of ``rare``, or
+        else 0. Every task knows the frequent keys, so those are scattered over the shards and burden none.
         """
         (_, source), (key, *names), shared = rows.columns, rare.columns, share(rows.sparkSession, frequent)
 

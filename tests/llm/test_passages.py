@@ -205,3 +205,13 @@ def test_tables_of_digits_give_few_pairs_to_verify(spark, monkeypatch):
     monkeypatch.setattr(passage_join, "candidate_pairs", counted)
     rows = [(n, " ".join(random.choices("0123", k=100))) for n in range(1600)]
     assert not removed_words(documents(spark, rows)) and n_pairs[0] < len(rows)
+
+
+@pytest.mark.parametrize("n_symbols", [30, 2**32])
+def test_the_sketches_turn_away_no_pair_that_reaches_the_threshold(n_symbols):
+    random, search = np.random.default_rng(5), PassageSearch()
+    own, edits = random.integers(n_symbols, size=(2, 5000, search.width), dtype=np.uint32)
+    other = np.where(random.random(own.shape) < random.random((len(own), 1)), edits, own)
+    exact = np.array([len(set(a) & set(b)) / len({*a, *b}) for a, b in zip(own.tolist(), other.tolist())])
+    found, *_ = passage_join.similarities(own, other, search)
+    assert ((found == exact) | (found == 0) & (exact < search.min_similarity)).all()
