@@ -102,11 +102,15 @@ class HammingIndex:
         by_block = zip(range(N_BLOCKS), _blocks(fingerprints).T, search.block_errors())
         keys = np.hstack([block * BLOCK_VALUES + (values[:, None] ^ errors) for block, values, errors in by_block])
         self.owners = (np.argsort(keys, axis=None) // keys.shape[1]).astype(np.int32)
-        self.keys, n_owners = np.unique(keys.astype(np.int32), return_counts=True)
+        keys, n_owners = np.unique(keys, return_counts=True)
         self.first_owner = bounds_of(n_owners).astype(np.int32)
+        # The keys as a bitmap, and how many lie before each of its words: a key's place then takes no search.
+        is_key = np.bincount(keys, minlength=N_BLOCKS * BLOCK_VALUES) > 0
+        self.key_bits = np.packbits(is_key, bitorder="little").view(np.uint64)
+        self.keys_before = bounds_of(np.bitwise_count(self.key_bits)).astype(np.int32)
         # For each value, a bit for every block in which it is a key. This small table turns away nearly all probes.
         self.blocks_with = np.zeros(BLOCK_VALUES, np.uint8)
-        np.bitwise_or.at(self.blocks_with, self.keys % BLOCK_VALUES, BLOCK_BITS[self.keys // BLOCK_VALUES])
+        np.bitwise_or.at(self.blocks_with, keys % BLOCK_VALUES, BLOCK_BITS[keys // BLOCK_VALUES])
 
     def near(self, probes: np.ndarray) -> set[tuple[int, int]]:
         """The places of a probe and a stored fingerprint, for each match."""
@@ -114,13 +118,15 @@ class HammingIndex:
         flags = self.blocks_with.take(blocks.ravel(), mode="wrap")
         hits = flags.view(np.uint32) & BLOCK_BITS.view(np.uint32)[0]
         passed = np.flatnonzero(hits != 0)
-        which, block = np.divmod(np.flatnonzero(hits[passed].view(np.uint8) != 0), N_BLOCKS)
-        probe = passed[which]
-        key = np.searchsorted(self.keys, (block * BLOCK_VALUES + blocks[probe, block]).astype(np.int32))
-        first = self.first_owner[key]
-        hit, entry = ranges(first, self.first_owner[key + 1] - first)
-        probe, stored = probe[hit], self.owners[entry]
-        is_near = np.bitwise_count(probes[probe] ^ self.fingerprints[stored]) <= self.radius
+        flagged = np.flatnonzero(hits.take(passed).view(np.uint8) != 0)
+        probe, block = passed.take(flagged // N_BLOCKS), flagged & (N_BLOCKS - 1)
+        key = block * BLOCK_VALUES + blocks.take(probe * N_BLOCKS + block)
+        n_from_key = np.bitwise_count(self.key_bits.take(key >> 6) >> (key & 63).view(np.uint64))
+        place = self.keys_before.take((key >> 6) + 1) - n_from_key
+        first = self.first_owner.take(place)
+        hit, entry = ranges(first, self.first_owner.take(place + 1) - first)
+        probe, stored = probe.take(hit), self.owners.take(entry)
+        is_near = np.flatnonzero(np.bitwise_count(probes.take(probe) ^ self.fingerprints.take(stored)) <= self.radius)
         return set(zip(probe[is_near].tolist(), stored[is_near].tolist()))
 
 
