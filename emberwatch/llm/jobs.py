@@ -23,7 +23,7 @@ from emberwatch.llm.passages import find_repeated_passages
 from emberwatch.llm.piece_encoding import decode_documents, encode_documents
 from emberwatch.llm.piece_model import PieceModel
 from emberwatch.llm.quality_rules import fit_log_ratios, judge_quality
-from emberwatch.llm.secret_scan import FIXED_PATTERNS, find_secrets, learn_dictionary
+from emberwatch.llm.secret_scan import FIXED_PATTERNS, KINDS, find_secrets, learn_dictionary
 from emberwatch.llm.simhash import near_duplicate_groups
 from emberwatch.llm.token_counts import count_tokens
 from emberwatch.llm.warc import read_archives, write_archives
@@ -94,20 +94,24 @@ def length_bucket_batches(spark: SparkSession, data_dir: str, tokenizer_path: st
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, with counts and a digest of those that fixed patterns find.
 
-    ``guess_costs`` has, for the values in credential contexts, how many guesses they take and by which patterns.
+    A fixed pattern is listed with its whole match, so an ``assign`` starts at its name. ``guess_costs`` has, for the
+    values in credential contexts, their own places, how many guesses they take and by which patterns.
     """
 
     def listed(spans: str) -> str:
-        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+        entry = f"struct(span.match_start, array_position(array{KINDS}, span.kind), span.end, span.kind)"
+        ordered = f"sort_array(transform({spans}, span -> {entry}))"
+        return f"array_join(transform({ordered}, span -> concat_ws(':', span.kind, span.match_start, span.end)), ',')"
 
     docs = read_texts(spark, data_dir)
     fixed = f"filter(spans, span -> span.kind IN {tuple(FIXED_PATTERNS)})"
+    cost = "struct(span.kind, span.start, span.end, span.log10_guesses, span.patterns)"
     return find_secrets(docs, dictionary=learn_dictionary(docs)).selectExpr(
         "doc_id",
         *(f"bigint(size(filter(spans, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in FIXED_PATTERNS),
         f"sha2({listed(fixed)}, 256) AS base_sha256",
         f"{listed('spans')} AS spans",
-        "filter(spans, span -> span.log10_guesses IS NOT NULL) AS guess_costs",
+        f"transform(filter(spans, span -> span.log10_guesses IS NOT NULL), span -> {cost}) AS guess_costs",
     )
 
 

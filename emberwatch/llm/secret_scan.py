@@ -28,7 +28,8 @@ from emberwatch.operators.joins import Lookup
 from emberwatch.operators.numbering import number_rows
 from emberwatch.workspace import release, stage
 
-SPANS = "ARRAY<STRUCT<kind STRING, start BIGINT, end BIGINT, log10_guesses DOUBLE, patterns ARRAY<STRING>>>"
+SPANS = """ARRAY<STRUCT<kind STRING, start BIGINT, end BIGINT, log10_guesses DOUBLE, patterns ARRAY<STRING>,
+    match_start BIGINT>>"""
 KINDS = ("assign", "access", "hex", "credential")
 
 # For each fixed kind, a pattern whose group is the secret, and the least length of that.
@@ -114,6 +115,9 @@ def find_secrets(
     A span has a ``kind``, and ``start`` and ``end`` in code points, the end excluded. Spans may overlap. Values from a
     credential context also have their ``log10_guesses`` and the ``patterns`` that explain them best, given the
     scanner's words and any ``dictionary``. Texts and values of any length are read whole. No rows give no rows.
+
+    ``start`` is where the secret itself begins, and ``match_start`` where its match does. They differ only for an
+    ``assign``, whose match opens with the name that the secret is assigned to.
     """
     shared, layout = share(docs.sparkSession, scanner), to_arrow_type(DataType.fromDDL(SPANS))
 
@@ -186,8 +190,8 @@ def _openings(text: str) -> Iterator[str]:
 
 def _fixed_spans(text: str) -> Iterator[dict]:
     for kind, (pattern, min_length) in FIXED_PATTERNS.items():
-        matches = re.finditer(pattern, text, re.ASCII)
-        yield from (_span(kind, *match.span(1)) for match in matches if len(match[1]) >= min_length)
+        matches = (match for match in re.finditer(pattern, text, re.ASCII) if len(match[1]) >= min_length)
+        yield from (_span(kind, *match.span(1)) | {"match_start": match.start()} for match in matches)
 
 
 def _rated(text: str, span: dict, guesser: Guesser) -> dict:
@@ -213,7 +217,7 @@ def _context_values(text: str) -> Iterator[tuple[int, int]]:
 
 
 def _span(kind: str, start: int, end: int) -> dict:
-    return {"kind": kind, "start": start, "end": end}
+    return {"kind": kind, "start": start, "end": end, "match_start": start}
 
 
 def _replace(text: str, spans: list[dict], replacement: str) -> str:

@@ -31,7 +31,7 @@ SCANNER = SecretScanner()
 
 def fixed_spans_by_hand(text: str) -> list[tuple[str, int, int]]:
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *match.span(2)) for match in re.finditer(assign, text, re.I | re.A) if len(match[2]) >= 6]
+    spans = [("assign", *match.span()) for match in re.finditer(assign, text, re.I | re.A) if len(match[2]) >= 6]
     spans += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 20]
     spans += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 24]
     return sorted(spans, key=lambda span: span[1])
@@ -56,6 +56,14 @@ def test_fixed_patterns_are_found_at_their_code_points_and_stay_among_all_spans(
     assert all(re.findall(r"(?:assign|access|hex):\d+:\d+", row.spans) == listed[row.doc_id] for row in found)
 
 
+def test_an_assignment_is_listed_from_its_name_while_only_its_value_is_rated(spark, tmp_path):
+    documents(spark, [(1, f"é api_key = '{'0a' * 12}'")]).write.parquet(f"{tmp_path}/documents.parquet")
+    (found,) = secret_spans(spark, str(tmp_path)).collect()
+    assert found.spans == "assign:2:37,hex:13:37"
+    assert found.base_sha256 == hashlib.sha256(found.spans.encode()).hexdigest()
+    assert [cost[:3] for cost in found.guess_costs] == [("assign", 13, 37)]
+
+
 @pytest.mark.parametrize(
     ("text", "secret"),
     [
