@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
@@ -11,6 +13,8 @@ from emberwatch.operators.series import in_windows
 
 # The periods of the dashboard rollup in minutes; each is a multiple of the first.
 GRAINS = {"5min": 5, "hour": 60, "day": 1440}
+# A task of the rollup holds up to nine groups for each of its events, which is over a kilobyte.
+ROLLUP_EVENTS_PER_TASK = 250_000
 
 
 def profile_addresses(events: DataFrame) -> DataFrame:
@@ -74,8 +78,10 @@ def roll_up(events: DataFrame) -> DataFrame:
     """Totals and exact distinct addresses at every grain, per source, per log family and overall.
 
     No period is longer than a day. So once an address's few rows of a day share a partition, they can be
-    copied into all nine groupings and made distinct there, and the copies are never shuffled.
+    copied into all nine groupings and made distinct there, and the copies are never shuffled. Adaptive execution
+    would size those partitions by their compressed bytes before the copying, so the events are counted instead.
     """
+    tasks = max(events.sparkSession.sparkContext.defaultParallelism, ceil(events.count() / ROLLUP_EVENTS_PER_TASK))
     sums = [expr(f"sum({name}) AS {name}") for name in ("event_count", "failed_logins", "http_errors")]
     periods = ", ".join(f"'{grain}', {floor_time('window_start', minutes)}" for grain, minutes in GRAINS.items())
     return (
@@ -87,7 +93,7 @@ def roll_up(events: DataFrame) -> DataFrame:
             expr(f"count_if({HTTP_ERROR}) AS http_errors"),
         )
         .selectExpr("*", "date(window_start) AS day")
-        .repartition("day", "source_ip")
+        .repartition(tasks, "day", "source_ip")
         .selectExpr("*", f"stack({len(GRAINS)}, {periods}) AS (grain, period_start)")
         .selectExpr("*", "stack(3, 'source', source_name, 'family', log_type, 'total', 'all') AS (scope, name)")
         .groupBy("day", "source_ip", "grain", "scope", "name", "period_start")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from emberwatch.catalog import all_jobs
+from emberwatch.operators.traffic import roll_up
 from emberwatch.plans.stores import EventStore
 from emberwatch.sources.clocks import utc_time
 from emberwatch.sources.parsing import events_of, parse_lines
@@ -106,3 +107,12 @@ def test_an_oversized_day_is_written_by_several_tasks(spark, tmp_path):
     rows = session.range(0, 300_000, 1, 8).selectExpr("xxhash64(id) AS n", "IF(id % 100 = 0, id % 7 + 1, 0) AS day")
     assert publish(rows, str(tmp_path), partition_by="day").count() == 300_000
     assert len(list(tmp_path.glob("*/*/day=0/*.parquet"))) >= 4
+
+
+@pytest.mark.parametrize("count", [10**8, 10**9])
+def test_the_rollup_takes_more_tasks_for_more_events_instead_of_larger_ones(spark, capsys, count):
+    texts = (f"string(id) AS {name}" for name in ("source_name", "log_type", "source_ip", "action"))
+    time = "CAST(timestamp_seconds(id) AS TIMESTAMP_NTZ) AS ts"
+    roll_up(spark.range(count).selectExpr(time, "200 AS status", *texts)).explain()
+    (tasks,) = re.findall(r"hashpartitioning\(day.*, (\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)
+    assert count / int(tasks) <= 250_000
