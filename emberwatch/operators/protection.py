@@ -1,7 +1,9 @@
 """Encrypting the identifying fields of events, and giving analysts stable pseudonyms to work on instead.
 
-Each value is sealed with AES-256-GCM under a fresh random nonce and bound to its event and column, so equal values
-look unrelated and none can be altered, blanked or moved unnoticed. Pseudonyms are HMAC-SHA-256 under a separate
+An event's values are sealed together with AES-256-GCM under a fresh random nonce and bound to the event, so equal
+values look unrelated and none can be altered, blanked or moved unnoticed. Nonce, tag and padding outweigh a short
+value and do not compress, which is why the values share them. The ciphertext is cut into one piece for each protected
+column, with a checksum that only serves to say which piece is damaged. Pseudonyms are HMAC-SHA-256 under a separate
 secret. All of it runs in built-in functions. Secrets reach them as data, not as literals, so no plan shows them.
 """
 
@@ -18,8 +20,9 @@ from pyspark.sql.functions import expr
 PROTECTED = ("source_ip", "user_name", "hostname", "path", "description")
 PSEUDONYMS = {"ip_token": "source_ip", "user_token": "user_name"}
 
-# Values are filled up to a multiple of this many bytes, so that their lengths tell little.
+# An event's values are filled up to a multiple of this many bytes, so that their lengths tell little.
 PADDED_BYTES = 64
+CHECKSUM_BYTES = 3
 MIN_SECRET_LENGTH = 16
 
 
@@ -48,53 +51,87 @@ def with_pseudonyms(events: DataFrame, secret: Secret) -> DataFrame:
         block = secret.key_for(token).ljust(64, b"\0")
         pads = {"_inner": block.translate(hmac.trans_36), "_outer": block.translate(hmac.trans_5C)}
         digest = f"sha2(concat(_outer, unhex(sha2(concat(_inner, binary({column})), 256))), 256)"
-        events = _with_keys(events, pads, {token: digest})
+        events = _with_keys(events, pads).withColumn(token, expr(digest)).drop(*pads)
     return events
 
 
 def encrypted(events: DataFrame, key: Secret) -> DataFrame:
     """The events with ciphertexts in place of the ``PROTECTED`` columns. Nulls are encrypted too."""
+    # The message has each value's size and a comma, with no size for null, and then the values.
+    sizes = (f"string(octet_length({column})), ','" for column in PROTECTED)
+    framed = _with_once(_with_cipher_key(events, key), "_message", f"concat_ws('', {', '.join([*sizes, *PROTECTED])})")
+    padded = f"concat(_message, space(pmod(-octet_length(_message), {PADDED_BYTES})))"
+    sealed = _with_once(framed, "_sealed", f"aes_encrypt({padded}, _key, 'GCM', 'DEFAULT', '', {_binding('event')})")
 
-    def sealed(column: str) -> str:
-        framed = f"coalesce(concat({column}, '.'), ' ')"
-        padded = f"concat({framed}, space(pmod(-octet_length({framed}), {PADDED_BYTES})))"
-        return f"aes_encrypt({padded}, _key, 'GCM', 'DEFAULT', '', {_binding(column)})"
+    def checked_piece(place: int, column: str) -> str:
+        start, end = (f"int(length(_sealed) * {cut}L DIV {len(PROTECTED)})" for cut in (place, place + 1))
+        return _with_checksum(f"substring(_sealed, {start} + 1, {end} - {start})", column)
 
-    return _with_keys(events, _cipher_key(key), {column: sealed(column) for column in PROTECTED})
+    pieces = {column: expr(checked_piece(place, column)) for place, column in enumerate(PROTECTED)}
+    return sealed.withColumns(pieces).drop("_key", "_message", "_sealed")
 
 
 def decrypted(events: DataFrame, key: Secret) -> DataFrame:
-    """The reverse of ``encrypted``. Reading a value fails, naming its event, if the key is wrong or it was altered."""
-
-    def opened(column: str) -> str:
-        refusal = f"raise_error(concat('Wrong key or altered ciphertext in {column} of event ', event_id))"
-        framed = f"rtrim(string(coalesce({_attempt(column)}, {refusal})))"
-        return f"transform(array({framed}), text -> IF(text = '', NULL, left(text, length(text) - 1)))[0]"
-
-    return _with_keys(events, _cipher_key(key), {column: opened(column) for column in PROTECTED})
+    """The reverse of ``encrypted``. Reading a value fails, naming its event, if the key is wrong or a piece altered."""
+    refusal = "raise_error(concat('Wrong key or altered ciphertext in ', _faults, ' of event ', event_id))"
+    opened = _with_once(_opened(events, key), "_header", f"substring_index(string(_message), ',', {len(PROTECTED)})")
+    sized = _with_once(opened, "_sizes", "split(_header, ',')")
+    originals, start = {}, "length(_header) + 2"
+    for place, column in enumerate(PROTECTED):
+        size = f"int(concat('0', _sizes[{place}]))"
+        framed = f"rtrim(string(coalesce({_opened_alone(column)}, {refusal})))"
+        alone = f"transform(array({framed}), text -> IF(text = '', NULL, left(text, length(text) - 1)))[0]"
+        originals[column] = expr(
+            f"""CASE WHEN _message IS NULL THEN {alone}
+                     WHEN _sizes[{place}] != '' THEN string(substring(_message, {start}, {size})) END"""
+        )
+        start += f" + {size}"
+    return sized.withColumns(originals).drop(*set(sized.columns) - set(events.columns))
 
 
 def undecryptable(events: DataFrame, key: Secret) -> DataFrame:
-    """The ``event_id`` and ``column`` of every value that the key does not open."""
-    failures = ", ".join(f"IF({_attempt(column)} IS NULL, '{column}', NULL)" for column in PROTECTED)
-    tested = _with_keys(events, _cipher_key(key), {"failures": f"array_compact(array({failures}))"})
-    return tested.selectExpr("event_id", "explode(failures) AS column")
+    """The ``event_id`` of every event that the key does not open, with each damaged ``column``, or else with all."""
+    return _opened(events, key).selectExpr("event_id", "explode(array_remove(split(_faults, ', '), '')) AS column")
+
+
+def _opened(events: DataFrame, key: Secret) -> DataFrame:
+    """Add the ``_key``, and either the event's ``_message`` or the columns to blame as ``_faults``."""
+    pieces = {column: f"substring({column}, {CHECKSUM_BYTES + 1})" for column in PROTECTED}
+    intact = {column: f"coalesce({column} = {_with_checksum(pieces[column], column)}, false)" for column in PROTECTED}
+    attempt = f"try_aes_decrypt(concat({', '.join(pieces.values())}), _key, 'GCM', 'DEFAULT', {_binding('event')})"
+    faults = ", ".join(
+        f"IF((_intact OR NOT {intact[column]}) AND {_opened_alone(column)} IS NULL, '{column}', NULL)"
+        for column in PROTECTED
+    )
+    checked = _with_once(_with_cipher_key(events, key), "_intact", " AND ".join(intact.values()))
+    tried = _with_once(checked, "_message", f"IF(_intact, {attempt}, NULL)")
+    return _with_once(tried, "_faults", f"IF(_message IS NULL, concat_ws(', ', {faults}), '')")
+
+
+def _opened_alone(column: str) -> str:
+    """Older stores have a message for each value, which ends in a dot and spaces. A key change converts them."""
+    return f"try_aes_decrypt({column}, _key, 'GCM', 'DEFAULT', {_binding(column)})"
 
 
-def _cipher_key(key: Secret) -> dict[str, bytes]:
-    return {"_key": key.key_for("encryption")}
+def _binding(part: str) -> str:
+    return f"concat('{part}:', event_id)"
 
 
-def _binding(column: str) -> str:
-    return f"concat('{column}:', event_id)"
+def _with_checksum(piece: str, column: str) -> str:
+    digits = 2 * CHECKSUM_BYTES
+    checksum = f"pmod(xxhash64('{column}', {piece}), {16**digits})"
+    return f"concat(unhex(lpad(hex({checksum}), {digits}, '0')), {piece})"
 
 
-def _attempt(column: str) -> str:
-    return f"try_aes_decrypt({column}, _key, 'GCM', 'DEFAULT', {_binding(column)})"
+def _with_cipher_key(rows: DataFrame, key: Secret) -> DataFrame:
+    return _with_keys(rows, {"_key": key.key_for("encryption")})
 
 
-def _with_keys(rows: DataFrame, keys: Mapping[str, bytes], columns: Mapping[str, str]) -> DataFrame:
-    """Set ``columns`` to expressions that can mention the ``keys`` by name."""
+def _with_keys(rows: DataFrame, keys: Mapping[str, bytes]) -> DataFrame:
     table = rows.sparkSession.createDataFrame(pa.table({name: [key] for name, key in keys.items()}))
-    keyed = rows.withColumns({name: table.select(name).scalar() for name in keys})
-    return keyed.withColumns({name: expr(value) for name, value in columns.items()}).drop(*keys)
+    return rows.withColumns({name: table.select(name).scalar() for name in keys})
+
+
+def _with_once(rows: DataFrame, name: str, value: str) -> DataFrame:
+    """Add a column through a generator, which the optimizer never copies. A second encryption has another nonce."""
+    return rows.selectExpr("*", f"explode(array({value})) AS {name}")

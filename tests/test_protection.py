@@ -65,6 +65,33 @@ def test_a_stopped_key_change_leaves_the_old_key_in_force_and_is_run_again(spark
     assert [Path(folder).is_dir() for folder in store.old_key_folders()] == [True]
 
 
+def test_the_values_of_an_event_share_one_nonce_tag_and_padding(spark):
+    rows = event_rows([{}, {"user_name": "ann", "hostname": "edge-1.corp.test"}, {"path": "1,2,,", "description": ""}])
+    events = frame(spark, "security_events", rows)
+    sizes = values(encrypted(events, OLD), " + ".join(f"length({column})" for column in PROTECTED))
+    assert len(set(sizes)) == 1 and sizes[0] < 128
+    assert_same_rows(records(decrypted(encrypted(events, OLD), OLD)), records(events))
+
+
+def test_the_ciphertexts_of_one_event_do_not_open_as_those_of_another(spark):
+    moved = encrypted(frame(spark, "security_events", event_rows([{}])), OLD).withColumn("event_id", expr("7L"))
+    assert values(undecryptable(moved, OLD), "column") == sorted(PROTECTED)
+
+
+def test_values_that_were_sealed_one_by_one_are_still_read(spark):
+    events = frame(spark, "security_events", event_rows([{"user_name": "ann. ", "path": ""}]))
+    cipher = f"X'{OLD.key_for('encryption').hex()}', 'GCM', 'DEFAULT', ''"
+    padded = {column: f"rpad(coalesce(concat({column}, '.'), ''), 64)" for column in PROTECTED}
+    sealed = events.withColumns({name: expr(f"aes_encrypt({padded[name]}, {cipher}, '{name}:0')") for name in padded})
+    assert records(decrypted(sealed, OLD)) == records(events) and undecryptable(sealed, OLD).isEmpty()
+
+
+def test_copies_are_dropped_when_their_ids_are_too_many_to_broadcast(spark_without_broadcasts, tmp_path):
+    store, rows = ProtectedStore(spark_without_broadcasts, str(tmp_path)), event_rows([{}, {"user_name": "ann"}])
+    store.add(frame(spark_without_broadcasts, "security_events", [*rows, rows[1]]), OLD, FOR_PSEUDONYMS)
+    assert values(store.reveal(OLD), "event_id", "user_name") == [(0, None), (1, "ann")]
+
+
 def test_no_plan_shows_a_key(spark, capsys):
     events = frame(spark, "security_events", event_rows([{}])).repartition(1)
     sealed = encrypted(with_pseudonyms(events, FOR_PSEUDONYMS), OLD)
