@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from emberwatch.functions.times import SECOND, floor_div, micros
-from emberwatch.session import concurrently, session_defaults
+from emberwatch.session import concurrently
+from emberwatch.sources.arrivals import Arrivals
 from emberwatch.sources.clocks import utc_time
-from emberwatch.sources.files import SMALL_FILE_SETTINGS, land_files, numbered_lines, stream_landed_files
+from emberwatch.sources.files import land_files, numbered_lines, stream_landed_files
 from emberwatch.sources.firewall import FIREWALL
 from emberwatch.sources.folded_ssh import FOLDED_SSH
 from emberwatch.sources.formats import BUILT_IN_FORMATS, Formats, with_format
 from emberwatch.sources.line_parsers import LineParser
 from emberwatch.sources.parsing import events_of, lines_of_type, parse_as, read_parsed_lines, rejects_of, route_sources
-from emberwatch.sources.store import listing_settings, publish
+from emberwatch.sources.store import publish
 from emberwatch.sources.tables import read_lines, read_table
 from emberwatch.streaming.ingest import loaded_files, start_file_ingest
 from emberwatch.workspace import output_folder, release, stage
@@ -115,12 +116,14 @@ def ingest_log_files(spark: SparkSession, data_dir: str, output_dir: str | None
     folder = output_folder(spark, output_dir)
     files, sources = (read_table(spark, data_dir, name) for name in ("log_files", "log_sources"))
     land_files(files, f"{folder}/landing")
-    with session_defaults(spark, {**listing_settings(spark), **SMALL_FILE_SETTINGS}):
-        events = start_file_ingest(stream_landed_files(spark, f"{folder}/landing"), sources, folder).finish()
+    landed = Arrivals(spark, {f"{folder}/landing": ""}, folder)
+    landed.note_new()
+    events = start_file_ingest(stream_landed_files(landed), sources, folder).finish()
 
+    # The ledger has a row for each file, and compresses so well that Spark would broadcast it.
     notes = (
         files.selectExpr("file_id", "source_name", "file_name", "content IS NULL AS missing")
-        .join(loaded_files(spark, folder).read(), "file_id", "left")
+        .join(loaded_files(spark, folder).read().hint("merge"), "file_id", "left")
         .selectExpr(
             "file_id",
             "source_name",

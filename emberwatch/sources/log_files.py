@@ -70,8 +70,8 @@ def inspect_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
         for name, path in paths.items()
         for match, error in _named(spark, path).items()
     ]
-    listed = _for_each(spark.createDataFrame(pa.Table.from_pylist(named, FILES)), _files_under, FILES)
-    return stage(_for_each(listed, lambda row: [row if row["error"] else row | _test(row["file"])], FILES))
+    listed = for_each_file(spark.createDataFrame(pa.Table.from_pylist(named, FILES)), _files_under, FILES)
+    return stage(for_each_file(listed, lambda row: [row if row["error"] else row | _test(row["file"])], FILES))
 
 
 def read_log_lines(files: DataFrame) -> DataFrame:
@@ -97,7 +97,7 @@ def read_log_lines(files: DataFrame) -> DataFrame:
         owned = owners.join_to(with_marks_restored(healthy) if any_marked else healthy, ["file"], spread_by=["line"])
         lines = owned.select(lines.columns)
     if any_hidden:
-        raw = _for_each(files.where("error IS NULL AND is_hidden"), _lines_in, RAW_LINES)
+        raw = for_each_file(files.where("error IS NULL AND is_hidden"), _lines_in, RAW_LINES)
         lines = lines.union(raw.selectExpr("source_name", decode_utf8("value")))
     return lines
 
@@ -146,7 +146,7 @@ def unpack_archives(files: DataFrame) -> DataFrame:
         tested = row | _test(row["file"])
         return [tested] if "error" in tested else _lines_in(row)
 
-    unpacked = _for_each(files.select("file"), rows_of, UNPACKED_LINES)
+    unpacked = for_each_file(files.select("file"), rows_of, UNPACKED_LINES)
     return unpacked.selectExpr("file", f"{decode_utf8('value')} AS line", "error AS read_error")
 
 
@@ -168,6 +168,20 @@ def with_marks_restored(lines: DataFrame) -> DataFrame:
     return lines.mapInArrow(restore, lines.schema.toNullable()).drop("opens_file")
 
 
+def for_each_file(
+    files: DataFrame, rows_of: Callable[[dict], Iterable[dict]], schema: pa.Schema, at_once: int = 10_000
+) -> DataFrame:
+    """The rows that ``rows_of`` gives for each file. Files are dealt over all cores; a stream's already are."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for file in batch.to_pylist() for row in rows_of(file))
+        while some := list(islice(rows, at_once)):
+            yield pa.RecordBatch.from_pylist(some, schema)
+
+    dealt = files if files.isStreaming else files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file")
+    return dealt.mapInArrow(run, from_arrow_schema(schema))
+
+
 def _named(spark: SparkSession, path: str) -> dict[str, str | None]:
     """What a path names. On a store that only Spark can reach, these are all its files, with their errors."""
     matches = matching_paths(spark, path)
@@ -181,18 +195,6 @@ def _as_listed(uri: str) -> str:
     return unquote(uri).replace(":///", ":/")
 
 
-def _for_each(files: DataFrame, rows_of: Callable[[dict], Iterable[dict]], schema: pa.Schema) -> DataFrame:
-    """The rows that ``rows_of`` gives for each file. Files are dealt over all cores; a stream's already are."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for file in batch.to_pylist() for row in rows_of(file))
-        while some := list(islice(rows, 10_000)):
-            yield pa.RecordBatch.from_pylist(some, schema)
-
-    dealt = files if files.isStreaming else files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file")
-    return dealt.mapInArrow(run, from_arrow_schema(schema))
-
-
 def _files_under(named: dict) -> Iterator[dict]:
     if not (reached := reach(named["file"])):
         yield named | {"is_hidden": False}

@@ -92,6 +92,15 @@ def assert_same_rows(actual: Sequence[Record], expected: Sequence[Record]) -> No
         assert all(_same(got[name], wanted[name]) for name in got), f"{got} != {wanted}"
 
 
+def bytes_sent_to_driver(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The size of all task results of a local session while an action runs."""
+    sources = spark.sparkContext._jsc.sc().env().metricsSystem().getSourcesByName("executor")
+    sent = sources.head().metricRegistry().counter("resultSize")
+    before = sent.getCount()
+    action()
+    return sent.getCount() - before
+
+
 @contextmanager
 def stop_before_writing(table_name: str) -> Iterator[None]:
     """Expect the block to die, as if the application had been killed, when it comes to write that table."""
