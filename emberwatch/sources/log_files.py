@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from emberwatch.functions.text import decode_utf8, quote
 from emberwatch.operators.joins import Lookup
 from emberwatch.session import concurrently
-from emberwatch.sources.archives import READ_ERRORS, content_of, is_archive, reach
+from emberwatch.sources.archives import READ_ERRORS, STEP_BYTES, content_of, is_archive, reach
 from emberwatch.sources.filesystem import matching_paths
 from emberwatch.sources.store import read_folders
 from emberwatch.sources.tables import empty_table
@@ -136,18 +136,27 @@ def damage_found_by_spark(spark: SparkSession, files: Sequence[str]) -> dict[str
     return errors
 
 
-def unpack_archives(files: DataFrame) -> DataFrame:
-    """``file``, ``line`` and ``read_error`` for a batch or stream of ``file`` names on stores that tasks can reach.
+def lines_of_piece(piece: dict) -> Iterator[dict]:
+    """``UNPACKED_LINES`` from the bytes ``start`` to ``end`` of a ``file``, on a store that this task can reach.
 
-    An archive is tested to its end before any line leaves it. A damaged one gives just one row, which has its error.
+    Each piece of a plain file has the lines that begin after its start and not after its end, and the first one has
+    the first line too. An archive is one piece, and is tested to its end before any line leaves it. A damaged one gives
+    just one row, which has its error.
     """
-
-    def rows_of(row: dict) -> Iterable[dict]:
-        tested = row | _test(row["file"])
-        return [tested] if "error" in tested else _lines_in(row)
-
-    unpacked = for_each_file(files.select("file"), rows_of, UNPACKED_LINES)
-    return unpacked.selectExpr("file", f"{decode_utf8('value')} AS line", "error AS read_error")
+    named = {"file": piece["file"]}
+    if is_archive(piece["file"]):
+        tested = named | _test(piece["file"])
+        yield from [tested] if "error" in tested else _lines_in(named)
+        return
+    filesystem, path = reach(piece["file"])
+    with filesystem.open_input_file(path) as stored:
+        stored.seek(place := piece["start"])
+        for line in _cut_into_lines(iter(partial(stored.read, STEP_BYTES), b"")):
+            if piece["end"] is not None and place > piece["end"]:
+                return
+            if place == 0 or place > piece["start"]:
+                yield named | {"value": line.rstrip(b"\r\n")}
+            place += len(line)
 
 
 def with_marks_restored(lines: DataFrame) -> DataFrame:
@@ -237,9 +246,14 @@ def _has_mark(file: str) -> bool:
 
 
 def _lines_in(file: dict) -> Iterator[dict]:
-    """Cut a file into lines inside one task. The last of each piece waits, as it may go on in the next."""
+    """Cut a file into lines inside one task."""
+    return (file | {"value": line.rstrip(b"\r\n")} for line in _cut_into_lines(content_of(*reach(file["file"]))))
+
+
+def _cut_into_lines(content: Iterable[bytes]) -> Iterator[bytes]:
+    """Lines with their ends. The last of each step waits, as it may go on in the next."""
     waiting = []
-    for piece in chain(filter(None, content_of(*reach(file["file"]))), [b""]):
-        lines = b"".join([*waiting, piece]).splitlines(keepends=True)
-        waiting = [lines.pop()] if piece else []
-        yield from (file | {"value": line.rstrip(b"\r\n")} for line in lines)
+    for step in chain(filter(None, content), [b""]):
+        lines = b"".join([*waiting, step]).splitlines(keepends=True)
+        waiting = [lines.pop()] if step else []
+        yield from lines

@@ -11,24 +11,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from emberwatch.config import ConfigLike, LogSource, load_config
+from emberwatch.functions.text import decode_utf8
 from emberwatch.operators.joins import Lookup
 from emberwatch.session import concurrently, session_defaults
 from emberwatch.sources.archives import UNPACKERS, reach, split_store
+from emberwatch.sources.arrivals import Arrivals
 from emberwatch.sources.clocks import written_time
 from emberwatch.sources.files import SMALL_FILE_SETTINGS
 from emberwatch.sources.filesystem import qualified
 from emberwatch.sources.log_files import (
     FILE,
     TEXT_COLUMNS,
+    UNPACKED_LINES,
     damage_found_by_spark,
+    lines_of_piece,
     read_text_files,
-    unpack_archives,
     with_marks_restored,
 )
 from emberwatch.sources.parsing import parse_lines
 from emberwatch.sources.tables import file_stream
 from emberwatch.streaming.ingest import ParsedTables
 from emberwatch.streaming.outputs import AppendedTable
+from emberwatch.streaming.polling import start_polling
 from emberwatch.streaming.runner import LiveJob, start_job
 
 # What the signs of a glob are in a regular expression.
@@ -42,20 +46,35 @@ IS_ARCHIVE = " OR ".join(f"endswith(lower(_metadata.file_name), '{suffix}')" for
 WHOLE_FILES = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 UNOPENED = "Not opened yet"
 
+# A plain file is read in pieces of this size, so that a large one is shared among tasks.
+PIECE_BYTES = 8 * 2**20
 
-def stream_log_lines(spark: SparkSession, sources: Sequence[LogSource]) -> DataFrame:
+
+def log_arrivals(spark: SparkSession, sources: Sequence[LogSource], folder: str) -> Arrivals | None:
+    """The arrivals under those of the sources' paths that tasks can reach, if there are any."""
+    paths = (qualified(spark, source.path) for source in sources)
+    patterns = {path: _route(path)["pattern"] for path in paths if _tasks_reach(split_store(path)[0])}
+    return Arrivals(spark, patterns, folder, PIECE_BYTES) if patterns else None
+
+
+def stream_log_lines(spark: SparkSession, sources: Sequence[LogSource], arrivals: Arrivals | None) -> DataFrame:
     """``source_name``, ``file`` and ``line`` from each file that lands under a source's path, at any depth and age.
 
     A path may be a glob and need not exist yet. Large plain files are split over many tasks, and archives are unpacked.
     A damaged archive gives no line but one row with its ``read_error``, which is otherwise null. All paths on one file
     system are watched together, so sources can be added between runs, and a line finds its source by the opening of
-    its file's name. On a store that only Spark can reach, every archive gives one row with the error ``UNOPENED``; pass
+    its file's name. Files are read once the sources' ``log_arrivals`` have noted them. A store that only Spark can
+    reach is listed by the driver instead, and every archive there gives one row with the error ``UNOPENED``; pass
     those of each batch to ``open_archives``.
     """
     paths, by_store = {source.name: qualified(spark, source.path) for source in sources}, defaultdict(list)
     for store, path in map(split_store, sorted(set(paths.values()))):
         by_store[store].append(re.sub(rf"\\|{COMMA_OUTSIDE_BRACES}", r"\\\g<0>", path.lstrip("/")))
-    lines = reduce(DataFrame.unionByName, (_lines_on(spark, store, own) for store, own in by_store.items()))
+    feeds = [_lines_on(spark, store, own) for store, own in by_store.items() if not _tasks_reach(store)]
+    if arrivals:
+        raw = arrivals.stream(lines_of_piece, UNPACKED_LINES)
+        feeds.append(raw.selectExpr("file", f"{decode_utf8('value')} AS line", "error AS read_error"))
+    lines = reduce(DataFrame.unionByName, feeds)
 
     routes = [{"source_name": name, **_route(path)} for name, path in paths.items()]
     depths = {route["opening"].count("/") + 1 for route in routes}
@@ -103,7 +122,8 @@ def start_log_folders(spark: SparkSession, config: ConfigLike, folder: str, ever
     def parse(lines: DataFrame) -> DataFrame:
         return parse_lines(lines, config.source_table(lines.sparkSession), config.formats, clock)
 
-    parsed = parse(stream_log_lines(spark, active))
+    arrivals = log_arrivals(spark, active, folder)
+    parsed = parse(stream_log_lines(spark, active, arrivals))
     tables, unreadable = ParsedTables(parsed.drop("read_error"), folder), unreadable_files(spark, folder)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -116,8 +136,11 @@ def start_log_folders(spark: SparkSession, config: ConfigLike, folder: str, ever
             batch.sparkSession, lambda: tables.append(lines, batch_id), lambda: unreadable.append(damaged, batch_id)
         )
 
-    with session_defaults(spark, SMALL_FILE_SETTINGS):
-        return start_job(parsed, folder, write_batch, tables.events.read, every)
+    def start() -> LiveJob:
+        with session_defaults(spark, {} if tasks_reach_all else SMALL_FILE_SETTINGS):
+            return start_job(parsed, folder, write_batch, tables.events.read, every)
+
+    return start_polling(spark, arrivals.note_new, start, every) if arrivals else start()
 
 
 def _lines_on(spark: SparkSession, store: str, paths: Sequence[str]) -> DataFrame:
@@ -126,8 +149,7 @@ def _lines_on(spark: SparkSession, store: str, paths: Sequence[str]) -> DataFram
     text = file_stream(spark, "value STRING").load(glob, "text", recursiveFileLookup=True)
     plain = with_marks_restored(text.where(f"NOT ({IS_ARCHIVE})").selectExpr(*TEXT_COLUMNS))
     listing = file_stream(spark, WHOLE_FILES).options(recursiveFileLookup=True, pathGlobFilter=ARCHIVE_GLOB)
-    names = listing.load(glob, "binaryFile").selectExpr(f"{FILE} AS file")
-    archives = unpack_archives(names) if _tasks_reach(store) else names.selectExpr("*", f"'{UNOPENED}' AS read_error")
+    archives = listing.load(glob, "binaryFile").selectExpr(f"{FILE} AS file", f"'{UNOPENED}' AS read_error")
     return plain.unionByName(archives, allowMissingColumns=True)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import bz2
 import gzip
 import os
+import time
 import zlib
 from pathlib import Path
 
@@ -15,10 +16,10 @@ from pyspark.errors import AnalysisException
 
 from emberwatch.plans.engine import run_on_files
 from emberwatch.sources.archives import reach
-from emberwatch.sources.log_files import damage_found_by_spark, inspect_files, read_log_lines
+from emberwatch.sources.log_files import damage_found_by_spark, inspect_files, lines_of_piece, read_log_lines
 from emberwatch.streaming import folders
 from emberwatch.streaming.folders import start_log_folders, unreadable_files
-from tests.support import forget_last_batch, stop_before_writing, values
+from tests.support import bytes_sent_to_driver, forget_last_batch, stop_before_writing, values
 
 BOM = "\N{BOM}".encode()
 
@@ -61,6 +62,42 @@ def test_a_running_stream_picks_up_new_folders_and_splits_large_files(spark, tmp
     assert found == [("all", 1), ("all", 2), ("all", 3), ("all", 3), ("rotated", 1), ("rotated", 2)]
 
 
+def test_watching_more_files_sends_no_more_to_the_driver(spark, tmp_path):
+    def sent_for(count: int) -> int:
+        logs, output = tmp_path / f"logs{count}", f"{tmp_path}/out{count}"
+        for n in range(count):
+            land(logs / str(n % 40) / f"{n}.log", logins(n))
+        sent = bytes_sent_to_driver(spark, lambda: start_log_folders(spark, ssh_sources(one=logs), output).finish())
+        assert values(spark.read.parquet(f"{output}/events"), "port") == list(range(count))
+        return sent
+
+    assert sent_for(4200) - sent_for(200) < 4000 * 100
+
+
+def test_pieces_of_any_size_give_each_line_once(tmp_path):
+    land(tmp_path / "a.log", content := BOM + b"one\r\n\r\ntwo\rthree is longer\n\n\xff\r\r\nlast")
+    for size in range(1, len(content) + 1):
+        starts = range(0, len(content), size)
+        pieces = ({"file": f"file:{tmp_path}/a.log", "start": a, "end": b} for a, b in zip(starts, [*starts[1:], None]))
+        assert [line["value"] for piece in pieces for line in lines_of_piece(piece)] == content.splitlines()
+
+
+def test_a_running_stream_finds_a_file_unasked_and_reads_it_in_pieces(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "PIECE_BYTES", 1000)
+    for unseen in (".draft.log", "_index.log", "other.txt"):
+        land(tmp_path / "logs" / unseen, logins(999))
+    job = start_log_folders(spark, ssh_sources(one=f"{tmp_path}/logs/*.log"), f"{tmp_path}/out", every="1 second")
+    try:
+        land(tmp_path / "logs" / "a.log", logins(*range(100)))
+        deadline = time.monotonic() + 300
+        while not (tmp_path / "out" / "batch_counts").exists() and time.monotonic() < deadline:
+            time.sleep(0.2)
+        assert values(job.results(), "port") == list(range(100))
+    finally:
+        job.stop()
+    assert values(spark.read.parquet(f"{tmp_path}/out/arrivals/run-*"), "start") == list(range(0, 9000, 1000))
+
+
 def test_stops_and_new_sources_cost_no_line_and_another_tool_recounts_every_batch(spark, tmp_path):
     output, first = f"{tmp_path}/out", ssh_sources(one=tmp_path / "one")
     land(tmp_path / "one" / "1.log", logins(1, 2) + b"# a comment\nnoise\n")
