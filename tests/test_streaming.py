@@ -10,10 +10,12 @@ from emberwatch.catalog import all_jobs
 from emberwatch.expected import expected_sql
 from emberwatch.plans.stores import incremental_detection_run
 from emberwatch.sources import store
+from emberwatch.sources.filesystem import exists
 from emberwatch.sources.store import read_folders
 from emberwatch.sources.tables import SCHEMAS, stream_table
 from emberwatch.streaming.alerts import start_alert_dedup, stream_alert_dedup
 from emberwatch.streaming.attacks import start_brute_force, start_port_scans
+from emberwatch.streaming.runner import start_job
 from emberwatch.streaming.scoring import stream_window_counts
 from tests.support import (
     Feed,
@@ -135,3 +137,20 @@ def test_submissions_that_land_later_with_the_last_arrival_time_count_exactly_on
         feed.deliver([{"submission_id": n, "alert_type": "t", "ts": at(200 * n), "received_at": at(900)} for n in ids])
         seen.append(values(stream_alert_dedup(spark, feed.data_dir, feed.output), "submission_id"))
     assert seen == [[1], [1, 3], [1, 3]]
+
+
+def test_a_batch_that_unpacks_from_one_split_is_read_in_many_and_then_freed(spark, tmp_path):
+    session, parts, kept = spark.newSession(), [], []
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    session.conf.set("parquet.block.size", 2**18)
+    session.range(0, 1, 1, 1).write.parquet(f"{tmp_path}/feed")
+    feed = session.readStream.schema("id BIGINT").parquet(f"{tmp_path}/feed")
+    lines = feed.selectExpr("explode(sequence(id, 79999)) AS n").selectExpr("sha2(string(n), 512) AS line")
+
+    def write_batch(batch, _):
+        parts.extend(values(batch.selectExpr("spark_partition_id() AS part").groupBy("part").count(), "count"))
+        kept.extend(batch.inputFiles())
+
+    start_job(lines, f"{tmp_path}/out", write_batch, lambda: lines).finish()
+    assert sum(parts) == 80_000 and max(parts) < 20_000
+    assert not any(exists(session, file) for file in kept)
