@@ -7,6 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
+from pyspark.sql.types import StructType
 
 from emberwatch.functions.events import TRACEABLE
 from emberwatch.functions.times import time_literal
@@ -114,10 +115,12 @@ def _start_scoring(
 ) -> LiveJob:
     """Score each count anew whenever it changes."""
     windows = in_windows(events.where(TRACEABLE), 5).select(*SERIES_KEY)
-    scores = RevisedTable(events.sparkSession, f"{folder}/scores", f"{SERIES_SCHEMA}, {score_schema}", SERIES_KEY)
+    schema = f"{SERIES_SCHEMA}, {score_schema}"
+    scores = RevisedTable(events.sparkSession, f"{folder}/scores", schema, SERIES_KEY)
+    stored = StructType.fromDDL(schema).names
 
     def write_scores(counts: DataFrame, batch_id: int) -> None:
-        scores.upsert(score(counts), batch_id)
+        scores.upsert(score(counts).select(*stored), batch_id)
 
     measures = {"event_count": ROW_COUNT}
     return start_window_totals(windows, SERIES_KEY, measures, folder, write_scores, scores.read, every)
